@@ -1,0 +1,147 @@
+"""A folder of input tables, and the frames that many queries derive from it."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from folioforge import schemas
+from folioforge.operators import (
+    factor_model,
+    factors,
+    mixes,
+    prices,
+    returns,
+    snapshots,
+    ticker_models,
+    universe,
+    valuation,
+)
+from folioforge.sources import inputs
+from folioforge.sources.scratch import materialize
+
+# The run date of the ready-made queries unless they are given another. Nothing reads the clock.
+AS_OF = date(2025, 6, 30)
+
+
+@dataclass
+class Dataset:
+    """The tables ``<folder>/<name>.parquet`` as of a run date.
+
+    Each frame is built when it is first asked for, and shared by all who ask again.
+    """
+
+    spark: SparkSession
+    folder: str
+    as_of: date = AS_OF
+
+    def path(self, table: str) -> str:
+        """Where an input table lies."""
+        return f"{self.folder}/{table}.parquet"
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return inputs.read_parquet(self.spark, self.path(table), schema)
+
+    @cached_property
+    def portfolios(self) -> DataFrame:
+        """Each portfolio's name and column mapping."""
+        return self._read("portfolios", schemas.PORTFOLIOS)
+
+    @cached_property
+    def sheet_rows(self) -> DataFrame:
+        """The rows of every spreadsheet pull."""
+        return self._read("sheet_rows", schemas.SHEET_ROWS)
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        """All stored snapshots of positions."""
+        return inputs.read_snapshots(self.spark, self.path("position_snapshots"))
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        """The target weights as they are kept, unchecked."""
+        return self._read("portfolio_weights", schemas.PORTFOLIO_WEIGHTS)
+
+    @cached_property
+    def bars(self) -> DataFrame:
+        """Every downloaded price bar."""
+        return self._read("price_bars", schemas.PRICE_BARS)
+
+    @cached_property
+    def factor_lines(self) -> DataFrame:
+        """The lines of the factor file."""
+        return inputs.read_factor_lines(self.spark, self.path("factor_lines"))
+
+    @cached_property
+    def macro_releases(self) -> DataFrame:
+        """Every release of every economic observation."""
+        return self._read("macro_observations", schemas.MACRO_OBSERVATIONS)
+
+    @cached_property
+    def universe(self) -> DataFrame:
+        """The clean list of tracked tickers."""
+        return universe.clean_universe(self._read("universe_rows", schemas.UNIVERSE_ROWS))
+
+    @cached_property
+    def factors(self) -> DataFrame:
+        """The clean monthly factors."""
+        return factors.monthly_factors(self.factor_lines)
+
+    @cached_property
+    def closes(self) -> DataFrame:
+        """One close per ticker and day."""
+        return prices.daily_closes(self.bars)
+
+    @cached_property
+    def monthly_closes(self) -> DataFrame:
+        """One close per ticker and month of the trailing five years."""
+        return prices.monthly_closes(self.bars, self.as_of)
+
+    @cached_property
+    def histories(self) -> DataFrame:
+        """Each ticker's monthly returns in one row."""
+        return returns.histories(self.monthly_closes)
+
+    @cached_property
+    def current_tickers(self) -> DataFrame:
+        """The tickers in each portfolio's latest snapshot."""
+        return snapshots.current_tickers(self.archive, self.as_of)
+
+    @cached_property
+    def priced_positions(self) -> DataFrame:
+        """Each portfolio's latest snapshot with quotes and values."""
+        latest = snapshots.latest_snapshots(self.archive.drop("name"), self.as_of)
+        return valuation.price_positions(latest, self.bars, self.as_of)
+
+    @cached_property
+    def holdings(self) -> DataFrame:
+        """The weighted positions of the portfolios that can be valued."""
+        return valuation.holdings(materialize(self.priced_positions))
+
+    @cached_property
+    def mixes(self) -> DataFrame:
+        """The net weights of the portfolios whose weights sum to 1."""
+        return mixes.valid_mixes(self.weights)
+
+    @cached_property
+    def portfolio_returns(self) -> DataFrame:
+        """The monthly returns of those mixes."""
+        return mixes.portfolio_returns(self.mixes, self.histories)
+
+    @cached_property
+    def regression_input(self) -> DataFrame:
+        """Their excess returns beside the factors."""
+        return factor_model.regression_input(self.weights, self.monthly_closes, self.factors)
+
+    @cached_property
+    def portfolio_fits(self) -> DataFrame:
+        """The three-factor fit of each mix."""
+        return factor_model.fit(self.regression_input)
+
+    @cached_property
+    def ticker_fits(self) -> DataFrame:
+        """The three-factor fit of each ticker."""
+        return ticker_models.fit_tickers(self.monthly_closes, self.factors)
