@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge import schemas
 from folioforge.jobs.holdings import read_priced_positions
-from folioforge.jobs.stages import run_stages
+from folioforge.jobs.stages import default_run_id, run_stages
 from folioforge.operators import macro, prices, universe, valuation
 from folioforge.sources import inputs, outputs
 from folioforge.sources.csv_files import write_csv
@@ -40,13 +40,13 @@ def merge_prices(
     spark: SparkSession,
     bars_path: str,
     output_dir: str,
-    run_id: str,
     fetched_since: date | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Upsert bars into the daily prices, and return the closes that this inserts or changes.
 
     Bars may be split, reordered or replayed across runs. The changes are stored before the merge,
-    so repeating a ``run_id`` after a stop resumes that run and still returns all of them.
+    so a rerun on the same bars, or with the same ``run_id``, resumes and still returns them all.
     """
     bars = inputs.read_parquet(spark, bars_path, schemas.PRICE_BARS)
     incoming = materialize(prices.daily_closes(prices.fetched_between(bars, fetched_since, None)))
@@ -59,10 +59,12 @@ def merge_prices(
 
     table.recover()
     stages = {
-        "price_changes": list_changes,
-        "price_merge": lambda: table.merge(incoming, prices.upsert_closes),
+        "changes": list_changes,
+        "merge": lambda: table.merge(incoming, prices.upsert_closes),
     }
-    run_stages(spark, f"{output_dir}/_progress", run_id, stages)
+    run_id = run_id or default_run_id(spark, [bars_path], fetched_since)
+    # Progress is kept inside the table, so that replacing the table also forgets its merges.
+    run_stages(spark, f"{table.path}/_progress", run_id, stages)
     return inputs.read_parquet(spark, changes_path, schemas.PRICE_CHANGES)
 
 

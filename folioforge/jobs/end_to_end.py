@@ -11,7 +11,7 @@ from folioforge import schemas
 from folioforge.jobs.holdings import HOLDINGS_LATEST, REJECTED_PORTFOLIOS, build_holdings
 from folioforge.jobs.models import ModelInputs, fit_factor_model
 from folioforge.jobs.positions import PositionFolders, sync_positions
-from folioforge.jobs.stages import run_stages
+from folioforge.jobs.stages import default_run_id, run_stages
 from folioforge.operators.least_squares import COEFFICIENTS, TERMS
 from folioforge.operators.sheets import ColumnMapping
 from folioforge.sources.csv_files import read_csv, write_csv
@@ -35,8 +35,8 @@ def sheets_to_factor_model(
 ) -> DataFrame:
     """Sync, value and fit, each stage reading what the one before stored; return the outcomes.
 
-    Calling it again with the same ``run_id``, by default the date, resumes after the last stage
-    that finished. Pass a new one to process changed input for the same date.
+    Calling it again resumes after the last stage that finished, unless the inputs have changed.
+    Give a ``run_id`` to decide that yourself: the same id resumes and another starts afresh.
     """
     positions = PositionFolders.under(output_dir)
     model_inputs = ModelInputs(f"{output_dir}/{HOLDINGS_LATEST}", bars_path, factors_path, as_of)
@@ -54,7 +54,9 @@ def sheets_to_factor_model(
         "model": lambda: fit_factor_model(spark, model_inputs).write(f"{output_dir}/{MODEL}"),
         "report": report,
     }
-    run_stages(spark, f"{output_dir}/_progress", f"{as_of} {run_id or ''}", stages)
+    paths = [path for path in (sheets_path, mappings, bars_path, factors_path) if isinstance(path, str)]
+    run_id = run_id or default_run_id(spark, paths, mappings)
+    run_stages(spark, f"{output_dir}/_progress", f"{as_of} {run_id}", stages)
     return read_parquet(spark, f"{output_dir}/{OUTCOMES}", schemas.OUTCOMES)
 
 

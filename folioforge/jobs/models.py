@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge import schemas
-from folioforge.jobs.stages import run_stages
+from folioforge.jobs.stages import default_run_id, run_stages
 from folioforge.operators import factor_model, factors, mixes, model_stability, prices
 from folioforge.operators.prices import HISTORY_YEARS
 from folioforge.operators.skew import lookup
@@ -55,12 +55,12 @@ class FactorModel:
         """Tests of each fitted portfolio's residuals and regressors."""
         return factor_model.diagnostics(self.fits)
 
-    def write(self, output_dir: str) -> None:
-        """Replace the three Parquet tables, named as above, fitting only once for all of them."""
+    def write(self, output_dir: str) -> DataFrame:
+        """Replace the three Parquet tables, named as above, and return the stored coefficients."""
         model = FactorModel(materialize(self.fits), self.weights)
-        outputs.write_parquet(model.coefficients, f"{output_dir}/coefficients")
         outputs.write_parquet(model.fit_statistics, f"{output_dir}/fit_statistics")
         outputs.write_parquet(model.diagnostics, f"{output_dir}/diagnostics")
+        return outputs.write_parquet(model.coefficients, f"{output_dir}/coefficients")
 
 
 def fit_factor_model(spark: SparkSession, source: ModelInputs, strict: bool = False) -> FactorModel:
@@ -84,11 +84,14 @@ def store_fits(
     stored_coefficients(spark, store_dir).overwrite(model.coefficients)
 
 
-def refresh_fits(spark: SparkSession, source: ModelInputs, store_dir: str, run_id: str) -> DataFrame:
+def refresh_fits(
+    spark: SparkSession, source: ModelInputs, store_dir: str, run_id: str | None = None
+) -> DataFrame:
     """Refit only the portfolios that hold a ticker whose monthly closes have changed.
 
     ``source`` must have the weights and window that the stored fits have. Returns how the refitted
-    portfolios moved. Repeating a ``run_id`` resumes that run and returns its report again.
+    portfolios moved. A rerun on the same bars, or with the same ``run_id``, resumes the refresh
+    and returns its report again.
     """
     table = stored_coefficients(spark, store_dir)
     weights = inputs.read_weights(spark, source.weights_path)
@@ -112,7 +115,8 @@ def refresh_fits(spark: SparkSession, source: ModelInputs, store_dir: str, run_i
         outputs.write_parquet(closes, closes_path)
 
     table.recover()
-    run_stages(spark, f"{store_dir}/_progress", run_id, {"refit": refit, "apply": apply})
+    run_id = run_id or default_run_id(spark, [source.bars_path], source)
+    run_stages(spark, f"{table.path}/_progress", run_id, {"refit": refit, "apply": apply})
     return inputs.read_parquet(spark, report_path, schemas.FIT_CHANGES)
 
 

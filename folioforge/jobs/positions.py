@@ -91,6 +91,11 @@ def upsert_snapshots(
     return _merge_accepted(rows, sheets.pull_status(rows), snapshots_dir)
 
 
+def read_history(spark: SparkSession, snapshots_dir: str) -> DataFrame:
+    """All stored snapshots."""
+    return outputs.snapshot_history(spark, snapshots_dir).read()
+
+
 def _mapping_table(mappings: str | ColumnMapping, pulls: DataFrame) -> DataFrame:
     if isinstance(mappings, ColumnMapping):
         return mappings.for_portfolios(pulls)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import hashlib
+from collections.abc import Callable, Iterable, Mapping
 from itertools import dropwhile
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,12 @@ from pyspark.sql import SparkSession
 from folioforge.sources import files
 
 
+def default_run_id(spark: SparkSession, input_paths: Iterable[str], *settings: object) -> str:
+    """An id that stays the same for as long as the inputs and the settings do."""
+    parts = [*(files.fingerprint(spark, path) for path in input_paths), *map(str, settings)]
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+
+
 def run_stages(
     spark: SparkSession, progress_dir: str, run_id: str, stages: Mapping[str, Callable[[], object]]
 ) -> None:

@@ -19,6 +19,7 @@ from folioforge.operators.least_squares import (
     BETAS,
     COEFFICIENTS,
     TERMS,
+    covariance,
     fit_time_series,
     inverse,
 )
@@ -118,7 +119,7 @@ def diagnostics(fits: DataFrame) -> DataFrame:
     steps = "zip_with(slice(e, 2, n_obs - 1), slice(e, 1, n_obs - 1), (x, before) -> x - before)"
     means = ["1d", *(f"mean_{i}" for i in _INDICES)]
     second_moments = ", ".join(
-        f"{means[i]} * {means[j]}" + (f" + cov_{min(i, j) - 1}{max(i, j) - 1}" if i and j else "")
+        f"{means[i]} * {means[j]}" + (f" + {covariance(i - 1, j - 1)}" if i and j else "")
         for i in range(len(TERMS))
         for j in range(len(TERMS))
     )

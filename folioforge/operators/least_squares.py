@@ -10,10 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioforge.functions.numbers import varies
+from folioforge.operators.columns import computed_once
 from folioforge.operators.factors import FACTORS
+from folioforge.operators.skew import spread
 
 RESPONSE = "excess_return"
 BETAS = ("beta_mkt", "beta_smb", "beta_hml")
@@ -33,12 +36,13 @@ def inverse(i: int, j: int) -> str:
     return f"inverse_{min(i, j)}{max(i, j)}"
 
 
-def _covariance(i: int, j: int) -> str:
+def covariance(i: int, j: int) -> str:
+    """The column of ``moments`` that holds the covariance of two regressors; indices wrap around."""
     return f"cov_{min(i % 3, j % 3)}{max(i % 3, j % 3)}"
 
 
-def moments(regressors: Sequence[str] = FACTORS) -> dict[str, str]:
-    """The SQL aggregates that ``solve`` needs, by name. They work over groups and over windows."""
+def moments(regressors: Sequence[str] = FACTORS, where: str = "true") -> list[Column]:
+    """The aggregates that ``solve`` needs, over a group's rows that meet the SQL condition."""
     aggregates = {"n_obs": "count(*)", "mean_y": f"avg({RESPONSE})"}
     for i, name in enumerate(regressors):
         aggregates[f"mean_{i}"] = f"avg({name})"
@@ -46,8 +50,8 @@ def moments(regressors: Sequence[str] = FACTORS) -> dict[str, str]:
         aggregates[f"max_{i}"] = f"max({name})"
         aggregates[f"cov_y{i}"] = f"covar_pop({name}, {RESPONSE})"
     for i, j in _PAIRS:
-        aggregates[_covariance(i, j)] = f"covar_pop({regressors[i]}, {regressors[j]})"
-    return aggregates
+        aggregates[covariance(i, j)] = f"covar_pop({regressors[i]}, {regressors[j]})"
+    return [F.expr(f"{sql} FILTER (WHERE {where}) AS {name}") for name, sql in aggregates.items()]
 
 
 def solve(groups: DataFrame) -> DataFrame:
@@ -55,7 +59,7 @@ def solve(groups: DataFrame) -> DataFrame:
 
     The status is 'too_few', 'singular' or 'ok'; the coefficients are null unless it is 'ok'.
     """
-    c = _covariance
+    c = covariance
 
     def cofactor(i: int, j: int) -> str:
         return f"({c(i + 1, j + 1)} * {c(i + 2, j + 2)} - {c(i + 1, j + 2)} * {c(i + 2, j + 1)})"
@@ -65,24 +69,19 @@ def solve(groups: DataFrame) -> DataFrame:
     variances = " * ".join(c(i, i) for i in _INDICES)
     slopes = [" + ".join(f"{inverse(i, j)} * cov_y{j}" for j in _INDICES) for i in _INDICES]
     explained_mean = " + ".join(f"{beta} * mean_{i}" for i, beta in enumerate(BETAS))
-    return (
-        groups.selectExpr("*", f"{determinant} AS determinant")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN n_obs < {MIN_OBSERVATIONS} THEN 'too_few'
-                WHEN {all_vary} AND try_divide(determinant, {variances}) >= {MIN_DETERMINANT}
-                THEN 'ok' ELSE 'singular' END AS status""",
-        )
-        .selectExpr(
-            "*",
-            *(
-                f"try_divide({cofactor(i, j)}, if(status = 'ok', determinant, 0)) AS {inverse(i, j)}"
-                for i, j in _PAIRS
-            ),
-        )
-        .selectExpr("*", *(f"{slope} AS {beta}" for slope, beta in zip(slopes, BETAS)))
-        .selectExpr("*", f"mean_y - ({explained_mean}) AS alpha")
+    judged = groups.selectExpr(
+        "*",
+        f"{determinant} AS determinant",
+        f"""CASE WHEN n_obs < {MIN_OBSERVATIONS} THEN 'too_few'
+            WHEN {all_vary} AND try_divide({determinant}, {variances}) >= {MIN_DETERMINANT}
+            THEN 'ok' ELSE 'singular' END AS status""",
     )
+    divisor = "if(status = 'ok', determinant, NULL)"
+    inverted = judged.selectExpr(
+        "*", *(f"try_divide({cofactor(i, j)}, {divisor}) AS {inverse(i, j)}" for i, j in _PAIRS)
+    )
+    betas = (f"{slope} AS {beta}" for slope, beta in zip(slopes, BETAS))
+    return computed_once(inverted, *betas).selectExpr("*", f"mean_y - ({explained_mean}) AS alpha")
 
 
 def prediction(row: str = "") -> str:
@@ -100,22 +99,20 @@ def fit_time_series(rows: DataFrame, key: str) -> DataFrame:
     those residuals, because deriving it from the moments loses its digits in a near-perfect fit.
     """
     fields = ("period", RESPONSE, *FACTORS)
+    total_squares = F.expr(f"count(*) * var_pop({RESPONSE})")
     # A series has too few rows for map-side combining to pay: its moments are wider than they are.
     groups = (
-        rows.repartition(key)
+        spread(rows, key)
         .groupBy(key)
         .agg(
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in moments().items()),
-            F.expr(f"if(min({RESPONSE}) < max({RESPONSE}), count(*) * var_pop({RESPONSE}), 0) AS tss"),
-            F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS months"),
+            *moments(),
+            F.when(varies(RESPONSE), total_squares).otherwise(0.0).alias("tss"),
+            F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS observations"),
         )
     )
-    with_residuals = f"""transform(months, m -> struct(
+    months = f"""transform(observations, m -> struct(
         {", ".join(f"m.{field}" for field in fields)},
-        m.{RESPONSE} - {prediction("m")} AS residual))"""
-    return (
-        solve(groups)
-        .withColumn("months", F.expr(with_residuals))
-        .selectExpr("*", "aggregate(months, 0d, (ssr, m) -> ssr + m.residual * m.residual) AS ssr")
-        .selectExpr("*", "1 - try_divide(ssr, tss) AS r_squared")
-    )
+        m.{RESPONSE} - {prediction("m")} AS residual)) AS months"""
+    fits = computed_once(solve(groups), months).drop("observations")
+    ssr = "aggregate(months, 0d, (total, m) -> total + m.residual * m.residual) AS ssr"
+    return computed_once(fits, ssr).selectExpr("*", "1 - try_divide(ssr, tss) AS r_squared")

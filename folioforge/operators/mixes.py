@@ -20,10 +20,15 @@ WEIGHT_SUM_TOLERANCE = 1e-6
 def net_weights(weights: DataFrame) -> DataFrame:
     """One ``weight`` per portfolio and ticker. Missing weights count as 0 but still hold it."""
     weight = finite("weight")
-    return weights.groupBy("portfolio_id", "ticker").agg(
-        total(weight).alias("weight"),
-        F.count("*").alias("n_rows"),
-        F.count(weight).alias("n_finite"),
+    # With keys known to be non-null, all readers get the same plan and share its shuffle.
+    return (
+        weights.where("portfolio_id IS NOT NULL")
+        .groupBy("portfolio_id", F.expr("coalesce(ticker, '') AS ticker"))
+        .agg(
+            total(weight).alias("weight"),
+            F.count("*").alias("n_rows"),
+            F.count(weight).alias("n_finite"),
+        )
     )
 
 

@@ -8,23 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.operators.least_squares import COEFFICIENTS, moments, prediction, solve
-from folioforge.operators.skew import lookup
+from folioforge.operators.skew import lookup, spread
 
 
 def rolling_betas(rows: DataFrame, months: int = 36, min_obs: int = 24) -> DataFrame:
     """Refit ``regression_input`` over the ``months`` calendar months ending with each period."""
-    frame = f"""OVER (PARTITION BY portfolio_id ORDER BY month_no
-                      RANGE BETWEEN {months - 1} PRECEDING AND CURRENT ROW)"""
-    windows = rows.selectExpr("*", "12 * year(period) + month(period) AS month_no").selectExpr(
-        "portfolio_id",
-        "period",
-        *(f"{aggregate} {frame} AS {name}" for name, aggregate in moments().items()),
-    )
-    return (
-        solve(windows)
-        .where(f"n_obs >= {min_obs} AND status = 'ok'")
-        .select("portfolio_id", "period", "n_obs", *COEFFICIENTS)
+    windows = (
+        spread(rows, "portfolio_id")
+        .selectExpr("*", "12 * year(period) + month(period) AS month_no")
+        .selectExpr("*", f"explode(sequence(month_no, month_no + {months - 1})) AS window_end")
+        .groupBy("portfolio_id", "window_end")
+        .agg(F.expr("max(period) FILTER (WHERE month_no = window_end) AS period"), *moments())
+        .where(f"period IS NOT NULL AND n_obs >= {min_obs}")
     )
+    fitted = solve(windows).where("status = 'ok'")
+    return fitted.select("portfolio_id", "period", "n_obs", *COEFFICIENTS)
 
 
 def holdout_errors(rows: DataFrame, first_test_period: date, min_train: int = 24) -> DataFrame:
@@ -35,13 +33,10 @@ def holdout_errors(rows: DataFrame, first_test_period: date, min_train: int = 24
     training = f"period < DATE '{first_test_period}'"
     month = "struct(excess_return, mkt_rf, smb, hml)"
     groups = (
-        rows.repartition("portfolio_id")
+        spread(rows, "portfolio_id")
         .groupBy("portfolio_id")
         .agg(
-            *(
-                F.expr(f"{aggregate} FILTER (WHERE {training}) AS {name}")
-                for name, aggregate in moments().items()
-            ),
+            *moments(where=training),
             F.expr(f"collect_list({month}) FILTER (WHERE {training}) AS train"),
             F.expr(f"collect_list({month}) FILTER (WHERE NOT {training}) AS test"),
         )

@@ -15,6 +15,7 @@ from folioforge import schemas
 from folioforge.functions import csv_text
 from folioforge.functions.dates import utc_date, utc_midnight
 from folioforge.functions.text import normalize, parse_number, strip
+from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
 from folioforge.operators.validation import second_occurrences
 
@@ -87,8 +88,8 @@ def pull_layouts(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
             WHEN size(headers) - size(array_remove(headers, {field}_header)) > 1 THEN 'repeated'
             END AS {field}_problem"""
 
-    return lookup(pull_headers(sheet_rows), mappings, ["portfolio_id"], "left").selectExpr(
-        "*",
+    return computed_once(
+        lookup(pull_headers(sheet_rows), mappings, ["portfolio_id"], "left"),
         *(problem(field) for field in FIELDS),
         *(f"int(array_position(headers, {field}_header)) - 1 AS {field}_index" for field in FIELDS),
     )

@@ -51,7 +51,9 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
     Adaptive execution sizes tasks by their input bytes and would pack such rows into too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return rows.repartition(int(configured or spark.sparkContext.defaultParallelism), *keys)
 
 
 def tiled_join(

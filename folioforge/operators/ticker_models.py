@@ -52,7 +52,7 @@ def factor_premia(fits: DataFrame) -> DataFrame:
     cross_sections = (
         fits.selectExpr(*BETAS, "inline(months)")
         .groupBy("period")
-        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in moments(BETAS).items()))
+        .agg(*moments(BETAS))
     )
     terms = ", ".join(f"'{term}', {name}" for term, name in zip(TERMS, COEFFICIENTS))
     return (

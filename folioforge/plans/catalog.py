@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.plans.discovery import queries as discovery
 from folioforge.plans.holdings import queries as holdings
@@ -14,9 +15,20 @@ from folioforge.plans.models import queries as models
 from folioforge.plans.performance import queries as performance
 from folioforge.plans.positions import queries as positions
 from folioforge.plans.prices import queries as prices
+from folioforge.plans.stages import queries as stages
 from folioforge.plans.streams import queries as streams
 
-_SUBJECTS = (positions, prices, market_data, holdings, performance, models, discovery, streams)
+_SUBJECTS = (
+    positions,
+    prices,
+    market_data,
+    holdings,
+    performance,
+    models,
+    discovery,
+    streams,
+    stages,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -26,3 +38,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and function.__module__ == subject.__name__
     and not name.startswith("_")
 }
+
+
+def run(name: str, spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """Run a query, at the given date if its result depends on one."""
+    query = QUERIES[name]
+    dated = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
+    return query(spark, data_dir, **dated)

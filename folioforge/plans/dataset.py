@@ -55,6 +55,11 @@ class Dataset:
         """The rows of every spreadsheet pull."""
         return self._read("sheet_rows", schemas.SHEET_ROWS)
 
+    @cached_property
+    def sheet_exports(self) -> DataFrame:
+        """The sheets' CSV exports, a whole file per row."""
+        return self._read("sheet_exports", schemas.SHEET_EXPORTS)
+
     @cached_property
     def archive(self) -> DataFrame:
         """All stored snapshots of positions."""

@@ -57,7 +57,7 @@ def refresh_factor_model(
     """Store the fits as they stood before a day, refresh them, and show how portfolios moved."""
     source, folder = _model_inputs(spark, data_dir, as_of), scratch_folder(spark, "fits")
     jobs.store_fits(spark, source, folder, fetched_before=fetched_since)
-    return jobs.refresh_fits(spark, source, folder, run_id=str(fetched_since))
+    return jobs.refresh_fits(spark, source, folder)
 
 
 def factor_attribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -32,6 +32,16 @@ def has_format(spark: SparkSession, path: str, extension: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when files are added, removed or rewritten at a path or pattern."""
+    file_system, location = _resolve(spark, path)
+    parts = [path]
+    for status in file_system.globStatus(location) or ():
+        content = file_system.getContentSummary(status.getPath())
+        parts.append(f"{status.getModificationTime()}/{content.getFileCount()}/{content.getLength()}")
+    return " ".join(parts)
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a marker file; empty if there is none."""
     file_system, location = _resolve(spark, path)

@@ -87,7 +87,7 @@ def read_weights(spark: SparkSession, path: str) -> DataFrame:
     text = read_csv_as_text(spark, path, required=("ticker", "weight"))
     return text.select(
         _optional_id(text, "portfolio_id", F.lit(schemas.SINGLE_PORTFOLIO_ID)),
-        F.coalesce("ticker", F.lit("")).alias("ticker"),
+        "ticker",
         parse_number("weight").alias("weight"),
     )
 

@@ -1,0 +1 @@
+"""Tests of the library. Run them with TEST_DATA_DIR set to the folder of sample data sets."""

@@ -35,7 +35,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert pc.is_null(left).equals(pc.is_null(right)), f"nulls differ in {name}"
             np.testing.assert_allclose(left, right, rtol=1e-8, atol=1e-10, err_msg=name)
         else:
-            assert left.to_pylist() == right.to_pylist(), f"{name} differs"
+            assert left.equals(right), f"{name} differs"
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
