@@ -13,8 +13,9 @@ from folioforge.operators.skew import lookup
 from folioforge.operators.valuation import portfolio_totals
 from folioforge.sources.scratch import materialize
 
-# The fractions of the largest allowed step that are tried. The last, no trade, is always feasible.
-_PACES = (1.0, 0.8, 0.6, 0.45, 0.3, 0.2, 0.1, 0.05, 0.0)
+# The fractions of the largest sale within the turnover limit that are tried for each portfolio.
+_PACES = (1.0, 0.8, 0.6, 0.45, 0.3, 0.2, 0.1, 0.05)
+_TRIAL = ["portfolio_id", "pace"]
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,9 @@ class TradingLimits:
     max_beta_shift: float = 0.10
     """Bounds the change in each of the portfolio's three factor exposures."""
 
+    max_idle_cash: float = 0.01
+    """Bounds the proceeds that no purchase has room for, apart from rounding to whole shares."""
+
 
 def target_positions(priced: DataFrame, mixes: DataFrame, closes: DataFrame) -> DataFrame:
     """Each held or targeted ticker's current and target shares and weights.
@@ -66,83 +70,97 @@ def target_positions(priced: DataFrame, mixes: DataFrame, closes: DataFrame) ->
 
 
 def constrained_trades(
-    targets: DataFrame, sectors: DataFrame, betas: DataFrame, limits: TradingLimits = TradingLimits()
+    targets: DataFrame, sectors: DataFrame, betas: DataFrame, limits: TradingLimits
 ) -> DataFrame:
     """Whole-share trades that move ``target_positions`` toward their targets within the limits.
 
-    Every position closes the same fraction of its gap, the *pace*, and none passes its target.
-    Sales are rounded first; purchases are then cut to the room in their sector and to the cash
-    raised, and rounded down, so the limits hold exactly. Each portfolio takes the fastest pace at
-    which its factor exposures stay in bounds. Tickers without a positive price are not traded,
-    those without a sector face no sector limit, and those without betas count as having none.
+    Every overweight position sells the same fraction of its excess, the *pace*. The proceeds are
+    shared among the underweight positions as far as their sectors have room, and no position
+    passes its target. Each portfolio takes the fastest pace whose rounded trades meet all limits,
+    or does not trade. Tickers without a positive price are never traded, those without a sector
+    face no sector limit, and those without betas count as having none.
     """
+    described = lookup(targets, sectors, ["ticker"], "left")
     positions = materialize(
-        lookup(lookup(targets, sectors, ["ticker"], "left"), betas.select("ticker", *BETAS), ["ticker"], "left")
-        .withColumn("sector", F.expr("coalesce(known_sector, '')"))
-        .selectExpr("*", "if(price > 0, target_weight - current_weight, 0) AS gap")
+        lookup(described, betas.select("ticker", *BETAS), ["ticker"], "left").selectExpr(
+            "*",
+            "coalesce(known_sector, '') AS sector",
+            "if(price > 0, target_weight - current_weight, 0) AS gap",
+        )
+    )
+    fastest = f"least(1, try_divide({limits.max_turnover}d, sum(greatest(-gap, 0))))"
+    paces = (
+        positions.groupBy("portfolio_id")
+        .agg(F.expr(f"{fastest} AS fastest"))
+        .where("fastest > 0")
+        .selectExpr("portfolio_id", f"explode(transform(array{_PACES}, p -> p * fastest)) AS pace")
+    )
+    trial_sales = _sell(positions, paces)
+    budgets = _purchase_budgets(trial_sales, limits)
+    beta_shifts = ", ".join(f"abs(sum(shift * {beta}))" for beta in BETAS)
+    chosen = (
+        _buy(trial_sales, budgets)
+        .where("reinvested")
+        .groupBy(*_TRIAL)
+        .agg(F.expr(f"greatest(0, {beta_shifts}) AS beta_shift"))
+        .where(f"beta_shift <= {limits.max_beta_shift}d")
+        .groupBy("portfolio_id")
+        .agg(F.max("pace").alias("pace"))
     )
-    paces = positions.groupBy("portfolio_id").agg(
-        F.expr(f"least(1, try_divide({limits.max_turnover}d, sum(greatest(-gap, 0)))) AS fastest")
-    ).selectExpr(
+    return _buy(_sell(positions, chosen), budgets).selectExpr(
         "portfolio_id",
-        f"explode(array_distinct(transform(array{_PACES}, share -> share * fastest))) AS pace",
+        "ticker",
+        "known_sector AS sector",
+        "price",
+        "current_shares",
+        "trade_shares",
+        "current_shares + trade_shares AS new_shares",
+        "coalesce(trade_shares * price, 0) AS trade_value",
+        "current_weight",
+        "current_weight + shift AS new_weight",
+        "target_weight",
     )
 
-    def whole_shares(weight: str) -> str:
-        # Stays a double, since floor would overflow a bigint on a price that is nearly zero.
-        shares = f"if({weight} > 0, {weight} * total_value / price + 1e-9, 0)"
-        return f"({shares} - {shares} % 1)"
 
-    def as_weight(shares: str) -> str:
-        return f"coalesce({shares} * price / total_value, 0)"
+def _sell(positions: DataFrame, paces: DataFrame) -> DataFrame:
+    """Add the shares ``sold`` at each pace of the position's portfolio; none without a pace."""
+    paced = lookup(positions, paces, ["portfolio_id"], "left")
+    return paced.selectExpr("*", f"{_whole_shares('-gap * pace')} AS sold")
 
-    trial = ["portfolio_id", "pace"]
-    sales = lookup(positions, paces, ["portfolio_id"]).selectExpr(
-        "*", f"{whole_shares('-gap * pace')} AS sold", "greatest(gap * pace, 0) AS wanted"
-    )
-    room = f"greatest({limits.max_sector_weight}d - sum(current_weight), 0) + sum({as_weight('sold')})"
+
+def _purchase_budgets(sales: DataFrame, limits: TradingLimits) -> DataFrame:
+    """Per pace and sector: the ``fill`` of each shortfall that cash and the sector limit allow.
+
+    ``reinvested`` tells whether those purchases use up the pace's proceeds.
+    """
+    raised = "coalesce(sum(sold * price / total_value), 0)"
+    room = f"greatest({limits.max_sector_weight}d - sum(current_weight), 0) + {raised}"
     by_sector = materialize(
-        sales.groupBy(*trial, "sector").agg(
-            F.expr(f"sum({as_weight('sold')}) AS raised"),
-            F.expr("sum(wanted) AS sector_wanted"),
-            F.expr(f"least(sum(wanted), if(sector = '', NULL, {room})) AS sector_allowed"),
+        sales.groupBy(*_TRIAL, "sector").agg(
+            F.expr(f"{raised} AS raised"),
+            F.expr("sum(greatest(gap, 0)) AS wanted"),
+            F.expr(f"least(sum(greatest(gap, 0)), if(sector = '', NULL, {room})) AS allowed"),
         )
     )
-    funding = by_sector.groupBy(*trial).agg(
-        F.expr("least(1, try_divide(sum(raised), sum(sector_allowed))) AS funded")
-    )
-    scales = lookup(by_sector, funding, trial).selectExpr(
-        *trial, "sector", "coalesce(funded * try_divide(sector_allowed, sector_wanted), 0) AS scale"
+    cash = by_sector.groupBy(*_TRIAL).agg(
+        F.expr("least(1, try_divide(sum(raised), sum(allowed))) AS funded"),
+        F.expr(f"sum(raised) - sum(allowed) <= {limits.max_idle_cash}d AS reinvested"),
     )
-    trials = materialize(
-        lookup(sales, scales, [*trial, "sector"])
-        .selectExpr("*", f"{whole_shares('wanted * scale')} - sold AS trade_shares")
-        .selectExpr(*trial, "ticker", "trade_shares", f"{as_weight('trade_shares')} AS shift", *BETAS)
-        .where("trade_shares <> 0")
-    )
-    largest_shift = f"greatest(0, {', '.join(f'abs(sum(shift * {beta}))' for beta in BETAS)})"
-    chosen = (
-        trials.groupBy(*trial)
-        .agg(F.expr(f"{largest_shift} <= {limits.max_beta_shift}d AS feasible"))
-        .where("feasible")
-        .groupBy("portfolio_id")
-        .agg(F.max("pace").alias("pace"))
+    return lookup(by_sector, cash, _TRIAL).selectExpr(
+        *_TRIAL, "sector", "reinvested", "funded * try_divide(allowed, wanted) AS fill"
     )
-    trades = lookup(trials, chosen, trial, "left_semi").drop("pace", *BETAS)
+
+
+def _buy(sales: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Add the net ``trade_shares`` and the ``shift`` in weight that they cause."""
     return (
-        positions.join(trades, ["portfolio_id", "ticker"], "left")
-        .fillna(0.0, ["trade_shares", "shift"])
-        .selectExpr(
-            "portfolio_id",
-            "ticker",
-            "known_sector AS sector",
-            "price",
-            "current_shares",
-            "trade_shares",
-            "current_shares + trade_shares AS new_shares",
-            "coalesce(trade_shares * price, 0) AS trade_value",
-            "current_weight",
-            "current_weight + shift AS new_weight",
-            "target_weight",
-        )
+        lookup(sales, budgets, [*_TRIAL, "sector"], "left")
+        .selectExpr("*", f"{_whole_shares('gap * fill')} - sold AS trade_shares")
+        .selectExpr("*", "coalesce(trade_shares * price / total_value, 0) AS shift")
     )
+
+
+def _whole_shares(weight: str) -> str:
+    """SQL for the whole shares within a weight. Unlike ``floor``, it cannot overflow a bigint."""
+    shares = f"if({weight} > 0, {weight} * total_value / price + 1e-9, 0)"
+    return f"({shares} - {shares} % 1)"

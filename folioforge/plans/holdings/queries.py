@@ -72,8 +72,9 @@ def rebalance_to_target(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def constrained_rebalance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whole-share trades toward the target, within limits on turnover, sectors and factors."""
     data = Dataset(spark, data_dir, as_of)
+    known = sectors.known_sectors(data.archive)
     return rebalancing.constrained_trades(
-        _targets(data), sectors.known_sectors(data.archive), data.ticker_fits
+        _targets(data), known, data.ticker_fits, rebalancing.TradingLimits()
     )
 
 
