@@ -103,7 +103,7 @@ def sync_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("snapshots", "output")
 def import_archive(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Start the snapshot history from an archive of earlier positions."""
+    """Add an archive of earlier positions to the snapshot history."""
     folders = positions.PositionFolders.under(args.output)
     positions.import_archive(spark, args.snapshots, folders.snapshots)
     return positions.read_history(spark, folders.snapshots)

@@ -19,7 +19,8 @@ def is_finite(number: Column | str) -> Column:
 def finite(number: Column | str) -> Column:
     """The number, or null if it is NaN or infinite."""
     number = F.col(number) if isinstance(number, str) else number
-    return F.when(is_finite(number), number)
+    # Zero times an infinity is NaN. Without a branch, Spark evaluates a costly number only once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def total(number: Column | str) -> Column:

@@ -11,7 +11,7 @@ from folioforge import schemas
 from folioforge.jobs.stages import default_run_id, run_stages
 from folioforge.operators import factor_model, factors, mixes, model_stability, prices
 from folioforge.operators.prices import HISTORY_YEARS
-from folioforge.operators.skew import lookup
+from folioforge.operators.skew import lookup, replace_keys
 from folioforge.operators.validation import enforce
 from folioforge.sources import inputs, outputs
 from folioforge.sources.partitioned import PartitionedTable
@@ -140,4 +140,4 @@ def _fit(weights: DataFrame, monthly_closes: DataFrame, source: ModelInputs) ->
 
 
 def _replace_fits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stored.join(incoming, ["portfolio_id", "term"], "left_anti").unionByName(incoming)
+    return replace_keys(stored, incoming, ["portfolio_id"], incoming)

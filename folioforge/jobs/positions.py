@@ -77,9 +77,9 @@ def sync_positions_from_csv(
 
 
 def import_archive(spark: SparkSession, archive_path: str, snapshots_dir: str) -> None:
-    """Start the snapshot history from an archive of earlier positions files."""
-    archive = inputs.read_snapshots(spark, archive_path)
-    outputs.snapshot_history(spark, snapshots_dir).overwrite(snapshots.as_history(archive))
+    """Add an archive of earlier positions files to the history. Synced days are left alone."""
+    archive = snapshots.as_history(inputs.read_snapshots(spark, archive_path))
+    outputs.snapshot_history(spark, snapshots_dir).merge(archive, snapshots.upsert_snapshots)
 
 
 def upsert_snapshots(

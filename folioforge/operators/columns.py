@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Add named columns or SQL expressions, each evaluated exactly once per row.
+def computed_once(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    """Add or replace columns, given as columns or SQL, evaluating each exactly once per row.
 
-    After a plain ``select``, the optimizer pastes a column's whole expression into every later
-    filter and lambda that uses it, where it runs again for each use and each array element.
-    The output of a generator is never pasted.
+    After ``withColumns``, the optimizer pastes a column's whole expression into every later filter
+    and lambda that uses it, where it runs again for each use and each array element. The output
+    of a generator is never pasted.
     """
-    fields = [F.expr(column) if isinstance(column, str) else column for column in columns]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    fields = (
+        (F.expr(value) if isinstance(value, str) else value).alias(name)
+        for name, value in columns.items()
+    )
+    kept = (f"`{name}`" for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.inline(F.array(F.struct(*fields))))

@@ -80,8 +80,8 @@ def solve(groups: DataFrame) -> DataFrame:
     inverted = judged.selectExpr(
         "*", *(f"try_divide({cofactor(i, j)}, {divisor}) AS {inverse(i, j)}" for i, j in _PAIRS)
     )
-    betas = (f"{slope} AS {beta}" for slope, beta in zip(slopes, BETAS))
-    return computed_once(inverted, *betas).selectExpr("*", f"mean_y - ({explained_mean}) AS alpha")
+    solved = computed_once(inverted, dict(zip(BETAS, slopes)))
+    return solved.selectExpr("*", f"mean_y - ({explained_mean}) AS alpha")
 
 
 def prediction(row: str = "") -> str:
@@ -107,12 +107,12 @@ def fit_time_series(rows: DataFrame, key: str) -> DataFrame:
         .agg(
             *moments(),
             F.when(varies(RESPONSE), total_squares).otherwise(0.0).alias("tss"),
-            F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS observations"),
+            F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS months"),
         )
     )
-    months = f"""transform(observations, m -> struct(
+    with_residuals = f"""transform(months, m -> struct(
         {", ".join(f"m.{field}" for field in fields)},
-        m.{RESPONSE} - {prediction("m")} AS residual)) AS months"""
-    fits = computed_once(solve(groups), months).drop("observations")
-    ssr = "aggregate(months, 0d, (total, m) -> total + m.residual * m.residual) AS ssr"
-    return computed_once(fits, ssr).selectExpr("*", "1 - try_divide(ssr, tss) AS r_squared")
+        m.{RESPONSE} - {prediction("m")} AS residual))"""
+    fits = computed_once(solve(groups), {"months": with_residuals})
+    ssr = "aggregate(months, 0d, (total, m) -> total + m.residual * m.residual)"
+    return computed_once(fits, {"ssr": ssr}).selectExpr("*", "1 - try_divide(ssr, tss) AS r_squared")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.text import parse_number
+from folioforge.operators.columns import computed_once
 from folioforge.operators.factors import FACTORS
 
 _MIN_DEVIATION = 1e-9
@@ -35,7 +36,7 @@ def known_by_month(releases: DataFrame, factors: DataFrame) -> DataFrame:
     """
     in_order = "OVER (PARTITION BY series_code ORDER BY known_from)"
     return (
-        releases.withColumn("value", parse_number("obs_value"))
+        computed_once(releases, {"value": parse_number("obs_value")})
         .where("value IS NOT NULL")
         .groupBy("series_code", F.expr("trunc(released_on, 'month') AS known_from"))
         .agg(F.expr("max(struct(obs_date, released_on, value)) AS figure"))

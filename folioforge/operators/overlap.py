@@ -22,10 +22,11 @@ from folioforge.operators.components import connected_components
 from folioforge.operators.skew import TILE_SIZE, every_lane, lane, lookup, spread, tiled_join
 from folioforge.sources.scratch import materialize
 
-_SKETCH_BINS = 64
+# More bins would prune more, but make the join's generated code too long for the JVM to compile.
+_SKETCH_BINS = 24
 # Tickers of like popularity are hashed into this many tiers. The filters work on a portfolio's
 # weight per tier, of which there is a fixed number however many tickers it holds.
-_TIERS_PER_OCTAVE = 4 * _SKETCH_BINS
+_TIERS_PER_OCTAVE = 10 * _SKETCH_BINS
 # The filters pass anything this close to the threshold, so that rounding cannot lose a pair.
 _SLACK = 1e-6
 

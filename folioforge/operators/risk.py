@@ -36,10 +36,10 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, as_of: date, days: int =
     portfolio = ["portfolio_id", "total_value"]
     n_worst = max(math.ceil(n_days * TAIL_SHARE), 1)
     return (
-        lookup(holdings, scenarios, ["ticker"])
+        lookup(holdings, scenarios, ["ticker"], "left")
         .select(*portfolio, "value", "returns", lane("row_no", "n_positions").alias("lane"))
         .repartition("portfolio_id", "lane")
-        .selectExpr(*portfolio, "value", "posexplode(returns) AS (day, daily_return)")
+        .selectExpr(*portfolio, "value", "posexplode_outer(returns) AS (day, daily_return)")
         .groupBy(*portfolio, "day")
         .agg(total(F.expr("-value * daily_return")).alias("loss"))
         .groupBy(*portfolio)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.text import normalize
+from folioforge.operators.columns import computed_once
 from folioforge.sources.scratch import materialize
 
 # Sectors are free text. The model has a class for each of the commonest, which fixes its size.
@@ -17,9 +18,7 @@ _LARGEST_RETURN = 0.3
 def known_sectors(archive: DataFrame) -> DataFrame:
     """Each ticker's ``known_sector``: the one that most portfolios give it, ties to the lowest."""
     return (
-        archive.select(
-            "portfolio_id", normalize("ticker").alias("ticker"), normalize("sector").alias("sector")
-        )
+        computed_once(archive, {"ticker": normalize("ticker"), "sector": normalize("sector")})
         .where("ticker <> '' AND sector <> ''")
         .groupBy("ticker", "sector")
         .agg(F.expr("count(DISTINCT portfolio_id) AS votes"))

@@ -86,13 +86,12 @@ def pull_layouts(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
             WHEN {field}_header IS NULL THEN {if_unset}
             WHEN NOT array_contains(headers, {field}_header) THEN 'absent'
             WHEN size(headers) - size(array_remove(headers, {field}_header)) > 1 THEN 'repeated'
-            END AS {field}_problem"""
+            END"""
 
-    return computed_once(
-        lookup(pull_headers(sheet_rows), mappings, ["portfolio_id"], "left"),
-        *(problem(field) for field in FIELDS),
-        *(f"int(array_position(headers, {field}_header)) - 1 AS {field}_index" for field in FIELDS),
-    )
+    problems = {f"{field}_problem": problem(field) for field in FIELDS}
+    indices = {f"{f}_index": f"int(array_position(headers, {f}_header)) - 1" for f in FIELDS}
+    pulls = lookup(pull_headers(sheet_rows), mappings, ["portfolio_id"], "left")
+    return computed_once(pulls, problems | indices)
 
 
 def column_violations(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def map_columns(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
             END AS {field}_text"""
 
     return (
-        lookup(sheet_rows, layouts, PULL)
+        lookup(sheet_rows, layouts, PULL, "left")
         .where("layout_fault IS NULL OR row_no = header_row")
         .selectExpr(
             *PULL,
@@ -149,9 +148,9 @@ def clean_rows(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
     Empty shares are null; anything else that is no number sets ``bad_shares``.
     """
     digits = F.replace("shares_text", F.lit(","))
+    cleaned = {"ticker": normalize("ticker_text"), "shares": parse_number(digits)}
     return (
-        map_columns(sheet_rows, mappings)
-        .withColumns({"ticker": normalize("ticker_text"), "shares": parse_number(digits)})
+        computed_once(map_columns(sheet_rows, mappings), cleaned)
         .withColumns(
             {
                 "bad_shares": F.isnull("shares") & (strip(digits) != ""),

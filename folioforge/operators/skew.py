@@ -33,6 +33,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     )
 
 
+def replace_keys(
+    stored: DataFrame, covered: DataFrame, keys: Sequence[str], new_rows: DataFrame
+) -> DataFrame:
+    """Drop all stored rows whose keys occur in ``covered``, and add the new rows instead."""
+    kept = lookup(stored, covered.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(new_rows.select(*stored.columns))
+
+
 def lane(member: str, group_size: str, lane_size: int = LANE_SIZE) -> Column:
     """A salt that deals a group's members into lanes of about ``lane_size``.
 

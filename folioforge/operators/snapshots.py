@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from folioforge.functions.numbers import finite, total
 from folioforge.functions.text import normalize
+from folioforge.operators.columns import computed_once
 from folioforge.operators.ranking import running
-from folioforge.operators.skew import lookup
+from folioforge.operators.skew import lookup, replace_keys
 from folioforge.operators.validation import second_occurrences
 
 SNAPSHOT = ["portfolio_id", "snapshot_date"]
@@ -53,18 +54,16 @@ def as_history(archive: DataFrame) -> DataFrame:
 def upsert_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let incoming snapshots replace stored ones whole, unless those come from a later pull."""
     stored_pulls = stored.groupBy(*SNAPSHOT).agg(F.max("pulled_at").alias("stored_pull"))
-    newer = (
-        lookup(incoming, stored_pulls, SNAPSHOT, "left")
-        .where("stored_pull IS NULL OR pulled_at >= stored_pull")
-        .drop("stored_pull")
+    newer = lookup(incoming, stored_pulls, SNAPSHOT, "left").where(
+        "stored_pull IS NULL OR pulled_at >= stored_pull"
     )
-    replaced = newer.select(*SNAPSHOT).distinct()
-    return lookup(stored, replaced, SNAPSHOT, "left_anti").unionByName(newer)
+    return replace_keys(stored, newer, SNAPSHOT, newer)
 
 
 def clean_positions(positions: DataFrame) -> DataFrame:
     """Normalise stored tickers, which may have been edited by hand, and null non-finite shares."""
-    return positions.withColumns({"ticker": normalize("ticker"), "shares": finite("shares")})
+    normalized = computed_once(positions, {"ticker": normalize("ticker")})
+    return normalized.withColumn("shares", finite("shares"))
 
 
 def stored_violations(archive: DataFrame) -> DataFrame:

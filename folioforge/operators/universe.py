@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from folioforge.functions.dates import add_months
 from folioforge.functions.text import normalize
 from folioforge.operators import prices
+from folioforge.operators.columns import computed_once
 from folioforge.operators.ranking import rank_descending
 from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize
@@ -83,5 +84,5 @@ def watchlist_performance(universe: DataFrame, trailing: DataFrame) -> DataFrame
 
 
 def _normalized(rows: DataFrame) -> DataFrame:
-    cleaned = rows.withColumns({"ticker": normalize("ticker"), "role": normalize("ticker_role")})
-    return cleaned.where("ticker <> ''")
+    labels = {"ticker": normalize("ticker"), "role": normalize("ticker_role")}
+    return computed_once(rows, labels).where("ticker <> ''")

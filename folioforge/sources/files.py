@@ -24,12 +24,16 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def has_format(spark: SparkSession, path: str, extension: str) -> bool:
     """Whether the path ends in the extension or is a folder of files that do."""
-    if path.rstrip("/").lower().endswith(f".{extension}"):
-        return True
-    file_system, location = _resolve(spark, f"{path}/*.{extension}")
-    return bool(file_system.globStatus(location))
+    named_so = path.rstrip("/").lower().endswith(f".{extension}")
+    return named_so or any_match(spark, f"{path}/*.{extension}")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

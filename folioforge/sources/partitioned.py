@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from folioforge import schemas
 from folioforge.sources import files
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# The last word of a marker that lists the partitions which a staged update has yet to replace.
+_PENDING = "pending"
 
 
 @dataclass(frozen=True)
@@ -29,15 +30,15 @@ class PartitionedTable:
     partition: str
     derived_as: str | None = None
 
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return files.exists(self.spark, self.path)
-
     def stored_partitions(self) -> set[str]:
         """The partitions that have a folder."""
         folders = files.matching_names(self.spark, self._folder("*"))
         return {folder.partition("=")[2] for folder in folders}
 
+    def is_new(self) -> bool:
+        """Whether no rows were ever written."""
+        return not files.any_match(self.spark, self._folder("*"))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
         values = rows.selectExpr(f"{self.derived_as or self.partition} AS value").distinct()
@@ -48,69 +49,85 @@ class PartitionedTable:
         wanted = [self.path] if partitions is None else map(self._folder, sorted(partitions))
         folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).select(*schemas.columns(self.schema))
+        if not folders:
+            # The limit lets the optimizer drop every join with the missing rows.
+            return reader.parquet().limit(0)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.select(*schemas.columns(self.schema))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, rewriting nothing."""
+        self._writer(rows).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the content of their partitions, and empty the rest of ``partitions``.
 
         The rows must come from elsewhere than this table, so that a rerun can repeat the write.
         """
-        stored = {name for name in partitions if files.exists(self.spark, self._folder(name))}
-        emptied = stored - self.partitions_of(rows) if stored else ()
-        self._write(rows, "dynamic" if self.exists() else "static")
-        for name in emptied:
-            self.read([]).drop(self.partition).write.mode("overwrite").parquet(self._folder(name))
-
-    def merge(self, incoming: DataFrame, combine: Combine) -> set[str]:
-        """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``.
-
-        Overwriting partitions is not atomic, and their other rows exist nowhere else. So the
-        merged rows are staged first, in a folder that readers of the table ignore, from where
-        ``recover`` can write them again. ``combine`` must be idempotent, return ``incoming`` if
-        nothing is stored, and leave no touched partition empty. Returns the touched partitions.
+        if self.is_new():
+            self.append(rows)
+            return
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        for name in set(partitions) - self.partitions_of(rows):
+            if files.exists(self.spark, self._folder(name)):
+                no_rows = self.read([]).drop(self.partition)
+                no_rows.write.mode("overwrite").parquet(self._folder(name))
+
+    def update(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite some partitions as ``change`` of their stored rows, which must be idempotent.
+
+        Overwriting partitions is not atomic, and their rows exist nowhere else. So the new rows
+        are staged first, from where ``recover`` can write them again after a stop.
         """
-        if not self.exists():
-            self.overwrite(incoming)
-            return self.stored_partitions()
         self.recover()
-        # Once stored, the incoming rows are computed only once and Spark knows how few they are.
-        incoming = self._stage(incoming, "incoming")
-        touched = self.partitions_of(incoming)
-        if touched:
-            self._stage(combine(self.read(touched), incoming), "merged")
-            files.write_marker(self.spark, self._staged("state"), "pending")
+        if self.is_new():
+            self.append(change(self.read([])))
+        elif partitions:
+            self.stage(change(self.read(partitions)), "update")
+            files.write_marker(self.spark, self._staged("state"), " ".join([*partitions, _PENDING]))
             self.recover()
-        return touched
 
-    def recover(self) -> None:
-        """Finish a merge whose rows were staged but may not all have reached the table."""
-        if files.read_marker(self.spark, self._staged("state")) == "pending":
-            merged = self.spark.read.schema(self.schema).parquet(self._staged("merged"))
-            self._write(merged, "dynamic")
-            files.write_marker(self.spark, self._staged("state"), "applied")
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """``update`` the partitions that new rows belong in to ``combine(stored, rows)``.
 
-    def _stage(self, rows: DataFrame, name: str) -> DataFrame:
+        Into a new table the rows go as they are.
+        """
+        self.recover()
+        if self.is_new():
+            self.append(rows)
+        else:
+            incoming = self.stage(rows, "incoming")
+            self.update(self.partitions_of(incoming), lambda stored: combine(stored, incoming))
+
+    def recover(self) -> None:
+        """Finish an update whose rows were staged but may not all have reached the table."""
+        state = files.read_marker(self.spark, self._staged("state")).split()
+        if state[-1:] == [_PENDING]:
+            staged = self.spark.read.schema(self.schema).parquet(self._staged("update"))
+            self.replace_partitions(staged, state[:-1])
+            files.write_marker(self.spark, self._staged("state"), "")
+
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store rows in a folder that readers of the table ignore, and return them as stored.
+
+        They are then computed only once, and Spark knows how few they are. Each name's folder is
+        reused, so a stream that runs for months leaves nothing to clean up.
+        """
         rows.write.mode("overwrite").parquet(self._staged(name))
-        return self.spark.read.schema(self.schema).parquet(self._staged(name))
+        return self.spark.read.schema(rows.schema).parquet(self._staged(name))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*schemas.columns(self.schema))
         if self.derived_as:
             rows = rows.withColumn(self.partition, F.expr(self.derived_as))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        (
-            rows.hint("rebalance", self.partition)
-            .write.partitionBy(self.partition)
-            .option("partitionOverwriteMode", overwrite_mode)
-            .mode("overwrite")
-            .parquet(self.path)
-        )
+        return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"

@@ -10,40 +10,45 @@ from folioforge import schemas
 from folioforge.functions.dates import utc_date
 from folioforge.functions.numbers import finite
 from folioforge.operators import prices
+from folioforge.operators.skew import replace_keys
 from folioforge.sources import outputs
 from folioforge.sources.partitioned import PartitionedTable
 from folioforge.streaming.runner import Feed, start
 
-_SEEN_BARS = "ticker string, trade_date date, fetched_at timestamp, fetch_date date, is_empty boolean"
+_CLOSE = ["ticker", "trade_date"]
+_BAR = [*_CLOSE, "fetched_at"]
+_SEEN_BARS = """ticker string, trade_date date, fetched_at timestamp, fetch_date date,
+    is_empty boolean"""
 _DOWNLOAD_SPANS = f"{schemas.REVISION_ALERTS}, first_fetched_at timestamp"
 
 
 def start_freshness(spark: SparkSession, bars: Feed, output_dir: str) -> StreamingQuery:
     """Count each UTC download day's bars, and how many of them are empty or for an earlier day.
 
-    The identity of every bar is stored, so that a repeat in any later batch counts only once.
+    The identity of each new bar is appended to a log, so that a repeat in any later batch counts
+    only once. The months that a batch touches are then recounted from the log.
     """
-    bar = ["ticker", "trade_date", "fetched_at"]
-
-    def add_unseen(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming, bar, "left_anti").unionByName(incoming)
+    seen = outputs.by_month(spark, f"{output_dir}/seen_bars", _SEEN_BARS, "fetch_date")
 
     def apply(batch: DataFrame) -> None:
-        session = batch.sparkSession
-        seen = outputs.by_month(session, f"{output_dir}/seen_bars", _SEEN_BARS, "fetch_date")
-        incoming = (
-            batch.select(*bar, finite("adj_close").isNull().alias("is_empty"))
-            .distinct()
-            .withColumn("fetch_date", utc_date("fetched_at"))
+        delivered = batch.select(
+            *_BAR,
+            utc_date("fetched_at").alias("fetch_date"),
+            finite("adj_close").isNull().alias("is_empty"),
         )
-        months = seen.merge(incoming, add_unseen)
-        counts = seen.read(months).groupBy("fetch_date").agg(
-            F.expr("count(*) AS n_bars"),
-            F.expr("count_if(is_empty) AS n_empty"),
-            F.expr("count_if(trade_date < fetch_date) AS n_old"),
-            F.expr("bigint(max(datediff(fetch_date, trade_date))) AS max_lag_days"),
+        months = seen.partitions_of(delivered)
+        seen.append(delivered.distinct().join(seen.read(months), _BAR, "left_anti"))
+        counts = (
+            seen.read(months)
+            .groupBy("fetch_date")
+            .agg(
+                F.expr("count(*) AS n_bars"),
+                F.expr("count_if(is_empty) AS n_empty"),
+                F.expr("count_if(trade_date < fetch_date) AS n_old"),
+                F.expr("bigint(max(datediff(fetch_date, trade_date))) AS max_lag_days"),
+            )
         )
-        _freshness(session, output_dir).replace_partitions(counts, months)
+        _freshness(spark, output_dir).replace_partitions(counts, months)
 
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/feed_freshness", apply)
 
@@ -56,41 +61,29 @@ def read_freshness(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_revision_alerts(
     spark: SparkSession, bars: Feed, output_dir: str, tolerance: float = 0.01
 ) -> StreamingQuery:
-    """Keep an alert for each bar whose last download moved its first close by over ``tolerance``.
+    """Keep an alert for each close whose last download moved it by more than ``tolerance``.
 
-    An alert is withdrawn when another download brings the two back together.
+    Each batch appends its own first and last download of each close to a log, and the alerts of
+    those closes are decided afresh from the log, which withdraws any that no longer hold.
     """
-
-    def first_and_last(downloads: DataFrame) -> DataFrame:
-        return downloads.groupBy("ticker", "trade_date").agg(
-            F.expr("min_by(first_close, first_fetched_at) AS first_close"),
-            F.expr("max_by(last_close, revised_at) AS last_close"),
-            F.expr("max(revised_at) AS revised_at"),
-            F.expr("min(first_fetched_at) AS first_fetched_at"),
-        )
-
-    def widen(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        key = ["ticker", "trade_date"]
-        updated = first_and_last(stored.join(incoming, key, "left_semi").unionByName(incoming))
-        return stored.join(incoming, key, "left_anti").unionByName(updated)
+    log = outputs.by_month(spark, f"{output_dir}/download_spans", _DOWNLOAD_SPANS, "trade_date")
+    alerts = _alerts(spark, output_dir)
+    moved = f"""first_close <> last_close AND
+        round(abs(last_close - first_close), 9) > round({tolerance}d * abs(first_close), 9)"""
 
     def apply(batch: DataFrame) -> None:
-        session = batch.sparkSession
-        spans = outputs.by_month(session, f"{output_dir}/download_spans", _DOWNLOAD_SPANS, "trade_date")
         downloads = prices.priced_bars(batch).selectExpr(
-            "ticker",
-            "trade_date",
+            *_CLOSE,
             "close AS first_close",
             "close AS last_close",
             "fetched_at AS revised_at",
             "fetched_at AS first_fetched_at",
         )
-        months = spans.merge(first_and_last(downloads), widen)
-        alerts = spans.read(months).where(
-            f"""first_close <> last_close AND round(abs(last_close - first_close), 9)
-                > round({tolerance}d * abs(first_close), 9)"""
-        )
-        _alerts(session, output_dir).replace_partitions(alerts, months)
+        months = log.partitions_of(downloads)
+        earlier = log.read(months).join(downloads.select(*_CLOSE).distinct(), _CLOSE, "left_semi")
+        standing = _first_and_last(earlier.unionByName(downloads)).where(moved)
+        alerts.update(months, lambda stored: replace_keys(stored, downloads, _CLOSE, standing))
+        log.append(_first_and_last(downloads))
 
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/revision_alerts", apply)
 
@@ -100,9 +93,20 @@ def read_revision_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return _alerts(spark, output_dir).read()
 
 
+def _first_and_last(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*_CLOSE).agg(
+        F.expr("min_by(first_close, first_fetched_at) AS first_close"),
+        F.expr("max_by(last_close, revised_at) AS last_close"),
+        F.expr("max(revised_at) AS revised_at"),
+        F.expr("min(first_fetched_at) AS first_fetched_at"),
+    )
+
+
 def _freshness(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    return outputs.by_month(spark, f"{output_dir}/feed_freshness", schemas.FEED_FRESHNESS, "fetch_date")
+    path = f"{output_dir}/feed_freshness"
+    return outputs.by_month(spark, path, schemas.FEED_FRESHNESS, "fetch_date")
 
 
 def _alerts(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    return outputs.by_month(spark, f"{output_dir}/revision_alerts", schemas.REVISION_ALERTS, "trade_date")
+    path = f"{output_dir}/revision_alerts"
+    return outputs.by_month(spark, path, schemas.REVISION_ALERTS, "trade_date")

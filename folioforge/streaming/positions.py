@@ -7,10 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folioforge import schemas
 from folioforge.operators import sheets
+from folioforge.operators.skew import lookup, replace_keys
 from folioforge.sources import inputs, outputs
 from folioforge.sources.partitioned import PartitionedTable
 from folioforge.streaming.runner import Feed, start
 
+_PORTFOLIO = ["portfolio_id"]
+
 
 def start_positions(
     spark: SparkSession, sheet_rows: Feed, mappings_path: str, output_dir: str
@@ -18,23 +21,24 @@ def start_positions(
     """Replace portfolios' positions and list their rejected pulls as sheet rows arrive.
 
     Nothing marks the end of a pull, and a late row can spoil it and bring an older pull back. So
-    the raw rows are kept, and the buckets of portfolios that a batch touches are judged afresh.
+    the raw rows are appended to a log, and the portfolios in a batch are judged afresh from it.
     """
-
-    def add_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming, [*sheets.PULL, "row_no"], "left_anti").unionByName(incoming)
+    log = _by_portfolio(spark, f"{output_dir}/received_rows", schemas.SHEET_ROWS)
 
     def apply(batch: DataFrame) -> None:
-        session = batch.sparkSession
-        received = _by_portfolio(session, f"{output_dir}/received_rows", schemas.SHEET_ROWS)
-        buckets = received.merge(batch.distinct(), add_rows)
-        mappings = inputs.read_parquet(session, mappings_path, schemas.PORTFOLIOS)
-        rows = outputs.write_parquet(
-            sheets.clean_rows(received.read(buckets), mappings), f"{output_dir}/_last_batch/rows"
-        )
-        status = outputs.write_parquet(sheets.pull_status(rows), f"{output_dir}/_last_batch/status")
-        _rejected(session, output_dir).replace_partitions(status.where("status <> 'ok'"), buckets)
-        _latest(session, output_dir).replace_partitions(sheets.latest_positions(rows, status), buckets)
+        buckets = log.partitions_of(batch)
+        log.append(batch.distinct().join(log.read(buckets), [*sheets.PULL, "row_no"], "left_anti"))
+        touched = batch.select(*_PORTFOLIO).distinct()
+        received = lookup(log.read(buckets), touched, _PORTFOLIO, "left_semi")
+        mappings = inputs.read_parquet(spark, mappings_path, schemas.PORTFOLIOS)
+        rows = log.stage(sheets.clean_rows(received, mappings), "rows")
+        status = log.stage(sheets.pull_status(rows), "status")
+
+        def replace(table: PartitionedTable, new_rows: DataFrame) -> None:
+            table.update(buckets, lambda stored: replace_keys(stored, status, _PORTFOLIO, new_rows))
+
+        replace(_rejected(spark, output_dir), status.where("status <> 'ok'"))
+        replace(_latest(spark, output_dir), sheets.latest_positions(rows, status))
 
     return start(spark, sheet_rows, schemas.SHEET_ROWS, f"{output_dir}/_streams/positions", apply)
 

@@ -19,9 +19,9 @@ from folioforge.streaming.runner import Feed, start
 
 def start_daily_prices(spark: SparkSession, bars: Feed, output_dir: str) -> StreamingQuery:
     """Upsert each batch's closes into ``prices_daily``, the table that the batch jobs write."""
+    table = outputs.prices_daily(spark, f"{output_dir}/prices_daily")
 
     def apply(batch: DataFrame) -> None:
-        table = outputs.prices_daily(batch.sparkSession, f"{output_dir}/prices_daily")
         table.merge(prices.daily_closes(batch), prices.upsert_closes)
 
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/prices_daily", apply)
@@ -38,7 +38,7 @@ def start_monthly_closes(
     """Keep each ticker's last close per month of the five years before ``as_of``."""
 
     def apply(batch: DataFrame) -> None:
-        _monthly_closes(batch.sparkSession, output_dir).merge(
+        _monthly_closes(spark, output_dir).merge(
             prices.month_ends(prices.priced_bars(prices.trailing_window(batch, as_of))),
             lambda stored, incoming: prices.month_ends(stored.unionByName(incoming)),
         )
@@ -66,12 +66,10 @@ def start_portfolio_values(
     positions = outputs.write_parquet(
         snapshots.net_positions(latest), f"{output_dir}/marked_positions"
     )
-
-    def marks(session: SparkSession) -> PartitionedTable:
-        return outputs.by_hash(session, f"{output_dir}/marks", schemas.MARKS, "ticker")
+    marks = outputs.by_hash(spark, f"{output_dir}/marks", schemas.MARKS, "ticker")
 
     def revalue() -> None:
-        marked = lookup(positions, marks(spark).read(), ["ticker"], "left")
+        marked = lookup(positions, marks.read(), ["ticker"], "left")
         values = marked.groupBy("portfolio_id").agg(
             F.expr("count_if(shares <> 0) AS n_positions"),
             F.expr("count_if(shares <> 0 AND close IS NULL) AS n_unpriced"),
@@ -82,13 +80,13 @@ def start_portfolio_values(
         outputs.write_parquet(values, f"{output_dir}/portfolio_values")
 
     def apply(batch: DataFrame) -> None:
-        marks(batch.sparkSession).merge(
+        marks.merge(
             prices.last_closes(prices.priced_bars(batch)),
             lambda stored, incoming: prices.last_closes(stored.unionByName(incoming)),
         )
         revalue()
 
-    marks(spark).recover()
+    marks.recover()
     revalue()
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/portfolio_values", apply)
 

@@ -120,7 +120,7 @@ def test_a_price_merge_resumes_with_all_its_changes(spark, awkward_dir, tmp_path
     arguments = (spark, f"{awkward_dir}/price_bars.parquet", str(tmp_path))
     clean_tables.write_prices(*arguments, fetched_before=WEDNESDAY)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_write", _stop)
+        patch.setattr(PartitionedTable, "replace_partitions", _stop)
         clean_tables.merge_prices(*arguments, fetched_since=WEDNESDAY)
     changes = clean_tables.merge_prices(*arguments, fetched_since=WEDNESDAY)
     assert_same_table(changes, run_sql("merge_price_updates", awkward_dir))

@@ -70,8 +70,8 @@ def test_sheet_files_take_their_portfolio_from_their_name(spark, tmp_path):
 def test_a_merge_rewrites_only_the_partitions_it_touches(frame, table):
     january = Path(table.path) / "month=2025-01-01"
     before = sorted(january.iterdir())
-    touched = table.merge(frame(ROWS, [(FEBRUARY, "a", 20), (MARCH, "a", 4)]), _upsert)
-    assert touched == {"2025-02-01", "2025-03-01"}
+    table.merge(frame(ROWS, [(FEBRUARY, "a", 20), (MARCH, "a", 4)]), _upsert)
+    assert table.stored_partitions() == {"2025-01-01", "2025-02-01", "2025-03-01"}
     assert sorted(january.iterdir()) == before
     assert [row.amount for row in sorted(table.read().collect())] == [1, 20, 3, 4]
 
@@ -82,7 +82,7 @@ def test_a_merge_that_stops_halfway_loses_no_rows(frame, table, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_write", lose_february)
+        patch.setattr(PartitionedTable, "replace_partitions", lose_february)
         table.merge(frame(ROWS, [(FEBRUARY, "a", 20)]), _upsert)
     table.merge(frame(ROWS, [(MARCH, "a", 4)]), _upsert)
     assert [row.amount for row in sorted(table.read().collect())] == [1, 20, 3, 4]
