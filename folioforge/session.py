@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # By default Spark lists a table with one task per partition folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # One job generates more than the default 100 classes, and a stream needs them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -20,7 +20,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
