@@ -18,6 +18,16 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return from_ragged(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_records(lists: pa.Array, layout: np.dtype) -> np.ndarray:
+    """Lists of doubles as records whose fields are all doubles."""
+    return to_matrix(lists).ravel().view(layout)
+
+
+def from_records(records: np.ndarray) -> pa.Array:
+    """Records whose fields are all doubles as lists."""
+    return from_matrix(records.view(float).reshape(len(records), -1))
+
+
 def to_ragged(lists: pa.Array, fields: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lists of structs as one matrix with a column per field, and the length of each list."""
     items = lists.flatten()

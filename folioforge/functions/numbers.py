@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,30 +9,33 @@ from pyspark.sql import functions as F
 MAD_TO_SIGMA = 1.4826
 
 
-def is_finite(number: Column | str) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(number) < math.inf
-
-
 def finite(number: Column | str) -> Column:
     """The number, or null if it is NaN or infinite."""
-    number = F.col(number) if isinstance(number, str) else number
+    number = F.expr(number) if isinstance(number, str) else number
     # Zero times an infinity is NaN. Without a branch, Spark evaluates a costly number only once.
     return F.nanvl(number + number * 0, F.lit(None))
 
 
-def total(number: Column | str) -> Column:
-    """Aggregate: the sum skipping nulls, and 0 if there is nothing to add."""
-    return F.coalesce(F.sum(number), F.lit(0.0))
+def total(number: str) -> Column:
+    """Aggregate: the sum of a SQL expression skipping nulls, and 0 if there is nothing to add."""
+    return F.expr(f"coalesce(sum({number}), 0d)")
+
+
+def if_varying(number: str, result: str) -> Column:
+    """Aggregate: ``result`` if the group holds different numbers, else null.
+
+    This is exact, whereas the variance of equal numbers can come out slightly above zero.
+    """
+    return F.expr(f"if(min({number}) < max({number}), {result}, NULL)")
 
 
-def varies(number: str) -> Column:
-    """Aggregate: whether a group holds different values. Exact, unlike testing its variance."""
-    return F.expr(f"min({number}) < max({number})")
+def array_sum(array: str, term: str = "x") -> str:
+    """SQL for the sum of ``term`` over each element ``x`` of an array."""
+    return f"aggregate({array}, 0d, (so_far, x) -> so_far + {term})"
 
 
-def median_of(sorted_array: str) -> Column:
-    """The median of a sorted array: the mean of its middle one or two elements."""
+def array_median(sorted_array: str) -> str:
+    """SQL for the median of a sorted array: the mean of its middle one or two elements."""
     lower = f"get({sorted_array}, (size({sorted_array}) - 1) div 2)"
     upper = f"get({sorted_array}, size({sorted_array}) div 2)"
-    return F.expr(f"({lower} + {upper}) / 2")
+    return f"(({lower} + {upper}) / 2)"

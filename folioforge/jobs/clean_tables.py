@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge import schemas
 from folioforge.jobs.holdings import read_priced_positions
-from folioforge.jobs.stages import default_run_id, run_stages
+from folioforge.jobs.stages import default_run_id, run_stages, side_by_side
 from folioforge.operators import macro, prices, universe, valuation
 from folioforge.sources import inputs, outputs
 from folioforge.sources.csv_files import write_csv
@@ -113,11 +113,17 @@ def publish(
             f"max({day}) AS last_date",
         )
 
-    holdings = write_holdings(spark, positions_path, bars_path, output_dir, as_of)
+    closes, holdings, tracked, figures = side_by_side(
+        spark,
+        lambda: write_prices(spark, bars_path, output_dir),
+        lambda: write_holdings(spark, positions_path, bars_path, output_dir, as_of),
+        lambda: write_universe(spark, universe_path, output_dir),
+        lambda: write_macro(spark, macro_path, output_dir, as_of),
+    )
     reports = [
-        describe(PRICES_DAILY, write_prices(spark, bars_path, output_dir), "ticker", "trade_date"),
+        describe(PRICES_DAILY, closes, "ticker", "trade_date"),
         describe(HOLDINGS, holdings, "ticker", "price_date"),
-        describe(UNIVERSE, write_universe(spark, universe_path, output_dir), "ticker", "date(NULL)"),
-        describe(MACRO, write_macro(spark, macro_path, output_dir, as_of), "series_code", "obs_date"),
+        describe(UNIVERSE, tracked, "ticker", "date(NULL)"),
+        describe(MACRO, figures, "series_code", "obs_date"),
     ]
     return reduce(DataFrame.union, reports)

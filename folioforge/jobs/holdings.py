@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge import schemas
+from folioforge.jobs.stages import side_by_side
 from folioforge.operators import exposure, snapshots, valuation
 from folioforge.operators.validation import enforce
 from folioforge.sources import files, inputs, outputs
@@ -50,9 +51,12 @@ def build_holdings(
     rejected = valuation.violations(priced)
     if strict:
         enforce(rejected, "positions")
-    write_csv(rejected, f"{output_dir}/{REJECTED_PORTFOLIOS}")
     holdings = valuation.holdings(priced).select(*schemas.columns(schemas.HOLDINGS))
-    write_csv(holdings, f"{output_dir}/{HOLDINGS_LATEST}")
+    side_by_side(
+        spark,
+        lambda: write_csv(rejected, f"{output_dir}/{REJECTED_PORTFOLIOS}"),
+        lambda: write_csv(holdings, f"{output_dir}/{HOLDINGS_LATEST}"),
+    )
     return read_csv(spark, f"{output_dir}/{HOLDINGS_LATEST}", schemas.HOLDINGS)
 
 
@@ -76,9 +80,8 @@ def backfill_holdings(
 
     holdings = valuation.holdings(priced).select(*schemas.columns(schemas.HOLDINGS))
     history = outputs.holdings_history(spark, f"{output_dir}/{HOLDINGS_HISTORY}")
-    in_range = {
-        day for day in history.stored_partitions() if first_day <= date.fromisoformat(day) <= last_day
-    }
+    stored_days = map(date.fromisoformat, history.stored_partitions())
+    in_range = {str(day) for day in stored_days if first_day <= day <= last_day}
     history.replace_partitions(holdings, in_range)
     return holdings
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge import schemas
-from folioforge.jobs.stages import default_run_id, run_stages
+from folioforge.jobs.stages import default_run_id, run_stages, side_by_side
 from folioforge.operators import factor_model, factors, mixes, model_stability, prices
 from folioforge.operators.prices import HISTORY_YEARS
 from folioforge.operators.skew import lookup, replace_keys
@@ -58,9 +58,12 @@ class FactorModel:
     def write(self, output_dir: str) -> DataFrame:
         """Replace the three Parquet tables, named as above, and return the stored coefficients."""
         model = FactorModel(materialize(self.fits), self.weights)
-        outputs.write_parquet(model.fit_statistics, f"{output_dir}/fit_statistics")
-        outputs.write_parquet(model.diagnostics, f"{output_dir}/diagnostics")
-        return outputs.write_parquet(model.coefficients, f"{output_dir}/coefficients")
+        return side_by_side(
+            self.fits.sparkSession,
+            lambda: outputs.write_parquet(model.coefficients, f"{output_dir}/coefficients"),
+            lambda: outputs.write_parquet(model.fit_statistics, f"{output_dir}/fit_statistics"),
+            lambda: outputs.write_parquet(model.diagnostics, f"{output_dir}/diagnostics"),
+        )[0]
 
 
 def fit_factor_model(spark: SparkSession, source: ModelInputs, strict: bool = False) -> FactorModel:
@@ -107,10 +110,13 @@ def refresh_fits(
         )
         model = _fit(lookup(weights, revised, ["portfolio_id"], "left_semi"), closes, source)
         new_fits = outputs.write_parquet(model.coefficients, new_fits_path)
-        outputs.write_parquet(model_stability.fit_changes(revised, table.read(), new_fits), report_path)
+        changes = model_stability.fit_changes(revised, table.read(), new_fits)
+        outputs.write_parquet(changes, report_path)
 
     def apply() -> None:
-        table.merge(inputs.read_parquet(spark, new_fits_path, schemas.COEFFICIENTS), _replace_fits)
+        fits = inputs.read_parquet(spark, new_fits_path, schemas.COEFFICIENTS)
+        buckets = table.partitions_of(fits)
+        table.update(buckets, lambda stored: replace_keys(stored, fits, ["portfolio_id"], fits))
         closes = inputs.read_parquet(spark, new_closes_path, schemas.MONTHLY_CLOSES)
         outputs.write_parquet(closes, closes_path)
 
@@ -137,7 +143,3 @@ def _fit(weights: DataFrame, monthly_closes: DataFrame, source: ModelInputs) ->
     lines = inputs.read_factor_lines(weights.sparkSession, source.factors_path)
     rows = factor_model.regression_input(weights, monthly_closes, factors.monthly_factors(lines))
     return FactorModel(factor_model.fit(rows), weights)
-
-
-def _replace_fits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return replace_keys(stored, incoming, ["portfolio_id"], incoming)

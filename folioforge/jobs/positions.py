@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge import schemas
+from folioforge.jobs.stages import side_by_side
 from folioforge.operators import sheets, snapshots
 from folioforge.operators.sheets import ColumnMapping
 from folioforge.operators.validation import enforce
@@ -107,9 +108,13 @@ def _store(rows: DataFrame, status: DataFrame, output: PositionFolders, strict:
     rejected = status.where("status <> 'ok'")
     if strict:
         enforce(rejected, "sheets")
-    write_csv(rejected, output.rejected)
     # The history goes first: the latest copy can always be rebuilt from it.
-    latest = snapshots.latest_snapshots(_merge_accepted(rows, status, output.snapshots))
+    history, _ = side_by_side(
+        rows.sparkSession,
+        lambda: _merge_accepted(rows, status, output.snapshots),
+        lambda: write_csv(rejected, output.rejected),
+    )
+    latest = snapshots.latest_snapshots(history)
     write_csv(latest.select(*schemas.columns(schemas.LATEST_POSITIONS)), output.latest)
     return read_csv(rows.sparkSession, output.latest, schemas.LATEST_POSITIONS)
 

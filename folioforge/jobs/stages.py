@@ -1,11 +1,14 @@
-"""Resuming a job that has several stages."""
+"""Running the stages of a job: one after another and resumably, or side by side."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from itertools import dropwhile
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from folioforge.sources import files
@@ -35,3 +38,13 @@ def run_stages(
     for name in remaining:
         stages[name]()
         files.write_marker(spark, f"{progress_dir}/{name}", f"{run_id}\n")
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent writes at once, so that each fills the cores that the others leave idle.
+
+    Returns their results in order. A failure is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -1,18 +1,13 @@
 """Minimum-variance and risk-parity mixes under the three-factor risk model.
 
-The model covariance is G G' + D, with three exposures g and a specific variance d per ticker, so it
-is never formed. In both problems the optimal unscaled weight of a ticker depends only on its own d
-and on g.z, where z is the three exposures of the whole mix. That z minimises a convex function of
-three variables whose derivatives are sums over tickers, and Newton's method finds it.
-
-Because they are sums, a portfolio need not fit in a task. Its tickers are packed into blocks of
-bounded size: portfolios of one block are solved inside their task, and larger ones with a Spark
-aggregate over their blocks for each Newton step.
+A Newton step for either needs only sums over tickers (see ``mix_objectives``), so a portfolio need
+not fit in a task. Its tickers are packed into blocks of bounded size. Portfolios of one block are
+solved inside their task, and larger ones with a Spark aggregate over their blocks for each step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -20,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioforge.functions.arrow import from_matrix, from_ragged, to_matrix, to_ragged
+from folioforge.functions.arrow import from_ragged, from_records, to_ragged, to_records
+from folioforge.functions.mix_objectives import (
+    STATE,
+    SUMS,
+    Objective,
+    block_sums,
+    evaluate,
+    newton_step,
+)
 from folioforge.operators.factors import FACTORS
 from folioforge.operators.least_squares import BETAS
 from folioforge.operators.skew import lane, lookup
@@ -28,32 +31,9 @@ from folioforge.sources.scratch import materialize
 
 BLOCK_SIZE = 50_000
 
-# From g.z and d: a ticker's unscaled weight, its term of the objective, and that term's curvature.
-Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
 _FIELDS = ("g0", "g1", "g2", "d")
-# Full steps converge fastest, also across kinks. Should they cycle, later steps must descend.
-_FULL_STEPS = 40
-_MAX_STEPS = 400
-
-# Columns of a portfolio's sums over its tickers, and of its solver state.
-_WEIGHT, _SPECIFIC, _VALUE, _EXPOSURE, _CURVATURE = 0, 1, 2, slice(3, 6), slice(6, 15)
-_TRIAL, _ACCEPTED, _ACCEPTED_VALUE, _STEPS, _TOTAL, _VOLATILITY = slice(0, 3), slice(3, 6), 6, 7, 8, 9
-_N_SUMS, _N_STATE = 15, 10
-
-
-def least_variance(overlap: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The long-only mix of least variance: tickers that move too much with it get exactly 0."""
-    weight = np.maximum(1 - overlap, 0) / d
-    return weight, d * weight**2 / 2, (weight > 0) / d
-
-
-def equal_risk(overlap: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The mix in which each ticker contributes the same risk: weight * (d * weight + g.z) = 1."""
-    root = np.sqrt(overlap**2 + 4 * d)
-    far = root + np.abs(overlap)
-    weight = np.where(overlap > 0, 2 / far, far / (2 * d))
-    return weight, d * weight**2 / 2 + np.log(weight), weight / root
+_DOUBLES = "array<double>"
+_DOUBLE_BYTES = np.dtype(float).itemsize
 
 
 def risk_model(fits: DataFrame, factors: DataFrame, periods: Sequence[date]) -> DataFrame:
@@ -67,15 +47,17 @@ def risk_model(fits: DataFrame, factors: DataFrame, periods: Sequence[date]) ->
     variances, axes = np.linalg.eigh(covariance)
     root = axes * np.sqrt(np.maximum(variances, 0))
     exposures = (
-        " + ".join(f"{beta} * {loading!r}d" for beta, loading in zip(BETAS, column)) + f" AS g{index}"
-        for index, column in enumerate(root.T.tolist())
+        " + ".join(f"{beta} * {loading!r}d" for beta, loading in zip(BETAS, column))
+        for column in root.T.tolist()
     )
     # A still smaller specific variance changes no weight visibly, but drowns in rounding error.
+    least_variance = "1e-9 * (g0 * g0 + g1 * g1 + g2 * g2)"
     return (
-        fits.where("residual_vol > 1e-9 AND residual_vol < double('inf')")
-        .selectExpr("ticker", "residual_vol", *exposures)
-        .selectExpr("*", "greatest(pow(residual_vol, 2), 1e-9 * (g0 * g0 + g1 * g1 + g2 * g2)) AS d")
-        .drop("residual_vol")
+        fits.where("residual_vol > 1e-9")
+        .withColumns(dict(zip(_FIELDS, map(F.expr, exposures))))
+        .withColumn("d", F.expr(f"greatest(pow(residual_vol, 2), {least_variance})"))
+        .where("d < double('inf')")
+        .select("ticker", *_FIELDS)
     )
 
 
@@ -91,102 +73,68 @@ def optimal_weights(
         .groupBy("portfolio_id", "n_tickers", lane("ticker", "n_tickers", block_size).alias("lane"))
         .agg(F.collect_list(F.struct("ticker", *_FIELDS)).alias("block"))
     )
+    solved = _solve_within_blocks(blocks.where("size(block) = n_tickers"), objective)
+    split = blocks.where(f"n_tickers > {block_size} AND size(block) < n_tickers")
+    if not split.isEmpty():
+        solved = solved.unionByName(_solve_across_blocks(split, objective))
+
+    def weigh(block: pa.Array, state: pa.Array) -> pa.Array:
+        (tickers, sizes), states = to_ragged(block, _FIELDS), to_records(state, STATE)
+        unscaled = evaluate(objective, tickers, sizes, states).weight
+        return from_ragged(unscaled / np.repeat(states["total_weight"], sizes), sizes)
+
+    return solved.withColumn("weights", F.arrow_udf(weigh, _DOUBLES)("block", "state")).selectExpr(
+        "portfolio_id",
+        "inline(arrays_zip(block.ticker, weights)) AS (ticker, weight)",
+        f"{_state_field('volatility')} AS volatility",
+    )
+
+
+def _solve_within_blocks(blocks: DataFrame, objective: Objective) -> DataFrame:
+    """Add the final ``state`` to blocks that each hold a whole portfolio."""
 
     def solve(block: pa.Array) -> pa.Array:
         tickers, sizes = to_ragged(block, _FIELDS)
-        states = np.zeros((len(sizes), _N_STATE))
-        while (unsolved := states[:, _TOTAL] == 0).any():
+        states = np.zeros(len(sizes), STATE)
+        while (unsolved := states["total_weight"] == 0).any():
             remaining = tickers[np.repeat(unsolved, sizes)]
-            sums = _sums(objective, remaining, sizes[unsolved], states[unsolved])
-            states[unsolved] = _newton_step(states[unsolved], sums)
-        return from_matrix(states)
-
-    def weigh(block: pa.Array, state: pa.Array) -> pa.Array:
-        tickers, sizes = to_ragged(block, _FIELDS)
-        return from_ragged(_evaluate(objective, tickers, sizes, to_matrix(state))[0], sizes)
+            sums = block_sums(objective, remaining, sizes[unsolved], states[unsolved])
+            states[unsolved] = newton_step(states[unsolved], sums)
+        return from_records(states)
 
-    solved = blocks.where("size(block) = n_tickers").withColumn(
-        "state", F.arrow_udf(solve, "array<double>")("block")
-    )
-    split = blocks.where(f"n_tickers > {block_size} AND size(block) < n_tickers")
-    if not split.isEmpty():
-        solved = solved.unionByName(_solve_across_blocks(split, objective))
-    return (
-        solved.withColumn("unscaled", F.arrow_udf(weigh, "array<double>")("block", "state"))
-        .selectExpr(
-            "portfolio_id",
-            f"state[{_TOTAL}] AS total",
-            f"state[{_VOLATILITY}] AS volatility",
-            "inline(arrays_zip(block.ticker, unscaled)) AS (ticker, weight)",
-        )
-        .selectExpr("portfolio_id", "ticker", "weight / total AS weight", "volatility")
-    )
+    return blocks.withColumn("state", F.arrow_udf(solve, _DOUBLES)("block"))
 
 
 def _solve_across_blocks(blocks: DataFrame, objective: Objective) -> DataFrame:
     """Add the final ``state`` to the blocks of those portfolios whose blocks hold all tickers."""
 
-    def block_sums(block: pa.Array, state: pa.Array) -> pa.Array:
-        return from_matrix(_sums(objective, *to_ragged(block, _FIELDS), to_matrix(state)))
+    def partial_sums(block: pa.Array, state: pa.Array) -> pa.Array:
+        tickers, sizes = to_ragged(block, _FIELDS)
+        return from_records(block_sums(objective, tickers, sizes, to_records(state, STATE)))
 
     def step(state: pa.Array, sums: pa.Array) -> pa.Array:
-        return from_matrix(_newton_step(to_matrix(state), to_matrix(sums)))
+        return from_records(newton_step(to_records(state, STATE), to_records(sums, SUMS)))
 
     states = materialize(
         blocks.groupBy("portfolio_id", "n_tickers")
         .agg(F.expr("sum(size(block)) AS n_modelled"))
         .where("n_modelled = n_tickers")
-        .selectExpr("portfolio_id", f"array_repeat(0d, {_N_STATE}) AS state")
+        .selectExpr("portfolio_id", f"array_repeat(0d, {STATE.itemsize // _DOUBLE_BYTES}) AS state")
     )
-    unsolved = f"state[{_TOTAL}] = 0"
-    added_up = F.expr(f"array({', '.join(f'sum(sums[{index}])' for index in range(_N_SUMS))})")
+    unsolved = f"{_state_field('total_weight')} = 0"
+    totals = ", ".join(f"sum(sums[{index}])" for index in range(SUMS.itemsize // _DOUBLE_BYTES))
     while not states.where(unsolved).isEmpty():
         advanced = (
             lookup(blocks, states.where(unsolved), ["portfolio_id"])
-            .withColumn("sums", F.arrow_udf(block_sums, "array<double>")("block", "state"))
+            .withColumn("sums", F.arrow_udf(partial_sums, _DOUBLES)("block", "state"))
             .groupBy("portfolio_id", "state")
-            .agg(added_up.alias("sums"))
-            .select("portfolio_id", F.arrow_udf(step, "array<double>")("state", "sums"))
+            .agg(F.expr(f"array({totals}) AS sums"))
+            .select("portfolio_id", F.arrow_udf(step, _DOUBLES)("state", "sums"))
         )
         states = materialize(states.where(f"NOT {unsolved}").union(advanced))
     return lookup(blocks, states, ["portfolio_id"])
 
 
-def _evaluate(
-    objective: Objective, tickers: np.ndarray, sizes: np.ndarray, states: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    z = np.repeat(states[:, _TRIAL], sizes, axis=0)
-    return objective((tickers[:, :3] * z).sum(axis=1), tickers[:, 3])
-
-
-def _sums(
-    objective: Objective, tickers: np.ndarray, sizes: np.ndarray, states: np.ndarray
-) -> np.ndarray:
-    """What a Newton step needs to know about each block at its portfolio's trial point."""
-    g, d = tickers[:, :3], tickers[:, 3]
-    weight, value, curvature = _evaluate(objective, tickers, sizes, states)
-    outer = (g[:, :, None] * g[:, None, :]).reshape(-1, 9)
-    terms = [weight, d * weight**2, value, weight[:, None] * g, curvature[:, None] * outer]
-    return np.add.reduceat(np.column_stack(terms), np.cumsum(sizes) - sizes)
-
-
-def _newton_step(states: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Move each trial point on, or else record the solution's non-zero total and its volatility."""
-    if (states[:, _STEPS] >= _MAX_STEPS).any():
-        raise ArithmeticError(f"A mix was not found within {_MAX_STEPS} Newton steps.")
-    z, last_value = states[:, _TRIAL], states[:, _ACCEPTED_VALUE]
-    value = (z**2).sum(axis=1) / 2 + sums[:, _VALUE]
-    hessian = np.eye(3) + sums[:, _CURVATURE].reshape(-1, 3, 3)
-    step = np.linalg.solve(hessian, (sums[:, _EXPOSURE] - z)[:, :, None])[:, :, 0]
-    accepted = (states[:, _STEPS] < _FULL_STEPS) | (value <= last_value + 1e-13 * abs(last_value))
-    solved = np.abs(step).max(axis=1) <= 1e-12 * (1 + np.abs(z).max(axis=1))
-
-    after = states.copy()
-    after[:, _STEPS] += 1
-    after[:, _TRIAL] = np.where(accepted[:, None], z + step, (z + states[:, _ACCEPTED]) / 2)
-    after[accepted, _ACCEPTED], after[accepted, _ACCEPTED_VALUE] = z[accepted], value[accepted]
-    final = sums[solved]
-    variance = (final[:, _EXPOSURE] ** 2).sum(axis=1) + final[:, _SPECIFIC]
-    after[solved, _TRIAL], after[solved, _TOTAL] = z[solved], final[:, _WEIGHT]
-    after[solved, _VOLATILITY] = np.sqrt(variance) / final[:, _WEIGHT]
-    return after
+def _state_field(name: str) -> str:
+    """SQL for one field of a ``STATE`` record, which Spark holds as an array of doubles."""
+    return f"state[{STATE.fields[name][1] // _DOUBLE_BYTES}]"

@@ -13,7 +13,7 @@ from folioforge.functions.arrow import from_matrix, to_ragged
 from folioforge.operators.factors import FACTORS
 from folioforge.operators.least_squares import MIN_DETERMINANT, RESPONSE
 from folioforge.operators.ranking import rank_descending, running
-from folioforge.operators.skew import lookup, spread
+from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize
 
 
@@ -63,9 +63,8 @@ def bootstrap(
             ends.append(np.quantile(alphas, [0.025, 0.975]) if len(alphas) else [np.nan, np.nan])
         return from_matrix(np.array(ends))
 
-    eligible = fits.where(f"status = 'ok' AND n_obs >= {min_obs}")
     return (
-        spread(eligible.select("portfolio_id", "n_obs", "alpha", "months"), F.hash("portfolio_id"))
+        fits.where(f"status = 'ok' AND n_obs >= {min_obs}")
         .withColumn("ends", F.arrow_udf(intervals, "array<double>")("portfolio_id", "months"))
         .selectExpr("portfolio_id", "n_obs", "alpha", "ends[0] AS ci_low", "ends[1] AS ci_high")
     )

@@ -17,11 +17,11 @@ def day_list(closes: DataFrame) -> DataFrame:
 
 
 def trading_days(closes: DataFrame) -> DataFrame:
-    """Each ``trade_date`` with its ``day_no``, counted from 1, and ``n_days``, their number."""
-    return (
-        day_list(closes)
-        .selectExpr("posexplode(days) AS (index, trade_date)", "size(days) AS n_days")
-        .selectExpr("trade_date", "index + 1 AS day_no", "n_days")
+    """Each ``trade_date`` with its ``day_no`` from 1 to ``n_days``, and the ``next_date``."""
+    return day_list(closes).selectExpr(
+        """inline(transform(days, (day, i) -> struct(
+            day AS trade_date, i + 1 AS day_no, size(days) AS n_days, get(days, i + 1) AS next_date
+        )))"""
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.arrow import from_matrix, to_matrix
+from folioforge.functions.numbers import array_sum
+from folioforge.operators.copies import as_side, expand_pairs, with_leaders
 from folioforge.operators.skew import lookup, tiled_join
 from folioforge.sources.scratch import materialize
 
@@ -27,39 +29,27 @@ def correlated_pairs(vectors: DataFrame, threshold: float, miss_rate: float = 0.
 
     Random hyperplanes (Charikar 2002) hash the tickers into buckets that get finer as the market
     grows. There are enough independent bands of buckets that a pair right at the threshold is
-    missed with probability ``miss_rate``; closer pairs are missed far less often.
+    missed with probability ``miss_rate``; closer pairs are missed far less often. Tickers that no
+    hyperplane separates are hashed as one.
     """
-    vectors = materialize(vectors)
+    vectors = materialize(vectors.selectExpr("ticker AS id", "vector"))
     agreement = 1 - math.acos(threshold) / math.pi
     bits = min(math.ceil(math.log(vectors.count() + 2, 1 / _BACKGROUND_AGREEMENT)), _WORD_BITS)
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(agreement**bits)))
-    buckets = materialize(
-        vectors.select(
-            "ticker",
-            _hyperplane_sides(bands, bits, seed=1).alias("bands"),
-            _hyperplane_sides(_SKETCH_WORDS, _WORD_BITS, seed=2).alias("sketch"),
-        )
-        .selectExpr("ticker", "sketch", "posexplode(bands) AS (band, sides)")
-        .selectExpr("xxhash64(band, sides) AS bucket", "ticker", "sketch")
-    )
-
-    # Most chance collisions are dropped inside the join, where their sketches differ in more bits
-    # than a true pair's would, five standard deviations allowed.
-    expected = _SKETCH_WORDS * _WORD_BITS * (1 - agreement)
-    differing = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(_SKETCH_WORDS))
-    sides = (buckets.toDF("bucket", f"ticker_{side}", f"sketch_{side}") for side in "ab")
-    pairs = (
-        tiled_join(*sides, "bucket", ("ticker_a", "ticker_b"))
-        .where(f"ticker_a < ticker_b AND {differing} <= {math.ceil(expected + 5 * expected**0.5)}")
-        .select("ticker_a", "ticker_b")
-        .distinct()
-    )
+    hashed = vectors.select(
+        "id",
+        _hyperplane_sides(bands, bits, seed=1).alias("bands"),
+        _hyperplane_sides(_SKETCH_WORDS, _WORD_BITS, seed=2).alias("sketch"),
+    ).selectExpr("*", "xxhash64(bands, sketch) AS digest")
+    tickers = with_leaders(materialize(hashed), ["digest"])
+
+    pairs = expand_pairs(_collisions(tickers.where("id = leader"), agreement), tickers)
     for side in "ab":
-        pairs = lookup(pairs, vectors.toDF(f"ticker_{side}", side), [f"ticker_{side}"])
-    dot_product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0d, (total, x) -> total + x)"
-    return pairs.selectExpr("ticker_a", "ticker_b", f"least({dot_product}, 1) AS correlation").where(
-        f"correlation >= {threshold}d"
-    )
+        pairs = lookup(pairs, vectors.toDF(f"id_{side}", side), [f"id_{side}"])
+    dot_product = array_sum("zip_with(a, b, (x, y) -> x * y)")
+    return pairs.selectExpr(
+        "id_a AS ticker_a", "id_b AS ticker_b", f"least({dot_product}, 1) AS correlation"
+    ).where(f"correlation >= {threshold}d")
 
 
 def principal_components(vectors: DataFrame, periods: Sequence[date], count: int = 3) -> DataFrame:
@@ -88,11 +78,24 @@ def principal_components(vectors: DataFrame, periods: Sequence[date], count: int
     return vectors.sparkSession.createDataFrame(pa.table(components))
 
 
-def _gram_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = to_matrix(batch["vector"])
-        products = (vectors.T @ vectors).ravel()
-        yield pa.record_batch({"entry": np.arange(len(products)), "product": products})
+def _collisions(leaders: DataFrame, agreement: float) -> DataFrame:
+    """The distinct pairs of leaders, a leader with itself included, that share any bucket.
+
+    Most chance collisions are dropped inside the join, where their sketches differ in more bits
+    than a true pair's would, five standard deviations allowed.
+    """
+    buckets = leaders.selectExpr("*", "posexplode(bands) AS (band, sides)").selectExpr(
+        "xxhash64(band, sides) AS bucket", "id", "n_copies", "sketch"
+    )
+    expected = _SKETCH_WORDS * _WORD_BITS * (1 - agreement)
+    differing = (f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(_SKETCH_WORDS))
+    return (
+        tiled_join(*(as_side(buckets, side, "bucket") for side in "ab"), "bucket", ("id_a", "id_b"))
+        .where("id_a < id_b OR (id_a = id_b AND n_copies_a > 1)")
+        .where(f"{' + '.join(differing)} <= {math.ceil(expected + 5 * math.sqrt(expected))}")
+        .select("id_a", "id_b", "n_copies_a", "n_copies_b")
+        .distinct()
+    )
 
 
 def _hyperplane_sides(words: int, bits: int, seed: int) -> Column:
@@ -101,7 +104,14 @@ def _hyperplane_sides(words: int, bits: int, seed: int) -> Column:
     def sides(lists: pa.Array) -> pa.Array:
         vectors = to_matrix(lists)
         normals = np.random.default_rng(seed).standard_normal((words, vectors.shape[1], bits))
-        place_values = 1 << np.arange(bits)
-        return from_matrix(np.column_stack([(vectors @ word > 0) @ place_values for word in normals]))
+        numbers = [(vectors @ word > 0) @ (1 << np.arange(bits)) for word in normals]
+        return from_matrix(np.column_stack(numbers))
 
     return F.arrow_udf(sides, "array<bigint>")("vector")
+
+
+def _gram_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors = to_matrix(batch["vector"])
+        products = (vectors.T @ vectors).ravel()
+        yield pa.record_batch({"entry": np.arange(len(products)), "product": products})

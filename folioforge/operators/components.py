@@ -14,7 +14,7 @@ from folioforge.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column table of bigint links, with its ``component``'s lowest node.
+    """Each ``node`` of a table of bigint links, with its component's ``lowest`` node and ``size``.
 
     Each pass gives the nodes random priorities and merges each into the best node that it reaches
     within one batch of links. That removes a constant share of the nodes of any graph, so even a
@@ -41,13 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = merges.pop()
     while merges:
         roots = _follow(merges.pop(), "root", roots)
-    lowest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return lookup(roots, lowest, ["root"]).select("node", "component")
+    found = roots.groupBy("root").agg(F.expr("min(node) AS lowest"), F.expr("count(*) AS size"))
+    return lookup(roots, found, ["root"]).drop("root")
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in a column by those that they were merged into."""
-    followed = lookup(rows, merge.selectExpr(f"node AS {column}", "root AS target"), [column], "left")
+    targets = merge.selectExpr(f"node AS {column}", "root AS target")
+    followed = lookup(rows, targets, [column], "left")
     return followed.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from folioforge import schemas
 from folioforge.functions.arrow import to_matrix
 from folioforge.functions.distributions import f_upper_tail, t_critical_value, t_two_sided_p
+from folioforge.functions.numbers import array_sum
 from folioforge.operators import mixes, returns
 from folioforge.operators.factors import FACTORS, excess_returns
 from folioforge.operators.least_squares import (
@@ -29,7 +30,9 @@ _DF_RESID = f"(n_obs - {len(TERMS)})"
 _MIN_OMNIBUS_OBSERVATIONS = 8
 
 
-def regression_input(weights: DataFrame, monthly_closes: DataFrame, factors: DataFrame) -> DataFrame:
+def regression_input(
+    weights: DataFrame, monthly_closes: DataFrame, factors: DataFrame
+) -> DataFrame:
     """The rows that the model fits: each valid mix's monthly excess return beside the factors."""
     monthly = mixes.portfolio_returns(mixes.valid_mixes(weights), returns.histories(monthly_closes))
     return excess_returns(monthly, "portfolio_return", factors)
@@ -112,27 +115,22 @@ def fit_statistics(fits: DataFrame) -> DataFrame:
 def diagnostics(fits: DataFrame) -> DataFrame:
     """Tests of each fit's residuals for serial correlation and normality, and its conditioning."""
 
-    def mean_power(power: int) -> str:
-        # Residuals of a fit with an intercept have mean zero, so these moments are central.
-        return f"aggregate(e, 0d, (total, x) -> total + pow(x, {power})) / n_obs"
+    def standard_moment(power: int) -> str:
+        # Residuals of a fit with an intercept have mean zero, so they need no centring.
+        moment = array_sum("e", f"pow(x, {power})")
+        return f"try_divide({moment} / n_obs, pow(ssr / n_obs, {power} / 2))"
 
     steps = "zip_with(slice(e, 2, n_obs - 1), slice(e, 1, n_obs - 1), (x, before) -> x - before)"
-    means = ["1d", *(f"mean_{i}" for i in _INDICES)]
-    second_moments = ", ".join(
-        f"{means[i]} * {means[j]}" + (f" + {covariance(i - 1, j - 1)}" if i and j else "")
-        for i in range(len(TERMS))
-        for j in range(len(TERMS))
-    )
     shapes = (
         fits.where("status = 'ok'")
         .selectExpr("*", "months.residual AS e")
         .selectExpr(
             "portfolio_id",
             "double(n_obs) AS n",
-            f"try_divide(aggregate({steps}, 0d, (total, x) -> total + x * x), ssr) AS durbin_watson",
-            f"try_divide({mean_power(3)}, pow(ssr / n_obs, 1.5)) AS skew",
-            f"try_divide({mean_power(4)}, pow(ssr / n_obs, 2)) AS kurtosis",
-            f"array({second_moments}) AS second_moments",
+            f"try_divide({array_sum(steps, 'x * x')}, ssr) AS durbin_watson",
+            f"{standard_moment(3)} AS skew",
+            f"{standard_moment(4)} AS kurtosis",
+            f"{_second_moments()} AS second_moments",
         )
         .selectExpr("*", "n / 6 * (pow(skew, 2) + pow(kurtosis - 3, 2) / 4) AS jarque_bera")
     )
@@ -187,16 +185,11 @@ def hac_errors(fits: DataFrame, lags: int = 3) -> DataFrame:
         f" + {2 * (1 - lag / (lags + 1))!r}d * coalesce(get(influence, t - {lag}), 0)"
         for lag in range(1, lags + 1)
     )
-    products = f"transform(influence, (u, t) -> u * (u{earlier}))"
+    variance = array_sum(f"transform(influence, (u, t) -> u * (u{earlier}))")
     return (
         fits.where("status = 'ok'")
         .selectExpr("portfolio_id", f"stack({len(TERMS)}, {terms}) AS (term, coef, influence)")
-        .selectExpr(
-            "portfolio_id",
-            "term",
-            "coef",
-            f"sqrt(abs(aggregate({products}, 0d, (total, x) -> total + x))) AS hac_std_err",
-        )
+        .selectExpr("portfolio_id", "term", "coef", f"sqrt(abs({variance})) AS hac_std_err")
     )
 
 
@@ -227,6 +220,14 @@ def _with_omnibus(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _second_moments() -> str:
+    """SQL for X'X / n, row by row, where X is the factors beside a column of ones."""
+    entries = ["1d", *(f"mean_{j}" for j in _INDICES)]
+    for i in _INDICES:
+        entries += [f"mean_{i}", *(f"{covariance(i, j)} + mean_{i} * mean_{j}" for j in _INDICES)]
+    return f"array({', '.join(entries)})"
+
+
 def _condition_numbers(second_moments: pa.Array) -> pa.Array:
     """The design's largest over its smallest singular value, from the eigenvalues of X'X / n."""
     eigenvalues = np.linalg.eigvalsh(to_matrix(second_moments).reshape(-1, len(TERMS), len(TERMS)))

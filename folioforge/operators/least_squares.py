@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioforge.functions.numbers import varies
+from folioforge.functions.numbers import array_sum, if_varying
 from folioforge.operators.columns import computed_once
 from folioforge.operators.factors import FACTORS
 from folioforge.operators.skew import spread
@@ -37,7 +37,7 @@ def inverse(i: int, j: int) -> str:
 
 
 def covariance(i: int, j: int) -> str:
-    """The column of ``moments`` that holds the covariance of two regressors; indices wrap around."""
+    """The column of ``moments`` with the covariance of two regressors; indices wrap around."""
     return f"cov_{min(i % 3, j % 3)}{max(i % 3, j % 3)}"
 
 
@@ -73,7 +73,8 @@ def solve(groups: DataFrame) -> DataFrame:
         "*",
         f"{determinant} AS determinant",
         f"""CASE WHEN n_obs < {MIN_OBSERVATIONS} THEN 'too_few'
-            WHEN {all_vary} AND try_divide({determinant}, {variances}) >= {MIN_DETERMINANT}
+            WHEN {all_vary}
+             AND nanvl(try_divide({determinant}, {variances}), 0) >= {MIN_DETERMINANT}
             THEN 'ok' ELSE 'singular' END AS status""",
     )
     divisor = "if(status = 'ok', determinant, NULL)"
@@ -84,9 +85,8 @@ def solve(groups: DataFrame) -> DataFrame:
     return solved.selectExpr("*", f"mean_y - ({explained_mean}) AS alpha")
 
 
-def prediction(row: str = "") -> str:
-    """SQL for the fitted excess return, from factor columns or from the fields of struct ``row``."""
-    prefix = f"{row}." if row else ""
+def prediction(prefix: str = "") -> str:
+    """SQL for the fitted excess return. With ``prefix`` "x." the factors are fields of ``x``."""
     parts = " + ".join(f"{beta} * {prefix}{factor}" for beta, factor in zip(BETAS, FACTORS))
     return f"(alpha + {parts})"
 
@@ -99,20 +99,20 @@ def fit_time_series(rows: DataFrame, key: str) -> DataFrame:
     those residuals, because deriving it from the moments loses its digits in a near-perfect fit.
     """
     fields = ("period", RESPONSE, *FACTORS)
-    total_squares = F.expr(f"count(*) * var_pop({RESPONSE})")
     # A series has too few rows for map-side combining to pay: its moments are wider than they are.
     groups = (
         spread(rows, key)
+        .sortWithinPartitions(key, "period")
         .groupBy(key)
         .agg(
             *moments(),
-            F.when(varies(RESPONSE), total_squares).otherwise(0.0).alias("tss"),
+            if_varying(RESPONSE, f"count(*) * var_pop({RESPONSE})").alias("tss"),
             F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS months"),
         )
     )
-    with_residuals = f"""transform(months, m -> struct(
-        {", ".join(f"m.{field}" for field in fields)},
-        m.{RESPONSE} - {prediction("m")} AS residual))"""
+    with_residuals = f"""transform(months, x -> struct(
+        {", ".join(f"x.{field}" for field in fields)},
+        x.{RESPONSE} - {prediction("x.")} AS residual))"""
     fits = computed_once(solve(groups), {"months": with_residuals})
-    ssr = "aggregate(months, 0d, (total, m) -> total + m.residual * m.residual)"
-    return computed_once(fits, {"ssr": ssr}).selectExpr("*", "1 - try_divide(ssr, tss) AS r_squared")
+    fits = computed_once(fits, {"ssr": array_sum("months", "x.residual * x.residual")})
+    return fits.selectExpr("*", "1 - try_divide(ssr, tss) AS r_squared")

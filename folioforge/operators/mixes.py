@@ -12,22 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.numbers import finite, total
-from folioforge.operators.skew import lane, lookup
+from folioforge.operators.returns import UNPACK_HISTORY
+from folioforge.operators.skew import gather_in_lanes, lookup, spread
 
 WEIGHT_SUM_TOLERANCE = 1e-6
 
 
 def net_weights(weights: DataFrame) -> DataFrame:
     """One ``weight`` per portfolio and ticker. Missing weights count as 0 but still hold it."""
-    weight = finite("weight")
     # With keys known to be non-null, all readers get the same plan and share its shuffle.
     return (
         weights.where("portfolio_id IS NOT NULL")
+        .withColumn("weight", finite("weight"))
         .groupBy("portfolio_id", F.expr("coalesce(ticker, '') AS ticker"))
         .agg(
-            total(weight).alias("weight"),
-            F.count("*").alias("n_rows"),
-            F.count(weight).alias("n_finite"),
+            total("weight").alias("weight"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(weight) AS n_finite"),
         )
     )
 
@@ -59,10 +60,12 @@ def weighted_returns(mixes: DataFrame, histories: DataFrame) -> DataFrame:
     Histories are brought to their portfolio as arrays and only then unpacked, so the aggregate
     that follows reduces them on the spot and no row per holding and month is ever shuffled.
     """
+    held = lookup(mixes, histories, ["ticker"], "left")
     return (
-        lookup(mixes, histories, ["ticker"])
-        .repartition("portfolio_id", lane("ticker", "n_tickers"))
-        .selectExpr("portfolio_id", "n_tickers", "ticker", "weight", "inline(history)")
+        gather_in_lanes(held, ["portfolio_id"], "ticker", "n_tickers")
+        # A fixed order of summation gives the same bits on every run.
+        .sortWithinPartitions("portfolio_id", "ticker")
+        .selectExpr("portfolio_id", "n_tickers", "lane", "ticker", "weight", UNPACK_HISTORY)
         .selectExpr("*", "weight * asset_return AS weighted_return")
     )
 
@@ -73,12 +76,23 @@ def calendar_months(mixes: DataFrame, histories: DataFrame) -> DataFrame:
     If all tickers have a close, the calendar's previous month is the latest of their own previous
     months. So all returns start there exactly if those previous months agree.
     """
-    return (
+    month = ["portfolio_id", "n_tickers", "period"]
+    per_lane = (
         weighted_returns(mixes, histories)
-        .groupBy("portfolio_id", "n_tickers", "period")
+        .groupBy(*month, "lane")
+        .agg(
+            F.expr("count(asset_return) AS n_returns"),
+            F.expr("min(prev_period) AS earliest"),
+            F.expr("max(prev_period) AS latest"),
+            F.expr("sum(weighted_return) AS part"),
+        )
+    )
+    return (
+        spread(per_lane, "portfolio_id")
+        .groupBy(*month)
         .agg(
-            F.expr("count(asset_return) = n_tickers AND min(prev_period) = max(prev_period) AS kept"),
-            F.expr("sum(weighted_return) AS portfolio_return"),
+            F.expr("sum(n_returns) = n_tickers AND min(earliest) = max(latest) AS kept"),
+            F.expr("sum(part) AS portfolio_return"),
         )
     )
 
@@ -106,11 +120,13 @@ def history_coverage(mixes: DataFrame, histories: DataFrame) -> DataFrame:
             F.expr(f"collect_list({step('previous', 'period')}) AS needed"),
         )
     )
-    covered = histories.selectExpr(
-        "ticker",
-        f"""transform(filter(history, m -> m.asset_return IS NOT NULL),
-                      m -> {step("m.prev_period", "m.period")}) AS covered""",
+    covered = (
+        histories.selectExpr("ticker", UNPACK_HISTORY)
+        .where("asset_return IS NOT NULL")
+        .groupBy("ticker")
+        .agg(F.expr(f"collect_list({step('prev_period', 'period')}) AS covered"))
     )
+    worst = "min(struct(-missing, ticker)).ticker"
     held = lookup(lookup(mixes, covered, ["ticker"], "left"), calendars, ["portfolio_id"], "left")
     return (
         held.selectExpr(
@@ -123,7 +139,7 @@ def history_coverage(mixes: DataFrame, histories: DataFrame) -> DataFrame:
         )
         .groupBy("portfolio_id", "n_tickers", "n_calendar", "n_kept")
         .agg(
-            F.expr("if(max(missing) > 0, min(struct(-missing, ticker)).ticker, NULL) AS worst_ticker"),
+            F.expr(f"if(max(missing) > 0, {worst}, NULL) AS worst_ticker"),
             F.expr("bigint(max(missing)) AS worst_missing"),
         )
     )

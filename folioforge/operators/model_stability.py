@@ -1,4 +1,4 @@
-"""How far a portfolio's factor model can be trusted: over time, out of sample, and after revisions."""
+"""How far a factor model can be trusted: over time, out of sample, and after price revisions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioforge.functions.numbers import array_sum
 from folioforge.operators.least_squares import COEFFICIENTS, moments, prediction, solve
 from folioforge.operators.skew import lookup, spread
 
@@ -43,7 +44,7 @@ def holdout_errors(rows: DataFrame, first_test_period: date, min_train: int = 24
     )
 
     def rmse(side: str, predicted: str) -> str:
-        squares = f"aggregate({side}, 0d, (total, m) -> total + pow(m.excess_return - {predicted}, 2))"
+        squares = array_sum(side, f"pow(x.excess_return - {predicted}, 2)")
         return f"sqrt({squares} / size({side}))"
 
     return (
@@ -53,15 +54,15 @@ def holdout_errors(rows: DataFrame, first_test_period: date, min_train: int = 24
             "portfolio_id",
             "n_obs AS n_train",
             "bigint(size(test)) AS n_test",
-            f"{rmse('train', prediction('m'))} AS train_rmse",
-            f"{rmse('test', prediction('m'))} AS test_rmse",
+            f"{rmse('train', prediction('x.'))} AS train_rmse",
+            f"{rmse('test', prediction('x.'))} AS test_rmse",
             f"{rmse('test', 'mean_y')} AS baseline_rmse",
         )
     )
 
 
 def revised_portfolios(mixes: DataFrame, old_closes: DataFrame, new_closes: DataFrame) -> DataFrame:
-    """The mixes that hold a ticker whose monthly closes changed, with ``n_revised`` such tickers."""
+    """The mixes that hold tickers whose monthly closes changed, counted as ``n_revised``."""
     key = ["ticker", "period"]
     revised = (
         old_closes.selectExpr(*key, "close AS old_close")
@@ -75,7 +76,7 @@ def revised_portfolios(mixes: DataFrame, old_closes: DataFrame, new_closes: Data
 
 
 def fit_changes(revised: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Sample size, alpha and market beta of ``revised_portfolios`` in two tables of coefficients."""
+    """Sample size, alpha and market beta of ``revised_portfolios`` by old and new coefficients."""
 
     def headline(coefficients: DataFrame, age: str) -> DataFrame:
         return coefficients.groupBy("portfolio_id").agg(

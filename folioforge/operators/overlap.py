@@ -7,60 +7,50 @@ steps cut the pairs to compare, and none of them can lose a pair that reaches th
 2. Prefix filtering (Chaudhuri, Ganti and Kaushik 2006). With tickers ordered from rare to popular,
    a portfolio's *prefix* is all but the popular tail that weighs less than the threshold. A pair
    must share a ticker of both prefixes, and a fund that everyone holds is in almost no prefix.
-3. Each portfolio's weights are hashed into a few bins. The overlap of the bins is an upper bound
-   on the real one and is tested inside the join.
+3. Each portfolio's weights are hashed into a few bins, its *sketch*. The overlap of two sketches
+   is an upper bound on the real one and is tested inside the join.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.operators.components import connected_components
-from folioforge.operators.skew import TILE_SIZE, every_lane, lane, lookup, spread, tiled_join
+from folioforge.operators.copies import as_side, expand_pairs, with_leaders
+from folioforge.operators.skew import TILE_SIZE, lookup, tiled_join
 from folioforge.sources.scratch import materialize
 
 # More bins would prune more, but make the join's generated code too long for the JVM to compile.
-_SKETCH_BINS = 24
+_BINS = range(24)
 # Tickers of like popularity are hashed into this many tiers. The filters work on a portfolio's
 # weight per tier, of which there is a fixed number however many tickers it holds.
-_TIERS_PER_OCTAVE = 10 * _SKETCH_BINS
+_TIERS_PER_OCTAVE = 10 * len(_BINS)
 # The filters pass anything this close to the threshold, so that rounding cannot lose a pair.
 _SLACK = 1e-6
 
 
-def overlapping_pairs(weights: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
+def overlapping_pairs(
+    weights: DataFrame, threshold: float, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Every pair whose ``overlap`` of positive weights, at nine decimals, reaches the threshold.
 
     ``weights`` has one row per portfolio and ticker. The result has ``portfolio_a`` below
     ``portfolio_b``, with the number of tickers in both, ``n_common``, and in either, ``n_either``.
     """
-    held, profiles, prefixes = _index(weights, threshold)
-    candidates = _candidates(prefixes, prefixes, "id_a < id_b", threshold, tile_size)
-    among_copies = profiles.where(
-        f"portfolio_id = leader AND n_copies > 1 AND round(total, 9) >= {threshold}d"
-    ).selectExpr("leader", "leader", "n_copies", "n_copies", "n_tickers", "n_tickers", "total")
-    pairs = _verified(candidates, held, threshold).union(among_copies)
-
-    pairs = pairs.withColumn("lane_a", every_lane("n_copies_a", tile_size))
-    pairs = pairs.withColumn("lane_b", every_lane("n_copies_b", tile_size))
-    pairs = spread(pairs, "id_a", "id_b", "lane_a", "lane_b")
-    for side in "ab":
-        copies = profiles.select(
-            F.expr(f"leader AS id_{side}"),
-            lane("portfolio_id", "n_copies", tile_size).alias(f"lane_{side}"),
-            F.expr(f"portfolio_id AS {side}"),
-        )
-        pairs = lookup(pairs, copies, [f"id_{side}", f"lane_{side}"])
-    return pairs.where("id_a <> id_b OR a < b").selectExpr(
-        "least(a, b) AS portfolio_a",
-        "greatest(a, b) AS portfolio_b",
-        "n_common",
-        "n_either",
-        "overlap",
+    index = _Index.build(weights, threshold, tile_size)
+    between_groups = index.verified(index.candidates(index.prefixes, index.prefixes, "id_a < id_b"))
+    within_groups = index.overlapping_copies.where("id = leader").selectExpr(
+        *(f"{name} AS {name}_{side}" for name in ("id", "n_copies") for side in "ab"),
+        "n_tickers AS n_common",
+        "n_tickers AS n_either",
+        "total AS overlap",
     )
+    pairs = expand_pairs(between_groups.unionByName(within_groups), index.profiles, tile_size)
+    return pairs.withColumnsRenamed({"id_a": "portfolio_a", "id_b": "portfolio_b"})
 
 
 def similar_sets(held: DataFrame, threshold: Fraction) -> DataFrame:
@@ -78,42 +68,13 @@ def similar_sets(held: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def families(weights: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each portfolio's ``family_id``, the lowest id that chains of overlaps reach, and its size.
-
-    Only connectivity matters here, so a crowd of near copies is not compared pair by pair: those
-    that overlap with one pivot of the crowd are already connected through it.
-    """
-    held, profiles, prefixes = _index(weights, threshold)
-    links = profiles.where(f"portfolio_id <> leader AND round(total, 9) >= {threshold}d").select(
-        "portfolio_id", "leader"
-    )
-    pivots = (
-        prefixes.groupBy("ticker")
-        .agg(F.count("*").alias("n"), F.expr("min_by(id, xxhash64(id, ticker)) AS id"))
-        .where(f"n > {tile_size}")
-        .drop("n")
-    )
-    entries = prefixes.selectExpr("*", "false AS settled")
-    if not pivots.isEmpty():
-        pivot_entries = _side(lookup(prefixes, pivots, ["ticker", "id"], "left_semi"), "b")
-        spokes = lookup(_side(prefixes, "a"), pivot_entries, ["ticker"])
-        confirmed = materialize(_verified(spokes, held, threshold).select("id_a", "id_b"))
-        settled = lookup(spokes, confirmed, ["id_a", "id_b"], "left_semi").selectExpr(
-            "ticker", "id_a AS id", "true AS settled"
-        )
-        entries = materialize(prefixes.join(settled, ["ticker", "id"], "left").fillna(False))
-        links = links.union(confirmed)
-    candidates = _candidates(
-        entries.where("NOT settled"), entries, "id_a < id_b OR settled_b", threshold, tile_size
-    )
-    links = links.union(_verified(candidates, held, threshold).select("id_a", "id_b"))
-
-    linked = connected_components(links).toDF("portfolio_id", "family_id")
-    sizes = linked.groupBy("family_id").agg(F.count("*").alias("family_size"))
+    """Each portfolio's ``family_id``, the lowest id that chains of overlaps reach, and its size."""
+    links = _spanning_links(_Index.build(weights, threshold, tile_size))
+    linked = connected_components(links).toDF("portfolio_id", "family_id", "family_size")
     return (
         weights.select("portfolio_id")
         .distinct()
-        .join(lookup(linked, sizes, ["family_id"]), "portfolio_id", "left")
+        .join(linked, "portfolio_id", "left")
         .selectExpr(
             "portfolio_id",
             "coalesce(family_id, portfolio_id) AS family_id",
@@ -122,30 +83,88 @@ def families(weights: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -
     )
 
 
-def _index(weights: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class _Index:
     """The positive weights, a profile of each portfolio, and the prefix tickers of the leaders."""
-    positive = weights.where("weight > 0").select("portfolio_id", "ticker", "weight")
-    tiers = positive.groupBy("ticker").agg(
-        F.expr(
-            f"floor(log2(count(*))) * {_TIERS_PER_OCTAVE}"
-            f" + pmod(xxhash64(ticker), {_TIERS_PER_OCTAVE}) AS tier"
+
+    held: DataFrame
+    profiles: DataFrame
+    prefixes: DataFrame
+    threshold: float
+    tile_size: int
+
+    @classmethod
+    def build(cls, weights: DataFrame, threshold: float, tile_size: int) -> _Index:
+        held = materialize(_with_tiers(weights))
+        summaries = materialize(_summaries(held, threshold))
+        profiles = with_leaders(summaries, ["n_tickers", "digest_1", "digest_2"])
+        prefixes = (
+            lookup(held, profiles.where("id = leader"), ["id"])
+            .where("tier <= last_prefix_tier")
+            .select("ticker", "id", "n_tickers", "n_copies", "sketch")
+        )
+        return cls(held, profiles, materialize(prefixes), threshold, tile_size)
+
+    @property
+    def overlapping_copies(self) -> DataFrame:
+        """The profiles that have copies, and enough weight to overlap with them."""
+        return self.profiles.where(f"n_copies > 1 AND round(total, 9) >= {self.threshold}d")
+
+    def candidates(self, left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
+        """Prefix entries that share their ticker and pass the bound; side a has fewer tickers."""
+        sides = (as_side(left, "a", "ticker"), as_side(right, "b", "ticker"))
+        bound = " + ".join(f"least(sketch_a[{i}], sketch_b[{i}])" for i in _BINS)
+        swap = "n_tickers_a > n_tickers_b OR (n_tickers_a = n_tickers_b AND id_a > id_b)"
+        return (
+            tiled_join(*sides, "ticker", ("id_a", "id_b"), self.tile_size)
+            .where(f"({wanted}) AND 0d + {bound} >= {self.threshold - _SLACK}d")
+            .selectExpr(
+                *(
+                    f"if({swap}, {name}_{other}, {name}_{side}) AS {name}_{side}"
+                    for name in ("id", "n_tickers", "n_copies")
+                    for side, other in ("ab", "ba")
+                )
+            )
         )
-    )
-    held = materialize(lookup(positive, tiers, ["ticker"]))
 
-    bins = ", ".join(
-        f"float(sum(if(tier % {_SKETCH_BINS} = {index}, weight, 0)))" for index in range(_SKETCH_BINS)
-    )
-    summaries = materialize(
-        held.groupBy("portfolio_id", "tier")
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that reach the threshold, by looking up side a's tickers in side b."""
+        pair = ["id_a", "id_b", "n_copies_a", "n_copies_b"]
+        pairs = candidates.selectExpr(*pair, "n_tickers_a + n_tickers_b AS n_listed").distinct()
+        side_a, side_b = (as_side(self.held.drop("tier"), side, "ticker") for side in "ab")
+        return (
+            lookup(lookup(pairs, side_a, ["id_a"]), side_b, ["id_b", "ticker"])
+            .groupBy(*pair, "n_listed")
+            .agg(
+                F.expr("count(*) AS n_common"),
+                F.expr("n_listed - count(*) AS n_either"),
+                F.expr("sum(least(weight_a, weight_b)) AS overlap"),
+            )
+            .where(f"round(overlap, 9) >= {self.threshold}d")
+            .drop("n_listed")
+        )
+
+
+def _with_tiers(weights: DataFrame) -> DataFrame:
+    positive = weights.where("weight > 0").selectExpr("portfolio_id AS id", "ticker", "weight")
+    octave, place = "floor(log2(count(*)))", f"pmod(xxhash64(ticker), {_TIERS_PER_OCTAVE})"
+    tier = F.expr(f"{octave} * {_TIERS_PER_OCTAVE} + {place} AS tier")
+    return lookup(positive, positive.groupBy("ticker").agg(tier), ["ticker"])
+
+
+def _summaries(held: DataFrame, threshold: float) -> DataFrame:
+    """Per portfolio: its size, a 128-bit digest of its weights, its prefix's end and its sketch."""
+    bins = ", ".join(f"float(sum(if(tier % {len(_BINS)} = {i}, weight, 0)))" for i in _BINS)
+    return (
+        held.groupBy("id", "tier")
         .agg(
             F.expr("count(*) AS n_tickers"),
             F.expr("bit_xor(xxhash64(ticker, weight)) AS digest_1"),
             F.expr("bit_xor(xxhash64(weight, ticker)) AS digest_2"),
             F.expr("sum(weight) AS weight"),
         )
-        .selectExpr("*", "sum(weight) OVER (PARTITION BY portfolio_id ORDER BY tier DESC) AS tail")
-        .groupBy("portfolio_id")
+        .selectExpr("*", "sum(weight) OVER (PARTITION BY id ORDER BY tier DESC) AS tail")
+        .groupBy("id")
         .agg(
             F.expr("sum(n_tickers) AS n_tickers"),
             F.expr("bit_xor(digest_1) AS digest_1"),
@@ -155,56 +174,29 @@ def _index(weights: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame,
             F.expr(f"array({bins}) AS sketch"),
         )
     )
-    content = ["n_tickers", "digest_1", "digest_2"]
-    groups = summaries.groupBy(*content).agg(
-        F.min("portfolio_id").alias("leader"), F.count("*").alias("n_copies")
-    )
-    profiles = lookup(summaries, groups, content)
-    prefixes = materialize(
-        lookup(held, profiles.where("portfolio_id = leader"), ["portfolio_id"])
-        .where("tier <= last_prefix_tier")
-        .selectExpr("ticker", "portfolio_id AS id", "n_tickers", "n_copies", "sketch")
-    )
-    return held, profiles, prefixes
-
 
-def _side(prefixes: DataFrame, side: str) -> DataFrame:
-    return prefixes.toDF(*(name if name == "ticker" else f"{name}_{side}" for name in prefixes.columns))
 
+def _spanning_links(index: _Index) -> DataFrame:
+    """Enough overlapping pairs to connect every family.
 
-def _candidates(
-    left: DataFrame, right: DataFrame, wanted: str, threshold: float, tile_size: int
-) -> DataFrame:
-    """Pairs that share a prefix ticker and pass the bound, with the smaller portfolio as side a."""
-    bound = " + ".join(f"least(sketch_a[{i}], sketch_b[{i}])" for i in range(_SKETCH_BINS))
-    swap = "(n_tickers_a > n_tickers_b OR (n_tickers_a = n_tickers_b AND id_a > id_b))"
-    return (
-        tiled_join(_side(left, "a"), _side(right, "b"), "ticker", ("id_a", "id_b"), tile_size)
-        .where(f"({wanted}) AND 0d + {bound} >= {threshold - _SLACK}d")
-        .selectExpr(
-            *(
-                f"if({swap}, {name}_{other}, {name}_{side}) AS {name}_{side}"
-                for name in ("id", "n_tickers", "n_copies")
-                for side, other in ("ab", "ba")
-            )
-        )
+    Copies are linked to their leader. Where a crowd shares a prefix ticker, all are first compared
+    with one *pivot*; those that overlap with it are *settled* and need not meet each other.
+    """
+    links = index.overlapping_copies.where("id <> leader").select("id", "leader")
+    entries = index.prefixes.selectExpr("*", "false AS settled")
+    pivots = (
+        index.prefixes.groupBy("ticker")
+        .agg(F.expr("count(*) AS crowd"), F.expr("min_by(id, xxhash64(id, ticker)) AS id"))
+        .where(f"crowd > {index.tile_size}")
     )
-
-
-def _verified(candidates: DataFrame, held: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that reach the threshold, found by looking up side a's tickers in side b."""
-    pair = ["id_a", "id_b", "n_copies_a", "n_copies_b"]
-    pairs = candidates.selectExpr(*pair, "n_tickers_a + n_tickers_b AS n_listed").distinct()
-    side_a = held.selectExpr("portfolio_id AS id_a", "ticker", "weight AS weight_a")
-    side_b = held.selectExpr("portfolio_id AS id_b", "ticker", "weight AS weight_b")
-    return (
-        lookup(lookup(pairs, side_a, ["id_a"]), side_b, ["id_b", "ticker"])
-        .groupBy(*pair, "n_listed")
-        .agg(
-            F.expr("count(*) AS n_common"),
-            F.expr("n_listed - count(*) AS n_either"),
-            F.expr("sum(least(weight_a, weight_b)) AS overlap"),
+    if not pivots.isEmpty():
+        hubs = as_side(lookup(index.prefixes, pivots, ["ticker", "id"], "left_semi"), "b", "ticker")
+        spokes = lookup(as_side(index.prefixes, "a", "ticker"), hubs, ["ticker"])
+        confirmed = materialize(index.verified(spokes).select("id_a", "id_b"))
+        settled = lookup(spokes, confirmed, ["id_a", "id_b"], "left_semi").selectExpr(
+            "ticker", "id_a AS id", "true AS settled"
         )
-        .where(f"round(overlap, 9) >= {threshold}d")
-        .drop("n_listed")
-    )
+        entries = materialize(index.prefixes.join(settled, ["ticker", "id"], "left").fillna(False))
+        links = links.union(confirmed)
+    candidates = index.candidates(entries.where("NOT settled"), entries, "id_a < id_b OR settled_b")
+    return links.union(index.verified(candidates).select("id_a", "id_b"))

@@ -1,11 +1,12 @@
-"""The record of a static mix: growth and drawdown, its benchmarks, and where its risk comes from."""
+"""The record of a static mix: growth and drawdown, benchmarks, and the sources of its risk."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioforge.functions.numbers import varies
+from folioforge.functions.numbers import if_varying
+from folioforge.operators.returns import UNPACK_HISTORY
 from folioforge.operators.skew import lookup
 
 MONTHS_PER_YEAR = 12
@@ -24,12 +25,12 @@ def summary(portfolio_returns: DataFrame, factors: DataFrame) -> DataFrame:
         .withColumn("peak", F.expr("max(greatest(wealth, 1d))").over(so_far))
         .selectExpr("*", "1 - wealth / peak AS drawdown", "portfolio_return - rf AS excess")
     )
-    sharpe = F.expr(f"sqrt({MONTHS_PER_YEAR}) * try_divide(avg(excess), stddev_samp(excess))")
+    sharpe = f"sqrt({MONTHS_PER_YEAR}) * try_divide(avg(excess), stddev_samp(excess))"
     return months.groupBy("portfolio_id").agg(
         F.expr("count(*) AS n_months"),
         F.expr("max_by(wealth, period) AS growth"),
         F.expr(f"sqrt({MONTHS_PER_YEAR}) * stddev_samp(portfolio_return) AS volatility"),
-        F.when(varies("excess"), sharpe).alias("sharpe"),
+        if_varying("excess", sharpe).alias("sharpe"),
         F.expr("max(drawdown) AS max_drawdown"),
         F.expr(
             "if(max(drawdown) > 0, min(struct(-round(drawdown, 9), period)).period, NULL)"
@@ -43,7 +44,7 @@ def benchmark_comparison(
 ) -> DataFrame:
     """Annualised active return, tracking error, their ratio, and beta against each benchmark."""
     benchmarks = universe.where("role = 'BENCHMARK'").select("portfolio_id", "ticker")
-    beta = F.expr("try_divide(covar_samp(portfolio_return, asset_return), var_samp(asset_return))")
+    beta = "try_divide(covar_samp(portfolio_return, asset_return), var_samp(asset_return))"
     active = "portfolio_return - asset_return"
     return (
         _beside_portfolio(benchmarks, histories, portfolio_returns)
@@ -53,7 +54,7 @@ def benchmark_comparison(
             F.expr("count(*) AS n_months"),
             F.expr(f"{MONTHS_PER_YEAR} * avg({active}) AS active_return"),
             F.expr(f"sqrt({MONTHS_PER_YEAR}) * stddev_samp({active}) AS tracking_error"),
-            F.when(varies("asset_return"), beta).alias("beta"),
+            if_varying("asset_return", beta).alias("beta"),
         )
         .where("n_months >= 2")
         .selectExpr(
@@ -68,15 +69,13 @@ def risk_contributions(
     portfolio_returns: DataFrame, mixes: DataFrame, histories: DataFrame, min_months: int = 12
 ) -> DataFrame:
     """Each holding's part of its mix's mean return and its share of the mix's variance."""
-    risk_share = F.expr(
-        "weight * try_divide(covar_samp(asset_return, portfolio_return), var_samp(portfolio_return))"
-    )
+    beta = "try_divide(covar_samp(asset_return, portfolio_return), var_samp(portfolio_return))"
     return (
         _beside_portfolio(mixes, histories, portfolio_returns)
         .groupBy("portfolio_id", "ticker", "weight")
         .agg(
             F.expr("weight * avg(asset_return) AS return_contribution"),
-            F.when(varies("portfolio_return"), risk_share).alias("risk_share"),
+            if_varying("portfolio_return", f"weight * {beta}").alias("risk_share"),
             F.expr("count(*) AS n_months"),
         )
         .where(f"n_months >= {min_months}")
@@ -97,7 +96,7 @@ def _beside_portfolio(
     )
     return (
         lookup(lookup(pairs, records, ["portfolio_id"]), histories, ["ticker"])
-        .selectExpr(*pairs.columns, "record", "inline(history)")
+        .selectExpr(*pairs.columns, "record", UNPACK_HISTORY)
         .selectExpr("* EXCEPT (record)", "record[period] AS portfolio_return")
         .where("portfolio_return IS NOT NULL")
     )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioforge.functions.dates import add_months
-from folioforge.functions.numbers import is_finite
 from folioforge.operators.calendar import trading_days
 
 TRADING_DAYS_PER_YEAR = 252
@@ -28,7 +27,7 @@ _RECENCY_IN_MONTH = "(day(trade_date) - 16) * 400000000000000000L + unix_micros(
 
 def priced_bars(bars: DataFrame) -> DataFrame:
     """The bars with a finite adjusted close, as ``close``. An empty download erases nothing."""
-    return bars.where(is_finite("adj_close")).selectExpr(
+    return bars.where("abs(adj_close) < double('inf')").selectExpr(
         "ticker", "trade_date", "adj_close AS close", "volume", "fetched_at"
     )
 
@@ -181,7 +180,7 @@ def price_paths(closes: DataFrame, calendar: DataFrame) -> DataFrame:
     Joining these arrays to positions moves nine bytes per position and day, not a whole row.
     """
     ticks = (
-        closes.join(F.broadcast(calendar.drop("n_days")), "trade_date", "left")
+        closes.join(F.broadcast(calendar), "trade_date", "left")
         .selectExpr("ticker", "coalesce(day_no, 0) AS day_no", "close")
         .repartition("ticker")
         .groupBy("ticker")

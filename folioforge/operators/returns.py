@@ -8,6 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+UNPACK_HISTORY = """inline(arrays_zip(periods, prev_periods, asset_returns))
+    AS (period, prev_period, asset_return)"""
+
 
 def with_returns(monthly_closes: DataFrame) -> DataFrame:
     """Add each ticker's ``prev_period`` with a close and the ``asset_return`` since then.
@@ -44,12 +47,21 @@ def one_month_returns(monthly_closes: DataFrame) -> DataFrame:
 
 
 def histories(monthly_closes: DataFrame) -> DataFrame:
-    """Each ticker's ``history``: a ``period``, ``prev_period`` and ``asset_return`` per close.
+    """One row per ticker, with parallel arrays that ``UNPACK_HISTORY`` turns into a row per close.
 
-    One row per ticker keeps the join to its holders many-to-one.
+    That keeps the join to a ticker's holders many-to-one, and moves 16 bytes per month.
     """
-    history = F.expr("collect_list(struct(period, prev_period, asset_return)) AS history")
-    return with_returns(monthly_closes).groupBy("ticker").agg(history)
+    return (
+        with_returns(monthly_closes)
+        .groupBy("ticker")
+        .agg(F.expr("collect_list(struct(period, prev_period, asset_return)) AS months"))
+        .selectExpr(
+            "ticker",
+            "months.period AS periods",
+            "months.prev_period AS prev_periods",
+            "months.asset_return AS asset_returns",
+        )
+    )
 
 
 def unit_vectors(returns: DataFrame, periods: Sequence[date]) -> DataFrame:

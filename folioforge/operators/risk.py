@@ -9,9 +9,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioforge.functions.numbers import total
+from folioforge.functions.numbers import array_sum, total
 from folioforge.operators import calendar, prices
-from folioforge.operators.skew import lane, lookup
+from folioforge.operators.columns import computed_once
+from folioforge.operators.skew import gather_in_lanes, lookup
 from folioforge.sources.scratch import materialize
 
 TAIL_SHARE = Fraction(1, 20)
@@ -22,36 +23,43 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, as_of: date, days: int =
 
     A holding without a value, or without a return on some day, neither gains nor loses that day.
     """
-    bars = prices.through(bars, as_of)
-    scenario_days = materialize(
-        calendar.trading_days(calendar.latest_days(prices.priced_bars(bars), days))
-    )
-    start, n_days = scenario_days.selectExpr("min(trade_date)", "count(*)").first()
-    # A carried-forward price returns 0, and the next real close returns all that it missed.
-    scenarios = prices.price_paths(prices.closes_since(bars, start or as_of), scenario_days).selectExpr(
-        "ticker",
-        f"""zip_with(slice(prices, 2, {n_days}), slice(prices, 1, {n_days}),
-                     (price, before) -> try_divide(price, before) - 1) AS returns""",
-    )
-    portfolio = ["portfolio_id", "total_value"]
+    scenarios, n_days = _scenarios(prices.through(bars, as_of), days)
     n_worst = max(math.ceil(n_days * TAIL_SHARE), 1)
-    return (
-        lookup(holdings, scenarios, ["ticker"], "left")
-        .select(*portfolio, "value", "returns", lane("row_no", "n_positions").alias("lane"))
-        .repartition("portfolio_id", "lane")
-        .selectExpr(*portfolio, "value", "posexplode_outer(returns) AS (day, daily_return)")
+    portfolio = ["portfolio_id", "total_value"]
+    exposed = lookup(holdings, scenarios, ["ticker"], "left")
+    losses = (
+        gather_in_lanes(exposed, ["portfolio_id"], "row_no", "n_positions")
+        .selectExpr(*portfolio, "lane", "value", "posexplode_outer(returns) AS (day, daily_return)")
+        .groupBy(*portfolio, "lane", "day")
+        .agg(total("-value * daily_return").alias("loss"))
+        .repartition("portfolio_id")
         .groupBy(*portfolio, "day")
-        .agg(total(F.expr("-value * daily_return")).alias("loss"))
-        .groupBy(*portfolio)
+        .agg(F.expr("sum(loss) AS loss"))
+    )
+    return (
+        losses.groupBy(*portfolio)
         .agg(F.expr(f"slice(sort_array(collect_list(loss), false), 1, {n_worst}) AS worst"))
+        .selectExpr("*", "array_min(worst) AS var_95", "array_max(worst) AS worst_loss")
         .selectExpr(
             "portfolio_id",
             f"{n_days}L AS n_days",
             "total_value",
-            "array_min(worst) AS var_95",
+            "var_95",
             # The clamp keeps rounding from pushing a mean of equal losses outside their range.
-            f"""least(array_max(worst), greatest(array_min(worst),
-                aggregate(worst, 0d, (total, loss) -> total + loss) / {n_worst})) AS shortfall_95""",
-            "array_max(worst) AS worst_loss",
+            f"least(greatest({array_sum('worst')} / {n_worst}, var_95), worst_loss)"
+            " AS shortfall_95",
+            "worst_loss",
         )
     )
+
+
+def _scenarios(bars: DataFrame, days: int) -> tuple[DataFrame, int]:
+    """Each ticker's ``returns`` on the latest trading days, and how many such days there are."""
+    latest = calendar.latest_days(prices.priced_bars(bars), days)
+    numbered = materialize(calendar.trading_days(latest))
+    start, n_days = numbered.selectExpr("min(trade_date)", "count(*)").first()
+    paths = prices.price_paths(prices.closes_since(bars, start or date.max), numbered)
+    # A carried-forward price returns 0, and the next real close returns all that it missed.
+    returns = f"""zip_with(slice(prices, 2, {n_days}), slice(prices, 1, {n_days}),
+                           (price, before) -> try_divide(price, before) - 1)"""
+    return computed_once(paths, {"returns": returns}).select("ticker", "returns"), n_days

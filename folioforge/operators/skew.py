@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Members of one group that may share a task before each is expanded along a calendar.
+# Members of one group that share a task before each is expanded along a calendar, and the most
+# lanes per group, which bounds the partial results that are added up afterwards.
 LANE_SIZE = 2_000
+MAX_LANES = 8_192
 
 # Rows of one key, per side, that may meet in a task of a many-to-many join.
 TILE_SIZE = 1_000
@@ -25,12 +27,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     The key columns must have the same types on both sides.
     """
-    key_hash = F.hash(*keys).alias("key_hash")
-    return (
-        rows.select("*", key_hash)
-        .join(table.select("*", key_hash), [*keys, "key_hash"], how)
-        .drop("key_hash")
-    )
+    hashed = ("*", f"hash({', '.join(keys)}) AS key_hash")
+    joined = rows.selectExpr(*hashed).join(table.selectExpr(*hashed), [*keys, "key_hash"], how)
+    return joined.drop("key_hash")
 
 
 def replace_keys(
@@ -41,20 +40,26 @@ def replace_keys(
     return kept.unionByName(new_rows.select(*stored.columns))
 
 
-def lane(member: str, group_size: str, lane_size: int = LANE_SIZE) -> Column:
-    """A salt that deals a group's members into lanes of about ``lane_size``.
-
-    An ordinary group stays in one lane, so that it is reduced completely before the next shuffle.
-    """
-    return F.expr(f"pmod(xxhash64({member}), greatest(ceil({group_size} / {lane_size}), 1))")
+def lane(member: str, group_size: str, lane_size: int) -> Column:
+    """A salt that deals a group's members into lanes of about ``lane_size``."""
+    return F.expr(f"pmod(xxhash64({member}), {_lane_count(group_size, lane_size)})")
 
 
 def every_lane(group_size: str, lane_size: int) -> Column:
     """Generator: one row for each value that ``lane`` can take in a group of this size."""
-    return F.expr(f"explode(sequence(0L, greatest(ceil({group_size} / {lane_size}), 1) - 1))")
+    return F.expr(f"explode(sequence(0L, {_lane_count(group_size, lane_size)} - 1))")
+
 
+def gather_in_lanes(rows: DataFrame, keys: Sequence[str], member: str, size: str) -> DataFrame:
+    """Bring each group's rows together, salted with a ``lane`` as far as the group's size needs.
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    An ordinary group has one lane, so an aggregate reduces it completely without another shuffle.
+    """
+    salt = lane(member, f"least({size}, {LANE_SIZE * MAX_LANES})", LANE_SIZE)
+    return rows.withColumn("lane", salt).repartition(*keys, "lane")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all shuffle partitions ahead of work that is heavy for their size.
 
     Adaptive execution sizes tasks by their input bytes and would pack such rows into too few.
@@ -65,11 +70,7 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    ids: tuple[str, str],
-    tile_size: int = TILE_SIZE,
+    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Inner join on a key that may be hot on both sides.
 
@@ -99,3 +100,7 @@ def tiled_join(
         .join(tiles(right, ids[1], "right", "left").hint("merge"), tile)
         .drop("left_lane", "right_lane")
     )
+
+
+def _lane_count(group_size: str, lane_size: int) -> str:
+    return f"greatest(ceil({group_size} / {lane_size}), 1)"

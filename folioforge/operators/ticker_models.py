@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.arrow import from_matrix, to_matrix, to_ragged
-from folioforge.functions.numbers import MAD_TO_SIGMA, median_of
+from folioforge.functions.numbers import MAD_TO_SIGMA, array_median
+from folioforge.operators.columns import computed_once
 from folioforge.operators.factors import FACTORS, excess_returns
 from folioforge.operators.least_squares import (
     BETAS,
@@ -108,14 +109,13 @@ def robust_betas(fits: DataFrame) -> DataFrame:
     The ``scale`` comes from the median absolute least-squares residual and stays fixed, which
     makes the loss convex and its minimum independent of how it is found.
     """
+    sizes = "sort_array(transform(months, x -> abs(x.residual)))"
     scaled = (
-        fits.selectExpr("*", "sort_array(transform(months, m -> abs(m.residual))) AS sizes")
-        .select(
-            "ticker",
-            "n_obs",
-            (median_of("sizes") * MAD_TO_SIGMA).alias("scale"),
-            "months",
-            F.array(*COEFFICIENTS).alias("start"),
+        computed_once(fits, {"sizes": sizes})
+        .selectExpr(
+            "*",
+            f"{MAD_TO_SIGMA}d * {array_median('sizes')} AS scale",
+            f"array({', '.join(COEFFICIENTS)}) AS start",
         )
         .where("scale > 1e-9 AND scale < double('inf')")
     )

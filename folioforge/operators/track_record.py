@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioforge.functions.numbers import total
+from folioforge.functions.numbers import array_sum, total
 from folioforge.operators import calendar, prices, snapshots, valuation
-from folioforge.operators.skew import lane, lookup
+from folioforge.operators.columns import computed_once
+from folioforge.operators.skew import gather_in_lanes, lookup
 from folioforge.operators.snapshots import SNAPSHOT
 from folioforge.sources.scratch import materialize
 
@@ -28,59 +29,32 @@ def daily_values(archive: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """Mark each portfolio on each trading day from its first snapshot through ``as_of``.
 
     ``next_value`` is what the day's priced positions are worth on ``next_date``, the trading day
-    after it.
+    after it. Each position takes a slice of its ticker's price path to its snapshot, where it is
+    unpacked and summed on the spot, so no row per position and day is ever shuffled.
     """
     closes, days = _market(archive, bars, as_of)
-    spans = (
-        archive.groupBy(*SNAPSHOT)
-        .agg(F.count("*").alias("n_rows"))
-        .join(F.broadcast(calendar.next_trading_day(archive, "snapshot_date", days)), "snapshot_date")
-        .selectExpr(
-            *SNAPSHOT,
-            "n_rows",
-            "day_no AS first_day",
-            """coalesce(lead(day_no) OVER (PARTITION BY portfolio_id ORDER BY snapshot_date),
-                        n_days + 1) - day_no AS length""",
-        )
-        .where("length > 0")
+    positions = lookup(snapshots.net_positions(archive), _days_in_force(archive, days), SNAPSHOT)
+    slices = lookup(positions, prices.price_paths(closes, days), ["ticker"], "left").selectExpr(
+        *positions.columns,
+        "slice(prices, first_day + 1, length + 1) AS prices",
+        "coalesce(slice(stale, first_day + 1, length), array_repeat(NULL, length)) AS stale",
     )
-    positions = lookup(snapshots.net_positions(archive), spans, SNAPSHOT)
     marks = (
-        lookup(positions, prices.price_paths(closes, days), ["ticker"], "left")
-        .select(
-            *SNAPSHOT,
-            "first_day",
-            "shares",
-            lane("ticker", "n_rows").alias("lane"),
-            F.expr("slice(prices, first_day + 1, length + 1) AS prices"),
-            F.expr("coalesce(slice(stale, first_day + 1, length), array_repeat(NULL, length)) AS stale"),
-        )
-        .repartition(*SNAPSHOT, "lane")
-        .selectExpr(*SNAPSHOT, "first_day", "shares", "prices", "posexplode(stale) AS (i, is_stale)")
-        .selectExpr(
-            *SNAPSHOT,
-            "first_day + i AS day_no",
-            "shares",
-            "is_stale",
-            "get(prices, i) AS price",
-            "get(prices, i + 1) AS next_price",
-        )
-    )
-    dates = calendar.day_list(days).selectExpr(
-        """inline(transform(days, (day, i) ->
-            struct(i + 1 AS day_no, day AS trade_date, get(days, i + 1) AS next_date)))"""
+        gather_in_lanes(slices, SNAPSHOT, "ticker", "n_rows")
+        .selectExpr("*", "posexplode(stale) AS (offset, is_stale)")
+        .selectExpr("*", "get(prices, offset) AS price", "get(prices, offset + 1) AS next_price")
     )
     return (
-        marks.groupBy(*SNAPSHOT, "day_no")
+        marks.groupBy(*SNAPSHOT, F.expr("first_day + offset AS day_no"))
         .agg(
-            total(F.expr("shares * price")).alias("total_value"),
+            total("shares * price").alias("total_value"),
             F.expr("count_if(shares <> 0) AS n_positions"),
             F.expr("count_if(shares <> 0 AND is_stale) AS n_stale"),
             F.expr("count_if(shares <> 0 AND price IS NULL) AS n_unpriced"),
             F.expr("sum(if(price IS NULL, NULL, shares * next_price)) AS next_value"),
         )
-        .join(F.broadcast(dates), "day_no")
-        .drop("day_no")
+        .join(F.broadcast(days), "day_no")
+        .drop("day_no", "n_days")
     )
 
 
@@ -90,7 +64,7 @@ def realised_returns(values: DataFrame) -> DataFrame:
         values.where("total_value > 0 AND next_date IS NOT NULL")
         .groupBy("portfolio_id", F.expr("trunc(next_date, 'month') AS period"))
         .agg(
-            F.count("*").alias("n_days"),
+            F.expr("count(*) AS n_days"),
             F.product(F.expr("next_value / total_value")).alias("growth"),
         )
     )
@@ -98,19 +72,23 @@ def realised_returns(values: DataFrame) -> DataFrame:
 
 def turnover(archive: DataFrame, bars: DataFrame) -> DataFrame:
     """What each portfolio bought and sold per year, and the smaller of them over its mean value."""
-    closes = prices.closes_since(bars, snapshots.date_range(archive)[0])
-    trades = _marked(_trades(archive), closes)
-    traded = trades.groupBy("portfolio_id", F.expr("bigint(year(day)) AS year")).agg(
-        F.expr("count(*) AS n_trades"),
-        F.expr("count_if(price IS NULL) AS n_unpriced"),
-        total(F.expr("if(shares > 0, shares * price, NULL)")).alias("bought"),
-        total(F.expr("if(shares < 0, -shares * price, NULL)")).alias("sold"),
+    first_day, last_day = snapshots.date_range(archive)
+    closes = prices.closes_since(prices.through(bars, last_day), first_day)
+    traded = (
+        _marked(_trades(archive), closes)
+        .groupBy("portfolio_id", F.expr("bigint(year(day)) AS year"))
+        .agg(
+            F.expr("count(*) AS n_trades"),
+            F.expr("count_if(price IS NULL) AS n_unpriced"),
+            total("if(shares > 0, shares * price, NULL)").alias("bought"),
+            total("if(shares < 0, -shares * price, NULL)").alias("sold"),
+        )
     )
     mean_values = (
         valuation.portfolio_totals(valuation.price_archive(archive, bars))
         .where("rule IS NULL")
         .groupBy("portfolio_id", F.expr("bigint(year(as_of)) AS year"))
-        .agg(F.avg("total_value").alias("mean_value"))
+        .agg(F.expr("avg(total_value) AS mean_value"))
     )
     return traded.join(mean_values, ["portfolio_id", "year"], "left").selectExpr(
         *traded.columns, "least(bought, sold) / mean_value AS turnover"
@@ -124,60 +102,20 @@ def money_weighted_returns(archive: DataFrame, bars: DataFrame, as_of: date) ->
     cash flows' final value changes sign between ``LOWEST_RATE`` and ``HIGHEST_RATE``.
     """
     closes, days = _market(archive, bars, as_of)
-    lives = (
-        archive.select(*SNAPSHOT)
-        .join(F.broadcast(calendar.next_trading_day(archive, "snapshot_date", days)), "snapshot_date")
-        .groupBy("portfolio_id", "trade_date")
-        .agg(F.max("snapshot_date").alias("in_force"))
-        .groupBy("portfolio_id")
-        .agg(
-            F.expr("min(trade_date) AS start_date"),
-            F.expr("min(in_force) AS opening"),
-            F.expr("max(in_force) AS closing"),
-        )
-        .withColumn("end_date", days.selectExpr("max(trade_date)").scalar())
-        .where("start_date < end_date")
-    )
-    held = snapshots.net_positions(archive).selectExpr(
-        "portfolio_id", "snapshot_date AS day", "ticker", "shares", "explode(array('start', 'end')) AS kind"
-    )
-    legs = (
-        lookup(held.union(_trades(archive).selectExpr("*", "'trade'")), lives, ["portfolio_id"])
-        .where(
-            """CASE kind WHEN 'start' THEN day = opening WHEN 'end' THEN day = closing
-               ELSE day > start_date AND day <= end_date END"""
-        )
-        .withColumn("day", F.expr("decode(kind, 'start', start_date, 'end', end_date, day)"))
-        .drop("opening", "closing")
-    )
+    deposits = "collect_list(struct(days, amount)) FILTER (WHERE kind <> 'end')"
     flows = (
-        _marked(legs, closes)
+        _marked(_flow_legs(archive, days), closes)
         .groupBy("portfolio_id", "start_date", "kind", F.expr("datediff(end_date, day) AS days"))
-        .agg(total(F.expr("shares * price")).alias("amount"))
+        .agg(total("shares * price").alias("amount"))
         .groupBy("portfolio_id", "start_date")
         .agg(
             F.expr("sum(amount) FILTER (WHERE kind = 'start') AS start_value"),
             F.expr("sum(amount) FILTER (WHERE kind = 'end') AS end_value"),
-            F.expr("sort_array(collect_list(struct(days, amount)) FILTER (WHERE kind <> 'end')) AS paid"),
+            F.expr(f"sort_array({deposits}) AS deposits"),
         )
     )
-
-    def surplus_sign(rate: str) -> str:
-        grown = f"aggregate(paid, 0d, (total, p) -> total + p.amount * pow(1 + {rate}, p.days / 365))"
-        return f"sign({grown} - end_value)"
-
-    # Bisection: step k moves the lower end up by 1/2^k of the range unless that passes the root.
-    width = HIGHEST_RATE - LOWEST_RATE
-    middle = f"(low + {width}d / pow(2, k))"
-    bisection = f"""aggregate(
-        sequence(1, {math.ceil(math.log2(width / _RATE_TOLERANCE))}), {LOWEST_RATE}d,
-        (low, k) -> if({surplus_sign(middle)} = low_sign, {middle}, low))"""
-    return flows.selectExpr("*", f"{surplus_sign(f'{LOWEST_RATE}d')} AS low_sign").selectExpr(
-        "portfolio_id",
-        "start_date",
-        "start_value",
-        "end_value",
-        f"if(low_sign * {surplus_sign(f'{HIGHEST_RATE}d')} < 0, {bisection}, NULL) AS annual_rate",
+    return _with_annual_rate(flows).select(
+        "portfolio_id", "start_date", "start_value", "end_value", "annual_rate"
     )
 
 
@@ -189,13 +127,85 @@ def _market(archive: DataFrame, bars: DataFrame, as_of: date) -> tuple[DataFrame
     return prices.closes_since(bars, start), materialize(days)
 
 
+def _taking_effect(archive: DataFrame, days: DataFrame) -> DataFrame:
+    """Each snapshot's ``n_rows``, and the first trading day on or after it if there is one."""
+    starts = calendar.next_trading_day(archive, "snapshot_date", days)
+    sizes = archive.groupBy(*SNAPSHOT).agg(F.expr("count(*) AS n_rows"))
+    return sizes.join(F.broadcast(starts), "snapshot_date")
+
+
+def _days_in_force(archive: DataFrame, days: DataFrame) -> DataFrame:
+    """The ``first_day`` and ``length`` of the trading days on which each snapshot is the latest."""
+    successor = "lead(day_no) OVER (PARTITION BY portfolio_id ORDER BY snapshot_date)"
+    return (
+        _taking_effect(archive, days)
+        .selectExpr(
+            *SNAPSHOT,
+            "n_rows",
+            "day_no AS first_day",
+            f"coalesce({successor}, n_days + 1) - day_no AS length",
+        )
+        .where("length > 0")
+    )
+
+
 def _trades(archive: DataFrame) -> DataFrame:
     return snapshots.position_changes(archive).selectExpr(
         "portfolio_id", "snapshot_date AS day", "ticker", "new_shares - old_shares AS shares"
     )
 
 
+def _flow_legs(archive: DataFrame, days: DataFrame) -> DataFrame:
+    """The shares behind the cash flows: those held at the 'start' and 'end', and each 'trade'."""
+    lives = (
+        _taking_effect(archive, days)
+        .groupBy("portfolio_id", "trade_date")
+        .agg(F.expr("max(snapshot_date) AS in_force"))
+        .groupBy("portfolio_id")
+        .agg(
+            F.expr("min(trade_date) AS start_date"),
+            F.expr("min(in_force) AS opening"),
+            F.expr("max(in_force) AS closing"),
+        )
+        .withColumn("end_date", days.selectExpr("max(trade_date)").scalar())
+        .where("start_date < end_date")
+    )
+    held = snapshots.net_positions(archive).withColumnRenamed("snapshot_date", "day")
+    legs = held.selectExpr("*", "explode(array('start', 'end')) AS kind").unionByName(
+        _trades(archive).selectExpr("*", "'trade' AS kind")
+    )
+    return (
+        lookup(legs, lives, ["portfolio_id"])
+        .where(
+            """CASE kind WHEN 'start' THEN day = opening WHEN 'end' THEN day = closing
+               ELSE day > start_date AND day <= end_date END"""
+        )
+        .withColumn("day", F.expr("decode(kind, 'start', start_date, 'end', end_date, day)"))
+        .drop("opening", "closing")
+    )
+
+
 def _marked(rows: DataFrame, closes: DataFrame) -> DataFrame:
     """Add the ``price`` of each row's ticker on its ``day``."""
     rows = materialize(rows)
     return lookup(rows, prices.closes_as_of(closes, rows, "day"), ["ticker", "day"], "left")
+
+
+def _with_annual_rate(flows: DataFrame) -> DataFrame:
+    """Find the rate at which the ``deposits`` grow to ``end_value``, by bisection.
+
+    Step k moves the lower end up by 1/2^k of the range unless that passes the root.
+    """
+
+    def surplus_sign(rate: str) -> str:
+        grown = array_sum("deposits", f"x.amount * pow(1 + {rate}, x.days / 365)")
+        return f"sign({grown} - end_value)"
+
+    width = HIGHEST_RATE - LOWEST_RATE
+    middle = f"(low + {width}d / pow(2, k))"
+    root = f"""aggregate(
+        sequence(1, {math.ceil(math.log2(width / _RATE_TOLERANCE))}), {LOWEST_RATE}d,
+        (low, k) -> if({surplus_sign(middle)} = low_sign, {middle}, low))"""
+    ends = {"low_sign": f"{LOWEST_RATE}d", "high_sign": f"{HIGHEST_RATE}d"}
+    signs = computed_once(flows, {name: surplus_sign(rate) for name, rate in ends.items()})
+    return signs.selectExpr("*", f"if(low_sign * high_sign < 0, {root}, NULL) AS annual_rate")

@@ -8,7 +8,7 @@ own last recent close, its *quote*: the portfolio can be valued if all its quote
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ VALUATION = ["portfolio_id", "as_of"]
 
 def bars_in_reach(bars: DataFrame, first_as_of: date, last_as_of: date) -> DataFrame:
     """The bars that a valuation on any date of the range could use."""
-    start = first_as_of - timedelta(days=RECENT_CALENDAR_DAYS - 1)
-    return bars.where(f"trade_date BETWEEN DATE '{start}' AND DATE '{last_as_of}'")
+    recent = bars.where(f"trade_date > DATE '{first_as_of}' - {RECENT_CALENDAR_DAYS}")
+    return prices.through(recent, last_as_of)
 
 
 def recent_closes(bars: DataFrame, as_of: date) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.functions.dates import return_periods
+from folioforge.functions.mix_objectives import Objective, equal_risk, least_variance
 from folioforge.jobs import end_to_end
 from folioforge.jobs import models as jobs
 from folioforge.operators import allocation, alpha, exposure, model_stability, ticker_models, valuation
@@ -129,12 +130,12 @@ def factor_exposure_history(spark: SparkSession, data_dir: str, as_of: date = AS
 
 def min_variance_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The long-only mix of each portfolio's tickers with the least model variance."""
-    return _optimal_weights(Dataset(spark, data_dir, as_of), allocation.least_variance)
+    return _optimal_weights(Dataset(spark, data_dir, as_of), least_variance)
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The mix of each portfolio's tickers in which all contribute the same model risk."""
-    return _optimal_weights(Dataset(spark, data_dir, as_of), allocation.equal_risk)
+    return _optimal_weights(Dataset(spark, data_dir, as_of), equal_risk)
 
 
 def _model_inputs(spark: SparkSession, data_dir: str, as_of: date) -> jobs.ModelInputs:
@@ -142,7 +143,7 @@ def _model_inputs(spark: SparkSession, data_dir: str, as_of: date) -> jobs.Model
     return jobs.ModelInputs(path("portfolio_weights"), path("price_bars"), path("factor_lines"), as_of)
 
 
-def _optimal_weights(data: Dataset, objective: allocation.Objective) -> DataFrame:
+def _optimal_weights(data: Dataset, objective: Objective) -> DataFrame:
     fits = ticker_models.reliable(data.ticker_fits)
     risk = allocation.risk_model(fits, data.factors, return_periods(data.as_of, HISTORY_YEARS))
     return allocation.optimal_weights(data.mixes, risk, objective)

@@ -73,7 +73,7 @@ def start_portfolio_values(
         values = marked.groupBy("portfolio_id").agg(
             F.expr("count_if(shares <> 0) AS n_positions"),
             F.expr("count_if(shares <> 0 AND close IS NULL) AS n_unpriced"),
-            total(F.expr("shares * close")).alias("total_value"),
+            total("shares * close").alias("total_value"),
             F.expr("min(trade_date) FILTER (WHERE shares <> 0) AS oldest_mark"),
             F.expr("max(trade_date) FILTER (WHERE shares <> 0) AS newest_mark"),
         )

@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from folioforge.functions.mix_objectives import equal_risk, least_variance
 from folioforge.operators import allocation
 from folioforge.operators.factors import FACTORS
 from folioforge.operators.least_squares import BETAS
@@ -69,7 +70,7 @@ def test_optimal_mixes_on_odd_rows(spark, awkward_dir, query, conditions):
 
 @pytest.mark.parametrize(
     ("objective", "conditions"),
-    [(allocation.least_variance, _assert_least_variance), (allocation.equal_risk, _assert_equal_risk)],
+    [(least_variance, _assert_least_variance), (equal_risk, _assert_equal_risk)],
 )
 def test_badly_conditioned_mixes_are_solved(frame, objective, conditions):
     rng, model, tickers = _random_model(seed=1, n_tickers=400)
@@ -82,7 +83,7 @@ def test_badly_conditioned_mixes_are_solved(frame, objective, conditions):
         _assert_optimal(mix, own[:, :3] @ own[:, :3].T + np.diag(own[:, 3]), conditions)
 
 
-@pytest.mark.parametrize("objective", [allocation.least_variance, allocation.equal_risk])
+@pytest.mark.parametrize("objective", [least_variance, equal_risk])
 def test_a_portfolio_split_over_blocks_gets_the_same_mix(frame, objective):
     _, _, tickers = _random_model(seed=2, n_tickers=60)
     # The last portfolio holds one ticker that the model lacks.

@@ -71,7 +71,8 @@ def test_components_of_a_long_chain_and_a_star_across_many_batches(frame, config
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), tuple(pair), tuple(pair)]
     rng.shuffle(links)
     result = connected_components(frame("a bigint, b bigint", links)).collect()
-    assert sorted(result) == sorted((node, min(part)) for part in (chain, star, pair) for node in part)
+    expected = [(node, min(part), len(part)) for part in (chain, star, pair) for node in part]
+    assert sorted(result) == sorted(expected)
 
 
 def test_correlated_pairs_are_all_true_and_nearly_complete(market):
