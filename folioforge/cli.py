@@ -63,13 +63,18 @@ _OPTIONS = {
     "macro": _location("Parquet table of economic releases"),
     "data": _location("folder with the input tables as <name>.parquet"),
     "output": _location("folder to write to"),
-    "name": {"required": True, "choices": catalog.QUERIES, "metavar": "NAME", "help": "%(choices)s"},
+    "name": {
+        "required": True,
+        "choices": catalog.QUERIES,
+        "metavar": "NAME",
+        "help": "one of: %(choices)s",
+    },
     "as-of": _day("the run date; by default today in UTC"),
     "first-day": _day("first snapshot date to value", date.min),
     "last-day": _day("last snapshot date to value", date.max),
     "fetched-since": _day("ignore bars downloaded before this UTC day"),
     "years": {"type": int, "default": HISTORY_YEARS, "help": "years of history to fit on"},
-    "run-id": {"help": "repeat it to resume a run; by default a run resumes if its inputs are unchanged"},
+    "run-id": {"help": "repeat it to resume a run; by default, unchanged inputs resume it"},
     "strict": {"action": "store_true", "help": "fail on any invalid portfolio, before writing"},
     "interval": {"help": "keep polling at this interval, such as '1 minute', instead of stopping"},
 }
@@ -112,9 +117,10 @@ def import_archive(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("positions", "bars", "output", "as-of", "strict")
 def value(spark: SparkSession, args: Namespace) -> DataFrame:
     """Value the latest positions and show the largest holdings."""
-    return top_holdings(
-        holdings.build_holdings(spark, args.positions, args.bars, args.output, args.as_of, args.strict)
+    latest = holdings.build_holdings(
+        spark, args.positions, args.bars, args.output, args.as_of, args.strict
     )
+    return top_holdings(latest).orderBy("portfolio_id", "rank")
 
 
 @_command("snapshots", "bars", "output", "first-day", "last-day")
@@ -156,9 +162,8 @@ def refresh_fits(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("sheets", "mappings", "bars", "factors", "output", "as-of", "run-id")
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sync, value and fit in one resumable run."""
-    return end_to_end.sheets_to_factor_model(
-        spark, args.sheets, args.mappings, args.bars, args.factors, args.output, args.as_of, args.run_id
-    )
+    sources = (args.sheets, args.mappings, args.bars, args.factors)
+    return end_to_end.sheets_to_factor_model(spark, *sources, args.output, args.as_of, args.run_id)
 
 
 @_command("bars", "positions", "universe", "macro", "output", "as-of")
@@ -193,7 +198,8 @@ def stream_prices(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("bars", "output", "as-of", "interval")
 def stream_returns(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the monthly closes and returns current as bars arrive."""
-    price_streams.start_monthly_closes(spark, _bars(args), args.output, args.as_of).awaitTermination()
+    stream = price_streams.start_monthly_closes(spark, _bars(args), args.output, args.as_of)
+    stream.awaitTermination()
     return price_streams.read_monthly_returns(spark, args.output)
 
 

@@ -1 +1,4 @@
-"""Column expressions shared by the operators."""
+"""Column expressions shared by the operators, and the NumPy arithmetic that runs inside tasks.
+
+Arguments typed ``str`` are SQL expressions, of which a column name is the simplest.
+"""

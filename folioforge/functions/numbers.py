@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 MAD_TO_SIGMA = 1.4826
 
 
-def finite(number: Column | str) -> Column:
+def finite(number: str) -> Column:
     """The number, or null if it is NaN or infinite."""
-    number = F.expr(number) if isinstance(number, str) else number
     # Zero times an infinity is NaN. Without a branch, Spark evaluates a costly number only once.
-    return F.nanvl(number + number * 0, F.lit(None))
+    return F.expr(f"nanvl(({number}) + ({number}) * 0, NULL)")
 
 
 def total(number: str) -> Column:

@@ -21,14 +21,15 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def normalize(label: Column | str) -> Column:
+def normalize(label: str) -> Column:
     """The canonical spelling of a ticker, role or sector: stripped and in upper case."""
-    return F.upper(strip(label))
+    return F.expr(f"upper(btrim({label}, '{WHITE_SPACE}'))")
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: str) -> Column:
     """Read padded text as a finite decimal number, or give null.
 
     A bare cast would also accept Java spellings such as ``10f``, ``1.2d`` and ``0x1p3``.
     """
-    return finite(F.regexp_extract(strip(text), _DECIMAL_NUMBER, 0).try_cast("double"))
+    digits = f"regexp_extract(btrim({text}, '{WHITE_SPACE}'), r'{_DECIMAL_NUMBER}', 0)"
+    return finite(f"try_cast({digits} AS double)")

@@ -1 +1 @@
-"""Batch entry points. Each takes the locations of its inputs and outputs, and can be rerun safely."""
+"""Batch entry points. Each takes its input and output locations, and is safe to rerun."""

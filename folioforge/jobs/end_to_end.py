@@ -54,7 +54,9 @@ def sheets_to_factor_model(
         "model": lambda: fit_factor_model(spark, model_inputs).write(f"{output_dir}/{MODEL}"),
         "report": report,
     }
-    paths = [path for path in (sheets_path, mappings, bars_path, factors_path) if isinstance(path, str)]
+    paths = [sheets_path, bars_path, factors_path]
+    if isinstance(mappings, str):
+        paths.append(mappings)
     run_id = run_id or default_run_id(spark, paths, mappings)
     run_stages(spark, f"{output_dir}/_progress", f"{as_of} {run_id}", stages)
     return read_parquet(spark, f"{output_dir}/{OUTCOMES}", schemas.OUTCOMES)
@@ -86,7 +88,10 @@ def _outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
         read_parquet(spark, f"{output_dir}/{MODEL}/coefficients", schemas.COEFFICIENTS),
         "min(status) AS status",
         "min(n_obs) AS n_obs",
-        *(f"min(coef) FILTER (WHERE term = '{t}') AS {name}" for t, name in zip(TERMS, COEFFICIENTS)),
+        *(
+            f"min(coef) FILTER (WHERE term = '{term}') AS {name}"
+            for term, name in zip(TERMS, COEFFICIENTS)
+        ),
     )
     fit = read_parquet(spark, f"{output_dir}/{MODEL}/fit_statistics", schemas.FIT_STATISTICS)
 

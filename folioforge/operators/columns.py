@@ -19,5 +19,6 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataF
         (F.expr(value) if isinstance(value, str) else value).alias(name)
         for name, value in columns.items()
     )
-    kept = (f"`{name}`" for name in rows.columns if name not in columns)
-    return rows.select(*kept, F.inline(F.array(F.struct(*fields))))
+    replaced = [rows[name] for name in columns if name in rows.columns]
+    extended = rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return extended.drop(*replaced) if replaced else extended

@@ -14,7 +14,7 @@ from folioforge.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of a table of bigint links, with its component's ``lowest`` node and ``size``.
+    """Each ``node`` of a table of linked ids, with its component's ``lowest`` node and ``size``.
 
     Each pass gives the nodes random priorities and merges each into the best node that it reaches
     within one batch of links. That removes a constant share of the nodes of any graph, so even a

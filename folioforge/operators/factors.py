@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.text import parse_number
+from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
 
 FACTORS = ("mkt_rf", "smb", "hml")
@@ -20,22 +21,16 @@ PREAMBLE_LINES = 4
 def read_lines(lines: DataFrame) -> DataFrame:
     """Each line's ``key``, ``period`` and percent values, and its ``fault`` if it is unusable."""
     preamble_end = lines.orderBy("line_no").limit(PREAMBLE_LINES).selectExpr("max(line_no)")
+    fields = lines.withColumn("preamble_end", preamble_end.scalar()).selectExpr(
+        "line_no", "line_no <= preamble_end AS in_preamble", "split(line_text, ',') AS fields"
+    )
+    parsed = {
+        "key": "fields[0]",
+        "month": r"try_cast(regexp_extract(fields[0], r'\A[0-9]{6}\z', 0) AS int)",
+        **{name: parse_number(f"get(fields, {i})") for i, name in enumerate(FILE_COLUMNS, 1)},
+    }
     return (
-        lines.select(
-            "line_no",
-            (F.col("line_no") <= preamble_end.scalar()).alias("in_preamble"),
-            F.expr("split(line_text, ',') AS fields"),
-        )
-        .select(
-            "line_no",
-            "in_preamble",
-            F.expr("fields[0] AS key"),
-            F.regexp_extract(F.expr("fields[0]"), r"\A[0-9]{6}\z", 0).try_cast("int").alias("month"),
-            *(
-                parse_number(F.expr(f"get(fields, {index})")).alias(name)
-                for index, name in enumerate(FILE_COLUMNS, start=1)
-            ),
-        )
+        computed_once(fields, parsed)
         .selectExpr(
             "*",
             """CASE WHEN NOT in_preamble AND month > 100 AND month % 100 BETWEEN 1 AND 12
@@ -75,9 +70,8 @@ def audit(lines: DataFrame) -> DataFrame:
     """The ``verdict`` on every line: its fault, 'superseded' by a later line, or 'kept'."""
     parsed = read_lines(lines)
     winners = parsed.where("fault IS NULL").groupBy("period").agg(F.max("line_no").alias("winner"))
-    return lookup(parsed, winners, ["period"], "left").selectExpr(
-        "line_no", "coalesce(fault, if(line_no = winner, 'kept', 'superseded')) AS verdict", "period"
-    )
+    verdict = "coalesce(fault, if(line_no = winner, 'kept', 'superseded')) AS verdict"
+    return lookup(parsed, winners, ["period"], "left").selectExpr("line_no", verdict, "period")
 
 
 def head_and_tail(factors: DataFrame, count: int = 5) -> DataFrame:

@@ -35,6 +35,7 @@ def known_by_month(releases: DataFrame, factors: DataFrame) -> DataFrame:
     next month that has a release, so series and months never need to be paired up.
     """
     in_order = "OVER (PARTITION BY series_code ORDER BY known_from)"
+    last_period = factors.selectExpr("max(period)").scalar()
     return (
         computed_once(releases, {"value": parse_number("obs_value")})
         .where("value IS NOT NULL")
@@ -46,7 +47,7 @@ def known_by_month(releases: DataFrame, factors: DataFrame) -> DataFrame:
             F.expr(f"max(figure) {in_order} AS figure"),
             F.expr(f"add_months(lead(known_from) {in_order}, -1) AS known_until"),
         )
-        .withColumn("known_until", F.least("known_until", factors.selectExpr("max(period)").scalar()))
+        .withColumn("known_until", F.least("known_until", last_period))
         .where("known_from <= known_until")
         .selectExpr("*", "explode(sequence(known_from, known_until, INTERVAL 1 MONTH)) AS period")
         .join(F.broadcast(factors), "period", "left_semi")
@@ -67,8 +68,8 @@ def factor_correlations(figures: DataFrame, factors: DataFrame, min_months: int
         .where("add_months(previous, 1) = period")
     )
     correlations = (
-        F.expr(f"""CASE WHEN least(stddev_samp(change), stddev_samp({factor})) >= {_MIN_DEVIATION}
-            THEN try_divide(covar_samp(change, {factor}), stddev_samp(change) * stddev_samp({factor}))
+        F.expr(f"""CASE WHEN least(stddev(change), stddev({factor})) >= {_MIN_DEVIATION}
+            THEN try_divide(covar_samp(change, {factor}), stddev(change) * stddev({factor}))
             END AS corr_{factor.removesuffix("_rf")}""")
         for factor in FACTORS
     )

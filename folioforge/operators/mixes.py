@@ -35,23 +35,14 @@ def net_weights(weights: DataFrame) -> DataFrame:
 
 def weight_sums(weights: DataFrame) -> DataFrame:
     """Per portfolio: its row counts, its ``weight_sum``, and whether that ``passed`` as 1."""
-    return (
-        net_weights(weights)
-        .groupBy("portfolio_id")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(*) AS n_tickers"),
-            F.expr("sum(n_rows - n_finite) AS n_missing"),
-            F.expr("sum(weight) AS weight_sum"),
-            F.expr(f"abs(sum(weight) - 1) < {WEIGHT_SUM_TOLERANCE} AS passed"),
-        )
-    )
+    return _sums(net_weights(weights))
 
 
 def valid_mixes(weights: DataFrame) -> DataFrame:
     """The net weights of the portfolios that sum to 1, each with its portfolio's ``n_tickers``."""
-    passed = weight_sums(weights).where("passed").select("portfolio_id", "n_tickers")
-    return lookup(net_weights(weights).drop("n_rows", "n_finite"), passed, ["portfolio_id"])
+    net = net_weights(weights)
+    passed = _sums(net).where("passed").select("portfolio_id", "n_tickers")
+    return lookup(net.drop("n_rows", "n_finite"), passed, ["portfolio_id"])
 
 
 def weighted_returns(mixes: DataFrame, histories: DataFrame) -> DataFrame:
@@ -143,3 +134,13 @@ def history_coverage(mixes: DataFrame, histories: DataFrame) -> DataFrame:
             F.expr("bigint(max(missing)) AS worst_missing"),
         )
     )
+
+
+def _sums(net: DataFrame) -> DataFrame:
+    return net.groupBy("portfolio_id").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("count(*) AS n_tickers"),
+        F.expr("sum(n_rows - n_finite) AS n_missing"),
+        F.expr("sum(weight) AS weight_sum"),
+        F.expr(f"abs(sum(weight) - 1) < {WEIGHT_SUM_TOLERANCE} AS passed"),
+    )

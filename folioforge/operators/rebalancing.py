@@ -56,8 +56,8 @@ def target_positions(priced: DataFrame, mixes: DataFrame, closes: DataFrame) ->
         .select("portfolio_id", "price_date", "total_value")
     )
     quotes = closes.selectExpr("ticker", "trade_date AS price_date", "close AS price")
-    rows = lookup(lookup(tickers, eligible, ["portfolio_id"]), quotes, ["ticker", "price_date"], "left")
-    return rows.selectExpr(
+    rows = lookup(tickers, eligible, ["portfolio_id"])
+    return lookup(rows, quotes, ["ticker", "price_date"], "left").selectExpr(
         "portfolio_id",
         "ticker",
         "current_shares",

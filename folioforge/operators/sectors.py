@@ -69,10 +69,10 @@ def predict_sectors(returns: DataFrame, known: DataFrame, min_months: int = 24)
         features.join(F.broadcast(centroids), "period")
         .selectExpr("*", "sector_move - if(known_sector = sector, move, 0) AS peer_move")
         .groupBy("ticker", "sector")
-        .agg(F.expr("try_divide(sum(move * peer_move), sqrt(sum(pow(peer_move, 2)))) AS similarity"))
-        .where("similarity IS NOT NULL")
+        .agg(F.expr("try_divide(sum(move * peer_move), sqrt(sum(pow(peer_move, 2)))) AS score"))
+        .where("score IS NOT NULL")
         .groupBy("ticker")
-        .agg(F.expr("min(struct(-similarity, sector)).sector AS nearest_sector"))
+        .agg(F.expr("min(struct(-score, sector)).sector AS nearest_sector"))
     )
     # A ticker that shares no month with any labelled one gets the commonest sector of the others.
     commonest = """array_min(filter(

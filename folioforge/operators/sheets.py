@@ -59,7 +59,8 @@ def split_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select(*PULL, F.posexplode(csv_text.split_records("body")).alias("index", "record"))
         # A file is one value and is split by one task, but its records are shared out from here.
         .hint("rebalance", "portfolio_id", "index")
-        .select(*PULL, F.expr("index + 1L AS row_no"), csv_text.split_cells("record").alias("cells"))
+        .withColumn("cells", csv_text.split_cells("record"))
+        .selectExpr(*PULL, "index + 1L AS row_no", "cells")
     )
     unreadable = pulls.where("body = '' OR NOT well_quoted").selectExpr(
         *PULL, "0L AS n_rows", "if(body = '', 'empty_sheet', 'bad_quoting') AS status"
@@ -147,13 +148,13 @@ def clean_rows(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
 
     Empty shares are null; anything else that is no number sets ``bad_shares``.
     """
-    digits = F.replace("shares_text", F.lit(","))
+    digits = "replace(shares_text, ',')"
     cleaned = {"ticker": normalize("ticker_text"), "shares": parse_number(digits)}
     return (
         computed_once(map_columns(sheet_rows, mappings), cleaned)
         .withColumns(
             {
-                "bad_shares": F.isnull("shares") & (strip(digits) != ""),
+                "bad_shares": F.isnull("shares") & (strip(F.expr(digits)) != ""),
                 "negative_shares": F.expr("ticker <> '' AND shares < 0"),
             }
         )

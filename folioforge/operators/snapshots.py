@@ -169,7 +169,7 @@ def position_changes(archive: DataFrame) -> DataFrame:
 
 
 def position_intervals(archive: DataFrame) -> DataFrame:
-    """Each maximal run of snapshots with the same shares, valid up to but excluding ``valid_to``."""
+    """Each maximal run of snapshots with the same shares; ``valid_to`` is exclusive."""
     in_order = "OVER (PARTITION BY portfolio_id, ticker ORDER BY snapshot_date)"
     return (
         _held_with_neighbours(archive)
@@ -180,5 +180,8 @@ def position_intervals(archive: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"max(if(continues, NULL, snapshot_date)) {in_order} AS valid_from")
         .groupBy("portfolio_id", "ticker", "valid_from")
-        .agg(F.expr("max_by(next_date, snapshot_date) AS valid_to"), F.max("shares").alias("shares"))
+        .agg(
+            F.expr("max_by(next_date, snapshot_date) AS valid_to"),
+            F.expr("max(shares) AS shares"),
+        )
     )

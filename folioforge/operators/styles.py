@@ -8,7 +8,7 @@ of the loadings, which has a fixed number of cells, and the winner is then refin
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from folioforge.operators.least_squares import BETAS
@@ -19,45 +19,56 @@ from folioforge.sources.scratch import materialize
 _CELLS_PER_UNIT = 3
 _OUTERMOST_CELL = 20
 _RESTARTS = 40
-_HISTOGRAM_STEPS = 30
+_MAX_STEPS = 30
 _MIN_IMPROVEMENT = 0.005
 
 
 def style_clusters(betas: DataFrame, k: int = 5) -> DataFrame:
     """Each ticker's ``cluster`` and its ``distance`` from the mean of that cluster's loadings.
 
-    There are fewer than ``k`` clusters only if there are fewer distinct loadings.
+    There are fewer than ``k`` clusters only if there are fewer distinct loadings. Loadings that
+    have overflowed, or whose squares would, have no place and get no row.
     """
-    points = materialize(betas.select("ticker", *BETAS))
-    centres = _starting_centres(points, k)
-    while True:
-        clusters = (
-            points.groupBy(_nearest(centres).alias("cluster"))
-            .agg(
-                F.expr("count(*) AS n"),
-                F.array(*(F.avg(beta) for beta in BETAS)).alias("mean"),
-                F.expr(f"count(*) * ({' + '.join(f'var_pop({beta})' for beta in BETAS)}) AS cost"),
-                F.min(F.array(*BETAS)).alias("lowest"),
-                F.max(F.array(*BETAS)).alias("highest"),
-            )
-            .collect()
-        )
-        clusters.sort(key=lambda cluster: cluster.cluster)
-        centres = centres[[cluster.cluster for cluster in clusters]]
+    in_range = " AND ".join(f"abs({beta}) < 1e100" for beta in BETAS)
+    points = materialize(betas.where(in_range).select("ticker", *BETAS))
+    centres, means = _refine(points, _starting_centres(points, k), k)
+    distance = F.expr(f"sqrt({_squared_distances(means)}[int(cluster)])")
+    return points.withColumn("cluster", _nearest(centres)).withColumn("distance", distance)
+
+
+def _refine(points: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's steps on all points: the final centres, and the means of the points nearest to each.
+
+    While there are fewer than ``k`` clusters, the costliest is split at its two extreme points.
+    """
+    following = centres
+    for _ in range(_MAX_STEPS):
+        clusters = _summaries(points, following)
+        centres = following[[cluster.cluster for cluster in clusters]]
         means = np.array([cluster.mean for cluster in clusters]).reshape(centres.shape)
         divisible = [cluster for cluster in clusters if cluster.lowest != cluster.highest]
         gain = ((means - centres) ** 2).sum(axis=1) @ [cluster.n for cluster in clusters]
         if len(clusters) < k and divisible:
             widest = max(divisible, key=lambda cluster: cluster.cost)
             others = np.delete(means, clusters.index(widest), axis=0)
-            centres = np.vstack([others, widest.lowest, widest.highest])
+            following = np.vstack([others, widest.lowest, widest.highest])
         elif divisible and gain > _MIN_IMPROVEMENT * sum(cluster.cost for cluster in clusters):
-            centres = means
+            following = means
         else:
             break
-    return points.withColumn("cluster", _nearest(centres)).withColumn(
-        "distance", F.expr(f"sqrt({_squared_distances(means)}[int(cluster)])")
+    return centres, means
+
+
+def _summaries(points: DataFrame, centres: np.ndarray) -> list[Row]:
+    """One row for each centre that is nearest to any point, in the order of the centres."""
+    clusters = points.groupBy(_nearest(centres).alias("cluster")).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"array({', '.join(f'avg({beta})' for beta in BETAS)}) AS mean"),
+        F.expr(f"count(*) * ({' + '.join(f'var_pop({beta})' for beta in BETAS)}) AS cost"),
+        F.expr(f"min(array({', '.join(BETAS)})) AS lowest"),
+        F.expr(f"max(array({', '.join(BETAS)})) AS highest"),
     )
+    return sorted(clusters.collect())
 
 
 def _squared_distances(centres: np.ndarray) -> str:
@@ -104,7 +115,7 @@ def _weighted_k_means(
     while len(centres) < k and odds.sum() > 0:
         centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
         odds = weights * squared_distances(centres).min(axis=1)
-    for _ in range(_HISTOGRAM_STEPS):
+    for _ in range(_MAX_STEPS):
         nearest = squared_distances(centres).argmin(axis=1)
         members = (np.unique(nearest)[:, None] == nearest) * weights
         centres, before = members @ points / members.sum(axis=1, keepdims=True), centres

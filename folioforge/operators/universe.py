@@ -56,9 +56,9 @@ def trailing_returns(bars: DataFrame, as_of: date) -> DataFrame:
     """
     starts = {months: f"DATE '{add_months(as_of, -months)}'" for months in TRAILING_MONTHS}
     stretch = " + ".join(f"int(trade_date > {start})" for start in starts.values())
-    priced = prices.priced_bars(prices.through(bars, as_of)).selectExpr("*", f"{stretch} AS stretch")
+    priced = prices.priced_bars(prices.through(bars, as_of))
     return (
-        prices.last_closes(priced, ["ticker", "stretch"])
+        prices.last_closes(priced.withColumn("stretch", F.expr(stretch)), ["ticker", "stretch"])
         .groupBy("ticker")
         .agg(
             F.expr("max(trade_date) AS trade_date"),

@@ -45,7 +45,8 @@ def statistical_factors(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def style_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Five investment styles, clustered from the tickers' market, size and value loadings."""
-    return styles.style_clusters(ticker_models.reliable(Dataset(spark, data_dir, as_of).ticker_fits))
+    fits = Dataset(spark, data_dir, as_of).ticker_fits
+    return styles.style_clusters(ticker_models.reliable(fits))
 
 
 def predict_missing_sectors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

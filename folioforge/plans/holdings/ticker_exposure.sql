@@ -1,5 +1,6 @@
 WITH holders AS (
-    SELECT ticker, portfolio_id, coalesce(sum(shares), 0) AS shares, coalesce(sum(value), 0) AS value
+    SELECT ticker, portfolio_id, coalesce(sum(shares), 0) AS shares,
+           coalesce(sum(value), 0) AS value
     FROM build_holdings GROUP BY ALL
 ), volumes AS (
     SELECT ticker, list_avg(list(volume ORDER BY trade_date DESC)[1:20]) AS mean_volume

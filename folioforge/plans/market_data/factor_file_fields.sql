@@ -4,7 +4,8 @@ WITH fields AS (
            string_split(line_text, ',')[1] AS month_key,
            [trim(cell, $white_space) FOR cell IN string_split(line_text, ',')[2:5]] AS cells,
            [try_cast(cell AS DOUBLE) FOR cell IN cells
-            IF regexp_full_match(cell, $decimal_number) AND isfinite(try_cast(cell AS DOUBLE))] AS numbers
+            IF regexp_full_match(cell, $decimal_number)
+           AND isfinite(try_cast(cell AS DOUBLE))] AS numbers
     FROM factor_lines
 ), faults AS (
     SELECT *, CASE WHEN place <= 4 THEN 'preamble'

@@ -5,11 +5,15 @@ WITH levels AS (
 ), changes AS (
     SELECT this.series_code, this.period, this.level - previous.level AS change
     FROM levels this JOIN levels previous
-      ON this.series_code = previous.series_code AND this.period = previous.period + INTERVAL 1 MONTH
+      ON this.series_code = previous.series_code
+     AND this.period = previous.period + INTERVAL 1 MONTH
 )
 SELECT series_code, count(*) AS n_months,
-       CASE WHEN least(stddev(change), stddev(mkt_rf)) >= 1e-9 THEN corr(change, mkt_rf) END AS corr_mkt,
-       CASE WHEN least(stddev(change), stddev(smb)) >= 1e-9 THEN corr(change, smb) END AS corr_smb,
-       CASE WHEN least(stddev(change), stddev(hml)) >= 1e-9 THEN corr(change, hml) END AS corr_hml
+       CASE WHEN least(stddev(change), stddev(mkt_rf)) >= 1e-9
+            THEN corr(change, mkt_rf) END AS corr_mkt,
+       CASE WHEN least(stddev(change), stddev(smb)) >= 1e-9
+            THEN corr(change, smb) END AS corr_smb,
+       CASE WHEN least(stddev(change), stddev(hml)) >= 1e-9
+            THEN corr(change, hml) END AS corr_hml
 FROM changes JOIN load_factor_file USING (period)
 GROUP BY series_code HAVING count(*) >= 24

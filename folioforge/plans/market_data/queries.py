@@ -60,7 +60,8 @@ def universe_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS
 def watchlist_performance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The latest price and trailing returns of each watched ticker, ranked within its watchlist."""
     data = Dataset(spark, data_dir)
-    return universe.watchlist_performance(data.universe, universe.trailing_returns(data.bars, as_of))
+    trailing = universe.trailing_returns(data.bars, as_of)
+    return universe.watchlist_performance(data.universe, trailing)
 
 
 def publish_clean_tables(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH beta_arguments AS MATERIALIZED (
     SELECT portfolio_id, term, coef, n_obs - 4 AS df,
            sqrt(sum(residual * residual) / df * sum(h * h)) AS std_err,
-           coef / nullif(std_err, 0) AS t_stat, df / (df + t_stat * t_stat) AS x, df / 2 AS a, 0.5 AS b
+           coef / nullif(std_err, 0) AS t_stat,
+           df / (df + t_stat * t_stat) AS x, df / 2 AS a, 0.5 AS b
     FROM portfolio_terms GROUP BY portfolio_id, term, coef, n_obs
 ), estimates AS (
     SELECT * FROM $incomplete_beta JOIN critical_t USING (df)

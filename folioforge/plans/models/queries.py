@@ -10,7 +10,14 @@ from folioforge.functions.dates import return_periods
 from folioforge.functions.mix_objectives import Objective, equal_risk, least_variance
 from folioforge.jobs import end_to_end
 from folioforge.jobs import models as jobs
-from folioforge.operators import allocation, alpha, exposure, model_stability, ticker_models, valuation
+from folioforge.operators import (
+    allocation,
+    alpha,
+    exposure,
+    model_stability,
+    ticker_models,
+    valuation,
+)
 from folioforge.operators import factor_model as model
 from folioforge.operators.least_squares import COEFFICIENTS
 from folioforge.operators.prices import HISTORY_YEARS
@@ -19,7 +26,7 @@ from folioforge.sources.scratch import scratch_folder
 
 
 def regression_input(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The rows that the model fits: portfolio returns less the riskless rate, beside the factors."""
+    """The rows that the model fits: portfolios' excess returns beside the factors."""
     return Dataset(spark, data_dir, as_of).regression_input
 
 
@@ -139,8 +146,10 @@ def risk_parity_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def _model_inputs(spark: SparkSession, data_dir: str, as_of: date) -> jobs.ModelInputs:
-    path = Dataset(spark, data_dir).path
-    return jobs.ModelInputs(path("portfolio_weights"), path("price_bars"), path("factor_lines"), as_of)
+    data = Dataset(spark, data_dir)
+    return jobs.ModelInputs(
+        data.path("portfolio_weights"), data.path("price_bars"), data.path("factor_lines"), as_of
+    )
 
 
 def _optimal_weights(data: Dataset, objective: Objective) -> DataFrame:

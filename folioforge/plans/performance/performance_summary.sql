@@ -9,7 +9,8 @@ WITH compounded AS (
 )
 SELECT portfolio_id, count(*) AS n_months, arg_max(wealth, period) AS growth,
        sqrt(12) * stddev(portfolio_return) AS volatility,
-       CASE WHEN min(excess) < max(excess) THEN sqrt(12) * avg(excess) / stddev(excess) END AS sharpe,
+       CASE WHEN min(excess) < max(excess)
+            THEN sqrt(12) * avg(excess) / stddev(excess) END AS sharpe,
        max(drawdown) AS max_drawdown,
        CASE WHEN max_drawdown > 0 THEN first(period ORDER BY round(drawdown, 9) DESC, period) END
            AS trough_period

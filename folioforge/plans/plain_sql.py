@@ -37,9 +37,10 @@ def _parts(name: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    return re.sub(
-        r"\$(\w+)", lambda match: f"({_CONSTANTS.get(match[1]) or statement(match[1])})", _files()[name]
-    )
+    def pasted(placeholder: re.Match[str]) -> str:
+        return f"({_CONSTANTS.get(placeholder[1]) or statement(placeholder[1])})"
+
+    return re.sub(r"\$(\w+)", pasted, _files()[name])
 
 
 @cache

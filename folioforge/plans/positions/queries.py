@@ -13,7 +13,7 @@ from folioforge.sources.scratch import materialize, scratch_folder
 
 
 def sync_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, validate and store all sheet pulls; give each portfolio's latest accepted positions."""
+    """Clean, validate and store all sheet pulls; give each portfolio's latest positions."""
     data = Dataset(spark, data_dir)
     output = jobs.PositionFolders.under(scratch_folder(spark, "positions"))
     latest = jobs.sync_positions(spark, data.path("sheet_rows"), data.path("portfolios"), output)

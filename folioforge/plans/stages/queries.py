@@ -16,9 +16,8 @@ from folioforge.sources.scratch import scratch_folder
 def scan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable CSV export as text, by row and column."""
     rows, _ = sheets.split_exports(Dataset(spark, data_dir).sheet_exports)
-    return rows.selectExpr("portfolio_id", "row_no", "posexplode(cells) AS (index, cell)").selectExpr(
-        "portfolio_id", "row_no", "index + 1L AS column_no", "cell"
-    )
+    cells = rows.selectExpr("portfolio_id", "row_no", "posexplode(cells) AS (index, cell)")
+    return cells.selectExpr("portfolio_id", "row_no", "index + 1L AS column_no", "cell")
 
 
 def trim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +63,9 @@ def held_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 
 def position_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each current position at its own ticker's quote, before any portfolio is rejected."""
-    priced = Dataset(spark, data_dir, as_of).priced_positions
-    return priced.select("portfolio_id", "row_no", "ticker", "shares", "price_date", "price", "value")
+    return Dataset(spark, data_dir, as_of).priced_positions.select(
+        "portfolio_id", "row_no", "ticker", "shares", "price_date", "price", "value"
+    )
 
 
 def portfolio_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -102,7 +102,8 @@ def weighted_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def complete_periods(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each month in which a mix has any close, and whether all its tickers have a return in it."""
     data = Dataset(spark, data_dir, as_of)
-    return mixes.calendar_months(data.mixes, data.histories).select("portfolio_id", "period", "kept")
+    months = mixes.calendar_months(data.mixes, data.histories)
+    return months.select("portfolio_id", "period", "kept")
 
 
 def _synced(data: Dataset) -> positions.PositionFolders:

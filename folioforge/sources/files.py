@@ -42,8 +42,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     parts = [path]
     for status in file_system.globStatus(location) or ():
         content = file_system.getContentSummary(status.getPath())
-        parts.append(f"{status.getModificationTime()}/{content.getFileCount()}/{content.getLength()}")
-    return " ".join(parts)
+        parts += [status.getModificationTime(), content.getFileCount(), content.getLength()]
+    return " ".join(map(str, parts))
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

@@ -20,6 +20,8 @@ NAMES = [None, "", " Alpha ", 'Say "when"', "a,b", "two\nlines", "cr\r\nlf", "
 SECTORS = [None, "", "Energy", " energy\t", "Metals, Mining", "Health"]
 GOOD_SHARES = ["10", "1,200", " 50.5\xa0", "", "0", "+5", ".5", "5.", "1.2E+03", "-0", ",", None]
 BAD_SHARES = ["ten", "10f", "$5", "(40)", "NaN", "inf", "1e999", "0x1p3", "١٢", "1 2", ".", "-3"]
+BULK_DOWNLOADS = [utc(date(2025, 6, 25)), utc(date(2025, 7, 10))]
+SERIES_DAYS = {"WEEKLY": 7, "MONTHLY": 30, "monthly": 30, "FLAT": 30, "QUARTERLY": 91}
 
 
 def build(seed: int) -> dict[str, list[tuple]]:
@@ -106,8 +108,12 @@ def _snapshots(rng: random.Random, portfolio_id: int) -> list[tuple]:
     rows = []
     for day in sorted(rng.sample(days, rng.randrange(7))):
         held[rng.choice([*TICKERS, *held])] = rng.choice([0.0, 0.1, 100.0, 250.5, -40.0, -900.0])
-        lines = [(_typed(rng, ticker), shares) for ticker, shares in held.items() if rng.random() < 0.9]
-        odd = [(None, 5.0), (" ", -5.0), ("GONE", 1.0), *((t, rng.choice(NOT_FINITE)) for t in held)]
+        lines = [
+            (_typed(rng, ticker), shares) for ticker, shares in held.items() if rng.random() < 0.9
+        ]
+        odd = [
+            (None, 5.0), (" ", -5.0), ("GONE", 1.0), *((t, rng.choice(NOT_FINITE)) for t in held)
+        ]
         lines += rng.choice([[], [], [], lines[:1] * 2, [rng.choice(odd)], [rng.choice(odd)]])
         if rng.random() < 0.08:
             lines = [rng.choice(odd)]
@@ -135,7 +141,11 @@ def _weights(rng: random.Random) -> list[tuple]:
 def _universe(rng: random.Random) -> list[tuple]:
     roles = ["HOLDING", "WATCHLIST", "WATCHLIST", "BENCHMARK", "MAYBE", ""]
     rows = [
-        (portfolio_id, _typed(rng, rng.choice([*TICKERS, "GONE", ""])), _typed(rng, rng.choice(roles)))
+        (
+            portfolio_id,
+            _typed(rng, rng.choice([*TICKERS, "GONE", ""])),
+            _typed(rng, rng.choice(roles)),
+        )
         for portfolio_id in PORTFOLIO_IDS
         for _ in range(rng.randrange(14))
     ]
@@ -164,7 +174,7 @@ def _bars(rng: random.Random, ticker: str) -> list[tuple]:
         fetched_at = utc(day, 23, 59) + timedelta(minutes=rng.choice([0] * 20 + [1, 5_000, -3_000]))
         volume = {"T8": None, "T9": 0}.get(ticker, rng.choice([None, 10, 2**62]))
         rows += [bar(ticker, day, quoted, fetched_at, volume)] * rng.choice([1, 1, 1, 2])
-        for later in [utc(day + timedelta(days=2), 1), utc(date(2025, 6, 25)), utc(date(2025, 7, 10))]:
+        for later in [utc(day + timedelta(days=2), 1), *BULK_DOWNLOADS]:
             if rng.random() < 0.03:
                 revised = rng.choice([*NOT_FINITE, quoted, round(close, 2) * 1.01, close * 1.2])
                 rows.append(bar(ticker, day, revised, later, volume))
@@ -173,19 +183,23 @@ def _bars(rng: random.Random, ticker: str) -> list[tuple]:
 
 def _factor_lines(rng: random.Random) -> list[tuple]:
     def line(key: str) -> str:
-        return ",".join([key, *(f"{rng.choice(PADDING[:7])}{rng.gauss(0, 3):.2f}" for _ in range(4))])
+        return ",".join(
+            [key, *(f"{rng.choice(PADDING[:7])}{rng.gauss(0, 3):.2f}" for _ in range(4))]
+        )
 
     months = [f"{add_months(date(2019, 11, 1), step):%Y%m}" for step in range(68)]
     lines = ["Made-up factors, in percent", line("199913"), line("199901"), ",Mkt-RF,SMB,HML,RF"]
     lines += [line(month) for month in months if month not in ("202104", "202105", "202307")]
     lines += [line(" 202104"), "202105,1,1.20d,1,1", "202307,1,1,1", line("202201") + ",extra"]
-    lines += ["202202,1,,1,1", "201901,-99.99,+1e1,.5,5.", "", line("  2024"), line("2021066"), "End"]
+    lines += [
+        "202202,1,,1,1", "201901,-99.99,+1e1,.5,5.", "", line("  2024"), line("2021066"), "End"
+    ]
     return [(5 * index - 7, text) for index, text in enumerate(lines)]
 
 
 def _macro(rng: random.Random) -> list[tuple]:
     rows = []
-    for code, step in {"WEEKLY": 7, "MONTHLY": 30, "monthly": 30, "FLAT": 30, "QUARTERLY": 91}.items():
+    for code, step in SERIES_DAYS.items():
         for offset in range(0, 2300, step):
             day = date(2019, 3, 1) + timedelta(days=offset)
             for delay in rng.sample([-2, 5, 40, 400], rng.randint(1, 2)):

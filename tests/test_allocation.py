@@ -75,8 +75,12 @@ def test_optimal_mixes_on_odd_rows(spark, awkward_dir, query, conditions):
 def test_badly_conditioned_mixes_are_solved(frame, objective, conditions):
     rng, model, tickers = _random_model(seed=1, n_tickers=400)
     sizes = [1, 2, 400, *rng.integers(2, 40, 1_000).tolist()]
-    mixes = [(id_, str(t), n) for id_, n in enumerate(sizes) for t in rng.choice(400, n, replace=False)]
-    result = allocation.optimal_weights(frame(MIXES, mixes), frame(MODEL, tickers), objective).toPandas()
+    mixes = [
+        (id_, str(t), n) for id_, n in enumerate(sizes) for t in rng.choice(400, n, replace=False)
+    ]
+    result = allocation.optimal_weights(
+        frame(MIXES, mixes), frame(MODEL, tickers), objective
+    ).toPandas()
     assert len(result) == len(mixes)
     for _, mix in result.groupby("portfolio_id"):
         own = model[mix.ticker.astype(int)]

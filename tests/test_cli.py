@@ -35,7 +35,9 @@ def test_sync_value_and_fit_recover_planted_loadings(spark, run, tmp_path, capsy
         lines.append(f"{day:%Y%m}, {market}, {size}, {value}, 0.30")
         bars += [bar("AAA", day, close), bar("NA", day, close / 4)]
     (tmp_path / "factors.csv").write_text("\n".join(lines))
-    (tmp_path / "sheet.csv").write_text('Company, Symbol ,Qty\nAlpha,aaa,"1,000"\nNa Inc,NA,"1,000"\n')
+    (tmp_path / "sheet.csv").write_text(
+        'Company, Symbol ,Qty\nAlpha,aaa,"1,000"\nNa Inc,NA,"1,000"\n'
+    )
     bars_path = write_table(tmp_path / "bars.parquet", schemas.PRICE_BARS, bars)
 
     run("sync-csv", "--strict", exports=tmp_path / "sheet.csv", mappings=MAPPING)

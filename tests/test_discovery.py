@@ -35,7 +35,8 @@ def _return_rows(series):
 def market(frame):
     """Returns with planted twins and copies, and their vectors; two more tickers do not qualify."""
     rng = np.random.default_rng(1)
-    base = rng.normal(0, 0.05, (300, 60)) + rng.uniform(0.5, 1.5, (300, 1)) * rng.normal(0, 0.04, 60)
+    common = rng.uniform(0.5, 1.5, (300, 1)) * rng.normal(0, 0.04, 60)
+    base = common + rng.normal(0, 0.05, (300, 60))
     twins = 2 * base[:200] + 0.01 + rng.normal(0, 0.04, (200, 60))
     series = np.vstack([base, twins, base[[7] * 5], -base[:5]])
     unusable = [("FLAT", period, 0.1) for period in PERIODS]
@@ -54,13 +55,17 @@ def test_crowds_of_copies_and_near_copies_are_searched_exactly(frame, tmp_path):
             own = rng.sample(["A", "B", *(f"R{n}" for n in range(25))], 2)
             mix = {"FUND": share, own[0]: (1 - share) * 0.7, own[1]: (1 - share) * 0.3}
         rows += [(portfolio_id, *holding) for holding in mix.items()]
-    rows += [(200 + shift, f"W{n + shift}", 1 / 2000) for shift in (0, 400, 401) for n in range(2000)]
+    rows += [
+        (200 + shift, f"W{n + shift}", 1 / 2000) for shift in (0, 400, 401) for n in range(2000)
+    ]
     folder = write_dataset(tmp_path, portfolio_weights=rows)
     weights = frame(schemas.PORTFOLIO_WEIGHTS, rows)
 
     pairs = overlap.overlapping_pairs(weights, 0.8, tile_size=4).drop("n_either")
     assert_same_table(pairs, run_sql("portfolio_overlap", folder))
-    assert_same_table(overlap.families(weights, 0.8, tile_size=4), run_sql("portfolio_families", folder))
+    assert_same_table(
+        overlap.families(weights, 0.8, tile_size=4), run_sql("portfolio_families", folder)
+    )
 
 
 def test_components_of_a_long_chain_and_a_star_across_many_batches(frame, configure):
@@ -103,12 +108,15 @@ def test_principal_components_agree_with_a_singular_value_decomposition(market):
 
 def test_comovement_queries_on_sample_data(spark, sample_dir):
     monthly = run_sql("one_month_returns", sample_dir).to_pandas()
-    matrix = monthly.pivot(index="period", columns="ticker", values="asset_return").dropna(axis=1).corr()
+    wide = monthly.pivot(index="period", columns="ticker", values="asset_return")
+    matrix = wide.dropna(axis=1).corr()
     found = QUERIES["approx_correlated_tickers"](spark, sample_dir).collect()
     assert {row[:2] for row in found} == {
         pair for pair in combinations(sorted(matrix), 2) if matrix.loc[pair] >= 0.95
     }
-    shares = {row.variance_share for row in QUERIES["statistical_factors"](spark, sample_dir).collect()}
+    shares = {
+        row.variance_share for row in QUERIES["statistical_factors"](spark, sample_dir).collect()
+    }
     assert sorted(shares) == pytest.approx(np.linalg.eigvalsh(matrix)[-3:] / len(matrix))
 
 
@@ -142,7 +150,9 @@ def test_style_clusters_on_sample_data(spark, sample_dir):
 
 def test_style_clusters_cope_with_heavy_tails_and_copies(frame):
     points = np.random.default_rng(4).standard_t(1.5, (400, 3))
-    rows = [(str(i), *point) for i, point in enumerate(np.vstack([points, points[[0] * 200]]).tolist())]
+    rows = [
+        (str(i), *point) for i, point in enumerate(np.vstack([points, points[[0] * 200]]).tolist())
+    ]
     _assert_good_clusters(styles.style_clusters(frame(POINTS, rows)).toPandas())
 
 
@@ -181,7 +191,13 @@ def test_a_tickers_own_label_never_informs_its_prediction(frame):
 
 
 def test_the_known_sector_is_the_one_most_portfolios_give(frame):
-    labels = [(1, " a", "tech"), (1, "A", "TECH"), (1, "A", "Tech"), (2, "A", "oil\t"), (3, "a", "Oil")]
-    labels += [(1, "B", "Z"), (2, "B", "Y"), (3, "B", " "), (4, "B", ""), (1, "C", None), (1, "", "X")]
-    known = sectors.known_sectors(frame("portfolio_id bigint, ticker string, sector string", labels))
+    labels = [
+        (1, " a", "tech"), (1, "A", "TECH"), (1, "A", "Tech"), (2, "A", "oil\t"), (3, "a", "Oil")
+    ]
+    labels += [
+        (1, "B", "Z"), (2, "B", "Y"), (3, "B", " "), (4, "B", ""), (1, "C", None), (1, "", "X")
+    ]
+    known = sectors.known_sectors(
+        frame("portfolio_id bigint, ticker string, sector string", labels)
+    )
     assert dict(known.collect()) == {"A": "OIL", "B": "Y"}

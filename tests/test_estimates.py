@@ -27,7 +27,8 @@ def _assert_quantiles(row, values):
 
 
 def test_return_quantiles_on_odd_rows(spark, awkward_dir):
-    daily = run_sql("daily_returns_volatility", awkward_dir).to_pandas().dropna(subset="daily_return")
+    daily = run_sql("daily_returns_volatility", awkward_dir).to_pandas()
+    daily = daily.dropna(subset="daily_return")
     months = daily.groupby(daily.trade_date.map(lambda day: day.replace(day=1))).daily_return
     result = QUERIES["approx_return_quantiles"](spark, awkward_dir).collect()
     assert len(result) == len(months)
@@ -39,7 +40,9 @@ def test_return_quantiles_keep_their_bound_when_sketches_merge(spark):
     returns = spark.range(0, 400_000, 1, 16).selectExpr(
         "DATE '2025-01-02' AS trade_date", "if(id % 3 = 0, 0, tan(id) + id / 1e5) AS daily_return"
     )
-    _assert_quantiles(price_quality.return_quantiles(returns).first(), returns.toArrow()["daily_return"])
+    _assert_quantiles(
+        price_quality.return_quantiles(returns).first(), returns.toArrow()["daily_return"]
+    )
 
 
 def test_holder_counts_on_odd_rows(spark, awkward_dir):
@@ -65,7 +68,9 @@ def test_holder_counts_of_a_crowded_ticker(spark):
         "'FUND' AS ticker",
         "1d AS shares",
     )
-    counts = [count for row in sorted(snapshots.holder_counts(archive).collect()) for count in row[2:]]
+    counts = [
+        count for row in sorted(snapshots.holder_counts(archive).collect()) for count in row[2:]
+    ]
     assert counts == pytest.approx([60_000, 60_000, 90_000, 100_000], rel=0.03)
 
 
@@ -90,7 +95,9 @@ def test_money_weighted_returns_on_odd_rows(spark, awkward_dir):
     for row in result:
         first, last = lives[row.portfolio_id].iloc[0], lives[row.portfolio_id].iloc[-1]
         assert row.start_date == first.trade_date
-        assert (row.start_value, row.end_value) == pytest.approx((first.total_value, last.total_value))
+        assert (row.start_value, row.end_value) == pytest.approx(
+            (first.total_value, last.total_value)
+        )
         flows = [(first.trade_date, first.total_value), (last.trade_date, -last.total_value)]
         flows += [
             (change["snapshot_date"], change["amount"] or 0)
@@ -103,7 +110,9 @@ def test_money_weighted_returns_on_odd_rows(spark, awkward_dir):
         has_root = (amounts @ 0.01**years) * (amounts @ 11**years) < 0
         assert has_root == (row.annual_rate is not None)
         if has_root:
-            below, above = (amounts @ (1 + row.annual_rate + step) ** years for step in (-1e-7, 1e-7))
+            below, above = (
+                amounts @ (1 + row.annual_rate + step) ** years for step in (-1e-7, 1e-7)
+            )
             assert below * above <= 0
 
 

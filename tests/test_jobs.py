@@ -84,7 +84,9 @@ def test_valuation_refuses_stored_shares_that_are_no_numbers(spark, tmp_path):
         holdings.build_holdings(*arguments, strict=True)
     assert not (tmp_path / "out").exists()
 
-    assert holdings.build_holdings(*arguments).collect() == [(1, 1, TUESDAY, "A", 2, MONDAY, 5, 10, 1)]
+    assert holdings.build_holdings(*arguments).collect() == [
+        (1, 1, TUESDAY, "A", 2, MONDAY, 5, 10, 1)
+    ]
     rejected = f"{tmp_path}/out/{holdings.REJECTED_PORTFOLIOS}"
     assert read_csv(spark, rejected, schemas.VALUATION_VIOLATIONS).collect() == [
         (2, TUESDAY, "", "bad_shares", MONDAY)
@@ -95,7 +97,9 @@ def test_a_backfill_of_some_dates_replaces_exactly_those(spark, tmp_path):
     bars = write_table(tmp_path / "bars.parquet", schemas.PRICE_BARS, [bar("A", MONDAY, 1.0)])
 
     def backfill(shares, *date_range):
-        rows = [(1, day, 1, "A", n, None, None) for day, n in zip((MONDAY, TUESDAY, WEDNESDAY), shares)]
+        rows = [
+            (1, day, 1, "A", n, None, None) for day, n in zip((MONDAY, TUESDAY, WEDNESDAY), shares)
+        ]
         archive = write_table(tmp_path / "archive.parquet", schemas.POSITION_SNAPSHOTS, rows)
         holdings.backfill_holdings(spark, archive, bars, str(tmp_path), *date_range)
 
@@ -103,16 +107,22 @@ def test_a_backfill_of_some_dates_replaces_exactly_those(spark, tmp_path):
     backfill([10, 0, 30], TUESDAY, WEDNESDAY)
     history = outputs.holdings_history(spark, f"{tmp_path}/{holdings.HOLDINGS_HISTORY}").read()
     assert sorted(history.select("as_of", "value").collect()) == [(MONDAY, 1), (WEDNESDAY, 30)]
-    rejected = read_csv(spark, f"{tmp_path}/{holdings.REJECTED_SNAPSHOTS}", schemas.VALUATION_VIOLATIONS)
+    rejected = read_csv(
+        spark, f"{tmp_path}/{holdings.REJECTED_SNAPSHOTS}", schemas.VALUATION_VIOLATIONS
+    )
     assert rejected.select("as_of", "rule").collect() == [(TUESDAY, "non_positive_total")]
 
 
 def test_the_universe_is_read_from_csv_and_unknown_roles_are_quarantined(spark, tmp_path):
     path = tmp_path / "universe.csv"
-    path.write_text("role,ticker\n holding ,na\nHOLDING,NA\nWatch,B\n,C\nBENCHMARK,\nWATCHLIST,007\n")
+    path.write_text(
+        "role,ticker\n holding ,na\nHOLDING,NA\nWatch,B\n,C\nBENCHMARK,\nWATCHLIST,007\n"
+    )
     universe = clean_tables.write_universe(spark, str(path), str(tmp_path))
     assert sorted(universe.collect()) == [(0, "007", "WATCHLIST"), (0, "NA", "HOLDING")]
-    quarantine = read_csv(spark, f"{tmp_path}/{clean_tables.UNIVERSE_QUARANTINE}", schemas.UNIVERSE_ROWS)
+    quarantine = read_csv(
+        spark, f"{tmp_path}/{clean_tables.UNIVERSE_QUARANTINE}", schemas.UNIVERSE_ROWS
+    )
     assert sorted(quarantine.collect()) == [(0, "B", "Watch"), (0, "C", None)]
 
 
@@ -132,7 +142,9 @@ def test_a_price_merge_resumes_with_all_its_changes(spark, awkward_dir, tmp_path
 
 def test_a_refresh_leaves_the_fits_of_a_full_run(spark, awkward_dir, tmp_path):
     path, store = Dataset(spark, awkward_dir).path, str(tmp_path)
-    source = models.ModelInputs(path("portfolio_weights"), path("price_bars"), path("factor_lines"), AS_OF)
+    source = models.ModelInputs(
+        path("portfolio_weights"), path("price_bars"), path("factor_lines"), AS_OF
+    )
     models.store_fits(spark, source, store, fetched_before=date(2025, 7, 10))
     assert models.refresh_fits(spark, source, store).count() > 0
     table = models.stored_coefficients(spark, store)
@@ -175,7 +187,9 @@ def test_stages_start_afresh_when_the_input_changes(spark, tmp_path):
     stages = {"one": lambda: ran.append(1), "two": lambda: ran.append(2)}
 
     def run():
-        run_stages(spark, str(tmp_path / "progress"), default_run_id(spark, [str(source.parent)]), stages)
+        run_stages(
+            spark, str(tmp_path / "progress"), default_run_id(spark, [str(source.parent)]), stages
+        )
 
     source.parent.mkdir()
     source.write_text("x")

@@ -17,7 +17,8 @@ from folioforge.operators.least_squares import COEFFICIENTS, TERMS
 from folioforge.plans.catalog import QUERIES
 from tests.compare import run_sql
 
-ROWS = "portfolio_id bigint, period date, mkt_rf double, smb double, hml double, excess_return double"
+ROWS = """portfolio_id bigint, period date, mkt_rf double, smb double, hml double,
+    excess_return double"""
 
 ORTHOGONAL = np.array(
     [
@@ -69,9 +70,11 @@ def test_an_orthogonal_design_gives_the_figures_worked_by_hand(rows):
         assert terms[term][4:] == pytest.approx((coef, error, t, p, *interval), rel=1e-5)
 
     fit = factor_model.fit_statistics(fits).drop("portfolio_id", "f_p_value").first()
-    assert tuple(fit) == pytest.approx((8, 3, 4, 0.998363, 0.997136, 813.333333, 43.910534, -79.821068, -79.503302))
-    tests = factor_model.diagnostics(fits).drop("portfolio_id", "omnibus", "omnibus_p_value").first()
-    assert tuple(tests) == pytest.approx((2.5, 0, 1, 1.333333, 0.513417, 100), abs=1e-6)
+    assert tuple(fit) == pytest.approx(
+        (8, 3, 4, 0.998363, 0.997136, 813.333333, 43.910534, -79.821068, -79.503302)
+    )
+    tests = factor_model.diagnostics(fits).drop("portfolio_id", "omnibus", "omnibus_p_value")
+    assert tuple(tests.first()) == pytest.approx((2.5, 0, 1, 1.333333, 0.513417, 100), abs=1e-6)
 
 
 def test_degenerate_portfolios_get_a_status_and_fail_nothing(rows):
@@ -98,7 +101,9 @@ def test_inference_agrees_with_mllib(rows):
     ours = {row.term: row for row in factor_model.coefficients(factor_model.fit(sample)).collect()}
     ordered = [ours[term] for term in (*FACTORS, "const")]
     assert [row.coef for row in ordered] == pytest.approx([*model.coefficients, model.intercept])
-    assert [row.std_err for row in ordered] == pytest.approx(model.summary.coefficientStandardErrors)
+    assert [row.std_err for row in ordered] == pytest.approx(
+        model.summary.coefficientStandardErrors
+    )
     assert [row.p_value for row in ordered] == pytest.approx(model.summary.pValues)
 
 
@@ -147,7 +152,9 @@ def test_diagnostics_agree_with_numpy(spark, awkward_dir):
 
 
 def test_the_omnibus_test_needs_eight_months(rows):
-    tests = factor_model.diagnostics(factor_model.fit(rows(ORTHOGONAL[:5], ORTHOGONAL[:7], ORTHOGONAL)))
+    tests = factor_model.diagnostics(
+        factor_model.fit(rows(ORTHOGONAL[:5], ORTHOGONAL[:7], ORTHOGONAL))
+    )
     assert [row.omnibus is None for row in sorted(tests.collect())] == [True, True, False]
 
 
@@ -180,7 +187,9 @@ def _assert_huber_minimum(row, x, y):
 
 def test_robust_betas_minimise_the_huber_loss_under_wild_noise(rows):
     rng = np.random.default_rng(3)
-    samples = [_sample(rng, n, 0.01 * rng.standard_cauchy(n) ** 3) for n in rng.integers(24, 61, 300)]
+    samples = [
+        _sample(rng, n, 0.01 * rng.standard_cauchy(n) ** 3) for n in rng.integers(24, 61, 300)
+    ]
     fits = factor_model.fit(rows(*samples, _sample(rng, 30, 0.0)))
     result = ticker_models.robust_betas(fits.withColumnRenamed("portfolio_id", "ticker")).collect()
     assert len(result) == len(samples)

@@ -70,7 +70,9 @@ def test_only_good_monthly_lines_of_the_factor_file_survive(spark, tmp_path, end
     path.write_text(FACTOR_FILE, newline=ending)
     lines = inputs.read_factor_lines(spark, str(path))
     assert lines.count() == 12
-    assert factors.monthly_factors(lines).collect() == [(date(2024, 1, 1), 0.015, -0.0025, 0.0075, 0.004)]
+    assert factors.monthly_factors(lines).collect() == [
+        (date(2024, 1, 1), 0.015, -0.0025, 0.0075, 0.004)
+    ]
 
 
 @pytest.mark.parametrize("line", ["202413,1,1,1,1", "202400,bad", "000001,1,1,1,1"])

@@ -36,7 +36,9 @@ def test_the_model_reads_only_its_window_and_columns_and_stays_in_the_jvm(spark,
 
 
 @pytest.mark.parametrize("name", ["top_holdings", "stored_position_violations"])
-def test_windows_over_unbounded_groups_are_trimmed_before_the_shuffle(spark, sample_dir, plan, name):
+def test_windows_over_unbounded_groups_are_trimmed_before_the_shuffle(
+    spark, sample_dir, plan, name
+):
     lines = plan(QUERIES[name](spark, sample_dir)).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
 

@@ -37,7 +37,9 @@ def _split(frame, texts):
 
 
 def test_a_pull_is_cleaned_but_names_stay_as_typed(frame):
-    typed = [[" aaa ", "1,200", "Alpha"], ["\tbbb", " 50.5 ", " Beta "], [], ["ccc", "0"], ["na", ""]]
+    typed = [
+        [" aaa ", "1,200", "Alpha"], ["\tbbb", " 50.5 ", " Beta "], [], ["ccc", "0"], ["na", ""]
+    ]
     rows = _clean(frame, pull(1, utc(DAY, 23), HEADER, *typed))
     positions = sheets.latest_positions(rows, sheets.pull_status(rows)).orderBy("row_no")
     assert positions.select("as_of", "ticker", "shares", "name", "sector").collect() == [

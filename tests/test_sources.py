@@ -31,7 +31,9 @@ def table(spark, frame, tmp_path):
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@example(texts=[None, "", "NA", "null", " a ", "\ta\r\nb\r", '"', '""', "\\", '\\"', "#", "\0", "工業"])
+@example(
+    texts=[None, "", "NA", "null", " a ", "\ta\r\nb\r", '"', '""', "\\", '\\"', "#", "\0", "工業"]
+)
 @given(texts=st.lists(st.none() | st.text(',"\r\n\\ \t#aé\ufeff', max_size=6), min_size=100))
 def test_any_text_survives_csv(spark, frame, tmp_path_factory, texts):
     schema = "id bigint, first string, number double, last string"

@@ -16,7 +16,7 @@ from tests.tables import bar, pull, utc, write_table
 
 MONDAY, TUESDAY = date(2025, 6, 23), date(2025, 6, 24)
 
-# Each stream's input table, how it starts given a feed, an output and a data folder, and its reader.
+# Each stream's input table, its start from a feed, an output and a data folder, and its reader.
 STREAMS = {
     "stream_prices_daily": (
         "price_bars",
@@ -83,7 +83,9 @@ def test_a_late_row_spoils_its_pull_and_the_previous_one_stands_again(spark, tmp
         write_table(tmp_path / "inbox" / file_name, schemas.SHEET_ROWS, rows)
         feed = Feed(str(tmp_path / "inbox"))
         positions.start_positions(spark, feed, mappings, str(tmp_path)).awaitTermination()
-        return sorted(row.ticker for row in positions.read_positions(spark, str(tmp_path)).collect())
+        return sorted(
+            row.ticker for row in positions.read_positions(spark, str(tmp_path)).collect()
+        )
 
     newer = pull(1, utc(TUESDAY), header, ["NEW", "1"], ["new", "1"])
     only = pull(2, utc(TUESDAY), header, ["ONLY", "1"], ["X", "ten"])
@@ -99,7 +101,9 @@ def test_an_alert_is_withdrawn_when_the_close_comes_back(spark, tmp_path):
         write_table(tmp_path / "inbox" / file_name, schemas.PRICE_BARS, bars)
         feed = Feed(str(tmp_path / "inbox"))
         feed_monitor.start_revision_alerts(spark, feed, str(tmp_path)).awaitTermination()
-        return [row[2:4] for row in feed_monitor.read_revision_alerts(spark, str(tmp_path)).collect()]
+        return [
+            row[2:4] for row in feed_monitor.read_revision_alerts(spark, str(tmp_path)).collect()
+        ]
 
     revised = [bar("A", MONDAY, 100.0), bar("A", MONDAY, 105.0, utc(TUESDAY, 1))]
     assert deliver("1.parquet", revised) == [(100.0, 105.0)]
