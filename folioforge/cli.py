@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import clean_tables, end_to_end, holdings, models, positions
 from folioforge.operators.exposure import top_holdings
+from folioforge.operators.factors import FILE_COLUMNS
 from folioforge.operators.prices import HISTORY_YEARS
 from folioforge.operators.sheets import ColumnMapping
 from folioforge.operators.validation import ValidationError
@@ -74,11 +75,19 @@ _OPTIONS = {
     "last-day": _day("last snapshot date to value", date.max),
     "fetched-since": _day("ignore bars downloaded before this UTC day"),
     "years": {"type": int, "default": HISTORY_YEARS, "help": "years of history to fit on"},
+    "factor-columns": {
+        "nargs": "+",
+        "default": FILE_COLUMNS,
+        "metavar": "NAME",
+        "help": "the values on a line of the factor file; by default " + " ".join(FILE_COLUMNS),
+    },
     "run-id": {"help": "repeat it to resume a run; by default, unchanged inputs resume it"},
     "strict": {"action": "store_true", "help": "fail on any invalid portfolio, before writing"},
     "interval": {"help": "keep polling at this interval, such as '1 minute', instead of stopping"},
 }
 
+_MODEL_OPTIONS = ("weights", "bars", "factors", "output", "as-of", "years", "factor-columns")
+
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -140,20 +149,20 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@_command("weights", "bars", "factors", "output", "as-of", "years", "strict")
+@_command(*_MODEL_OPTIONS, "strict")
 def fit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the three-factor model and write its coefficients, fit statistics and diagnostics."""
     return models.fit_factor_model(spark, _model_inputs(args), args.strict).write(args.output)
 
 
-@_command("weights", "bars", "factors", "output", "as-of", "years")
+@_command(*_MODEL_OPTIONS)
 def store_fits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the three-factor model into a store that refresh-fits can update."""
     models.store_fits(spark, _model_inputs(args), args.output)
     return models.stored_coefficients(spark, args.output).read()
 
 
-@_command("weights", "bars", "factors", "output", "as-of", "years", "run-id")
+@_command(*_MODEL_OPTIONS, "run-id")
 def refresh_fits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refit the stored portfolios whose prices were corrected."""
     return models.refresh_fits(spark, _model_inputs(args), args.output, args.run_id)
@@ -234,7 +243,9 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _model_inputs(args: Namespace) -> models.ModelInputs:
-    return models.ModelInputs(args.weights, args.bars, args.factors, args.as_of, args.years)
+    return models.ModelInputs(
+        args.weights, args.bars, args.factors, args.as_of, args.years, tuple(args.factor_columns)
+    )
 
 
 def _bars(args: Namespace) -> Feed:

@@ -50,7 +50,7 @@ def build_holdings(
     priced = materialize(priced.drop("name", "sector"))
     rejected = valuation.violations(priced)
     if strict:
-        enforce(rejected, "positions")
+        enforce("positions", priced, rejected)
     holdings = valuation.holdings(priced).select(*schemas.columns(schemas.HOLDINGS))
     side_by_side(
         spark,

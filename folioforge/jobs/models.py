@@ -31,6 +31,7 @@ class ModelInputs:
     factors_path: str
     as_of: date
     years: int = HISTORY_YEARS
+    factor_columns: tuple[str, ...] = factors.FILE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def fit_factor_model(spark: SparkSession, source: ModelInputs, strict: bool = Fa
     """Fit every portfolio whose weights sum to 1; with ``strict``, any other is an error."""
     weights = inputs.read_weights(spark, source.weights_path)
     if strict:
-        enforce(mixes.weight_sums(weights).where("NOT passed"), "weights")
+        enforce("weights", weights, mixes.weight_sums(weights).where("NOT passed"))
     return _fit(weights, _monthly_closes(spark, source), source)
 
 
@@ -141,5 +142,6 @@ def _monthly_closes(
 
 def _fit(weights: DataFrame, monthly_closes: DataFrame, source: ModelInputs) -> FactorModel:
     lines = inputs.read_factor_lines(weights.sparkSession, source.factors_path)
-    rows = factor_model.regression_input(weights, monthly_closes, factors.monthly_factors(lines))
+    monthly_factors = factors.monthly_factors(lines, source.factor_columns)
+    rows = factor_model.regression_input(weights, monthly_closes, monthly_factors)
     return FactorModel(factor_model.fit(rows), weights)

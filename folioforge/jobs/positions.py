@@ -107,7 +107,7 @@ def _store(rows: DataFrame, status: DataFrame, output: PositionFolders, strict:
     status = materialize(status)
     rejected = status.where("status <> 'ok'")
     if strict:
-        enforce(rejected, "sheets")
+        enforce("sheets", status, rejected)
     # The history goes first: the latest copy can always be rebuilt from it.
     history, _ = side_by_side(
         rows.sparkSession,

@@ -6,6 +6,8 @@ annual figures and a footer, which are told apart by their first field alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ FILE_COLUMNS = (*FACTORS, "rf")
 PREAMBLE_LINES = 4
 
 
-def read_lines(lines: DataFrame) -> DataFrame:
+def read_lines(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataFrame:
     """Each line's ``key``, ``period`` and percent values, and its ``fault`` if it is unusable."""
     preamble_end = lines.orderBy("line_no").limit(PREAMBLE_LINES).selectExpr("max(line_no)")
     fields = lines.withColumn("preamble_end", preamble_end.scalar()).selectExpr(
@@ -27,7 +29,7 @@ def read_lines(lines: DataFrame) -> DataFrame:
     parsed = {
         "key": "fields[0]",
         "month": r"try_cast(regexp_extract(fields[0], r'\A[0-9]{6}\z', 0) AS int)",
-        **{name: parse_number(f"get(fields, {i})") for i, name in enumerate(FILE_COLUMNS, 1)},
+        **{name: parse_number(f"get(fields, {i})") for i, name in enumerate(columns, 1)},
     }
     return (
         computed_once(fields, parsed)
@@ -44,14 +46,15 @@ def read_lines(lines: DataFrame) -> DataFrame:
             f"""CASE WHEN in_preamble THEN 'preamble'
                      WHEN month IS NULL THEN 'not_monthly'
                      WHEN period IS NULL THEN 'bad_month'
-                     WHEN {" + ".join(FILE_COLUMNS)} IS NULL THEN 'bad_value' END AS fault""",
+                     WHEN {" + ".join(columns)} IS NULL THEN 'bad_value' END AS fault""",
         )
     )
 
 
-def monthly_factors(lines: DataFrame) -> DataFrame:
+def monthly_factors(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataFrame:
     """One row per month with the factors and the riskless rate as fractions.
 
+    ``columns`` names the values of a file that has them in another order or has more of them.
     The last good line of a month wins, and an impossible month fails whatever uses the result.
     Six-digit keys allow fewer than 120,000 rows, so the result is always safe to broadcast.
     """
@@ -59,8 +62,8 @@ def monthly_factors(lines: DataFrame) -> DataFrame:
         THEN raise_error(concat('Impossible month ', key, ' on line ', line_no, ' of the factors'))
         ELSE period END AS period""")
     return (
-        read_lines(lines)
-        .where("coalesce(fault, 'bad_month') = 'bad_month'")
+        read_lines(lines, columns)
+        .where("fault IS NULL OR fault = 'bad_month'")
         .groupBy(period)
         .agg(*(F.expr(f"max_by({name}, line_no) / 100 AS {name}") for name in FILE_COLUMNS))
     )

@@ -18,8 +18,10 @@ class ValidationError(ValueError):
     """Input broke a rule in a run that was asked to be strict."""
 
 
-def enforce(violations: DataFrame, subject: str) -> None:
-    """Raise ``ValidationError`` if there are any violations, quoting a few."""
+def enforce(subject: str, checked: DataFrame, violations: DataFrame) -> None:
+    """Raise ``ValidationError`` if there is nothing to check or any violation, quoting a few."""
+    if checked.isEmpty():
+        raise ValidationError(f"There are no {subject}.")
     sample = violations.take(_QUOTED_VIOLATIONS)
     if sample:
         quoted = "\n".join(f"  {row.asDict()}" for row in sample)

@@ -31,6 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_csv_as_text(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """Read files by the names in their header, inferring no types."""
     rows = _reader(spark).csv(path)
+    rows = rows.toDF(*(name.removeprefix("\ufeff").strip() for name in rows.columns))
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}; it has {rows.columns}.")

@@ -56,11 +56,14 @@ def test_sync_value_and_fit_recover_planted_loadings(spark, run, tmp_path, capsy
         assert spark.read.parquet(str(tmp_path / table)).count() == 1
 
 
-def test_a_strict_run_exits_with_the_reason(run, tmp_path, capsys):
-    (tmp_path / "sheet.csv").write_text("Symbol,Qty\nAAA,1\n")
+@pytest.mark.parametrize(
+    ("sheet", "reason"), [("Symbol,Qty\nAAA,1\n", "bad_columns"), ("", "no sheets")]
+)
+def test_a_strict_run_exits_with_the_reason(run, tmp_path, capsys, sheet, reason):
+    (tmp_path / "sheet.csv").write_text(sheet)
     with pytest.raises(SystemExit, match="1"):
         run("sync-csv", "--strict", exports=tmp_path / "sheet.csv", mappings=MAPPING)
-    assert "bad_columns" in capsys.readouterr().err
+    assert reason in capsys.readouterr().err
 
 
 def test_a_ready_made_query_runs_at_the_given_date(spark, run, awkward_dir, tmp_path):

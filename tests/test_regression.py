@@ -123,32 +123,25 @@ def _omnibus(n, skew, kurtosis):
     return skew_score**2 + (1 - 2 / (9 * a) - root) ** 2 / (2 / (9 * a))
 
 
-def test_diagnostics_agree_with_numpy(spark, awkward_dir):
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+def test_diagnostics_agree_with_numpy(spark, request, data):
     # The paper's own example, of 62 cholesterol values, vouches for the formula above.
     assert _omnibus(62, 1.0235, 4.5774) == pytest.approx(14.75, abs=0.01)
-    samples = run_sql("regression_input", awkward_dir).to_pandas().sort_values("period")
-    result = QUERIES["factor_model_diagnostics"](spark, awkward_dir).collect()
-    assert len(result) == run_sql("factor_model_fit", awkward_dir).num_rows
+    folder = request.getfixturevalue(data)
+    samples = run_sql("regression_input", folder).to_pandas().sort_values("period")
+    result = QUERIES["factor_model_diagnostics"](spark, folder).collect()
+    assert len(result) == run_sql("factor_model_fit", folder).num_rows
     for row in result:
         sample = samples[samples.portfolio_id == row.portfolio_id]
         x, y, n = _design(sample[list(FACTORS)]), sample.excess_return.to_numpy(), len(sample)
         e = y - x @ np.linalg.lstsq(x, y)[0]
+        durbin_watson = np.sum(np.diff(e) ** 2) / np.sum(e**2)
         skew, kurtosis = (np.mean(((e - e.mean()) / e.std()) ** power) for power in (3, 4))
         jarque_bera = n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4)
-        omnibus = _omnibus(n, skew, kurtosis) if n >= 8 else None
-        assert row[1:] == pytest.approx(
-            (
-                np.sum(np.diff(e) ** 2) / np.sum(e**2),
-                skew,
-                kurtosis,
-                jarque_bera,
-                math.exp(-jarque_bera / 2),
-                omnibus,
-                omnibus and math.exp(-omnibus / 2),
-                np.linalg.cond(x),
-            ),
-            rel=1e-9,
-        )
+        omnibus = _omnibus(n, skew, kurtosis) if n >= 8 else math.nan
+        expected = [durbin_watson, skew, kurtosis, jarque_bera, math.exp(-jarque_bera / 2)]
+        expected += [omnibus, math.exp(-omnibus / 2), np.linalg.cond(x)]
+        np.testing.assert_allclose(np.array(row[1:], float), expected, rtol=1e-9, atol=1e-12)
 
 
 def test_the_omnibus_test_needs_eight_months(rows):

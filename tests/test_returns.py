@@ -75,6 +75,13 @@ def test_only_good_monthly_lines_of_the_factor_file_survive(spark, tmp_path, end
     ]
 
 
+def test_a_file_with_more_factors_is_read_by_naming_its_columns(frame):
+    text = [*FACTOR_FILE.splitlines()[:4], "202401,100,200,300,400,500", "202402,1,2,3,bad,5"]
+    lines = frame(schemas.FACTOR_LINES, list(enumerate(text)))
+    monthly = factors.monthly_factors(lines, ("smb", "mkt_rf", "hml", "momentum", "rf"))
+    assert monthly.collect() == [(date(2024, 1, 1), 2, 1, 3, 5)]
+
+
 @pytest.mark.parametrize("line", ["202413,1,1,1,1", "202400,bad", "000001,1,1,1,1"])
 def test_an_impossible_month_fails_the_model_but_not_the_audit(frame, line):
     lines = frame(schemas.FACTOR_LINES, list(enumerate([*FACTOR_FILE.splitlines(), line])))

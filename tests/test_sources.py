@@ -45,7 +45,7 @@ def test_any_text_survives_csv(spark, frame, tmp_path_factory, texts):
 
 def test_positions_are_read_by_name_and_need_only_ticker_and_shares(spark, tmp_path):
     path = tmp_path / "positions.csv"
-    path.write_text('note,shares,ticker\nx,1.5,NA\ny,,b\nz,NaN,c\nw,"1,200",d\nv,10f,e\n')
+    path.write_text('\ufeffshares,x, ticker\r\n1.5,,NA\r\n,,b\r\nNaN,,c\r\n"1,200",,d\r\n10f,,e')
     rows = inputs.read_positions_csv(spark, str(path)).orderBy("row_no")
     assert rows.select("portfolio_id", "ticker", "shares", "bad_shares").collect() == [
         (0, "NA", 1.5, False),
