@@ -19,13 +19,14 @@ from folioforge.operators.factors import FACTORS, excess_returns
 from folioforge.operators.least_squares import (
     BETAS,
     COEFFICIENTS,
+    REGRESSORS,
     TERMS,
     covariance,
     fit_time_series,
     inverse,
+    mean,
 )
 
-_INDICES = range(len(FACTORS))
 _DF_RESID = f"(n_obs - {len(TERMS)})"
 _MIN_OMNIBUS_OBSERVATIONS = 8
 
@@ -57,9 +58,9 @@ def with_unfitted(fits: DataFrame, weights: DataFrame) -> DataFrame:
 def coefficients(fits: DataFrame) -> DataFrame:
     """A row per term: the estimate, its classical standard error, t test and 95% interval."""
     distance = " + ".join(
-        f"mean_{i} * {inverse(i, j)} * mean_{j}" for i in _INDICES for j in _INDICES
+        f"{mean(i)} * {inverse(i, j)} * {mean(j)}" for i in REGRESSORS for j in REGRESSORS
     )
-    variance_factors = [f"1 + {distance}", *(inverse(i, i) for i in _INDICES)]
+    variance_factors = [f"1 + {distance}", *(inverse(i, i) for i in REGRESSORS)]
     terms = ", ".join(
         f"'{term}', {coefficient}, {factor}"
         for term, coefficient, factor in zip(TERMS, COEFFICIENTS, variance_factors)
@@ -173,10 +174,10 @@ def hac_errors(fits: DataFrame, lags: int = 3) -> DataFrame:
     diagonal is a weighted sum of the autocovariances of those influences.
     """
     slopes = [
-        " + ".join(f"{inverse(i, j)} * (m.{FACTORS[j]} - mean_{j})" for j in _INDICES)
-        for i in _INDICES
+        " + ".join(f"{inverse(i, j)} * (m.{FACTORS[j]} - {mean(j)})" for j in REGRESSORS)
+        for i in REGRESSORS
     ]
-    intercept = "1 - " + " - ".join(f"mean_{i} * ({slopes[i]})" for i in _INDICES)
+    intercept = "1 - " + " - ".join(f"{mean(i)} * ({slopes[i]})" for i in REGRESSORS)
     terms = ", ".join(
         f"'{term}', {coefficient}, transform(months, m -> ({leverage}) * m.residual / n_obs)"
         for term, coefficient, leverage in zip(TERMS, COEFFICIENTS, [intercept, *slopes])
@@ -222,9 +223,9 @@ def _with_omnibus(shapes: DataFrame) -> DataFrame:
 
 def _second_moments() -> str:
     """SQL for X'X / n, row by row, where X is the factors beside a column of ones."""
-    entries = ["1d", *(f"mean_{j}" for j in _INDICES)]
-    for i in _INDICES:
-        entries += [f"mean_{i}", *(f"{covariance(i, j)} + mean_{i} * mean_{j}" for j in _INDICES)]
+    entries = ["1d", *(mean(j) for j in REGRESSORS)]
+    for i in REGRESSORS:
+        entries += [mean(i), *(f"{covariance(i, j)} + {mean(i)} * {mean(j)}" for j in REGRESSORS)]
     return f"array({', '.join(entries)})"
 
 

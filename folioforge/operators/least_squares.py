@@ -1,8 +1,8 @@
 """Ordinary least squares on an intercept and three regressors, for any number of groups at once.
 
 MLlib fits one model per call and ``regr_slope`` takes one regressor. Here each group is reduced to
-its centred moments, which merge across tasks without losing precision, and the 3x3 normal
-equations are solved as column expressions.
+its *moments*, the means and covariances of its variables, and the 3x3 normal equations are solved
+as column expressions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioforge.functions.numbers import array_sum, if_varying
+from folioforge.functions.numbers import array_sum
 from folioforge.operators.columns import computed_once
 from folioforge.operators.factors import FACTORS
 from folioforge.operators.skew import spread
@@ -27,62 +27,92 @@ MIN_OBSERVATIONS = len(TERMS) + 1
 # Regressors count as collinear when the determinant of their correlation matrix is below this.
 MIN_DETERMINANT = 1e-10
 
-_INDICES = range(len(BETAS))
-_PAIRS = list(combinations_with_replacement(_INDICES, 2))
+# Columns of moments number the three regressors first and the response last.
+REGRESSORS = range(3)
+Y = 3
+_PAIRS = list(combinations_with_replacement([*REGRESSORS, Y], 2))
+
+
+def mean(i: int) -> str:
+    """The column of moments with a variable's mean."""
+    return f"mean_{i}"
+
+
+def covariance(i: int, j: int) -> str:
+    """The column of moments with the population covariance of two variables."""
+    return f"cov_{min(i, j)}{max(i, j)}"
 
 
 def inverse(i: int, j: int) -> str:
-    """The column of a solved fit that holds this entry of the regressors' inverse covariance."""
+    """The column of a solved fit with this entry of the regressors' inverse covariance matrix."""
     return f"inverse_{min(i, j)}{max(i, j)}"
 
 
-def covariance(i: int, j: int) -> str:
-    """The column of ``moments`` with the covariance of two regressors; indices wrap around."""
-    return f"cov_{min(i % 3, j % 3)}{max(i % 3, j % 3)}"
+def moments(regressors: Sequence[str] = FACTORS) -> list[Column]:
+    """Aggregates for the moments of groups of any size. They merge across tasks without loss."""
+    variables = [*regressors, RESPONSE]
+    aggregates = {
+        "n_obs": "count(*)",
+        "all_vary": " AND ".join(f"min({name}) < max({name})" for name in regressors),
+        **{mean(i): f"avg({name})" for i, name in enumerate(variables)},
+        **{covariance(i, j): f"covar_pop({variables[i]}, {variables[j]})" for i, j in _PAIRS},
+    }
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+
 
+def pack_series(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, whose ``months`` are its rows, at most one per period, in order."""
+    months = f"sort_array(collect_list(struct(period, {RESPONSE}, {', '.join(FACTORS)})))"
+    return spread(rows, key).groupBy(key).agg(F.expr(f"{months} AS months"))
 
-def moments(regressors: Sequence[str] = FACTORS, where: str = "true") -> list[Column]:
-    """The aggregates that ``solve`` needs, over a group's rows that meet the SQL condition."""
-    aggregates = {"n_obs": "count(*)", "mean_y": f"avg({RESPONSE})"}
-    for i, name in enumerate(regressors):
-        aggregates[f"mean_{i}"] = f"avg({name})"
-        aggregates[f"min_{i}"] = f"min({name})"
-        aggregates[f"max_{i}"] = f"max({name})"
-        aggregates[f"cov_y{i}"] = f"covar_pop({name}, {RESPONSE})"
-    for i, j in _PAIRS:
-        aggregates[covariance(i, j)] = f"covar_pop({regressors[i]}, {regressors[j]})"
-    return [F.expr(f"{sql} FILTER (WHERE {where}) AS {name}") for name, sql in aggregates.items()]
+
+def with_series_moments(series: DataFrame, months: str) -> DataFrame:
+    """Add the same columns as ``moments`` gives, from an array of months."""
+    variables = [*FACTORS, RESPONSE]
+
+    def average(term: str) -> str:
+        return f"try_divide({array_sum(months, term)}, size({months}))"
+
+    def deviation(i: int) -> str:
+        return f"(x.{variables[i]} - {mean(i)})"
+
+    first_pass = {
+        "n_obs": f"bigint(size({months}))",
+        "all_vary": " AND ".join(_varies(f"{months}.{name}") for name in FACTORS),
+        **{mean(i): average(f"x.{name}") for i, name in enumerate(variables)},
+    }
+    second_pass = {covariance(i, j): average(f"{deviation(i)} * {deviation(j)}") for i, j in _PAIRS}
+    return computed_once(computed_once(series, first_pass), second_pass)
 
 
 def solve(groups: DataFrame) -> DataFrame:
-    """Add ``status`` and the ``COEFFICIENTS`` to rows of ``moments``.
+    """Add ``status`` and the ``COEFFICIENTS`` to rows of moments.
 
     The status is 'too_few', 'singular' or 'ok'; the coefficients are null unless it is 'ok'.
     """
-    c = covariance
 
     def cofactor(i: int, j: int) -> str:
-        return f"({c(i + 1, j + 1)} * {c(i + 2, j + 2)} - {c(i + 1, j + 2)} * {c(i + 2, j + 1)})"
-
-    determinant = " + ".join(f"{c(0, j)} * {cofactor(0, j)}" for j in _INDICES)
-    all_vary = " AND ".join(f"min_{i} < max_{i}" for i in _INDICES)
-    variances = " * ".join(c(i, i) for i in _INDICES)
-    slopes = [" + ".join(f"{inverse(i, j)} * cov_y{j}" for j in _INDICES) for i in _INDICES]
-    explained_mean = " + ".join(f"{beta} * mean_{i}" for i, beta in enumerate(BETAS))
-    judged = groups.selectExpr(
-        "*",
-        f"{determinant} AS determinant",
-        f"""CASE WHEN n_obs < {MIN_OBSERVATIONS} THEN 'too_few'
-            WHEN {all_vary}
-             AND nanvl(try_divide({determinant}, {variances}), 0) >= {MIN_DETERMINANT}
-            THEN 'ok' ELSE 'singular' END AS status""",
+        a, b, c, d = (covariance((i + m) % 3, (j + n) % 3) for m in (1, 2) for n in (1, 2))
+        return f"({a} * {d} - {b} * {c})"
+
+    determinant = " + ".join(f"{covariance(0, j)} * {cofactor(0, j)}" for j in REGRESSORS)
+    variances = " * ".join(covariance(i, i) for i in REGRESSORS)
+    status = f"""CASE WHEN n_obs < {MIN_OBSERVATIONS} THEN 'too_few'
+        WHEN all_vary AND nanvl(try_divide({determinant}, {variances}), 0) >= {MIN_DETERMINANT}
+        THEN 'ok' ELSE 'singular' END"""
+    inverses = (
+        f"try_divide({cofactor(i, j)}, if(status = 'ok', determinant, NULL)) AS {inverse(i, j)}"
+        for i, j in combinations_with_replacement(REGRESSORS, 2)
     )
-    divisor = "if(status = 'ok', determinant, NULL)"
-    inverted = judged.selectExpr(
-        "*", *(f"try_divide({cofactor(i, j)}, {divisor}) AS {inverse(i, j)}" for i, j in _PAIRS)
-    )
-    solved = computed_once(inverted, dict(zip(BETAS, slopes)))
-    return solved.selectExpr("*", f"mean_y - ({explained_mean}) AS alpha")
+    slopes = {
+        beta: " + ".join(f"{inverse(i, j)} * {covariance(j, Y)}" for j in REGRESSORS)
+        for i, beta in enumerate(BETAS)
+    }
+    explained = " + ".join(f"{beta} * {mean(i)}" for i, beta in enumerate(BETAS))
+
+    judged = groups.selectExpr("*", f"{determinant} AS determinant", f"{status} AS status")
+    solved = computed_once(judged.selectExpr("*", *inverses), slopes)
+    return solved.selectExpr("*", f"{mean(Y)} - ({explained}) AS alpha")
 
 
 def prediction(prefix: str = "") -> str:
@@ -94,25 +124,20 @@ def prediction(prefix: str = "") -> str:
 def fit_time_series(rows: DataFrame, key: str) -> DataFrame:
     """Fit ``excess_return`` on the factors for each ``key``, from rows that are one per period.
 
-    Beside the columns of ``solve``, a fit has ``ssr``, ``tss``, ``r_squared`` and ``months``: its
-    rows in period order, each with its ``residual``. The sum of squared residuals is taken from
-    those residuals, because deriving it from the moments loses its digits in a near-perfect fit.
+    Beside the columns of ``solve``, a fit has ``ssr``, ``tss``, ``r_squared`` and its ``months``,
+    each with its ``residual``. The sum of squared residuals is taken from those residuals, because
+    deriving it from the moments loses its digits in a near-perfect fit.
     """
-    fields = ("period", RESPONSE, *FACTORS)
-    # A series has too few rows for map-side combining to pay: its moments are wider than they are.
-    groups = (
-        spread(rows, key)
-        .sortWithinPartitions(key, "period")
-        .groupBy(key)
-        .agg(
-            *moments(),
-            if_varying(RESPONSE, f"count(*) * var_pop({RESPONSE})").alias("tss"),
-            F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS months"),
-        )
-    )
-    with_residuals = f"""transform(months, x -> struct(
-        {", ".join(f"x.{field}" for field in fields)},
-        x.{RESPONSE} - {prediction("x.")} AS residual))"""
-    fits = computed_once(solve(groups), {"months": with_residuals})
-    fits = computed_once(fits, {"ssr": array_sum("months", "x.residual * x.residual")})
-    return fits.selectExpr("*", "1 - try_divide(ssr, tss) AS r_squared")
+    fits = solve(with_series_moments(pack_series(rows, key), "months"))
+    fields = ", ".join(f"x.{name}" for name in ("period", RESPONSE, *FACTORS))
+    residual = f"x.{RESPONSE} - {prediction('x.')} AS residual"
+    fits = computed_once(fits, {"months": f"transform(months, x -> struct({fields}, {residual}))"})
+    squares = {
+        "ssr": array_sum("months", "x.residual * x.residual"),
+        "tss": f"if({_varies(f'months.{RESPONSE}')}, n_obs * {covariance(Y, Y)}, NULL)",
+    }
+    return computed_once(fits, squares).selectExpr("*", "1 - try_divide(ssr, tss) AS r_squared")
+
+
+def _varies(array: str) -> str:
+    return f"array_min({array}) < array_max({array})"

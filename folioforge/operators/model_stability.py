@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.numbers import array_sum
-from folioforge.operators.least_squares import COEFFICIENTS, moments, prediction, solve
+from folioforge.operators import least_squares
+from folioforge.operators.columns import computed_once
+from folioforge.operators.least_squares import COEFFICIENTS, moments, solve
 from folioforge.operators.skew import lookup, spread
 
 
@@ -31,32 +33,27 @@ def holdout_errors(rows: DataFrame, first_test_period: date, min_train: int = 24
 
     ``baseline_rmse`` is the test error of always predicting the training mean.
     """
-    training = f"period < DATE '{first_test_period}'"
-    month = "struct(excess_return, mkt_rf, smb, hml)"
-    groups = (
-        spread(rows, "portfolio_id")
-        .groupBy("portfolio_id")
-        .agg(
-            *moments(where=training),
-            F.expr(f"collect_list({month}) FILTER (WHERE {training}) AS train"),
-            F.expr(f"collect_list({month}) FILTER (WHERE NOT {training}) AS test"),
-        )
-    )
+    sides = {
+        "train": f"filter(months, x -> x.period < DATE '{first_test_period}')",
+        "test": f"filter(months, x -> x.period >= DATE '{first_test_period}')",
+    }
+    series = computed_once(least_squares.pack_series(rows, "portfolio_id"), sides)
+    fitted, training_mean = least_squares.prediction("x."), least_squares.mean(least_squares.Y)
 
     def rmse(side: str, predicted: str) -> str:
         squares = array_sum(side, f"pow(x.excess_return - {predicted}, 2)")
         return f"sqrt({squares} / size({side}))"
 
     return (
-        solve(groups)
+        solve(least_squares.with_series_moments(series, "train"))
         .where(f"n_obs >= {min_train} AND status = 'ok' AND size(test) > 0")
         .selectExpr(
             "portfolio_id",
             "n_obs AS n_train",
             "bigint(size(test)) AS n_test",
-            f"{rmse('train', prediction('x.'))} AS train_rmse",
-            f"{rmse('test', prediction('x.'))} AS test_rmse",
-            f"{rmse('test', 'mean_y')} AS baseline_rmse",
+            f"{rmse('train', fitted)} AS train_rmse",
+            f"{rmse('test', fitted)} AS test_rmse",
+            f"{rmse('test', training_mean)} AS baseline_rmse",
         )
     )
 

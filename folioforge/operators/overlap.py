@@ -7,14 +7,17 @@ steps cut the pairs to compare, and none of them can lose a pair that reaches th
 2. Prefix filtering (Chaudhuri, Ganti and Kaushik 2006). With tickers ordered from rare to popular,
    a portfolio's *prefix* is all but the popular tail that weighs less than the threshold. A pair
    must share a ticker of both prefixes, and a fund that everyone holds is in almost no prefix.
-3. Each portfolio's weights are hashed into a few bins, its *sketch*. The overlap of two sketches
-   is an upper bound on the real one and is tested inside the join.
+3. Each portfolio's weights are hashed into 64 bins, and a bit mask per *level* tells which bins
+   weigh more than that level. Where one portfolio's bin is above a level and the other's is not
+   even above the level before, the weight between them cannot be shared. A few bit counts thus
+   bound the overlap, and are tested inside the join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,12 @@ from folioforge.operators.copies import as_side, expand_pairs, with_leaders
 from folioforge.operators.skew import TILE_SIZE, lookup, tiled_join
 from folioforge.sources.scratch import materialize
 
-# More bins would prune more, but make the join's generated code too long for the JVM to compile.
-_BINS = range(24)
+_BINS = 64
+_LEVELS = (0.0, 0.02, 0.04, 0.07, 0.1, 0.15, 0.25, 0.4, 0.6)
+_MASKS = [f"above_{index}" for index in range(len(_LEVELS))]
 # Tickers of like popularity are hashed into this many tiers. The filters work on a portfolio's
 # weight per tier, of which there is a fixed number however many tickers it holds.
-_TIERS_PER_OCTAVE = 10 * len(_BINS)
+_TIERS_PER_OCTAVE = 4 * _BINS
 # The filters pass anything this close to the threshold, so that rounding cannot lose a pair.
 _SLACK = 1e-6
 
@@ -101,7 +105,7 @@ class _Index:
         prefixes = (
             lookup(held, profiles.where("id = leader"), ["id"])
             .where("tier <= last_prefix_tier")
-            .select("ticker", "id", "n_tickers", "n_copies", "sketch")
+            .select("ticker", "id", "n_tickers", "n_copies", "total", *_MASKS)
         )
         return cls(held, profiles, materialize(prefixes), threshold, tile_size)
 
@@ -113,11 +117,14 @@ class _Index:
     def candidates(self, left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
         """Prefix entries that share their ticker and pass the bound; side a has fewer tickers."""
         sides = (as_side(left, "a", "ticker"), as_side(right, "b", "ticker"))
-        bound = " + ".join(f"least(sketch_a[{i}], sketch_b[{i}])" for i in _BINS)
+        unshared = " + ".join(
+            f"{high - low}d * bit_count({above_high}_a & ~{above_low}_b)"
+            for (low, above_low), (high, above_high) in pairwise(zip(_LEVELS, _MASKS))
+        )
         swap = "n_tickers_a > n_tickers_b OR (n_tickers_a = n_tickers_b AND id_a > id_b)"
         return (
             tiled_join(*sides, "ticker", ("id_a", "id_b"), self.tile_size)
-            .where(f"({wanted}) AND 0d + {bound} >= {self.threshold - _SLACK}d")
+            .where(f"({wanted}) AND total_a - ({unshared}) >= {self.threshold - _SLACK}d")
             .selectExpr(
                 *(
                     f"if({swap}, {name}_{other}, {name}_{side}) AS {name}_{side}"
@@ -153,8 +160,11 @@ def _with_tiers(weights: DataFrame) -> DataFrame:
 
 
 def _summaries(held: DataFrame, threshold: float) -> DataFrame:
-    """Per portfolio: its size, a 128-bit digest of its weights, its prefix's end and its sketch."""
-    bins = ", ".join(f"float(sum(if(tier % {len(_BINS)} = {i}, weight, 0)))" for i in _BINS)
+    """Per portfolio: its size, a 128-bit digest of its weights, its prefix's end and its masks."""
+    masks = (
+        F.expr(f"bit_or(shiftleft(bigint(bin_weight > {level}d), int(tier % {_BINS}))) AS {name}")
+        for level, name in zip(_LEVELS, _MASKS)
+    )
     return (
         held.groupBy("id", "tier")
         .agg(
@@ -163,7 +173,11 @@ def _summaries(held: DataFrame, threshold: float) -> DataFrame:
             F.expr("bit_xor(xxhash64(weight, ticker)) AS digest_2"),
             F.expr("sum(weight) AS weight"),
         )
-        .selectExpr("*", "sum(weight) OVER (PARTITION BY id ORDER BY tier DESC) AS tail")
+        .selectExpr(
+            "*",
+            "sum(weight) OVER (PARTITION BY id ORDER BY tier DESC) AS tail",
+            f"sum(weight) OVER (PARTITION BY id, tier % {_BINS}) AS bin_weight",
+        )
         .groupBy("id")
         .agg(
             F.expr("sum(n_tickers) AS n_tickers"),
@@ -171,7 +185,7 @@ def _summaries(held: DataFrame, threshold: float) -> DataFrame:
             F.expr("bit_xor(digest_2) AS digest_2"),
             F.expr("sum(weight) AS total"),
             F.expr(f"max(tier) FILTER (WHERE tail >= {threshold - _SLACK}d) AS last_prefix_tier"),
-            F.expr(f"array({bins}) AS sketch"),
+            *masks,
         )
     )
 

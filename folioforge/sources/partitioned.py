@@ -48,11 +48,10 @@ class PartitionedTable:
         """All rows, or those of some partitions without listing the rest. Empty before a write."""
         wanted = [self.path] if partitions is None else map(self._folder, sorted(partitions))
         folders = [folder for folder in wanted if files.exists(self.spark, folder)]
-        reader = self.spark.read.schema(self.schema)
         if not folders:
             # The limit lets the optimizer drop every join with the missing rows.
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.path).parquet(*folders)
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*schemas.columns(self.schema))
 
     def overwrite(self, rows: DataFrame) -> None:
