@@ -74,6 +74,7 @@ _OPTIONS = {
     "first-day": _day("first snapshot date to value", date.min),
     "last-day": _day("last snapshot date to value", date.max),
     "fetched-since": _day("ignore bars downloaded before this UTC day"),
+    "window-end": _day("keep only the five years before this day"),
     "years": {"type": int, "default": HISTORY_YEARS, "help": "years of history to fit on"},
     "factor-columns": {
         "nargs": "+",
@@ -204,10 +205,10 @@ def stream_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     return price_streams.read_daily_prices(spark, args.output)
 
 
-@_command("bars", "output", "as-of", "interval")
+@_command("bars", "output", "window-end", "interval")
 def stream_returns(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the monthly closes and returns current as bars arrive."""
-    stream = price_streams.start_monthly_closes(spark, _bars(args), args.output, args.as_of)
+    stream = price_streams.start_monthly_closes(spark, _bars(args), args.output, args.window_end)
     stream.awaitTermination()
     return price_streams.read_monthly_returns(spark, args.output)
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge import schemas
-from folioforge.jobs.stages import default_run_id, run_stages, side_by_side
+from folioforge.jobs.stages import default_run_id, finished_by, run_stages, side_by_side
 from folioforge.operators import factor_model, factors, mixes, model_stability, prices
 from folioforge.operators.prices import HISTORY_YEARS
 from folioforge.operators.skew import lookup, replace_keys
@@ -121,9 +121,11 @@ def refresh_fits(
         closes = inputs.read_parquet(spark, new_closes_path, schemas.MONTHLY_CLOSES)
         outputs.write_parquet(closes, closes_path)
 
-    table.recover()
-    run_id = run_id or default_run_id(spark, [source.bars_path], source)
-    run_stages(spark, f"{table.path}/_progress", run_id, {"refit": refit, "apply": apply})
+    progress, stages = f"{table.path}/_progress", {"refit": refit, "apply": apply}
+    # Fits and closes must agree before they are compared, so a half-applied refresh ends first.
+    if earlier_run := finished_by(spark, progress, "refit"):
+        run_stages(spark, progress, earlier_run, stages)
+    run_stages(spark, progress, run_id or default_run_id(spark, [source.bars_path], source), stages)
     return inputs.read_parquet(spark, report_path, schemas.FIT_CHANGES)
 
 

@@ -20,6 +20,11 @@ def default_run_id(spark: SparkSession, input_paths: Iterable[str], *settings: o
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
 
+def finished_by(spark: SparkSession, progress_dir: str, stage: str) -> str:
+    """The id of the run that last finished a stage; empty if the latest run has not."""
+    return files.read_marker(spark, f"{progress_dir}/{stage}")
+
+
 def run_stages(
     spark: SparkSession, progress_dir: str, run_id: str, stages: Mapping[str, Callable[[], object]]
 ) -> None:
@@ -28,16 +33,12 @@ def run_stages(
     A stage counts as finished only once it has returned, so half-written output is always written
     again before anything reads it. Another ``run_id`` starts from the first stage.
     """
-
-    def finished(name: str) -> bool:
-        return files.read_marker(spark, f"{progress_dir}/{name}") == f"{run_id}\n"
-
-    remaining = list(dropwhile(finished, stages))
-    for name in remaining:
-        files.write_marker(spark, f"{progress_dir}/{name}", "")
-    for name in remaining:
-        stages[name]()
-        files.write_marker(spark, f"{progress_dir}/{name}", f"{run_id}\n")
+    remaining = list(dropwhile(lambda s: finished_by(spark, progress_dir, s) == run_id, stages))
+    for stage in remaining:
+        files.write_marker(spark, f"{progress_dir}/{stage}", "")
+    for stage in remaining:
+        stages[stage]()
+        files.write_marker(spark, f"{progress_dir}/{stage}", run_id)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -99,17 +99,18 @@ def holder_counts(archive: DataFrame) -> DataFrame:
     HyperLogLog sketches keep both within about 1% and merge across quarters, so neither count
     shuffles the holders themselves.
     """
+    in_order = "OVER (PARTITION BY ticker ORDER BY quarter)"
     return (
         clean_positions(archive)
         .where("ticker <> ''")
         .groupBy("ticker", F.expr("trunc(snapshot_date, 'quarter') AS quarter"))
         .agg(F.expr("hll_sketch_agg(portfolio_id, 13) AS sketch"))
+        .selectExpr("*", f"hll_union_agg(sketch) {in_order} AS ever")
         .selectExpr(
             "ticker",
             "quarter",
             "hll_sketch_estimate(sketch) AS holders",
-            "hll_sketch_estimate(hll_union_agg(sketch) OVER (PARTITION BY ticker ORDER BY quarter))"
-            " AS holders_to_date",
+            "greatest(hll_sketch_estimate(ever), hll_sketch_estimate(sketch)) AS holders_to_date",
         )
     )
 

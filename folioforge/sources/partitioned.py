@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -61,7 +62,9 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, rewriting nothing."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under Hadoop's usual attempt id, this would also commit what a killed write left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the content of their partitions, and empty the rest of ``partitions``.

@@ -33,13 +33,15 @@ def read_daily_prices(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_monthly_closes(
-    spark: SparkSession, bars: Feed, output_dir: str, as_of: date
+    spark: SparkSession, bars: Feed, output_dir: str, window_end: date | None = None
 ) -> StreamingQuery:
-    """Keep each ticker's last close per month of the five years before ``as_of``."""
+    """Keep each ticker's last close per month, or only for the five years before ``window_end``."""
+    table = _monthly_closes(spark, output_dir)
 
     def apply(batch: DataFrame) -> None:
-        _monthly_closes(spark, output_dir).merge(
-            prices.month_ends(prices.priced_bars(prices.trailing_window(batch, as_of))),
+        wanted = batch if window_end is None else prices.trailing_window(batch, window_end)
+        table.merge(
+            prices.month_ends(prices.priced_bars(wanted)),
             lambda stored, incoming: prices.month_ends(stored.unionByName(incoming)),
         )
 

@@ -140,12 +140,17 @@ def test_a_price_merge_resumes_with_all_its_changes(spark, awkward_dir, tmp_path
     assert_same_table(stored, run_sql("clean_prices_daily", awkward_dir))
 
 
-def test_a_refresh_leaves_the_fits_of_a_full_run(spark, awkward_dir, tmp_path):
+def test_a_stopped_refresh_ends_in_the_fits_of_a_full_run(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     path, store = Dataset(spark, awkward_dir).path, str(tmp_path)
     source = models.ModelInputs(
         path("portfolio_weights"), path("price_bars"), path("factor_lines"), AS_OF
     )
     models.store_fits(spark, source, store, fetched_before=date(2025, 7, 10))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "replace_partitions", _stop)
+        models.refresh_fits(spark, source, store)
     assert models.refresh_fits(spark, source, store).count() > 0
     table = models.stored_coefficients(spark, store)
     assert_same_table(table.read(), run_sql("factor_model", awkward_dir))

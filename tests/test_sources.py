@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from folioforge.sources import inputs, outputs, scratch
 from folioforge.sources.csv_files import read_csv, write_csv
 from folioforge.sources.partitioned import PartitionedTable
+from tests.tables import write_table
 
 ROWS = "day date, key string, amount double"
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 9) for month in (1, 2, 3))
@@ -90,6 +91,13 @@ def test_a_merge_that_stops_halfway_loses_no_rows(frame, table, monkeypatch):
     assert [row.amount for row in sorted(table.read().collect())] == [1, 20, 3, 4]
 
 
+def test_an_append_does_not_pick_up_the_tasks_of_one_that_was_killed(frame, table):
+    abandoned = Path(table.path, "_temporary/0/task_0_0000_m_000000/month=2025-03-01/part.parquet")
+    write_table(abandoned, ROWS, [(MARCH, "a", 4)])
+    table.append(frame(ROWS, [(MARCH, "a", 4)]))
+    assert [row.amount for row in sorted(table.read().collect())] == [1, 2, 3, 4]
+
+
 def test_replacing_partitions_empties_those_without_rows(frame, table):
     table.replace_partitions(frame(ROWS, [(MARCH, "c", 5)]), {"2025-02-01", "2025-03-01"})
     assert sorted(table.read().collect()) == [(JANUARY, "a", 1), (MARCH, "c", 5)]
