@@ -104,7 +104,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
 def sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sync positions from sheet pulls."""
     folders = positions.PositionFolders.under(args.output)
-    return positions.sync_positions(spark, args.sheets, args.mappings, folders, args.strict)
+    return positions.sync_positions(spark, args.sheets, args.mappings, folders, strict=args.strict)
 
 
 @_command("exports", "mappings", "output", "as-of", "strict")
@@ -112,7 +112,7 @@ def sync_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sync positions from CSV exports of the sheets."""
     folders = positions.PositionFolders.under(args.output)
     return positions.sync_positions_from_csv(
-        spark, args.exports, args.mappings, folders, args.as_of, args.strict
+        spark, args.exports, args.mappings, folders, exported_on=args.as_of, strict=args.strict
     )
 
 
@@ -128,7 +128,7 @@ def import_archive(spark: SparkSession, args: Namespace) -> DataFrame:
 def value(spark: SparkSession, args: Namespace) -> DataFrame:
     """Value the latest positions and show the largest holdings."""
     latest = holdings.build_holdings(
-        spark, args.positions, args.bars, args.output, args.as_of, args.strict
+        spark, args.positions, args.bars, args.output, args.as_of, strict=args.strict
     )
     return top_holdings(latest).orderBy("portfolio_id", "rank")
 
@@ -153,7 +153,8 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(*_MODEL_OPTIONS, "strict")
 def fit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the three-factor model and write its coefficients, fit statistics and diagnostics."""
-    return models.fit_factor_model(spark, _model_inputs(args), args.strict).write(args.output)
+    model = models.fit_factor_model(spark, _model_inputs(args), strict=args.strict)
+    return model.write(args.output)
 
 
 @_command(*_MODEL_OPTIONS)
@@ -166,14 +167,16 @@ def store_fits(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(*_MODEL_OPTIONS, "run-id")
 def refresh_fits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refit the stored portfolios whose prices were corrected."""
-    return models.refresh_fits(spark, _model_inputs(args), args.output, args.run_id)
+    return models.refresh_fits(spark, _model_inputs(args), args.output, run_id=args.run_id)
 
 
 @_command("sheets", "mappings", "bars", "factors", "output", "as-of", "run-id")
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sync, value and fit in one resumable run."""
     sources = (args.sheets, args.mappings, args.bars, args.factors)
-    return end_to_end.sheets_to_factor_model(spark, *sources, args.output, args.as_of, args.run_id)
+    return end_to_end.sheets_to_factor_model(
+        spark, *sources, args.output, args.as_of, run_id=args.run_id
+    )
 
 
 @_command("bars", "positions", "universe", "macro", "output", "as-of")
@@ -187,7 +190,9 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("bars", "output", "fetched-since", "run-id")
 def merge_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert downloads into the daily prices and list what changed."""
-    return clean_tables.merge_prices(spark, args.bars, args.output, args.run_id, args.fetched_since)
+    return clean_tables.merge_prices(
+        spark, args.bars, args.output, fetched_since=args.fetched_since, run_id=args.run_id
+    )
 
 
 @_command("sheets", "portfolios", "output", "interval")

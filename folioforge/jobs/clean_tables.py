@@ -24,7 +24,7 @@ MACRO = "macro"
 
 
 def write_prices(
-    spark: SparkSession, bars_path: str, output_dir: str, fetched_before: date | None = None
+    spark: SparkSession, bars_path: str, output_dir: str, *, fetched_before: date | None = None
 ) -> DataFrame:
     """Replace the daily prices and return them as stored.
 
@@ -40,6 +40,7 @@ def merge_prices(
     spark: SparkSession,
     bars_path: str,
     output_dir: str,
+    *,
     fetched_since: date | None = None,
     run_id: str | None = None,
 ) -> DataFrame:

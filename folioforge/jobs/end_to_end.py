@@ -31,6 +31,7 @@ def sheets_to_factor_model(
     factors_path: str,
     output_dir: str,
     as_of: date,
+    *,
     run_id: str | None = None,
 ) -> DataFrame:
     """Sync, value and fit, each stage reading what the one before stored; return the outcomes.

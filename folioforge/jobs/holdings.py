@@ -40,6 +40,7 @@ def build_holdings(
     bars_path: str,
     output_dir: str,
     as_of: date,
+    *,
     strict: bool = False,
 ) -> DataFrame:
     """Replace the latest holdings, report rejected portfolios, and return the holdings as stored.

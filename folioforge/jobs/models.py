@@ -67,7 +67,9 @@ class FactorModel:
         )[0]
 
 
-def fit_factor_model(spark: SparkSession, source: ModelInputs, strict: bool = False) -> FactorModel:
+def fit_factor_model(
+    spark: SparkSession, source: ModelInputs, *, strict: bool = False
+) -> FactorModel:
     """Fit every portfolio whose weights sum to 1; with ``strict``, any other is an error."""
     weights = inputs.read_weights(spark, source.weights_path)
     if strict:
@@ -76,7 +78,7 @@ def fit_factor_model(spark: SparkSession, source: ModelInputs, strict: bool = Fa
 
 
 def store_fits(
-    spark: SparkSession, source: ModelInputs, store_dir: str, fetched_before: date | None = None
+    spark: SparkSession, source: ModelInputs, store_dir: str, *, fetched_before: date | None = None
 ) -> None:
     """Store all coefficients with the monthly closes that they rest on, for ``refresh_fits``.
 
@@ -89,7 +91,7 @@ def store_fits(
 
 
 def refresh_fits(
-    spark: SparkSession, source: ModelInputs, store_dir: str, run_id: str | None = None
+    spark: SparkSession, source: ModelInputs, store_dir: str, *, run_id: str | None = None
 ) -> DataFrame:
     """Refit only the portfolios that hold a ticker whose monthly closes have changed.
 

@@ -40,6 +40,7 @@ def sync_positions(
     sheets_path: str,
     mappings: str | ColumnMapping,
     output: PositionFolders,
+    *,
     strict: bool = False,
 ) -> DataFrame:
     """Validate sheet pulls, store the accepted ones, and return the latest positions as stored.
@@ -58,6 +59,7 @@ def sync_positions_from_csv(
     exports_path: str,
     mappings: str | ColumnMapping,
     output: PositionFolders,
+    *,
     exported_on: date | None = None,
     strict: bool = False,
 ) -> DataFrame:

@@ -1,6 +1,9 @@
 """DataFrame-to-DataFrame transforms over long tables that hold any number of portfolios.
 
-One rule keeps them safe under skew: a window or a collected list only ever spans a calendar (one
-ticker's days, one portfolio's months). Whatever spans tickers or portfolios is an aggregate with
-map-side combining, or goes through the helpers in ``skew`` and ``ranking``.
+One rule keeps them safe under skew: a window or a collected list only ever spans a group of bounded
+size, usually a calendar such as one ticker's days or one portfolio's months. Whatever spans all of
+a portfolio's tickers or a ticker's holders is an aggregate with map-side combining, a top-k that
+Spark trims before it shuffles, or goes through the helpers in ``skew`` and ``ranking``.
+
+Most are lazy. Those that read a costly result several times store it first, with ``materialize``.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from folioforge import schemas
 from folioforge.functions.numbers import total
 from folioforge.functions.text import normalize
 from folioforge.operators.least_squares import BETAS
+from folioforge.operators.prices import latest_closes
 from folioforge.operators.skew import lookup
 from folioforge.operators.valuation import VALUATION, portfolio_totals
 from folioforge.sources.scratch import materialize
@@ -71,25 +74,24 @@ def sector_exposure(holdings: DataFrame) -> DataFrame:
     return lookup(own, pooled, ["sector"]).select(*own.columns, "pooled_weight")
 
 
-def ticker_exposure(holdings: DataFrame, closes: DataFrame, volume_days: int = 20) -> DataFrame:
+def ticker_exposure(
+    holdings: DataFrame, bars: DataFrame, as_of: date, volume_days: int = 20
+) -> DataFrame:
     """Each ticker's net exposure, its largest holder, and the days of volume it amounts to."""
     per_holder = holdings.groupBy("ticker", "portfolio_id").agg(
         total("shares").alias("shares"), total("value").alias("value")
     )
-    totals = per_holder.groupBy("ticker").agg(
-        F.expr("count(*) AS n_portfolios"),
-        F.expr("sum(shares) AS total_shares"),
-        F.expr("sum(value) AS total_value"),
-        F.expr("min(struct(-round(shares, 6), portfolio_id)).portfolio_id AS top_portfolio_id"),
-    )
-    volumes = (
-        closes.selectExpr(
-            "*", "row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS age"
+    largest_holder = "min(struct(-round(shares, 6), portfolio_id)).portfolio_id"
+    totals = materialize(
+        per_holder.groupBy("ticker").agg(
+            F.expr("count(*) AS n_portfolios"),
+            F.expr("sum(shares) AS total_shares"),
+            F.expr("sum(value) AS total_value"),
+            F.expr(f"{largest_holder} AS top_portfolio_id"),
         )
-        .where(f"age <= {volume_days}")
-        .groupBy("ticker")
-        .agg(F.avg("volume").alias("mean_volume"))
     )
+    closes = latest_closes(bars, totals.select("ticker"), as_of, volume_days)
+    volumes = closes.groupBy("ticker").agg(F.expr("avg(volume) AS mean_volume"))
     return totals.join(volumes, "ticker", "left").selectExpr(
         *totals.columns, "try_divide(total_shares, mean_volume) AS days_of_volume"
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from folioforge.functions.dates import add_months
 from folioforge.operators.calendar import trading_days
+from folioforge.operators.skew import lookup
+from folioforge.sources.scratch import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 HISTORY_YEARS = 5
@@ -135,6 +137,26 @@ def staleness(bars: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def latest_closes(bars: DataFrame, tickers: DataFrame, as_of: date, count: int) -> DataFrame:
+    """The ``count`` latest daily closes through ``as_of`` of each of the distinct ``tickers``.
+
+    Older bars are only looked at for the few tickers that have too few closes in recent weeks.
+    """
+    bars = through(bars, as_of)
+    is_recent = F.expr(f"trade_date > DATE '{as_of}' - {3 * count}")
+    recent = daily_closes(bars.where(is_recent))
+    complete = recent.groupBy("ticker").count().where(f"count >= {count}")
+    sparse = materialize(tickers.join(complete, "ticker", "left_anti"))
+    older = daily_closes(lookup(bars.where(~is_recent), sparse, ["ticker"], "left_semi"))
+    return (
+        recent.join(tickers, "ticker", "left_semi")
+        .unionByName(older)
+        .selectExpr("*", "row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS age")
+        .where(f"age <= {count}")
+        .drop("age")
+    )
+
+
 def closes_since(bars: DataFrame, start: date) -> DataFrame:
     """Daily closes from ``start`` on, and each ticker's one last close before it.
 

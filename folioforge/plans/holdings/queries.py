@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import holdings as jobs
-from folioforge.operators import exposure, prices, rebalancing, sectors, valuation
+from folioforge.operators import exposure, rebalancing, sectors, valuation
 from folioforge.plans.dataset import AS_OF, Dataset
 from folioforge.sources.scratch import materialize, scratch_folder
 
@@ -61,7 +61,7 @@ def sector_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def ticker_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each ticker's total exposure, its largest holder and its size against trading volume."""
     data = Dataset(spark, data_dir, as_of)
-    return exposure.ticker_exposure(data.holdings, prices.through(data.closes, as_of))
+    return exposure.ticker_exposure(data.holdings, data.bars, as_of)
 
 
 def rebalance_to_target(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -22,7 +22,7 @@ from folioforge.operators import factor_model as model
 from folioforge.operators.least_squares import COEFFICIENTS
 from folioforge.operators.prices import HISTORY_YEARS
 from folioforge.plans.dataset import AS_OF, Dataset
-from folioforge.sources.scratch import scratch_folder
+from folioforge.sources.scratch import materialize, scratch_folder
 
 
 def regression_input(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -120,9 +120,10 @@ def factor_premia(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 def fill_missing_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Estimates of the monthly returns that late listings and gaps leave missing."""
     data = Dataset(spark, data_dir, as_of)
+    closes = materialize(data.monthly_closes)
     return ticker_models.estimate_missing_returns(
-        data.ticker_fits,
-        data.monthly_closes,
+        ticker_models.fit_tickers(closes, data.factors),
+        closes,
         data.factors,
         first_period=return_periods(as_of, HISTORY_YEARS)[0],
     )

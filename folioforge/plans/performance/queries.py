@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.operators import mixes, performance, risk, track_record
 from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.sources.scratch import materialize
 
 
 def check_weight_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,9 @@ def performance_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def benchmark_comparison(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each mix's active return, tracking error, information ratio and beta per benchmark."""
     data = Dataset(spark, data_dir, as_of)
-    return performance.benchmark_comparison(data.portfolio_returns, data.universe, data.histories)
+    histories = materialize(data.histories)
+    monthly = mixes.portfolio_returns(data.mixes, histories)
+    return performance.benchmark_comparison(monthly, data.universe, histories)
 
 
 def risk_contributions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -25,7 +25,7 @@ def merge_price_updates(
     bars_path = Dataset(spark, data_dir).path("price_bars")
     folder = scratch_folder(spark, "prices")
     clean_tables.write_prices(spark, bars_path, folder, fetched_before=fetched_since)
-    return clean_tables.merge_prices(spark, bars_path, folder, fetched_since)
+    return clean_tables.merge_prices(spark, bars_path, folder, fetched_since=fetched_since)
 
 
 def recent_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -47,12 +47,11 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the rest. Empty before a write."""
-        wanted = [self.path] if partitions is None else map(self._folder, sorted(partitions))
-        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
-        if not folders:
+        pattern = self.path if partitions is None else self._folder(f"{{{','.join(partitions)}}}")
+        if not files.any_match(self.spark, pattern):
             # The limit lets the optimizer drop every join with the missing rows.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
         return rows.select(*schemas.columns(self.schema))
 
     def overwrite(self, rows: DataFrame) -> None:

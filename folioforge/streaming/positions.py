@@ -22,6 +22,7 @@ def start_positions(
 
     Nothing marks the end of a pull, and a late row can spoil it and bring an older pull back. So
     the raw rows are appended to a log, and the portfolios in a batch are judged afresh from it.
+    The positions are stored as a table of snapshots, which valuation can read.
     """
     log = _by_portfolio(spark, f"{output_dir}/received_rows", schemas.SHEET_ROWS)
 
@@ -45,7 +46,7 @@ def start_positions(
 
 def read_positions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The positions of each portfolio's latest pull that stands accepted."""
-    return _latest(spark, output_dir).read()
+    return _latest(spark, output_dir).read().select(*schemas.columns(schemas.LATEST_POSITIONS))
 
 
 def read_rejected_pulls(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def read_rejected_pulls(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    return _by_portfolio(spark, f"{output_dir}/positions_latest", schemas.LATEST_POSITIONS)
+    return _by_portfolio(spark, f"{output_dir}/positions_latest", schemas.SNAPSHOT_HISTORY)
 
 
 def _rejected(spark: SparkSession, output_dir: str) -> PartitionedTable:

@@ -1,8 +1,9 @@
-"""One portfolio from a CSV export to its factor loadings, through the command line."""
+"""The command line: one portfolio from its CSV export to its loadings, and all other commands."""
 
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -13,11 +14,22 @@ from tests.tables import bar, write_table
 
 MAPPING = "ticker=Symbol;shares=Qty;name=Company"
 
+# Options in which @name stands for the path of that input table.
+BARS = "--bars @price_bars"
+FACTORS = "--factors @factor_lines"
+MACRO = "--macro @macro_observations"
+POSITIONS = "--positions @position_snapshots"
+SNAPSHOTS = "--snapshots @position_snapshots"
+MODEL = f"--weights @portfolio_weights {BARS} {FACTORS}"
 
-@pytest.fixture
-def run(spark, tmp_path, monkeypatch):
+
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
+
+@pytest.fixture
+def run(tmp_path):
     def main(command, *flags, **options):
         options |= {"output": tmp_path, "as-of": "2025-01-20"}
         cli.main([command, *flags, *(f"--{name}={value}" for name, value in options.items())])
@@ -70,3 +82,29 @@ def test_a_ready_made_query_runs_at_the_given_date(spark, run, awkward_dir, tmp_
     run("query", name="monthly_closes", data=awkward_dir)
     closes = spark.read.parquet(str(tmp_path / "monthly_closes"))
     assert closes.selectExpr("max(period)").first()[0] == date(2025, 1, 1)
+
+
+@pytest.mark.parametrize(
+    ("commands", "written"),
+    [
+        (["sync --sheets @sheet_rows --mappings @portfolios"], "positions_latest.csv"),
+        (["import-archive --snapshots @position_snapshots"], "position_snapshots"),
+        ([f"backfill {SNAPSHOTS} {BARS} --first-day 2025-01-01"], "holdings_history"),
+        ([f"export {POSITIONS} {BARS} --portfolios @portfolios"], "portfolio_summary.csv"),
+        ([f"store-fits {MODEL}", f"refresh-fits {MODEL} --run-id 1"], "last_refresh/changes"),
+        ([f"run-all --sheets @sheet_rows --mappings @portfolios {BARS} {FACTORS}"], "outcomes"),
+        ([f"publish {POSITIONS} {BARS} --universe @universe_rows {MACRO}"], "macro"),
+        ([f"merge-prices {BARS} --fetched-since 2025-01-01"], "price_changes"),
+        (["stream-positions --sheets @sheet_rows --portfolios @portfolios"], "positions_latest"),
+        ([f"stream-prices {BARS}"], "prices_daily"),
+        ([f"stream-returns {BARS}"], "monthly_closes"),
+        ([f"stream-values {BARS} {SNAPSHOTS}"], "portfolio_values"),
+        ([f"stream-freshness {BARS}"], "feed_freshness"),
+        ([f"stream-alerts {BARS}"], "revision_alerts"),
+    ],
+)
+def test_every_other_command_reaches_its_job(empty_dir, tmp_path, commands, written):
+    for command in commands:
+        words = [re.sub(r"@(\w+)", rf"{empty_dir}/\1.parquet", word) for word in command.split()]
+        cli.main([*words, "--output", str(tmp_path)])
+    assert (tmp_path / written).is_dir()

@@ -37,7 +37,7 @@ def sync(spark, tmp_path):
     def run(*pulls, strict=False):
         path = write_table(tmp_path / "pulls.parquet", schemas.SHEET_ROWS, sum(pulls, []))
         output = positions.PositionFolders.under(str(tmp_path / "out"))
-        latest = positions.sync_positions(spark, path, MAPPING, output, strict)
+        latest = positions.sync_positions(spark, path, MAPPING, output, strict=strict)
         history = positions.read_history(spark, output.snapshots)
         rejected = read_csv(spark, output.rejected, schemas.PULL_STATUS)
         return (

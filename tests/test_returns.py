@@ -42,6 +42,15 @@ def test_a_month_ends_on_its_last_date_however_the_downloads_are_ordered(frame):
     assert {row.period.month: row.close for row in closes.collect()} == {1: 4.0, 3: 5.0}
 
 
+def test_the_latest_closes_reach_back_as_far_as_a_sparse_ticker_needs(frame):
+    days = [date(2020, 1, 1), date(2021, 1, 1), *(date(2024, 1, day) for day in (2, 3, 4, 5))]
+    bars = [bar(ticker, day, 1.0) for ticker in ("DENSE", "UNWANTED") for day in days]
+    bars += [bar("SPARSE", day, 1.0) for day in days[:3]] * 2
+    tickers = frame("ticker string", [("DENSE",), ("SPARSE",)])
+    latest = prices.latest_closes(frame(schemas.PRICE_BARS, bars), tickers, days[4], count=2)
+    assert [row.trade_date for row in sorted(latest.collect())] == days[3:5] + days[1:3]
+
+
 @pytest.mark.parametrize("keep_empty_bars", [True, False])
 def test_one_missing_close_costs_every_ticker_two_months(frame, keep_empty_bars):
     closes = {
