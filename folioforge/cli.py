@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -12,10 +13,11 @@ from folioforge.jobs import clean_tables, end_to_end, holdings, models, position
 from folioforge.operators.exposure import top_holdings
 from folioforge.operators.factors import FILE_COLUMNS
 from folioforge.operators.prices import HISTORY_YEARS
-from folioforge.operators.sheets import ColumnMapping
+from folioforge.operators.sheets import FIELDS, REQUIRED_FIELDS, ColumnMapping
 from folioforge.operators.validation import ValidationError
 from folioforge.plans import catalog
 from folioforge.session import build_session
+from folioforge.sources.inputs import missing_columns
 from folioforge.sources.outputs import write_parquet
 from folioforge.streaming import feed_monitor
 from folioforge.streaming import positions as position_stream
@@ -26,6 +28,21 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _PREVIEW_ROWS = 20
 
+# The columns without which a Parquet table cannot be the input that an option asks for.
+_REQUIRED_COLUMNS = {
+    "sheets": ("portfolio_id", "pulled_at", "row_no", "cells"),
+    "exports": ("portfolio_id", "exported_on", "csv_text"),
+    "mappings": ("portfolio_id", "ticker_header", "shares_header"),
+    "portfolios": ("portfolio_id",),
+    "positions": ("portfolio_id", "snapshot_date", "row_no", "ticker", "shares"),
+    "snapshots": ("portfolio_id", "snapshot_date", "row_no", "ticker", "shares"),
+    "weights": ("portfolio_id", "ticker", "weight"),
+    "bars": ("ticker", "trade_date", "adj_close", "fetched_at"),
+    "factors": ("line_no", "line_text"),
+    "universe": ("portfolio_id", "ticker", "ticker_role"),
+    "macro": ("series_code", "obs_date", "released_on", "obs_value"),
+}
+
 
 def _location(what: str) -> dict:
     return {"required": True, "metavar": "PATH", "help": what}
@@ -39,8 +56,10 @@ def _mappings(text: str) -> str | ColumnMapping:
     """A mapping written as ``ticker=TICKER;shares=SHARES;...``; anything else is a path."""
     if not text.startswith("ticker="):
         return text
-    settings = dict(setting.split("=", 1) for setting in text.split(";"))
+    settings = dict(setting.partition("=")[::2] for setting in text.split(";"))
     include_as_of = settings.pop("include_as_of", "true").lower() != "false"
+    if not set(REQUIRED_FIELDS) <= settings.keys() <= set(FIELDS):
+        raise ArgumentTypeError("map ticker and shares, and optionally name and sector")
     headers = {f"{field}_header": header for field, header in settings.items()}
     return ColumnMapping(**headers, include_as_of=include_as_of)
 
@@ -258,6 +277,14 @@ def _bars(args: Namespace) -> Feed:
     return Feed(args.bars, args.interval)
 
 
+def _check_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Refuse a wrong table before a job replaces good output with what it makes of nulls."""
+    for option, required in _REQUIRED_COLUMNS.items():
+        path = getattr(args, option, None)
+        if isinstance(path, str) and (missing := missing_columns(spark, path, required)):
+            raise ValidationError(f"--{option} {path} lacks the columns {missing}.")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand and show the first rows of its result."""
     parser = ArgumentParser(prog="folioforge", description="Portfolio data jobs for Apache Spark.")
@@ -270,7 +297,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         # The clock is read here only, so that all steps of a run agree on the date.
         subcommand.set_defaults(run=run, as_of=datetime.now(timezone.utc).date())
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("folioforge").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.run(build_session(), args).show(_PREVIEW_ROWS)
+        _check_inputs(spark, args)
+        args.run(spark, args).show(_PREVIEW_ROWS)
     except (ValidationError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import dropwhile
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from folioforge.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 def default_run_id(spark: SparkSession, input_paths: Iterable[str], *settings: object) -> str:
     """An id that stays the same for as long as the inputs and the settings do."""
@@ -34,9 +37,13 @@ def run_stages(
     again before anything reads it. Another ``run_id`` starts from the first stage.
     """
     remaining = list(dropwhile(lambda s: finished_by(spark, progress_dir, s) == run_id, stages))
+    for stage in stages:
+        if stage in remaining:
+            files.write_marker(spark, f"{progress_dir}/{stage}", "")
+        else:
+            _log.info("Skipping stage %s, which this run has already finished", stage)
     for stage in remaining:
-        files.write_marker(spark, f"{progress_dir}/{stage}", "")
-    for stage in remaining:
+        _log.info("Running stage %s", stage)
         stages[stage]()
         files.write_marker(spark, f"{progress_dir}/{stage}", run_id)
 

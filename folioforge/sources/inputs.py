@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,19 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def missing_columns(spark: SparkSession, path: str, required: Sequence[str]) -> list[str]:
+    """The required columns that a Parquet table lacks, which a declared schema would read as null.
+
+    Other formats, and folders that hold no files yet, lack nothing.
+    """
+    if not files.any_match(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}.")
+    if not (files.has_format(spark, path, "parquet") or files.any_match(spark, f"{path}/*=*")):
+        return []
+    stored = spark.read.parquet(path).columns
+    return [name for name in required if name not in stored]
+
+
 def read_sheet_files(spark: SparkSession, path: str, exported_on: date) -> DataFrame:
     """CSV exports of sheets as rows of ``schemas.SHEET_EXPORTS``, one per file.
 

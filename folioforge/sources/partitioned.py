@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from folioforge import schemas
 from folioforge.sources import files
 
+_log = logging.getLogger(__name__)
+
 # The last word of a marker that lists the partitions which a staged update has yet to replace.
 _PENDING = "pending"
 
@@ -110,6 +113,7 @@ class PartitionedTable:
         """Finish an update whose rows were staged but may not all have reached the table."""
         state = files.read_marker(self.spark, self._staged("state")).split()
         if state[-1:] == [_PENDING]:
+            _log.info("Replacing %d partitions of %s", len(state) - 1, self.path)
             staged = self.spark.read.schema(self.schema).parquet(self._staged("update"))
             self.replace_partitions(staged, state[:-1])
             files.write_marker(self.spark, self._staged("state"), "")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.make_temporary_folder(spark, _shared_root(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

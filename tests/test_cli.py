@@ -78,6 +78,15 @@ def test_a_strict_run_exits_with_the_reason(run, tmp_path, capsys, sheet, reason
     assert reason in capsys.readouterr().err
 
 
+def test_a_wrong_or_missing_table_is_refused(run, empty_dir, tmp_path, capsys):
+    snapshots = f"{empty_dir}/position_snapshots.parquet"
+    for bars, reason in [(snapshots, "adj_close"), (tmp_path / "absent.parquet", "nothing at")]:
+        with pytest.raises(SystemExit, match="1"):
+            run("value", positions=snapshots, bars=bars)
+        assert reason in capsys.readouterr().err
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_ready_made_query_runs_at_the_given_date(spark, run, awkward_dir, tmp_path):
     run("query", name="monthly_closes", data=awkward_dir)
     closes = spark.read.parquet(str(tmp_path / "monthly_closes"))

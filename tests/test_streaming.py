@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from folioforge import schemas
+from folioforge.jobs.holdings import build_holdings
 from folioforge.plans.dataset import AS_OF
 from folioforge.streaming import feed_monitor, positions, prices
 from folioforge.streaming.runner import Feed
@@ -95,6 +96,10 @@ def test_a_late_row_spoils_its_pull_and_the_previous_one_stands_again(spark, tmp
     rejected = sorted(positions.read_rejected_pulls(spark, str(tmp_path)).collect())
     assert [row.status for row in rejected] == ["duplicate_ticker", "bad_shares"]
 
+    bars = write_table(tmp_path / "bars.parquet", schemas.PRICE_BARS, [bar("OLD", MONDAY, 7.0)])
+    valued = build_holdings(spark, f"{tmp_path}/positions_latest", bars, str(tmp_path), TUESDAY)
+    assert valued.select("ticker", "value").collect() == [("OLD", 7.0)]
+
 
 def test_an_alert_is_withdrawn_when_the_close_comes_back(spark, tmp_path):
     def deliver(file_name, bars):
