@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folioforge.functions.arrow import from_matrix, to_ragged
 from folioforge.operators.factors import FACTORS
-from folioforge.operators.least_squares import MIN_DETERMINANT, RESPONSE
+from folioforge.operators.least_squares import MIN_DETERMINANT, REGRESSORS, RESPONSE, Y
 from folioforge.operators.ranking import rank_descending, running
 from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize
@@ -73,7 +73,8 @@ def bootstrap(
 def _month_shares(n_months: int, resamples: int, seed: int) -> np.ndarray:
     """The share of each month (row) in each resample (column)."""
     generator = np.random.default_rng([seed, n_months])
-    return generator.multinomial(n_months, np.full(n_months, 1 / n_months), resamples).T / n_months
+    counts = generator.multinomial(n_months, np.full(n_months, 1 / n_months), resamples)
+    return np.ascontiguousarray(counts.T) / n_months
 
 
 def _refitted_alphas(sample: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -83,19 +84,22 @@ def _refitted_alphas(sample: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """
     centre = sample.mean(axis=0)
     columns = (sample - centre).T
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
     means = columns @ shares
+    pairs = list(combinations_with_replacement([*REGRESSORS, Y], 2))
     products = np.array([columns[i] * columns[j] for i, j in pairs]) @ shares
-    cov = np.empty((len(columns), *means.shape))
+    cov = {}
     for (i, j), product in zip(pairs, products):
         cov[i, j] = cov[j, i] = product - means[i] * means[j]
-    a, b, c, response = cov[:, :3]
-    adjugate = np.array([np.cross(u, v, axis=0) for u, v in ((b, c), (c, a), (a, b))])
-    determinant = (a * adjugate[0]).sum(axis=0)
-    variances = np.array([a[0], b[1], c[2]])
-    # Up to rounding, a factor that is constant in a resample has none of its usual variance.
-    regular = (variances > 1e-12 * sample.var(axis=0)[:3, None]).all(axis=0)
-    regular &= determinant >= MIN_DETERMINANT * variances.prod(axis=0)
-    betas = (adjugate * response).sum(axis=1)[:, regular] / determinant[regular]
-    levels = (means + centre[:, None])[:, regular]
-    return levels[3] - (betas * levels[:3]).sum(axis=0)
+
+    def cofactor(i: int, j: int) -> np.ndarray:
+        a, b, c, d = (cov[(i + m) % 3, (j + n) % 3] for m in (1, 2) for n in (1, 2))
+        return a * d - b * c
+
+    determinant = sum(cov[0, j] * cofactor(0, j) for j in REGRESSORS)
+    regular = determinant >= MIN_DETERMINANT * cov[0, 0] * cov[1, 1] * cov[2, 2]
+    explained = 0.0
+    for i in REGRESSORS:
+        # Up to rounding, a factor that is constant in a resample has none of its usual variance.
+        regular &= cov[i, i] > 1e-12 * np.mean(columns[i] ** 2)
+        explained += (means[i] + centre[i]) * sum(cofactor(i, j) * cov[j, Y] for j in REGRESSORS)
+    return (means[Y] + centre[Y])[regular] - explained[regular] / determinant[regular]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from folioforge.functions.arrow import from_matrix, to_matrix
 from folioforge.functions.numbers import array_sum
+from folioforge.operators.columns import computed_once
 from folioforge.operators.copies import as_side, expand_pairs, with_leaders
 from folioforge.operators.skew import lookup, tiled_join
 from folioforge.sources.scratch import materialize
@@ -47,9 +48,11 @@ def correlated_pairs(vectors: DataFrame, threshold: float, miss_rate: float = 0.
     for side in "ab":
         pairs = lookup(pairs, vectors.toDF(f"id_{side}", side), [f"id_{side}"])
     dot_product = array_sum("zip_with(a, b, (x, y) -> x * y)")
-    return pairs.selectExpr(
-        "id_a AS ticker_a", "id_b AS ticker_b", f"least({dot_product}, 1) AS correlation"
-    ).where(f"correlation >= {threshold}d")
+    return (
+        computed_once(pairs, {"correlation": f"least({dot_product}, 1)"})
+        .where(f"correlation >= {threshold}d")
+        .selectExpr("id_a AS ticker_a", "id_b AS ticker_b", "correlation")
+    )
 
 
 def principal_components(vectors: DataFrame, periods: Sequence[date], count: int = 3) -> DataFrame:

@@ -26,9 +26,10 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, as_of: date, days: int =
     scenarios, n_days = _scenarios(prices.through(bars, as_of), days)
     n_worst = max(math.ceil(n_days * TAIL_SHARE), 1)
     portfolio = ["portfolio_id", "total_value"]
-    exposed = lookup(holdings, scenarios, ["ticker"], "left")
+    net = holdings.groupBy(*portfolio, "n_positions", "ticker").agg(F.expr("sum(value) AS value"))
+    exposed = lookup(net, scenarios, ["ticker"], "left")
     losses = (
-        gather_in_lanes(exposed, ["portfolio_id"], "row_no", "n_positions")
+        gather_in_lanes(exposed, ["portfolio_id"], "ticker", "n_positions")
         .selectExpr(*portfolio, "lane", "value", "posexplode_outer(returns) AS (day, daily_return)")
         .groupBy(*portfolio, "lane", "day")
         .agg(total("-value * daily_return").alias("loss"))

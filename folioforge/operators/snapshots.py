@@ -120,8 +120,9 @@ def net_positions(archive: DataFrame) -> DataFrame:
 
     Rows without a ticker net to one row of no shares, so that every snapshot keeps a row.
     """
+    # With keys known to be non-null, all readers get the same plan and share its shuffle.
     return (
-        clean_positions(archive)
+        clean_positions(archive.where("portfolio_id IS NOT NULL AND snapshot_date IS NOT NULL"))
         .groupBy(*SNAPSHOT, F.expr("coalesce(ticker, '') AS ticker"))
         .agg(total("shares").alias("shares"))
         .selectExpr(*SNAPSHOT, "ticker", "if(ticker = '', 0d, round(shares, 6)) AS shares")
