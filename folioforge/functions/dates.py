@@ -21,6 +21,15 @@ def utc_midnight(day: str) -> Column:
     return F.expr(f"timestamp_seconds(bigint(unix_date({day})) * {_SECONDS_PER_DAY})")
 
 
+def month_range(first: str, last: str) -> str:
+    """SQL for the array of month starts from ``first`` through ``last``, which is not before it.
+
+    A ``sequence`` of dates would go through local midnights, which some time zones skip.
+    """
+    offsets = f"sequence(0, int(months_between({last}, {first})))"
+    return f"transform({offsets}, offset -> add_months({first}, offset))"
+
+
 def add_months(day: date, months: int) -> date:
     """Move by calendar months, falling back to the last day of a shorter month."""
     year, month_index = divmod(day.year * 12 + day.month - 1 + months, 12)

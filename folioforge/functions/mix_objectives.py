@@ -2,8 +2,9 @@
 
 The model covariance is G G' + D, with three exposures g and a specific variance d per ticker. For
 both objectives here, a ticker's optimal unscaled weight depends only on its own d and on g.z, where
-z is the three exposures of the whole mix. That z minimises |z|^2 / 2 plus a convex term per ticker,
-so a step needs nothing but sums over tickers, and no covariance matrix is ever formed.
+z is the three exposures of the whole mix. So z must equal the sum of weight * g. The difference of
+the two is the gradient of a strictly convex function of z, which Newton's method minimises. A step
+needs nothing but sums over tickers, and no covariance matrix is ever formed.
 """
 
 from __future__ import annotations
@@ -13,27 +14,30 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Full steps converge fastest, also across kinks. Should they cycle, later steps must descend.
-_FULL_STEPS = 40
 _MAX_STEPS = 400
+# A line search ends once the slope has shrunk to this share of the slope at its start.
+_FLAT_SLOPE = 0.01
 
 # What a step needs to know about a set of tickers. Sets combine by adding their records.
 SUMS = np.dtype(
     [
         ("weight", float),
         ("specific_variance", float),
-        ("value", float),
         ("exposure", float, 3),
         ("curvature", float, (3, 3)),
     ]
 )
 
-# One portfolio's progress. It starts as zeros, and is solved once its total weight is set.
+# One portfolio's progress. It starts as zeros, and is solved once its total weight is set. The
+# point z is ``reach`` along a line, on which the minimum lies between ``low`` and ``high``.
 STATE = np.dtype(
     [
-        ("trial", float, 3),
-        ("accepted", float, 3),
-        ("accepted_value", float),
+        ("z", float, 3),
+        ("direction", float, 3),
+        ("first_slope", float),
+        ("reach", float),
+        ("low", float),
+        ("high", float),
         ("steps", float),
         ("total_weight", float),
         ("volatility", float),
@@ -41,36 +45,35 @@ STATE = np.dtype(
 )
 
 
-class Terms(NamedTuple):
-    """Per ticker: its unscaled weight, its term of the objective, and that term's curvature."""
+class Response(NamedTuple):
+    """Per ticker: its unscaled weight, and how fast that falls as g.z rises."""
 
     weight: np.ndarray
-    value: np.ndarray
     curvature: np.ndarray
 
 
-Objective = Callable[[np.ndarray, np.ndarray], Terms]
+Objective = Callable[[np.ndarray, np.ndarray], Response]
 
 
-def least_variance(g_dot_z: np.ndarray, d: np.ndarray) -> Terms:
+def least_variance(g_dot_z: np.ndarray, d: np.ndarray) -> Response:
     """The long-only mix of least variance: tickers that move too much with it get exactly 0."""
     weight = np.maximum(1 - g_dot_z, 0) / d
-    return Terms(weight, d * weight**2 / 2, (weight > 0) / d)
+    return Response(weight, (weight > 0) / d)
 
 
-def equal_risk(g_dot_z: np.ndarray, d: np.ndarray) -> Terms:
+def equal_risk(g_dot_z: np.ndarray, d: np.ndarray) -> Response:
     """The mix in which each ticker contributes the same risk: weight * (d * weight + g.z) = 1."""
     root = np.sqrt(g_dot_z**2 + 4 * d)
     far = root + np.abs(g_dot_z)
     weight = np.where(g_dot_z > 0, 2 / far, far / (2 * d))
-    return Terms(weight, d * weight**2 / 2 + np.log(weight), weight / root)
+    return Response(weight, weight / root)
 
 
 def evaluate(
     objective: Objective, tickers: np.ndarray, sizes: np.ndarray, states: np.ndarray
-) -> Terms:
-    """The terms of consecutive blocks of rows (g, d), each at its own portfolio's trial point."""
-    z = np.repeat(states["trial"], sizes, axis=0)
+) -> Response:
+    """The response of consecutive blocks of rows (g, d), each to its own portfolio's z."""
+    z = np.repeat(states["z"], sizes, axis=0)
     return objective((tickers[:, :3] * z).sum(axis=1), tickers[:, 3])
 
 
@@ -79,33 +82,54 @@ def block_sums(
 ) -> np.ndarray:
     """The ``SUMS`` of each of those blocks."""
     g, d = tickers[:, :3], tickers[:, 3]
-    weight, value, curvature = evaluate(objective, tickers, sizes, states)
+    weight, curvature = evaluate(objective, tickers, sizes, states)
     outer = (g[:, :, None] * g[:, None, :]).reshape(-1, 9)
-    fields = [weight, d * weight**2, value, weight[:, None] * g, curvature[:, None] * outer]
+    fields = [weight, d * weight**2, weight[:, None] * g, curvature[:, None] * outer]
     sums = np.add.reduceat(np.column_stack(fields), np.cumsum(sizes) - sizes)
     return sums.ravel().view(SUMS)
 
 
 def newton_step(states: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Each portfolio's next ``STATE``, given the ``SUMS`` of all its tickers at its trial point."""
+    """Each portfolio's next ``STATE``, given the ``SUMS`` of all its tickers at its present z.
+
+    A full Newton step can overshoot where a ticker enters the mix. It is then taken back to the
+    minimum on its line before a new direction is chosen.
+    """
     if (states["steps"] >= _MAX_STEPS).any():
         raise ArithmeticError(f"A mix was not found within {_MAX_STEPS} Newton steps.")
-    z = states["trial"]
-    value = (z**2).sum(axis=1) / 2 + sums["value"]
-    step = np.linalg.solve(np.eye(3) + sums["curvature"], (sums["exposure"] - z)[..., None])[..., 0]
-    descended = value <= states["accepted_value"] + 1e-13 * np.abs(value)
-    accepted = descended | (states["steps"] < _FULL_STEPS)
-    solved = np.abs(step).max(axis=1) <= 1e-12 * (1 + np.abs(z).max(axis=1))
-
-    after = states.copy()
+    gradient, hessian = states["z"] - sums["exposure"], np.eye(3) + sums["curvature"]
+    step = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
+    solved = np.abs(step).max(axis=1) <= 1e-12 * (1 + np.abs(states["z"]).max(axis=1))
+
+    onward = states.copy()
+    onward["z"] += step
+    onward["direction"], onward["first_slope"] = step, np.vecdot(gradient, step)
+    onward["low"], onward["reach"], onward["high"] = 0, 1, 1
+    searching, along_line = _line_search(states, gradient, hessian)
+    after = np.where(solved, states, np.where(searching, along_line, onward))
     after["steps"] += 1
-    after["accepted"][accepted] = z[accepted]
-    after["accepted_value"][accepted] = value[accepted]
-    next_trial = np.where(accepted[:, None], z + step, (z + states["accepted"]) / 2)
-    after["trial"][~solved] = next_trial[~solved]
 
     final = sums[solved]
-    variance = (final["exposure"] ** 2).sum(axis=1) + final["specific_variance"]
+    variance = np.vecdot(final["exposure"], final["exposure"]) + final["specific_variance"]
     after["total_weight"][solved] = final["weight"]
     after["volatility"][solved] = np.sqrt(variance) / final["weight"]
     return after
+
+
+def _line_search(
+    states: np.ndarray, gradient: np.ndarray, hessian: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Who is still short of the minimum on their line, and everyone's next guess at it."""
+    direction, reach = states["direction"], states["reach"]
+    slope = np.vecdot(gradient, direction)
+    low = np.where(slope < 0, reach, states["low"])
+    high = np.where(slope > 0, reach, states["high"])
+    searching = (np.abs(slope) > -_FLAT_SLOPE * states["first_slope"]) & (high - low > 1e-15)
+
+    bend = np.einsum("pi,pij,pj->p", direction, hessian, direction)
+    guess = reach - slope / np.where(searching, bend, np.inf)
+    after = states.copy()
+    after["low"], after["high"] = low, high
+    after["reach"] = np.where((low < guess) & (guess < high), guess, (low + high) / 2)
+    after["z"] += (after["reach"] - reach)[:, None] * direction
+    return searching, after

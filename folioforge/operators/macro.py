@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioforge.functions.dates import month_range
 from folioforge.functions.text import parse_number
 from folioforge.operators.columns import computed_once
 from folioforge.operators.factors import FACTORS
@@ -49,7 +50,7 @@ def known_by_month(releases: DataFrame, factors: DataFrame) -> DataFrame:
         )
         .withColumn("known_until", F.least("known_until", last_period))
         .where("known_from <= known_until")
-        .selectExpr("*", "explode(sequence(known_from, known_until, INTERVAL 1 MONTH)) AS period")
+        .selectExpr("*", f"explode({month_range('known_from', 'known_until')}) AS period")
         .join(F.broadcast(factors), "period", "left_semi")
         .select("series_code", "period", "figure.*")
     )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from folioforge.functions.text import normalize
 from folioforge.operators.columns import computed_once
+from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize
 
-# Sectors are free text. The model has a class for each of the commonest, which fixes its size.
-MAX_CLASSES = 128
 # Monthly returns beyond this are mostly bad ticks, and are clipped to it.
 _LARGEST_RETURN = 0.3
 
@@ -44,43 +43,56 @@ def predict_sectors(returns: DataFrame, known: DataFrame, min_months: int = 24)
         .where(f"n_months >= {min_months}")
         .join(known, "ticker", "left")
     )
-    market = clipped.groupBy("period").agg(F.avg("clipped").alias("market"))
-    features = clipped.join(F.broadcast(market), "period").selectExpr(
-        "ticker",
-        "known_sector",
-        "period",
-        """try_divide(clipped - market,
-                      sqrt(avg(pow(clipped - market, 2)) OVER (PARTITION BY ticker))) AS move""",
-    )
     tickers = clipped.select("ticker", "known_sector").distinct()
-    classes = (
-        tickers.where("known_sector IS NOT NULL")
-        .groupBy("known_sector")
-        .agg(F.count("*").alias("n_tickers"))
-        .orderBy(F.desc("n_tickers"), "known_sector")
-        .limit(MAX_CLASSES)
+    return (
+        _with_commonest_sector(tickers)
+        .join(_nearest_sectors(_moves(clipped)), "ticker", "left")
+        .selectExpr(*tickers.columns, "coalesce(nearest, commonest) AS predicted_sector")
+    )
+
+
+def _moves(clipped: DataFrame) -> DataFrame:
+    """Each month's ``move``: the return less the market's, in units of the ticker's usual one."""
+    market = clipped.groupBy("period").agg(F.expr("avg(clipped) AS market"))
+    usual = "sqrt(avg(pow(clipped - market, 2)) OVER (PARTITION BY ticker))"
+    return clipped.join(F.broadcast(market), "period").selectExpr(
+        "ticker", "known_sector", "period", f"try_divide(clipped - market, {usual}) AS move"
     )
-    centroids = (
-        features.join(F.broadcast(classes), "known_sector", "left_semi")
+
+
+def _nearest_sectors(moves: DataFrame) -> DataFrame:
+    """Per ticker: the sector whose other tickers' summed moves point most nearly its own way."""
+    centroids = materialize(
+        moves.where("known_sector IS NOT NULL")
         .groupBy(F.expr("known_sector AS sector"), "period")
-        .agg(F.sum("move").alias("sector_move"))
+        .agg(F.expr("sum(move) AS sector_move"))
     )
-    nearest = (
-        features.join(F.broadcast(centroids), "period")
+    return (
+        lookup(moves, centroids, ["period"])
         .selectExpr("*", "sector_move - if(known_sector = sector, move, 0) AS peer_move")
         .groupBy("ticker", "sector")
         .agg(F.expr("try_divide(sum(move * peer_move), sqrt(sum(pow(peer_move, 2)))) AS score"))
         .where("score IS NOT NULL")
         .groupBy("ticker")
-        .agg(F.expr("min(struct(-score, sector)).sector AS nearest_sector"))
+        .agg(F.expr("min(struct(-score, sector)).sector AS nearest"))
     )
-    # A ticker that shares no month with any labelled one gets the commonest sector of the others.
-    commonest = """array_min(filter(
-        transform(classes, c -> struct(int(c.known_sector <=> known_sector) - c.n_tickers AS rarity,
-                                       c.known_sector AS sector)),
-        c -> c.rarity < 0)).sector"""
-    return (
-        tickers.join(nearest, "ticker", "left")
-        .withColumn("classes", classes.selectExpr("collect_list(struct(*))").scalar())
-        .selectExpr(*tickers.columns, f"coalesce(nearest_sector, {commonest}) AS predicted_sector")
+
+
+def _with_commonest_sector(tickers: DataFrame) -> DataFrame:
+    """Add the other tickers' ``commonest`` sector, for one that shares no month with any of them.
+
+    Leaving one ticker out can only swap the two sectors in the lead.
+    """
+    leading = (
+        tickers.where("known_sector IS NOT NULL")
+        .groupBy(F.expr("known_sector AS sector"))
+        .agg(F.expr("count(*) AS n"))
+        .orderBy(F.desc("n"), "sector")
+        .limit(2)
+        .selectExpr("collect_list(struct(sector, n))")
+    )
+    others = "x.n - int(x.sector <=> known_sector)"
+    ranked = f"transform(filter(top_two, x -> {others} > 0), x -> struct(-({others}), x.sector))"
+    return tickers.withColumn("top_two", leading.scalar()).selectExpr(
+        *tickers.columns, f"array_min({ranked}).sector AS commonest"
     )

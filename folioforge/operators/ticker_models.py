@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.arrow import from_matrix, to_matrix, to_ragged
+from folioforge.functions.dates import month_range
 from folioforge.functions.numbers import MAD_TO_SIGMA, array_median
 from folioforge.operators.columns import computed_once
 from folioforge.operators.factors import FACTORS, excess_returns
@@ -30,6 +31,7 @@ MIN_RELIABLE_MONTHS = 24
 
 # Huber's threshold in standard deviations, which keeps 95% efficiency on normal residuals.
 HUBER_THRESHOLD = 1.345
+# A few steps reach the minimum. Only a fit whose steps stay at rounding error uses them all.
 _HUBER_MAX_STEPS = 500
 
 
@@ -50,11 +52,7 @@ def reliable(fits: DataFrame) -> DataFrame:
 
 def factor_premia(fits: DataFrame) -> DataFrame:
     """What each exposure earns, by the monthly cross-sections of Fama and MacBeth (1973)."""
-    cross_sections = (
-        fits.selectExpr(*BETAS, "inline(months)")
-        .groupBy("period")
-        .agg(*moments(BETAS))
-    )
+    cross_sections = fits.selectExpr("*", "inline(months)").groupBy("period").agg(*moments(BETAS))
     terms = ", ".join(f"'{term}', {name}" for term, name in zip(TERMS, COEFFICIENTS))
     return (
         solve(cross_sections)
@@ -82,7 +80,7 @@ def estimate_missing_returns(
     listed = monthly_closes.groupBy("ticker").agg(
         F.min("period").alias("first_close"), F.max("period").alias("last_close")
     )
-    all_months = f"sequence(least(DATE '{first_period}', last_close), last_close, INTERVAL 1 MONTH)"
+    all_months = month_range(f"least(DATE '{first_period}', last_close)", "last_close")
     return (
         fits.where(f"n_obs >= {min_obs}")
         .join(listed, "ticker")

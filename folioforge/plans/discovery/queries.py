@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folioforge.functions.dates import return_periods
 from folioforge.operators import comovement, overlap, returns, sectors, styles, ticker_models
 from folioforge.operators.prices import HISTORY_YEARS
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 
 MIN_OVERLAP = 0.8
 MIN_JACCARD = Fraction(7, 10)
@@ -19,43 +19,43 @@ MIN_CORRELATION = 0.95
 
 def portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of portfolios whose weights overlap by at least 80%."""
-    return overlap.overlapping_pairs(Dataset(spark, data_dir).mixes, MIN_OVERLAP).drop("n_either")
+    return overlap.overlapping_pairs(Tables(spark, data_dir).mixes, MIN_OVERLAP).drop("n_either")
 
 
 def portfolio_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of portfolios that copy one another, directly or through others."""
-    return overlap.families(Dataset(spark, data_dir).mixes, MIN_OVERLAP)
+    return overlap.families(Tables(spark, data_dir).mixes, MIN_OVERLAP)
 
 
 def approx_similar_portfolios(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Pairs of portfolios that currently hold nearly the same tickers."""
-    return overlap.similar_sets(Dataset(spark, data_dir, as_of).current_tickers, MIN_JACCARD)
+    return overlap.similar_sets(Tables(spark, data_dir, as_of).current_tickers, MIN_JACCARD)
 
 
 def approx_correlated_tickers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Pairs of tickers that move almost as one and so give no diversification."""
-    return comovement.correlated_pairs(_vectors(Dataset(spark, data_dir, as_of)), MIN_CORRELATION)
+    return comovement.correlated_pairs(_vectors(Tables(spark, data_dir, as_of)), MIN_CORRELATION)
 
 
 def statistical_factors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The three strongest common return patterns, learned from all tickers."""
-    vectors = _vectors(Dataset(spark, data_dir, as_of))
+    vectors = _vectors(Tables(spark, data_dir, as_of))
     return comovement.principal_components(vectors, return_periods(as_of, HISTORY_YEARS))
 
 
 def style_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Five investment styles, clustered from the tickers' market, size and value loadings."""
-    fits = Dataset(spark, data_dir, as_of).ticker_fits
+    fits = Tables(spark, data_dir, as_of).ticker_fits
     return styles.style_clusters(ticker_models.reliable(fits))
 
 
 def predict_missing_sectors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The sector that each ticker's prices suggest, to fill in labels and question wrong ones."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     monthly = returns.one_month_returns(data.monthly_closes)
     return sectors.predict_sectors(monthly, sectors.known_sectors(data.archive))
 
 
-def _vectors(data: Dataset) -> DataFrame:
+def _vectors(data: Tables) -> DataFrame:
     monthly = returns.one_month_returns(data.monthly_closes)
     return returns.unit_vectors(monthly, return_periods(data.as_of, HISTORY_YEARS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import holdings as jobs
 from folioforge.operators import exposure, rebalancing, sectors, valuation
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize, scratch_folder
 
 
@@ -20,7 +20,7 @@ def build_holdings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 def holdings_violations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Why a portfolio cannot be valued: no prices, missing prices or no positive total."""
-    priced = materialize(Dataset(spark, data_dir, as_of).priced_positions)
+    priced = materialize(Tables(spark, data_dir, as_of).priced_positions)
     return valuation.violations(priced).drop("as_of")
 
 
@@ -32,7 +32,7 @@ def backfill_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past valuations that differ between the prices known on the day and those known now."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return valuation.restatements(data.archive, data.bars)
 
 
@@ -44,34 +44,34 @@ def export_positions_current(spark: SparkSession, data_dir: str, as_of: date = A
 
 def export_portfolio_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Export each portfolio's size, value and largest weight as a dashboard CSV."""
-    sources = (*_positions_and_bars(spark, data_dir), Dataset(spark, data_dir).path("portfolios"))
+    sources = (*_positions_and_bars(spark, data_dir), Tables(spark, data_dir).path("portfolios"))
     return jobs.export_summary(spark, *sources, scratch_folder(spark, "exports"), as_of)
 
 
 def top_holdings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's ten largest holdings by weight."""
-    return exposure.top_holdings(Dataset(spark, data_dir, as_of).holdings)
+    return exposure.top_holdings(Tables(spark, data_dir, as_of).holdings)
 
 
 def sector_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's value by sector, beside the sector's share across all portfolios."""
-    return exposure.sector_exposure(Dataset(spark, data_dir, as_of).holdings)
+    return exposure.sector_exposure(Tables(spark, data_dir, as_of).holdings)
 
 
 def ticker_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each ticker's total exposure, its largest holder and its size against trading volume."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     return exposure.ticker_exposure(data.holdings, data.bars, as_of)
 
 
 def rebalance_to_target(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Current weights beside the target mix, and the shares that would restore it."""
-    return _targets(Dataset(spark, data_dir, as_of)).drop("price", "total_value")
+    return _targets(Tables(spark, data_dir, as_of)).drop("price", "total_value")
 
 
 def constrained_rebalance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whole-share trades toward the target, within limits on turnover, sectors and factors."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     known = sectors.known_sectors(data.archive)
     return rebalancing.constrained_trades(
         _targets(data), known, data.ticker_fits, rebalancing.TradingLimits()
@@ -79,10 +79,10 @@ def constrained_rebalance(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 
 def _positions_and_bars(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return data.path("position_snapshots"), data.path("price_bars")
 
 
-def _targets(data: Dataset) -> DataFrame:
+def _targets(data: Tables) -> DataFrame:
     closes = valuation.recent_closes(data.bars, data.as_of)
     return rebalancing.target_positions(materialize(data.priced_positions), data.mixes, closes)

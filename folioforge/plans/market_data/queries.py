@@ -8,65 +8,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import clean_tables
 from folioforge.operators import factors, macro, universe
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import scratch_folder
 
 
 def load_factor_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw factor file as a monthly table of factor returns and the riskless rate."""
-    return Dataset(spark, data_dir).factors
+    return Tables(spark, data_dir).factors
 
 
 def factor_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every line of the factor file, so that dropped months are seen."""
-    return factors.audit(Dataset(spark, data_dir).factor_lines)
+    return factors.audit(Tables(spark, data_dir).factor_lines)
 
 
 def factor_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five months of factors, to confirm their range."""
-    return factors.head_and_tail(Dataset(spark, data_dir).factors)
+    return factors.head_and_tail(Tables(spark, data_dir).factors)
 
 
 def clean_macro_series(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Reduce releases and revisions to the stored table with one figure per observation."""
-    macro_path = Dataset(spark, data_dir).path("macro_observations")
+    macro_path = Tables(spark, data_dir).path("macro_observations")
     return clean_tables.write_macro(spark, macro_path, scratch_folder(spark, "macro"), as_of)
 
 
 def macro_known_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest figure of each series that was known at each month's end, without look-ahead."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return macro.known_by_month(data.macro_releases, data.factors)
 
 
 def macro_factor_correlations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How closely each series' monthly changes move with the three factors."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return macro.factor_correlations(macro.latest_figures(data.macro_releases, as_of), data.factors)
 
 
 def clean_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the tracked tickers and their roles into the stored universe table."""
-    universe_path = Dataset(spark, data_dir).path("universe_rows")
+    universe_path = Tables(spark, data_dir).path("universe_rows")
     return clean_tables.write_universe(spark, universe_path, scratch_folder(spark, "universe"))
 
 
 def universe_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Where what a portfolio holds differs from what its universe says it holds."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     return universe.reconcile(data.current_tickers, data.universe)
 
 
 def watchlist_performance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The latest price and trailing returns of each watched ticker, ranked within its watchlist."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     trailing = universe.trailing_returns(data.bars, as_of)
     return universe.watchlist_performance(data.universe, trailing)
 
 
 def publish_clean_tables(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Write the clean prices, holdings, universe and macro tables, and report what each holds."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return clean_tables.publish(
         spark,
         bars_path=data.path("price_bars"),

@@ -21,13 +21,13 @@ from folioforge.operators import (
 from folioforge.operators import factor_model as model
 from folioforge.operators.least_squares import COEFFICIENTS
 from folioforge.operators.prices import HISTORY_YEARS
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize, scratch_folder
 
 
 def regression_input(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The rows that the model fits: portfolios' excess returns beside the factors."""
-    return Dataset(spark, data_dir, as_of).regression_input
+    return Tables(spark, data_dir, as_of).regression_input
 
 
 def factor_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -47,7 +47,7 @@ def factor_model_diagnostics(spark: SparkSession, data_dir: str, as_of: date = A
 
 def sheet_to_factor_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sync, value and fit in turn through stored tables; give how far each portfolio got."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return end_to_end.sheets_to_factor_model(
         spark,
         sheets_path=data.path("sheet_rows"),
@@ -70,56 +70,56 @@ def refresh_factor_model(
 
 def factor_attribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each month's excess return split into alpha, three factor parts and a residual."""
-    return model.attribution(Dataset(spark, data_dir, as_of).portfolio_fits)
+    return model.attribution(Tables(spark, data_dir, as_of).portfolio_fits)
 
 
 def factor_model_hac_errors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Standard errors of the loadings that hold under serial correlation and unequal variance."""
-    return model.hac_errors(Dataset(spark, data_dir, as_of).portfolio_fits)
+    return model.hac_errors(Tables(spark, data_dir, as_of).portfolio_fits)
 
 
 def rolling_factor_betas(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's loadings over a moving 36-month window."""
-    return model_stability.rolling_betas(Dataset(spark, data_dir, as_of).regression_input)
+    return model_stability.rolling_betas(Tables(spark, data_dir, as_of).regression_input)
 
 
 def factor_model_holdout(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How well a model trained on the earlier years explains the last year, which it never saw."""
-    rows = Dataset(spark, data_dir, as_of).regression_input
+    rows = Tables(spark, data_dir, as_of).regression_input
     return model_stability.holdout_errors(rows, first_test_period=return_periods(as_of, 1)[0])
 
 
 def alpha_screen(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """All portfolios ranked by alpha, and which stay significant given how many were tested."""
-    return alpha.screen(model.coefficients(Dataset(spark, data_dir, as_of).portfolio_fits))
+    return alpha.screen(model.coefficients(Tables(spark, data_dir, as_of).portfolio_fits))
 
 
 def bootstrap_alpha(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A resampling interval for each portfolio's alpha that does not assume normal residuals."""
-    return alpha.bootstrap(Dataset(spark, data_dir, as_of).portfolio_fits)
+    return alpha.bootstrap(Tables(spark, data_dir, as_of).portfolio_fits)
 
 
 def ticker_factor_betas(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The three-factor fit of every ticker on its own."""
-    fits = Dataset(spark, data_dir, as_of).ticker_fits
+    fits = Tables(spark, data_dir, as_of).ticker_fits
     return fits.select("ticker", "n_obs", *COEFFICIENTS, "residual_vol", "r_squared")
 
 
 def robust_factor_betas(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Ticker loadings that bad ticks and extreme months do not dominate."""
-    fits = Dataset(spark, data_dir, as_of).ticker_fits
+    fits = Tables(spark, data_dir, as_of).ticker_fits
     return ticker_models.robust_betas(ticker_models.reliable(fits))
 
 
 def factor_premia(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """What each factor exposure earns across all tickers."""
-    fits = Dataset(spark, data_dir, as_of).ticker_fits
+    fits = Tables(spark, data_dir, as_of).ticker_fits
     return ticker_models.factor_premia(ticker_models.reliable(fits))
 
 
 def fill_missing_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Estimates of the monthly returns that late listings and gaps leave missing."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     closes = materialize(data.monthly_closes)
     return ticker_models.estimate_missing_returns(
         ticker_models.fit_tickers(closes, data.factors),
@@ -131,29 +131,29 @@ def fill_missing_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def factor_exposure_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Style drift: each portfolio's factor exposure at every snapshot, from what it held."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     priced = valuation.price_archive(data.archive, data.bars)
     return exposure.factor_exposure(priced, data.ticker_fits)
 
 
 def min_variance_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The long-only mix of each portfolio's tickers with the least model variance."""
-    return _optimal_weights(Dataset(spark, data_dir, as_of), least_variance)
+    return _optimal_weights(Tables(spark, data_dir, as_of), least_variance)
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The mix of each portfolio's tickers in which all contribute the same model risk."""
-    return _optimal_weights(Dataset(spark, data_dir, as_of), equal_risk)
+    return _optimal_weights(Tables(spark, data_dir, as_of), equal_risk)
 
 
 def _model_inputs(spark: SparkSession, data_dir: str, as_of: date) -> jobs.ModelInputs:
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return jobs.ModelInputs(
         data.path("portfolio_weights"), data.path("price_bars"), data.path("factor_lines"), as_of
     )
 
 
-def _optimal_weights(data: Dataset, objective: Objective) -> DataFrame:
+def _optimal_weights(data: Tables, objective: Objective) -> DataFrame:
     fits = ticker_models.reliable(data.ticker_fits)
     risk = allocation.risk_model(fits, data.factors, return_periods(data.as_of, HISTORY_YEARS))
     return allocation.optimal_weights(data.mixes, risk, objective)

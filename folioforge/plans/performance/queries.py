@@ -7,35 +7,35 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.operators import mixes, performance, risk, track_record
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize
 
 
 def check_weight_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each portfolio's weights sum to 1, as they must before they are modelled."""
-    return mixes.weight_sums(Dataset(spark, data_dir).weights)
+    return mixes.weight_sums(Tables(spark, data_dir).weights)
 
 
 def portfolio_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each static mix's monthly returns, in the months in which every holding has one."""
-    return Dataset(spark, data_dir, as_of).portfolio_returns
+    return Tables(spark, data_dir, as_of).portfolio_returns
 
 
 def history_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many months each mix loses to incomplete prices, and which ticker is most to blame."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     return mixes.history_coverage(data.mixes, data.histories)
 
 
 def performance_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each mix's five-year growth, volatility, Sharpe ratio and deepest drawdown."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     return performance.summary(data.portfolio_returns, data.factors)
 
 
 def benchmark_comparison(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each mix's active return, tracking error, information ratio and beta per benchmark."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     histories = materialize(data.histories)
     monthly = mixes.portfolio_returns(data.mixes, histories)
     return performance.benchmark_comparison(monthly, data.universe, histories)
@@ -43,13 +43,13 @@ def benchmark_comparison(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def risk_contributions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each mix's mean return and variance, attributed to its holdings."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     return performance.risk_contributions(data.portfolio_returns, data.mixes, data.histories)
 
 
 def daily_portfolio_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every portfolio marked to market on every trading day, by the positions then in force."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return track_record.daily_values(data.archive, data.bars, as_of).select(
         "portfolio_id",
         "trade_date",
@@ -63,23 +63,23 @@ def daily_portfolio_value(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 def realised_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's time-weighted monthly growth from the shares that it held."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return track_record.realised_returns(track_record.daily_values(data.archive, data.bars, as_of))
 
 
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each portfolio buys and sells per year, relative to its value."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return track_record.turnover(data.archive, data.bars)
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's internal rate of return, with its trades as deposits and withdrawals."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return track_record.money_weighted_returns(data.archive, data.bars, as_of)
 
 
 def value_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's one-day 95% value at risk and expected shortfall over the last year."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     return risk.value_at_risk(data.holdings, data.bars, as_of)

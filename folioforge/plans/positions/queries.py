@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import positions as jobs
 from folioforge.operators import sheets, snapshots
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize, scratch_folder
 
 
 def sync_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, validate and store all sheet pulls; give each portfolio's latest positions."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     output = jobs.PositionFolders.under(scratch_folder(spark, "positions"))
     latest = jobs.sync_positions(spark, data.path("sheet_rows"), data.path("portfolios"), output)
     return latest.drop("row_no")
@@ -22,7 +22,7 @@ def sync_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_positions_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync positions from the sheets' CSV exports instead of their pulls."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     output = jobs.PositionFolders.under(scratch_folder(spark, "positions"))
     return jobs.sync_positions_from_csv(
         spark, data.path("sheet_exports"), data.path("portfolios"), output
@@ -31,7 +31,7 @@ def sync_positions_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge accepted pulls into a history that starts as the archive; give the whole history."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     folder = jobs.PositionFolders.under(scratch_folder(spark, "positions")).snapshots
     jobs.import_archive(spark, data.path("position_snapshots"), folder)
     history = jobs.upsert_snapshots(spark, data.path("sheet_rows"), data.path("portfolios"), folder)
@@ -40,42 +40,42 @@ def upsert_position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's verdict: accepted, or the first rule that it fails."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return sheets.pull_status(sheets.clean_rows(data.sheet_rows, data.portfolios))
 
 
 def sheet_column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a portfolio's column mapping and its sheet's header disagree."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return sheets.column_violations(data.sheet_rows, data.portfolios)
 
 
 def sheet_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet row with unreadable shares, negative shares or a repeated ticker."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     return sheets.row_violations(materialize(sheets.clean_rows(data.sheet_rows, data.portfolios)))
 
 
 def stored_position_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row that breaks a position rule; valuation does not recheck them."""
-    return snapshots.stored_violations(Dataset(spark, data_dir).archive)
+    return snapshots.stored_violations(Tables(spark, data_dir).archive)
 
 
 def held_tickers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The sorted list of tickers that are held anywhere, for which prices are needed."""
-    return snapshots.ticker_list(Dataset(spark, data_dir, as_of).current_tickers)
+    return snapshots.ticker_list(Tables(spark, data_dir, as_of).current_tickers)
 
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades implied by each portfolio's consecutive snapshots."""
-    return snapshots.position_changes(Dataset(spark, data_dir).archive)
+    return snapshots.position_changes(Tables(spark, data_dir).archive)
 
 
 def position_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive compressed to the intervals in which each position stayed the same."""
-    return snapshots.position_intervals(Dataset(spark, data_dir).archive)
+    return snapshots.position_intervals(Tables(spark, data_dir).archive)
 
 
 def approx_holder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many portfolios held each ticker in each quarter and up to it."""
-    return snapshots.holder_counts(Dataset(spark, data_dir).archive)
+    return snapshots.holder_counts(Tables(spark, data_dir).archive)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import clean_tables
 from folioforge.operators import price_quality, prices, returns, valuation
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import scratch_folder
 
 
 def clean_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce repeated and corrected downloads to the stored table of daily closes."""
-    bars_path = Dataset(spark, data_dir).path("price_bars")
+    bars_path = Tables(spark, data_dir).path("price_bars")
     return clean_tables.write_prices(spark, bars_path, scratch_folder(spark, "prices"))
 
 
@@ -22,7 +22,7 @@ def merge_price_updates(
     spark: SparkSession, data_dir: str, fetched_since: date = date(2025, 6, 25)
 ) -> DataFrame:
     """Store the prices known before a day, merge the downloads since, and list what changed."""
-    bars_path = Dataset(spark, data_dir).path("price_bars")
+    bars_path = Tables(spark, data_dir).path("price_bars")
     folder = scratch_folder(spark, "prices")
     clean_tables.write_prices(spark, bars_path, folder, fetched_before=fetched_since)
     return clean_tables.merge_prices(spark, bars_path, folder, fetched_since=fetched_since)
@@ -30,41 +30,41 @@ def merge_price_updates(
 
 def recent_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The last five trading days of closes for the tickers that are held."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     held = data.current_tickers.select("ticker").distinct()
     return valuation.recent_closes(data.bars, as_of).join(held, "ticker", "left_semi")
 
 
 def last_valid_close(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each ticker's last known close, and how many trading days old it is."""
-    return prices.staleness(Dataset(spark, data_dir).bars, as_of)
+    return prices.staleness(Tables(spark, data_dir).bars, as_of)
 
 
 def monthly_closes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One close per ticker and month of the trailing five years."""
-    return Dataset(spark, data_dir, as_of).monthly_closes
+    return Tables(spark, data_dir, as_of).monthly_closes
 
 
 def asset_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each ticker's simple monthly returns over the trailing five years."""
-    return returns.asset_returns(Dataset(spark, data_dir, as_of).monthly_closes)
+    return returns.asset_returns(Tables(spark, data_dir, as_of).monthly_closes)
 
 
 def daily_returns_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes with their return and a rolling quarter's volatility."""
-    return prices.rolling_volatility(prices.daily_returns(Dataset(spark, data_dir).closes))
+    return prices.rolling_volatility(prices.daily_returns(Tables(spark, data_dir).closes))
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of trading days on which a listed ticker has no price."""
-    return price_quality.price_gaps(Dataset(spark, data_dir).closes)
+    return price_quality.price_gaps(Tables(spark, data_dir).closes)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad ticks and missed splits: daily returns far outside a ticker's usual range."""
-    return price_quality.price_outliers(prices.daily_returns(Dataset(spark, data_dir).closes))
+    return price_quality.price_outliers(prices.daily_returns(Tables(spark, data_dir).closes))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's approximate distribution of daily returns across the market."""
-    return price_quality.return_quantiles(prices.daily_returns(Dataset(spark, data_dir).closes))
+    return price_quality.return_quantiles(prices.daily_returns(Tables(spark, data_dir).closes))

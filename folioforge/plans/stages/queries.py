@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import holdings, positions
 from folioforge.operators import mixes, prices, sheets, valuation
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources import inputs
 from folioforge.sources.scratch import scratch_folder
 
 
 def scan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable CSV export as text, by row and column."""
-    rows, _ = sheets.split_exports(Dataset(spark, data_dir).sheet_exports)
+    rows, _ = sheets.split_exports(Tables(spark, data_dir).sheet_exports)
     cells = rows.selectExpr("portfolio_id", "row_no", "posexplode(cells) AS (index, cell)")
     return cells.selectExpr("portfolio_id", "row_no", "index + 1L AS column_no", "cell")
 
@@ -23,7 +23,7 @@ def scan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stripped headers of every pull: the names that a column mapping can use."""
     return (
-        sheets.pull_headers(Dataset(spark, data_dir).sheet_rows)
+        sheets.pull_headers(Tables(spark, data_dir).sheet_rows)
         .selectExpr(*sheets.PULL, "posexplode(headers) AS (index, header)")
         .selectExpr(*sheets.PULL, "index + 1L AS column_no", "header")
     )
@@ -31,51 +31,51 @@ def trim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row's four fields as typed, for the pulls whose columns can be mapped."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     rows = sheets.map_columns(data.sheet_rows, data.portfolios).where("NOT is_header")
     return rows.select(*sheets.PULL, "row_no", *(f"{field}_text" for field in sheets.FIELDS))
 
 
 def parse_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those rows with their ticker normalised, and their shares as typed and as read."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     rows = sheets.clean_rows(data.sheet_rows, data.portfolios).where("NOT is_header")
     return rows.select(*sheets.PULL, "row_no", "ticker", "shares_text", "shares", "bad_shares")
 
 
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated snapshots that a sync stores: each portfolio's last accepted pull of each day."""
-    return positions.read_history(spark, _synced(Dataset(spark, data_dir)).snapshots)
+    return positions.read_history(spark, _synced(Tables(spark, data_dir)).snapshots)
 
 
 def scan_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest positions CSV that a sync stores, as valuation reads it."""
-    stored = inputs.read_positions_csv(spark, _synced(Dataset(spark, data_dir)).latest)
+    stored = inputs.read_positions_csv(spark, _synced(Tables(spark, data_dir)).latest)
     return stored.select("portfolio_id", "ticker", "shares")
 
 
 def held_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The quote of each held ticker that has one: its last close on a recent trading day."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     held = data.current_tickers.select("ticker").distinct()
     return valuation.current_quotes(data.bars, as_of).join(held, "ticker", "left_semi")
 
 
 def position_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each current position at its own ticker's quote, before any portfolio is rejected."""
-    return Dataset(spark, data_dir, as_of).priced_positions.select(
+    return Tables(spark, data_dir, as_of).priced_positions.select(
         "portfolio_id", "row_no", "ticker", "shares", "price_date", "price", "value"
     )
 
 
 def portfolio_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's sum of those values, with its price date and the rule that rejects it."""
-    return valuation.portfolio_totals(Dataset(spark, data_dir, as_of).priced_positions)
+    return valuation.portfolio_totals(Tables(spark, data_dir, as_of).priced_positions)
 
 
 def scan_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The latest holdings CSV that a valuation stores, as the factor model reads it."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "holdings")
+    data, folder = Tables(spark, data_dir), scratch_folder(spark, "holdings")
     holdings.build_holdings(
         spark, data.path("position_snapshots"), data.path("price_bars"), folder, as_of
     )
@@ -84,14 +84,14 @@ def scan_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def price_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The trailing five years of daily closes of the tickers in any portfolio's weights."""
-    data = Dataset(spark, data_dir)
+    data = Tables(spark, data_dir)
     closes = prices.trailing_window(data.closes, as_of).select("ticker", "trade_date", "close")
     return closes.join(data.weights.select("ticker").distinct(), "ticker", "left_semi")
 
 
 def weighted_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each held ticker's monthly returns times its weight in each mix."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     return (
         mixes.weighted_returns(data.mixes, data.histories)
         .where("prev_period IS NOT NULL")
@@ -101,12 +101,12 @@ def weighted_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def complete_periods(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each month in which a mix has any close, and whether all its tickers have a return in it."""
-    data = Dataset(spark, data_dir, as_of)
+    data = Tables(spark, data_dir, as_of)
     months = mixes.calendar_months(data.mixes, data.histories)
     return months.select("portfolio_id", "period", "kept")
 
 
-def _synced(data: Dataset) -> positions.PositionFolders:
+def _synced(data: Tables) -> positions.PositionFolders:
     output = positions.PositionFolders.under(scratch_folder(data.spark, "positions"))
     positions.sync_positions(data.spark, data.path("sheet_rows"), data.path("portfolios"), output)
     return output

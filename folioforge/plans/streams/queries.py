@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import scratch_folder
 from folioforge.streaming import feed_monitor, positions, prices
 from folioforge.streaming.runner import Feed
@@ -29,7 +29,7 @@ def stream_monthly_returns(spark: SparkSession, data_dir: str, as_of: date = AS_
 def stream_portfolio_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """All current portfolios, marked to market as prices stream in."""
     bars, folder = _feed_and_folder(spark, data_dir, "price_bars")
-    snapshots_path = Dataset(spark, data_dir).path("position_snapshots")
+    snapshots_path = Tables(spark, data_dir).path("position_snapshots")
     prices.start_portfolio_values(spark, bars, snapshots_path, folder, as_of).awaitTermination()
     return prices.read_portfolio_values(spark, folder)
 
@@ -51,10 +51,10 @@ def stream_price_revision_alerts(spark: SparkSession, data_dir: str) -> DataFram
 def stream_sync_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's latest valid positions, kept current from a stream of sheet rows."""
     rows, folder = _feed_and_folder(spark, data_dir, "sheet_rows")
-    mappings_path = Dataset(spark, data_dir).path("portfolios")
+    mappings_path = Tables(spark, data_dir).path("portfolios")
     positions.start_positions(spark, rows, mappings_path, folder).awaitTermination()
     return positions.read_positions(spark, folder).drop("row_no")
 
 
 def _feed_and_folder(spark: SparkSession, data_dir: str, table: str) -> tuple[Feed, str]:
-    return Feed(Dataset(spark, data_dir).path(table)), scratch_folder(spark, "stream")
+    return Feed(Tables(spark, data_dir).path(table)), scratch_folder(spark, "stream")

@@ -28,7 +28,7 @@ AS_OF = date(2025, 6, 30)
 
 
 @dataclass
-class Dataset:
+class Tables:
     """The tables ``<folder>/<name>.parquet`` as of a run date.
 
     Each frame is built when it is first asked for, and shared by all who ask again.

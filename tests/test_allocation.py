@@ -87,6 +87,21 @@ def test_badly_conditioned_mixes_are_solved(frame, objective, conditions):
         _assert_optimal(mix, own[:, :3] @ own[:, :3].T + np.diag(own[:, 3]), conditions)
 
 
+def test_tickers_that_the_factors_explain_almost_fully_do_not_stall_the_solver(frame):
+    rng, model, _ = _random_model(seed=3, n_tickers=400)
+    model[::2, 3] = 1e-9 * (model[::2, :3] ** 2).sum(axis=1)
+    tickers = frame(MODEL, [(str(index), *row) for index, row in enumerate(model.tolist())])
+    mixes = [(id_, str(t), 30) for id_ in range(2_000) for t in rng.choice(400, 30, replace=False)]
+    least, equal = (
+        allocation.optimal_weights(frame(MIXES, mixes), tickers, objective)
+        .toPandas()
+        .groupby("portfolio_id")
+        for objective in (least_variance, equal_risk)
+    )
+    np.testing.assert_allclose([least.weight.sum(), equal.weight.sum()], 1)
+    assert (least.volatility.max() < equal.volatility.min()).all()
+
+
 @pytest.mark.parametrize("objective", [least_variance, equal_risk])
 def test_a_portfolio_split_over_blocks_gets_the_same_mix(frame, objective):
     _, _, tickers = _random_model(seed=2, n_tickers=60)

@@ -12,7 +12,7 @@ from folioforge.jobs import clean_tables, end_to_end, holdings, models, position
 from folioforge.jobs.stages import default_run_id, run_stages
 from folioforge.operators.sheets import ColumnMapping
 from folioforge.operators.validation import ValidationError
-from folioforge.plans.dataset import AS_OF, Dataset
+from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources import outputs
 from folioforge.sources.csv_files import read_csv
 from folioforge.sources.partitioned import PartitionedTable
@@ -143,7 +143,7 @@ def test_a_price_merge_resumes_with_all_its_changes(spark, awkward_dir, tmp_path
 def test_a_stopped_refresh_ends_in_the_fits_of_a_full_run(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    path, store = Dataset(spark, awkward_dir).path, str(tmp_path)
+    path, store = Tables(spark, awkward_dir).path, str(tmp_path)
     source = models.ModelInputs(
         path("portfolio_weights"), path("price_bars"), path("factor_lines"), AS_OF
     )
@@ -164,7 +164,7 @@ def test_the_whole_chain_resumes_without_redoing_finished_stages(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     tables = ("sheet_rows", "portfolios", "price_bars", "factor_lines")
-    arguments = (spark, *map(Dataset(spark, awkward_dir).path, tables), str(tmp_path), AS_OF)
+    arguments = (spark, *map(Tables(spark, awkward_dir).path, tables), str(tmp_path), AS_OF)
 
     def write_half(*_):
         # A made-up, truncated holdings file, as a stop in mid-write could leave it.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from folioforge.operators import ranking, skew
 from folioforge.plans.catalog import QUERIES
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_sql
 
 
 @pytest.fixture
@@ -63,6 +63,15 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure, p
     assert "skew=true" in plan(split)
 
 
+@pytest.mark.parametrize("name", ["portfolio_returns", "daily_portfolio_value", "value_at_risk"])
+def test_portfolios_that_are_salted_into_lanes_add_up_the_same(
+    spark, awkward_dir, monkeypatch, name
+):
+    monkeypatch.setattr(skew, "LANE_SIZE", 1)
+    monkeypatch.setattr(skew, "MAX_LANES", 3)
+    assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(name, awkward_dir))
+
+
 def test_a_tiled_join_shares_out_a_key_that_is_hot_on_both_sides(spark):
     left = spark.range(300).selectExpr("if(id < 200, 0, id) AS key", "id AS a")
     right = spark.range(50, 400).selectExpr("if(id < 150, 0, id) AS key", "id AS b")

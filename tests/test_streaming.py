@@ -9,7 +9,7 @@ import pytest
 
 from folioforge import schemas
 from folioforge.jobs.holdings import build_holdings
-from folioforge.plans.dataset import AS_OF
+from folioforge.plans.tables import AS_OF
 from folioforge.streaming import feed_monitor, positions, prices
 from folioforge.streaming.runner import Feed
 from tests.compare import assert_same_table, run_sql
@@ -111,6 +111,7 @@ def test_an_alert_is_withdrawn_when_the_close_comes_back(spark, tmp_path):
         ]
 
     revised = [bar("A", MONDAY, 100.0), bar("A", MONDAY, 105.0, utc(TUESDAY, 1))]
-    assert deliver("1.parquet", revised) == [(100.0, 105.0)]
+    within_limit = [bar("B", MONDAY, -100.0), bar("B", MONDAY, -100.5, utc(TUESDAY, 1))]
+    assert deliver("1.parquet", revised + within_limit) == [(100.0, 105.0)]
     assert deliver("2.parquet", [bar("A", MONDAY, None, utc(TUESDAY, 2))]) == [(100.0, 105.0)]
     assert deliver("3.parquet", [bar("A", MONDAY, 101.0, utc(TUESDAY, 3))]) == []

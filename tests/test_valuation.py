@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from folioforge import schemas
-from folioforge.operators import valuation
+from folioforge.operators import exposure, valuation
 from tests.tables import bar, utc
 
 AS_OF = date(2024, 1, 8)
@@ -60,6 +60,15 @@ def test_the_total_must_be_positive_but_shorts_and_repeats_pass(price):
     assert sorted(row.weight for row in valuation.holdings(priced).collect()) == [-0.5, 1.5]
 
 
+def test_top_holdings_break_ties_by_ticker_then_row_and_put_missing_weights_last(frame):
+    weights = [("A", None), ("C", 0.3), ("B", 0.3), ("B", 0.3), ("D", -0.4), ("E", 0.5)]
+    holdings = frame(
+        "row_no bigint, ticker string, weight double", [(n, *row) for n, row in enumerate(weights)]
+    ).selectExpr("1L AS portfolio_id", "*", "row_no AS shares", "1d AS price", "1d AS value")
+    top = sorted(exposure.top_holdings(holdings, count=5).collect())
+    assert [(row.rank, row.shares) for row in top] == [(1, 5), (2, 2), (3, 3), (4, 1), (5, 4)]
+
+
 @pytest.mark.parametrize(
     ("last_close", "later_market_days", "is_recent"),
     [
