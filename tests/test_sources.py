@@ -114,3 +114,9 @@ def test_scratch_folders_lie_in_the_shared_folder_and_never_on_a_clusters_local_
     settings.clear()
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(spark, "test")
+
+
+def test_one_machine_needs_no_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", {}.get)
+    assert scratch.materialize(spark.range(3)).count() == 3
