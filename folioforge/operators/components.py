@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.operators.skew import lookup
-from folioforge.sources.scratch import materialize
+from folioforge.sources.scratch import materialize, release, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,12 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             reached.groupBy("node").agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS root"))
         )
         merges.append(merge)
-        links = materialize(
-            _follow(_follow(links, "a", merge), "b", merge)
-            .where("a <> b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
-        )
+        contracted = _follow(_follow(links, "a", merge), "b", merge).where("a <> b")
+        ordered = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        links = supersede(links, ordered.distinct())
+    release(links)
 
     roots = merges.pop()
     while merges:
@@ -45,6 +43,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, found, ["root"]).drop("root")
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Within a task: for each node numbered from 0, the lowest that links ``a``-``b`` lead to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in a column by those that they were merged into."""
     targets = merge.selectExpr(f"node AS {column}", "root AS target")
@@ -59,9 +67,4 @@ def _best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         priorities = np.concatenate([batch["priority_a"], batch["priority_b"]])
         ranked, places = np.unique(np.column_stack([priorities, ends]), axis=0, return_inverse=True)
         nodes, (a, b) = ranked[:, 1], places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes[lowest_connected(a, b, len(nodes))]})

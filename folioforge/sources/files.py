@@ -79,6 +79,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of ``make_temporary_folder`` early. Any other path is left alone."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
-from functools import cache
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Stands in for that setting on a single machine, where a session may already be running.
+LOCAL_VARIABLE = "FOLIOFORGE_LOCAL_SCRATCH"
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,18 +34,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        files.remove_temporary_folder(table.sparkSession, _folders.pop(table))
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the one before it."""
+    stored = materialize(rows)
+    release(table)
+    return stored
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Delete each write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_VARIABLE)
+    if not root:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    return _single_machine_root()
-
-
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="folioforge-")
+    return root.rstrip("/")

@@ -13,11 +13,12 @@ from tests import awkward_market, tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's time zone shows.
