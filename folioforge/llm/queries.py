@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioforge.llm import decontamination, language_id, pieces
+from folioforge.llm import (
+    context_mixing,
+    decontamination,
+    language_id,
+    line_dedup,
+    pieces,
+    quality,
+    simhash,
+    unigram,
+)
 from folioforge.llm.merges import tokenizer_file
 from folioforge.llm.text import fold
 from folioforge.llm.token_counts import count_tokens
@@ -51,3 +60,34 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     predicted = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing, beside a unigram ``base_score``.
+
+    Neither model sees the seventh of the documents that is marked ``held_out``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    training = docs.where(~held_out)
+    mixed = context_mixing.score(docs, context_mixing.fit(training))
+    both = unigram.score(docs, training).join(mixed, "doc_id")
+    return both.select("doc_id", held_out.alias("held_out"), *both.columns[1:])
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose word set is 80% or more like an earlier line's."""
+    return line_dedup.deduplicate(read_table(spark, data_dir, "documents"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the first document that steps of up to four bits lead to."""
+    components = simhash.components(simhash.fingerprints(read_table(spark, data_dir, "documents")))
+    return components.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's surface measures, and whether it reads like those labelled good and civil."""
+    docs = read_table(spark, data_dir, "documents")
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT (toxic <=> 1)")
+    return quality.judge(docs, quality.fit(docs, trusted))

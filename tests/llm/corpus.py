@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+
+from pyspark.sql import DataFrame
 
 CLASHING_COLUMNS = (
     "words", "word", "line", "lines", "score", "n_tokens", "ids", "fingerprint", "component_id",
@@ -54,3 +57,7 @@ def shingles(text: str | None, width: int) -> list[str]:
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def assert_no_python(rows: DataFrame) -> None:
+    assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
