@@ -5,6 +5,10 @@ both objectives here, a ticker's optimal unscaled weight depends only on its own
 z is the three exposures of the whole mix. So z must equal the sum of weight * g. The difference of
 the two is the gradient of a strictly convex function of z, which Newton's method minimises. A step
 needs nothing but sums over tickers, and no covariance matrix is ever formed.
+
+A ticker that the factors explain almost fully has a tiny d, and its weight hangs on digits of g.z
+beyond those of a double. So z and g.z are carried as pairs of doubles, a value and its rounding
+error, and the curvature is summed along its own axes, where its largest part cannot drown the rest.
 """
 
 from __future__ import annotations
@@ -14,7 +18,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 400
+# A portfolio that is unsolved by then is given up, without harm to the others.
+MAX_STEPS = 5_000
+_TOLERANCE = 1e-12
 # A line search ends once the slope has shrunk to this share of the slope at its start.
 _FLAT_SLOPE = 0.01
 
@@ -23,17 +29,20 @@ SUMS = np.dtype(
     [
         ("weight", float),
         ("specific_variance", float),
+        ("gross_exposure", float),
         ("exposure", float, 3),
         ("curvature", float, (3, 3)),
     ]
 )
 
-# One portfolio's progress. It starts as zeros, and is solved once its total weight is set. The
-# point z is ``reach`` along a line, on which the minimum lies between ``low`` and ``high``.
+# One portfolio's progress. It starts as zeros, and ends once its total weight is set: to NaN if it
+# was given up. The point z is ``reach`` times ``direction`` from ``origin``, and the minimum on
+# that line lies between ``low`` and ``high``. The axes are the identity plus ``turn``.
 STATE = np.dtype(
     [
-        ("z", float, 3),
+        ("origin", float, (2, 3)),
         ("direction", float, 3),
+        ("turn", float, (3, 3)),
         ("first_slope", float),
         ("reach", float),
         ("low", float),
@@ -52,20 +61,22 @@ class Response(NamedTuple):
     curvature: np.ndarray
 
 
-Objective = Callable[[np.ndarray, np.ndarray], Response]
+Pair = tuple[np.ndarray, np.ndarray]
+Objective = Callable[[Pair, np.ndarray], Response]
 
 
-def least_variance(g_dot_z: np.ndarray, d: np.ndarray) -> Response:
+def least_variance(g_dot_z: Pair, d: np.ndarray) -> Response:
     """The long-only mix of least variance: tickers that move too much with it get exactly 0."""
-    weight = np.maximum(1 - g_dot_z, 0) / d
+    weight = np.maximum(1 - g_dot_z[0] - g_dot_z[1], 0) / d
     return Response(weight, (weight > 0) / d)
 
 
-def equal_risk(g_dot_z: np.ndarray, d: np.ndarray) -> Response:
+def equal_risk(g_dot_z: Pair, d: np.ndarray) -> Response:
     """The mix in which each ticker contributes the same risk: weight * (d * weight + g.z) = 1."""
-    root = np.sqrt(g_dot_z**2 + 4 * d)
-    far = root + np.abs(g_dot_z)
-    weight = np.where(g_dot_z > 0, 2 / far, far / (2 * d))
+    shared = g_dot_z[0] + g_dot_z[1]
+    root = np.hypot(shared, 2 * np.sqrt(d))
+    far = root + np.abs(shared)
+    weight = np.where(shared > 0, 2 / far, far / (2 * d))
     return Response(weight, weight / root)
 
 
@@ -73,8 +84,13 @@ def evaluate(
     objective: Objective, tickers: np.ndarray, sizes: np.ndarray, states: np.ndarray
 ) -> Response:
     """The response of consecutive blocks of rows (g, d), each to its own portfolio's z."""
-    z = np.repeat(states["z"], sizes, axis=0)
-    return objective((tickers[:, :3] * z).sum(axis=1), tickers[:, 3])
+    g, (z, z_error) = tickers[:, :3], np.repeat(_position(states), sizes, axis=1)
+    products, errors = _multiply(g, z)
+    total, error = products[:, 0], (errors + g * z_error).sum(axis=1)
+    for axis in (1, 2):
+        total, lost = _add(total, products[:, axis])
+        error += lost
+    return objective((total, error), tickers[:, 3])
 
 
 def block_sums(
@@ -83,8 +99,10 @@ def block_sums(
     """The ``SUMS`` of each of those blocks."""
     g, d = tickers[:, :3], tickers[:, 3]
     weight, curvature = evaluate(objective, tickers, sizes, states)
-    outer = (g[:, :, None] * g[:, None, :]).reshape(-1, 9)
-    fields = [weight, d * weight**2, weight[:, None] * g, curvature[:, None] * outer]
+    turned = g + np.einsum("ti,tij->tj", g, np.repeat(states["turn"], sizes, axis=0))
+    bent = curvature[:, None] * turned
+    exposure, outer = weight[:, None] * g, (bent[:, :, None] * turned[:, None, :]).reshape(-1, 9)
+    fields = [weight, d * weight * weight, np.abs(exposure).sum(axis=1), exposure, outer]
     sums = np.add.reduceat(np.column_stack(fields), np.cumsum(sizes) - sizes)
     return sums.ravel().view(SUMS)
 
@@ -95,20 +113,29 @@ def newton_step(states: np.ndarray, sums: np.ndarray) -> np.ndarray:
     A full Newton step can overshoot where a ticker enters the mix. It is then taken back to the
     minimum on its line before a new direction is chosen.
     """
-    if (states["steps"] >= _MAX_STEPS).any():
-        raise ArithmeticError(f"A mix was not found within {_MAX_STEPS} Newton steps.")
-    gradient, hessian = states["z"] - sums["exposure"], np.eye(3) + sums["curvature"]
-    step = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
-    solved = np.abs(step).max(axis=1) <= 1e-12 * (1 + np.abs(states["z"]).max(axis=1))
+    z = _position(states)
+    gradient = z[0] - sums["exposure"]
+    usable = np.isfinite(sums.view(float).reshape(len(sums), -1)).all(axis=1)
+    solved = usable & (np.abs(gradient).max(axis=1) <= _TOLERANCE * sums["gross_exposure"])
+
+    axes = np.eye(3) + states["turn"]
+    hessian = np.eye(3) + np.where(usable[:, None, None], sums["curvature"], 0)
+    units = np.diagonal(hessian, axis1=1, axis2=2)[..., None] ** -0.5
+    balanced = units * hessian * units.mT + 1e-14 * np.eye(3)
+    step = -axes @ (units * np.linalg.solve(balanced, units * (axes.mT @ gradient[..., None])))
 
     onward = states.copy()
-    onward["z"] += step
-    onward["direction"], onward["first_slope"] = step, np.vecdot(gradient, step)
+    onward["origin"], onward["direction"] = np.stack(z, axis=1), step[..., 0]
+    onward["first_slope"] = np.vecdot(gradient, onward["direction"])
     onward["low"], onward["reach"], onward["high"] = 0, 1, 1
-    searching, along_line = _line_search(states, gradient, hessian)
+    along_axes = axes.mT @ states["direction"][..., None]
+    searching, along_line = _line_search(states, gradient, along_axes.mT @ hessian @ along_axes)
     after = np.where(solved, states, np.where(searching, along_line, onward))
+    after["turn"] = axes @ np.linalg.eigh(hessian)[1] - np.eye(3)
     after["steps"] += 1
 
+    given_up = ~usable | (after["steps"] >= MAX_STEPS)
+    after["total_weight"][given_up] = after["volatility"][given_up] = np.nan
     final = sums[solved]
     variance = np.vecdot(final["exposure"], final["exposure"]) + final["specific_variance"]
     after["total_weight"][solved] = final["weight"]
@@ -117,19 +144,43 @@ def newton_step(states: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 
 def _line_search(
-    states: np.ndarray, gradient: np.ndarray, hessian: np.ndarray
+    states: np.ndarray, gradient: np.ndarray, bend: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Who is still short of the minimum on their line, and everyone's next guess at it."""
-    direction, reach = states["direction"], states["reach"]
-    slope = np.vecdot(gradient, direction)
+    reach, slope = states["reach"], np.vecdot(gradient, states["direction"])
     low = np.where(slope < 0, reach, states["low"])
     high = np.where(slope > 0, reach, states["high"])
-    searching = (np.abs(slope) > -_FLAT_SLOPE * states["first_slope"]) & (high - low > 1e-15)
+    searching = (np.abs(slope) > -_FLAT_SLOPE * states["first_slope"]) & (high - low > 1e-15 * high)
 
-    bend = np.einsum("pi,pij,pj->p", direction, hessian, direction)
-    guess = reach - slope / np.where(searching, bend, np.inf)
+    guess = reach - slope / np.where(searching, bend.ravel(), np.inf)
+    # A guess that only rounding puts at the lower end belongs just above it.
+    guess = np.where(np.abs(guess - low) <= 2e-16 * high, low + 4e-16 * high, guess)
     after = states.copy()
     after["low"], after["high"] = low, high
     after["reach"] = np.where((low < guess) & (guess < high), guess, (low + high) / 2)
-    after["z"] += (after["reach"] - reach)[:, None] * direction
     return searching, after
+
+
+def _position(states: np.ndarray) -> Pair:
+    move, move_error = _multiply(states["reach"][:, None], states["direction"])
+    z, lost = _add(states["origin"][:, 0], move)
+    return _add(z, lost + move_error + states["origin"][:, 1])
+
+
+def _add(a: np.ndarray, b: np.ndarray) -> Pair:
+    """The rounded sum and its exact error (Knuth)."""
+    total = a + b
+    from_b = total - a
+    return total, (a - (total - from_b)) + (b - from_b)
+
+
+def _multiply(a: np.ndarray, b: np.ndarray) -> Pair:
+    """The rounded product and its exact error, from halves of 26 bits (Dekker 1971)."""
+
+    def halves(x: np.ndarray) -> Pair:
+        scaled = x * (2**27 + 1)
+        upper = scaled - (scaled - x)
+        return upper, x - upper
+
+    (a_up, a_low), (b_up, b_low), product = halves(a), halves(b), a * b
+    return product, a_up * b_up - product + a_up * b_low + a_low * b_up + a_low * b_low

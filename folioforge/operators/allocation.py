@@ -27,7 +27,7 @@ from folioforge.functions.mix_objectives import (
 from folioforge.operators.factors import FACTORS
 from folioforge.operators.least_squares import BETAS
 from folioforge.operators.skew import lane, lookup
-from folioforge.sources.scratch import materialize
+from folioforge.sources.scratch import materialize, supersede
 
 BLOCK_SIZE = 50_000
 
@@ -50,13 +50,10 @@ def risk_model(fits: DataFrame, factors: DataFrame, periods: Sequence[date]) ->
         " + ".join(f"{beta} * {loading!r}d" for beta, loading in zip(BETAS, column))
         for column in root.T.tolist()
     )
-    # A still smaller specific variance changes no weight visibly, but drowns in rounding error.
-    least_variance = "1e-9 * (g0 * g0 + g1 * g1 + g2 * g2)"
     return (
         fits.where("residual_vol > 1e-9")
         .withColumns(dict(zip(_FIELDS, map(F.expr, exposures))))
-        .withColumn("d", F.expr(f"greatest(pow(residual_vol, 2), {least_variance})"))
-        .where("d < double('inf')")
+        .withColumn("d", F.expr("pow(residual_vol, 2)"))
         .select("ticker", *_FIELDS)
     )
 
@@ -66,7 +63,8 @@ def optimal_weights(
 ) -> DataFrame:
     """The optimal ``weight`` of each ticker of each mix, and that optimum's monthly ``volatility``.
 
-    Mixes with a ticker that the ``risk_model`` lacks are left out.
+    Mixes with a ticker that the ``risk_model`` lacks are left out. A mix that cannot be solved, as
+    when a ticker's fit has overflowed, keeps its rows with both figures null.
     """
     blocks = materialize(
         lookup(mixes, model, ["ticker"])
@@ -83,10 +81,14 @@ def optimal_weights(
         unscaled = evaluate(objective, tickers, sizes, states).weight
         return from_ragged(unscaled / np.repeat(states["total_weight"], sizes), sizes)
 
-    return solved.withColumn("weights", F.arrow_udf(weigh, _DOUBLES)("block", "state")).selectExpr(
-        "portfolio_id",
-        "inline(arrays_zip(block.ticker, weights)) AS (ticker, weight)",
-        f"{_state_field('volatility')} AS volatility",
+    return (
+        solved.withColumn("weights", F.arrow_udf(weigh, _DOUBLES)("block", "state"))
+        .selectExpr(
+            "portfolio_id",
+            "inline(arrays_zip(block.ticker, weights)) AS (ticker, weight)",
+            f"nanvl({_state_field('volatility')}, NULL) AS volatility",
+        )
+        .withColumn("weight", F.expr("nanvl(weight, NULL)"))
     )
 
 
@@ -131,7 +133,7 @@ def _solve_across_blocks(blocks: DataFrame, objective: Objective) -> DataFrame:
             .agg(F.expr(f"array({totals}) AS sums"))
             .select("portfolio_id", F.arrow_udf(step, _DOUBLES)("state", "sums"))
         )
-        states = materialize(states.where(f"NOT {unsolved}").union(advanced))
+        states = supersede(states, states.where(f"NOT {unsolved}").union(advanced))
     return lookup(blocks, states, ["portfolio_id"])
 
 

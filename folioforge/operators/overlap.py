@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from folioforge.operators.components import connected_components
 from folioforge.operators.copies import as_side, expand_pairs, with_leaders
 from folioforge.operators.skew import TILE_SIZE, lookup, tiled_join
-from folioforge.sources.scratch import materialize
+from folioforge.sources.scratch import materialize, supersede
 
 _BINS = 64
 _LEVELS = (0.0, 0.02, 0.04, 0.07, 0.1, 0.15, 0.25, 0.4, 0.6)
@@ -194,23 +194,45 @@ def _spanning_links(index: _Index) -> DataFrame:
     """Enough overlapping pairs to connect every family.
 
     Copies are linked to their leader. Where a crowd shares a prefix ticker, all are first compared
-    with one *pivot*; those that overlap with it are *settled* and need not meet each other.
+    with one *pivot*. Those that overlap with it are *settled*: they need not meet each other, only
+    the rest of the crowd. Pivots are drawn from that rest for as long as one settles many.
     """
     links = index.overlapping_copies.where("id <> leader").select("id", "leader")
-    entries = index.prefixes.selectExpr("*", "false AS settled")
-    pivots = (
-        index.prefixes.groupBy("ticker")
-        .agg(F.expr("count(*) AS crowd"), F.expr("min_by(id, xxhash64(id, ticker)) AS id"))
-        .where(f"crowd > {index.tile_size}")
-    )
-    if not pivots.isEmpty():
-        hubs = as_side(lookup(index.prefixes, pivots, ["ticker", "id"], "left_semi"), "b", "ticker")
-        spokes = lookup(as_side(index.prefixes, "a", "ticker"), hubs, ["ticker"])
+    entries, n_settled = index.prefixes.selectExpr("*", "bigint(NULL) AS pivot"), 0
+    while True:
+        unsettled = entries.where("pivot IS NULL").drop("pivot")
+        pivots = (
+            unsettled.groupBy("ticker")
+            .agg(F.count("*").alias("crowd"), F.expr(f"min_by(id, hash(id, {n_settled})) AS id"))
+            .where(f"crowd > {index.tile_size}")
+        )
+        if pivots.isEmpty():
+            break
+        hubs = as_side(lookup(unsettled, pivots, ["ticker", "id"], "left_semi"), "b", "ticker")
+        spokes = lookup(as_side(unsettled, "a", "ticker"), hubs, ["ticker"])
         confirmed = materialize(index.verified(spokes).select("id_a", "id_b"))
         settled = lookup(spokes, confirmed, ["id_a", "id_b"], "left_semi").selectExpr(
-            "ticker", "id_a AS id", "true AS settled"
+            "ticker", "id_a AS id", "id_b AS settled_by"
         )
-        entries = materialize(index.prefixes.join(settled, ["ticker", "id"], "left").fillna(False))
+        marked = entries.join(settled, ["ticker", "id"], "left")
+        marked = marked.withColumn("pivot", F.coalesce("pivot", "settled_by")).drop("settled_by")
+        entries = supersede(entries, marked) if n_settled else materialize(marked)
         links = links.union(confirmed)
-    candidates = index.candidates(entries.where("NOT settled"), entries, "id_a < id_b OR settled_b")
+        before, n_settled = n_settled, entries.where("pivot IS NOT NULL").count()
+        if n_settled - before <= index.tile_size:
+            break
+
+    # The largest settled group of each ticker is only ever looked up, never paired with itself.
+    largest = (
+        entries.where("pivot IS NOT NULL")
+        .groupBy("ticker", "pivot")
+        .count()
+        .groupBy("ticker")
+        .agg(F.expr("max(struct(count, pivot)).pivot AS largest"))
+    )
+    entries = lookup(entries, largest, ["ticker"], "left").selectExpr(
+        *entries.columns, "coalesce(pivot = largest, false) AS passive"
+    )
+    wanted = "(id_a < id_b OR passive_b) AND coalesce(pivot_a <> pivot_b, true)"
+    candidates = index.candidates(entries.where("NOT passive"), entries, wanted)
     return links.union(index.verified(candidates).select("id_a", "id_b"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from folioforge.functions.numbers import total
 from folioforge.operators.least_squares import BETAS
 from folioforge.operators.skew import lookup
 from folioforge.operators.valuation import portfolio_totals
-from folioforge.sources.scratch import materialize
+from folioforge.sources.scratch import materialize, release, supersede
 
-# The fractions of the largest sale within the turnover limit that are tried for each portfolio.
-_PACES = (1.0, 0.8, 0.6, 0.45, 0.3, 0.2, 0.1, 0.05)
+# The search for each portfolio's pace tries this many at once, until it is known this closely.
+_PACES_PER_PASS = 16
+PACE_TOLERANCE = 1e-3
 _TRIAL = ["portfolio_id", "pace"]
 
 
@@ -32,7 +33,21 @@ class TradingLimits:
     """Bounds the change in each of the portfolio's three factor exposures."""
 
     max_idle_cash: float = 0.01
-    """Bounds the proceeds that no purchase has room for, apart from rounding to whole shares."""
+    """Bounds the proceeds that stay unspent once all trades are rounded to whole shares."""
+
+    def unless_set(self, portfolios: DataFrame, own_limits: DataFrame) -> DataFrame:
+        """Add each portfolio's ``own_limits``, and these where it has none that make sense.
+
+        A share of the portfolio's value above 1 was typed in percent.
+        """
+
+        def limit(name: str, default: float) -> str:
+            typed = name if name == "max_beta_shift" else f"if({name} > 1, {name} / 100, {name})"
+            return f"if({name} >= 0 AND NOT isnan({name}), {typed}, {default}d) AS {name}"
+
+        limits = (limit(name, default) for name, default in asdict(self).items())
+        joined = portfolios.join(own_limits, "portfolio_id", "left")
+        return joined.selectExpr(*portfolios.columns, *limits)
 
 
 def target_positions(priced: DataFrame, mixes: DataFrame, closes: DataFrame) -> DataFrame:
@@ -70,15 +85,24 @@ def target_positions(priced: DataFrame, mixes: DataFrame, closes: DataFrame) ->
 
 
 def constrained_trades(
-    targets: DataFrame, sectors: DataFrame, betas: DataFrame, limits: TradingLimits
+    targets: DataFrame,
+    sectors: DataFrame,
+    betas: DataFrame,
+    own_limits: DataFrame,
+    default_limits: TradingLimits = TradingLimits(),
 ) -> DataFrame:
     """Whole-share trades that move ``target_positions`` toward their targets within the limits.
 
-    Every overweight position sells the same fraction of its excess, the *pace*. The proceeds are
+    Every overweight position sells the same fraction of its excess, the ``pace``. The proceeds are
     shared among the underweight positions as far as their sectors have room, and no position
-    passes its target. Each portfolio takes the fastest pace whose rounded trades meet all limits,
-    or does not trade. Tickers without a positive price are never traded, those without a sector
-    face no sector limit, and those without betas count as having none.
+    passes its target. Each portfolio takes the fastest pace found whose rounded trades meet all its
+    limits; where one share exceeds the idle cash allowed, an isolated faster one can be missed.
+    Tickers without a positive price are never traded, those without a sector face no sector limit,
+    and those without betas count as having none.
+
+    ``limited_by`` says what stops a faster pace: 'turnover', 'beta_shift', 'sector_weight' (no room
+    to reinvest) or 'idle_cash' (too little can be bought in whole shares). At full pace it is
+    'target', or 'whole_shares' if not even one share is over its target.
     """
     described = lookup(targets, sectors, ["ticker"], "left")
     positions = materialize(
@@ -88,26 +112,13 @@ def constrained_trades(
             "if(price > 0, target_weight - current_weight, 0) AS gap",
         )
     )
-    fastest = f"least(1, try_divide({limits.max_turnover}d, sum(greatest(-gap, 0))))"
-    paces = (
-        positions.groupBy("portfolio_id")
-        .agg(F.expr(f"{fastest} AS fastest"))
-        .where("fastest > 0")
-        .selectExpr("portfolio_id", f"explode(transform(array{_PACES}, p -> p * fastest)) AS pace")
+    excess = positions.groupBy("portfolio_id").agg(
+        F.expr("sum(greatest(-gap, 0)) AS excess"),
+        F.expr(f"max({_whole_shares('-gap')}) > 0 AS can_sell"),
     )
-    trial_sales = _sell(positions, paces)
-    budgets = _purchase_budgets(trial_sales, limits)
-    beta_shifts = ", ".join(f"abs(sum(shift * {beta}))" for beta in BETAS)
-    chosen = (
-        _buy(trial_sales, budgets)
-        .where("reinvested")
-        .groupBy(*_TRIAL)
-        .agg(F.expr(f"greatest(0, {beta_shifts}) AS beta_shift"))
-        .where(f"beta_shift <= {limits.max_beta_shift}d")
-        .groupBy("portfolio_id")
-        .agg(F.max("pace").alias("pace"))
-    )
-    return _buy(_sell(positions, chosen), budgets).selectExpr(
+    paces = _search_paces(positions, default_limits.unless_set(excess, own_limits))
+    sales = _sell(positions, paces.withColumnRenamed("low", "pace"))
+    return _buy(sales, _purchase_budgets(sales)).selectExpr(
         "portfolio_id",
         "ticker",
         "known_sector AS sector",
@@ -119,35 +130,83 @@ def constrained_trades(
         "current_weight",
         "current_weight + shift AS new_weight",
         "target_weight",
+        "pace",
+        "limited_by",
+    )
+
+
+def _search_paces(positions: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Narrow each portfolio's bracket: the pace ``low`` is allowed, and none beyond ``high`` is."""
+    brackets = materialize(
+        portfolios.selectExpr(
+            "*",
+            "0d AS low",
+            "if(can_sell, least(1, max_turnover / excess), 0) AS high",
+            """CASE WHEN NOT can_sell THEN 'whole_shares' WHEN excess > max_turnover THEN 'turnover'
+               ELSE 'target' END AS limited_by""",
+        )
     )
+    beta_shift = f"greatest(0, {', '.join(f'abs(sum(shift * {beta}))' for beta in BETAS)})"
+    fault = F.expr(f"""CASE WHEN {beta_shift} > max_beta_shift THEN 'beta_shift'
+        WHEN -sum(shift) <= max_idle_cash THEN NULL
+        WHEN bool_or(lacks_room) THEN 'sector_weight' ELSE 'idle_cash' END AS fault""")
+    steps = f"sequence(0, {_PACES_PER_PASS - 1})"
+    trial_paces = f"explode(transform({steps}, i -> high - (high - low) * i / {_PACES_PER_PASS}))"
+    undecided = "high > low"
+    while not brackets.where(undecided).isEmpty():
+        trials = brackets.where(undecided).selectExpr("*", f"{trial_paces} AS pace")
+        sales = _sell(positions, trials)
+        budgets = _purchase_budgets(sales)
+        found = (
+            _buy(sales, budgets)
+            .groupBy(*_TRIAL, "low", "max_beta_shift", "max_idle_cash")
+            .agg(fault)
+            .groupBy("portfolio_id")
+            .agg(
+                F.expr("max(if(fault IS NULL, pace, low)) AS allowed"),
+                F.expr("collect_list(struct(pace, fault)) AS trials"),
+            )
+            .selectExpr("*", "array_min(filter(trials, trial -> trial.pace > allowed)) AS refused")
+        )
+        narrowed = brackets.join(found, "portfolio_id", "left").withColumns(
+            {
+                "low": F.coalesce("allowed", "low"),
+                "high": F.coalesce("refused.pace", "allowed", "high"),
+                "limited_by": F.coalesce("refused.fault", "limited_by"),
+            }
+        )
+        brackets = supersede(brackets, narrowed.select(*brackets.columns))
+        release(budgets)
+        undecided = f"high - low > {PACE_TOLERANCE}"
+    return brackets
 
 
 def _sell(positions: DataFrame, paces: DataFrame) -> DataFrame:
-    """Add the shares ``sold`` at each pace of the position's portfolio; none without a pace."""
-    paced = lookup(positions, paces, ["portfolio_id"], "left")
+    """Add the shares ``sold`` at each pace of the position's portfolio."""
+    paced = lookup(positions, paces, ["portfolio_id"])
     return paced.selectExpr("*", f"{_whole_shares('-gap * pace')} AS sold")
 
 
-def _purchase_budgets(sales: DataFrame, limits: TradingLimits) -> DataFrame:
+def _purchase_budgets(sales: DataFrame) -> DataFrame:
     """Per pace and sector: the ``fill`` of each shortfall that cash and the sector limit allow.
 
-    ``reinvested`` tells whether those purchases use up the pace's proceeds.
+    ``lacks_room`` tells whether that limit keeps some of the pace's proceeds from being spent.
     """
     raised = "coalesce(sum(sold * price / total_value), 0)"
-    room = f"greatest({limits.max_sector_weight}d - sum(current_weight), 0) + {raised}"
-    by_sector = materialize(
-        sales.groupBy(*_TRIAL, "sector").agg(
-            F.expr(f"{raised} AS raised"),
-            F.expr("sum(greatest(gap, 0)) AS wanted"),
-            F.expr(f"least(sum(greatest(gap, 0)), if(sector = '', NULL, {room})) AS allowed"),
-        )
+    room = f"greatest(max_sector_weight - sum(current_weight), 0) + {raised}"
+    by_sector = sales.groupBy(*_TRIAL, "sector", "max_sector_weight").agg(
+        F.expr(f"{raised} AS raised"),
+        F.expr("sum(greatest(gap, 0)) AS wanted"),
+        F.expr(f"least(sum(greatest(gap, 0)), if(sector = '', NULL, {room})) AS allowed"),
     )
     cash = by_sector.groupBy(*_TRIAL).agg(
         F.expr("least(1, try_divide(sum(raised), sum(allowed))) AS funded"),
-        F.expr(f"sum(raised) - sum(allowed) <= {limits.max_idle_cash}d AS reinvested"),
+        F.expr("sum(allowed) < least(sum(raised), sum(wanted)) AS lacks_room"),
     )
-    return lookup(by_sector, cash, _TRIAL).selectExpr(
-        *_TRIAL, "sector", "reinvested", "funded * try_divide(allowed, wanted) AS fill"
+    return materialize(
+        lookup(by_sector, cash, _TRIAL).selectExpr(
+            *_TRIAL, "sector", "lacks_room", "funded * try_divide(allowed, wanted) AS fill"
+        )
     )
 
 

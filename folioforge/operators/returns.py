@@ -68,19 +68,24 @@ def unit_vectors(returns: DataFrame, periods: Sequence[date]) -> DataFrame:
     """The ``one_month_returns`` over consecutive periods, centred and scaled to a unit ``vector``.
 
     The dot product of two vectors is their tickers' correlation. Tickers that miss a period or
-    never move have no row.
+    never move have no row, and an infinite return counts as missing. Each ticker's returns are
+    first divided by their largest, so that no square overflows.
     """
     return (
         returns.where(f"period BETWEEN DATE '{periods[0]}' AND DATE '{periods[-1]}'")
+        .where("abs(asset_return) < double('inf')")
+        .selectExpr(
+            "ticker",
+            "period",
+            "try_divide(asset_return, max(abs(asset_return)) OVER (PARTITION BY ticker)) AS scaled",
+        )
         .groupBy("ticker")
         .agg(
-            F.expr("sort_array(collect_list(struct(period, asset_return))).asset_return AS series"),
-            F.expr("avg(asset_return) AS centre"),
-            F.expr("sqrt(count(*) * var_pop(asset_return)) AS length"),
-        )
-        .where(
-            f"size(series) = {len(periods)} AND array_min(series) < array_max(series)"
-            " AND length > 0 AND length < double('inf')"
+            F.expr("sort_array(collect_list(struct(period, scaled))).scaled AS series"),
+            F.expr("avg(scaled) AS centre"),
+            F.expr("sqrt(count(*) * var_pop(scaled)) AS length"),
         )
-        .selectExpr("ticker", "transform(series, r -> (r - centre) / length) AS vector")
+        .where(f"size(series) = {len(periods)} AND array_min(series) < array_max(series)")
+        .selectExpr("ticker", "transform(series, r -> try_divide(r - centre, length)) AS vector")
+        .where("length > 0")
     )

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioforge.functions.arrow import to_ragged
 from folioforge.functions.text import normalize
 from folioforge.operators.columns import computed_once
-from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize
 
-# Monthly returns beyond this are mostly bad ticks, and are clipped to it.
-_LARGEST_RETURN = 0.3
+# Sectors are free text and may be many, so their centroids go to the tasks in blocks of this size.
+SECTORS_PER_BLOCK = 1_000
 
 
 def known_sectors(archive: DataFrame) -> DataFrame:
@@ -29,55 +35,94 @@ def known_sectors(archive: DataFrame) -> DataFrame:
 def predict_sectors(returns: DataFrame, known: DataFrame, min_months: int = 24) -> DataFrame:
     """The sector whose other tickers move most like each ticker, once the market is taken out.
 
-    This is a nearest-centroid classifier on ``one_month_returns``. A labelled ticker is subtracted
-    from its own sector's centroid before the comparison, so every prediction is out of sample and
-    a wrong label cannot confirm itself.
+    This is a nearest-centroid classifier on ``one_month_returns``, each replaced by its rank among
+    its ticker's own so that a bad tick weighs like any best or worst month. A labelled ticker is
+    subtracted from its own sector's centroid before the comparison, so every prediction is out of
+    sample and a wrong label cannot confirm itself.
     """
-    clipped = materialize(
-        returns.selectExpr(
+    by_size = "OVER (PARTITION BY ticker ORDER BY asset_return)"
+    ranked = materialize(
+        returns.selectExpr("*", "count(*) OVER (PARTITION BY ticker) AS n_months")
+        .where(f"n_months >= {min_months}")
+        .selectExpr(
             "ticker",
             "period",
-            f"least(greatest(asset_return, -{_LARGEST_RETURN}d), {_LARGEST_RETURN}d) AS clipped",
-            "count(*) OVER (PARTITION BY ticker) AS n_months",
+            f"(rank() {by_size} + count(*) {by_size} - 1) / (2 * n_months) AS standing",
         )
-        .where(f"n_months >= {min_months}")
         .join(known, "ticker", "left")
     )
-    tickers = clipped.select("ticker", "known_sector").distinct()
+    tickers = ranked.select("ticker", "known_sector").distinct()
     return (
         _with_commonest_sector(tickers)
-        .join(_nearest_sectors(_moves(clipped)), "ticker", "left")
+        .join(_nearest_sectors(_moves(ranked)), "ticker", "left")
         .selectExpr(*tickers.columns, "coalesce(nearest, commonest) AS predicted_sector")
     )
 
 
-def _moves(clipped: DataFrame) -> DataFrame:
-    """Each month's ``move``: the return less the market's, in units of the ticker's usual one."""
-    market = clipped.groupBy("period").agg(F.expr("avg(clipped) AS market"))
-    usual = "sqrt(avg(pow(clipped - market, 2)) OVER (PARTITION BY ticker))"
-    return clipped.join(F.broadcast(market), "period").selectExpr(
-        "ticker", "known_sector", "period", f"try_divide(clipped - market, {usual}) AS move"
+def _moves(ranked: DataFrame) -> DataFrame:
+    """Each ticker's ``moves`` by month: its standing less the market's, scaled to unit size."""
+    market = ranked.groupBy("period").agg(F.expr("avg(standing) AS market"))
+    usual = "sqrt(avg(pow(standing - market, 2)) OVER (PARTITION BY ticker))"
+    return materialize(
+        ranked.join(F.broadcast(market), "period")
+        .selectExpr("*", f"try_divide(standing - market, {usual}) AS move")
+        .where("move IS NOT NULL")
+        .groupBy("ticker", "known_sector")
+        .agg(F.expr("collect_list(struct(unix_date(period) AS month, move)) AS moves"))
     )
 
 
-def _nearest_sectors(moves: DataFrame) -> DataFrame:
+def _nearest_sectors(tickers: DataFrame) -> DataFrame:
     """Per ticker: the sector whose other tickers' summed moves point most nearly its own way."""
     centroids = materialize(
-        moves.where("known_sector IS NOT NULL")
-        .groupBy(F.expr("known_sector AS sector"), "period")
-        .agg(F.expr("sum(move) AS sector_move"))
+        tickers.where("known_sector IS NOT NULL")
+        .selectExpr("known_sector AS sector", "inline(moves)")
+        .groupBy("sector", "month")
+        .agg(F.expr("sum(move) AS move"))
     )
+    n_blocks = math.ceil(centroids.select("sector").distinct().count() / SECTORS_PER_BLOCK)
+    scores = [tickers.selectExpr("ticker", "double(NULL) AS score", "'' AS sector").limit(0)]
+    for number in range(n_blocks):
+        block = centroids.where(f"pmod(xxhash64(sector), {n_blocks}) = {number}").toPandas()
+        if len(block):
+            matrix = block.pivot(index="sector", columns="month", values="move").fillna(0)
+            best = tickers.select("ticker", _best_sector(matrix).alias("best"))
+            scores.append(best.select("ticker", "best.*"))
     return (
-        lookup(moves, centroids, ["period"])
-        .selectExpr("*", "sector_move - if(known_sector = sector, move, 0) AS peer_move")
-        .groupBy("ticker", "sector")
-        .agg(F.expr("try_divide(sum(move * peer_move), sqrt(sum(pow(peer_move, 2)))) AS score"))
-        .where("score IS NOT NULL")
+        reduce(DataFrame.union, scores)
         .groupBy("ticker")
-        .agg(F.expr("min(struct(-score, sector)).sector AS nearest"))
+        .agg(F.expr("min(if(score > double('-inf'), struct(-score, sector), NULL)) AS best"))
+        .selectExpr("ticker", "best.sector AS nearest")
     )
 
 
+def _best_sector(centroids: pd.DataFrame) -> Column:
+    """The best ``score`` among some sectors, over the months that the ticker itself has."""
+
+    def compare(known: pa.Array, moves: pa.Array) -> pa.Array:
+        values, lengths = to_ragged(moves, ("month", "move"))
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        # Months that no centroid has land in a spare last column.
+        own, present = np.zeros((2, len(lengths), len(centroids.columns) + 1))
+        months = centroids.columns.get_indexer(values[:, 0])
+        own[rows, months], present[rows, months] = values[:, 1], 1
+        own, present, sums = own[:, :-1], present[:, :-1], centroids.to_numpy()
+        products, squares = own @ sums.T, present @ (sums**2).T
+
+        sector = centroids.index.get_indexer(known.to_pylist())
+        members = np.flatnonzero(sector >= 0)
+        peers = (sums[sector[members]] - own[members]) * present[members]
+        products[members, sector[members]] = np.vecdot(own[members], peers)
+        squares[members, sector[members]] = np.vecdot(peers, peers)
+
+        scores = np.full_like(products, -np.inf)
+        np.divide(products, np.sqrt(squares), out=scores, where=squares > 0)
+        names = pa.array(centroids.index[scores.argmax(axis=1)], pa.string())
+        return pa.StructArray.from_arrays([scores.max(axis=1), names], ["score", "sector"])
+
+    return F.arrow_udf(compare, "score double, sector string")("known_sector", "moves")
+
+
 def _with_commonest_sector(tickers: DataFrame) -> DataFrame:
     """Add the other tickers' ``commonest`` sector, for one that shares no month with any of them.
 

@@ -31,8 +31,8 @@ MIN_RELIABLE_MONTHS = 24
 
 # Huber's threshold in standard deviations, which keeps 95% efficiency on normal residuals.
 HUBER_THRESHOLD = 1.345
-# A few steps reach the minimum. Only a fit whose steps stay at rounding error uses them all.
-_HUBER_MAX_STEPS = 500
+# A few steps reach the minimum. A fit that has not by then is reported as unsolved.
+HUBER_MAX_STEPS = 10_000
 
 
 def fit_tickers(monthly_closes: DataFrame, factors: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def robust_betas(fits: DataFrame) -> DataFrame:
     """Refit each ticker under Huber's (1964) loss, so that bad ticks cannot dominate its loadings.
 
     The ``scale`` comes from the median absolute least-squares residual and stays fixed, which
-    makes the loss convex and its minimum independent of how it is found.
+    makes the loss convex and its minimum independent of how it is found. Coefficients are given
+    only where the gradient is seen to vanish, and are null otherwise, as after an overflow.
     """
     sizes = "sort_array(transform(months, x -> abs(x.residual)))"
     scaled = (
@@ -115,14 +116,14 @@ def robust_betas(fits: DataFrame) -> DataFrame:
             f"{MAD_TO_SIGMA}d * {array_median('sizes')} AS scale",
             f"array({', '.join(COEFFICIENTS)}) AS start",
         )
-        .where("scale > 1e-9 AND scale < double('inf')")
+        .where("scale > 1e-9")
     )
     refit = F.arrow_udf(_huber_coefficients, "array<double>")
     return scaled.withColumn("robust", refit("months", "scale", "start")).selectExpr(
         "ticker",
         "n_obs",
         "scale",
-        *(f"robust[{index}] AS {name}" for index, name in enumerate(COEFFICIENTS)),
+        *(f"nanvl(robust[{index}], NULL) AS {name}" for index, name in enumerate(COEFFICIENTS)),
     )
 
 
@@ -131,19 +132,27 @@ def _huber_coefficients(months: pa.Array, scales: pa.Array, starts: pa.Array) ->
 
     Each step tries several curvatures for the outliers and keeps the best. Their full weight is
     reweighted least squares, which always descends; almost none is Newton's method, which lands
-    on the minimum once the outliers are known.
+    on the minimum once the outliers are known. Responses are in units of each ticker's threshold.
     """
     values, lengths = to_ragged(months, (*FACTORS, RESPONSE))
     padded = np.zeros((len(lengths), lengths.max(), len(TERMS) + 1))
     padded[np.arange(lengths.max()) < lengths[:, None]] = np.insert(values, 0, 1.0, axis=1)
     limits = HUBER_THRESHOLD * scales.to_numpy()[:, None, None]
-    result = to_matrix(starts)[:, :, None].copy()
-    active = np.arange(len(lengths))
-    for _ in range(_HUBER_MAX_STEPS):
-        x, y, limit = padded[active, :, :-1], padded[active, :, -1:], limits[active]
-        residuals = y - x @ result[active]
-        pull = x.mT @ np.clip(residuals, -limit, limit)
-        weights = limit / np.maximum(np.abs(residuals), limit)
+    padded[:, :, -1:] /= limits
+    trial = to_matrix(starts)[:, :, None] / limits
+    result = np.full_like(trial, np.nan)
+    active = np.flatnonzero(np.isfinite(trial).all(axis=(1, 2)) & np.isfinite(limits.ravel()))
+    for _ in range(HUBER_MAX_STEPS):
+        x, y, coefficients = padded[active, :, :-1], padded[active, :, -1:], trial[active]
+        residuals = y - x @ coefficients
+        pull = x.mT @ np.clip(residuals, -1, 1)
+        rounding = np.abs(x.mT) @ (1e-12 + 1e-15 * np.abs(x) @ np.abs(coefficients))
+        solved = (np.abs(pull) <= rounding).all(axis=(1, 2))
+        result[active[solved]] = coefficients[solved]
+        active, x, residuals, pull = (rest[~solved] for rest in (active, x, residuals, pull))
+        if not len(active):
+            break
+        weights = 1 / np.maximum(np.abs(residuals), 1)
         steps = np.array(
             [
                 np.linalg.solve(x.mT @ (np.where(weights < 1, share * weights, 1) * x), pull)
@@ -151,10 +160,7 @@ def _huber_coefficients(months: pa.Array, scales: pa.Array, starts: pa.Array) ->
             ]
         )
         sizes = np.abs(residuals - x @ steps)
-        inside = np.minimum(sizes, limit)
+        inside = np.minimum(sizes, 1)
         losses = (inside * (sizes - inside / 2)).sum(axis=(2, 3))
-        result[active] += steps[losses.argmin(axis=0), np.arange(len(active))]
-        active = active[(np.abs(x @ steps[-1]) > 1e-11 * limit).any(axis=(1, 2))]
-        if not len(active):
-            break
-    return from_matrix(result[:, :, 0])
+        trial[active] += steps[losses.argmin(axis=0), np.arange(len(active))]
+    return from_matrix((result * limits)[:, :, 0])

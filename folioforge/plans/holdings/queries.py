@@ -48,6 +48,12 @@ def export_portfolio_summary(spark: SparkSession, data_dir: str, as_of: date = A
     return jobs.export_summary(spark, *sources, scratch_folder(spark, "exports"), as_of)
 
 
+def export_holdings_files(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Export each portfolio's holdings as one CSV file with a stable name, and read them back."""
+    folder = scratch_folder(spark, "exports")
+    return jobs.export_holdings_files(spark, *_positions_and_bars(spark, data_dir), folder, as_of)
+
+
 def top_holdings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's ten largest holdings by weight."""
     return exposure.top_holdings(Tables(spark, data_dir, as_of).holdings)
@@ -70,12 +76,11 @@ def rebalance_to_target(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def constrained_rebalance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Whole-share trades toward the target, within limits on turnover, sectors and factors."""
+    """Whole-share trades toward the target, within each portfolio's limits, and which one binds."""
     data = Tables(spark, data_dir, as_of)
     known = sectors.known_sectors(data.archive)
-    return rebalancing.constrained_trades(
-        _targets(data), known, data.ticker_fits, rebalancing.TradingLimits()
-    )
+    limits = data.trading_limits
+    return rebalancing.constrained_trades(_targets(data), known, data.ticker_fits, limits)
 
 
 def _positions_and_bars(spark: SparkSession, data_dir: str) -> tuple[str, str]:

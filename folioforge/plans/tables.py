@@ -20,7 +20,7 @@ from folioforge.operators import (
     universe,
     valuation,
 )
-from folioforge.sources import inputs
+from folioforge.sources import files, inputs
 from folioforge.sources.scratch import materialize
 
 # The run date of the ready-made queries unless they are given another. Nothing reads the clock.
@@ -70,6 +70,13 @@ class Tables:
         """The target weights as they are kept, unchecked."""
         return self._read("portfolio_weights", schemas.PORTFOLIO_WEIGHTS)
 
+    @cached_property
+    def trading_limits(self) -> DataFrame:
+        """What one rebalancing of each portfolio may do. The folder need not have this table."""
+        if not files.exists(self.spark, self.path("trading_limits")):
+            return self.spark.createDataFrame([], schemas.TRADING_LIMITS).limit(0)
+        return self._read("trading_limits", schemas.TRADING_LIMITS)
+
     @cached_property
     def bars(self) -> DataFrame:
         """Every downloaded price bar."""

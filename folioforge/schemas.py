@@ -26,6 +26,9 @@ FACTOR_LINES = "line_no bigint, line_text string"
 
 MACRO_OBSERVATIONS = "series_code string, obs_date date, released_on date, obs_value string"
 
+TRADING_LIMITS = """portfolio_id bigint, max_turnover double, max_sector_weight double,
+    max_beta_shift double, max_idle_cash double"""
+
 # Outputs
 
 SNAPSHOT_HISTORY = """portfolio_id bigint, snapshot_date date, row_no bigint, ticker string,
@@ -36,9 +39,15 @@ LATEST_POSITIONS = """portfolio_id bigint, as_of date, ticker string, shares dou
 
 PULL_STATUS = "portfolio_id bigint, pulled_at timestamp, n_rows bigint, status string"
 
+REJECTION_REPORT = """portfolio_id bigint, received_at timestamp, status string, field string,
+    row_no bigint, ticker string, detail string, available array<string>"""
+
 HOLDINGS = """portfolio_id bigint, row_no bigint, as_of date, ticker string, shares double,
     price_date date, price double, value double, weight double"""
 
+HOLDINGS_FILE = """as_of date, ticker string, shares double, price double, value double,
+    weight double"""
+
 POSITIONS_CURRENT = f"{HOLDINGS}, name string, sector string"
 
 VALUATION_VIOLATIONS = """portfolio_id bigint, as_of date, ticker string, rule string,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from folioforge.plans import plain_sql
@@ -38,6 +40,15 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert left.equals(right), f"{name} differs"
 
 
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """These rows in any order, which their leading exact fields must decide; numbers may round."""
+    rows = sorted(tuple(row.values()) for row in actual.toArrow().to_pylist())
+    assert rows == [
+        tuple(pytest.approx(x, abs=1e-8) if isinstance(x, int | float) else x for x in row)
+        for row in sorted(expected)
+    ]
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

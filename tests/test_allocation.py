@@ -7,12 +7,13 @@ from datetime import date
 import numpy as np
 import pytest
 
+from folioforge.functions import mix_objectives
 from folioforge.functions.mix_objectives import equal_risk, least_variance
 from folioforge.operators import allocation
 from folioforge.operators.factors import FACTORS
 from folioforge.operators.least_squares import BETAS
 from folioforge.plans.catalog import QUERIES
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_rows, assert_same_table, run_sql
 
 MIXES = "portfolio_id bigint, ticker string, n_tickers bigint"
 MODEL = "ticker string, g0 double, g1 double, g2 double, d double"
@@ -111,3 +112,29 @@ def test_a_portfolio_split_over_blocks_gets_the_same_mix(frame, objective):
     split = allocation.optimal_weights(mixes, model, objective, block_size=8).toArrow()
     assert split.num_rows == 3 + 9 + 60
     assert_same_table(split, allocation.optimal_weights(mixes, model, objective))
+
+
+@pytest.mark.parametrize("volatility", [1e-7, 1.1e-9])
+def test_tiny_specific_variances_still_decide_the_mix(frame, volatility):
+    months = [(date(2025, m, 1), *np.random.default_rng(m).normal(0, 0.04, 3)) for m in range(1, 7)]
+    factors = frame("period date, mkt_rf double, smb double, hml double", months)
+    fits = frame(
+        "ticker string, beta_mkt double, beta_smb double, beta_hml double, residual_vol double",
+        [("A", 1.1, 0.3, -0.2, volatility), ("B", 1.1, 0.3, -0.2, 10 * volatility)]
+        + [("OVERFLOWED", 1e200, 0, 0, float("inf"))],
+    )
+    model = allocation.risk_model(fits, factors, [month for month, *_ in months])
+    mixes = frame(MIXES, [(1, "A", 2), (1, "B", 2), (2, "A", 2), (2, "OVERFLOWED", 2)])
+    assert_rows(
+        allocation.optimal_weights(mixes, model, least_variance).drop("volatility"),
+        [(1, "A", 100 / 101), (1, "B", 1 / 101), (2, "A", None), (2, "OVERFLOWED", None)],
+    )
+
+
+def test_a_portfolio_that_runs_out_of_steps_is_reported_and_spares_the_others(frame, monkeypatch):
+    monkeypatch.setattr(mix_objectives, "MAX_STEPS", 2)
+    _, _, tickers = _random_model(seed=2, n_tickers=60)
+    mixes = frame(MIXES, [(0, "PLAIN", 1), *((1, ticker, 60) for ticker, *_ in tickers)])
+    model = frame(MODEL, [*tickers, ("PLAIN", 0.04, 0, 0, 0.01)])
+    weights = allocation.optimal_weights(mixes, model, least_variance)
+    assert set(weights.select("portfolio_id", "weight").collect()) == {(0, 1.0), (1, None)}

@@ -156,6 +156,22 @@ def test_style_clusters_cope_with_heavy_tails_and_copies(frame):
     _assert_good_clusters(styles.style_clusters(frame(POINTS, rows)).toPandas())
 
 
+def test_distant_outliers_get_clusters_of_their_own_and_every_ticker_a_row(frame):
+    points = np.random.default_rng(6).normal([1, 0, 0], 0.3, (3_000, 3)).tolist()
+    spikes = [[600, -900, 500], [1_200, -1_800, 1_000], [1e200, 0, 0], [float("nan"), 0, 0]]
+    rows = [(f"{i:04}", *point) for i, point in enumerate([*points, *spikes])]
+    result = styles.style_clusters(frame(POINTS, rows)).toPandas().sort_values("ticker")
+    assert len(result) == len(rows) and result.cluster.nunique() == 5
+    assert result.distance.tolist()[-4:] == pytest.approx([0, 0, 0, np.nan], nan_ok=True)
+    assert (result.distance**2).sum() < 0.8 * 3_000 * 3 * 0.3**2
+
+
+def test_a_return_whose_square_overflows_keeps_its_ticker(frame):
+    monthly = frame(RETURNS, _return_rows(np.eye(60)[:2] * [[1], [1e200]]))
+    first, second = sorted(returns.unit_vectors(monthly, PERIODS).collect())
+    assert second.vector == pytest.approx(np.roll(first.vector, 1))
+
+
 @pytest.mark.parametrize(
     ("values", "n_clusters"),
     [([0.1] * 7, 1), ([0.1, 0.1, 0.1, 0.7, 3.0], 3), ([0, 1e-7, 2e-7, 3e-7, 9, 9, 9, 9], 5)],
@@ -167,7 +183,8 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(frame, values, n_cl
     np.testing.assert_allclose(result.distance, 0, atol=1e-12)
 
 
-def test_sectors_are_predicted_well_out_of_sample(spark, sample_dir):
+def test_sectors_are_predicted_well_out_of_sample(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(sectors, "SECTORS_PER_BLOCK", 4)
     result = QUERIES["predict_missing_sectors"](spark, sample_dir).toPandas()
     months = run_sql("one_month_returns", sample_dir).to_pandas().ticker.value_counts()
     assert sorted(result.ticker) == sorted(months[months >= 24].index)

@@ -14,6 +14,7 @@ from folioforge.operators import price_quality, rebalancing, snapshots, track_re
 from folioforge.operators.least_squares import BETAS
 from folioforge.operators.rebalancing import TradingLimits
 from folioforge.plans.catalog import QUERIES
+from folioforge.plans.tables import Tables
 from tests.compare import run_sql
 from tests.tables import bar
 
@@ -118,8 +119,11 @@ def test_money_weighted_returns_on_odd_rows(spark, awkward_dir):
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_proposed_trades_respect_every_limit(spark, request, data):
-    folder, limits, slack = request.getfixturevalue(data), TradingLimits(), 1e-9
+    folder, slack = request.getfixturevalue(data), 1e-9
     trades = QUERIES["constrained_rebalance"](spark, folder).toPandas()
+    everyone = spark.createDataFrame(trades[["portfolio_id"]].drop_duplicates())
+    limits = TradingLimits().unless_set(everyone, Tables(spark, folder).trading_limits)
+    limits = limits.toPandas().set_index("portfolio_id").sort_index()
     assert len(trades) == run_sql("rebalance_to_target", folder).num_rows
     trades = trades.merge(run_sql("ticker_factor_betas", folder).to_pandas(), how="left")
     moved = trades.new_weight - trades.current_weight
@@ -128,33 +132,42 @@ def test_proposed_trades_respect_every_limit(spark, request, data):
 
     assert (trades.trade_shares % 1 == 0).all()
     assert (moved * gap >= 0).all() and (moved.abs() <= gap.abs() + slack).all()
-    assert moved.groupby(owner).sum().max() <= slack
-    assert (-moved.clip(upper=0)).groupby(owner).sum().max() <= limits.max_turnover + slack
+    assert (-moved).groupby(owner).sum().between(-slack, limits.max_idle_cash + slack).all()
+    assert ((-moved.clip(upper=0)).groupby(owner).sum() <= limits.max_turnover + slack).all()
     by_sector = trades.groupby(["portfolio_id", "sector"])[["current_weight", "new_weight"]].sum()
-    allowed = by_sector.current_weight.clip(lower=limits.max_sector_weight)
+    allowed = by_sector.join(limits)[["current_weight", "max_sector_weight"]].max(axis=1)
     assert (by_sector.new_weight <= allowed + slack).all()
     shifts = trades[list(BETAS)].mul(moved, axis=0).groupby(owner).sum()
-    assert shifts.abs().max(axis=None) <= limits.max_beta_shift + slack
+    assert (shifts.abs().max(axis=1) <= limits.max_beta_shift + slack).all()
+    assert trades.limited_by.notna().all()
     assert (moved != 0).groupby(owner).any().mean() > 0.5
 
 
-@pytest.mark.parametrize(
-    ("limits", "expected"),
-    [
-        (TradingLimits(1, 1, 9), [-50, 30, 20]),
-        (TradingLimits(0.25, 1, 9), [-25, 15, 10]),
-        (TradingLimits(1, 0.1, 9), [-30, 10, 20]),
-        (TradingLimits(1, 1, 0.31), [-30, 18, 12]),
-    ],
-)
-def test_each_limit_binds_on_its_own(frame, limits, expected):
+def test_each_limit_binds_on_its_own_and_is_named(frame):
+    # Limits on turnover, sector weight, beta shift and idle cash; the price of C; the outcome.
+    cases = [
+        ((None, math.nan, -1, None), 10, ([-50, 30, 20], "target")),
+        ((25, 1, 9, 0.01), 10, ([-25, 15, 10], "turnover")),
+        ((0, 1, 9, 0.01), 10, ([0, 0, 0], "turnover")),
+        ((1, 0.1, 9, 0.015), 10, ([-31, 10, 20], "sector_weight")),
+        ((1, 1, 0.355, 0.015), 10, ([-35, 21, 14], "beta_shift")),
+        ((1, 1, 9, 0.025), 500, ([-5, 3, 0], "idle_cash")),
+    ]
     targets = frame(
-        "ticker string, current_shares double, current_weight double, target_weight double",
-        [("A", 100, 1, 0.5), ("B", 0, 0, 0.3), ("C", 0, 0, 0.2)],
-    ).selectExpr("1L AS portfolio_id", "*", "10d AS price", "1000d AS total_value")
+        """portfolio_id bigint, ticker string, current_shares double, current_weight double,
+        target_weight double, price double""",
+        [
+            (id_, *position)
+            for id_, (_, price, _) in enumerate(cases)
+            for position in [("A", 100, 1, 0.5, 10), ("B", 0, 0, 0.3, 10), ("C", 0, 0, 0.2, price)]
+        ],
+    ).selectExpr("*", "1000d AS total_value")
     sectors = frame("ticker string, known_sector string", [("B", "TECH")])
     betas = frame(
         "ticker string, beta_mkt double, beta_smb double, beta_hml double", [("A", 1, 0, 0)]
     )
-    trades = rebalancing.constrained_trades(targets, sectors, betas, limits).orderBy("ticker")
-    assert [row.trade_shares for row in trades.collect()] == expected
+    own = frame(schemas.TRADING_LIMITS, [(id_, *case[0]) for id_, case in enumerate(cases)])
+    trades = rebalancing.constrained_trades(targets, sectors, betas, own, TradingLimits(1, 1, 9))
+    found = trades.orderBy("ticker").toPandas().groupby("portfolio_id")
+    outcomes = [(rows.trade_shares.tolist(), rows.limited_by.iloc[0]) for _, rows in found]
+    assert outcomes == [outcome for *_, outcome in cases]

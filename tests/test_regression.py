@@ -198,3 +198,11 @@ def test_robust_betas_on_odd_rows(spark, awkward_dir):
     for row in result:
         sample = samples.get_group(row.ticker)
         _assert_huber_minimum(row, _design(sample[list(FACTORS)]), sample.asset_return - sample.rf)
+
+
+def test_a_robust_fit_that_runs_out_of_steps_gives_no_coefficients(spark, awkward_dir, monkeypatch):
+    solved = {row[0]: row for row in QUERIES["robust_factor_betas"](spark, awkward_dir).collect()}
+    monkeypatch.setattr(ticker_models, "HUBER_MAX_STEPS", 1)
+    hurried = QUERIES["robust_factor_betas"](spark, awkward_dir).collect()
+    assert any(row.alpha is None for row in hurried) and len(hurried) == len(solved)
+    assert all(row.alpha is None or row == solved[row.ticker] for row in hurried)
