@@ -18,7 +18,9 @@ from folioforge.operators.validation import ValidationError
 from folioforge.plans import catalog
 from folioforge.session import build_session
 from folioforge.sources.inputs import missing_columns
+from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.outputs import write_parquet
+from folioforge.sources.scratch import CHECKPOINT_SETTING
 from folioforge.streaming import feed_monitor
 from folioforge.streaming import positions as position_stream
 from folioforge.streaming import prices as price_streams
@@ -82,6 +84,7 @@ _OPTIONS = {
     "universe": _location("CSV or Parquet list of tracked tickers"),
     "macro": _location("Parquet table of economic releases"),
     "data": _location("folder with the input tables as <name>.parquet"),
+    "table": _location("a table that a merge, a refresh or a stream maintains"),
     "output": _location("folder to write to"),
     "name": {
         "required": True,
@@ -97,11 +100,12 @@ _OPTIONS = {
     "years": {"type": int, "default": HISTORY_YEARS, "help": "years of history to fit on"},
     "factor-columns": {
         "nargs": "+",
-        "default": FILE_COLUMNS,
         "metavar": "NAME",
-        "help": "the values on a line of the factor file; by default " + " ".join(FILE_COLUMNS),
+        "help": f"the values on a line of the factor file, such as {' '.join(FILE_COLUMNS)}; "
+        "by default its header names them",
     },
-    "run-id": {"help": "repeat it to resume a run; by default, unchanged inputs resume it"},
+    "portfolio": {"type": int, "metavar": "ID", "help": "the one portfolio to export"},
+    "run-id": {"help": "repeat it to resume a run; by default, one that stopped is resumed"},
     "strict": {"action": "store_true", "help": "fail on any invalid portfolio, before writing"},
     "interval": {"help": "keep polling at this interval, such as '1 minute', instead of stopping"},
 }
@@ -169,6 +173,14 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command("positions", "bars", "output", "as-of", "portfolio")
+def export_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write each portfolio's holdings as the one file <output>/<id>/holdings_latest.csv."""
+    return holdings.export_holdings_files(
+        spark, args.positions, args.bars, args.output, args.as_of, args.portfolio
+    )
+
+
 @_command(*_MODEL_OPTIONS, "strict")
 def fit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the three-factor model and write its coefficients, fit statistics and diagnostics."""
@@ -183,10 +195,13 @@ def store_fits(spark: SparkSession, args: Namespace) -> DataFrame:
     return models.stored_coefficients(spark, args.output).read()
 
 
-@_command(*_MODEL_OPTIONS, "run-id")
+@_command(*_MODEL_OPTIONS, "fetched-since", "run-id")
 def refresh_fits(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Refit the stored portfolios whose prices were corrected."""
-    return models.refresh_fits(spark, _model_inputs(args), args.output, run_id=args.run_id)
+    """Refit the stored portfolios whose prices, weights or factors have changed."""
+    source = _model_inputs(args)
+    return models.refresh_fits(
+        spark, source, args.output, fetched_since=args.fetched_since, run_id=args.run_id
+    )
 
 
 @_command("sheets", "mappings", "bars", "factors", "output", "as-of", "run-id")
@@ -260,6 +275,14 @@ def stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     return feed_monitor.read_revision_alerts(spark, args.output)
 
 
+@_command("table")
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a table's appended changes into its partitions, where other tools see them."""
+    if table := KeyedTable.with_changes_at(spark, args.table):
+        table.compact()
+    return spark.read.parquet(args.table)
+
+
 @_command("name", "data", "output", "as-of")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query and write it as the Parquet table <output>/<name>."""
@@ -268,9 +291,9 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _model_inputs(args: Namespace) -> models.ModelInputs:
-    return models.ModelInputs(
-        args.weights, args.bars, args.factors, args.as_of, args.years, tuple(args.factor_columns)
-    )
+    columns = tuple(args.factor_columns) if args.factor_columns else None
+    sources = (args.weights, args.bars, args.factors)
+    return models.ModelInputs(*sources, args.as_of, args.years, columns)
 
 
 def _bars(args: Namespace) -> Feed:
@@ -294,12 +317,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options:
             subcommand.add_argument(f"--{option}", **_OPTIONS[option])
+        subcommand.add_argument(
+            "--scratch",
+            metavar="PATH",
+            help=f"shared folder for intermediate results; by default {CHECKPOINT_SETTING}",
+        )
         # The clock is read here only, so that all steps of a run agree on the date.
         subcommand.set_defaults(run=run, as_of=datetime.now(timezone.utc).date())
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("folioforge").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings={CHECKPOINT_SETTING: args.scratch} if args.scratch else None)
     try:
         _check_inputs(spark, args)
         args.run(spark, args).show(_PREVIEW_ROWS)

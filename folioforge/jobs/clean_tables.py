@@ -32,7 +32,7 @@ def write_prices(
     """
     bars = inputs.read_parquet(spark, bars_path, schemas.PRICE_BARS)
     table = outputs.prices_daily(spark, f"{output_dir}/{PRICES_DAILY}")
-    table.overwrite(prices.daily_closes(prices.fetched_between(bars, None, fetched_before)))
+    table.base.overwrite(prices.daily_closes(prices.fetched_between(bars, None, fetched_before)))
     return table.read()
 
 
@@ -46,8 +46,9 @@ def merge_prices(
 ) -> DataFrame:
     """Upsert bars into the daily prices, and return the closes that this inserts or changes.
 
-    Bars may be split, reordered or replayed across runs. The changes are stored before the merge,
-    so a rerun on the same bars, or with the same ``run_id``, resumes and still returns them all.
+    Bars may be split, reordered or replayed across runs, and only the rows that change are written.
+    The changes are listed before the merge, so a run that stopped resumes on the same bars and
+    still returns them all. Repeating the ``run_id`` of a finished run returns its changes again.
     """
     bars = inputs.read_parquet(spark, bars_path, schemas.PRICE_BARS)
     incoming = materialize(prices.daily_closes(prices.fetched_between(bars, fetched_since, None)))
@@ -55,17 +56,18 @@ def merge_prices(
     changes_path = f"{output_dir}/{PRICE_CHANGES}"
 
     def list_changes() -> None:
-        stored = table.read(table.partitions_of(incoming))
+        stored = table.matching(incoming)
         outputs.write_parquet(prices.close_changes(stored, incoming), changes_path)
 
-    table.recover()
-    stages = {
-        "changes": list_changes,
-        "merge": lambda: table.merge(incoming, prices.upsert_closes),
-    }
-    run_id = run_id or default_run_id(spark, [bars_path], fetched_since)
-    # Progress is kept inside the table, so that replacing the table also forgets its merges.
-    run_stages(spark, f"{table.path}/_progress", run_id, stages)
+    table.base.recover()
+    run_stages(
+        spark,
+        # Progress is kept inside the table, so that replacing the table also forgets its merges.
+        f"{table.base.path}/_progress",
+        run_id or default_run_id(spark, [bars_path], fetched_since),
+        {"changes": list_changes, "merge": lambda: table.merge(incoming, prices.last_downloads)},
+        repeat_finished=run_id is None,
+    )
     return inputs.read_parquet(spark, changes_path, schemas.PRICE_CHANGES)
 
 

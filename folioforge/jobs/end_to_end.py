@@ -32,15 +32,17 @@ def sheets_to_factor_model(
     output_dir: str,
     as_of: date,
     *,
+    factor_columns: tuple[str, ...] | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Sync, value and fit, each stage reading what the one before stored; return the outcomes.
 
-    Calling it again resumes after the last stage that finished, unless the inputs have changed.
-    Give a ``run_id`` to decide that yourself: the same id resumes and another starts afresh.
+    A run that stopped resumes after its last finished stage, unless an input file has changed. Give
+    a ``run_id`` to decide that yourself: the same id redoes nothing and another starts afresh.
     """
     positions = PositionFolders.under(output_dir)
-    model_inputs = ModelInputs(f"{output_dir}/{HOLDINGS_LATEST}", bars_path, factors_path, as_of)
+    sources = (f"{output_dir}/{HOLDINGS_LATEST}", bars_path, factors_path)
+    model_inputs = ModelInputs(*sources, as_of, factor_columns=factor_columns)
 
     def report() -> None:
         outcomes = write_parquet(_outcomes(spark, output_dir), f"{output_dir}/{OUTCOMES}")
@@ -58,8 +60,8 @@ def sheets_to_factor_model(
     paths = [sheets_path, bars_path, factors_path]
     if isinstance(mappings, str):
         paths.append(mappings)
-    run_id = run_id or default_run_id(spark, paths, mappings)
-    run_stages(spark, f"{output_dir}/_progress", f"{as_of} {run_id}", stages)
+    run = f"{as_of} {run_id or default_run_id(spark, paths, mappings, factor_columns)}"
+    run_stages(spark, f"{output_dir}/_progress", run, stages, repeat_finished=run_id is None)
     return read_parquet(spark, f"{output_dir}/{OUTCOMES}", schemas.OUTCOMES)
 
 

@@ -11,13 +11,14 @@ from folioforge.jobs.stages import side_by_side
 from folioforge.operators import exposure, snapshots, valuation
 from folioforge.operators.validation import enforce
 from folioforge.sources import files, inputs, outputs
-from folioforge.sources.csv_files import read_csv, write_csv
+from folioforge.sources.csv_files import read_csv, read_named_files, write_csv, write_named_files
+from folioforge.sources.partitioned import PartitionedTable
 from folioforge.sources.scratch import materialize
 
 HOLDINGS_LATEST = "holdings_latest.csv"
 REJECTED_PORTFOLIOS = "rejected_portfolios.csv"
 HOLDINGS_HISTORY = "holdings_history"
-REJECTED_SNAPSHOTS = "rejected_snapshots.csv"
+REJECTED_SNAPSHOTS = "rejected_snapshots"
 POSITIONS_CURRENT = "positions_current.csv"
 PORTFOLIO_SUMMARY = "portfolio_summary.csv"
 
@@ -71,22 +72,61 @@ def backfill_holdings(
 ) -> DataFrame:
     """Value each snapshot of a range of dates at its own date, and return those holdings.
 
-    The stored history is replaced for exactly that range, and the run's rejects are reported.
+    The stored history and the report of rejected snapshots are replaced for exactly that range.
     """
     archive = inputs.read_snapshots(spark, snapshots_path).drop("name", "sector")
     archive = archive.where(f"snapshot_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
     bars = inputs.read_parquet(spark, bars_path, schemas.PRICE_BARS)
     priced = materialize(valuation.price_archive(archive, bars))
-    write_csv(valuation.violations(priced), f"{output_dir}/{REJECTED_SNAPSHOTS}")
-
     holdings = valuation.holdings(priced).select(*schemas.columns(schemas.HOLDINGS))
     history = outputs.holdings_history(spark, f"{output_dir}/{HOLDINGS_HISTORY}")
-    stored_days = map(date.fromisoformat, history.stored_partitions())
-    in_range = {str(day) for day in stored_days if first_day <= day <= last_day}
-    history.replace_partitions(holdings, in_range)
+    report = outputs.rejected_snapshots(spark, f"{output_dir}/{REJECTED_SNAPSHOTS}")
+
+    def replace_range(table: PartitionedTable, rows: DataFrame) -> None:
+        days = map(date.fromisoformat, table.stored_partitions())
+        table.replace_partitions(rows, {str(day) for day in days if first_day <= day <= last_day})
+
+    side_by_side(
+        spark,
+        lambda: replace_range(history, holdings),
+        lambda: replace_range(report, valuation.violations(priced)),
+    )
     return holdings
 
 
+def export_holdings_files(
+    spark: SparkSession,
+    positions_path: str,
+    bars_path: str,
+    export_dir: str,
+    as_of: date,
+    portfolio_id: int | None = None,
+) -> DataFrame:
+    """Replace ``<portfolio_id>/holdings_latest.csv`` for all portfolios or one; read them back.
+
+    A rejected portfolio is reported and keeps any file that it has from an earlier export.
+    """
+    priced = read_priced_positions(spark, positions_path, bars_path, as_of).drop("name", "sector")
+    folder = export_dir
+    if portfolio_id is not None:
+        priced, folder = priced.where(f"portfolio_id = {portfolio_id}"), f"{folder}/{portfolio_id}"
+    priced = materialize(priced)
+    holdings = valuation.holdings(priced).selectExpr(
+        "*", f"concat(portfolio_id, '/{HOLDINGS_LATEST}') AS file_path"
+    )
+    side_by_side(
+        spark,
+        lambda: write_csv(valuation.violations(priced), f"{export_dir}/{REJECTED_PORTFOLIOS}"),
+        lambda: write_named_files(holdings, export_dir, schemas.columns(schemas.HOLDINGS_FILE)),
+    )
+    return read_named_files(spark, folder, HOLDINGS_LATEST, schemas.HOLDINGS_FILE).selectExpr(
+        "bigint(substring_index(file_path, '/', 1)) AS portfolio_id",
+        "record_no",
+        "file_path",
+        *schemas.columns(schemas.HOLDINGS_FILE),
+    )
+
+
 def export_positions(
     spark: SparkSession, positions_path: str, bars_path: str, output_dir: str, as_of: date
 ) -> DataFrame:

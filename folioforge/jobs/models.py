@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioforge import schemas
 from folioforge.jobs.stages import default_run_id, finished_by, run_stages, side_by_side
 from folioforge.operators import factor_model, factors, mixes, model_stability, prices
 from folioforge.operators.prices import HISTORY_YEARS
-from folioforge.operators.skew import lookup, replace_keys
-from folioforge.operators.validation import enforce
-from folioforge.sources import inputs, outputs
-from folioforge.sources.partitioned import PartitionedTable
+from folioforge.operators.skew import lookup
+from folioforge.operators.validation import ValidationError, enforce
+from folioforge.sources import files, inputs, outputs
+from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.scratch import materialize
 
 
@@ -23,7 +24,8 @@ class ModelInputs:
     """What the factor model reads, and the window of history that it is fitted on.
 
     Weights may be Parquet or CSV, such as the latest holdings. Factors may be the text file as
-    published or a Parquet table of its lines.
+    published or a Parquet table of its lines. Its columns are found by their names in its header,
+    unless ``factor_columns`` lists them in order.
     """
 
     weights_path: str
@@ -31,7 +33,7 @@ class ModelInputs:
     factors_path: str
     as_of: date
     years: int = HISTORY_YEARS
-    factor_columns: tuple[str, ...] = factors.FILE_COLUMNS
+    factor_columns: tuple[str, ...] | None = None
 
 
 @dataclass(frozen=True)
@@ -74,78 +76,137 @@ def fit_factor_model(
     weights = inputs.read_weights(spark, source.weights_path)
     if strict:
         enforce("weights", weights, mixes.weight_sums(weights).where("NOT passed"))
-    return _fit(weights, _monthly_closes(spark, source), source)
+    return _fit(weights, _monthly_closes(spark, source), _factors(spark, source))
 
 
 def store_fits(
     spark: SparkSession, source: ModelInputs, store_dir: str, *, fetched_before: date | None = None
 ) -> None:
-    """Store all coefficients with the monthly closes that they rest on, for ``refresh_fits``.
+    """Store all coefficients with a record of all that they rest on, for ``refresh_fits``.
 
     ``fetched_before`` ignores the downloads from the start of that UTC day on.
     """
-    closes = _monthly_closes(spark, source, fetched_before)
-    closes = outputs.write_parquet(closes, f"{store_dir}/monthly_closes")
-    model = _fit(inputs.read_weights(spark, source.weights_path), closes, source)
-    stored_coefficients(spark, store_dir).overwrite(model.coefficients)
+    weights = inputs.read_weights(spark, source.weights_path)
+    monthly_factors = _factors(spark, source)
+    closes = outputs.monthly_closes(spark, f"{store_dir}/monthly_closes")
+    files.write_marker(spark, f"{store_dir}/_window", "")
+    side_by_side(
+        spark,
+        lambda: closes.base.overwrite(_monthly_closes(spark, source, before=fetched_before)),
+        lambda: _stored_bases(spark, store_dir).base.overwrite(_bases(weights, monthly_factors)),
+    )
+    model = _fit(weights, closes.read(), monthly_factors)
+    stored_coefficients(spark, store_dir).base.overwrite(model.coefficients)
+    files.write_marker(spark, f"{store_dir}/_window", _window(source))
 
 
 def refresh_fits(
-    spark: SparkSession, source: ModelInputs, store_dir: str, *, run_id: str | None = None
+    spark: SparkSession,
+    source: ModelInputs,
+    store_dir: str,
+    *,
+    fetched_since: date | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Refit only the portfolios that hold a ticker whose monthly closes have changed.
+    """Refit the portfolios whose monthly closes or weights have changed, or all for new factors.
 
-    ``source`` must have the weights and window that the stored fits have. Returns how the refitted
-    portfolios moved. A rerun on the same bars, or with the same ``run_id``, resumes the refresh
-    and returns its report again.
+    The bars are merged into the stored closes, so they need only be the new ones, or those that
+    ``fetched_since`` selects. Another window than the stored one is refused. Returns how the
+    refitted portfolios moved. A refresh that stopped is finished first, and repeating the
+    ``run_id`` of a finished one returns its report again.
     """
-    table = stored_coefficients(spark, store_dir)
-    weights = inputs.read_weights(spark, source.weights_path)
-    closes_path, report_path = f"{store_dir}/monthly_closes", f"{store_dir}/last_refresh/changes"
-    new_closes_path = f"{store_dir}/last_refresh/monthly_closes"
-    new_fits_path = f"{store_dir}/last_refresh/coefficients"
+    if (window := files.read_marker(spark, f"{store_dir}/_window")) != _window(source):
+        raise ValidationError(
+            f"{store_dir} holds fits for {window or 'no window'}, not for {_window(source)}. "
+            "Store the fits anew."
+        )
+    fits, bases = stored_coefficients(spark, store_dir), _stored_bases(spark, store_dir)
+    closes = outputs.monthly_closes(spark, f"{store_dir}/monthly_closes")
+
+    def note(rows: DataFrame, name: str) -> DataFrame:
+        return outputs.write_parquet(rows, f"{store_dir}/last_refresh/{name}")
+
+    def noted(name: str, schema: str) -> DataFrame:
+        return inputs.read_parquet(spark, f"{store_dir}/last_refresh/{name}", schema)
 
     def refit() -> None:
-        old_closes = inputs.read_parquet(spark, closes_path, schemas.MONTHLY_CLOSES)
-        closes = outputs.write_parquet(_monthly_closes(spark, source), new_closes_path)
-        revised = materialize(
-            model_stability.revised_portfolios(mixes.valid_mixes(weights), old_closes, closes)
+        weights = inputs.read_weights(spark, source.weights_path)
+        monthly_factors = _factors(spark, source)
+        incoming = note(_monthly_closes(spark, source, since=fetched_since), "monthly_closes")
+        before = materialize(closes.matching(incoming))
+        after = prices.month_ends(before.unionByName(incoming))
+        revised = model_stability.revised_portfolios(mixes.valid_mixes(weights), before, after)
+        stale = note(
+            _bases(weights, monthly_factors)
+            .join(bases.read().withColumnRenamed("basis", "stored"), "portfolio_id", "full")
+            .join(revised, "portfolio_id", "left")
+            .where("n_revised > 0 OR NOT basis <=> stored")
+            .selectExpr("portfolio_id", "basis", "coalesce(n_revised, 0) AS n_revised"),
+            "portfolios",
         )
-        model = _fit(lookup(weights, revised, ["portfolio_id"], "left_semi"), closes, source)
-        new_fits = outputs.write_parquet(model.coefficients, new_fits_path)
-        changes = model_stability.fit_changes(revised, table.read(), new_fits)
-        outputs.write_parquet(changes, report_path)
+        held = lookup(weights, stale, ["portfolio_id"], "left_semi")
+        known = closes.read().unionByName(incoming)
+        needed = known.join(held.select("ticker").distinct(), "ticker", "left_semi")
+        model = _fit(held, prices.month_ends(needed), monthly_factors)
+        new_fits = note(model.coefficients, "coefficients")
+        changes = model_stability.fit_changes(stale.drop("basis"), fits.matching(stale), new_fits)
+        note(changes, "changes")
 
     def apply() -> None:
-        fits = inputs.read_parquet(spark, new_fits_path, schemas.COEFFICIENTS)
-        buckets = table.partitions_of(fits)
-        table.update(buckets, lambda stored: replace_keys(stored, fits, ["portfolio_id"], fits))
-        closes = inputs.read_parquet(spark, new_closes_path, schemas.MONTHLY_CLOSES)
-        outputs.write_parquet(closes, closes_path)
+        stale = noted("portfolios", bases.base.schema)
+        side_by_side(
+            spark,
+            lambda: fits.replace(stale, noted("coefficients", schemas.COEFFICIENTS)),
+            lambda: bases.replace(stale, stale.where("basis IS NOT NULL")),
+            lambda: closes.merge(noted("monthly_closes", closes.base.schema), prices.month_ends),
+        )
 
-    progress, stages = f"{table.path}/_progress", {"refit": refit, "apply": apply}
+    progress, stages = f"{fits.base.path}/_progress", {"refit": refit, "apply": apply}
+    paths = [source.bars_path, source.weights_path, source.factors_path]
+    run = run_id or default_run_id(spark, paths, source, fetched_since)
     # Fits and closes must agree before they are compared, so a half-applied refresh ends first.
-    if earlier_run := finished_by(spark, progress, "refit"):
+    if (earlier_run := finished_by(spark, progress, "refit")) not in ("", run):
         run_stages(spark, progress, earlier_run, stages)
-    run_stages(spark, progress, run_id or default_run_id(spark, [source.bars_path], source), stages)
-    return inputs.read_parquet(spark, report_path, schemas.FIT_CHANGES)
+    run_stages(spark, progress, run, stages, repeat_finished=run_id is None)
+    return noted("changes", schemas.FIT_CHANGES)
 
 
-def stored_coefficients(spark: SparkSession, store_dir: str) -> PartitionedTable:
+def stored_coefficients(spark: SparkSession, store_dir: str) -> KeyedTable:
     """The table that ``store_fits`` writes and ``refresh_fits`` maintains."""
-    return outputs.by_hash(spark, f"{store_dir}/coefficients", schemas.COEFFICIENTS, "portfolio_id")
+    path = f"{store_dir}/coefficients"
+    return outputs.keyed_by(spark, path, schemas.COEFFICIENTS, "portfolio_id")
+
+
+def _stored_bases(spark: SparkSession, store_dir: str) -> KeyedTable:
+    schema = "portfolio_id bigint, basis bigint"
+    return outputs.keyed_by(spark, f"{store_dir}/bases", schema, "portfolio_id")
+
+
+def _bases(weights: DataFrame, monthly_factors: DataFrame) -> DataFrame:
+    """Each portfolio's ``basis``: a digest of its weights and of the factors."""
+    of_factors = monthly_factors.selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0]
+    digest = F.expr(f"xxhash64(bit_xor(xxhash64(ticker, weight)), {of_factors}L) AS basis")
+    return mixes.net_weights(weights).groupBy("portfolio_id").agg(digest)
+
+
+def _window(source: ModelInputs) -> str:
+    return f"the {source.years} years before {source.as_of}"
 
 
 def _monthly_closes(
-    spark: SparkSession, source: ModelInputs, fetched_before: date | None = None
+    spark: SparkSession, source: ModelInputs, since: date | None = None, before: date | None = None
 ) -> DataFrame:
     bars = inputs.read_parquet(spark, source.bars_path, schemas.PRICE_BARS)
-    bars = prices.fetched_between(bars, None, fetched_before)
-    return prices.monthly_closes(bars, source.as_of, source.years)
+    bars = prices.trailing_window(bars, source.as_of, source.years)
+    return prices.month_ends(prices.priced_bars(prices.fetched_between(bars, since, before)))
+
+
+def _factors(spark: SparkSession, source: ModelInputs) -> DataFrame:
+    lines = inputs.read_factor_lines(spark, source.factors_path)
+    columns = source.factor_columns or factors.columns_by_header(factors.header_names(lines))
+    return factors.monthly_factors(lines, columns)
 
 
-def _fit(weights: DataFrame, monthly_closes: DataFrame, source: ModelInputs) -> FactorModel:
-    lines = inputs.read_factor_lines(weights.sparkSession, source.factors_path)
-    monthly_factors = factors.monthly_factors(lines, source.factor_columns)
+def _fit(weights: DataFrame, monthly_closes: DataFrame, monthly_factors: DataFrame) -> FactorModel:
     rows = factor_model.regression_input(weights, monthly_closes, monthly_factors)
     return FactorModel(factor_model.fit(rows), weights)

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioforge import schemas
+from folioforge.functions.dates import utc_date
 from folioforge.jobs.stages import side_by_side
 from folioforge.operators import sheets, snapshots
 from folioforge.operators.sheets import ColumnMapping
+from folioforge.operators.skew import lookup
 from folioforge.operators.validation import enforce
 from folioforge.sources import files, inputs, outputs
 from folioforge.sources.csv_files import read_csv, write_csv
@@ -19,11 +22,12 @@ from folioforge.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class PositionFolders:
-    """Where a sync writes the Parquet history, the latest positions and the rejected pulls."""
+    """Where a sync writes the history, the latest positions, its rejects and what to fix."""
 
     snapshots: str
     latest: str
     rejected: str
+    report: str
 
     @classmethod
     def under(cls, folder: str) -> PositionFolders:
@@ -32,6 +36,7 @@ class PositionFolders:
             f"{folder}/position_snapshots",
             f"{folder}/positions_latest.csv",
             f"{folder}/rejected_pulls.csv",
+            f"{folder}/rejection_report.csv",
         )
 
 
@@ -47,7 +52,7 @@ def sync_positions(
 
     ``mappings`` is the path of a table of each portfolio's headers, or one mapping for all.
     A portfolio without a new accepted pull keeps the positions that it had. With ``strict``, any
-    rejected pull is an error and nothing is written.
+    rejected pull is an error that names the header, ticker or row at fault, and nothing is written.
     """
     sheet_rows = inputs.read_parquet(spark, sheets_path, schemas.SHEET_ROWS)
     rows = materialize(sheets.clean_rows(sheet_rows, _mapping_table(mappings, sheet_rows)))
@@ -82,7 +87,7 @@ def sync_positions_from_csv(
 def import_archive(spark: SparkSession, archive_path: str, snapshots_dir: str) -> None:
     """Add an archive of earlier positions files to the history. Synced days are left alone."""
     archive = snapshots.as_history(inputs.read_snapshots(spark, archive_path))
-    outputs.snapshot_history(spark, snapshots_dir).merge(archive, snapshots.upsert_snapshots)
+    _merge(archive, archive, snapshots_dir)
 
 
 def upsert_snapshots(
@@ -91,7 +96,8 @@ def upsert_snapshots(
     """Replace the portfolio days that accepted pulls cover, and return the whole history."""
     sheet_rows = inputs.read_parquet(spark, sheets_path, schemas.SHEET_ROWS)
     rows = materialize(sheets.clean_rows(sheet_rows, _mapping_table(mappings, sheet_rows)))
-    return _merge_accepted(rows, sheets.pull_status(rows), snapshots_dir)
+    _merge_accepted(rows, materialize(sheets.pull_status(rows)), snapshots_dir)
+    return read_history(spark, snapshots_dir)
 
 
 def read_history(spark: SparkSession, snapshots_dir: str) -> DataFrame:
@@ -99,6 +105,13 @@ def read_history(spark: SparkSession, snapshots_dir: str) -> DataFrame:
     return outputs.snapshot_history(spark, snapshots_dir).read()
 
 
+def read_report(spark: SparkSession, output: PositionFolders) -> DataFrame:
+    """The ``sheets.rejection_report`` of the last sync."""
+    schema = schemas.REJECTION_REPORT.replace("array<string>", "string")
+    report = read_csv(spark, output.report, schema)
+    return report.withColumn("available", F.from_json("available", "array<string>"))
+
+
 def _mapping_table(mappings: str | ColumnMapping, pulls: DataFrame) -> DataFrame:
     if isinstance(mappings, ColumnMapping):
         return mappings.for_portfolios(pulls)
@@ -106,22 +119,40 @@ def _mapping_table(mappings: str | ColumnMapping, pulls: DataFrame) -> DataFrame
 
 
 def _store(rows: DataFrame, status: DataFrame, output: PositionFolders, strict: bool) -> DataFrame:
-    status = materialize(status)
-    rejected = status.where("status <> 'ok'")
+    spark, status = rows.sparkSession, materialize(status)
     if strict:
-        enforce("sheets", status, rejected)
-    # The history goes first: the latest copy can always be rebuilt from it.
-    history, _ = side_by_side(
-        rows.sparkSession,
-        lambda: _merge_accepted(rows, status, output.snapshots),
-        lambda: write_csv(rejected, output.rejected),
-    )
-    latest = snapshots.latest_snapshots(history)
-    write_csv(latest.select(*schemas.columns(schemas.LATEST_POSITIONS)), output.latest)
-    return read_csv(rows.sparkSession, output.latest, schemas.LATEST_POSITIONS)
+        enforce("sheets", status, sheets.rejection_report(rows, status))
+
+    def write_positions() -> None:
+        # The history goes first: the latest copy can always be rebuilt from it.
+        dates = _merge_accepted(rows, status, output.snapshots)
+        history = outputs.snapshot_history(spark, output.snapshots)
+        current = history.read(history.partitions_of(dates))
+        latest = lookup(current, dates, snapshots.SNAPSHOT, "left_semi")
+        write_csv(latest.select(*schemas.columns(schemas.LATEST_POSITIONS)), output.latest)
+
+    def write_rejects() -> None:
+        write_csv(status.where("status <> 'ok'"), output.rejected)
+        report = sheets.rejection_report(rows, status)
+        write_csv(report.withColumn("available", F.to_json("available")), output.report)
+
+    side_by_side(spark, write_positions, write_rejects)
+    return read_csv(spark, output.latest, schemas.LATEST_POSITIONS)
 
 
 def _merge_accepted(rows: DataFrame, status: DataFrame, snapshots_dir: str) -> DataFrame:
-    history = outputs.snapshot_history(rows.sparkSession, snapshots_dir)
-    history.merge(sheets.daily_snapshots(rows, status), snapshots.upsert_snapshots)
-    return history.read()
+    days = status.where("status = 'ok'").withColumn("snapshot_date", utc_date("pulled_at"))
+    return _merge(sheets.daily_snapshots(rows, status), days, snapshots_dir)
+
+
+def _merge(incoming: DataFrame, days: DataFrame, snapshots_dir: str) -> DataFrame:
+    """Merge the snapshots of some portfolio ``days``, and return each portfolio's latest day.
+
+    Those dates are stored, so that finding the latest positions never reads a superseded day.
+    """
+    history = outputs.snapshot_history(incoming.sparkSession, snapshots_dir)
+    dates = outputs.latest_snapshot_dates(incoming.sparkSession, snapshots_dir)
+    undated = dates.base.is_new() and not history.is_new()
+    history.merge(incoming, snapshots.upsert_snapshots)
+    dates.merge(snapshots.latest_dates(history.read() if undated else days), snapshots.latest_dates)
+    return dates.read()

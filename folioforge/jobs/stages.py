@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import dropwhile
 from typing import Any
@@ -17,9 +17,9 @@ from folioforge.sources import files
 _log = logging.getLogger(__name__)
 
 
-def default_run_id(spark: SparkSession, input_paths: Iterable[str], *settings: object) -> str:
+def default_run_id(spark: SparkSession, input_paths: Sequence[str], *settings: object) -> str:
     """An id that stays the same for as long as the inputs and the settings do."""
-    parts = [*(files.fingerprint(spark, path) for path in input_paths), *map(str, settings)]
+    parts = [files.fingerprint(spark, input_paths), *map(str, settings)]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
 
@@ -29,14 +29,22 @@ def finished_by(spark: SparkSession, progress_dir: str, stage: str) -> str:
 
 
 def run_stages(
-    spark: SparkSession, progress_dir: str, run_id: str, stages: Mapping[str, Callable[[], object]]
+    spark: SparkSession,
+    progress_dir: str,
+    run_id: str,
+    stages: Mapping[str, Callable[[], object]],
+    *,
+    repeat_finished: bool = False,
 ) -> None:
     """Run the stages in order, skipping those that an earlier attempt of this run finished.
 
     A stage counts as finished only once it has returned, so half-written output is always written
-    again before anything reads it. Another ``run_id`` starts from the first stage.
+    again before anything reads it. Another ``run_id`` starts from the first stage, and with
+    ``repeat_finished`` so does a run that had finished them all.
     """
     remaining = list(dropwhile(lambda s: finished_by(spark, progress_dir, s) == run_id, stages))
+    if repeat_finished and not remaining:
+        remaining = list(stages)
     for stage in stages:
         if stage in remaining:
             files.write_marker(spark, f"{progress_dir}/{stage}", "")

@@ -14,12 +14,41 @@ from pyspark.sql import functions as F
 from folioforge.functions.text import parse_number
 from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
+from folioforge.operators.validation import ValidationError
 
 FACTORS = ("mkt_rf", "smb", "hml")
 FILE_COLUMNS = (*FACTORS, "rf")
+# How the file's header spells those columns.
+HEADER_NAMES = ("Mkt-RF", "SMB", "HML", "RF")
 PREAMBLE_LINES = 4
 
 
+def header_names(lines: DataFrame) -> list[str]:
+    """The header's name for each value of a line, as written. All ``HEADER_NAMES`` must occur."""
+    opening = lines.orderBy("line_no").take(PREAMBLE_LINES)
+    names = opening[-1].line_text.split(",")[1:] if len(opening) == PREAMBLE_LINES else []
+    if absent := [name for name in HEADER_NAMES if name not in names]:
+        raise ValidationError(f"The factor file's header lacks {absent}; it has {names}.")
+    return names
+
+
+def columns_by_header(names: Sequence[str]) -> list[str]:
+    """The ``columns`` of a file with these ``header_names``. Of equal names the first counts."""
+    known = {names.index(name): column for name, column in zip(HEADER_NAMES, FILE_COLUMNS)}
+    return [known.get(place, f"other_{place}") for place in range(len(names))]
+
+
+def all_factors(lines: DataFrame) -> DataFrame:
+    """Each month's ``value`` of every ``factor`` that the header names, in a file of any layout."""
+    names = header_names(lines)
+    columns = columns_by_header(names)
+    named = (
+        F.struct(F.lit(name).alias("factor"), F.col(columns[names.index(name)]).alias("value"))
+        for name in dict.fromkeys(names)
+    )
+    return _monthly_values(lines, columns).select("period", F.inline(F.array(*named)))
+
+
 def read_lines(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataFrame:
     """Each line's ``key``, ``period`` and percent values, and its ``fault`` if it is unusable."""
     preamble_end = lines.orderBy("line_no").limit(PREAMBLE_LINES).selectExpr("max(line_no)")
@@ -42,7 +71,7 @@ def read_lines(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataF
             "line_no",
             "key",
             "period",
-            *FILE_COLUMNS,
+            *columns,
             f"""CASE WHEN in_preamble THEN 'preamble'
                      WHEN month IS NULL THEN 'not_monthly'
                      WHEN period IS NULL THEN 'bad_month'
@@ -58,6 +87,10 @@ def monthly_factors(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) ->
     The last good line of a month wins, and an impossible month fails whatever uses the result.
     Six-digit keys allow fewer than 120,000 rows, so the result is always safe to broadcast.
     """
+    return _monthly_values(lines, columns).select("period", *FILE_COLUMNS)
+
+
+def _monthly_values(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     period = F.expr("""CASE WHEN fault = 'bad_month'
         THEN raise_error(concat('Impossible month ', key, ' on line ', line_no, ' of the factors'))
         ELSE period END AS period""")
@@ -65,7 +98,7 @@ def monthly_factors(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) ->
         read_lines(lines, columns)
         .where("fault IS NULL OR fault = 'bad_month'")
         .groupBy(period)
-        .agg(*(F.expr(f"max_by({name}, line_no) / 100 AS {name}") for name in FILE_COLUMNS))
+        .agg(*(F.expr(f"max_by({name}, line_no) / 100 AS {name}") for name in columns))
     )
 
 

@@ -36,38 +36,22 @@ def priced_bars(bars: DataFrame) -> DataFrame:
 
 def daily_closes(bars: DataFrame) -> DataFrame:
     """One row per ticker and date: the priced bar that was downloaded last."""
-    return (
-        priced_bars(bars)
-        .groupBy("ticker", "trade_date")
-        .agg(
-            F.expr("max_by(close, fetched_at) AS close"),
-            F.expr("max_by(volume, fetched_at) AS volume"),
-            F.expr("max(fetched_at) AS fetched_at"),
-        )
-    )
+    return last_downloads(priced_bars(bars))
 
 
-def upsert_closes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine two tables of daily closes; where both have a row, the later download wins.
-
-    Only the keys of ``stored`` are looked up, so a small batch is merged without shuffling it.
-    """
-    key = ["ticker", "trade_date"]
-    outdated = (
-        stored.join(incoming.selectExpr(*key, "fetched_at AS offered_at"), key)
-        .where("offered_at <= fetched_at")
-        .select(*key)
+def last_downloads(priced: DataFrame) -> DataFrame:
+    """The latest download of each ticker and date, from priced bars or tables of daily closes."""
+    return priced.groupBy("ticker", "trade_date").agg(
+        F.expr("max_by(close, fetched_at) AS close"),
+        F.expr("max_by(volume, fetched_at) AS volume"),
+        F.expr("max(fetched_at) AS fetched_at"),
     )
-    newer = incoming.join(outdated, key, "left_anti")
-    return stored.join(newer, key, "left_anti").unionByName(newer)
 
 
 def close_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """What ``upsert_closes`` would change: each close that it inserts or gives another value."""
+    """Each daily close that the incoming ones insert, or give another value by a later download."""
     key = ["ticker", "trade_date"]
-    before = stored.join(incoming, key, "left_semi").selectExpr(
-        *key, "close AS old_close", "fetched_at AS stored_at"
-    )
+    before = stored.selectExpr(*key, "close AS old_close", "fetched_at AS stored_at")
     return (
         incoming.join(before, key, "left")
         .where("old_close IS NULL OR (fetched_at > stored_at AND close <> old_close)")

@@ -47,7 +47,7 @@ def split_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Treat CSV exports as pulls made at the start of their day.
 
     Returns their sheet rows, and the status of the files that give none: 'empty_sheet' for an
-    empty file and 'bad_quoting' for one that is cut off inside a quote or has a stray one.
+    empty file and 'bad_csv' for one that is cut off inside a quote or has a stray one.
     """
     pulls = exports.select(
         "portfolio_id",
@@ -63,7 +63,7 @@ def split_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
         .selectExpr(*PULL, "index + 1L AS row_no", "cells")
     )
     unreadable = pulls.where("body = '' OR NOT well_quoted").selectExpr(
-        *PULL, "0L AS n_rows", "if(body = '', 'empty_sheet', 'bad_quoting') AS status"
+        *PULL, "0L AS n_rows", "if(body = '', 'empty_sheet', 'bad_csv') AS status"
     )
     return sheet_rows, unreadable
 
@@ -110,8 +110,13 @@ def map_columns(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
 
     Rows also carry their pull's ``n_rows`` and ``layout_fault``. The header stays, as a blank row
     marked ``is_header``, so that a pull without usable rows still gets its verdict from this frame.
+    If the layout is at fault, it is the pull's only row, and its ``layout`` has the details.
     """
     problems = ", ".join(f"{field}_problem" for field in FIELDS)
+    settings = ", ".join(
+        f"struct('{field}' AS field, {field}_problem AS problem, {field}_header AS header)"
+        for field in FIELDS
+    )
     layouts = pull_layouts(sheet_rows, mappings).selectExpr(
         *PULL,
         "header_row",
@@ -121,6 +126,8 @@ def map_columns(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
         f"""CASE WHEN n_rows = 0 THEN 'empty_sheet'
                  WHEN 'unmapped' IN ({problems}) THEN 'bad_mapping'
                  WHEN coalesce({problems}) IS NOT NULL THEN 'bad_columns' END AS layout_fault""",
+        f"""CASE WHEN coalesce({problems}) IS NOT NULL
+                 THEN struct(array({settings}) AS settings, headers) END AS layout""",
     )
 
     def cell(field: str) -> str:
@@ -135,6 +142,7 @@ def map_columns(sheet_rows: DataFrame, mappings: DataFrame) -> DataFrame:
             *PULL,
             "n_rows",
             "layout_fault",
+            "layout",
             "include_as_of",
             "row_no",
             "row_no = header_row AS is_header",
@@ -195,6 +203,43 @@ def row_violations(rows: DataFrame) -> DataFrame:
     )
 
 
+def rejection_report(rows: DataFrame, status: DataFrame) -> DataFrame:
+    """What to fix in each rejected pull: a row for each fault behind its ``status``, at least one.
+
+    A fault of the layout names the ``field``, and for a missing or doubled header also its setting
+    as ``detail`` and the headers ``available``. A fault of a row gives ``row_no``, ``ticker`` and
+    the shares as typed. What does not apply is empty text, row 0 or null.
+    """
+    in_columns = "layout_fault = 'bad_columns'"
+    of_layouts = (
+        rows.where("layout_fault IS NOT NULL")
+        .selectExpr("*", "inline(layout.settings)")
+        .where(f"problem = 'unmapped' OR (problem IS NOT NULL AND {in_columns})")
+        .selectExpr(
+            *PULL,
+            "layout_fault AS status",
+            "field",
+            "header AS detail",
+            f"if({in_columns}, layout.headers, NULL) AS available",
+        )
+    )
+    rejected = status.where("status <> 'ok'").drop("n_rows")
+    of_rows = row_violations(lookup(rows, rejected, PULL, "left_semi")).withColumnsRenamed(
+        {"rule": "status", "shares_text": "detail"}
+    )
+    faults = of_layouts.unionByName(of_rows, allowMissingColumns=True)
+    return (
+        lookup(faults, rejected, rejected.columns, "left_semi")
+        .unionByName(
+            rejected.where("status IN ('bad_csv', 'empty_sheet', 'no_positions')"),
+            allowMissingColumns=True,
+        )
+        .fillna({"field": "", "row_no": 0})
+        .withColumnRenamed("pulled_at", "received_at")
+        .select(*schemas.columns(schemas.REJECTION_REPORT))
+    )
+
+
 def dated_positions(rows: DataFrame) -> DataFrame:
     """The ``clean_rows`` that have a ticker, dated by the UTC day of their pull.
 

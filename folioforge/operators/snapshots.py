@@ -24,8 +24,12 @@ def latest_snapshots(archive: DataFrame, as_of: date | None = None) -> DataFrame
     """The rows of each portfolio's latest snapshot, or of its latest through ``as_of``."""
     if as_of is not None:
         archive = archive.where(f"snapshot_date <= DATE '{as_of}'")
-    latest = archive.groupBy("portfolio_id").agg(F.max("snapshot_date").alias("snapshot_date"))
-    return lookup(archive, latest, SNAPSHOT, "left_semi")
+    return lookup(archive, latest_dates(archive), SNAPSHOT, "left_semi")
+
+
+def latest_dates(archive: DataFrame) -> DataFrame:
+    """Each portfolio's latest ``snapshot_date``."""
+    return archive.groupBy("portfolio_id").agg(F.max("snapshot_date").alias("snapshot_date"))
 
 
 def date_range(archive: DataFrame) -> tuple[date, date]:
@@ -144,8 +148,8 @@ def _held_with_neighbours(archive: DataFrame) -> DataFrame:
     return lookup(net_positions(archive).where("shares <> 0"), sequence, SNAPSHOT)
 
 
-def position_changes(archive: DataFrame) -> DataFrame:
-    """The trades implied by each portfolio's consecutive snapshots.
+def share_steps(archive: DataFrame) -> DataFrame:
+    """Each change of a net position from the snapshot on ``prev_date``, or from nothing at first.
 
     A position is the new side of its own snapshot and the old side of the next, so one aggregate
     lines the two up where a full outer join could not be split under skew.
@@ -157,11 +161,19 @@ def position_changes(archive: DataFrame) -> DataFrame:
                     snapshot_date, next_date, shares, 0d) AS (since, until, old, new)""",
     )
     return (
-        sides.where("since IS NOT NULL AND until IS NOT NULL")
+        sides.where("until IS NOT NULL")
         .groupBy("portfolio_id", "until", "ticker", "since")
         .agg(F.sum("old").alias("old_shares"), F.sum("new").alias("new_shares"))
         .where("old_shares <> new_shares")
         .withColumnsRenamed({"until": "snapshot_date", "since": "prev_date"})
+    )
+
+
+def position_changes(archive: DataFrame) -> DataFrame:
+    """The trades implied by each portfolio's consecutive snapshots."""
+    return (
+        share_steps(archive)
+        .where("prev_date IS NOT NULL")
         .selectExpr(
             "*",
             """CASE WHEN old_shares = 0 THEN 'opened' WHEN new_shares = 0 THEN 'closed'

@@ -17,6 +17,11 @@ def load_factor_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).factors
 
 
+def load_factors_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every factor that the file's header names, by month, whatever their number and order."""
+    return factors.all_factors(Tables(spark, data_dir).factor_lines)
+
+
 def factor_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every line of the factor file, so that dropped months are seen."""
     return factors.audit(Tables(spark, data_dir).factor_lines)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import positions as jobs
+from folioforge.jobs.stages import side_by_side
 from folioforge.operators import sheets, snapshots
 from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize, scratch_folder
@@ -44,6 +46,23 @@ def sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.pull_status(sheets.clean_rows(data.sheet_rows, data.portfolios))
 
 
+def sync_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the CSV exports and the pulls, and say what to fix in each one that was rejected."""
+    data = Tables(spark, data_dir)
+
+    def report(source: str, sync: Callable[..., DataFrame], table: str) -> DataFrame:
+        output = jobs.PositionFolders.under(scratch_folder(spark, "positions"))
+        sync(spark, data.path(table), data.path("portfolios"), output)
+        return jobs.read_report(spark, output).selectExpr(f"'{source}' AS source", "*")
+
+    of_exports, of_pulls = side_by_side(
+        spark,
+        lambda: report("csv", jobs.sync_positions_from_csv, "sheet_exports"),
+        lambda: report("sheet", jobs.sync_positions, "sheet_rows"),
+    )
+    return of_exports.union(of_pulls)
+
+
 def sheet_column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a portfolio's column mapping and its sheet's header disagree."""
     data = Tables(spark, data_dir)

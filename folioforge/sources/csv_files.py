@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from folioforge.operators.skew import lookup, spread
+from folioforge.sources import files
+from folioforge.sources.scratch import materialize
 
 # RFC 4180 doubles a quote where Spark would put a backslash, and keeps outer white space.
 _DIALECT = {
@@ -28,14 +39,75 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _reader(spark).schema(schema).option("mode", "FAILFAST").csv(path)
 
 
+def write_named_files(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
+    """Replace one CSV file per ``file_path`` under a folder, with its rows in ``row_no`` order.
+
+    Spark's writers choose their own file names, so here each task streams its files out itself,
+    under a hidden name that is changed once the file is whole. No other file is touched.
+    """
+    uri = re.sub("^s3[an]:", "s3:", files.qualified(rows.sparkSession, folder))
+    header = ",".join(columns)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+        for path, members in groupby(lines, itemgetter(0)):
+            parent = f"{root}/{path}".rpartition("/")[0]
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            store.create_dir(parent)
+            with store.open_output_stream(draft, buffer_size=1 << 16) as stream:
+                stream.write(f"{header}\n".encode())
+                stream.writelines(f"{line}\n".encode() for _, line in members)
+            store.move(draft, f"{root}/{path}")
+        yield from ()
+
+    line = F.to_csv(F.struct(*columns), {name: str(value) for name, value in _DIALECT.items()})
+    lines = spread(rows.select("file_path", "row_no", line.alias("line")), "file_path")
+    ordered = lines.sortWithinPartitions("file_path", "row_no").drop("row_no")
+    ordered.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+
+
+def read_named_files(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """The records of all files ``<folder>/*/<name>``, with ``file_path`` and ``record_no``."""
+    if not files.exists(spark, folder):
+        return spark.createDataFrame([], f"file_path string, {schema}, record_no bigint")
+    reader = _reader(spark).options(mode="FAILFAST", recursiveFileLookup=True, pathGlobFilter=name)
+    # One task reads a file from start to end, so the ids of its records are consecutive.
+    records = materialize(
+        reader.schema(schema)
+        .csv(folder)
+        .selectExpr(
+            "substring_index(_metadata.file_path, '/', -2) AS file_path",
+            "*",
+            "monotonically_increasing_id() AS record_no",
+        )
+    )
+    starts = records.groupBy("file_path").agg(F.expr("min(record_no) - 1 AS before"))
+    numbered = lookup(records, starts, ["file_path"])
+    return numbered.withColumn("record_no", F.expr("record_no - before")).drop("before")
+
+
 def read_csv_as_text(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    """Read files by the names in their header, inferring no types."""
-    rows = _reader(spark).csv(path)
-    rows = rows.toDF(*(name.removeprefix("\ufeff").strip() for name in rows.columns))
-    missing = [name for name in required if name not in rows.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; it has {rows.columns}.")
-    return rows
+    """Read files by the names in their own headers, inferring no types."""
+
+    def read(paths: list[str]) -> DataFrame:
+        rows = _reader(spark).csv(paths)
+        rows = rows.toDF(*(name.removeprefix("\ufeff").strip() for name in rows.columns))
+        if missing := [name for name in required if name not in rows.columns]:
+            raise ValueError(f"{paths[0]} lacks the columns {missing}; it has {rows.columns}.")
+        return rows
+
+    layouts = map(read, _grouped_by_header(spark, path))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
+
+
+def _grouped_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at a path, by layout. What Spark wrote in one go has only one."""
+    if files.is_file(spark, path) or files.exists(spark, f"{path}/_SUCCESS"):
+        return [[path]]
+    header = F.expr(r"substring_index(string(content), '\n', 1)")
+    groups = spark.read.format("binaryFile").load(path).groupBy(header).agg(F.collect_list("path"))
+    return sorted(sorted(paths) for _, paths in groups.collect()) or [[path]]
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

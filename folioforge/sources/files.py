@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,36 +39,50 @@ def has_format(spark: SparkSession, path: str, extension: str) -> bool:
     return named_so or any_match(spark, f"{path}/*.{extension}")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files are added, removed or rewritten at a path or pattern."""
-    file_system, location = _resolve(spark, path)
-    parts = [path]
-    for status in file_system.globStatus(location) or ():
-        content = file_system.getContentSummary(status.getPath())
-        parts += [status.getModificationTime(), content.getFileCount(), content.getLength()]
-    return " ".join(map(str, parts))
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in everything that matches a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a marker file; empty if there is none."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI that means the same on every machine."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return ""
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create or rewrite a marker file."""
-    file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Text that changes with the path, size or time of any file at or below the given paths."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = "sum(CAST(xxhash64(path, length, modificationTime) AS decimal(20, 0)))"
+    return str(listing.selectExpr(digest).first()[0])
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The line of text in a marker; empty if there is none."""
+    for copy in (path, f"{path}.spare"):
+        file_system, location = _resolve(spark, copy)
+        if file_system.exists(location):
+            stream = file_system.open(location)
+            try:
+                text = bytes(stream.readAllBytes())
+            finally:
+                stream.close()
+            if text.endswith(b"\n"):
+                return text[:-1].decode()
+    return ""
+
+
+def write_marker(spark: SparkSession, path: str, line: str) -> None:
+    """Create or rewrite a marker. It is kept twice, so that a stop always leaves one copy whole."""
+    for copy in (f"{path}.spare", path):
+        file_system, location = _resolve(spark, copy)
+        stream = file_system.create(location, True)
+        try:
+            stream.write(f"{line}\n".encode())
+        finally:
+            stream.close()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -12,6 +12,7 @@ from folioforge import schemas
 from folioforge.functions.text import parse_number, strip
 from folioforge.sources import files
 from folioforge.sources.csv_files import read_csv_as_text
+from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.scratch import materialize
 
 # How programs spell a missing or non-finite double in CSV.
@@ -55,11 +56,14 @@ def read_sheet_files(spark: SparkSession, path: str, exported_on: date) -> DataF
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Dated positions, from the history that a sync keeps or from an archive of earlier files.
+    """Dated positions, as a sync or its stream keeps them, or from an archive of earlier files.
 
     The archive calls ``name`` ``stock_name``.
     """
-    rows = read_parquet(spark, path, f"{schemas.POSITION_SNAPSHOTS}, name string")
+    if streamed := KeyedTable.with_changes_at(spark, path):
+        rows = streamed.read().withColumn("stock_name", F.lit(None))
+    else:
+        rows = read_parquet(spark, path, f"{schemas.POSITION_SNAPSHOTS}, name string")
     return rows.selectExpr(
         "portfolio_id",
         "snapshot_date",

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folioforge import schemas
+from folioforge.sources import files
+from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.partitioned import PartitionedTable
 
-# A bucket is the unit that an update rewrites. Large buckets are still written by many tasks.
-HASH_BUCKETS = 16
+# The number of buckets that a new hashed table gets. Large buckets are written by many tasks.
+BUCKETS_SETTING = "spark.folioforge.hashBuckets"
+DEFAULT_BUCKETS = 16
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -17,24 +20,45 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def by_month(spark: SparkSession, path: str, schema: str, day: str) -> PartitionedTable:
+def by_month(
+    spark: SparkSession, path: str, schema: str, day: str, sorted_by: str | None = None
+) -> PartitionedTable:
     """A table partitioned by the calendar month of its date column ``day``."""
-    return PartitionedTable(spark, path, schema, "month", f"trunc({day}, 'month')")
+    return PartitionedTable(spark, path, schema, "month", f"trunc({day}, 'month')", sorted_by)
 
 
-def by_year(spark: SparkSession, path: str, schema: str, day: str) -> PartitionedTable:
-    """A table partitioned by the calendar year of its date column ``day``."""
-    return PartitionedTable(spark, path, schema, "year", f"year({day})")
+def by_hash(spark: SparkSession, path: str, schema: str, key: str) -> PartitionedTable:
+    """A table partitioned by a hash of its column ``key``, and sorted by it.
 
+    Its folders are named like ``bucket_of_16=3``, so it keeps the number that it was made with.
+    """
+    if stored := files.matching_names(spark, f"{path}/bucket_of_*=*"):
+        buckets = int(stored[0].removeprefix("bucket_of_").partition("=")[0])
+    else:
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    bucket = f"pmod(xxhash64({key}), {buckets})"
+    return PartitionedTable(spark, path, schema, f"bucket_of_{buckets}", bucket, key)
+
+
+def keyed_by(spark: SparkSession, path: str, schema: str, key: str) -> KeyedTable:
+    """A hashed table whose rows are replaced by ``key``."""
+    return KeyedTable(by_hash(spark, path, schema, key), (key,))
+
+
+def keyed_by_ticker_and(spark: SparkSession, path: str, schema: str, day: str) -> KeyedTable:
+    """A table with a row per ticker and ``day``, by month and sorted by ticker."""
+    return KeyedTable(by_month(spark, path, schema, day, "ticker"), ("ticker", day))
 
-def by_hash(spark: SparkSession, path: str, schema: str, key: str) -> PartitionedTable:
-    """A table partitioned by a hash of its column ``key``."""
-    return PartitionedTable(spark, path, schema, "bucket", f"pmod(xxhash64({key}), {HASH_BUCKETS})")
 
+def prices_daily(spark: SparkSession, path: str) -> KeyedTable:
+    """Clean daily closes."""
+    return keyed_by_ticker_and(spark, path, schemas.PRICES_DAILY, "trade_date")
 
-def prices_daily(spark: SparkSession, path: str) -> PartitionedTable:
-    """Clean daily closes, by month."""
-    return by_month(spark, path, schemas.PRICES_DAILY, "trade_date")
+
+def monthly_closes(spark: SparkSession, path: str) -> KeyedTable:
+    """Each ticker's last close per month, with the time of its download."""
+    schema = f"{schemas.MONTHLY_CLOSES}, fetched_at timestamp"
+    return keyed_by_ticker_and(spark, path, schema, "period")
 
 
 def snapshot_history(spark: SparkSession, path: str) -> PartitionedTable:
@@ -42,6 +66,17 @@ def snapshot_history(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.SNAPSHOT_HISTORY, "snapshot_date")
 
 
+def latest_snapshot_dates(spark: SparkSession, history_path: str) -> KeyedTable:
+    """The day of each portfolio's latest snapshot in a history."""
+    schema = "portfolio_id bigint, snapshot_date date"
+    return keyed_by(spark, f"{history_path}/_latest_dates", schema, "portfolio_id")
+
+
 def holdings_history(spark: SparkSession, path: str) -> PartitionedTable:
     """Every snapshot's valued positions, by day."""
     return PartitionedTable(spark, path, schemas.HOLDINGS, "as_of")
+
+
+def rejected_snapshots(spark: SparkSession, path: str) -> PartitionedTable:
+    """Why snapshots could not be valued, by day."""
+    return PartitionedTable(spark, path, schemas.VALUATION_VIOLATIONS, "as_of")

@@ -17,6 +17,8 @@ _log = logging.getLogger(__name__)
 
 # The last word of a marker that lists the partitions which a staged update has yet to replace.
 _PENDING = "pending"
+# Up to this many values of the sort column are pushed into a scan; for more, only their range is.
+_LISTED_VALUES = 100
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,8 @@ class PartitionedTable:
 
     ``partition`` names the partition column: one of ``schema``, or one computed by the SQL
     expression ``derived_as``. It is always a date or a hash bucket, so its values are few enough
-    to list, and they are passed around as the text that names their folders.
+    to list, and they are passed around as the text that names their folders. Files are ordered by
+    the column ``sorted_by``, if any, so that a scan for some of its values skips most of them.
     """
 
     spark: SparkSession
@@ -33,6 +36,7 @@ class PartitionedTable:
     schema: str
     partition: str
     derived_as: str | None = None
+    sorted_by: str | None = None
 
     def stored_partitions(self) -> set[str]:
         """The partitions that have a folder."""
@@ -43,6 +47,10 @@ class PartitionedTable:
         """Whether no rows were ever written."""
         return not files.any_match(self.spark, self._folder("*"))
 
+    def size(self) -> int:
+        """The bytes in all partitions."""
+        return files.size(self.spark, self._folder("*"))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
         values = rows.selectExpr(f"{self.derived_as or self.partition} AS value").distinct()
@@ -57,6 +65,14 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(pattern)
         return rows.select(*schemas.columns(self.schema))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share their partition and sort value with one of these."""
+        stored, order = self.read(self.partitions_of(rows)), F.col(self.sorted_by)
+        values = [row[0] for row in rows.select(order).distinct().take(_LISTED_VALUES + 1)]
+        if len(values) <= _LISTED_VALUES:
+            return stored.where(order.isin(values))
+        return stored.where(order.between(*rows.select(F.min(order), F.max(order)).first()))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
@@ -132,7 +148,10 @@ class PartitionedTable:
         if self.derived_as:
             rows = rows.withColumn(self.partition, F.expr(self.derived_as))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        rows = rows.hint("rebalance", self.partition)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.partition, self.sorted_by)
+        return rows.write.partitionBy(self.partition)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"

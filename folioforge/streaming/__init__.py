@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Corrections arrive years late and none may be dropped, so no watermark could ever release state.
-The state therefore lives in the partitioned tables themselves, and each micro-batch is merged into
-the partitions that it touches. Every merge is idempotent and ignores arrival order, which makes a
-batch that is replayed after a stop harmless.
+The state therefore lives in keyed tables. A micro-batch looks up only its own keys there and
+appends only the rows that it changes, so arrival order does not matter, and a batch that is
+replayed after a stop changes nothing.
 """

@@ -10,52 +10,51 @@ from folioforge import schemas
 from folioforge.functions.dates import utc_date
 from folioforge.functions.numbers import finite
 from folioforge.operators import prices
-from folioforge.operators.skew import replace_keys
 from folioforge.sources import outputs
-from folioforge.sources.partitioned import PartitionedTable
+from folioforge.sources.keyed import KeyedTable
 from folioforge.streaming.runner import Feed, start
 
 _CLOSE = ["ticker", "trade_date"]
 _BAR = [*_CLOSE, "fetched_at"]
 _SEEN_BARS = """ticker string, trade_date date, fetched_at timestamp, fetch_date date,
-    is_empty boolean"""
+    batch_id bigint"""
 _DOWNLOAD_SPANS = f"{schemas.REVISION_ALERTS}, first_fetched_at timestamp"
 
 
 def start_freshness(spark: SparkSession, bars: Feed, output_dir: str) -> StreamingQuery:
     """Count each UTC download day's bars, and how many of them are empty or for an earlier day.
 
-    The identity of each new bar is appended to a log, so that a repeat in any later batch counts
-    only once. The months that a batch touches are then recounted from the log.
+    Each new bar is logged with the batch that brought it, so a repeat in a later batch does not
+    count. A day's counts name the last batch that added to them, so a replay does not add again.
     """
-    seen = outputs.by_month(spark, f"{output_dir}/seen_bars", _SEEN_BARS, "fetch_date")
+    path = f"{output_dir}/seen_bars"
+    seen = outputs.by_month(spark, path, _SEEN_BARS, "fetch_date", sorted_by="fetch_date")
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         delivered = batch.select(
             *_BAR,
             utc_date("fetched_at").alias("fetch_date"),
             finite("adj_close").isNull().alias("is_empty"),
+            F.expr(f"{batch_id}L AS batch_id"),
         )
-        months = seen.partitions_of(delivered)
-        seen.append(delivered.distinct().join(seen.read(months), _BAR, "left_anti"))
-        counts = (
-            seen.read(months)
-            .groupBy("fetch_date")
-            .agg(
-                F.expr("count(*) AS n_bars"),
-                F.expr("count_if(is_empty) AS n_empty"),
-                F.expr("count_if(trade_date < fetch_date) AS n_old"),
-                F.expr("bigint(max(datediff(fetch_date, trade_date))) AS max_lag_days"),
-            )
+        logged = seen.read_near(delivered).selectExpr(*_BAR, "batch_id AS seen_in")
+        new_bars = delivered.distinct().join(logged, _BAR, "left")
+        new_bars = seen.stage(new_bars.where("seen_in IS NULL OR seen_in = batch_id"), "new")
+        seen.append(new_bars.where("seen_in IS NULL"))
+        counts = new_bars.groupBy("fetch_date", "batch_id").agg(
+            F.expr("count(*) AS n_bars"),
+            F.expr("count_if(is_empty) AS n_empty"),
+            F.expr("count_if(trade_date < fetch_date) AS n_old"),
+            F.expr("bigint(max(datediff(fetch_date, trade_date))) AS max_lag_days"),
         )
-        _freshness(spark, output_dir).replace_partitions(counts, months)
+        _freshness(spark, output_dir).merge(counts, _add_batches)
 
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/feed_freshness", apply)
 
 
 def read_freshness(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts per download day as they stand."""
-    return _freshness(spark, output_dir).read()
+    return _freshness(spark, output_dir).read().drop("batch_id")
 
 
 def start_revision_alerts(
@@ -63,15 +62,15 @@ def start_revision_alerts(
 ) -> StreamingQuery:
     """Keep an alert for each close whose last download moved it by more than ``tolerance``.
 
-    Each batch appends its own first and last download of each close to a log, and the alerts of
-    those closes are decided afresh from the log, which withdraws any that no longer hold.
+    A table keeps the first and last download of each close. A batch merges its own into it and
+    decides the alerts of those closes afresh, which withdraws any that no longer hold.
     """
-    log = outputs.by_month(spark, f"{output_dir}/download_spans", _DOWNLOAD_SPANS, "trade_date")
-    alerts = _alerts(spark, output_dir)
+    path = f"{output_dir}/download_spans"
+    spans = outputs.keyed_by_ticker_and(spark, path, _DOWNLOAD_SPANS, "trade_date")
     moved = f"""first_close <> last_close AND
         round(abs(last_close - first_close), 9) > round({tolerance}d * abs(first_close), 9)"""
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         downloads = prices.priced_bars(batch).selectExpr(
             *_CLOSE,
             "close AS first_close",
@@ -79,11 +78,8 @@ def start_revision_alerts(
             "fetched_at AS revised_at",
             "fetched_at AS first_fetched_at",
         )
-        months = log.partitions_of(downloads)
-        earlier = log.read(months).join(downloads.select(*_CLOSE).distinct(), _CLOSE, "left_semi")
-        standing = _first_and_last(earlier.unionByName(downloads)).where(moved)
-        alerts.update(months, lambda stored: replace_keys(stored, downloads, _CLOSE, standing))
-        log.append(_first_and_last(downloads))
+        merged = spans.merge(_first_and_last(downloads), _first_and_last)
+        _alerts(spark, output_dir).replace(merged, merged.where(moved))
 
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/revision_alerts", apply)
 
@@ -102,11 +98,25 @@ def _first_and_last(spans: DataFrame) -> DataFrame:
     )
 
 
-def _freshness(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    path = f"{output_dir}/feed_freshness"
-    return outputs.by_month(spark, path, schemas.FEED_FRESHNESS, "fetch_date")
+def _add_batches(counts: DataFrame) -> DataFrame:
+    return (
+        counts.groupBy("fetch_date", "batch_id")
+        .agg(F.expr("max(struct(n_bars, n_empty, n_old, max_lag_days)) AS fullest"))
+        .groupBy("fetch_date")
+        .agg(
+            *(F.sum(f"fullest.{name}").alias(name) for name in ("n_bars", "n_empty", "n_old")),
+            F.expr("max(fullest.max_lag_days) AS max_lag_days"),
+            F.expr("max(batch_id) AS batch_id"),
+        )
+    )
+
+
+def _freshness(spark: SparkSession, output_dir: str) -> KeyedTable:
+    path, schema = f"{output_dir}/feed_freshness", f"{schemas.FEED_FRESHNESS}, batch_id bigint"
+    days = outputs.by_month(spark, path, schema, "fetch_date", sorted_by="fetch_date")
+    return KeyedTable(days, ("fetch_date",))
 
 
-def _alerts(spark: SparkSession, output_dir: str) -> PartitionedTable:
+def _alerts(spark: SparkSession, output_dir: str) -> KeyedTable:
     path = f"{output_dir}/revision_alerts"
-    return outputs.by_month(spark, path, schemas.REVISION_ALERTS, "trade_date")
+    return outputs.keyed_by_ticker_and(spark, path, schemas.REVISION_ALERTS, "trade_date")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from folioforge import schemas
+from folioforge.jobs.stages import side_by_side
 from folioforge.operators import sheets
-from folioforge.operators.skew import lookup, replace_keys
+from folioforge.operators.skew import lookup
 from folioforge.sources import inputs, outputs
-from folioforge.sources.partitioned import PartitionedTable
+from folioforge.sources.keyed import KeyedTable
 from folioforge.streaming.runner import Feed, start
 
-_PORTFOLIO = ["portfolio_id"]
+_PORTFOLIO = "portfolio_id"
 
 
 def start_positions(
@@ -24,22 +25,24 @@ def start_positions(
     the raw rows are appended to a log, and the portfolios in a batch are judged afresh from it.
     The positions are stored as a table of snapshots, which valuation can read.
     """
-    log = _by_portfolio(spark, f"{output_dir}/received_rows", schemas.SHEET_ROWS)
+    log = outputs.by_hash(spark, f"{output_dir}/received_rows", schemas.SHEET_ROWS, _PORTFOLIO)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        touched = batch.select(_PORTFOLIO).distinct()
+        earlier = lookup(log.read_near(batch), touched, [_PORTFOLIO], "left_semi")
+        earlier = log.stage(earlier, "earlier")
+        new_rows = batch.distinct().join(earlier, [*sheets.PULL, "row_no"], "left_anti")
+        log.append(new_rows)
 
-    def apply(batch: DataFrame) -> None:
-        buckets = log.partitions_of(batch)
-        log.append(batch.distinct().join(log.read(buckets), [*sheets.PULL, "row_no"], "left_anti"))
-        touched = batch.select(*_PORTFOLIO).distinct()
-        received = lookup(log.read(buckets), touched, _PORTFOLIO, "left_semi")
         mappings = inputs.read_parquet(spark, mappings_path, schemas.PORTFOLIOS)
-        rows = log.stage(sheets.clean_rows(received, mappings), "rows")
+        rows = log.stage(sheets.clean_rows(earlier.unionByName(new_rows), mappings), "rows")
         status = log.stage(sheets.pull_status(rows), "status")
-
-        def replace(table: PartitionedTable, new_rows: DataFrame) -> None:
-            table.update(buckets, lambda stored: replace_keys(stored, status, _PORTFOLIO, new_rows))
-
-        replace(_rejected(spark, output_dir), status.where("status <> 'ok'"))
-        replace(_latest(spark, output_dir), sheets.latest_positions(rows, status))
+        latest, rejected = sheets.latest_positions(rows, status), status.where("status <> 'ok'")
+        side_by_side(
+            spark,
+            lambda: _rejected(spark, output_dir).replace(status, rejected),
+            lambda: _latest(spark, output_dir).replace(status, latest),
+        )
 
     return start(spark, sheet_rows, schemas.SHEET_ROWS, f"{output_dir}/_streams/positions", apply)
 
@@ -54,13 +57,10 @@ def read_rejected_pulls(spark: SparkSession, output_dir: str) -> DataFrame:
     return _rejected(spark, output_dir).read()
 
 
-def _latest(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    return _by_portfolio(spark, f"{output_dir}/positions_latest", schemas.SNAPSHOT_HISTORY)
-
-
-def _rejected(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    return _by_portfolio(spark, f"{output_dir}/rejected_pulls", schemas.PULL_STATUS)
+def _latest(spark: SparkSession, output_dir: str) -> KeyedTable:
+    path = f"{output_dir}/positions_latest"
+    return outputs.keyed_by(spark, path, schemas.SNAPSHOT_HISTORY, _PORTFOLIO)
 
 
-def _by_portfolio(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-    return outputs.by_hash(spark, path, schema, "portfolio_id")
+def _rejected(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return outputs.keyed_by(spark, f"{output_dir}/rejected_pulls", schemas.PULL_STATUS, _PORTFOLIO)

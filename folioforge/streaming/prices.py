@@ -13,7 +13,7 @@ from folioforge.functions.numbers import total
 from folioforge.operators import prices, returns, snapshots
 from folioforge.operators.skew import lookup
 from folioforge.sources import inputs, outputs
-from folioforge.sources.partitioned import PartitionedTable
+from folioforge.sources.keyed import KeyedTable
 from folioforge.streaming.runner import Feed, start
 
 
@@ -21,8 +21,8 @@ def start_daily_prices(spark: SparkSession, bars: Feed, output_dir: str) -> Stre
     """Upsert each batch's closes into ``prices_daily``, the table that the batch jobs write."""
     table = outputs.prices_daily(spark, f"{output_dir}/prices_daily")
 
-    def apply(batch: DataFrame) -> None:
-        table.merge(prices.daily_closes(batch), prices.upsert_closes)
+    def apply(batch: DataFrame, _: int) -> None:
+        table.merge(prices.daily_closes(batch), prices.last_downloads)
 
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/prices_daily", apply)
 
@@ -36,14 +36,11 @@ def start_monthly_closes(
     spark: SparkSession, bars: Feed, output_dir: str, window_end: date | None = None
 ) -> StreamingQuery:
     """Keep each ticker's last close per month, or only for the five years before ``window_end``."""
-    table = _monthly_closes(spark, output_dir)
+    table = outputs.monthly_closes(spark, f"{output_dir}/monthly_closes")
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         wanted = batch if window_end is None else prices.trailing_window(batch, window_end)
-        table.merge(
-            prices.month_ends(prices.priced_bars(wanted)),
-            lambda stored, incoming: prices.month_ends(stored.unionByName(incoming)),
-        )
+        table.merge(prices.month_ends(prices.priced_bars(wanted)), prices.month_ends)
 
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/monthly_closes", apply)
 
@@ -53,7 +50,7 @@ def read_monthly_returns(spark: SparkSession, output_dir: str) -> DataFrame:
 
     Returns are derived on reading, so a correction restates its own month and the next at once.
     """
-    closes = _monthly_closes(spark, output_dir).read()
+    closes = outputs.monthly_closes(spark, f"{output_dir}/monthly_closes").read()
     return returns.with_returns(closes).drop("fetched_at", "prev_period")
 
 
@@ -62,42 +59,54 @@ def start_portfolio_values(
 ) -> StreamingQuery:
     """Mark the positions held at ``as_of`` to each ticker's newest close as bars arrive.
 
-    The values are also written on starting, so they reflect new positions before any bar does.
+    A batch revalues only the holders of the marks that it sets. All values are checked on starting,
+    so they reflect new positions before any bar does.
     """
     latest = snapshots.latest_snapshots(inputs.read_snapshots(spark, snapshots_path), as_of)
-    positions = outputs.write_parquet(
-        snapshots.net_positions(latest), f"{output_dir}/marked_positions"
+    holding = "portfolio_id bigint, ticker string"
+    positions = outputs.by_hash(
+        spark, f"{output_dir}/marked_positions", f"{holding}, shares double", "portfolio_id"
     )
-    marks = outputs.by_hash(spark, f"{output_dir}/marks", schemas.MARKS, "ticker")
-
-    def revalue() -> None:
-        marked = lookup(positions, marks.read(), ["ticker"], "left")
-        values = marked.groupBy("portfolio_id").agg(
-            F.expr("count_if(shares <> 0) AS n_positions"),
-            F.expr("count_if(shares <> 0 AND close IS NULL) AS n_unpriced"),
-            total("shares * close").alias("total_value"),
-            F.expr("min(trade_date) FILTER (WHERE shares <> 0) AS oldest_mark"),
-            F.expr("max(trade_date) FILTER (WHERE shares <> 0) AS newest_mark"),
-        )
-        outputs.write_parquet(values, f"{output_dir}/portfolio_values")
-
-    def apply(batch: DataFrame) -> None:
-        marks.merge(
-            prices.last_closes(prices.priced_bars(batch)),
-            lambda stored, incoming: prices.last_closes(stored.unionByName(incoming)),
+    holders = outputs.keyed_by(spark, f"{output_dir}/holders", holding, "ticker")
+    marks = outputs.keyed_by(spark, f"{output_dir}/marks", schemas.MARKS, "ticker")
+    values = _portfolio_values(spark, output_dir)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        offered = marks.base.stage(prices.last_closes(prices.priced_bars(batch)), "offered")
+        # A replayed batch finds its own marks in force, and so finishes their revaluation.
+        in_force = marks.base.stage(
+            marks.merge(offered, prices.last_closes).intersect(offered), "in_force"
         )
-        revalue()
-
-    marks.recover()
-    revalue()
+        touched = values.base.stage(holders.matching(in_force).drop("ticker").distinct(), "touched")
+        held = lookup(positions.read_near(touched), touched, ["portfolio_id"], "left_semi")
+        held = values.base.stage(held, "held")
+        values.replace(touched, _value(held, marks.matching(held)))
+
+    positions.overwrite(snapshots.net_positions(latest))
+    holders.base.overwrite(positions.read())
+    marks.base.recover()
+    values.base.recover()
+    everyone = positions.read().select("portfolio_id").union(values.read().select("portfolio_id"))
+    values.replace(everyone, _value(positions.read(), marks.read()))
     return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/portfolio_values", apply)
 
 
 def read_portfolio_values(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each portfolio's value at the marks as they stand."""
-    return inputs.read_parquet(spark, f"{output_dir}/portfolio_values", schemas.PORTFOLIO_VALUES)
+    return _portfolio_values(spark, output_dir).read()
+
+
+def _value(positions: DataFrame, marks: DataFrame) -> DataFrame:
+    marked = lookup(positions, marks, ["ticker"], "left")
+    return marked.groupBy("portfolio_id").agg(
+        F.expr("count_if(shares <> 0) AS n_positions"),
+        F.expr("count_if(shares <> 0 AND close IS NULL) AS n_unpriced"),
+        total("shares * close").alias("total_value"),
+        F.expr("min(trade_date) FILTER (WHERE shares <> 0) AS oldest_mark"),
+        F.expr("max(trade_date) FILTER (WHERE shares <> 0) AS newest_mark"),
+    )
 
 
-def _monthly_closes(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    schema = f"{schemas.MONTHLY_CLOSES}, fetched_at timestamp"
-    return outputs.by_year(spark, f"{output_dir}/monthly_closes", schema, "period")
+def _portfolio_values(spark: SparkSession, output_dir: str) -> KeyedTable:
+    path = f"{output_dir}/portfolio_values"
+    return outputs.keyed_by(spark, path, schemas.PORTFOLIO_VALUES, "portfolio_id")

@@ -29,9 +29,9 @@ def start(
     feed: Feed,
     schema: str,
     checkpoint_dir: str,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame, int], None],
 ) -> StreamingQuery:
-    """Call ``apply_batch`` on each micro-batch, at least once."""
+    """Call ``apply_batch`` on each micro-batch and its rising id, at least once."""
     path = feed.path
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -44,7 +44,7 @@ def start(
         # By default Spark skips files that are a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
         .parquet(path)
-        .writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
         .start()

@@ -61,6 +61,16 @@ def write_dataset(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """All that Spark has written below a folder."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def rows_written(folder: Path, since: set[Path]) -> int:
+    """The rows in the Parquet files that are new since an earlier look at ``data_files``."""
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder) - since)
+
+
 def utc(day: date, hour: int = 0, minute: int = 0) -> datetime:
     """An instant of a UTC day."""
     return datetime.combine(day, time(hour, minute), timezone.utc)

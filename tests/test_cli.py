@@ -16,7 +16,7 @@ MAPPING = "ticker=Symbol;shares=Qty;name=Company"
 
 # Options in which @name stands for the path of that input table.
 BARS = "--bars @price_bars"
-FACTORS = "--factors @factor_lines"
+FACTORS = "--factors factors.txt"
 MACRO = "--macro @macro_observations"
 POSITIONS = "--positions @position_snapshots"
 SNAPSHOTS = "--snapshots @position_snapshots"
@@ -25,7 +25,7 @@ MODEL = f"--weights @portfolio_weights {BARS} {FACTORS}"
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
 @pytest.fixture
@@ -39,12 +39,12 @@ def run(tmp_path):
 
 def test_sync_value_and_fit_recover_planted_loadings(spark, run, tmp_path, capsys):
     rng, close, bars = random.Random(1), 100.0, []
-    lines = ["Made-up factors", "", "", ",Mkt-RF,SMB,HML,RF"]
+    lines = ["Made-up factors", "", "", ",SMB,Mkt-RF,HML,RMW,CMA,RF"]
     for month in range(25):
         day = add_months(date(2023, 1, 17), month)
         market, size, value = (round(rng.gauss(0, 3), 2) for _ in range(3))
         close *= 1 + (0.3 + 0.2 + 1.1 * market + 0.4 * size - 0.5 * value) / 100
-        lines.append(f"{day:%Y%m}, {market}, {size}, {value}, 0.30")
+        lines.append(f"{day:%Y%m}, {size}, {market}, {value}, 7, {month}, 0.30")
         bars += [bar("AAA", day, close), bar("NA", day, close / 4)]
     (tmp_path / "factors.csv").write_text("\n".join(lines))
     (tmp_path / "sheet.csv").write_text(
@@ -69,13 +69,18 @@ def test_sync_value_and_fit_recover_planted_loadings(spark, run, tmp_path, capsy
 
 
 @pytest.mark.parametrize(
-    ("sheet", "reason"), [("Symbol,Qty\nAAA,1\n", "bad_columns"), ("", "no sheets")]
+    ("sheet", "reason"),
+    [
+        ("Symbol,Qty\nAAA,1\n", r"bad_columns.*'Company'.*\['Symbol', 'Qty'\]"),
+        ("Symbol,Qty,Company\naaa,1\nAAA,2\n", "duplicate_ticker.*'row_no': 3, 'ticker': 'AAA'"),
+        ("", "no sheets"),
+    ],
 )
 def test_a_strict_run_exits_with_the_reason(run, tmp_path, capsys, sheet, reason):
     (tmp_path / "sheet.csv").write_text(sheet)
     with pytest.raises(SystemExit, match="1"):
         run("sync-csv", "--strict", exports=tmp_path / "sheet.csv", mappings=MAPPING)
-    assert reason in capsys.readouterr().err
+    assert re.search(reason, capsys.readouterr().err)
 
 
 def test_a_wrong_or_missing_table_is_refused(run, empty_dir, tmp_path, capsys):
@@ -100,6 +105,7 @@ def test_a_ready_made_query_runs_at_the_given_date(spark, run, awkward_dir, tmp_
         (["import-archive --snapshots @position_snapshots"], "position_snapshots"),
         ([f"backfill {SNAPSHOTS} {BARS} --first-day 2025-01-01"], "holdings_history"),
         ([f"export {POSITIONS} {BARS} --portfolios @portfolios"], "portfolio_summary.csv"),
+        ([f"export-files {POSITIONS} {BARS} --portfolio 1"], "rejected_portfolios.csv"),
         ([f"store-fits {MODEL}", f"refresh-fits {MODEL} --run-id 1"], "last_refresh/changes"),
         ([f"run-all --sheets @sheet_rows --mappings @portfolios {BARS} {FACTORS}"], "outcomes"),
         ([f"publish {POSITIONS} {BARS} --universe @universe_rows {MACRO}"], "macro"),
@@ -113,7 +119,8 @@ def test_a_ready_made_query_runs_at_the_given_date(spark, run, awkward_dir, tmp_
     ],
 )
 def test_every_other_command_reaches_its_job(empty_dir, tmp_path, commands, written):
-    for command in commands:
+    (factors := tmp_path / "factors.txt").write_text("\n\n\n,Mkt-RF,SMB,HML,RF\n")
+    for command in (command.replace(factors.name, str(factors)) for command in commands):
         words = [re.sub(r"@(\w+)", rf"{empty_dir}/\1.parquet", word) for word in command.split()]
         cli.main([*words, "--output", str(tmp_path)])
     assert (tmp_path / written).is_dir()

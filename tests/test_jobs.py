@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -15,9 +14,9 @@ from folioforge.operators.validation import ValidationError
 from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources import outputs
 from folioforge.sources.csv_files import read_csv
-from folioforge.sources.partitioned import PartitionedTable
+from folioforge.sources.keyed import KeyedTable
 from tests.compare import assert_same_table, run_sql
-from tests.tables import bar, pull, utc, write_table
+from tests.tables import bar, data_files, pull, utc, write_table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 6, day) for day in (23, 24, 25))
 HEADER = ["Ticker", "Shares"]
@@ -28,10 +27,6 @@ def _stop(*_, **__):
     raise InterruptedError
 
 
-def _data_files(folder):
-    return sorted(Path(folder).rglob("part-*"))
-
-
 @pytest.fixture
 def sync(spark, tmp_path):
     def run(*pulls, strict=False):
@@ -103,14 +98,20 @@ def test_a_backfill_of_some_dates_replaces_exactly_those(spark, tmp_path):
         archive = write_table(tmp_path / "archive.parquet", schemas.POSITION_SNAPSHOTS, rows)
         holdings.backfill_holdings(spark, archive, bars, str(tmp_path), *date_range)
 
-    backfill([1, 2, 3])
+    backfill([-1, 2, -3])
     backfill([10, 0, 30], TUESDAY, WEDNESDAY)
     history = outputs.holdings_history(spark, f"{tmp_path}/{holdings.HOLDINGS_HISTORY}").read()
+    assert history.select("as_of", "value").collect() == [(WEDNESDAY, 30)]
+    rejected = outputs.rejected_snapshots(spark, f"{tmp_path}/{holdings.REJECTED_SNAPSHOTS}")
+    assert sorted(rejected.read().select("as_of", "rule").collect()) == [
+        (MONDAY, "non_positive_total"),
+        (TUESDAY, "non_positive_total"),
+    ]
+
+    backfill([1, 2, 3], MONDAY, MONDAY)
+    history = outputs.holdings_history(spark, f"{tmp_path}/{holdings.HOLDINGS_HISTORY}").read()
     assert sorted(history.select("as_of", "value").collect()) == [(MONDAY, 1), (WEDNESDAY, 30)]
-    rejected = read_csv(
-        spark, f"{tmp_path}/{holdings.REJECTED_SNAPSHOTS}", schemas.VALUATION_VIOLATIONS
-    )
-    assert rejected.select("as_of", "rule").collect() == [(TUESDAY, "non_positive_total")]
+    assert rejected.read().select("as_of").collect() == [(TUESDAY,)]
 
 
 def test_the_universe_is_read_from_csv_and_unknown_roles_are_quarantined(spark, tmp_path):
@@ -130,7 +131,7 @@ def test_a_price_merge_resumes_with_all_its_changes(spark, awkward_dir, tmp_path
     arguments = (spark, f"{awkward_dir}/price_bars.parquet", str(tmp_path))
     clean_tables.write_prices(*arguments, fetched_before=WEDNESDAY)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace_partitions", _stop)
+        patch.setattr(KeyedTable, "_mark", _stop)
         clean_tables.merge_prices(*arguments, fetched_since=WEDNESDAY)
     changes = clean_tables.merge_prices(*arguments, fetched_since=WEDNESDAY)
     assert_same_table(changes, run_sql("merge_price_updates", awkward_dir))
@@ -149,7 +150,7 @@ def test_a_stopped_refresh_ends_in_the_fits_of_a_full_run(
     )
     models.store_fits(spark, source, store, fetched_before=date(2025, 7, 10))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace_partitions", _stop)
+        patch.setattr(KeyedTable, "_mark", _stop)
         models.refresh_fits(spark, source, store)
     assert models.refresh_fits(spark, source, store).count() > 0
     table = models.stored_coefficients(spark, store)
@@ -176,10 +177,10 @@ def test_the_whole_chain_resumes_without_redoing_finished_stages(
         patch.setattr(end_to_end, "build_holdings", write_half)
         end_to_end.sheets_to_factor_model(*arguments)
     latest = positions.PositionFolders.under(str(tmp_path)).latest
-    synced = _data_files(latest)
+    synced = data_files(latest)
 
     outcomes = end_to_end.sheets_to_factor_model(*arguments)
-    assert _data_files(latest) == synced
+    assert data_files(latest) == synced
     assert_same_table(outcomes.drop("reason"), run_sql("sheet_to_factor_model", awkward_dir))
     failures = spark.read.csv(f"{tmp_path}/{end_to_end.FAILURES}", header=True).collect()
     assert len(failures) == outcomes.where("outcome <> 'ok'").count()

@@ -77,10 +77,10 @@ def test_csv_edge_cases(frame):
         f'"{long_field}"': [[long_field.replace('""', '"')]],
         None: "empty_sheet",
         "\ufeff": "empty_sheet",
-        'a\n"cut, off\n': "bad_quoting",
-        'a\n"closed" too early': "bad_quoting",
-        'a\n5" pipe': "bad_quoting",
-        '"""': "bad_quoting",
+        'a\n"cut, off\n': "bad_csv",
+        'a\n"closed" too early': "bad_csv",
+        'a\n5" pipe': "bad_csv",
+        '"""': "bad_csv",
     }
     assert _split(frame, list(expected)) == list(expected.values())
 

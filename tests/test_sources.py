@@ -60,6 +60,16 @@ def test_positions_are_read_by_name_and_need_only_ticker_and_shares(spark, tmp_p
         inputs.read_positions_csv(spark, str(path))
 
 
+def test_each_positions_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("portfolio_id,ticker,shares\n1,A,2\n")
+    (tmp_path / "the other.csv").write_text("shares,sector,ticker,portfolio_id\n3,Oil,B,2\n")
+    rows = inputs.read_positions_csv(spark, str(tmp_path))
+    assert sorted(rows.select("portfolio_id", "ticker", "shares", "sector").collect()) == [
+        (1, "A", 2, None),
+        (2, "B", 3, "Oil"),
+    ]
+
+
 def test_sheet_files_take_their_portfolio_from_their_name(spark, tmp_path):
     (tmp_path / "12.csv").write_text("a\n1\n")
     (tmp_path / "7.csv").write_text("b")
@@ -116,7 +126,15 @@ def test_scratch_folders_lie_in_the_shared_folder_and_never_on_a_clusters_local_
         scratch.scratch_folder(spark, "test")
 
 
-def test_one_machine_needs_no_shared_folder(spark, monkeypatch):
+def test_only_one_machine_may_name_its_scratch_folder_in_the_environment(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.conf, "get", {}.get)
-    assert scratch.materialize(spark.range(3)).count() == 3
+    monkeypatch.setenv(scratch.LOCAL_VARIABLE, str(tmp_path))
+    first = scratch.materialize(spark.range(3))
+    assert scratch.supersede(first, first.where("id > 0")).count() == 2
+    assert len(list(tmp_path.iterdir())) == 1
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.scratch_folder(spark, "test")

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from folioforge import schemas
 from folioforge.jobs.holdings import build_holdings
 from folioforge.plans.tables import AS_OF
+from folioforge.sources import keyed
 from folioforge.streaming import feed_monitor, positions, prices
 from folioforge.streaming.runner import Feed
 from tests.compare import assert_same_table, run_sql
-from tests.tables import bar, pull, utc, write_table
+from tests.tables import bar, data_files, pull, utc, write_table
 
 MONDAY, TUESDAY = date(2025, 6, 23), date(2025, 6, 24)
+ARRIVAL = {"price_bars": "trade_date", "sheet_rows": "pulled_at"}
+# Folders that hold only a batch's working rows, or the static positions as read at the start.
+TRANSIENT = {"_staged", "marked_positions", "holders"}
 
 # Each stream's input table, its start from a feed, an output and a data folder, and its reader.
 STREAMS = {
@@ -57,7 +63,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_overlapping_batches_with_a_restart_and_a_replay(spark, awkward_dir, tmp_path, name):
+def test_overlapping_batches_with_restarts_and_replays(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     table, start, read = STREAMS[name]
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
     inbox, output = tmp_path / "inbox", tmp_path / "output"
@@ -67,12 +75,27 @@ def test_overlapping_batches_with_a_restart_and_a_replay(spark, awkward_dir, tmp
         pq.write_table(batch, inbox / file_name)
         start(spark, Feed(str(inbox)), str(output), awkward_dir).awaitTermination()
 
-    deliver("first.parquet", rows.slice(len(rows) // 2))
-    # Without its commit record the batch is run again, as if the stream had stopped just before.
-    for record in output.glob("_streams/*/commits/*"):
-        record.unlink()
-    deliver("second.parquet", rows.slice(0, len(rows) * 6 // 10))
+    def forget_commit(batch_id):
+        """Without this record a batch is run again, as if the stream had stopped just before."""
+        for record in output.glob(f"_streams/*/commits/*{batch_id}*"):
+            record.unlink()
+
+    def kept_files():
+        return {path for path in data_files(output) if not TRANSIENT & set(path.parts)}
+
+    newest = pc.sort_indices(rows, [(ARRIVAL[table], "descending")])[0].as_py()
+    others = pa.concat_tables([rows.slice(0, newest), rows.slice(newest + 1)])
+    deliver("first.parquet", others.slice(len(rows) // 2))
+    forget_commit(0)
+    deliver("second.parquet", others.slice(0, len(rows) * 6 // 10))
+    before = kept_files()
+    forget_commit(1)
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SHARE", 100)
+    deliver("third.parquet", rows.slice(newest, 1))
     assert_same_table(read(spark, str(output)), run_sql(name, awkward_dir))
+    # The replay of the second batch wrote nothing, and the single row only what it affects.
+    assert all("_changes" in path.parts for path in before - kept_files())
+    assert sum(pq.read_metadata(path).num_rows for path in kept_files() - before) < len(rows) / 20
 
 
 def test_a_late_row_spoils_its_pull_and_the_previous_one_stands_again(spark, tmp_path):
