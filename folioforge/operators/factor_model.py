@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,25 +57,29 @@ def with_unfitted(fits: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def coefficients(fits: DataFrame) -> DataFrame:
-    """A row per term: the estimate, its classical standard error, t test and 95% interval."""
+def standard_errors() -> list[str]:
+    """SQL for the classical standard error of each of a fit's ``COEFFICIENTS``."""
     distance = " + ".join(
         f"{mean(i)} * {inverse(i, j)} * {mean(j)}" for i in REGRESSORS for j in REGRESSORS
     )
-    variance_factors = [f"1 + {distance}", *(inverse(i, i) for i in REGRESSORS)]
-    terms = ", ".join(
-        f"'{term}', {coefficient}, {factor}"
-        for term, coefficient, factor in zip(TERMS, COEFFICIENTS, variance_factors)
+    factors = [f"(1 + {distance})", *(inverse(i, i) for i in REGRESSORS)]
+    return [f"sqrt(try_divide(ssr * {factor}, n_obs * {_DF_RESID}))" for factor in factors]
+
+
+def coefficients(fits: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+    """A row per term: the estimate, its classical standard error, t test and 95% interval."""
+    estimates = ", ".join(
+        f"'{term}', {coefficient}, {error}"
+        for term, coefficient, error in zip(TERMS, COEFFICIENTS, standard_errors())
+        if term in terms
     )
     return (
-        fits.select(
+        fits.selectExpr(
             "portfolio_id",
             "status",
             "n_obs",
-            "ssr",
-            F.expr(f"stack({len(TERMS)}, {terms}) AS (term, coef, variance_factor)"),
+            f"stack({len(terms)}, {estimates}) AS (term, coef, std_err)",
         )
-        .selectExpr("*", f"sqrt(try_divide(ssr * variance_factor, n_obs * {_DF_RESID})) AS std_err")
         .select(
             "*",
             F.expr("try_divide(coef, std_err) AS t_stat"),

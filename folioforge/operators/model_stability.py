@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from folioforge.functions.numbers import array_sum
 from folioforge.operators import least_squares
 from folioforge.operators.columns import computed_once
-from folioforge.operators.least_squares import COEFFICIENTS, moments, solve
-from folioforge.operators.skew import lookup, spread
+from folioforge.operators.least_squares import COEFFICIENTS, solve
+from folioforge.operators.skew import lookup
 
 
 def rolling_betas(rows: DataFrame, months: int = 36, min_obs: int = 24) -> DataFrame:
     """Refit ``regression_input`` over the ``months`` calendar months ending with each period."""
-    windows = (
-        spread(rows, "portfolio_id")
-        .selectExpr("*", "12 * year(period) + month(period) AS month_no")
-        .selectExpr("*", f"explode(sequence(month_no, month_no + {months - 1})) AS window_end")
-        .groupBy("portfolio_id", "window_end")
-        .agg(F.expr("max(period) FILTER (WHERE month_no = window_end) AS period"), *moments())
-        .where(f"period IS NOT NULL AND n_obs >= {min_obs}")
+    in_window = f"x.period <= period AND x.period > add_months(period, -{months})"
+    ends = least_squares.pack_series(rows, "portfolio_id").selectExpr(
+        "*", "explode(months.period) AS period"
     )
+    windows = computed_once(ends, {"months": f"filter(months, x -> {in_window})"})
+    windows = windows.where(f"size(months) >= {min_obs}")
+    windows = least_squares.with_series_moments(windows, "months")
     fitted = solve(windows).where("status = 'ok'")
     return fitted.select("portfolio_id", "period", "n_obs", *COEFFICIENTS)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioforge.functions.numbers import MAD_TO_SIGMA
+from folioforge.functions.numbers import MAD_TO_SIGMA, finite
 from folioforge.operators.calendar import trading_days
+from folioforge.operators.skew import lookup
+from folioforge.sources.scratch import materialize
 
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -72,3 +74,26 @@ def return_quantiles(returns: DataFrame, rank_error: float = 0.0005) -> DataFram
             *(f"quantiles[{index}] AS {name}" for index, name in enumerate(RETURN_QUANTILES)),
         )
     )
+
+
+def bar_violations(bars: DataFrame) -> DataFrame:
+    """Each bar and ``rule`` that its close breaks, and whether that bar is still ``in_use``."""
+    day = ["ticker", "trade_date"]
+    numbers = (finite(f"adj_{name}").alias(name) for name in ("close", "low", "high"))
+    priced = bars.select(*day, "fetched_at", *numbers).where("close IS NOT NULL")
+    broken = materialize(priced.where("close <= 0 OR close < low OR close > high").distinct())
+    last = (
+        lookup(priced, broken.select(*day).distinct(), day, "left_semi")
+        .groupBy(*day)
+        .agg(F.max("fetched_at").alias("last_fetched_at"))
+    )
+    return lookup(broken, last, day).selectExpr(
+        *day,
+        "fetched_at",
+        """explode(array_compact(array(if(close <= 0, 'non_positive_close', NULL),
+            if(close < low, 'below_low', NULL), if(close > high, 'above_high', NULL)))) AS rule""",
+        "close",
+        "low",
+        "high",
+        "fetched_at = last_fetched_at AS in_use",
+    )

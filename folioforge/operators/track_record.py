@@ -7,7 +7,7 @@ however old, and the reports count the positions that are stale or have no price
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +73,8 @@ def realised_returns(values: DataFrame) -> DataFrame:
 def turnover(archive: DataFrame, bars: DataFrame) -> DataFrame:
     """What each portfolio bought and sold per year, and the smaller of them over its mean value."""
     first_day, last_day = snapshots.date_range(archive)
-    closes = prices.closes_since(prices.through(bars, last_day), first_day)
+    in_reach = first_day - timedelta(valuation.RECENT_CALENDAR_DAYS)
+    closes = materialize(prices.closes_since(prices.through(bars, last_day), in_reach))
     traded = (
         _marked(_trades(archive), closes)
         .groupBy("portfolio_id", F.expr("bigint(year(day)) AS year"))
@@ -85,7 +86,7 @@ def turnover(archive: DataFrame, bars: DataFrame) -> DataFrame:
         )
     )
     mean_values = (
-        valuation.portfolio_totals(valuation.price_archive(archive, bars))
+        valuation.portfolio_totals(valuation.quote_archive(archive, closes))
         .where("rule IS NULL")
         .groupBy("portfolio_id", F.expr("bigint(year(as_of)) AS year"))
         .agg(F.expr("avg(total_value) AS mean_value"))

@@ -17,6 +17,7 @@ from folioforge.functions.dates import utc_date
 from folioforge.functions.numbers import total
 from folioforge.operators import calendar, prices, snapshots
 from folioforge.operators.skew import lookup
+from folioforge.sources.scratch import materialize
 
 # A close is recent if it is from one of the last five trading days within two weeks.
 RECENT_TRADING_DAYS = 5
@@ -48,9 +49,8 @@ def current_quotes(bars: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def historical_quotes(bars: DataFrame, positions: DataFrame) -> DataFrame:
-    """``current_quotes`` for every ``ticker`` and ``as_of`` in ``positions`` at once."""
-    closes = prices.daily_closes(bars)
+def historical_quotes(closes: DataFrame, positions: DataFrame) -> DataFrame:
+    """``current_quotes`` for every ``ticker`` and ``as_of`` in ``positions``, from daily closes."""
     expiries = calendar.day_list(closes).selectExpr(
         f"""inline(transform(days, (day, i) -> struct(
             day AS price_date,
@@ -73,8 +73,14 @@ def price_positions(positions: DataFrame, bars: DataFrame, as_of: date) -> DataF
 
 def price_archive(archive: DataFrame, bars: DataFrame) -> DataFrame:
     """``price_positions`` for every archived snapshot, each as of its own date."""
-    positions, bars = _dated_inputs(archive, bars)
-    return _with_quotes(positions, historical_quotes(bars, positions), ["ticker", "as_of"])
+    closes = prices.daily_closes(bars_in_reach(bars, *snapshots.date_range(archive)))
+    return quote_archive(archive, materialize(closes.select("ticker", "trade_date", "close")))
+
+
+def quote_archive(archive: DataFrame, closes: DataFrame) -> DataFrame:
+    """``price_archive`` from stored daily closes, of at least all days in reach of the archive."""
+    positions = _dated_positions(archive)
+    return _with_quotes(positions, historical_quotes(closes, positions), ["ticker", "as_of"])
 
 
 def portfolio_totals(priced: DataFrame, *extra: Column) -> DataFrame:
@@ -135,17 +141,20 @@ def restatements(archive: DataFrame, bars: DataFrame) -> DataFrame:
     The price known on the day is found per quote, before quotes meet positions, so a ticker's many
     downloads are never multiplied by its many holders.
     """
-    positions, bars = _dated_inputs(archive, bars)
+    positions = _dated_positions(archive)
     first_usable = F.greatest(utc_date("fetched_at"), "trade_date").alias("known_on")
-    versions = (
-        prices.priced_bars(bars)
-        .groupBy("ticker", F.expr("trade_date AS price_date"), first_usable)
+    versions = materialize(
+        prices.priced_bars(bars_in_reach(bars, *snapshots.date_range(archive)))
+        .groupBy("ticker", "trade_date", first_usable)
         .agg(F.expr("max_by(close, fetched_at) AS close"))
-        .where(f"known_on < price_date + {RECENT_CALENDAR_DAYS}")
     )
+    final_close = F.expr("max_by(close, known_on) AS close")
+    closes = versions.groupBy("ticker", "trade_date").agg(final_close)
+    timely = versions.where(f"known_on < trade_date + {RECENT_CALENDAR_DAYS}")
+    timely = timely.withColumnRenamed("trade_date", "price_date")
     quotes = (
-        historical_quotes(bars, positions)
-        .join(versions, ["ticker", "price_date"], "left")
+        historical_quotes(closes, positions)
+        .join(timely, ["ticker", "price_date"], "left")
         .groupBy("ticker", "as_of", "price_date", "price")
         .agg(F.expr("max_by(close, if(known_on <= as_of, known_on, NULL)) AS known_price"))
     )
@@ -164,9 +173,8 @@ def restatements(archive: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _dated_inputs(archive: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    positions = snapshots.clean_positions(archive).withColumnRenamed("snapshot_date", "as_of")
-    return positions, bars_in_reach(bars, *snapshots.date_range(archive))
+def _dated_positions(archive: DataFrame) -> DataFrame:
+    return snapshots.clean_positions(archive).withColumnRenamed("snapshot_date", "as_of")
 
 
 def _with_quotes(positions: DataFrame, quotes: DataFrame, keys: list[str]) -> DataFrame:

@@ -15,10 +15,12 @@ from folioforge.operators import (
     alpha,
     exposure,
     model_stability,
+    momentum,
     ticker_models,
     valuation,
 )
 from folioforge.operators import factor_model as model
+from folioforge.operators.factors import FILE_COLUMNS
 from folioforge.operators.least_squares import COEFFICIENTS
 from folioforge.operators.prices import HISTORY_YEARS
 from folioforge.plans.tables import AS_OF, Tables
@@ -56,6 +58,7 @@ def sheet_to_factor_model(spark: SparkSession, data_dir: str, as_of: date = AS_O
         factors_path=data.path("factor_lines"),
         output_dir=scratch_folder(spark, "end-to-end"),
         as_of=as_of,
+        factor_columns=FILE_COLUMNS,
     ).drop("reason")
 
 
@@ -65,7 +68,7 @@ def refresh_factor_model(
     """Store the fits as they stood before a day, refresh them, and show how portfolios moved."""
     source, folder = _model_inputs(spark, data_dir, as_of), scratch_folder(spark, "fits")
     jobs.store_fits(spark, source, folder, fetched_before=fetched_since)
-    return jobs.refresh_fits(spark, source, folder)
+    return jobs.refresh_fits(spark, source, folder, fetched_since=fetched_since)
 
 
 def factor_attribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -91,7 +94,8 @@ def factor_model_holdout(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def alpha_screen(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """All portfolios ranked by alpha, and which stay significant given how many were tested."""
-    return alpha.screen(model.coefficients(Tables(spark, data_dir, as_of).portfolio_fits))
+    fits = Tables(spark, data_dir, as_of).portfolio_fits
+    return alpha.screen(model.coefficients(fits, terms=["const"]))
 
 
 def bootstrap_alpha(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -117,6 +121,12 @@ def factor_premia(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return ticker_models.factor_premia(ticker_models.reliable(fits))
 
 
+def momentum_deciles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """What ten portfolios sorted on past returns earn next, and how much the factors explain."""
+    data = Tables(spark, data_dir, as_of)
+    return momentum.decile_models(data.monthly_closes, data.factors)
+
+
 def fill_missing_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Estimates of the monthly returns that late listings and gaps leave missing."""
     data = Tables(spark, data_dir, as_of)
@@ -147,10 +157,8 @@ def risk_parity_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def _model_inputs(spark: SparkSession, data_dir: str, as_of: date) -> jobs.ModelInputs:
-    data = Tables(spark, data_dir)
-    return jobs.ModelInputs(
-        data.path("portfolio_weights"), data.path("price_bars"), data.path("factor_lines"), as_of
-    )
+    paths = map(Tables(spark, data_dir).path, ("portfolio_weights", "price_bars", "factor_lines"))
+    return jobs.ModelInputs(*paths, as_of, factor_columns=FILE_COLUMNS)
 
 
 def _optimal_weights(data: Tables, objective: Objective) -> DataFrame:

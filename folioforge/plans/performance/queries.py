@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioforge.operators import mixes, performance, risk, track_record
+from folioforge.operators import backtest, lots, mixes, performance, risk, track_record
 from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize
 
@@ -47,6 +47,12 @@ def risk_contributions(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return performance.risk_contributions(data.portfolio_returns, data.mixes, data.histories)
 
 
+def backtest_rebalancing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each long-only mix replayed daily: never rebalanced, monthly, and whenever it drifts."""
+    data = Tables(spark, data_dir, as_of)
+    return backtest.backtest(data.mixes, data.bars, as_of)
+
+
 def daily_portfolio_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every portfolio marked to market on every trading day, by the positions then in force."""
     data = Tables(spark, data_dir)
@@ -73,6 +79,12 @@ def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_record.turnover(data.archive, data.bars)
 
 
+def lot_gains(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every purchase lot's cost and its realised or unrealised gain, first in, first out."""
+    data = Tables(spark, data_dir)
+    return lots.lot_gains(data.archive, data.bars, as_of)
+
+
 def money_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's internal rate of return, with its trades as deposits and withdrawals."""
     data = Tables(spark, data_dir)

@@ -65,6 +65,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quality.price_outliers(prices.daily_returns(Tables(spark, data_dir).closes))
 
 
+def price_bar_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars whose close is not positive or lies outside their low and high."""
+    return price_quality.bar_violations(Tables(spark, data_dir).bars)
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's approximate distribution of daily returns across the market."""
     return price_quality.return_quantiles(prices.daily_returns(Tables(spark, data_dir).closes))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from folioforge.operators.validation import ValidationError
 from folioforge.plans import plain_sql
 from folioforge.plans.catalog import QUERIES
 from tests.compare import assert_same_table, run_sql
@@ -23,7 +24,12 @@ def test_core_job_matches_its_sql_on_sample_data(spark, sample_dir, name):
     assert_same_table(QUERIES[name](spark, sample_dir), run_sql(name, sample_dir))
 
 
-@pytest.mark.parametrize("name", QUERIES)
+def test_a_factor_file_without_a_header_is_refused(spark, empty_dir):
+    with pytest.raises(ValidationError, match="Mkt-RF"):
+        QUERIES["load_factors_by_header"](spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "load_factors_by_header"])
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()
     if name == "publish_clean_tables":
