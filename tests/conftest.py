@@ -57,6 +57,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic data set of 200 portfolios."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
