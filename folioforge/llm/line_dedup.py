@@ -29,14 +29,15 @@ from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize, release, shuffles_released
 
-# Words are counted in this many hash buckets. Any fixed order of words keeps the join exact, so a
-# rare word that shares a bucket with a common one costs only time.
-RARITY_BUCKETS = 1 << 20
+# Words are counted by this many bits of their hash. Any fixed order of words keeps the join exact,
+# so a rare word that shares a bucket with a common one costs only time.
+RARITY_BITS = 18
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
-# Bitmaps in 64-bit parts: a narrow one for all lines, and a wide one that long lines need.
-_NARROW, _WIDE = 2, 16
+# A bitmap tells little once a line has twice as many words as it has bits. So lines with more than
+# _MEDIUM words get a second 64 bits, and suspects with more than _LONG get _WIDE_PARTS times 64.
+_MEDIUM, _LONG, _WIDE_PARTS = 64, 160, 8
 
 
 def deduplicate(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -89,43 +90,44 @@ def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     with shuffles_released(docs.sparkSession):
         originals = materialize(_first_of_each_set(docs, least))
         suspects = materialize(_suspects(originals, least))
-        sets = materialize(_word_sets(docs, suspects))
-        entries = materialize(lookup(suspects, _wide_bitmaps(sets), _LINE))
-        settled = materialize(_verified(_pivot_pairs(entries, least), sets, least))
+        lines = materialize(_suspect_lines(docs, suspects))
+        entries = lines.selectExpr("*", "inline(entries)").drop("line", "entries")
+        settled = materialize(_verified(_pivot_pairs(entries, least), lines, least))
         undecided = entries.join(settled, _LINE, "left_anti")
-        matched = settled.union(_verified(_all_pairs(undecided, entries, least), sets, least))
+        matched = settled.union(_verified(_all_pairs(undecided, entries, least), lines, least))
         kept = materialize(
             originals.select(*_LINE)
             .join(matched, _LINE, "left_anti")
             .groupBy("doc_id")
             .agg(F.collect_list("line_no").alias("line_numbers"))
         )
-    release(originals, suspects, sets, entries, settled)
+    release(originals, suspects, lines, settled)
     return kept
 
 
+def _bucket(word: Column | str) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - RARITY_BITS)
+
+
 def _rarity_levels(docs: DataFrame) -> Column:
     """For each bucket of words, a level from 0 to 127 that rises with its count in all texts."""
-    counts = (
-        docs.select(F.explode_outer(words("text")).alias("word"))
-        .groupBy(F.expr(f"int(xxhash64(word) & {RARITY_BUCKETS - 1}) AS bucket"))
-        .agg(F.expr("int(2 * log2(count(*))) AS level"))
-    )
-    levels = bytearray(RARITY_BUCKETS)
-    for level, buckets in counts.groupBy("level").agg(F.collect_list("bucket")).collect():
-        for bucket in buckets:
-            levels[bucket] = level
-    return constant_table(levels, "tinyint")
+    buckets = docs.select(F.explode(words("text"))).groupBy(_bucket("col").alias("bucket")).count()
+    entries = F.expr("collect_list(128 * bucket + int(2 * log2(count)))")
+    levels = bytearray(1 << RARITY_BITS)
+    for _, block in buckets.groupBy(F.expr("bucket div 1024")).agg(entries).collect():
+        for entry in block:
+            levels[entry // 128] = entry % 128
+    return constant_table(levels, "bigint")
 
 
 def _first_of_each_set(docs: DataFrame, least: Fraction) -> DataFrame:
-    """Those lines with their ``size``, narrow bitmap, and the keys of their rarest words."""
+    """Those lines with their ``size``, their bitmaps, and the keys of their rarest words."""
     levels = _rarity_levels(docs)
 
     def token(word: Column) -> Column:
         """A hash of the word under its level, so that sorting puts rare words first."""
-        level = levels[F.xxhash64(word).bitwiseAND(RARITY_BUCKETS - 1)].cast("bigint")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        level = F.shiftleft(F.get(levels, _bucket(word)), 56)
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = computed_once(lines, {"tokens": F.transform(words("line"), token)})
@@ -134,10 +136,8 @@ def _first_of_each_set(docs: DataFrame, least: Fraction) -> DataFrame:
     sketches = lines.where("size(tokens) > 0").selectExpr(
         *_LINE,
         "size(tokens) AS size",
-        *(
-            f"aggregate(tokens, 0L, (bits, hash) -> bits ^ {_bit(part, _NARROW)}) AS bits_{part}"
-            for part in range(_NARROW)
-        ),
+        f"{_parity('tokens')} AS bits",
+        f"if(size(tokens) > {_MEDIUM}, {_parity('tokens', 1, 2)}, 0L) AS upper_bits",
         f"transform(slice(tokens, 1, int({surplus}) + 1), token -> hash(token)) AS prefix",
         "struct(xxhash64(0, tokens), xxhash64(1, tokens)) AS digest",
     )
@@ -149,33 +149,30 @@ def _suspects(originals: DataFrame, least: Fraction) -> DataFrame:
     """The prefix entries through which a line passes the filters with some other line."""
     entries = originals.selectExpr("*", "posexplode(prefix) AS (place, key)").drop("prefix")
     other_line = "(a.doc_id <> b.doc_id OR a.line_no <> b.line_no)"
-    condition = F.expr(f"a.key = b.key AND {_filters(least, _NARROW)} AND {other_line}")
-    found = entries.alias("a").join(entries.alias("b").hint("merge"), condition, "left_semi")
-    return found.select(*_LINE, "size", "place", "key")
-
-
-def _word_sets(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    wanted = suspects.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    condition = F.expr(f"a.key = b.key AND {_filters(least)} AND {other_line}")
+    return entries.alias("a").join(entries.alias("b").hint("merge"), condition, "left_semi")
+
+
+def _suspect_lines(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each suspect with its ``entries``, the ``line`` itself and, if it is long, a wide bitmap."""
+    sketch = ["line_no", "size", "bits", "upper_bits"]
+    wanted = (
+        suspects.groupBy("doc_id", *sketch)
+        .agg(F.expr("collect_list(struct(place, key)) AS entries"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*sketch, "entries")).alias("suspects"))
+    )
 
     def picked(lines: Column) -> Column:
-        def word_set(number: Column) -> Column:
-            distinct = F.array_distinct(words(F.get(lines, number)))
-            return F.struct(number.alias("line_no"), distinct.alias("words"))
+        return F.transform("suspects", lambda one: F.struct(one, F.get(lines, one["line_no"])))
 
-        return F.transform("numbers", word_set)
-
-    return docs.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
-
-
-def _wide_bitmaps(sets: DataFrame) -> DataFrame:
-    parts = (f"bit_xor({_bit(part, _WIDE)}) AS bits_{part}" for part in range(_WIDE))
-    return (
-        sets.dropDuplicates(_LINE)
-        .selectExpr(*_LINE, "explode(words) AS word")
-        .selectExpr(*_LINE, "xxhash64(word) AS hash")
-        .groupBy(*_LINE)
-        .agg(*map(F.expr, parts))
+    found = docs.join(wanted, "doc_id").select(
+        "doc_id", F.inline(let(F.split("text", "\n"), picked)).alias("suspect", "line")
     )
+    hashes = F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
+    found = computed_once(found, {"hashes": F.when(F.col("suspect.size") > _LONG, hashes)})
+    wide = (f"{_parity('hashes', part, _WIDE_PARTS)} AS wide_{part}" for part in range(_WIDE_PARTS))
+    return found.selectExpr("doc_id", "suspect.*", "line", *wide)
 
 
 def _pivot_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
@@ -186,11 +183,10 @@ def _pivot_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
         .agg(F.min(F.struct(*_LINE, *details)).alias("first"))
         .select("key", "size", "first.*")
     )
-    likest = f"min(struct({_differing_bits(_WIDE)}, b.doc_id, b.line_no)) AS likest"
     return (
         _candidates(entries, pivots, least)
         .groupBy("a.doc_id", "a.line_no")
-        .agg(F.expr(likest))
+        .agg(F.expr("min(struct(bit_count(a.bits ^ b.bits), b.doc_id, b.line_no)) AS likest"))
         .select(*_LINE, "likest.doc_id", "likest.line_no")
         .toDF(*_LINE, *_EARLIER)
     )
@@ -204,24 +200,30 @@ def _all_pairs(later: DataFrame, earlier: DataFrame, least: Fraction) -> DataFra
 
 def _candidates(later: DataFrame, earlier: DataFrame, least: Fraction) -> DataFrame:
     in_order = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
-    condition = F.expr(f"a.key = b.key AND {in_order} AND {_filters(least, _WIDE)}")
+    wide = " + ".join(f"bit_count(a.wide_{part} ^ b.wide_{part})" for part in range(_WIDE_PARTS))
+    filters = f"{_filters(least)} AND {_few_enough(f'coalesce({wide}, 0)', least)}"
+    condition = F.expr(f"a.key = b.key AND {in_order} AND {filters}")
     return later.alias("a").join(earlier.alias("b"), condition)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
     """The later lines of those pairs whose words are similar enough."""
-    both = lookup(lookup(pairs, sets, _LINE), sets.toDF(*_EARLIER, "earlier_words"), _EARLIER)
-    shared = "size(array_intersect(words, earlier_words))"
-    return both.where(_suffices(shared, "size(words) + size(earlier_words)", least)).select(*_LINE)
+    texts = lines.select(*_LINE, "size", "line")
+    earlier = texts.toDF(*_EARLIER, "earlier_size", "earlier_line")
+    both = lookup(lookup(pairs, texts, _LINE), earlier, _EARLIER)
+    shared = F.size(F.array_intersect(words("line"), words("earlier_line")))
+    similar = _suffices("shared", "size + earlier_size", least)
+    return computed_once(both, {"shared": shared}).where(similar).select(*_LINE)
 
 
-def _filters(least: Fraction, parts: int) -> str:
+def _filters(least: Fraction) -> str:
     """SQL for the bitmap, length and positional filters on entries ``a`` and ``b`` of one key."""
-    total, unshared = "a.size + b.size", (1 - least) / (1 + least)
-    return f"""({_differing_bits(parts)}) * {unshared.denominator}L
-            <= ({total}) * {unshared.numerator}L
+    total, flipped, upper = "a.size + b.size", "a.bits ^ b.bits", "a.upper_bits ^ b.upper_bits"
+    in_halves = f"bit_count({upper}) + bit_count({flipped} ^ {upper})"
+    return f"""{_few_enough(f"bit_count({flipped})", least)}
         AND {_suffices("least(a.size, b.size)", total, least)}
-        AND {_suffices("least(a.size - a.place, b.size - b.place)", total, least)}"""
+        AND {_suffices("least(a.size - a.place, b.size - b.place)", total, least)}
+        AND (least(a.size, b.size) <= {_MEDIUM} OR {_few_enough(in_halves, least)})"""
 
 
 def _suffices(shared: str, total: str, least: Fraction) -> str:
@@ -230,11 +232,18 @@ def _suffices(shared: str, total: str, least: Fraction) -> str:
     return f"({shared}) * {needed.denominator}L >= ({total}) * {needed.numerator}L"
 
 
-def _differing_bits(parts: int) -> str:
-    """SQL for a lower bound on the number of words that only one of two lines has."""
-    return " + ".join(f"bit_count(a.bits_{part} ^ b.bits_{part})" for part in range(parts))
+def _few_enough(unshared: str, least: Fraction) -> str:
+    """SQL: whether lines ``a`` and ``b`` can be similar if only one of them has so many words."""
+    allowed = (1 - least) / (1 + least)
+    return f"({unshared}) * {allowed.denominator}L <= (a.size + b.size) * {allowed.numerator}L"
+
 
+def _parity(hashes: str, part: int = 0, parts: int = 1) -> str:
+    """SQL for one 64-bit part of a bitmap in which each hash flips a bit.
 
-def _bit(part: int, parts: int) -> str:
-    """SQL for the bit that a word's ``hash`` flips in one part of a bitmap, if any."""
-    return f"if(hash & {64 * (parts - 1)} = {64 * part}, shiftleft(1L, int(hash & 63)), 0L)"
+    Two bitmaps differ in no more bits than there are words in only one of their lines.
+    """
+    bit = "shiftleft(1L, int(hash & 63L))"
+    if parts > 1:
+        bit = f"if(hash & {64 * (parts - 1)}L = {64 * part}L, {bit}, 0L)"
+    return f"aggregate({hashes}, 0L, (bits, hash) -> bits ^ {bit})"
