@@ -60,11 +60,14 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     assert (2 ** (bits(model, start) - longer)).sum() == pytest.approx(1, abs=1e-3)
 
 
-def test_familiar_text_is_cheaper_and_strange_text_gets_cheaper_as_it_goes_on(model):
-    strange = b"w1w22w3w44w5w66 " * 8
-    totals = bits(model, *(strange * repeats for repeats in range(1, 32)))
-    assert bits(model, prose(100, 50, vocabulary=300).encode()[:128]) < totals[0] / 2
-    assert (np.diff(totals, 2) < 0).all()
+def test_familiar_text_is_cheaper_and_both_stages_adapt_to_strange_text(model, monkeypatch):
+    strange = b"w1w22w3w44w5w66 " * 200
+    costs = [bits(model, strange)]
+    assert bits(model, prose(100, 900, vocabulary=300).encode()[: len(strange)]) < costs[0]
+    for rate in ("MIXER_RATE", "MAP_RATE"):
+        monkeypatch.setattr(context_mixing, rate, 0)
+        costs.append(bits(model, strange))
+    assert costs[0] < costs[1] < costs[2]
 
 
 def test_scores_ignore_their_neighbours_case_and_spacing(documents, model):
