@@ -1,7 +1,11 @@
 """From raw documents to training ids in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever those are called.
+
+Texts of any length are processed whole, and an empty table stays empty. Between copies the least
+``doc_id`` wins. Repeats of a row are one document, so they stay or go together. A null ``lang``
+only keeps a document out of training, and a row without an id is never taken for a copy or a leak.
 """
 
 from __future__ import annotations
@@ -30,17 +34,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked by up to four bits."""
+    """Keep the first document of each group whose SimHashes are linked by up to four bits.
+
+    Null and wordless texts all have the fingerprint 0, and so are one group.
+    """
     return simhash.keep_first_of_each(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 80% or more of the five-word shingles of a benchmark item."""
+    """Drop documents that hold 80% or more of the five-word shingles of a benchmark item.
+
+    Null and empty texts hold none and stay, as do all documents if the benchmark is empty.
+    """
     return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, its SentencePiece ``ids`` closed by the end id, and ``n_tokens``."""
+    """Each row's ``doc_id``, its SentencePiece ``ids`` closed by the end id, and ``n_tokens``.
+
+    A null or empty text is just the end id.
+    """
     encoded = pieces.encode(docs, pieces.PieceModel(tokenizer_file(PIECE_VOCABULARY)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
