@@ -9,7 +9,7 @@ ratio is held against a fixed threshold. All of it runs as Spark expressions.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +25,13 @@ MAX_REPEAT_PERCENT = 20
 
 # Log ratios are whole thousandths, so that their sums are exact.
 _UNIT = 1000
-_NGRAMS = "concat(unigrams, bigrams, transform(words, word -> xxhash64(0, right(word, 1))))"
 _NGRAMS_PER_WORD = 3
 
 
 def fit(
     docs: DataFrame,
     trusted: DataFrame,
-    buckets: int = 1 << 16,
+    bucket_bits: int = 16,
     max_trusted: int = 200_000,
     prior_count: float = 10.0,
 ) -> list[int]:
@@ -44,16 +43,21 @@ def fit(
     1, and without any trusted text all ratios are 1.
     """
     sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    word, following = F.col("word"), F.when(F.isnotnull("next"), F.hash("next"))
+    ngrams = F.array(F.hash(word), F.hash(F.hash(word), following), _ending(word))
     counts = (
-        _with_ngrams(docs)
+        _with_words(docs)
         .join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        .selectExpr("trusted", f"explode({_NGRAMS}) AS ngram")
-        .groupBy(F.pmod("ngram", F.lit(buckets)))
+        .selectExpr(
+            "trusted", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)"
+        )
+        .select("trusted", F.explode(ngrams).alias("ngram"))
+        .groupBy(F.col("ngram").bitwiseAND((1 << bucket_bits) - 1))
         .agg(F.count("trusted"), F.count("*"))
         .collect()
     )
     share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
-    log_ratios = [0] * buckets
+    log_ratios = [0] * (1 << bucket_bits)
     for bucket, seen, raw in counts:
         ratio = (seen + prior_count) / (raw * share + prior_count)
         log_ratios[bucket] = round(_UNIT * math.log(ratio))
@@ -72,11 +76,15 @@ def judge(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = -0.
     A row is kept if it has not failed and its ``log_ratio`` is ``min_log_ratio`` or more. A null
     or empty text has zeros and fails. Repeated rows stay repeated, and nothing is shuffled.
     """
-    table = constant_table(log_ratios, "int")
+    rows = computed_once(_with_words(docs), {"unigrams": "transform(words, word -> hash(word))"})
+    rows = computed_once(
+        rows, {"bigrams": "transform(unigrams, (word, i) -> hash(word, get(unigrams, i + 1)))"}
+    )
+    table = constant_table(log_ratios, "bigint")
     total = F.aggregate(
-        F.expr(_NGRAMS),
+        F.concat("unigrams", "bigrams", F.transform("words", _ending)),
         F.lit(0).cast("bigint"),
-        lambda so_far, ngram: so_far + table[F.pmod(ngram, F.lit(len(log_ratios)))],
+        lambda so_far, ngram: so_far + F.get(table, ngram.bitwiseAND(len(log_ratios) - 1)),
     )
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     counts = {
@@ -90,21 +98,20 @@ def judge(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = -0.
     measures["log_ratio"] = total / (_NGRAMS_PER_WORD * _UNIT) / F.expr("greatest(size(words), 1)")
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return (
-        computed_once(_with_ngrams(docs), measures)
+        computed_once(rows, measures)
         .selectExpr("doc_id", *counts, f"{failed} AS base_failed", "log_ratio")
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
         .select("doc_id", *counts, "base_failed", "kept", "log_ratio")
     )
 
 
-def _with_ngrams(docs: DataFrame) -> DataFrame:
-    """Add ``words`` and a hash per word in ``unigrams`` and ``bigrams``; the last ends the text."""
+def _with_words(docs: DataFrame) -> DataFrame:
     rows = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
-    rows = computed_once(rows, {"words": words("text")})
-    rows = computed_once(rows, {"unigrams": "transform(words, word -> xxhash64(word))"})
-    return computed_once(
-        rows, {"bigrams": "transform(unigrams, (hash, i) -> xxhash64(hash, get(unigrams, i + 1)))"}
-    )
+    return computed_once(rows, {"words": words("text")})
+
+
+def _ending(word: Column) -> Column:
+    return F.hash(F.lit(0), F.substring(word, -1, 1))
 
 
 def _n_surplus(values: Column) -> Column:
@@ -112,27 +119,39 @@ def _n_surplus(values: Column) -> Column:
 
 
 def _n_repeat_words() -> Column:
-    """Texts in which no window's hash repeats are done; the others compare the words themselves."""
+    """Hashes find the few windows that may repeat, and their words then decide."""
     unigrams, bigrams = F.col("unigrams"), F.col("bigrams")
     openings = F.slice(bigrams, 1, F.greatest(F.size("words") - (WINDOW_WORDS - 1), F.lit(0)))
-    hashes = F.transform(openings, lambda hash, i: F.xxhash64(hash, bigrams[i + 2], unigrams[i + 4]))
-
-    def spelled(hash: Column, start: Column) -> Column:
-        text = F.concat_ws(" ", F.slice("words", start + 1, WINDOW_WORDS))
-        return F.struct(hash.alias("hash"), text.alias("text"), start.alias("start"))
+    hashes = F.transform(openings, lambda pair, i: F.hash(pair, bigrams[i + 2], unigrams[i + 4]))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window["text"].isin(F.get(ordered, i - 1)["text"], F.get(ordered, i + 1)["text"])
+    def packed(window: Column, start: Column) -> Column:
+        return F.shiftleft(window.cast("bigint"), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", F.slice("words", start + 1, WINDOW_WORDS))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def n_covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(WINDOW_WORDS)))
 
     def count(windows: Column) -> Column:
-        starts = let(F.sort_array(F.transform(windows, spelled)), repeated_starts)
-        return F.when(_n_surplus(windows) == 0, 0).otherwise(let(starts, n_covered))
+        suspects = _twins(F.transform(windows, packed), lambda window: F.shiftright(window, 32))
+        repeated = _twins(F.transform(suspects, spelled), lambda window: window["text"])
+        covered = let(F.sort_array(repeated["start"]), n_covered)
+        return F.when(_n_surplus(windows) == 0, 0).otherwise(covered)
 
     return let(hashes, count)
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, the part that they sort by first, another item has too."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), with_twin)

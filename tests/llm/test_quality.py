@@ -37,7 +37,7 @@ def test_measures_of_odd_long_and_repeated_rows(documents):
         prose(2, 100_000, vocabulary=20),
     ]
     docs = documents(texts)
-    judged = quality.judge(docs.union(docs), quality.fit(docs, docs.limit(0), buckets=64))
+    judged = quality.judge(docs.union(docs), quality.fit(docs, docs.limit(0), bucket_bits=6))
     expected = [(i, *measures(text), not measures(text)[-1], 0.0) for i, text in enumerate(texts)]
     assert sorted(judged.collect()) == sorted(expected * 2)
 
@@ -62,4 +62,4 @@ def test_verdicts_on_held_out_labels(spark, sample_dir):
 
 def test_an_empty_table(documents):
     docs = documents([])
-    assert quality.judge(docs, quality.fit(docs, docs, buckets=64)).collect() == []
+    assert quality.judge(docs, quality.fit(docs, docs, bucket_bits=6)).collect() == []
