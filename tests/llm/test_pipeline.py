@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -12,6 +14,8 @@ from folioforge.llm.merges import tokenizer_file
 from folioforge.sources.scratch import materialize
 from tests.tables import write_table
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary")
+
 DOCUMENTS = "doc_id bigint, text string, lang string, n_chars bigint, score string, ids string"
 BENCHMARK = "item_id bigint, text string"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from folioforge.llm.merges import tokenizer_file
 from folioforge.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import ODD_TEXTS, prose, sha256
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.skip("TOKENIZER_DIR does not name the vocabulary files", allow_module_level=True)
+
 BYTE_FILE = tokenizer_file(queries.BYTE_VOCABULARY)
 PIECE_FILE = tokenizer_file(queries.PIECE_VOCABULARY)
 BYTE_LIBRARY = Tokenizer.from_file(BYTE_FILE)
