@@ -5,7 +5,7 @@ A ragged array is a flat array plus ``offsets``: item ``i`` is ``flat[offsets[i]
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -28,9 +28,10 @@ def map_texts(
     """A value for each text, computed on chunks of whole texts. A null text arrives empty."""
 
     @F.arrow_udf(result_type)
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        parts = chunks(pc.binary_length(texts).to_numpy(), chunk_bytes)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in chunks(pc.binary_length(texts).to_numpy(), chunk_bytes):
+                yield compute(texts[part])
 
     return in_chunks(whole_text(text))
 
