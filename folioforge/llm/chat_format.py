@@ -65,7 +65,7 @@ class ChatTemplate:
         return sorted({*markers, *self.other, *self.reserved})
 
     def escape(self, text: Column) -> Column:
-        """Put a backslash after each backslash and after the first character of a control string."""
+        """Add a backslash after each backslash and after each control string's first character."""
         starts = "|".join(map(re.escape, ["\\", *self.control_strings]))
         return F.regexp_replace(text, f"(?s)(?={starts}).", r"$0\\")
 
@@ -117,7 +117,7 @@ class FormattedChats:
     """All conversations as text, and which of them keep the template's order of turns."""
 
     parts: DataFrame
-    """``conv_id``, ``part``, its ``segments`` of ``text`` and ``loss``, and their joined ``text``."""
+    """``conv_id``, ``part``, its ``segments`` of ``text`` and ``loss``, and all its ``text``."""
 
     verdicts: DataFrame
     """``conv_id``, the ``end_state`` of the machine, and whether that state is ``valid``."""

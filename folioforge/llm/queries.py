@@ -43,7 +43,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and their decoding."""
     model = pieces.PieceModel(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
     return pieces.round_trip(read_table(spark, data_dir, "documents"), model).selectExpr(

@@ -6,7 +6,7 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +29,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def split(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (r for batch in files for file in batch["content"] for r in _records(file.as_py()))
+        contents = (content.as_py() for batch in files for content in batch["content"])
+        records = chain.from_iterable(map(_records, contents))
         while some := list(islice(records, _RECORDS_PER_BATCH)):
             yield pa.record_batch({"record": some})
 
-    contents = spark.read.format("binaryFile").load(path).select("content")
-    return contents.mapInArrow(split, "record binary")
+    archives = spark.read.format("binaryFile").load(path).select("content")
+    return archives.mapInArrow(split, "record binary")
 
 
 def parse_records(raw: DataFrame) -> DataFrame:

@@ -60,4 +60,5 @@ def sha256(text: str) -> str:
 
 
 def assert_no_python(rows: DataFrame) -> None:
-    assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow", plan)

@@ -39,7 +39,8 @@ def test_any_text_and_role_is_read_back(frame):
     parts = format_chats(frame(TURNS, rows), turns_per_part=64).parts.orderBy("part")
     parsed = parts.select(INSTRUCT.parse(F.col("text"))).collect()
     assert max(len(part[0]) for part in parsed) < 128
-    assert [turn for part in parsed for turn in part[0]] == [(r or "", t or "") for *_, r, t in rows]
+    expected = [(role or "", text or "") for *_, role, text in rows]
+    assert [turn for part in parsed for turn in part[0]] == expected
 
 
 def test_every_order_of_roles_is_judged_alike_across_parts(frame):

@@ -43,7 +43,8 @@ def test_planted_items_are_found(frame, documents, threshold, shard_bytes):
 
 
 def test_contamination_of_the_sample(spark, sample_dir, sample_texts):
-    expected = brute_force(sample_texts, queries.read_table(spark, sample_dir, "benchmark").collect())
+    items = queries.read_table(spark, sample_dir, "benchmark").collect()
+    expected = brute_force(sample_texts, items)
     assert set(queries.benchmark_contamination(spark, sample_dir).collect()) == expected != set()
 
 

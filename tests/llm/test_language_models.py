@@ -44,7 +44,8 @@ def test_scores_of_the_sample(spark, sample_dir, sample_texts):
     assert all(-math.inf < row.score < 0 for row in rows)
 
     spelled = Counter(" ".join(lower_words(" ".join(training))).encode())
-    byte_entropy = -sum(n / spelled.total() * math.log2(n / spelled.total()) for n in spelled.values())
+    shares = np.array([*spelled.values()]) / spelled.total()
+    byte_entropy = -shares @ np.log2(shares)
     assert np.mean([row.bits_per_byte for row in rows if row.held_out]) < 0.6 * byte_entropy
 
 

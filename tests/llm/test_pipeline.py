@@ -40,7 +40,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         30: f"{chorus} {line(6, 9)}",
         40: f"{line(7, 200)} {line(8, 20)}",
     }
-    rows = [(i, text, {2: None, 3: "uz"}.get(i, "af"), None, "own", None) for i, text in texts.items()]
+    languages = {2: None, 3: "uz"}
+    rows = [(i, text, languages.get(i, "af"), None, "own", None) for i, text in texts.items()]
     path = write_table(tmp_path / "documents.parquet", DOCUMENTS, [*rows, rows[0]])
     write_table(tmp_path / "benchmark.parquet", BENCHMARK, [(1, line(8, 20))])
 

@@ -54,7 +54,7 @@ def test_verdicts_on_held_out_labels(spark, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     log_ratios = quality.fit(docs, labels.where("quality = 1 AND doc_id % 2 = 0"), max_trusted=150)
     rows = quality.judge(docs, log_ratios).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(rows.where("NOT base_failed").groupBy("quality").agg({"kept": "count_if"}).collect())
+    kept = Counter(row.quality for row in rows.where("kept").collect())
     sizes = dict(rows.where("NOT base_failed").groupBy("quality").count().collect())
     assert kept[1] > 0.97 * sizes[1]
     assert kept[0] < 0.1 * sizes[0]

@@ -105,7 +105,7 @@ def test_an_empty_table(resolve):
 
 def test_canonical_urls(frame):
     cases = {
-        " HTTPS://Www.Example.org:443/A/b?z=1&utm_source=x&a=2#top": "https://www.example.org/A/b?a=2&z=1",
+        " HTTPS://Example.org:443/A?z=1&utm_source=x&a=2#top": "https://example.org/A?a=2&z=1",
         "http://example.org:443?gclid=1": "http://example.org:443/",
         "http://example.org/#a?b": "http://example.org/",
         "urn:X": "urn:X",
