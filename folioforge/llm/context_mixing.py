@@ -43,7 +43,7 @@ _UNIT = 12
 # No bit is ever taken for less likely than this.
 _FLOOR = 2.0**-14
 _SLOTS_PER_BLOCK = 1 << 12
-_LANES, _SPAN_BYTES, _SORTED_BYTES = 64, 1 << 15, 32 << 20
+_LANES, _SPAN_BYTES, _SORTED_BYTES = 64, 1 << 17, 32 << 20
 
 
 def fit(training: DataFrame, slot_bits: int = 17) -> np.ndarray:
@@ -109,7 +109,7 @@ def _code_lengths(model: np.ndarray, lanes: np.ndarray, lengths: np.ndarray) ->
     """The bits that each lane's text costs. Each column of the arrays here is one bit of a lane.
 
     Log odds are in favour of the bit that occurred, and halved, which turns the logistic function
-    into the cheaper ``tanh``. Past a lane's end they are zero, so it learns and saves nothing there.
+    into the cheaper ``tanh``. Past a lane's end they are zero, so it learns and saves nothing.
     """
     slot_bits, width = (len(model) // N_PREDICTORS).bit_length() - 5, 8 * len(lengths)
     within_word = np.repeat(np.float32(_FIRST_WEIGHTS)[:, None] / (2 * _UNIT), width, axis=1)

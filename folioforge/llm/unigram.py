@@ -36,14 +36,15 @@ def score(docs: DataFrame, training: DataFrame, common_words: int = COMMON_WORDS
         counts.where(F.octet_length("token") <= _COMMON_WORD_BYTES)
         .orderBy(F.desc("seen"), "token")
         .limit(common_words)
+        .selectExpr("token", "log10(seen + 1) AS log")
     )
     # A document's common words are summed in the task that reads it, into one row without a token.
     grouped = (
         _tokens(docs)
         .withColumn("token", ascii_lower("token"))
         .join(F.broadcast(common), "token", "left")
-        .groupBy("doc_id", F.expr("if(seen IS NULL, token, NULL) AS token"))
-        .agg(F.expr("count(*) AS n"), F.expr("sum(log10(seen + 1)) AS common_logs"))
+        .groupBy("doc_id", F.expr("if(log IS NULL, token, NULL) AS token"))
+        .agg(F.expr("count(*) AS n"), F.expr("sum(log) AS common_logs"))
     )
     logs = "sum(coalesce(common_logs, n * log10(seen + 1), 0))"
     return (
