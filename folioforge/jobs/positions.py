@@ -19,6 +19,8 @@ from folioforge.sources import files, inputs, outputs
 from folioforge.sources.csv_files import read_csv, write_csv
 from folioforge.sources.scratch import materialize
 
+_IN_STEP = "in step with the history"
+
 
 @dataclass(frozen=True)
 class PositionFolders:
@@ -148,11 +150,17 @@ def _merge_accepted(rows: DataFrame, status: DataFrame, snapshots_dir: str) -> D
 def _merge(incoming: DataFrame, days: DataFrame, snapshots_dir: str) -> DataFrame:
     """Merge the snapshots of some portfolio ``days``, and return each portfolio's latest day.
 
-    Those dates are stored, so that finding the latest positions never reads a superseded day.
+    Those dates are stored, so that finding the latest positions never reads a superseded day. Only
+    after a merge that stopped halfway are they taken from the whole history again.
     """
-    history = outputs.snapshot_history(incoming.sparkSession, snapshots_dir)
-    dates = outputs.latest_snapshot_dates(incoming.sparkSession, snapshots_dir)
-    undated = dates.base.is_new() and not history.is_new()
+    spark, marker = incoming.sparkSession, f"{snapshots_dir}/_latest_dates/_state"
+    history = outputs.snapshot_history(spark, snapshots_dir)
+    dates = outputs.latest_snapshot_dates(spark, snapshots_dir)
+    in_step = history.is_new()
+    if not in_step:
+        in_step = files.read_marker(spark, marker) == _IN_STEP
+        files.write_marker(spark, marker, "")
     history.merge(incoming, snapshots.upsert_snapshots)
-    dates.merge(snapshots.latest_dates(history.read() if undated else days), snapshots.latest_dates)
+    dates.merge(snapshots.latest_dates(days if in_step else history.read()), snapshots.latest_dates)
+    files.write_marker(spark, marker, _IN_STEP)
     return dates.read()

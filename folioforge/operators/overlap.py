@@ -123,7 +123,7 @@ class _Index:
         )
         swap = "n_tickers_a > n_tickers_b OR (n_tickers_a = n_tickers_b AND id_a > id_b)"
         return (
-            tiled_join(*sides, "ticker", ("id_a", "id_b"), self.tile_size)
+            tiled_join(*sides, "ticker", ("id_a", "id_b"), self.tile_size, self_join=True)
             .where(f"({wanted}) AND total_a - ({unshared}) >= {self.threshold - _SLACK}d")
             .selectExpr(
                 *(

@@ -23,7 +23,7 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, as_of: date, days: int =
 
     A holding without a value, or without a return on some day, neither gains nor loses that day.
     """
-    scenarios, n_days = _scenarios(prices.through(bars, as_of), days)
+    scenarios, n_days = _scenarios(bars, as_of, days)
     n_worst = max(math.ceil(n_days * TAIL_SHARE), 1)
     portfolio = ["portfolio_id", "total_value"]
     net = holdings.groupBy(*portfolio, "n_positions", "ticker").agg(F.expr("sum(value) AS value"))
@@ -54,11 +54,16 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, as_of: date, days: int =
     )
 
 
-def _scenarios(bars: DataFrame, days: int) -> tuple[DataFrame, int]:
+def _scenarios(bars: DataFrame, as_of: date, days: int) -> tuple[DataFrame, int]:
     """Each ticker's ``returns`` on the latest trading days, and how many such days there are."""
-    latest = calendar.latest_days(prices.priced_bars(bars), days)
-    numbered = materialize(calendar.trading_days(latest))
-    start, n_days = numbered.selectExpr("min(trade_date)", "count(*)").first()
+    bars = prices.through(bars, as_of)
+    # Older bars are searched for trading days only if the recent ones have too few.
+    for searched in (bars.where(f"trade_date > DATE '{as_of}' - {2 * days}"), bars):
+        latest = calendar.latest_days(prices.priced_bars(searched), days)
+        numbered = materialize(calendar.trading_days(latest))
+        start, n_days = numbered.selectExpr("min(trade_date)", "count(*)").first()
+        if n_days == days:
+            break
     paths = prices.price_paths(prices.closes_since(bars, start or date.max), numbered)
     # A carried-forward price returns 0, and the next real close returns all that it missed.
     returns = f"""zip_with(slice(prices, 2, {n_days}), slice(prices, 1, {n_days}),

@@ -70,20 +70,31 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], tile_size: int = TILE_SIZE
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    ids: tuple[str, str],
+    tile_size: int = TILE_SIZE,
+    *,
+    self_join: bool = False,
 ) -> DataFrame:
     """Inner join on a key that may be hot on both sides.
 
     Each side's rows of a key are dealt into lanes by their column in ``ids``, and every pair of
     lanes is joined on its own. Filter the result straight away: the condition then runs inside
-    the join, and pairs that fail it are never shuffled.
+    the join, and pairs that fail it are never shuffled. A ``self_join`` skips the keys at which a
+    row would meet only itself.
     """
     sizes = (
-        left.selectExpr(key, "true AS is_left")
-        .union(right.selectExpr(key, "false"))
+        left.selectExpr(key, "true AS is_left", f"{ids[0]} AS id")
+        .union(right.selectExpr(key, "false", ids[1]))
         .groupBy(key)
-        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .where("n_left > 0 AND n_right > 0")
+        .agg(
+            F.expr("count_if(is_left) AS n_left"),
+            F.expr("count_if(NOT is_left) AS n_right"),
+            F.expr(f"{self_join} AND min(id) = max(id) AS is_alone"),
+        )
+        .where("n_left > 0 AND n_right > 0 AND NOT is_alone")
     )
     tile = [key, "left_lane", "right_lane"]
 

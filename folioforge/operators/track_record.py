@@ -32,8 +32,8 @@ def daily_values(archive: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     after it. Each position takes a slice of its ticker's price path to its snapshot, where it is
     unpacked and summed on the spot, so no row per position and day is ever shuffled.
     """
-    closes, days = _market(archive, bars, as_of)
-    positions = lookup(snapshots.net_positions(archive), _days_in_force(archive, days), SNAPSHOT)
+    closes, days, effective = _market(archive, bars, as_of)
+    positions = lookup(snapshots.net_positions(archive), _days_in_force(effective), SNAPSHOT)
     slices = lookup(positions, prices.price_paths(closes, days), ["ticker"], "left").selectExpr(
         *positions.columns,
         "slice(prices, first_day + 1, length + 1) AS prices",
@@ -102,10 +102,10 @@ def money_weighted_returns(archive: DataFrame, bars: DataFrame, as_of: date) ->
     Only the first and the last day are marked, not the days between. The rate is null unless the
     cash flows' final value changes sign between ``LOWEST_RATE`` and ``HIGHEST_RATE``.
     """
-    closes, days = _market(archive, bars, as_of)
+    closes, days, effective = _market(archive, bars, as_of)
     deposits = "collect_list(struct(days, amount)) FILTER (WHERE kind <> 'end')"
     flows = (
-        _marked(_flow_legs(archive, days), closes)
+        _marked(_flow_legs(archive, effective, days), closes)
         .groupBy("portfolio_id", "start_date", "kind", F.expr("datediff(end_date, day) AS days"))
         .agg(total("shares * price").alias("amount"))
         .groupBy("portfolio_id", "start_date")
@@ -120,34 +120,32 @@ def money_weighted_returns(archive: DataFrame, bars: DataFrame, as_of: date) ->
     )
 
 
-def _market(archive: DataFrame, bars: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """The closes and the numbered trading days from the first snapshot through ``as_of``."""
-    start, _ = snapshots.date_range(archive)
-    bars = prices.through(bars, as_of)
-    days = calendar.trading_days(prices.priced_bars(bars).where(f"trade_date >= DATE '{start}'"))
-    return prices.closes_since(bars, start), materialize(days)
-
+def _market(
+    archive: DataFrame, bars: DataFrame, as_of: date
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The closes and the numbered trading days from the first snapshot through ``as_of``.
 
-def _taking_effect(archive: DataFrame, days: DataFrame) -> DataFrame:
-    """Each snapshot's ``n_rows``, and the first trading day on or after it if there is one."""
-    starts = calendar.next_trading_day(archive, "snapshot_date", days)
-    sizes = archive.groupBy(*SNAPSHOT).agg(F.expr("count(*) AS n_rows"))
-    return sizes.join(F.broadcast(starts), "snapshot_date")
+    The third result has each snapshot's ``n_rows`` and the trading day on which it takes effect.
+    """
+    sizes = materialize(archive.groupBy(*SNAPSHOT).agg(F.expr("count(*) AS n_rows")))
+    start, _ = snapshots.date_range(sizes)
+    bars = prices.through(bars, as_of)
+    days = materialize(
+        calendar.trading_days(prices.priced_bars(bars).where(f"trade_date >= DATE '{start}'"))
+    )
+    starts = F.broadcast(calendar.next_trading_day(sizes, "snapshot_date", days))
+    return prices.closes_since(bars, start), days, sizes.join(starts, "snapshot_date")
 
 
-def _days_in_force(archive: DataFrame, days: DataFrame) -> DataFrame:
+def _days_in_force(effective: DataFrame) -> DataFrame:
     """The ``first_day`` and ``length`` of the trading days on which each snapshot is the latest."""
     successor = "lead(day_no) OVER (PARTITION BY portfolio_id ORDER BY snapshot_date)"
-    return (
-        _taking_effect(archive, days)
-        .selectExpr(
-            *SNAPSHOT,
-            "n_rows",
-            "day_no AS first_day",
-            f"coalesce({successor}, n_days + 1) - day_no AS length",
-        )
-        .where("length > 0")
-    )
+    return effective.selectExpr(
+        *SNAPSHOT,
+        "n_rows",
+        "day_no AS first_day",
+        f"coalesce({successor}, n_days + 1) - day_no AS length",
+    ).where("length > 0")
 
 
 def _trades(archive: DataFrame) -> DataFrame:
@@ -156,11 +154,10 @@ def _trades(archive: DataFrame) -> DataFrame:
     )
 
 
-def _flow_legs(archive: DataFrame, days: DataFrame) -> DataFrame:
+def _flow_legs(archive: DataFrame, effective: DataFrame, days: DataFrame) -> DataFrame:
     """The shares behind the cash flows: those held at the 'start' and 'end', and each 'trade'."""
     lives = (
-        _taking_effect(archive, days)
-        .groupBy("portfolio_id", "trade_date")
+        effective.groupBy("portfolio_id", "trade_date")
         .agg(F.expr("max(snapshot_date) AS in_force"))
         .groupBy("portfolio_id")
         .agg(

@@ -63,7 +63,7 @@ class KeyedTable:
         Returns the rows that these keys then have.
         """
         if self._fill_if_new(rows):
-            return self.base.read()
+            return rows
         incoming = self.base.stage(rows, "incoming")
         stored = self.base.stage(self.matching(incoming), "stored")
         merged = reduce(stored.unionByName(incoming))

@@ -23,6 +23,10 @@ DAYS = [date(2024, 1, 1) + timedelta(days) for days in range(0, 360, 3)]
 LATER = utc(date(2025, 1, 1))
 
 
+def _stop(*_):
+    raise InterruptedError
+
+
 @pytest.fixture
 def ledger(spark, frame, tmp_path, monkeypatch, configure):
     monkeypatch.setattr(keyed, "MAX_CHANGE_SHARE", 100)
@@ -38,9 +42,6 @@ def test_changes_replace_whole_keys_and_survive_folding_and_a_stopped_compaction
     def replace(accounts, rows):
         ledger.replace(frame("account bigint", zip(accounts)), frame(LEDGER, rows))
 
-    def stop(*_):
-        raise InterruptedError
-
     monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 2)
     replace([1, 2], [(1, 5)])
     replace([1, 4], [(1, 6), (1, 6), (4, 7)])
@@ -51,7 +52,7 @@ def test_changes_replace_whole_keys_and_survive_folding_and_a_stopped_compaction
     assert sum("/_changes/" in name for name in ledger.read().inputFiles()) == 2
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace_partitions", stop)
+        patch.setattr(PartitionedTable, "replace_partitions", _stop)
         ledger.compact()
     keyed.KeyedTable.with_changes_at(spark, ledger.base.path).compact()
     plain = spark.read.parquet(ledger.base.path).select("account", "amount")
@@ -95,7 +96,9 @@ def test_a_corrected_file_of_the_same_size_is_merged(spark, tmp_path):
     assert changes.collect() == [("A", DAYS[0], "update", 10.5, 11.5)]
 
 
-def test_a_sync_reads_no_superseded_day_and_keeps_portfolios_without_a_new_pull(spark, tmp_path):
+def test_a_sync_reads_no_superseded_day_and_keeps_portfolios_without_a_new_pull(
+    spark, tmp_path, monkeypatch
+):
     header, output = ["Ticker", "Shares"], positions.PositionFolders.under(str(tmp_path))
 
     def sync(*held):
@@ -104,7 +107,10 @@ def test_a_sync_reads_no_superseded_day_and_keeps_portfolios_without_a_new_pull(
         latest = positions.sync_positions(spark, path, ColumnMapping(*header), output)
         return sorted(latest.select("portfolio_id", "ticker").collect())
 
-    sync((1, DAYS[0], "OLD"), (1, DAYS[1], "A"), (2, DAYS[1], "B"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(keyed.KeyedTable, "merge", _stop)
+        sync((1, DAYS[0], "OLD"), (2, DAYS[1], "B"))
+    assert sync((1, DAYS[1], "A")) == [(1, "A"), (2, "B")]
     for superseded in Path(output.snapshots).glob(f"snapshot_date={DAYS[0]}/part-*"):
         superseded.write_text("made-up damage, which any read would trip over")
     assert sync((1, DAYS[2], "NEW")) == [(1, "NEW"), (2, "B")]
