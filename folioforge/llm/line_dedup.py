@@ -6,7 +6,7 @@ among their first few, at places that leave enough words after it, and have simi
 bitmap (Sandes et al. 2020) bounds how many words two lines can share. These filters lose nothing,
 and what passes them is verified on the words themselves.
 
-Only whether a line has an earlier match matters, so a crowd of near copies is never paired up:
+Only whether a line has an earlier match matters, so a crowd of near copies need not be paired up:
 
 1. Equal sets are reduced to their first line, by a 128-bit digest.
 2. A semi-join finds the few lines that pass the filters with any other. Only their words are read.
@@ -23,7 +23,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioforge.llm.expressions import constant_table, let
+from folioforge.llm.expressions import let
 from folioforge.llm.text import WORD, words
 from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
@@ -88,7 +88,8 @@ def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     least = Fraction(threshold).limit_denominator(10_000)
     docs = docs.where("doc_id IS NOT NULL")
     with shuffles_released(docs.sparkSession):
-        originals = materialize(_first_of_each_set(docs, least))
+        levels = materialize(_rarity_levels(docs))
+        originals = materialize(_first_of_each_set(_tokenized(docs, levels), least))
         suspects = materialize(_suspects(originals, least))
         lines = materialize(_suspect_lines(docs, suspects))
         entries = lines.selectExpr("*", "inline(entries)").drop("line", "entries")
@@ -101,7 +102,7 @@ def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
             .groupBy("doc_id")
             .agg(F.collect_list("line_no").alias("line_numbers"))
         )
-    release(originals, suspects, lines, settled)
+    release(levels, originals, suspects, lines, settled)
     return kept
 
 
@@ -109,28 +110,37 @@ def _bucket(word: Column | str) -> Column:
     return F.shiftrightunsigned(F.hash(word), 32 - RARITY_BITS)
 
 
-def _rarity_levels(docs: DataFrame) -> Column:
-    """For each bucket of words, a level from 0 to 127 that rises with its count in all texts."""
-    buckets = docs.select(F.explode(words("text"))).groupBy(_bucket("col").alias("bucket")).count()
-    entries = F.expr("collect_list(128 * bucket + int(2 * log2(count)))")
-    levels = bytearray(1 << RARITY_BITS)
-    for _, block in buckets.groupBy(F.expr("bucket div 1024")).agg(entries).collect():
-        for entry in block:
-            levels[entry // 128] = entry % 128
-    return constant_table(levels, "bigint")
+def _rarity_levels(docs: DataFrame) -> DataFrame:
+    """One array: per bucket of words, a level from 0 to 127 that rises with its count."""
+    counts = docs.select(F.explode(words("text"))).groupBy(_bucket("col").alias("bucket")).count()
+    every_bucket = docs.sparkSession.range(1 << RARITY_BITS).selectExpr("int(id) AS bucket")
+    return (
+        every_bucket.join(counts, "bucket", "left")
+        .selectExpr("128 * bucket + int(2 * log2(coalesce(count, 1))) AS entry")
+        .selectExpr("transform(sort_array(collect_list(entry)), e -> tinyint(e % 128)) AS levels")
+    )
 
 
-def _first_of_each_set(docs: DataFrame, least: Fraction) -> DataFrame:
-    """Those lines with their ``size``, their bitmaps, and the keys of their rarest words."""
-    levels = _rarity_levels(docs)
+def _tokenized(docs: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each line's ``tokens``: a hash of each word under its level, so rare words sort first.
+
+    A lambda may not name a subquery, so the levels are a column that the very next projection uses
+    once. The optimizer then moves them into the lambda, and no row ever holds a copy.
+    """
 
     def token(word: Column) -> Column:
-        """A hash of the word under its level, so that sorting puts rare words first."""
-        level = F.shiftleft(F.get(levels, _bucket(word)), 56)
+        level = F.shiftleft(F.get("levels", _bucket(word)).cast("bigint"), 56)
         return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = computed_once(lines, {"tokens": F.transform(words("line"), token)})
+    return (
+        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("levels", levels.scalar())
+        .select(*_LINE, F.transform(words("line"), token).alias("tokens"))
+    )
+
+
+def _first_of_each_set(lines: DataFrame, least: Fraction) -> DataFrame:
+    """Those lines with their ``size``, their bitmaps, and the keys of their rarest words."""
     lines = computed_once(lines, {"tokens": "sort_array(array_distinct(tokens))"})
     surplus = f"size(tokens) * {least.denominator - least.numerator}L div {least.denominator}"
     sketches = lines.where("size(tokens) > 0").selectExpr(

@@ -54,7 +54,7 @@ def test_crowds_odd_long_and_repeated_rows(documents, threshold):
 
 def test_a_removed_line_still_removes_later_ones_and_other_columns_stay(documents):
     docs = documents(["a b c d", "e d c b a\n\na b c d e f\n \na b c", "a b c d\na b c d"])
-    docs = docs.withColumn("doc_id", F.nullif("doc_id", F.lit(2))).withColumn("line_numbers", F.lit(1))
+    docs = docs.withColumns({"doc_id": F.nullif("doc_id", F.lit(2)), "line_numbers": F.lit(1)})
     cleaned = line_dedup.remove_repeated_lines(docs)
     assert cleaned.columns == docs.columns
     assert dict(cleaned.select("doc_id", "text").collect()) == {
@@ -70,3 +70,11 @@ def test_the_first_documents_of_the_sample(spark, sample_dir, sample_texts):
     assert len(rows) == len(sample_texts)
     assert rows[:300] == brute_force(dict(sorted(sample_texts.items())[:300]))
     assert_no_python(result)
+
+
+def test_the_table_of_rarities_is_never_copied_into_rows(spark, documents, capsys):
+    levels = spark.range(3).selectExpr("collect_list(id)")
+    lines = line_dedup._tokenized(documents(["a"]), levels)
+    line_dedup._first_of_each_set(lines, Fraction(1)).explain()
+    plan = capsys.readouterr().out
+    assert "Subquery" in plan and " AS levels" not in plan
