@@ -50,10 +50,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     with A to Z in lower case. A text shorter than a shingle is one shingle, and a null or wordless
     text has the fingerprint 0. Rows with the same id, null included, vote together as one document.
     """
-    tokens = computed_once(docs.select("doc_id", "text"), {"words": words(ascii_lower("text"))})
-    hashes = f"""CASE WHEN size(words) > 0 THEN transform(
-        sequence(1, greatest(size(words) - {shingle_words - 1}, 1)),
-        start -> xxhash64(concat_ws(' ', slice(words, start, {shingle_words})))) ELSE array(0L) END"""
+    lowered = computed_once(docs.select("doc_id", "text"), {"text": ascii_lower("text")})
+    tokens = computed_once(lowered, {"words": words("text")})
+    # Zipping shifted copies of the words keeps the hashing in generated code, unlike a lambda.
+    n_shingles = f"greatest(size(words) - {shingle_words - 1}, 1)"
+    shifted = ", ".join(f"slice(words, {at + 1}, {n_shingles})" for at in range(shingle_words))
+    shingle = ", ".join(f"`{place}`" for place in range(shingle_words))
     # Each sum counts two bits at once, one in each of its halves.
     votes = (f"sum(shiftright(hash, {bit}) & {1 << _HALF | 1}L) AS v{bit}" for bit in range(_HALF))
     majority = ", ".join(
@@ -62,7 +64,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         for shift in (0, _HALF)
     )
     return (
-        tokens.selectExpr("doc_id", f"explode({hashes}) AS hash")
+        tokens.selectExpr("doc_id", f"inline_outer(arrays_zip({shifted}))")
+        .selectExpr("doc_id", f"if(`0` IS NULL, 0L, xxhash64(concat_ws(' ', {shingle}))) AS hash")
         .groupBy("doc_id")
         .agg(F.expr("count(*) AS n"), *map(F.expr, votes))
         .selectExpr("doc_id", f"aggregate(array({majority}), 0L, (a, b) -> a | b) AS fingerprint")
@@ -96,7 +99,8 @@ def keep_first_of_each(docs: DataFrame, shingle_words: int = 4, max_distance: in
 def _links(points: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """Enough links between nodes to connect all that are within the distance."""
     halves = (
-        points.selectExpr("*", "explode(array(0L, 1L)) AS side")
+        spread(points, "fingerprint")
+        .selectExpr("*", "explode(array(0L, 1L)) AS side")
         .selectExpr("*", f"shiftright(fingerprint, {_HALF} * int(side)) & {2**_HALF - 1} AS half")
         .selectExpr("*", f"{_SYNDROME} AS syndrome", f"shiftleft(side, {_HALF}) + half AS place")
         .selectExpr("*", "place ^ if(syndrome = 0, 0, shiftleft(1L, syndrome)) AS home")
