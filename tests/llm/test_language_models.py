@@ -30,7 +30,7 @@ def model(documents):
 
 @pytest.mark.parametrize("n_training", [0, 12])
 def test_baseline_of_odd_and_long_texts_with_few_common_words(documents, n_training):
-    texts = [prose(1, 3000, 400), *ODD_TEXTS, "École école ÉCOLE", prose(2, 100_000, 900).upper()]
+    texts = [prose(1, 3000, 400), *ODD_TEXTS, "École\vécole\fÉCOLE", prose(2, 100_000, 900).upper()]
     scored = unigram.score(documents(texts), documents(texts[:n_training]), common_words=50)
     assert sorted(scored.collect()) == list(baseline(dict(enumerate(texts)), texts[:n_training]))
 
