@@ -19,12 +19,13 @@ All of it runs as Spark expressions.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.llm.expressions import let
-from folioforge.llm.text import WORD, words
+from folioforge.llm.text import WORD, split_at_blanks, words
 from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize, release, shuffles_released
@@ -38,6 +39,8 @@ _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 # A bitmap tells little once a line has twice as many words as it has bits. So lines with more than
 # _MEDIUM words get a second 64 bits, and suspects with more than _LONG get _WIDE_PARTS times 64.
 _MEDIUM, _LONG, _WIDE_PARTS = 64, 160, 8
+# The filters count in doubles, which hold such whole numbers exactly and need no overflow checks.
+_BOTH_SIZES = "double(a.size) + b.size"
 
 
 def deduplicate(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -49,10 +52,10 @@ def deduplicate(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     rows = docs.select("doc_id", "text")
     kept = _kept_lines(rows, threshold)
-    joined = rows.join(kept, "doc_id", "left")
-    remaining = _remaining_lines(rows["doc_id"], rows["text"], kept["line_numbers"])
-    return computed_once(
-        joined, {"remaining": remaining, "n_lines": F.array_size(F.split("text", "\n"))}
+    lines = rows.join(kept, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
+    remaining = _remaining_lines(F.col("doc_id"), F.col("line_numbers"), F.col("lines"))
+    return lines.select(
+        "doc_id", remaining.alias("remaining"), F.array_size("lines").alias("n_lines")
     ).selectExpr(
         "doc_id",
         "array_join(remaining, '\\n') AS text",
@@ -64,7 +67,8 @@ def deduplicate(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with all its columns, and with ``text`` as ``deduplicate`` leaves it."""
     kept = _kept_lines(docs.select("doc_id", "text"), threshold)
-    remaining = _remaining_lines(docs["doc_id"], docs["text"], kept["line_numbers"])
+    choose = partial(_remaining_lines, docs["doc_id"], kept["line_numbers"])
+    remaining = let(F.split(docs["text"], "\n"), choose)
     return (
         docs.join(kept, docs["doc_id"] == kept["doc_id"], "left")
         .withColumn("text", F.array_join(remaining, "\n"))
@@ -72,13 +76,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def _remaining_lines(doc_id: Column, text: Column, kept: Column) -> Column:
-    def choose(lines: Column) -> Column:
-        exempt = F.transform(lines, lambda line, i: F.when(doc_id.isNull() | ~line.rlike(WORD), i))
-        numbers = F.sort_array(F.concat(F.coalesce(kept, F.array()), exempt))
-        return F.array_compact(F.transform(numbers, lambda number: F.get(lines, number)))
-
-    return let(F.split(text, "\n"), choose)
+def _remaining_lines(doc_id: Column, kept: Column, lines: Column) -> Column:
+    exempt = F.transform(lines, lambda line, i: F.when(doc_id.isNull() | ~line.rlike(WORD), i))
+    numbers = F.sort_array(F.concat(F.coalesce(kept, F.array()), exempt))
+    chosen = F.array_compact(F.transform(numbers, lambda number: F.get(lines, number)))
+    return F.when(F.array_size(kept) == F.array_size(lines), lines).otherwise(chosen)
 
 
 def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
@@ -106,58 +108,68 @@ def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     return kept
 
 
-def _bucket(word: Column | str) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - RARITY_BITS)
+def _bucket(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - RARITY_BITS)
 
 
 def _rarity_levels(docs: DataFrame) -> DataFrame:
-    """One array: per bucket of words, a level from 0 to 127 that rises with its count."""
-    counts = docs.select(F.explode(words("text"))).groupBy(_bucket("col").alias("bucket")).count()
-    every_bucket = docs.sparkSession.range(1 << RARITY_BITS).selectExpr("int(id) AS bucket")
+    """One array with a mask per bucket of words, whose level from 0 to 127 rises with its count.
+
+    Flipping the bits of the mask in a word's hash turns the hash's highest byte into the level.
+    """
+    found = docs.select(F.explode(split_at_blanks("text")).alias("word")).where("word <> ''")
+    counts = found.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
+    every_bucket = docs.sparkSession.range(1 << RARITY_BITS).toDF("bucket")
+    mask = f"shiftleft(entry % 128 ^ shiftright(entry div 128, {RARITY_BITS - 8}), 56)"
     return (
         every_bucket.join(counts, "bucket", "left")
         .selectExpr("128 * bucket + int(2 * log2(coalesce(count, 1))) AS entry")
-        .selectExpr("transform(sort_array(collect_list(entry)), e -> tinyint(e % 128)) AS levels")
+        .selectExpr(f"transform(sort_array(collect_list(entry)), entry -> {mask}) AS levels")
     )
 
 
 def _tokenized(docs: DataFrame, levels: DataFrame) -> DataFrame:
-    """Each line's ``tokens``: a hash of each word under its level, so rare words sort first.
+    """Each line's ``size`` and ``tokens``: its words' hashes under their levels, rarest first.
 
     A lambda may not name a subquery, so the levels are a column that the very next projection uses
     once. The optimizer then moves them into the lambda, and no row ever holds a copy.
     """
 
-    def token(word: Column) -> Column:
-        level = F.shiftleft(F.get("levels", _bucket(word)).cast("bigint"), 56)
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+    def token(word_hash: Column) -> Column:
+        # Never null; saying so lets Spark sort the tokens as primitive values.
+        return F.coalesce(F.col("levels")[_bucket(word_hash)].bitwiseXOR(word_hash), F.lit(0))
 
+    hashes = F.transform(split_at_blanks("line"), lambda word: F.xxhash64(word))
+    tokens = F.sort_array(F.transform("hashes", token))
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("levels", levels.scalar())
-        .select(*_LINE, F.transform(words("line"), token).alias("tokens"))
+        .select(*_LINE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
+        .withColumns({"size": F.size("hashes"), "levels": levels.scalar()})
+        .select(*_LINE, "size", tokens.alias("tokens"))
     )
 
 
 def _first_of_each_set(lines: DataFrame, least: Fraction) -> DataFrame:
     """Those lines with their ``size``, their bitmaps, and the keys of their rarest words."""
-    lines = computed_once(lines, {"tokens": "sort_array(array_distinct(tokens))"})
-    surplus = f"size(tokens) * {least.denominator - least.numerator}L div {least.denominator}"
-    sketches = lines.where("size(tokens) > 0").selectExpr(
+    surplus = f"size * {least.denominator - least.numerator}L div {least.denominator}"
+    sketches = lines.selectExpr(
         *_LINE,
-        "size(tokens) AS size",
+        "size",
         f"{_parity('tokens')} AS bits",
-        f"if(size(tokens) > {_MEDIUM}, {_parity('tokens', 1, 2)}, 0L) AS upper_bits",
+        f"if(size > {_MEDIUM}, {_parity('tokens', 'token & 1L')}, 0L) AS upper_bits",
         f"transform(slice(tokens, 1, int({surplus}) + 1), token -> hash(token)) AS prefix",
         "struct(xxhash64(0, tokens), xxhash64(1, tokens)) AS digest",
     )
     first = F.min(F.struct(*sketches.columns[:-1])).alias("first")
-    return sketches.groupBy("digest.col1", "digest.col2").agg(first).select("first.*")
+    sets = sketches.groupBy("digest.col1", "digest.col2").agg(first)
+    return sets.select("first.*").where("size > 0")
 
 
 def _suspects(originals: DataFrame, least: Fraction) -> DataFrame:
     """The prefix entries through which a line passes the filters with some other line."""
     entries = originals.selectExpr("*", "posexplode(prefix) AS (place, key)").drop("prefix")
+    # Stored columns count as nullable, which would cost a test per column and pair.
+    entries = entries.fillna(0)
     other_line = "(a.doc_id <> b.doc_id OR a.line_no <> b.line_no)"
     condition = F.expr(f"a.key = b.key AND {_filters(least)} AND {other_line}")
     return entries.alias("a").join(entries.alias("b").hint("merge"), condition, "left_semi")
@@ -181,7 +193,8 @@ def _suspect_lines(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     )
     hashes = F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
     found = computed_once(found, {"hashes": F.when(F.col("suspect.size") > _LONG, hashes)})
-    wide = (f"{_parity('hashes', part, _WIDE_PARTS)} AS wide_{part}" for part in range(_WIDE_PARTS))
+    parts = (f"bigint(token & {_WIDE_PARTS - 1} = {part})" for part in range(_WIDE_PARTS))
+    wide = (f"{_parity('hashes', chosen)} AS wide_{part}" for part, chosen in enumerate(parts))
     return found.selectExpr("doc_id", "suspect.*", "line", *wide)
 
 
@@ -228,32 +241,29 @@ def _verified(pairs: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
 
 def _filters(least: Fraction) -> str:
     """SQL for the bitmap, length and positional filters on entries ``a`` and ``b`` of one key."""
-    total, flipped, upper = "a.size + b.size", "a.bits ^ b.bits", "a.upper_bits ^ b.upper_bits"
+    flipped, upper = "a.bits ^ b.bits", "a.upper_bits ^ b.upper_bits"
     in_halves = f"bit_count({upper}) + bit_count({flipped} ^ {upper})"
     return f"""{_few_enough(f"bit_count({flipped})", least)}
-        AND {_suffices("least(a.size, b.size)", total, least)}
-        AND {_suffices("least(a.size - a.place, b.size - b.place)", total, least)}
+        AND {_suffices("least(a.size, b.size)", _BOTH_SIZES, least)}
+        AND {_suffices("least(a.size - a.place, b.size - b.place)", _BOTH_SIZES, least)}
         AND (least(a.size, b.size) <= {_MEDIUM} OR {_few_enough(in_halves, least)})"""
 
 
 def _suffices(shared: str, total: str, least: Fraction) -> str:
     """SQL: whether two sets with sizes adding up to ``total`` are similar if they share so many."""
     needed = least / (1 + least)
-    return f"({shared}) * {needed.denominator}L >= ({total}) * {needed.numerator}L"
+    return f"({shared}) * {needed.denominator}D >= ({total}) * {needed.numerator}D"
 
 
 def _few_enough(unshared: str, least: Fraction) -> str:
     """SQL: whether lines ``a`` and ``b`` can be similar if only one of them has so many words."""
     allowed = (1 - least) / (1 + least)
-    return f"({unshared}) * {allowed.denominator}L <= (a.size + b.size) * {allowed.numerator}L"
+    return f"({unshared}) * {allowed.denominator}D <= ({_BOTH_SIZES}) * {allowed.numerator}D"
 
 
-def _parity(hashes: str, part: int = 0, parts: int = 1) -> str:
-    """SQL for one 64-bit part of a bitmap in which each hash flips a bit.
+def _parity(tokens: str, chosen: str = "1L") -> str:
+    """SQL for 64 bits, of which each ``token`` flips one if ``chosen`` is 1 for it and not 0.
 
     Two bitmaps differ in no more bits than there are words in only one of their lines.
     """
-    bit = "shiftleft(1L, int(hash & 63L))"
-    if parts > 1:
-        bit = f"if(hash & {64 * (parts - 1)}L = {64 * part}L, {bit}, 0L)"
-    return f"aggregate({hashes}, 0L, (bits, hash) -> bits ^ {bit})"
+    return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft({chosen}, hash(token)))"

@@ -18,18 +18,22 @@ def whole_text(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The runs of characters between ASCII white space; none for a null text.
+    """The runs of characters between ASCII white space; none for a null text."""
+    return F.array_remove(split_at_blanks(text), "")
+
+
+def split_at_blanks(text: Column | str) -> Column:
+    """The words, and an empty string wherever a blank meets another or an end of the text.
 
     Splitting at one character takes a third of the time that a pattern does, and most texts need
     no more. The text is read several times, so it should not be a costly expression.
     """
     text = F.coalesce(text, F.lit(""))
-    pieces = (
+    return (
         F.when(reduce(or_, map(text.contains, "\t\v\f\r")), F.split(text, r"\s"))
         .when(text.contains("\n"), F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "))
         .otherwise(F.split(text, " "))
     )
-    return F.array_remove(pieces, "")
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioforge.llm import line_dedup, queries
+from folioforge.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, assert_no_python, prose, words
 
 
@@ -78,3 +79,13 @@ def test_the_table_of_rarities_is_never_copied_into_rows(spark, documents, capsy
     line_dedup._first_of_each_set(lines, Fraction(1)).explain()
     plan = capsys.readouterr().out
     assert "Subquery" in plan and " AS levels" not in plan
+
+
+def test_tokens_are_the_distinct_words_with_the_rarest_first(documents):
+    by_rarity = [f"word{rank}" for rank in range(8)]
+    texts = [f"{word} " * 3**rank for rank, word in enumerate(by_rarity)]
+    docs = documents([*texts, " \t".join(by_rarity[::-1] * 2)])
+    lines = line_dedup._tokenized(docs, materialize(line_dedup._rarity_levels(docs)))
+    *alone, together = sorted(lines.collect())
+    assert together.size == len(by_rarity)
+    assert [[token] for token in together.tokens] == [row.tokens for row in alone]
