@@ -11,7 +11,8 @@ Only whether a line has an earlier match matters, so a crowd of near copies need
 1. Equal sets are reduced to their first line, by a 128-bit digest.
 2. A semi-join finds the few lines that pass the filters with any other. Only their words are read.
 3. Each is verified against the first line that shares a rare word, which settles most of a crowd.
-4. Those that remain are verified against all their candidates.
+4. A crowd that is unlike its first line is tried against more and more of its own early lines.
+5. Those that remain are verified against all their candidates.
 
 All of it runs as Spark expressions.
 """
@@ -28,7 +29,7 @@ from folioforge.llm.expressions import let
 from folioforge.llm.text import WORD, split_at_blanks, words
 from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
-from folioforge.sources.scratch import materialize, release, shuffles_released
+from folioforge.sources.scratch import materialize, release, shuffles_released, supersede
 
 # Words are counted by this many bits of their hash. Any fixed order of words keeps the join exact,
 # so a rare word that shares a bucket with a common one costs only time.
@@ -41,6 +42,8 @@ _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _MEDIUM, _LONG, _WIDE_PARTS = 64, 160, 8
 # The filters count in doubles, which hold such whole numbers exactly and need no overflow checks.
 _BOTH_SIZES = "double(a.size) + b.size"
+# Each further pass over a crowd takes this many times as many of its lines as pivots.
+_PIVOT_GROWTH = 16
 
 
 def deduplicate(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -95,7 +98,7 @@ def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
         suspects = materialize(_suspects(originals, least))
         lines = materialize(_suspect_lines(docs, suspects))
         entries = lines.selectExpr("*", "inline(entries)").drop("line", "entries")
-        settled = materialize(_verified(_pivot_pairs(entries, least), lines, least))
+        settled = _settled_by_pivots(entries, lines, least)
         undecided = entries.join(settled, _LINE, "left_anti")
         matched = settled.union(_verified(_all_pairs(undecided, entries, least), lines, least))
         kept = materialize(
@@ -198,16 +201,36 @@ def _suspect_lines(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     return found.selectExpr("doc_id", "suspect.*", "line", *wide)
 
 
-def _pivot_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
-    """For each line at most one candidate: the likest first line of any of its keys and sizes."""
+def _settled_by_pivots(entries: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
+    """The lines that match an earlier pivot. Passes grow with the logarithm of a crowd's size."""
+    settled = materialize(_verified(_pivot_pairs(entries, least), lines, least))
+    lanes = _PIVOT_GROWTH
+    while True:
+        undecided = entries.join(settled, _LINE, "left_anti")
+        sizes = undecided.groupBy("key", "size").count()
+        crowds = sizes.where(F.col("count") > lanes * _PIVOT_GROWTH)
+        if crowds.isEmpty():
+            return settled
+        members = lookup(undecided, crowds, ["key", "size"], "left_semi")
+        matched = _verified(_all_pairs(members, _pivots(members, lanes), least), lines, least)
+        settled = supersede(settled, settled.union(matched.distinct()))
+        lanes *= _PIVOT_GROWTH
+
+
+def _pivots(entries: DataFrame, lanes: int = 1) -> DataFrame:
+    """Per key and size, the first entry of each of so many lanes, which lines fall into by hash."""
     details = [name for name in entries.columns if name not in (*_LINE, "key", "size")]
-    pivots = (
-        entries.groupBy("key", "size")
+    return (
+        entries.groupBy("key", "size", F.pmod(F.xxhash64(*_LINE), F.lit(lanes)))
         .agg(F.min(F.struct(*_LINE, *details)).alias("first"))
         .select("key", "size", "first.*")
     )
+
+
+def _pivot_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
+    """For each line at most one candidate: the likest first line of any of its keys and sizes."""
     return (
-        _candidates(entries, pivots, least)
+        _candidates(entries, _pivots(entries), least)
         .groupBy("a.doc_id", "a.line_no")
         .agg(F.expr("min(struct(bit_count(a.bits ^ b.bits), b.doc_id, b.line_no)) AS likest"))
         .select(*_LINE, "likest.doc_id", "likest.line_no")

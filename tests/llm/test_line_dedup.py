@@ -89,3 +89,20 @@ def test_tokens_are_the_distinct_words_with_the_rarest_first(documents):
     *alone, together = sorted(lines.collect())
     assert together.size == len(by_rarity)
     assert [[token] for token in together.tokens] == [row.tokens for row in alone]
+
+
+def test_a_crowd_that_is_unlike_its_first_lines_is_not_paired_up(documents, monkeypatch):
+    rare, own, other = (" ".join(f"{x}{i}" for i in range(n)) for x, n in zip("abc", (4, 16, 16)))
+    texts = [f"{own} {other} " * 5000, f"{rare} {other} first", f"{rare} {other} second"]
+    texts += [f"{rare} {own} copy{i}" for i in range(600)]
+    n_pairs, verified = [], line_dedup._verified
+
+    def counting(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    found = line_dedup.deduplicate(documents(texts)).collect()
+    assert sorted(found) == brute_force(dict(enumerate(texts)))
+    assert n_pairs[0] == 1
+    assert sum(n_pairs) < 20 * len(texts)
