@@ -3,8 +3,8 @@
 A text is its words, with A to Z in lower case and a blank after each, then an end byte. Each bit
 is predicted in three stages:
 
-1. Three predictors look up its log odds under a hashed context: the last 2 bytes, the last 4, and
-   the word so far. Their counts come from the whole training corpus, over which they add up.
+1. Three predictors look up its log odds under a context: the last 2 bytes, the last 4, and the word
+   so far. Every context has counts of its own, which add up over the whole training corpus.
 2. A mixer weighs the three. A gate picks its weights by the bit's place in the byte and by whether
    the byte begins a word.
 3. An adaptive map rescales the result by how well that level of confidence has held up.
@@ -15,7 +15,8 @@ The mixer and the map start afresh for each text and learn from it by gradient d
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ MIXER_RATE = 0.004
 MAP_RATE = 0.0005
 
 _BLANK = ord(" ")
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ONE_PER_BYTE = np.uint64(0x0101010101010101)
 _FIRST_WEIGHTS = (0.3, 0.35, 0.35)
 _PRIOR_COUNT = 0.4
@@ -42,51 +43,81 @@ _PRIOR_COUNT = 0.4
 _UNIT = 12
 # No bit is ever taken for less likely than this.
 _FLOOR = 2.0**-14
-_SLOTS_PER_BLOCK = 1 << 12
+_BLOCK_BITS, _COUNTED_KEYS = 8, 1 << 21
 _LANES, _SPAN_BYTES, _SORTED_BYTES = 64, 1 << 17, 32 << 20
+# A key holds its predictor in the top byte, then the bytes of a context, then the byte after them.
+_PREDICTOR_SHIFT = 56
+_NO_KEY = N_PREDICTORS << _PREDICTOR_SHIFT
+# By the XOR of two keys, what the log odds of one are worth to the other: the same while their
+# bits agree, the opposite where they part, and nothing after that or under another context.
+_SIGNS = np.int8([([1] * 8 + [-1] + [0] * 8)[xor.bit_length() :][:8] for xor in range(257)])
 
 
-def fit(training: DataFrame, slot_bits: int = 17) -> np.ndarray:
+@dataclass(frozen=True)
+class ContextModel:
+    """The sorted ``keys`` seen in training, and for each the eight ``log_odds`` of its last byte.
+
+    ``slots`` is a shortcut from a hash to the place of the commonest key that has it. All other
+    keys are found by binary search, so the number of slots affects only speed.
+    """
+
+    keys: np.ndarray
+    log_odds: np.ndarray
+    slots: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's log odds, packed in 64 bits. They are even where training has not been."""
+        places = self.slots.take(_hash(keys, len(self.slots).bit_length() - 1)).astype(np.intp)
+        found = self.log_odds.take(places)
+        missed = np.flatnonzero(self.keys.take(places) != keys)
+        missed = missed[np.argsort(keys[missed])]
+        wanted = keys[missed]
+        nearest = np.searchsorted(self.keys, wanted)
+        nearest -= (self.keys[nearest - 1] ^ wanted) < (self.keys[nearest] ^ wanted)
+        signs = _SIGNS[np.minimum(self.keys[nearest] ^ wanted, 256)].ravel()
+        found[missed] = (self.log_odds[nearest].view(np.int8) * signs).view(np.uint64)
+        return found
+
+
+def fit(training: DataFrame, slot_bits: int | None = None) -> ContextModel:
     """The predictors' log odds, from all of every ``text``; without rows, all are even.
 
-    A slot belongs to a context and counts which of 16 half bytes followed it. The result gives, for
-    each slot and half byte, the log odds in favour of its four bits: ``192 << slot_bits``
-    bytes, whatever the size of the corpus.
+    No two contexts share counts and none is left out, so the model grows with the corpus: by 16
+    bytes for each distinct context and next byte, and by default two to four slots for each.
     """
-    n_blocks = -(-(N_PREDICTORS << slot_bits) // _SLOTS_PER_BLOCK)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((n_blocks, _SLOTS_PER_BLOCK * 16), np.uint32)
-        for batch in rows:
-            for _, lanes, lengths in _in_lanes(batch["text"]):
-                for span, live in _spans(lanes, lengths):
-                    weights = live.astype(np.uint32).ravel()
-                    for cells in _cells(span, slot_bits):
-                        np.add.at(counts.ravel(), cells.ravel(), weights)
-        for block, values in enumerate(counts):
+        keys, counts = _tally(np.unique(part, return_counts=True) for part in _training_keys(rows))
+        block_of = _hash(keys >> 8, _BLOCK_BITS).astype(np.uint16)
+        pairs = np.column_stack([keys, counts.view(np.uint64)])[np.argsort(block_of, kind="stable")]
+        for block, values in enumerate(np.split(pairs, np.bincount(block_of).cumsum()[:-1])):
             yield pa.record_batch({"block": [block], "values": [values.tobytes()]})
 
     def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in rows:
-            for block, values in zip(batch["block"].to_pylist(), batch["values"]):
-                totals[block] = totals.get(block, 0.0) + np.frombuffer(values.as_buffer(), "<u4")
-        for block, counts in totals.items():
-            yield pa.record_batch({"block": [block], "values": [_log_odds(counts).tobytes()]})
+        parts = (np.frombuffer(v.as_py(), np.uint64) for batch in rows for v in batch["values"])
+        keys, counts = _tally((part[::2], part[1::2].view(np.int64)) for part in parts)
+        triples = np.column_stack([keys, _log_odds(keys, counts), counts.view(np.uint64)])
+        for start in range(0, len(keys), _COUNTED_KEYS):
+            yield pa.record_batch({"values": [triples[start : start + _COUNTED_KEYS].tobytes()]})
 
     blocks = (
         training.select(whole_text("text").alias("text"))
         .mapInArrow(count, "block bigint, values binary")
         .repartition("block")
-        .mapInArrow(add_up, "block bigint, values binary")
+        .mapInArrow(add_up, "values binary")
     )
-    model = np.zeros((n_blocks, _SLOTS_PER_BLOCK * 16), np.uint32)
-    for block, values in blocks.collect():
-        model[block] = np.frombuffer(values, np.uint32)
-    return model.ravel()[: N_PREDICTORS << slot_bits + 4]
-
-
-def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    # A last key above all others gives every search a place to end.
+    parts = (np.frombuffer(values, np.uint64) for (values,) in blocks.collect())
+    keys, log_odds, counts = np.concatenate([*parts, np.uint64([_NO_KEY, 0, 0])]).reshape(-1, 3).T
+    order = np.argsort(keys)
+    keys, log_odds, rarest_first = keys[order], log_odds[order], np.argsort(counts[order])
+    slot_bits = slot_bits or len(keys).bit_length() + 1
+    slots = np.zeros(1 << slot_bits, np.min_scalar_type(len(keys)))
+    slots[_hash(keys[rarest_first], slot_bits)] = rarest_first
+    return ContextModel(keys, log_odds, slots)
+
+
+def score(docs: DataFrame, model: ContextModel) -> DataFrame:
     """``doc_id``, the log10 probability ``score`` of the whole text, and its ``bits_per_byte``.
 
     A null or empty text is just its end byte. Repeated rows stay repeated and nothing is shuffled.
@@ -105,22 +136,22 @@ def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
     return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
 
-def _code_lengths(model: np.ndarray, lanes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _code_lengths(model: ContextModel, lanes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The bits that each lane's text costs. Each column of the arrays here is one bit of a lane.
 
     Log odds are in favour of the bit that occurred, and halved, which turns the logistic function
     into the cheaper ``tanh``. Past a lane's end they are zero, so it learns and saves nothing.
     """
-    slot_bits, width = (len(model) // N_PREDICTORS).bit_length() - 5, 8 * len(lengths)
+    width = 8 * len(lengths)
     within_word = np.repeat(np.float32(_FIRST_WEIGHTS)[:, None] / (2 * _UNIT), width, axis=1)
     opening_word, rate = within_word.copy(), MIXER_RATE / (2 * _UNIT) ** 2
     gains, map_starts = np.ones(width, np.float32), np.float32(np.arange(width) & ~7)
     saved = np.zeros(width)
 
     for span, live in _spans(lanes, lengths):
-        packed = np.empty((N_PREDICTORS, *live.shape, 2), np.uint32)
-        for index, cells in enumerate(_cells(span, slot_bits)):
-            packed[index // 2, ..., index % 2] = model.take(cells)
+        packed = np.empty((N_PREDICTORS, *live.shape), np.uint64)
+        for predictor, keys in enumerate(_keys(span)):
+            packed[predictor] = model.look_up(keys.ravel()).reshape(live.shape)
         packed[:, ~live] = 0
         log_odds = packed.view(np.int8).reshape(N_PREDICTORS, -1, width)
         gates = ((span[HISTORY - 1 : -1] <= _BLANK) * _ONE_PER_BYTE).view(np.int8)
@@ -170,33 +201,75 @@ def _spans(lanes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray,
     """Stretches of lanes with their history, and which places in them are still within a text."""
     height = _SPAN_BYTES // len(lengths) // STEP_BYTES * STEP_BYTES
     for start in range(0, len(lanes) - HISTORY, height):
-        span = lanes[start : start + HISTORY + height].astype(np.uint32, order="C")
+        span = np.ascontiguousarray(lanes[start : start + HISTORY + height])
         yield span, np.arange(start, start + len(span) - HISTORY)[:, None] < lengths
 
 
-def _cells(span: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
-    """For each predictor, the model's cell for each byte's high half, then for its low half."""
-    high, low = span[HISTORY:] >> 4, span[HISTORY:] & 15
-    recent, word, in_word = np.zeros_like(high), np.zeros_like(high), np.ones_like(high)
-    is_letter = (span > _BLANK).astype(np.uint32)
-    contexts = []
-    for back in range(1, HISTORY + 1):
-        recent = (recent + span[HISTORY - back : -back]) * _MULTIPLIER
-        in_word &= is_letter[HISTORY - back : -back]
-        word += recent * in_word
-        if back in ORDERS:
-            contexts.append(recent)
-    after_high = (high + 1) * np.uint32(0x85EBCA6B)
-    for predictor, context in enumerate([*contexts, word]):
-        for hashed, half in ((context, high), (context ^ after_high, low)):
-            yield (hashed >> 32 - slot_bits | predictor << slot_bits) << 4 | half
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """From counts per slot and half byte, the log odds of each bit given the bits before it."""
-    result = np.empty((len(counts), 4), np.int8)
-    for bit, below in enumerate((8, 4, 2, 1)):
-        branches = np.log(counts.reshape(-1, 2, below).sum(axis=2) + _PRIOR_COUNT)
-        odds = np.rint(_UNIT * (branches - branches[:, ::-1])).clip(-127, 127)
-        result[:, bit] = np.repeat(odds, below)
-    return result
+def _keys(span: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, the key of each byte under its context."""
+    recent = np.zeros(span[HISTORY:].shape, np.uint64)
+    for place in range(HISTORY + 1):
+        recent <<= 8
+        recent |= span[place : place + len(recent)]
+    is_letter, n_letters = (span > _BLANK).view(np.uint8), np.zeros(recent.shape, np.uint8)
+    for place in range(HISTORY):
+        n_letters += 1
+        n_letters *= is_letter[place : place + len(recent)]
+    masks = np.uint64([(256 << 8 * order) - 1 for order in range(HISTORY + 1)])
+    for predictor, order in enumerate([*ORDERS, n_letters]):
+        yield recent & masks.take(order) | predictor << _PREDICTOR_SHIFT
+
+
+def _hash(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys * _MULTIPLIER >> 64 - bits).view(np.int64)
+
+
+def _training_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The keys of all bytes of all texts, about ``_COUNTED_KEYS`` at a time."""
+    pending = []
+    for batch in rows:
+        for _, lanes, lengths in _in_lanes(batch["text"]):
+            for span, live in _spans(lanes, lengths):
+                pending += [keys[live] for keys in _keys(span)]
+                if sum(map(len, pending)) >= _COUNTED_KEYS:
+                    yield np.concatenate(pending)
+                    pending = []
+    if pending:
+        yield np.concatenate(pending)
+
+
+def _tally(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From parts of keys and their counts, the sorted distinct keys and their totals."""
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*pending))
+        order = np.argsort(keys, kind="stable")
+        starts = _run_starts(keys := keys[order])
+        return keys[starts], np.add.reduceat(counts[order], starts)
+
+    pending, n_new = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
+    for part in parts:
+        pending.append(part)
+        n_new += len(part[0])
+        if n_new > len(pending[0][0]):
+            pending, n_new = [merged()], 0
+    return merged()
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
+def _log_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """From counts of sorted keys, the packed log odds of each bit given the bits before it."""
+
+    def totals(ignored_bits: int) -> np.ndarray:
+        starts = _run_starts(keys >> ignored_bits)
+        return np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
+
+    result, both = np.empty((len(keys), 8), np.int8), totals(8)
+    for bit in range(8):
+        own = totals(7 - bit)
+        odds = np.log(own + _PRIOR_COUNT) - np.log(both - own + _PRIOR_COUNT)
+        result[:, bit], both = np.rint(_UNIT * odds).clip(-127, 127), own
+    return result.ravel().view(np.uint64)

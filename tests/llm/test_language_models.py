@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from folioforge.llm import context_mixing, queries, unigram
@@ -81,6 +83,38 @@ def test_scores_ignore_their_neighbours_case_and_spacing(documents, model):
     assert scores[:4] == pytest.approx([scores[0]] * 4) and scores[-2] == pytest.approx(scores[-3])
 
 
+def test_contexts_keep_their_own_odds_however_few_the_slots(documents):
+    training, docs = documents([prose(1, 3000)]), documents([prose(2, 300), "unseen letters"])
+    roomy, crowded = (
+        sorted(context_mixing.score(docs, context_mixing.fit(training, **options)).collect())
+        for options in ({}, {"slot_bits": 4})
+    )
+    assert crowded == roomy
+
+
+def bits_in_context(text):
+    """Each bit of a text with all that it is predicted from, predictor by predictor."""
+    spelled = b"\n" * 6 + " ".join([*lower_words(text), "\n"]).encode()
+    for predictor in range(3):
+        for place in range(6, len(spelled)):
+            before, byte = spelled[place - 6 : place], f"{spelled[place]:08b}"
+            context = (before[-2:], before[-4:], re.split(rb"[\0- ]", before)[-1])[predictor]
+            yield from (((predictor, context, byte[:n]), byte[n] == "1") for n in range(8))
+
+
+def test_log_odds_equal_plain_counts_for_seen_and_unseen_contexts(documents):
+    texts = [*ODD_TEXTS, prose(1, 2000), prose(2, 2000)]
+    seen = Counter(bit for text in texts for bit in bits_in_context(text))
+    text = " ".join([prose(3, 300), "unseen w1x w12é", *ODD_TEXTS[4:12]])
+    odds = [(seen[at, bit] + 0.4) / (seen[at, not bit] + 0.4) for at, bit in bits_in_context(text)]
+
+    model = context_mixing.fit(documents(texts))
+    [(_, lanes, [length])] = context_mixing._in_lanes(pa.array([text]))
+    keys = np.concatenate([keys[:length, 0] for keys in context_mixing._keys(lanes)])
+    expected = np.rint(12 * np.log(odds)).clip(-127, 127)
+    assert model.look_up(keys).view(np.int8).tolist() == expected.tolist()
+
+
 def test_without_training_every_byte_costs_eight_bits(documents):
     blank = context_mixing.fit(documents([]), slot_bits=8)
     scored = context_mixing.score(documents([None, "abc de"]), blank).collect()
