@@ -44,9 +44,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold 80% or more of the five-word shingles of a benchmark item.
 
-    Null and empty texts hold none and stay, as do all documents if the benchmark is empty.
+    Line dedup may have removed part of a leak, so a document that held 80% as first read goes too,
+    unless no shingle of that item is left. Null and empty texts hold none and stay, as do all
+    documents if the benchmark is empty.
     """
-    return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return decontamination.remove_contaminated(docs, benchmark, originals)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from folioforge.sources.scratch import materialize
 # The benchmark is indexed and sent to the tasks in shards of about this size, one scan for each.
 SHARD_BYTES = 64 << 20
 LARGEST_BLOCK = 64
+SHINGLE_WORDS = 5
 
 _MATCHES = pa.list_(
     pa.struct([("item_key", pa.string()), ("n_shared", pa.int64()), ("n_shingles", pa.int64())])
@@ -41,7 +42,7 @@ _CHUNK_BYTES = 1 << 19
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    shingle_words: int = 5,
+    shingle_words: int = SHINGLE_WORDS,
     threshold: float = 0.8,
     miss_rate: float = 1e-7,
     shard_bytes: int = SHARD_BYTES,
@@ -81,12 +82,45 @@ def find_contamination(
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **search_options) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not reported by ``find_contamination``."""
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, originals: DataFrame | None = None, **search_options
+) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not reported by ``find_contamination``.
+
+    Shortening a text can take a leak below the threshold and leave the rest of it. Given the
+    ``originals``, a document also goes if it keeps any shingle of an item found in its original.
+    """
     found = find_contamination(docs, benchmark, **search_options).select("doc_id")
+    if originals is not None:
+        found = found.union(_remnants(docs, benchmark, originals, **search_options))
     return docs.join(materialize(found.distinct()), "doc_id", "left_anti").select(docs["*"])
 
 
+def _remnants(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    originals: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    **search_options,
+) -> DataFrame:
+    """The ``doc_id`` of documents that keep a shingle of an item found in their original."""
+
+    @F.udf("boolean", useArrow=False)
+    def overlaps(text: str, item: str) -> bool:
+        return not _shingles(item, shingle_words).isdisjoint(_shingles(text, shingle_words))
+
+    named_by_text = benchmark.select(whole_text("text").alias("item_id"), "text")
+    leaks = find_contamination(originals, named_by_text, shingle_words, **search_options)
+    leaks = materialize(leaks.selectExpr("doc_id", "item_id AS item"))
+    suspects = lookup(docs.select("doc_id", "text"), leaks, ["doc_id"])
+    return suspects.where(overlaps(whole_text("text"), "item")).select("doc_id")
+
+
+def _shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
+    words = text.encode().lower().split()
+    return set(zip(*(words[step:] for step in range(min(width, len(words))))))
+
+
 class ContainmentIndex:
     """The MinHash values of a table of ``item_key`` and ``text``, by partition of item sizes."""
 
@@ -101,7 +135,7 @@ class ContainmentIndex:
 
         by_block = defaultdict(list)
         for item, text in enumerate(self.texts.to_pylist()):
-            if size := len(self._shingles(text)):
+            if size := len(_shingles(text, width)):
                 by_block[min(1 << size.bit_length() - 1, LARGEST_BLOCK)].append(item)
         self.partitions = {block: self._postings(np.array(m)) for block, m in by_block.items()}
 
@@ -112,9 +146,9 @@ class ContainmentIndex:
             candidates[row].add(item)
         matches = [[] for _ in range(len(texts))]
         for row, items in candidates.items():
-            held = self._shingles(texts[row].as_py())
+            held = _shingles(texts[row].as_py(), self.width)
             for item in sorted(items):
-                wanted = self._shingles(self.texts[item].as_py())
+                wanted = _shingles(self.texts[item].as_py(), self.width)
                 if (shared := len(wanted & held)) / len(wanted) >= self.threshold:
                     matches[row].append((self.keys[item].as_py(), shared, len(wanted)))
         return pa.array(matches, _MATCHES)
@@ -162,7 +196,3 @@ class ContainmentIndex:
         counts = np.maximum(n_words + padding - self.width + 1, 0)
         whole = batches.ranges(batches.offsets_of(n_words + padding)[:-1], counts)
         return hashes[whole], batches.offsets_of(counts)
-
-    def _shingles(self, text: str) -> set[tuple[bytes, ...]]:
-        words = text.encode().lower().split()
-        return set(zip(*(words[step:] for step in range(min(self.width, len(words))))))

@@ -60,6 +60,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [row.doc_id for row in encoded] == [1, 1, 2, 3, 4]
 
 
+def test_a_leak_is_dropped_after_losing_a_repeated_line(spark, tmp_path):
+    question, answer = line(1, 15), "\n".join(line(seed, 4) for seed in range(10, 15))
+    item = f"{question}\n{answer}"
+    texts = [f"{line(2, 30)}\n{question}", f"{line(3, 30)}\n{item}", f"{line(4, 30)}\n{item}"]
+    rows = [(i, text, "af", None, None, None) for i, text in enumerate(texts)]
+    docs = spark.read.parquet(write_table(tmp_path / "documents.parquet", DOCUMENTS, rows))
+    write_table(tmp_path / "benchmark.parquet", BENCHMARK, [(None, item)])
+
+    shortened = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    assert shortened.where("doc_id = 1").first().text == f"{line(3, 30)}\n{answer}"
+    kept = corpus_pipeline.decontaminate(spark, shortened, str(tmp_path))
+    assert sorted(row[:2] for row in kept.collect()) == [(0, texts[0]), (2, line(4, 30))]
+
+
 def test_empty_tables(spark, tmp_path):
     write_table(tmp_path / "documents.parquet", DOCUMENTS, [])
     write_table(tmp_path / "benchmark.parquet", BENCHMARK, [])
