@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -53,8 +53,8 @@ def find_contamination(
     ``n_shared``, ``n_shingles`` and their ratio ``containment``. No pair is false, and a true one
     is missed with probability below ``miss_rate``. Documents are never shuffled.
 
-    Words are compared with A to Z in lower case. A text shorter than a shingle is one shingle, so
-    such an item matches only documents that say nothing else. Null and wordless texts match
+    Words are compared with A to Z in lower case. An item shorter than a shingle is one shingle of
+    its own length, found wherever its words stand in a row. Null and wordless texts match
     nothing, repeated rows give one row, and an empty table on either side gives no rows.
     """
     if not 0 < threshold <= 1:
@@ -107,7 +107,8 @@ def _remnants(
 
     @F.udf("boolean", useArrow=False)
     def overlaps(text: str, item: str) -> bool:
-        return not _shingles(item, shingle_words).isdisjoint(_shingles(text, shingle_words))
+        width = _width(item, shingle_words)
+        return not _shingles(item, width).isdisjoint(_shingles(text, width))
 
     named_by_text = benchmark.select(whole_text("text").alias("item_id"), "text")
     leaks = find_contamination(originals, named_by_text, shingle_words, **search_options)
@@ -116,9 +117,14 @@ def _remnants(
     return suspects.where(overlaps(whole_text("text"), "item")).select("doc_id")
 
 
+def _width(item: str, shingle_words: int) -> int:
+    """The number of words in each shingle by which an item is looked for."""
+    return min(shingle_words, len(item.encode().split()))
+
+
 def _shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
     words = text.encode().lower().split()
-    return set(zip(*(words[step:] for step in range(min(width, len(words))))))
+    return set(zip(*(words[step:] for step in range(width))))
 
 
 class ContainmentIndex:
@@ -133,11 +139,11 @@ class ContainmentIndex:
         self.byte_values = byte_values[list(bytes(range(256)).lower())]
         self.byte_values[_WHITE_SPACE] = 0
 
-        by_block = defaultdict(list)
+        by_size = defaultdict(list)
         for item, text in enumerate(self.texts.to_pylist()):
-            if size := len(_shingles(text, width)):
-                by_block[min(1 << size.bit_length() - 1, LARGEST_BLOCK)].append(item)
-        self.partitions = {block: self._postings(np.array(m)) for block, m in by_block.items()}
+            if size := len(_shingles(text, own_width := _width(text, width))):
+                by_size[own_width, min(1 << size.bit_length() - 1, LARGEST_BLOCK)].append(item)
+        self.partitions = {key: self._postings(np.array(m), key[0]) for key, m in by_size.items()}
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of items that it is verified to contain."""
@@ -146,24 +152,26 @@ class ContainmentIndex:
             candidates[row].add(item)
         matches = [[] for _ in range(len(texts))]
         for row, items in candidates.items():
-            held = _shingles(texts[row].as_py(), self.width)
+            held = cache(partial(_shingles, texts[row].as_py()))
             for item in sorted(items):
-                wanted = _shingles(self.texts[item].as_py(), self.width)
-                if (shared := len(wanted & held)) / len(wanted) >= self.threshold:
+                text = self.texts[item].as_py()
+                wanted = _shingles(text, width := _width(text, self.width))
+                if (shared := len(wanted & held(width))) / len(wanted) >= self.threshold:
                     matches[row].append((self.keys[item].as_py(), shared, len(wanted)))
         return pa.array(matches, _MATCHES)
 
-    def _postings(self, members: np.ndarray) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    def _postings(self, members: np.ndarray, width: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
         """The distinct minima of some items, and a ragged array of the items that have each."""
-        hashes, offsets = self._shingle_hashes(self.texts.take(members))
+        hashes, offsets = self._shingle_hashes(self.texts.take(members), width)
         minima = np.ravel([np.minimum.reduceat(hashes * m, offsets[:-1]) for m in self.multipliers])
         values, counts = np.unique(minima, return_counts=True)
         owners = members[np.argsort(minima) % len(members)]
         return pd.Index(values), owners, batches.offsets_of(counts)
 
     def _collisions(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
-        hashes, offsets = self._shingle_hashes(texts)
-        for block, (values, owners, bounds) in self.partitions.items():
+        hashed = cache(partial(self._shingle_hashes, texts))
+        for (width, block), (values, owners, bounds) in self.partitions.items():
+            hashes, offsets = hashed(width)
             n_blocks = -(-np.diff(offsets) // block)
             rows = np.repeat(np.arange(len(texts)), n_blocks)
             starts = offsets[rows] + block * batches.ranges(np.zeros_like(n_blocks), n_blocks)
@@ -175,7 +183,7 @@ class ContainmentIndex:
                 for item in owners[bounds[place] : bounds[place + 1]].tolist():
                     yield row, item
 
-    def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _shingle_hashes(self, texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A ragged array of shingle hashes. Anagrams hash alike, which only adds candidates."""
         data, offsets = batches.to_bytes(texts)
         values = self.byte_values.take(data)
@@ -184,15 +192,11 @@ class ContainmentIndex:
         after_gap[offsets] = True
         starts = np.flatnonzero(in_word & after_gap[:-1])
         first_words = np.searchsorted(starts, offsets)
-        n_words = np.diff(first_words)
 
-        # A text shorter than a shingle is padded to one.
-        padding = np.where(n_words > 0, np.maximum(self.width - n_words, 0), 0)
-        words = np.insert(np.add.reduceat(values, starts), np.repeat(first_words[1:], padding), 0)
+        words = np.add.reduceat(values, starts)
         hashes = np.zeros_like(words)
-        for step in range(self.width):
+        for step in range(width):
             hashes = (hashes + np.roll(words, -step)) * _MIXER
             hashes ^= hashes >> np.uint64(32)
-        counts = np.maximum(n_words + padding - self.width + 1, 0)
-        whole = batches.ranges(batches.offsets_of(n_words + padding)[:-1], counts)
-        return hashes[whole], batches.offsets_of(counts)
+        counts = np.maximum(np.diff(first_words) - width + 1, 0)
+        return hashes[batches.ranges(first_words[:-1], counts)], batches.offsets_of(counts)

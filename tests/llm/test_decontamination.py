@@ -6,7 +6,7 @@ import pytest
 
 from folioforge.llm import queries
 from folioforge.llm.decontamination import find_contamination, remove_contaminated
-from tests.llm.corpus import ODD_TEXTS, prose, shingles
+from tests.llm.corpus import ODD_TEXTS, lower_words, prose, shingles
 
 BENCHMARK = "item_id bigint, text string"
 # Made-up items in every partition of sizes, with odd and repeated rows.
@@ -15,13 +15,14 @@ ITEMS += [(1, "Same again"), (1, "Same again"), (2, None), (3, " "), (None, pros
 
 
 def brute_force(texts, items, threshold=0.8):
-    wanted = [(item_id, set(shingles(text, 5))) for item_id, text in items]
-    return {
-        (doc_id, item_id, len(item & held), len(item), len(item & held) / len(item))
-        for doc_id, held in ((i, set(shingles(text, 5))) for i, text in texts.items())
-        for item_id, item in wanted
-        if item and len(item & held) / len(item) >= threshold
-    }
+    found = set()
+    wanted = [(i, set(shingles(text, 5)), min(len(lower_words(text)), 5)) for i, text in items]
+    for doc_id, text in texts.items():
+        held = {width: set(shingles(text, width)) for width in {width for *_, width in wanted}}
+        for item_id, item, width in wanted:
+            if item and (shared := len(item & held[width])) / len(item) >= threshold:
+                found.add((doc_id, item_id, shared, len(item), shared / len(item)))
+    return found
 
 
 @pytest.mark.parametrize(("threshold", "shard_bytes"), [(0.8, 1 << 20), (0.5, 8_000)])
@@ -42,6 +43,14 @@ def test_planted_items_are_found(frame, documents, threshold, shard_bytes):
     assert len(found) == len(set(found)) > 20
 
 
+def test_short_items_are_found_inside_longer_documents(frame, documents):
+    items = [(1, "Alpha"), (2, "beta gamma"), (3, "one two three"), (4, "up down left right")]
+    texts = [f"{prose(n, 500)}\n{item.upper()} {prose(n + 9, 50)}" for n, item in items]
+    texts += ["gamma beta alphabet", "one two", "three up down left", "right"]
+    found = find_contamination(documents(texts), frame(BENCHMARK, items)).collect()
+    assert sorted(found) == [(n - 1, n, 1, 1, 1.0) for n, _ in items]
+
+
 def test_contamination_of_the_sample(spark, sample_dir, sample_texts):
     items = queries.read_table(spark, sample_dir, "benchmark").collect()
     expected = brute_force(sample_texts, items)
@@ -49,9 +58,9 @@ def test_contamination_of_the_sample(spark, sample_dir, sample_texts):
 
 
 def test_clean_rows_stay_as_they_are(frame, documents):
-    docs = documents([prose(24, 24), "the same again and more", None])
+    docs = documents([prose(24, 24), "the same again and more", "again the same", None])
     kept = remove_contaminated(docs, frame(BENCHMARK, ITEMS))
-    assert sorted(kept.collect()) == sorted(docs.where("doc_id > 0").collect())
+    assert sorted(kept.collect()) == sorted(docs.where("doc_id > 1").collect())
 
 
 def test_empty_tables(frame, documents):
