@@ -30,11 +30,15 @@ _CHUNK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` has a row per language and a column per bucket of n-grams."""
+    """``log_likelihoods`` has a row per language and a column per bucket of n-grams.
+
+    ``typical`` is each language's mean log-likelihood per n-gram on its own training text.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
+    typical: np.ndarray
 
 
 def fit(labelled: DataFrame, bucket_bits: int = 16, smoothing: float = 0.1) -> LanguageModel:
@@ -69,11 +73,10 @@ def fit(labelled: DataFrame, bucket_bits: int = 16, smoothing: float = 0.1) -> L
     counts = np.full((len(languages), 1 << bits), float(smoothing))
     counts.ravel()[totals["cell"].to_numpy()] += totals["n"].to_numpy()
     documents = np.array(list(sizes.values()), float)
-    return LanguageModel(
-        languages,
-        np.log(documents / documents.sum()),
-        np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
-    )
+    log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    counts -= smoothing
+    typical = np.einsum("lb,lb->l", counts, log_likelihoods) / counts.sum(axis=1).clip(1)
+    return LanguageModel(languages, np.log(documents / documents.sum()), log_likelihoods, typical)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -89,19 +92,24 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows whose language is identified with a score above ``min_score``.
 
+    The score only compares the learned languages, and nears 1 for any long text. So a text must
+    also be familiar: its mean log-likelihood per n-gram has to be nearer to what is typical of the
+    language than to that of n-grams drawn evenly.
+
     A model that learned no language has no grounds for doubt and rejects only letterless texts.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(_guess(docs.sparkSession, model)["score"] > min_score)
+    return docs.where(_guess(docs.sparkSession, model, only_familiar=True)["score"] > min_score)
 
 
-def _guess(spark: SparkSession, model: LanguageModel) -> Column:
+def _guess(spark: SparkSession, model: LanguageModel, only_familiar: bool = False) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     matrix = spark.sparkContext.broadcast(model.log_likelihoods)
     names, log_priors = pa.array([*model.languages, UNDETERMINED]), model.log_priors
     bits = model.log_likelihoods.shape[1].bit_length() - 1
+    floors = (model.typical - bits * np.log(2)) / 2
 
     def classify(texts: pa.Array) -> pa.Array:
         buckets, offsets = _ngram_buckets(texts, bits)
@@ -114,7 +122,11 @@ def _guess(spark: SparkSession, model: LanguageModel) -> Column:
         # Each character ends one n-gram of every length, which would count it several times.
         joint = log_priors + evidence / LONGEST_NGRAM
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(lettered, joint.argmax(axis=1), len(log_priors))
+        best = joint.argmax(axis=1)
+        if only_familiar:
+            n_ngrams = LONGEST_NGRAM * np.diff(offsets)
+            posterior *= evidence[np.arange(len(texts)), best] >= floors[best] * n_ngrams
+        best = np.where(lettered, best, len(log_priors))
         return pa.StructArray.from_arrays(
             [names.take(best), pa.array(posterior * lettered)], ["lang_pred", "score"]
         )

@@ -54,6 +54,13 @@ def test_the_filter_keeps_confident_rows_with_their_columns(documents, model):
     assert language_id.keep_identified(docs, model).collect() == docs.where("doc_id = 0").collect()
 
 
+def test_the_filter_drops_long_texts_in_no_learned_language(documents, model):
+    # Gibberish made up for the test, with a few letters that lean towards one language.
+    docs = documents(["abab baba " * 200, "qwrt zkpa mnvc " * 200, "жук шум лес a " * 200])
+    assert all(row.score > 0.99 for row in language_id.identify(docs, model).collect())
+    assert [row.doc_id for row in language_id.keep_identified(docs, model).collect()] == [0]
+
+
 def test_nothing_to_learn_from(frame, documents, model):
     blank, docs = language_id.fit(frame(LABELLED, [])), documents(["abab", "1", None])
     assert {row[1:] for row in language_id.identify(docs, blank).collect()} == {("und", 0.0)}
