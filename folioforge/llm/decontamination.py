@@ -34,6 +34,7 @@ SHINGLE_WORDS = 5
 _MATCHES = pa.list_(
     pa.struct([("item_key", pa.string()), ("n_shared", pa.int64()), ("n_shingles", pa.int64())])
 )
+_SIGNATURE = "width bigint, block bigint, minima binary"
 _WHITE_SPACE = list(b" \t\n\v\f\r")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK_BYTES = 1 << 19
@@ -62,13 +63,17 @@ def find_contamination(
     n_hashes = math.ceil(math.log(miss_rate) / math.log(1 - threshold / 2))
     items = benchmark.select("item_id", whole_text("text").alias("text"))
     items = items.withColumn("item_key", F.sha2("text", 256))
+    hasher = MinHasher(shingle_words, n_hashes)
     texts = items.select("item_key", "text").distinct()
+    signatures = batches.map_texts("text", hasher.sign, _SIGNATURE, _CHUNK_BYTES)
+    texts = materialize(texts.withColumn("signature", signatures))
     index_bytes = texts.agg(F.sum(F.octet_length("text") + 32 * n_hashes)).first()[0] or 1
     n_shards = math.ceil(index_bytes / shard_bytes)
 
     def search(shard: int) -> DataFrame:
         members = texts.where(F.pmod(F.xxhash64("item_key"), F.lit(n_shards)) == shard)
-        index = ContainmentIndex(members.toArrow(), shingle_words, threshold, n_hashes)
+        signed = members.select("item_key", "text", "signature.*").where("width > 0")
+        index = ContainmentIndex(signed.toArrow(), hasher, threshold)
         kind = "array<struct<item_key string, n_shared bigint, n_shingles bigint>>"
         matches = batches.map_texts("text", index.search, kind, _CHUNK_BYTES)
         return materialize(docs.select("doc_id", F.inline(matches)))
@@ -127,23 +132,61 @@ def _shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[step:] for step in range(width))))
 
 
-class ContainmentIndex:
-    """The MinHash values of a table of ``item_key`` and ``text``, by partition of item sizes."""
+class MinHasher:
+    """The hash functions that items and documents share."""
 
-    def __init__(self, items: pa.Table, width: int, threshold: float, n_hashes: int) -> None:
-        self.keys, self.texts = (items[name].combine_chunks() for name in ("item_key", "text"))
-        self.width, self.threshold = width, threshold
+    def __init__(self, width: int, n_hashes: int) -> None:
+        self.width = width
         random = np.random.default_rng(0)
         self.multipliers = random.integers(1 << 64, size=n_hashes, dtype=np.uint64) | np.uint64(1)
         byte_values = random.integers(1 << 64, size=256, dtype=np.uint64)
         self.byte_values = byte_values[list(bytes(range(256)).lower())]
         self.byte_values[_WHITE_SPACE] = 0
 
-        by_size = defaultdict(list)
-        for item, text in enumerate(self.texts.to_pylist()):
-            if size := len(_shingles(text, own_width := _width(text, width))):
-                by_size[own_width, min(1 << size.bit_length() - 1, LARGEST_BLOCK)].append(item)
-        self.partitions = {key: self._postings(np.array(m), key[0]) for key, m in by_size.items()}
+    def sign(self, items: pa.Array) -> pa.Array:
+        """Each item's shingle ``width``, ``block`` size and packed ``minima``; zero if wordless."""
+        widths, blocks = np.zeros((2, len(items)), np.int64)
+        for item, text in enumerate(items.to_pylist()):
+            if size := len(_shingles(text, width := _width(text, self.width))):
+                widths[item], blocks[item] = width, min(1 << size.bit_length() - 1, LARGEST_BLOCK)
+        minima = np.zeros((len(items), len(self.multipliers)), np.uint64)
+        for width in np.unique(widths[widths > 0]):
+            members = np.flatnonzero(widths == width)
+            hashes, offsets = self.shingle_hashes(items.take(members), width)
+            for column, multiplier in enumerate(self.multipliers):
+                minima[members, column] = np.minimum.reduceat(hashes * multiplier, offsets[:-1])
+        packed = pa.array([row.tobytes() for row in minima], pa.binary())
+        return pa.StructArray.from_arrays([widths, blocks, packed], ["width", "block", "minima"])
+
+    def shingle_hashes(self, texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A ragged array of shingle hashes. Anagrams hash alike, which only adds candidates."""
+        data, offsets = batches.to_bytes(texts)
+        values = self.byte_values.take(data)
+        after_gap = np.append(True, values == 0)
+        in_word = ~after_gap[1:]
+        after_gap[offsets] = True
+        starts = np.flatnonzero(in_word & after_gap[:-1])
+        first_words = np.searchsorted(starts, offsets)
+
+        words = np.add.reduceat(values, starts)
+        hashes = np.zeros_like(words)
+        for step in range(width):
+            hashes = (hashes + np.roll(words, -step)) * _MIXER
+            hashes ^= hashes >> np.uint64(32)
+        counts = np.maximum(np.diff(first_words) - width + 1, 0)
+        return hashes[batches.ranges(first_words[:-1], counts)], batches.offsets_of(counts)
+
+
+class ContainmentIndex:
+    """A table of ``item_key``, ``text`` and the signatures' fields, by partition of item sizes."""
+
+    def __init__(self, items: pa.Table, hasher: MinHasher, threshold: float) -> None:
+        self.keys, self.texts = (items[name].combine_chunks() for name in ("item_key", "text"))
+        self.hasher, self.threshold = hasher, threshold
+        minima = np.frombuffer(b"".join(items["minima"].to_pylist()), np.uint64)
+        minima = minima.reshape(len(items), len(hasher.multipliers))
+        by_size = items.select(["width", "block"]).to_pandas().groupby(["width", "block"]).indices
+        self.partitions = {size: self._postings(m, minima[m]) for size, m in by_size.items()}
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of items that it is verified to contain."""
@@ -155,48 +198,29 @@ class ContainmentIndex:
             held = cache(partial(_shingles, texts[row].as_py()))
             for item in sorted(items):
                 text = self.texts[item].as_py()
-                wanted = _shingles(text, width := _width(text, self.width))
+                wanted = _shingles(text, width := _width(text, self.hasher.width))
                 if (shared := len(wanted & held(width))) / len(wanted) >= self.threshold:
                     matches[row].append((self.keys[item].as_py(), shared, len(wanted)))
         return pa.array(matches, _MATCHES)
 
-    def _postings(self, members: np.ndarray, width: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    @staticmethod
+    def _postings(items: np.ndarray, minima: np.ndarray) -> tuple[pd.Index, np.ndarray, np.ndarray]:
         """The distinct minima of some items, and a ragged array of the items that have each."""
-        hashes, offsets = self._shingle_hashes(self.texts.take(members), width)
-        minima = np.ravel([np.minimum.reduceat(hashes * m, offsets[:-1]) for m in self.multipliers])
         values, counts = np.unique(minima, return_counts=True)
-        owners = members[np.argsort(minima) % len(members)]
+        owners = items[np.argsort(minima, axis=None) // minima.shape[1]]
         return pd.Index(values), owners, batches.offsets_of(counts)
 
     def _collisions(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
-        hashed = cache(partial(self._shingle_hashes, texts))
+        hashed = cache(partial(self.hasher.shingle_hashes, texts))
         for (width, block), (values, owners, bounds) in self.partitions.items():
             hashes, offsets = hashed(width)
             n_blocks = -(-np.diff(offsets) // block)
             rows = np.repeat(np.arange(len(texts)), n_blocks)
             starts = offsets[rows] + block * batches.ranges(np.zeros_like(n_blocks), n_blocks)
             blocks = hashes[np.minimum(starts + np.arange(block)[:, None], offsets[rows + 1] - 1)]
-            minima = np.array([(blocks * m).min(axis=0) for m in self.multipliers])
+            minima = np.array([(blocks * m).min(axis=0) for m in self.hasher.multipliers])
             places = values.get_indexer(minima.ravel())
             hits = np.flatnonzero(places >= 0)
             for row, place in set(zip(rows[hits % len(rows)].tolist(), places[hits].tolist())):
                 for item in owners[bounds[place] : bounds[place + 1]].tolist():
                     yield row, item
-
-    def _shingle_hashes(self, texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """A ragged array of shingle hashes. Anagrams hash alike, which only adds candidates."""
-        data, offsets = batches.to_bytes(texts)
-        values = self.byte_values.take(data)
-        after_gap = np.append(True, values == 0)
-        in_word = ~after_gap[1:]
-        after_gap[offsets] = True
-        starts = np.flatnonzero(in_word & after_gap[:-1])
-        first_words = np.searchsorted(starts, offsets)
-
-        words = np.add.reduceat(values, starts)
-        hashes = np.zeros_like(words)
-        for step in range(width):
-            hashes = (hashes + np.roll(words, -step)) * _MIXER
-            hashes ^= hashes >> np.uint64(32)
-        counts = np.maximum(np.diff(first_words) - width + 1, 0)
-        return hashes[batches.ranges(first_words[:-1], counts)], batches.offsets_of(counts)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from folioforge.llm import queries
+from folioforge.llm import batches, queries
 from folioforge.llm.decontamination import find_contamination, remove_contaminated
 from tests.llm.corpus import ODD_TEXTS, lower_words, prose, shingles
 
@@ -63,6 +65,19 @@ def test_clean_rows_stay_as_they_are(frame, documents):
     assert sorted(kept.collect()) == sorted(docs.where("doc_id > 1").collect())
 
 
+def test_items_are_hashed_only_in_tasks(frame, documents, monkeypatch):
+    to_bytes, this_process = batches.to_bytes, os.getpid()
+
+    def only_elsewhere(texts):
+        if os.getpid() == this_process:
+            raise RuntimeError("texts were hashed outside a task")
+        return to_bytes(texts)
+
+    monkeypatch.setattr(batches, "to_bytes", only_elsewhere)
+    found = find_contamination(documents([prose(24, 24)]), frame(BENCHMARK, ITEMS))
+    assert found.collect() == [(0, 24, 20, 20, 1.0)]
+
+
 def test_empty_tables(frame, documents):
     assert find_contamination(documents([]), frame(BENCHMARK, ITEMS)).collect() == []
     assert find_contamination(documents(ODD_TEXTS), frame(BENCHMARK, [])).collect() == []
