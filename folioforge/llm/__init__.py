@@ -1,5 +1,6 @@
-"""Operators that prepare a text corpus for training a language model.
+"""Operators that prepare a text corpus and its embeddings for training a language model.
 
-They read ``doc_id`` and ``text`` from their input and ignore its other columns, whatever these are
-called. Filters return the input's own columns. The portfolio jobs do not depend on this package.
+They read ``doc_id`` and ``text``, or ``vec_id`` and ``embedding``, from their input and ignore its
+other columns, whatever these are called. Filters return the input's own columns. The portfolio
+jobs do not depend on this package.
 """

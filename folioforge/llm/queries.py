@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioforge.llm import (
     context_mixing,
     decontamination,
+    embedding_dedup,
     language_id,
     line_dedup,
     pieces,
     quality,
     simhash,
     unigram,
+    vector_codes,
+    vectors,
+    whitening,
 )
 from folioforge.llm.merges import tokenizer_file
 from folioforge.llm.text import fold
 from folioforge.llm.token_counts import count_tokens
+from folioforge.operators.skew import lookup
+from folioforge.sources.scratch import materialize, release
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -93,3 +101,67 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT (toxic <=> 1)")
     return quality.judge(docs, quality.fit(docs, trusted))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite vector's four leading whitened coordinates, on a grid of 256 steps per unit.
+
+    The fit counts each of the ``n`` distinct grid vectors once. ``deviation`` is ``n`` squared
+    times a vector's squared distance from their mean, exactly; null if that is beyond 64 bits.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rows = embeddings.select("vec_id", vectors.on_grid(256).alias("embedding"))
+    distinct = materialize(rows.select("embedding").distinct())
+    model = whitening.fit(distinct, n_components=4)
+    fitted = vectors.usable(distinct, len(model.mean))
+    entries = "posexplode(CAST(embedding AS array<decimal(28, 0)>)) AS (cell, value)"
+    totals = ", ".join(f"'{total}'" for total in vectors.add_up(fitted.selectExpr(entries)))
+    release(distinct)
+    gaps = f"""zip_with(embedding, try_cast(array({totals}) AS array<bigint>),
+        (x, total) -> try_subtract(try_multiply(x, {model.n_rows}L), total))"""
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    return (
+        whitening.whiten(rows, model)
+        .selectExpr("vec_id", f"{deviation} AS deviation", "whitened")
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+        .select(
+            "vec_id",
+            F.expr("place + 1 AS component"),
+            F.expr(f"{model.n_rows}L AS n"),
+            "deviation",
+            "whitened",
+            F.get(shares, "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.93 or more, and its group."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return embedding_dedup.near_duplicates(embeddings, min_cosine=0.93, within="label")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite vector as a four-byte code on a grid of 1,024 steps per unit, with its error.
+
+    ``label_error`` adds up the errors of a label, taking all null labels as one.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rows = embeddings.select(
+        "vec_id", F.struct("label").alias("label"), vectors.on_grid(1024).alias("embedding")
+    )
+    codebooks = vector_codes.fit(rows, n_parts=4, n_entries=256, rounds=4)
+    coded = materialize(vector_codes.encode(rows, codebooks).drop("embedding"))
+    label_errors = coded.groupBy("label").agg(
+        F.expr("if(count(error) = count(*), try_sum(error), NULL) AS label_error")
+    )
+    spelled = ",".join(map(str, codebooks.entries.ravel()))
+    return lookup(coded, label_errors, ["label"]).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{hashlib.sha256(spelled.encode()).hexdigest()}' AS codebooks_sha256",
+    )
