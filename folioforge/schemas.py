@@ -37,6 +37,9 @@ SNAPSHOT_HISTORY = """portfolio_id bigint, snapshot_date date, row_no bigint, ti
 LATEST_POSITIONS = """portfolio_id bigint, as_of date, ticker string, shares double, name string,
     sector string, row_no bigint"""
 
+POSITION_FILES = """portfolio_id bigint, file_path string, record_no bigint, header string,
+    as_of date, ticker string, shares double, name string, sector string"""
+
 PULL_STATUS = "portfolio_id bigint, pulled_at timestamp, n_rows bigint, status string"
 
 REJECTION_REPORT = """portfolio_id bigint, received_at timestamp, status string, field string,
@@ -60,6 +63,8 @@ PRICES_DAILY = "ticker string, trade_date date, close double, volume bigint, fet
 
 PRICE_CHANGES = "ticker string, trade_date date, change string, old_close double, new_close double"
 
+FILE_VERDICTS = "file_name string, status string, bad_columns array<string>, n_rows bigint"
+
 MONTHLY_CLOSES = "ticker string, period date, trade_date date, close double"
 
 MARKS = "ticker string, trade_date date, close double, fetched_at timestamp"

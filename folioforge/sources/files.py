@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class OutOfReach(OSError):
+    """Spark can read a location, but the Python code in its tasks cannot."""
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -52,6 +61,40 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code in tasks reaches a location.
+
+    That goes through PyArrow, which does not see Hadoop's credentials or its other file systems.
+    """
+    uri = qualified(spark, path)
+    try:
+        store, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        store.get_file_info(location)
+    except (pa.ArrowException, OSError) as error:
+        raise OutOfReach(f"Tasks open {uri} through PyArrow, which fails: {error}") from error
+    return store, location.rstrip("/")
+
+
+def listing(scan: DataFrame) -> DataFrame:
+    """The URI of each ``file`` that Spark has listed for a scan, even of those with no bytes."""
+    uris = pa.array(scan.inputFiles(), pa.string())
+    return scan.sparkSession.createDataFrame(pa.table({"file": uris}))
+
+
+def relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
+    """For a column with the URIs of files below a folder, their plain paths from that folder."""
+    file_system, location = _resolve(spark, folder)
+    prefix = file_system.makeQualified(location).toUri().getPath().rstrip("/")
+    path = f"url_decode(replace(regexp_replace({uri}, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
+    return F.expr(f"substring({path}, {len(prefix) + 2})")
+
+
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """Text that changes with the path, size or time of any file at or below the given paths."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -85,6 +128,45 @@ def write_marker(spark: SparkSession, path: str, line: str) -> None:
             stream.close()
 
 
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Make a file of the bytes of others in its folder, which it may use up.
+
+    HDFS only relinks their blocks. Where the file system cannot, they are streamed through.
+    """
+    file_system, location = _without_checksums(spark, target)
+    parts = [_resolve(spark, source)[1] for source in sources]
+    parts = [part for part in parts if file_system.getFileStatus(part).getLen()]
+    if file_system.hasPathCapability(location, "fs.capability.paths.concat"):
+        file_system.create(location).close()
+        file_system.concat(location, _array(spark, "fs.Path", parts))
+        return
+    with closing(file_system.create(location)) as whole:
+        for part in parts:
+            with closing(file_system.open(part)) as piece:
+                piece.transferTo(whole)
+
+
+def replace_file(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a finished file its name in one step, in place of any file that has it."""
+    file_system, location = _without_checksums(spark, target)
+    source = _resolve(spark, draft)[1]
+    if file_system.isDirectory(location):
+        raise IsADirectoryError(f"{target} is a folder, so no file can take its name.")
+    if file_system.getUri().getScheme() != "file":
+        overwrite = [_hadoop(spark, "fs.Options$Rename").OVERWRITE]
+        options = _array(spark, "fs.Options$Rename", overwrite)
+        _hadoop(spark, "fs.FileUtil").rename(file_system, source, location, options)
+    elif not file_system.rename(source, location):
+        raise OSError(f"{draft} could not be renamed to {target}.")
+
+
+def rename_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename a folder unless the name is taken. Of two at once, one ends up inside the other."""
+    file_system, location = _resolve(spark, target)
+    if not file_system.exists(location):
+        file_system.rename(_resolve(spark, folder)[1], location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent``. It alone goes when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -94,6 +176,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def mark_temporary(spark: SparkSession, folder: str) -> None:
+    """Keep treating a folder of ``make_temporary_folder`` as one, now that it has this name."""
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder of ``make_temporary_folder`` early. Any other path is left alone."""
     file_system, location = _resolve(spark, folder)
@@ -101,6 +189,36 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
         file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A folder of ``make_temporary_folder`` that lasts as long as the block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        remove_temporary_folder(spark, folder)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _without_checksums(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop keeps a local file's checksum in a second file, which no rename can take along."""
+    file_system, location = _resolve(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        file_system = _hadoop(spark, "fs.RawLocalFileSystem")()
+        file_system.initialize(location.toUri(), spark._jsc.hadoopConfiguration())
+    return file_system, location
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
+def _array(spark: SparkSession, kind: str, items: Sequence[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(_hadoop(spark, kind), len(items))
+    for index, item in enumerate(items):
+        array[index] = item
+    return array

@@ -57,15 +57,27 @@ class KeyedTable:
             changes = lookup(changes, keys, self.keys, "left_semi")
         return self._overlay(stored, changes)
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def has_changes(self) -> bool:
+        """Whether a plain Parquet reader would miss anything until the next ``compact``."""
+        return bool(self._sizes())
+
+    def merge(
+        self,
+        rows: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        stored: DataFrame | None = None,
+    ) -> DataFrame:
         """Upsert one row per key; ``reduce`` makes one of a stored and an incoming row.
 
-        Returns the rows that these keys then have.
+        A caller that has already written out ``rows`` and their ``matching`` ones passes those as
+        ``stored``, and the table is not read again. Returns the rows that these keys then have.
         """
         if self._fill_if_new(rows):
             return rows
-        incoming = self.base.stage(rows, "incoming")
-        stored = self.base.stage(self.matching(incoming), "stored")
+        incoming = rows
+        if stored is None:
+            incoming = self.base.stage(rows, "incoming")
+            stored = self.base.stage(self.matching(incoming), "stored")
         merged = reduce(stored.unionByName(incoming))
         self._append(self._in_order(merged).subtract(stored).withColumn("is_gone", F.lit(False)))
         return merged

@@ -62,8 +62,9 @@ def monthly_closes(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def snapshot_history(spark: SparkSession, path: str) -> PartitionedTable:
-    """Every portfolio's dated positions, by day."""
-    return PartitionedTable(spark, path, schemas.SNAPSHOT_HISTORY, "snapshot_date")
+    """Every portfolio's dated positions, by day and sorted by portfolio."""
+    schema = schemas.SNAPSHOT_HISTORY
+    return PartitionedTable(spark, path, schema, "snapshot_date", sorted_by="portfolio_id")
 
 
 def latest_snapshot_dates(spark: SparkSession, history_path: str) -> KeyedTable:

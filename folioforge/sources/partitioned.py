@@ -6,19 +6,24 @@ import logging
 import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from folioforge import schemas
-from folioforge.sources import files
+from folioforge.sources import files, key_ranges
 
 _log = logging.getLogger(__name__)
 
 # The last word of a marker that lists the partitions which a staged update has yet to replace.
 _PENDING = "pending"
-# Up to this many values of the sort column are pushed into a scan; for more, only their range is.
-_LISTED_VALUES = 100
+# A lookup scans each partition on its own, but small or very many partitions share a scan.
+_BYTES_PER_SCAN = 96 << 10
+_MAX_SCANS = 256
+# Appended files are merged once there are this many for each partition and each so many bytes.
+MAX_FILES_PER_PARTITION = 16
+_BYTES_PER_FILE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -66,12 +71,28 @@ class PartitionedTable:
         return rows.select(*schemas.columns(self.schema))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that share their partition and sort value with one of these."""
-        stored, order = self.read(self.partitions_of(rows)), F.col(self.sorted_by)
-        values = [row[0] for row in rows.select(order).distinct().take(_LISTED_VALUES + 1)]
-        if len(values) <= _LISTED_VALUES:
-            return stored.where(order.isin(values))
-        return stored.where(order.between(*rows.select(F.min(order), F.max(order)).first()))
+        """At least the stored rows that share their partition and sort value with one of these.
+
+        Only their partitions are listed, and of each only the pages near its own values are read.
+        """
+        if self.is_new() or not (names := self.partitions_of(rows) & self.stored_partitions()):
+            return self.read([])
+        touched = sorted(names)
+        size = files.size(self.spark, self._folder(f"{{{','.join(touched)}}}"))
+        if not (n_scans := min(len(touched), size // _BYTES_PER_SCAN, _MAX_SCANS)):
+            return self.read(touched)
+        listed = ", ".join(f"'{name}'" for name in touched)
+        place = f"array_position(array({listed}), string({self.derived_as or self.partition})) - 1"
+        keys = rows.selectExpr(f"{place} AS place", self.sorted_by).where("place >= 0")
+        keys = keys.withColumn("scan", F.col("place") % n_scans)
+        scans = [
+            self.read(touched[scan::n_scans]).where(near)
+            for scan, near in key_ranges.filters_by_scan(keys, self.sorted_by).items()
+        ]
+        # Uniting them pairwise analyses each scan a few times, not once for every other.
+        while len(scans) > 1:
+            scans = [reduce(DataFrame.union, scans[i : i + 2]) for i in range(0, len(scans), 2)]
+        return scans[0] if scans else self.read([])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -112,6 +133,7 @@ class PartitionedTable:
             self.stage(change(self.read(partitions)), "update")
             files.write_marker(self.spark, self._staged("state"), " ".join([*partitions, _PENDING]))
             self.recover()
+            self.stage(self.read([]), "update")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """``update`` the partitions that new rows belong in to ``combine(stored, rows)``.
@@ -125,6 +147,17 @@ class PartitionedTable:
             incoming = self.stage(rows, "incoming")
             self.update(self.partitions_of(incoming), lambda stored: combine(stored, incoming))
 
+    def consolidate(self) -> None:
+        """Merge the small files that appends leave, once there are many for the table's size.
+
+        A larger table waits longer, so the cost per append stays the same as it grows.
+        """
+        self.recover()
+        partitions = self.stored_partitions()
+        allowed = MAX_FILES_PER_PARTITION * len(partitions) + self.size() // _BYTES_PER_FILE
+        if files.count_files(self.spark, self._folder("*/part-*")) > allowed:
+            self.update(partitions, lambda stored: stored)
+
     def recover(self) -> None:
         """Finish an update whose rows were staged but may not all have reached the table."""
         state = files.read_marker(self.spark, self._staged("state")).split()
@@ -149,9 +182,10 @@ class PartitionedTable:
             rows = rows.withColumn(self.partition, F.expr(self.derived_as))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows = rows.hint("rebalance", self.partition)
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.partition, self.sorted_by)
-        return rows.write.partitionBy(self.partition)
+        if not self.sorted_by:
+            return rows.write.partitionBy(self.partition)
+        rows = rows.sortWithinPartitions(self.partition, self.sorted_by)
+        return rows.write.partitionBy(self.partition).options(**key_ranges.SMALL_PAGES)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{self.partition}={name}"

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioforge.session import configured
 from folioforge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,15 +52,9 @@ def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
     return stored
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Delete each write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return configured(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -37,6 +37,7 @@ def start_freshness(spark: SparkSession, bars: Feed, output_dir: str) -> Streami
             finite("adj_close").isNull().alias("is_empty"),
             F.expr(f"{batch_id}L AS batch_id"),
         )
+        seen.consolidate()
         logged = seen.read_near(delivered).selectExpr(*_BAR, "batch_id AS seen_in")
         new_bars = delivered.distinct().join(logged, _BAR, "left")
         new_bars = seen.stage(new_bars.where("seen_in IS NULL OR seen_in = batch_id"), "new")

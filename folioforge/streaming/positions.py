@@ -28,6 +28,7 @@ def start_positions(
     log = outputs.by_hash(spark, f"{output_dir}/received_rows", schemas.SHEET_ROWS, _PORTFOLIO)
 
     def apply(batch: DataFrame, _: int) -> None:
+        log.consolidate()
         touched = batch.select(_PORTFOLIO).distinct()
         earlier = lookup(log.read_near(batch), touched, [_PORTFOLIO], "left_semi")
         earlier = log.stage(earlier, "earlier")
