@@ -46,8 +46,9 @@ def described_holdings(holdings: DataFrame) -> DataFrame:
 def portfolio_summary(priced: DataFrame, portfolios: DataFrame) -> DataFrame:
     """One row per accepted valuation with its name, size, value and largest weight."""
     return (
-        portfolio_totals(priced, F.expr("try_divide(max(value), sum(value)) AS max_weight"))
+        portfolio_totals(priced, F.expr("max(value) AS max_value"))
         .where("rule IS NULL")
+        .withColumn("max_weight", F.try_divide("max_value", "total_value"))
         .join(portfolios.select("portfolio_id", "portfolio_name"), "portfolio_id", "left")
         .select(*schemas.columns(schemas.PORTFOLIO_SUMMARY))
     )
@@ -101,11 +102,10 @@ def factor_exposure(priced: DataFrame, ticker_betas: DataFrame) -> DataFrame:
     """Each accepted valuation's weighted betas, and the weight of the positions that have betas."""
     betas = ticker_betas.selectExpr("ticker", "1d AS covered_weight", *BETAS)
     exposures = ["covered_weight", *BETAS]
+    positions = lookup(priced, betas, ["ticker"], "left")
     totals = portfolio_totals(
-        lookup(priced, betas, ["ticker"], "left"),
-        *(
-            F.expr(f"coalesce(try_divide(sum(value * {name}), sum(value)), 0d) AS {name}")
-            for name in exposures
-        ),
+        materialize(positions.select(*VALUATION, "price_date", "price", "value", *exposures)),
+        *(F.expr(f"sum(value * {name}) AS {name}") for name in exposures),
     )
-    return totals.where("rule IS NULL").select(*VALUATION, *exposures)
+    shares = (f"coalesce(try_divide({name}, total_value), 0d) AS {name}" for name in exposures)
+    return totals.where("rule IS NULL").selectExpr(*VALUATION, *shares)

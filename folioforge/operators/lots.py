@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+from collections import deque
+from collections.abc import Iterator
 from datetime import date
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +16,12 @@ from folioforge.operators import prices, snapshots
 from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize
 
+_POSITION = ["portfolio_id", "ticker"]
+_UNITS_PER_SHARE = 1_000_000
+# Below this many shares, a double still tells every millionth apart.
+_ORDINARY_SHARES = 1e9
+_MATCH = pa.struct({"bought_on": pa.date32(), "sold_on": pa.date32(), "shares": pa.float64()})
+
 
 def lot_gains(archive: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """A row per lot and sale that draws on it, and an unrealised one for what is left at ``as_of``.
@@ -39,6 +50,21 @@ def lot_gains(archive: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
 
 
 def _matched_lots(archive: DataFrame, as_of: date) -> DataFrame:
+    """Lots are matched in whole millionths of a share, so no quantity can spoil a later one."""
+    steps = (
+        snapshots.share_steps(archive)
+        .withColumns({x: F.greatest(x, F.lit(0)) for x in ("old_shares", "new_shares")})
+        .where("old_shares <> new_shares")
+        .selectExpr("*", "max(new_shares) OVER (PARTITION BY portfolio_id, ticker) AS peak")
+    )
+    steps, is_ordinary = materialize(steps), F.col("peak") < _ORDINARY_SHARES
+    matches = _by_totals(steps.where(is_ordinary)).union(_by_queue(steps.where(~is_ordinary)))
+    return matches.where("shares > 0").selectExpr(
+        "*", f"coalesce(sold_on, DATE '{as_of}') AS end_date", "sold_on IS NOT NULL AS realised"
+    )
+
+
+def _by_totals(steps: DataFrame) -> DataFrame:
     """Line up purchases and sales by their running totals, so that no queue has to be simulated.
 
     The shares between two neighbouring totals belong to the first purchase and the first sale whose
@@ -46,25 +72,49 @@ def _matched_lots(archive: DataFrame, as_of: date) -> DataFrame:
     """
     position = "PARTITION BY portfolio_id, ticker"
     so_far = f"OVER ({position} ORDER BY snapshot_date)"
+    new, old = (f"bigint(rint({x} * {_UNITS_PER_SHARE}))" for x in ("new_shares", "old_shares"))
     bought, sold = (f"sum(greatest({shares}, 0)) {so_far}" for shares in ("traded", "-traded"))
     from_here_on = f"OVER ({position} ORDER BY reached DESC)"
     return (
-        snapshots.share_steps(archive)
-        .selectExpr("*", "greatest(new_shares, 0) - greatest(old_shares, 0) AS traded")
+        steps.selectExpr("*", f"{new} - {old} AS traded")
         .where("traded <> 0")
-        .selectExpr("*", f"round(if(traded > 0, {bought}, {sold}), 6) AS reached")
+        .selectExpr("*", f"if(traded > 0, {bought}, {sold}) AS reached")
         .selectExpr(
-            "portfolio_id",
-            "ticker",
+            *_POSITION,
             f"min(if(traded > 0, snapshot_date, NULL)) {from_here_on} AS bought_on",
             f"min(if(traded < 0, snapshot_date, NULL)) {from_here_on} AS sold_on",
-            f"reached - lead(reached, 1, 0) {from_here_on} AS shares",
+            f"reached - lead(reached, 1, 0) {from_here_on} AS units",
         )
         .where("bought_on IS NOT NULL")
-        .groupBy("portfolio_id", "ticker", "bought_on", "sold_on")
-        .agg(F.expr("round(sum(shares), 6) AS shares"))
-        .where("shares > 0")
-        .selectExpr(
-            "*", f"coalesce(sold_on, DATE '{as_of}') AS end_date", "sold_on IS NOT NULL AS realised"
-        )
+        .groupBy(*_POSITION, "bought_on", "sold_on")
+        .agg(F.expr(f"sum(units) / {_UNITS_PER_SHARE} AS shares"))
     )
+
+
+def _by_queue(steps: DataFrame) -> DataFrame:
+    """The same matches for the rare positions whose millionths need integers of any length."""
+
+    @F.arrow_udf("array<struct<bought_on date, sold_on date, shares double>>")
+    def matched(histories: pa.Array) -> pa.Array:
+        return pa.array([list(_matches(x)) for x in histories.to_pylist()], pa.list_(_MATCH))
+
+    held = f"least(new_shares, {sys.float_info.max}d) AS held"
+    history = F.expr(f"sort_array(collect_list(struct(snapshot_date AS day, {held}))) AS history")
+    return steps.groupBy(*_POSITION).agg(history).select(*_POSITION, F.inline(matched("history")))
+
+
+def _matches(history: list[dict]) -> Iterator[tuple[date, date | None, float]]:
+    lots, held = deque(), 0
+    for step in history:
+        wanted = round(Fraction(step["held"]) * _UNITS_PER_SHARE)
+        if wanted > held:
+            lots.append((step["day"], wanted - held))
+            held = wanted
+        while held > wanted:
+            bought_on, units = lots.popleft()
+            sold = min(units, held - wanted)
+            held -= sold
+            yield bought_on, step["day"], sold / _UNITS_PER_SHARE
+            if sold < units:
+                lots.appendleft((bought_on, units - sold))
+    yield from ((bought_on, None, units / _UNITS_PER_SHARE) for bought_on, units in lots)

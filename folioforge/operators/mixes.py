@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioforge.functions.numbers import finite, total
+from folioforge.functions.exact_sum import ExactSum
+from folioforge.functions.numbers import finite
 from folioforge.operators.returns import UNPACK_HISTORY
 from folioforge.operators.skew import gather_in_lanes, lookup, spread
 
@@ -20,29 +21,31 @@ WEIGHT_SUM_TOLERANCE = 1e-6
 
 def net_weights(weights: DataFrame) -> DataFrame:
     """One ``weight`` per portfolio and ticker. Missing weights count as 0 but still hold it."""
-    # With keys known to be non-null, all readers get the same plan and share its shuffle.
+    exact = ExactSum.for_column(weights, "weight")
+    net = _subtotals(weights, exact)
+    return net.select("portfolio_id", "ticker", exact.value("subtotal").alias("weight"))
+
+
+def weight_sums(weights: DataFrame) -> DataFrame:
+    """Per portfolio: its row counts, its exact ``weight_sum``, and whether that ``passed`` as 1."""
+    exact = ExactSum.for_column(weights, "weight")
     return (
-        weights.where("portfolio_id IS NOT NULL")
-        .withColumn("weight", finite("weight"))
-        .groupBy("portfolio_id", F.expr("coalesce(ticker, '') AS ticker"))
+        _subtotals(weights, exact)
+        .groupBy("portfolio_id")
         .agg(
-            total("weight").alias("weight"),
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(weight) AS n_finite"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("count(*) AS n_tickers"),
+            F.expr("sum(n_rows - n_finite) AS n_missing"),
+            exact.grand_total("subtotal").alias("weight_sum"),
         )
+        .selectExpr("*", f"abs(weight_sum - 1) < {WEIGHT_SUM_TOLERANCE} AS passed")
     )
 
 
-def weight_sums(weights: DataFrame) -> DataFrame:
-    """Per portfolio: its row counts, its ``weight_sum``, and whether that ``passed`` as 1."""
-    return _sums(net_weights(weights))
-
-
 def valid_mixes(weights: DataFrame) -> DataFrame:
     """The net weights of the portfolios that sum to 1, each with its portfolio's ``n_tickers``."""
-    net = net_weights(weights)
-    passed = _sums(net).where("passed").select("portfolio_id", "n_tickers")
-    return lookup(net.drop("n_rows", "n_finite"), passed, ["portfolio_id"])
+    passed = weight_sums(weights).where("passed").select("portfolio_id", "n_tickers")
+    return lookup(net_weights(weights), passed, ["portfolio_id"])
 
 
 def weighted_returns(mixes: DataFrame, histories: DataFrame) -> DataFrame:
@@ -136,11 +139,15 @@ def history_coverage(mixes: DataFrame, histories: DataFrame) -> DataFrame:
     )
 
 
-def _sums(net: DataFrame) -> DataFrame:
-    return net.groupBy("portfolio_id").agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("count(*) AS n_tickers"),
-        F.expr("sum(n_rows - n_finite) AS n_missing"),
-        F.expr("sum(weight) AS weight_sum"),
-        F.expr(f"abs(sum(weight) - 1) < {WEIGHT_SUM_TOLERANCE} AS passed"),
+def _subtotals(weights: DataFrame, exact: ExactSum) -> DataFrame:
+    # With keys known to be non-null, all readers get the same plan and share its shuffle.
+    return (
+        weights.where("portfolio_id IS NOT NULL")
+        .withColumn("weight", finite("weight"))
+        .groupBy("portfolio_id", F.expr("coalesce(ticker, '') AS ticker"))
+        .agg(
+            exact.subtotal("weight").alias("subtotal"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(weight) AS n_finite"),
+        )
     )

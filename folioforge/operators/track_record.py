@@ -85,8 +85,9 @@ def turnover(archive: DataFrame, bars: DataFrame) -> DataFrame:
             total("if(shares < 0, -shares * price, NULL)").alias("sold"),
         )
     )
+    priced = valuation.quote_archive(archive.select(*SNAPSHOT, "ticker", "shares"), closes)
     mean_values = (
-        valuation.portfolio_totals(valuation.quote_archive(archive, closes))
+        valuation.portfolio_totals(materialize(priced.drop("ticker", "shares")))
         .where("rule IS NULL")
         .groupBy("portfolio_id", F.expr("bigint(year(as_of)) AS year"))
         .agg(F.expr("avg(total_value) AS mean_value"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.functions.dates import utc_date
-from folioforge.functions.numbers import total
+from folioforge.functions.exact_sum import exact_total
 from folioforge.operators import calendar, prices, snapshots
 from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize
@@ -86,22 +86,24 @@ def quote_archive(archive: DataFrame, closes: DataFrame) -> DataFrame:
 def portfolio_totals(priced: DataFrame, *extra: Column) -> DataFrame:
     """Per valuation: its shared ``price_date``, size and value, and the ``rule`` it fails, if any.
 
-    ``extra`` are further aggregates to compute in the same pass.
+    The value is summed exactly, so no verdict depends on the order of the rows. That reads
+    ``priced`` twice, so it should be stored. ``extra`` are further aggregates for the same pass.
     """
     # Only positions that were read from text can have shares that are no number.
     unreadable = "bool_or(bad_shares)" if "bad_shares" in priced.columns else "false"
-    return priced.groupBy(*VALUATION).agg(
+    totals = priced.groupBy(*VALUATION).agg(
         F.expr("max(price_date) AS price_date"),
         F.expr("count(*) AS n_positions"),
-        total("value").alias("total_value"),
+        exact_total(priced, "value").alias("total_value"),
         F.expr(f"""CASE
             WHEN {unreadable} THEN 'bad_shares'
             WHEN count(price) = 0 THEN 'no_prices'
             WHEN count(price) < count(*) OR min(price_date) < max(price_date) THEN 'missing_price'
-            WHEN nanvl(coalesce(sum(value), 0d), 0d) <= 0 THEN 'non_positive_total'
             END AS rule"""),
         *extra,
     )
+    not_positive = "if(nanvl(total_value, 0d) <= 0, 'non_positive_total', NULL)"
+    return totals.withColumn("rule", F.expr(f"coalesce(rule, {not_positive})"))
 
 
 def holdings(priced: DataFrame) -> DataFrame:
@@ -158,8 +160,9 @@ def restatements(archive: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy("ticker", "as_of", "price_date", "price")
         .agg(F.expr("max_by(close, if(known_on <= as_of, known_on, NULL)) AS known_price"))
     )
+    held = positions.select(*VALUATION, "ticker", "shares")
     totals = portfolio_totals(
-        _with_quotes(positions, quotes, ["ticker", "as_of"]),
+        materialize(_with_quotes(held, quotes, ["ticker", "as_of"]).drop("ticker")),
         F.expr("count_if(known_price IS NULL) AS n_late"),
         F.expr("count_if(known_price <> price) AS n_revised"),
         F.expr("sum(shares * known_price) AS known_value"),

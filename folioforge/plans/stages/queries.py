@@ -11,7 +11,7 @@ from folioforge.operators import mixes, prices, sheets, valuation
 from folioforge.operators.skew import lookup
 from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources import inputs
-from folioforge.sources.scratch import scratch_folder
+from folioforge.sources.scratch import materialize, scratch_folder
 
 
 def scan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def position_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 def portfolio_value(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's sum of those values, with its price date and the rule that rejects it."""
-    return valuation.portfolio_totals(Tables(spark, data_dir, as_of).priced_positions)
+    return valuation.portfolio_totals(materialize(Tables(spark, data_dir, as_of).priced_positions))
 
 
 def scan_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
