@@ -9,7 +9,15 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioforge.jobs import clean_tables, end_to_end, holdings, models, positions
+from folioforge.jobs import (
+    clean_tables,
+    dashboard,
+    end_to_end,
+    holdings,
+    models,
+    position_files,
+    positions,
+)
 from folioforge.operators.exposure import top_holdings
 from folioforge.operators.factors import FILE_COLUMNS
 from folioforge.operators.prices import HISTORY_YEARS
@@ -17,8 +25,9 @@ from folioforge.operators.sheets import FIELDS, REQUIRED_FIELDS, ColumnMapping
 from folioforge.operators.validation import ValidationError
 from folioforge.plans import catalog
 from folioforge.session import build_session
-from folioforge.sources.inputs import missing_columns
-from folioforge.sources.keyed import KeyedTable
+from folioforge.sources.files import OutOfReach
+from folioforge.sources.inputs import BAR_COLUMNS, require_columns
+from folioforge.sources.lease import LeaseError
 from folioforge.sources.outputs import write_parquet
 from folioforge.sources.scratch import CHECKPOINT_SETTING
 from folioforge.streaming import feed_monitor
@@ -39,7 +48,7 @@ _REQUIRED_COLUMNS = {
     "positions": ("portfolio_id", "snapshot_date", "row_no", "ticker", "shares"),
     "snapshots": ("portfolio_id", "snapshot_date", "row_no", "ticker", "shares"),
     "weights": ("portfolio_id", "ticker", "weight"),
-    "bars": ("ticker", "trade_date", "adj_close", "fetched_at"),
+    "bars": BAR_COLUMNS,
     "factors": ("line_no", "line_text"),
     "universe": ("portfolio_id", "ticker", "ticker_role"),
     "macro": ("series_code", "obs_date", "released_on", "obs_value"),
@@ -80,6 +89,7 @@ _OPTIONS = {
     "snapshots": _location("Parquet table of snapshots"),
     "weights": _location("holdings CSV, or Parquet table of weights"),
     "bars": _location("Parquet table of price bars"),
+    "deliveries": _location("folder of delivered Parquet files of price bars"),
     "factors": _location("factor text file, or Parquet table of its lines"),
     "universe": _location("CSV or Parquet list of tracked tickers"),
     "macro": _location("Parquet table of economic releases"),
@@ -107,6 +117,7 @@ _OPTIONS = {
     "portfolio": {"type": int, "metavar": "ID", "help": "the one portfolio to export"},
     "run-id": {"help": "repeat it to resume a run; by default, one that stopped is resumed"},
     "strict": {"action": "store_true", "help": "fail on any invalid portfolio, before writing"},
+    "compact": {"action": "store_true", "help": "leave plain Parquet that any tool reads rightly"},
     "interval": {"help": "keep polling at this interval, such as '1 minute', instead of stopping"},
 }
 
@@ -139,6 +150,15 @@ def sync_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command("sheets", "mappings", "output", "portfolio", "strict")
+def publish_positions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Sync sheet pulls into each portfolio's dated and latest CSV files under <output>/<id>."""
+    position_files.publish_positions(
+        spark, args.sheets, args.mappings, args.output, args.portfolio, strict=args.strict
+    )
+    return position_files.read_positions(spark, args.output, args.portfolio)
+
+
 @_command("snapshots", "output")
 def import_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add an archive of earlier positions to the snapshot history."""
@@ -173,6 +193,14 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command("positions", "bars", "portfolios", "output", "as-of", "strict")
+def publish_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the two dashboard CSVs as single files, and reconcile one against the other."""
+    sources = (args.positions, args.bars, args.portfolios)
+    dashboard.publish_dashboard(spark, *sources, args.output, args.as_of, strict=args.strict)
+    return dashboard.reconcile(spark, args.output)
+
+
 @_command("positions", "bars", "output", "as-of", "portfolio")
 def export_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write each portfolio's holdings as the one file <output>/<id>/holdings_latest.csv."""
@@ -204,6 +232,13 @@ def refresh_fits(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command(*_MODEL_OPTIONS, "fetched-since")
+def advance_fits(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the stored fits' window forward to the run date, reading only the new bars."""
+    source = _model_inputs(args)
+    return models.advance_fits(spark, source, args.output, fetched_since=args.fetched_since)
+
+
 @_command("sheets", "mappings", "bars", "factors", "output", "as-of", "run-id")
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sync, value and fit in one resumable run."""
@@ -221,12 +256,17 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@_command("bars", "output", "fetched-since", "run-id")
+@_command("deliveries", "output", "strict")
+def ingest_prices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the daily prices from delivered files, quarantining those that drifted or broke."""
+    return clean_tables.ingest_price_files(spark, args.deliveries, args.output, strict=args.strict)
+
+
+@_command("bars", "output", "fetched-since", "run-id", "compact")
 def merge_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert downloads into the daily prices and list what changed."""
-    return clean_tables.merge_prices(
-        spark, args.bars, args.output, fetched_since=args.fetched_since, run_id=args.run_id
-    )
+    options = {"fetched_since": args.fetched_since, "run_id": args.run_id, "compact": args.compact}
+    return clean_tables.merge_prices(spark, args.bars, args.output, **options)
 
 
 @_command("sheets", "portfolios", "output", "interval")
@@ -278,8 +318,7 @@ def stream_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("table")
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a table's appended changes into its partitions, where other tools see them."""
-    if table := KeyedTable.with_changes_at(spark, args.table):
-        table.compact()
+    clean_tables.compact_table(spark, args.table)
     return spark.read.parquet(args.table)
 
 
@@ -304,8 +343,8 @@ def _check_inputs(spark: SparkSession, args: Namespace) -> None:
     """Refuse a wrong table before a job replaces good output with what it makes of nulls."""
     for option, required in _REQUIRED_COLUMNS.items():
         path = getattr(args, option, None)
-        if isinstance(path, str) and (missing := missing_columns(spark, path, required)):
-            raise ValidationError(f"--{option} {path} lacks the columns {missing}.")
+        if isinstance(path, str):
+            require_columns(spark, path, required)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -331,5 +370,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         _check_inputs(spark, args)
         args.run(spark, args).show(_PREVIEW_ROWS)
-    except (ValidationError, FileNotFoundError) as error:
+    except (ValidationError, FileNotFoundError, LeaseError, OutOfReach) as error:
         parser.exit(1, f"{error}\n")

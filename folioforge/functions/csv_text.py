@@ -31,8 +31,17 @@ def split_records(body: Column | str) -> Column:
 
 def split_cells(record: Column | str) -> Column:
     """The cells of one record, with their quoting removed."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(fields, _unquote)
+    return F.transform(_fields(record), _unquote)
+
+
+def split_nullable_cells(record: Column) -> Column:
+    """``split_cells``, but an empty cell is null unless it was quoted."""
+    fields = F.when(record.contains('"'), _fields(record)).otherwise(F.split(record, ","))
+    return F.transform(fields, lambda x: F.when(x.startswith('"'), _unquote(x)).when(x != "", x))
+
+
+def _fields(record: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
 def _unquote(field: Column) -> Column:

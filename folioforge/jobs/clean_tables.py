@@ -1,22 +1,33 @@
-"""Publishing the clean Parquet tables, and merging new downloads into the daily prices."""
+"""Publishing the clean Parquet tables, and loading, merging and compacting the daily prices."""
 
 from __future__ import annotations
 
+import logging
+import posixpath
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioforge import schemas
 from folioforge.jobs.holdings import read_priced_positions
 from folioforge.jobs.stages import default_run_id, run_stages, side_by_side
 from folioforge.operators import macro, prices, universe, valuation
-from folioforge.sources import inputs, outputs
+from folioforge.operators.validation import ValidationError, enforce
+from folioforge.session import configured
+from folioforge.sources import footers, inputs, outputs
 from folioforge.sources.csv_files import write_csv
-from folioforge.sources.scratch import materialize
+from folioforge.sources.keyed import KeyedTable
+from folioforge.sources.lease import exclusive
+from folioforge.sources.scratch import materialize, release
+
+_log = logging.getLogger(__name__)
 
 PRICES_DAILY = "prices_daily"
 PRICE_CHANGES = "price_changes"
+PRICE_FILES = "price_files"
+QUARANTINED_FILES = "quarantined_files.csv"
 HOLDINGS = "holdings"
 UNIVERSE = "universe"
 UNIVERSE_QUARANTINE = "universe_quarantine.csv"
@@ -30,47 +41,108 @@ def write_prices(
 
     ``fetched_before`` ignores the downloads from the start of that UTC day on.
     """
-    bars = inputs.read_parquet(spark, bars_path, schemas.PRICE_BARS)
+    bars = inputs.read_bars(spark, bars_path)
     table = outputs.prices_daily(spark, f"{output_dir}/{PRICES_DAILY}")
-    table.base.overwrite(prices.daily_closes(prices.fetched_between(bars, None, fetched_before)))
+    closes = prices.daily_closes(prices.fetched_between(bars, None, fetched_before))
+    with exclusive(spark, output_dir):
+        table.base.overwrite(closes)
     return table.read()
 
 
+def ingest_price_files(
+    spark: SparkSession, deliveries_dir: str, output_dir: str, *, strict: bool = False
+) -> DataFrame:
+    """Replace the daily prices from those delivered files that pass ``footers.audit``.
+
+    Every file is judged before any price is stored. A rejected one stays where it is and is listed
+    in the quarantine report; with ``strict`` it stops the run. Stored prices are never replaced
+    by none. Returns each file's verdict and ``n_kept``, the stored rows that came from it. A bar
+    that several files repeat counts for the last of them by name.
+    """
+    schema = schemas.PRICE_BARS
+    verdicts = materialize(footers.audit(spark, deliveries_dir, schema, read_pages=True))
+    rejected = verdicts.where("status <> 'ok'")
+    table = outputs.prices_daily(spark, f"{output_dir}/{PRICES_DAILY}")
+    if strict:
+        enforce("price files", verdicts, rejected)
+    if not table.base.is_new() and verdicts.where("status = 'ok'").isEmpty():
+        raise ValidationError(f"No file in {deliveries_dir} is usable, so the stored prices stay.")
+
+    priced = footers.read_accepted(spark, deliveries_dir, schema, verdicts).where(prices.IS_PRICED)
+    last = F.expr("max(struct(fetched_at, file_name, adj_close AS close, volume)) AS last")
+    closes = priced.groupBy("ticker", "trade_date").agg(last).select("*", "last.*").drop("last")
+    # An extra column may differ from a declared one only in its case.
+    with configured(spark, "spark.sql.caseSensitive", "true"):
+        closes = materialize(closes)
+    kept = closes.groupBy("file_name").agg(F.count("*").alias("n_kept"))
+    report = verdicts.join(kept, "file_name", "left").fillna({"n_kept": 0})
+    quarantine = rejected.withColumn("bad_columns", F.to_json("bad_columns"))
+    with exclusive(spark, output_dir):
+        report, *_ = side_by_side(
+            spark,
+            lambda: outputs.write_parquet(report, f"{output_dir}/{PRICE_FILES}"),
+            lambda: write_csv(quarantine, f"{output_dir}/{QUARANTINED_FILES}"),
+            lambda: table.base.overwrite(closes),
+        )
+    release(verdicts, closes)
+    return report
+
+
 def merge_prices(
     spark: SparkSession,
     bars_path: str,
     output_dir: str,
     *,
     fetched_since: date | None = None,
+    fetched_before: date | None = None,
     run_id: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Upsert bars into the daily prices, and return the closes that this inserts or changes.
 
     Bars may be split, reordered or replayed across runs, and only the rows that change are written.
     The changes are listed before the merge, so a run that stopped resumes on the same bars and
     still returns them all. Repeating the ``run_id`` of a finished run returns its changes again.
+    Tools that read plain Parquet see the new rows after ``compact``, here or by ``compact_table``.
     """
-    bars = inputs.read_parquet(spark, bars_path, schemas.PRICE_BARS)
-    incoming = materialize(prices.daily_closes(prices.fetched_between(bars, fetched_since, None)))
+    bars = prices.fetched_between(inputs.read_bars(spark, bars_path), fetched_since, fetched_before)
+    incoming = materialize(prices.daily_closes(bars))
     table = outputs.prices_daily(spark, f"{output_dir}/{PRICES_DAILY}")
     changes_path = f"{output_dir}/{PRICE_CHANGES}"
 
-    def list_changes() -> None:
-        stored = table.matching(incoming)
-        outputs.write_parquet(prices.close_changes(stored, incoming), changes_path)
-
-    table.base.recover()
-    run_stages(
-        spark,
+    @cache
+    def stored() -> DataFrame:
+        return materialize(table.matching(incoming))
+
+    stages = {
+        "changes": lambda: outputs.write_parquet(
+            prices.close_changes(stored(), incoming), changes_path
+        ),
+        "merge": lambda: table.merge(incoming, prices.last_downloads, stored()),
+    }
+    run = run_id or default_run_id(spark, [bars_path], fetched_since, fetched_before)
+    with exclusive(spark, output_dir):
+        table.base.recover()
         # Progress is kept inside the table, so that replacing the table also forgets its merges.
-        f"{table.base.path}/_progress",
-        run_id or default_run_id(spark, [bars_path], fetched_since),
-        {"changes": list_changes, "merge": lambda: table.merge(incoming, prices.last_downloads)},
-        repeat_finished=run_id is None,
-    )
+        progress = f"{table.base.path}/_progress"
+        run_stages(spark, progress, run, stages, repeat_finished=run_id is None)
+        if compact:
+            table.compact()
+    if table.has_changes():
+        _log.warning("Other tools see the changes to %s once it is compacted.", table.base.path)
     return inputs.read_parquet(spark, changes_path, schemas.PRICE_CHANGES)
 
 
+def compact_table(spark: SparkSession, path: str) -> None:
+    """Write a stored table's appended changes into its partitions, in place of their old files.
+
+    It needs nothing but the table. A compaction that stopped is finished by the next.
+    """
+    with exclusive(spark, posixpath.dirname(path.rstrip("/")) or "."):
+        if table := KeyedTable.with_changes_at(spark, path):
+            table.compact()
+
+
 def write_holdings(
     spark: SparkSession, positions_path: str, bars_path: str, output_dir: str, as_of: date
 ) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioforge import schemas
 from folioforge.jobs.stages import side_by_side
 from folioforge.operators import exposure, snapshots, valuation
 from folioforge.operators.validation import enforce
-from folioforge.sources import files, inputs, outputs
-from folioforge.sources.csv_files import read_csv, read_named_files, write_csv, write_named_files
+from folioforge.sources import inputs, outputs
+from folioforge.sources.csv_files import is_csv, read_csv, replace_portfolio, write_csv
+from folioforge.sources.lease import exclusive
+from folioforge.sources.named_files import csv_line, read_named_files, write_files
 from folioforge.sources.partitioned import PartitionedTable
 from folioforge.sources.scratch import materialize
 
@@ -27,11 +30,11 @@ def read_priced_positions(
     spark: SparkSession, positions_path: str, bars_path: str, as_of: date
 ) -> DataFrame:
     """Current positions with their quotes, from a positions CSV or a Parquet table of snapshots."""
-    if files.has_format(spark, positions_path, "csv"):
+    if is_csv(spark, positions_path):
         positions = inputs.read_positions_csv(spark, positions_path)
     else:
         positions = snapshots.latest_snapshots(inputs.read_snapshots(spark, positions_path), as_of)
-    bars = inputs.read_parquet(spark, bars_path, schemas.PRICE_BARS)
+    bars = inputs.read_bars(spark, bars_path)
     return valuation.price_positions(positions, bars, as_of)
 
 
@@ -76,7 +79,7 @@ def backfill_holdings(
     """
     archive = inputs.read_snapshots(spark, snapshots_path).drop("name", "sector")
     archive = archive.where(f"snapshot_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
-    bars = inputs.read_parquet(spark, bars_path, schemas.PRICE_BARS)
+    bars = inputs.read_bars(spark, bars_path)
     priced = materialize(valuation.price_archive(archive, bars))
     holdings = valuation.holdings(priced).select(*schemas.columns(schemas.HOLDINGS))
     history = outputs.holdings_history(spark, f"{output_dir}/{HOLDINGS_HISTORY}")
@@ -104,26 +107,33 @@ def export_holdings_files(
 ) -> DataFrame:
     """Replace ``<portfolio_id>/holdings_latest.csv`` for all portfolios or one; read them back.
 
-    A rejected portfolio is reported and keeps any file that it has from an earlier export.
+    A rejected portfolio is reported and keeps any file that it has from an earlier export. An
+    export of one portfolio leaves the files and the rejections of all others as they are.
     """
     priced = read_priced_positions(spark, positions_path, bars_path, as_of).drop("name", "sector")
     folder = export_dir
     if portfolio_id is not None:
         priced, folder = priced.where(f"portfolio_id = {portfolio_id}"), f"{folder}/{portfolio_id}"
     priced = materialize(priced)
-    holdings = valuation.holdings(priced).selectExpr(
-        "*", f"concat(portfolio_id, '/{HOLDINGS_LATEST}') AS file_path"
-    )
-    side_by_side(
-        spark,
-        lambda: write_csv(valuation.violations(priced), f"{export_dir}/{REJECTED_PORTFOLIOS}"),
-        lambda: write_named_files(holdings, export_dir, schemas.columns(schemas.HOLDINGS_FILE)),
+    columns = schemas.columns(schemas.HOLDINGS_FILE)
+    lines = valuation.holdings(priced).select(
+        F.expr(f"concat(portfolio_id, '/{HOLDINGS_LATEST}') AS file_path"),
+        F.lit(",".join(columns)).alias("header"),
+        csv_line(columns).alias("line"),
+        "row_no",
     )
+    rejected, report = valuation.violations(priced), f"{export_dir}/{REJECTED_PORTFOLIOS}"
+    with exclusive(spark, export_dir) as lease:
+        side_by_side(
+            spark,
+            lambda: replace_portfolio(rejected, report, portfolio_id),
+            lambda: write_files(lines, export_dir, lease),
+        )
     return read_named_files(spark, folder, HOLDINGS_LATEST, schemas.HOLDINGS_FILE).selectExpr(
         "bigint(substring_index(file_path, '/', 1)) AS portfolio_id",
         "record_no",
         "file_path",
-        *schemas.columns(schemas.HOLDINGS_FILE),
+        *columns,
     )
 
 
@@ -147,6 +157,7 @@ def export_summary(
 ) -> DataFrame:
     """Replace the dashboard CSV with one line per portfolio, and read it back."""
     priced = read_priced_positions(spark, positions_path, bars_path, as_of)
+    priced = materialize(priced.drop("name", "sector"))
     portfolios = inputs.read_parquet(spark, portfolios_path, schemas.PORTFOLIOS)
     path = f"{output_dir}/{PORTFOLIO_SUMMARY}"
     write_csv(exposure.portfolio_summary(priced, portfolios), path)

@@ -16,7 +16,8 @@ from folioforge.operators.sheets import ColumnMapping
 from folioforge.operators.skew import lookup
 from folioforge.operators.validation import enforce
 from folioforge.sources import files, inputs, outputs
-from folioforge.sources.csv_files import read_csv, write_csv
+from folioforge.sources.csv_files import read_csv, replace_portfolio, write_csv
+from folioforge.sources.lease import Lease, exclusive
 from folioforge.sources.scratch import materialize
 
 _IN_STEP = "in step with the history"
@@ -55,9 +56,10 @@ def sync_positions(
     ``mappings`` is the path of a table of each portfolio's headers, or one mapping for all.
     A portfolio without a new accepted pull keeps the positions that it had. With ``strict``, any
     rejected pull is an error that names the header, ticker or row at fault, and nothing is written.
+    Of two syncs into one history, the second waits for the first.
     """
     sheet_rows = inputs.read_parquet(spark, sheets_path, schemas.SHEET_ROWS)
-    rows = materialize(sheets.clean_rows(sheet_rows, _mapping_table(mappings, sheet_rows)))
+    rows = materialize(sheets.clean_rows(sheet_rows, mapping_table(mappings, sheet_rows)))
     return _store(rows, sheets.pull_status(rows), output, strict)
 
 
@@ -77,19 +79,23 @@ def sync_positions_from_csv(
     """
     if files.has_format(spark, exports_path, "parquet"):
         exports = inputs.read_parquet(spark, exports_path, schemas.SHEET_EXPORTS)
+        sheet_rows, unreadable = sheets.split_exports(exports)
+        settings = mapping_table(mappings, exports)
     elif exported_on is None:
         raise ValueError("CSV files carry no date, so exported_on is required.")
     else:
-        exports = inputs.read_sheet_files(spark, exports_path, exported_on)
-    sheet_rows, unreadable = sheets.split_exports(exports)
-    rows = materialize(sheets.clean_rows(sheet_rows, _mapping_table(mappings, exports)))
+        sheet_rows, unreadable = inputs.read_sheet_files(spark, exports_path, exported_on)
+        sheet_rows = materialize(sheet_rows)
+        settings = mapping_table(mappings, sheet_rows)
+    rows = materialize(sheets.clean_rows(sheet_rows, settings))
     return _store(rows, sheets.pull_status(rows).unionByName(unreadable), output, strict)
 
 
 def import_archive(spark: SparkSession, archive_path: str, snapshots_dir: str) -> None:
     """Add an archive of earlier positions files to the history. Synced days are left alone."""
     archive = snapshots.as_history(inputs.read_snapshots(spark, archive_path))
-    _merge(archive, archive, snapshots_dir)
+    with exclusive(spark, snapshots_dir) as lease:
+        _merge(archive, archive, snapshots_dir, lease)
 
 
 def upsert_snapshots(
@@ -97,8 +103,10 @@ def upsert_snapshots(
 ) -> DataFrame:
     """Replace the portfolio days that accepted pulls cover, and return the whole history."""
     sheet_rows = inputs.read_parquet(spark, sheets_path, schemas.SHEET_ROWS)
-    rows = materialize(sheets.clean_rows(sheet_rows, _mapping_table(mappings, sheet_rows)))
-    _merge_accepted(rows, materialize(sheets.pull_status(rows)), snapshots_dir)
+    rows = materialize(sheets.clean_rows(sheet_rows, mapping_table(mappings, sheet_rows)))
+    status = materialize(sheets.pull_status(rows))
+    with exclusive(spark, snapshots_dir) as lease:
+        _merge_accepted(rows, status, snapshots_dir, lease)
     return read_history(spark, snapshots_dir)
 
 
@@ -114,12 +122,22 @@ def read_report(spark: SparkSession, output: PositionFolders) -> DataFrame:
     return report.withColumn("available", F.from_json("available", "array<string>"))
 
 
-def _mapping_table(mappings: str | ColumnMapping, pulls: DataFrame) -> DataFrame:
+def mapping_table(mappings: str | ColumnMapping, pulls: DataFrame) -> DataFrame:
+    """The table of settings at a path, or one mapping as such a table for the given pulls."""
     if isinstance(mappings, ColumnMapping):
         return mappings.for_portfolios(pulls)
     return inputs.read_parquet(pulls.sparkSession, mappings, schemas.PORTFOLIOS)
 
 
+def write_rejects(
+    rows: DataFrame, status: DataFrame, output: PositionFolders, portfolio_id: int | None = None
+) -> None:
+    """Replace the list of rejected pulls and the report on them, or one portfolio's part."""
+    replace_portfolio(status.where("status <> 'ok'"), output.rejected, portfolio_id)
+    report = sheets.rejection_report(rows, status).withColumn("available", F.to_json("available"))
+    replace_portfolio(report, output.report, portfolio_id)
+
+
 def _store(rows: DataFrame, status: DataFrame, output: PositionFolders, strict: bool) -> DataFrame:
     spark, status = rows.sparkSession, materialize(status)
     if strict:
@@ -127,27 +145,30 @@ def _store(rows: DataFrame, status: DataFrame, output: PositionFolders, strict:
 
     def write_positions() -> None:
         # The history goes first: the latest copy can always be rebuilt from it.
-        dates = _merge_accepted(rows, status, output.snapshots)
         history = outputs.snapshot_history(spark, output.snapshots)
-        current = history.read(history.partitions_of(dates))
-        latest = lookup(current, dates, snapshots.SNAPSHOT, "left_semi")
+        history.recover()
+        is_first = history.is_new()
+        dates = _merge_accepted(rows, status, output.snapshots, lease)
+        if is_first:
+            latest = sheets.latest_positions(rows, status)
+        else:
+            latest = lookup(history.read_near(dates), dates, snapshots.SNAPSHOT, "left_semi")
+        lease.check()
         write_csv(latest.select(*schemas.columns(schemas.LATEST_POSITIONS)), output.latest)
 
-    def write_rejects() -> None:
-        write_csv(status.where("status <> 'ok'"), output.rejected)
-        report = sheets.rejection_report(rows, status)
-        write_csv(report.withColumn("available", F.to_json("available")), output.report)
-
-    side_by_side(spark, write_positions, write_rejects)
+    with exclusive(spark, output.snapshots) as lease:
+        side_by_side(spark, write_positions, lambda: write_rejects(rows, status, output))
     return read_csv(spark, output.latest, schemas.LATEST_POSITIONS)
 
 
-def _merge_accepted(rows: DataFrame, status: DataFrame, snapshots_dir: str) -> DataFrame:
+def _merge_accepted(
+    rows: DataFrame, status: DataFrame, snapshots_dir: str, lease: Lease
+) -> DataFrame:
     days = status.where("status = 'ok'").withColumn("snapshot_date", utc_date("pulled_at"))
-    return _merge(sheets.daily_snapshots(rows, status), days, snapshots_dir)
+    return _merge(sheets.daily_snapshots(rows, status), days, snapshots_dir, lease)
 
 
-def _merge(incoming: DataFrame, days: DataFrame, snapshots_dir: str) -> DataFrame:
+def _merge(incoming: DataFrame, days: DataFrame, snapshots_dir: str, lease: Lease) -> DataFrame:
     """Merge the snapshots of some portfolio ``days``, and return each portfolio's latest day.
 
     Those dates are stored, so that finding the latest positions never reads a superseded day. Only
@@ -160,7 +181,9 @@ def _merge(incoming: DataFrame, days: DataFrame, snapshots_dir: str) -> DataFram
     if not in_step:
         in_step = files.read_marker(spark, marker) == _IN_STEP
         files.write_marker(spark, marker, "")
+    lease.check()
     history.merge(incoming, snapshots.upsert_snapshots)
+    lease.check()
     dates.merge(snapshots.latest_dates(days if in_step else history.read()), snapshots.latest_dates)
     files.write_marker(spark, marker, _IN_STEP)
     return dates.read()

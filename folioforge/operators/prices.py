@@ -20,6 +20,7 @@ from folioforge.sources.scratch import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 HISTORY_YEARS = 5
+IS_PRICED = "abs(adj_close) < double('inf')"
 
 # Orders one month's bars by trade date and then by download time. All timestamps up to the year
 # 9999 lie within 4e17 microseconds of each other, so this fits one bigint. A struct would order
@@ -29,7 +30,7 @@ _RECENCY_IN_MONTH = "(day(trade_date) - 16) * 400000000000000000L + unix_micros(
 
 def priced_bars(bars: DataFrame) -> DataFrame:
     """The bars with a finite adjusted close, as ``close``. An empty download erases nothing."""
-    return bars.where("abs(adj_close) < double('inf')").selectExpr(
+    return bars.where(IS_PRICED).selectExpr(
         "ticker", "trade_date", "adj_close AS close", "volume", "fetched_at"
     )
 
@@ -78,9 +79,22 @@ def fetched_between(bars: DataFrame, since: date | None, before: date | None) ->
     return bars
 
 
+def unseen_bars(bars: DataFrame, window_end: date, known_before: date | None) -> DataFrame:
+    """The bars that an earlier run cannot have used: beyond its window, or fetched after it."""
+    if known_before is None:
+        return bars
+    is_new = f"fetched_at >= TIMESTAMP '{known_before} 00:00:00Z'"
+    return bars.where(f"{is_new} OR trade_date >= DATE '{window_end}'")
+
+
+def window_start(as_of: date, years: int = HISTORY_YEARS) -> date:
+    """The first day of the trailing window."""
+    return add_months(as_of, -12 * years)
+
+
 def trailing_window(rows: DataFrame, as_of: date, years: int = HISTORY_YEARS) -> DataFrame:
     """The bars or closes from ``years`` before ``as_of`` up to, but excluding, ``as_of``."""
-    start = add_months(as_of, -12 * years)
+    start = window_start(as_of, years)
     return rows.where(f"trade_date >= DATE '{start}' AND trade_date < DATE '{as_of}'")
 
 

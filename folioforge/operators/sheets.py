@@ -212,7 +212,7 @@ def rejection_report(rows: DataFrame, status: DataFrame) -> DataFrame:
     """
     in_columns = "layout_fault = 'bad_columns'"
     of_layouts = (
-        rows.where("layout_fault IS NOT NULL")
+        rows.where("layout_fault IN ('bad_mapping', 'bad_columns')")
         .selectExpr("*", "inline(layout.settings)")
         .where(f"problem = 'unmapped' OR (problem IS NOT NULL AND {in_columns})")
         .selectExpr(

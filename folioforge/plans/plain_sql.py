@@ -1,7 +1,8 @@
 """Assembling the ``.sql`` files that lie beside the queries into statements that DuckDB can run.
 
 A file may read another file's result as a table of that name. It may also paste in another whole
-statement as ``$name``, to run it on inputs that a surrounding ``WITH`` has replaced.
+statement as ``$name``, to run it on inputs that a surrounding ``WITH`` has replaced, or as
+``$name('2025-05-30')`` to run it with another value of ``$as_of``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import cache
 from pathlib import Path
 
 from folioforge.functions.text import WHITE_SPACE
+from folioforge.plans.tables import AS_OF
 
 _CONSTANTS = {
     "white_space": " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE),
@@ -23,9 +25,10 @@ def names() -> set[str]:
     return set(_files())
 
 
-def statement(name: str) -> str:
-    """One self-contained statement over the input tables, as of the default run date."""
-    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{_text(part)})" for part in _parts(name))
+def statement(name: str, as_of: str = str(AS_OF)) -> str:
+    """One self-contained statement over the input tables."""
+    parts = (f"{part} AS MATERIALIZED (\n{_text(part, as_of)})" for part in _parts(name))
+    definitions = ",\n".join(parts)
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
@@ -36,11 +39,14 @@ def _parts(name: str) -> list[str]:
     return list(dict.fromkeys([*earlier, name]))
 
 
-def _text(name: str) -> str:
+def _text(name: str, as_of: str) -> str:
+    constants = _CONSTANTS | {"as_of": f"DATE '{as_of}'"}
+
     def pasted(placeholder: re.Match[str]) -> str:
-        return f"({_CONSTANTS.get(placeholder[1]) or statement(placeholder[1])})"
+        name, other_date = placeholder.groups()
+        return f"({constants.get(name) or statement(name, other_date or as_of)})"
 
-    return re.sub(r"\$(\w+)", pasted, _files()[name])
+    return re.sub(r"\$(\w+)(?:\('([-0-9]+)'\))?", pasted, _files()[name])
 
 
 @cache

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioforge.jobs import position_files
 from folioforge.jobs import positions as jobs
 from folioforge.jobs.stages import side_by_side
 from folioforge.operators import sheets, snapshots
@@ -31,6 +32,13 @@ def sync_positions_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("row_no")
 
 
+def publish_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync all pulls into each portfolio's dated and latest CSV files, and read those back."""
+    path, folder = Tables(spark, data_dir).path, scratch_folder(spark, "positions")
+    position_files.publish_positions(spark, path("sheet_rows"), path("portfolios"), folder)
+    return position_files.read_positions(spark, folder)
+
+
 def upsert_position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge accepted pulls into a history that starts as the archive; give the whole history."""
     data = Tables(spark, data_dir)

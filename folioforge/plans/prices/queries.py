@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from folioforge import schemas
 from folioforge.jobs import clean_tables
 from folioforge.operators import price_quality, prices, returns, valuation
 from folioforge.plans.tables import AS_OF, Tables
@@ -28,6 +30,31 @@ def merge_price_updates(
     return clean_tables.merge_prices(spark, bars_path, folder, fetched_since=fetched_since)
 
 
+def compact_prices_daily(
+    spark: SparkSession,
+    data_dir: str,
+    first_batch: date = date(2025, 6, 25),
+    second_batch: date = date(2025, 7, 3),
+) -> DataFrame:
+    """Merge the downloads since two days in turn, compact, and count what any reader then sees.
+
+    ``n_merged`` counts a month's closes that came with those merges.
+    """
+    bars_path, folder = Tables(spark, data_dir).path("price_bars"), scratch_folder(spark, "prices")
+    job, table = (spark, bars_path, folder), f"{folder}/{clean_tables.PRICES_DAILY}"
+    clean_tables.write_prices(*job, fetched_before=first_batch)
+    clean_tables.merge_prices(*job, fetched_since=first_batch, fetched_before=second_batch)
+    clean_tables.merge_prices(*job, fetched_since=second_batch, compact=True)
+    plain = spark.read.schema(schemas.PRICES_DAILY).parquet(table, recursiveFileLookup=True)
+    return plain.groupBy(F.trunc("trade_date", "month").alias("period")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT ticker) AS n_tickers"),
+        F.expr(f"count_if(fetched_at >= TIMESTAMP '{first_batch} 00:00:00Z') AS n_merged"),
+        F.expr("sum(close) AS close_sum"),
+        F.expr("max(fetched_at) AS last_fetched_at"),
+    )
+
+
 def recent_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The last five trading days of closes for the tickers that are held."""
     data = Tables(spark, data_dir, as_of)

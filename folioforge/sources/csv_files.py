@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import re
+import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from folioforge.operators.skew import lookup, spread
-from folioforge.sources import files
+from folioforge.sources import csv_records, files
 from folioforge.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
+# A larger file is read by many tasks.
+SPLIT_ABOVE_BYTES = 32 << 20
+# The one partition of an output folder.
+_EDITION, _CURRENT = "edition", "current"
+
 # RFC 4180 doubles a quote where Spark would put a backslash, and keeps outer white space.
 _DIALECT = {
     "header": True,
@@ -30,69 +32,51 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``. Null is an empty field and empty text is ``""``."""
-    rows.write.options(**_DIALECT).mode("overwrite").csv(path)
+    """Replace the CSV folder at ``path``. Null is an empty field and empty text is ``""``.
+
+    The parts lie in one partition, ``edition=current``. Spark stages such a write and swaps the
+    partition when the job commits, so a write that fails before then leaves the old rows whole.
+    """
+    spark, current = rows.sparkSession, f"{path}/{_EDITION}={_CURRENT}"
+    old_parts = files.matching_names(spark, f"{current}/part-*")
+    writer = rows.withColumn(_EDITION, F.lit(_CURRENT)).write.partitionBy(_EDITION)
+    writer.options(**_DIALECT, partitionOverwriteMode="dynamic").mode("overwrite").csv(path)
+    # Without rows there was no partition to swap in.
+    if files.matching_names(spark, f"{current}/part-*") == old_parts:
+        rows.limit(0).write.options(**_DIALECT).mode("overwrite").csv(current)
+
+
+def replace_portfolio(rows: DataFrame, path: str, portfolio_id: int | None) -> None:
+    """``write_csv``, but if a portfolio is named, the stored rows of all others stay."""
+    spark = rows.sparkSession
+    if portfolio_id is not None and files.exists(spark, path):
+        stored = read_csv(spark, path, rows.schema.toNullable().toDDL())
+        rows = materialize(rows.union(stored.where(F.col("portfolio_id") != portfolio_id)))
+    write_csv(rows, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back what ``write_csv`` wrote; another header or an unreadable field is an error."""
-    return _reader(spark).schema(schema).option("mode", "FAILFAST").csv(path)
+    return csv_reader(spark).schema(schema).option("mode", "FAILFAST").csv(_parts(spark, path))
 
 
-def write_named_files(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
-    """Replace one CSV file per ``file_path`` under a folder, with its rows in ``row_no`` order.
-
-    Spark's writers choose their own file names, so here each task streams its files out itself,
-    under a hidden name that is changed once the file is whole. No other file is touched.
-    """
-    uri = re.sub("^s3[an]:", "s3:", files.qualified(rows.sparkSession, folder))
-    header = ",".join(columns)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(uri)
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-        for path, members in groupby(lines, itemgetter(0)):
-            parent = f"{root}/{path}".rpartition("/")[0]
-            draft = f"{parent}/.{uuid.uuid4().hex}"
-            store.create_dir(parent)
-            with store.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                stream.write(f"{header}\n".encode())
-                stream.writelines(f"{line}\n".encode() for _, line in members)
-            store.move(draft, f"{root}/{path}")
-        yield from ()
-
-    line = F.to_csv(F.struct(*columns), {name: str(value) for name, value in _DIALECT.items()})
-    lines = spread(rows.select("file_path", "row_no", line.alias("line")), "file_path")
-    ordered = lines.sortWithinPartitions("file_path", "row_no").drop("row_no")
-    ordered.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
-
-
-def read_named_files(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """The records of all files ``<folder>/*/<name>``, with ``file_path`` and ``record_no``."""
-    if not files.exists(spark, folder):
-        return spark.createDataFrame([], f"file_path string, {schema}, record_no bigint")
-    reader = _reader(spark).options(mode="FAILFAST", recursiveFileLookup=True, pathGlobFilter=name)
-    # One task reads a file from start to end, so the ids of its records are consecutive.
-    records = materialize(
-        reader.schema(schema)
-        .csv(folder)
-        .selectExpr(
-            "substring_index(_metadata.file_path, '/', -2) AS file_path",
-            "*",
-            "monotonically_increasing_id() AS record_no",
-        )
-    )
-    starts = records.groupBy("file_path").agg(F.expr("min(record_no) - 1 AS before"))
-    numbered = lookup(records, starts, ["file_path"])
-    return numbered.withColumn("record_no", F.expr("record_no - before")).drop("before")
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a CSV file, a folder of them, or an output of ``write_csv``."""
+    return files.has_format(spark, path, "csv") or _parts(spark, path) != path
 
 
 def read_csv_as_text(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    """Read files by the names in their own headers, inferring no types."""
+    """Read files by the names in their own headers, inferring no types.
+
+    A large file is split over many tasks, and then keeps its order in ``row_no`` unless it has
+    such a column. Only one with stray quotes is left to one task, which forgives them.
+    """
 
     def read(paths: list[str]) -> DataFrame:
-        rows = _reader(spark).csv(paths)
-        rows = rows.toDF(*(name.removeprefix("\ufeff").strip() for name in rows.columns))
+        rows = _in_ranges(spark, path) if paths == [path] else None
+        if rows is None:
+            rows = csv_reader(spark).csv(paths)
+            rows = rows.toDF(*(name.removeprefix("\ufeff").strip() for name in rows.columns))
         if missing := [name for name in required if name not in rows.columns]:
             raise ValueError(f"{paths[0]} lacks the columns {missing}; it has {rows.columns}.")
         return rows
@@ -101,18 +85,38 @@ def read_csv_as_text(spark: SparkSession, path: str, required: Sequence[str]) ->
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Spark's own reader for this dialect, which gives each file to one task."""
+    # Spark turns a quoted empty field into null unless null has some other spelling.
+    unused_spelling = uuid.uuid4().hex
+    return spark.read.options(
+        **_DIALECT, multiLine=True, enforceSchema=False, nullValue=unused_spelling
+    )
+
+
+def _in_ranges(spark: SparkSession, path: str) -> DataFrame | None:
+    if not files.is_file(spark, path) or files.size(spark, path) <= SPLIT_ABOVE_BYTES:
+        return None
+    try:
+        header, records = csv_records.read_text_columns(spark, path)
+    except csv_records.BrokenQuoting as error:
+        _log.warning("%s One task reads it.", error)
+        return None
+    names = [name.strip() for name in header]
+    cells = [F.get("cells", place).alias(name) for place, name in enumerate(names)]
+    order = [] if "row_no" in names else [F.expr("string(record_no) AS row_no")]
+    return records.select(*cells, *order)
+
+
+def _parts(spark: SparkSession, path: str) -> str:
+    current = f"{path}/{_EDITION}={_CURRENT}"
+    return current if not files.is_file(spark, path) and files.exists(spark, current) else path
+
+
 def _grouped_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files at a path, by layout. What Spark wrote in one go has only one."""
     if files.is_file(spark, path) or files.exists(spark, f"{path}/_SUCCESS"):
-        return [[path]]
+        return [[_parts(spark, path)]]
     header = F.expr(r"substring_index(string(content), '\n', 1)")
     groups = spark.read.format("binaryFile").load(path).groupBy(header).agg(F.collect_list("path"))
     return sorted(sorted(paths) for _, paths in groups.collect()) or [[path]]
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    # Spark turns a quoted empty field into null unless null has some other spelling.
-    unused_spelling = uuid.uuid4().hex
-    return spark.read.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, nullValue=unused_spelling
-    )

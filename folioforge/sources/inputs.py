@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,12 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioforge import schemas
+from folioforge.functions.dates import utc_midnight
 from folioforge.functions.text import parse_number, strip
-from folioforge.sources import files
-from folioforge.sources.csv_files import read_csv_as_text
+from folioforge.operators.validation import ValidationError
+from folioforge.sources import csv_records, files, footers
+from folioforge.sources.csv_files import is_csv, read_csv_as_text
 from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
+# The columns without which a bar says nothing.
+BAR_COLUMNS = ("ticker", "trade_date", "adj_close", "fetched_at")
+_NAMED_FILES = 10
+
 # How programs spell a missing or non-finite double in CSV.
 _MISSING_NUMBER = r"(?i)\A(|nan|[+-]?inf(inity)?)\z"
 
@@ -24,35 +33,69 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def missing_columns(spark: SparkSession, path: str, required: Sequence[str]) -> list[str]:
-    """The required columns that a Parquet table lacks, which a declared schema would read as null.
+def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Price bars for a job that replaces stored results, once every file has its columns."""
+    require_columns(spark, path, BAR_COLUMNS)
+    return read_parquet(spark, path, schemas.PRICE_BARS)
+
 
-    Other formats, and folders that hold no files yet, lack nothing.
+def require_columns(spark: SparkSession, path: str, required: Sequence[str]) -> None:
+    """Refuse a Parquet table in which any file lacks a column, which would be read as nulls.
+
+    The error names such files. Other formats, and folders that hold no files yet, lack nothing.
     """
     if not files.any_match(spark, path):
         raise FileNotFoundError(f"There is nothing at {path}.")
-    if not (files.has_format(spark, path, "parquet") or files.any_match(spark, f"{path}/*=*")):
-        return []
+    is_parquet = files.has_format(spark, path, "parquet") or files.any_match(spark, f"{path}/*=*")
+    if not is_parquet or is_csv(spark, path):
+        return
+    if lacking := _files_lacking(spark, path, required):
+        raise ValidationError("\n".join(f"{file} lacks the columns {x}." for file, x in lacking))
+
+
+def _files_lacking(spark: SparkSession, path: str, required: Sequence[str]) -> list[tuple]:
+    if files.exists(spark, path) and not files.is_file(spark, path):
+        try:
+            verdicts = footers.audit(spark, path, ", ".join(f"{name} string" for name in required))
+        except files.OutOfReach as error:
+            _log.warning("Only one file's columns are checked. %s", error)
+        else:
+            # A partition column is in the names of the folders, not in the files.
+            absent = "filter(bad_columns, x -> NOT contains('/' || file_name, '/' || x || '='))"
+            faulty = verdicts.where(f"status = 'missing_column' AND size({absent}) > 0")
+            named = faulty.selectExpr("file_name", absent).orderBy("file_name").take(_NAMED_FILES)
+            return [(f"{path}/{name}", columns) for name, columns in named]
     stored = spark.read.parquet(path).columns
-    return [name for name in required if name not in stored]
+    missing = [name for name in required if name not in stored]
+    return [(path, missing)] if missing else []
 
 
-def read_sheet_files(spark: SparkSession, path: str, exported_on: date) -> DataFrame:
-    """CSV exports of sheets as rows of ``schemas.SHEET_EXPORTS``, one per file.
+def read_sheet_files(
+    spark: SparkSession, path: str, exported_on: date
+) -> tuple[DataFrame, DataFrame]:
+    """CSV exports of any size as pulls, in the two frames that ``sheets.split_exports`` gives.
 
     ``path`` is one portfolio's file, or a folder with a file ``<portfolio_id>.csv`` for each.
     """
+    portfolio_id = """coalesce(
+        try_cast(regexp_extract(file, '/(0|[1-9][0-9]*)[.]csv$') AS bigint),
+        raise_error(concat('Expected <portfolio_id>.csv but found ', file)))"""
     if files.is_file(spark, path):
-        portfolio_id = F.lit(schemas.SINGLE_PORTFOLIO_ID)
-    else:
-        portfolio_id = F.expr("""coalesce(
-            try_cast(regexp_extract(_metadata.file_name, '^(0|[1-9][0-9]*)[.]csv$') AS bigint),
-            raise_error(concat('Expected <portfolio_id>.csv but found ', _metadata.file_name)))""")
-    return spark.read.text(path, wholetext=True).select(
-        portfolio_id.cast("bigint").alias("portfolio_id"),
-        F.lit(exported_on).alias("exported_on"),
-        F.col("value").alias("csv_text"),
+        portfolio_id = f"{schemas.SINGLE_PORTFOLIO_ID}L"
+    pull = (
+        F.expr(portfolio_id).alias("portfolio_id"),
+        utc_midnight(f"DATE '{exported_on}'").alias("pulled_at"),
+    )
+    split = csv_records.split_files(spark, path, keep_blank=True)
+    listed = files.listing(spark.read.text(path)).select(*pull)
+    unreadable = (
+        listed.subtract(split.records.where("record_no = 0").select(*pull))
+        .join(split.broken.select(pull[0], "file"), "portfolio_id", "left")
+        .selectExpr("*", "0L AS n_rows", "if(file IS NULL, 'empty_sheet', 'bad_csv') AS status")
+        .drop("file")
     )
+    cells = F.expr("transform(cells, cell -> coalesce(cell, '')) AS cells")
+    return split.records.select(*pull, F.expr("record_no + 1 AS row_no"), cells), unreadable
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -100,7 +143,7 @@ def read_positions_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weights(spark: SparkSession, path: str) -> DataFrame:
     """Weights from Parquet, or from any CSV with ``ticker`` and ``weight``, such as holdings."""
-    if not files.has_format(spark, path, "csv"):
+    if not is_csv(spark, path):
         return read_parquet(spark, path, schemas.PORTFOLIO_WEIGHTS)
     text = read_csv_as_text(spark, path, required=("ticker", "weight"))
     return text.select(
@@ -112,7 +155,7 @@ def read_weights(spark: SparkSession, path: str) -> DataFrame:
 
 def read_universe(spark: SparkSession, path: str) -> DataFrame:
     """Tracked tickers from Parquet, or from CSV with ``ticker`` and ``role`` or ``ticker_role``."""
-    if not files.has_format(spark, path, "csv"):
+    if not is_csv(spark, path):
         return read_parquet(spark, path, schemas.UNIVERSE_ROWS)
     text = read_csv_as_text(spark, path, required=("ticker",))
     return text.withColumnRenamed("role", "ticker_role").select(

@@ -30,7 +30,7 @@ def test_the_rejection_report_names_each_fault_behind_the_status(spark, tmp_path
         6: [["other"]],
         9: [[" T ", "Q", "Q", "S", 'x,"y'], ["a", "1"]],
     }
-    exports = [(2, DAY, "T,Q\n\nb,-1\n"), (3, DAY, 'T,Q\n"cut'), (4, DAY, None)]
+    exports = [(2, DAY, "T,Q\n\nb,-1\n"), (3, DAY, 'T,Q\n"cut'), (4, DAY, None), (1, DAY, "T,Q")]
     folder = write_dataset(
         tmp_path,
         portfolios=settings,
@@ -41,6 +41,7 @@ def test_the_rejection_report_names_each_fault_behind_the_status(spark, tmp_path
     assert set(report.toArrow()["received_at"].to_pylist()) == {utc(DAY), utc(DAY, 9)}
     available = ["T", "Q", "Q", "S", 'x,"y']
     assert sorted(report.drop("received_at").collect()) == [
+        ("csv", 1, "empty_sheet", "", 0, None, None, None),
         ("csv", 2, "negative_shares", "", 3, "B", "-1", None),
         ("csv", 3, "bad_csv", "", 0, None, None, None),
         ("csv", 4, "empty_sheet", "", 0, None, None, None),

@@ -13,7 +13,8 @@ from pyspark.errors import PySparkException
 from folioforge.sources import inputs, outputs, scratch
 from folioforge.sources.csv_files import read_csv, write_csv
 from folioforge.sources.partitioned import PartitionedTable
-from tests.tables import write_table
+from tests.compare import assert_rows
+from tests.tables import utc, write_table
 
 ROWS = "day date, key string, amount double"
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 9) for month in (1, 2, 3))
@@ -73,11 +74,14 @@ def test_each_positions_file_of_a_folder_is_read_by_its_own_header(spark, tmp_pa
 def test_sheet_files_take_their_portfolio_from_their_name(spark, tmp_path):
     (tmp_path / "12.csv").write_text("a\n1\n")
     (tmp_path / "7.csv").write_text("b")
-    files = inputs.read_sheet_files(spark, str(tmp_path), MARCH)
-    assert sorted(files.collect()) == [(7, MARCH, "b"), (12, MARCH, "a\n1\n")]
+    (tmp_path / "8.csv").write_text('"cut off')
+    (tmp_path / "9.csv").write_text("")
+    rows, unreadable = inputs.read_sheet_files(spark, str(tmp_path), MARCH)
+    assert_rows(rows, [(n, utc(MARCH), i, [x]) for n, i, x in zip((7, 12, 12), (1, 1, 2), "ba1")])
+    assert_rows(unreadable, [(8, utc(MARCH), 0, "bad_csv"), (9, utc(MARCH), 0, "empty_sheet")])
     (tmp_path / "notes.csv").write_text("c")
     with pytest.raises(PySparkException, match="notes.csv"):
-        inputs.read_sheet_files(spark, str(tmp_path), MARCH).collect()
+        inputs.read_sheet_files(spark, str(tmp_path), MARCH)[0].collect()
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(frame, table):
