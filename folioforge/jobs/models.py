@@ -1,8 +1,9 @@
-"""Fitting the factor model, and keeping stored fits current as prices are corrected."""
+"""Fitting the factor model, and keeping stored fits current as days pass and prices change."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from folioforge.operators.skew import lookup
 from folioforge.operators.validation import ValidationError, enforce
 from folioforge.sources import files, inputs, outputs
 from folioforge.sources.keyed import KeyedTable
-from folioforge.sources.scratch import materialize
+from folioforge.sources.lease import exclusive
+from folioforge.sources.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,36 @@ class FactorModel:
         )[0]
 
 
+@dataclass(frozen=True)
+class _Window:
+    """What stored fits rest on: the ``years`` before ``as_of``, in bars fetched ``known_before``.
+
+    ``heading_for`` is later than ``as_of`` while a move to that day is unfinished.
+    """
+
+    years: int
+    as_of: date
+    heading_for: date
+    known_before: date | None
+
+    @classmethod
+    def read(cls, spark: SparkSession, store_dir: str) -> _Window | None:
+        if not (marker := files.read_marker(spark, f"{store_dir}/_fitted_on")):
+            return None
+        stored = json.loads(marker)
+        years = stored.pop("years")
+        return cls(years, **{name: day and date.fromisoformat(day) for name, day in stored.items()})
+
+    def write(self, spark: SparkSession, store_dir: str) -> None:
+        files.write_marker(spark, f"{store_dir}/_fitted_on", json.dumps(asdict(self), default=str))
+
+    def refusal(self, store_dir: str, source: ModelInputs, advice: str) -> ValidationError:
+        return ValidationError(
+            f"{store_dir} is fitted on the {self.years} years before {self.heading_for}, "
+            f"not the {source.years} before {source.as_of}. {advice}"
+        )
+
+
 def fit_factor_model(
     spark: SparkSession, source: ModelInputs, *, strict: bool = False
 ) -> FactorModel:
@@ -76,7 +108,7 @@ def fit_factor_model(
     weights = inputs.read_weights(spark, source.weights_path)
     if strict:
         enforce("weights", weights, mixes.weight_sums(weights).where("NOT passed"))
-    return _fit(weights, _monthly_closes(spark, source), _factors(spark, source))
+    return _fit(weights, _monthly_closes(_bars(spark, source)), _factors(spark, source))
 
 
 def store_fits(
@@ -86,18 +118,37 @@ def store_fits(
 
     ``fetched_before`` ignores the downloads from the start of that UTC day on.
     """
-    weights = inputs.read_weights(spark, source.weights_path)
-    monthly_factors = _factors(spark, source)
-    closes = outputs.monthly_closes(spark, f"{store_dir}/monthly_closes")
-    files.write_marker(spark, f"{store_dir}/_window", "")
-    side_by_side(
-        spark,
-        lambda: closes.base.overwrite(_monthly_closes(spark, source, before=fetched_before)),
-        lambda: _stored_bases(spark, store_dir).base.overwrite(_bases(weights, monthly_factors)),
-    )
-    model = _fit(weights, closes.read(), monthly_factors)
-    stored_coefficients(spark, store_dir).base.overwrite(model.coefficients)
-    files.write_marker(spark, f"{store_dir}/_window", _window(source))
+    with exclusive(spark, store_dir):
+        _store(spark, source, store_dir, fetched_before)
+
+
+def advance_fits(
+    spark: SparkSession, source: ModelInputs, store_dir: str, *, fetched_since: date | None = None
+) -> DataFrame:
+    """Move stored fits to a later ``as_of``, or store the first, and return the coefficients.
+
+    They then equal a fresh fit on the bars fetched before that day starts in UTC. Closes that fall
+    out of the window are retracted from the stored month ends, which takes no bars. The only bars
+    read are those of the days that the window gains and those fetched since the last run, or since
+    ``fetched_since`` if older downloads have landed late. Only portfolios whose closes, weights or
+    factors changed are refitted. Runs may be skipped, repeated or stopped, but not go back in time.
+    """
+    with exclusive(spark, store_dir) as lease:
+        window = _Window.read(spark, store_dir)
+        if window is None:
+            _store(spark, source, store_dir, source.as_of)
+        elif source.years != window.years or source.as_of < window.heading_for:
+            raise window.refusal(store_dir, source, "Store the fits anew.")
+        else:
+            since = fetched_since or window.known_before
+            bars = prices.fetched_between(_bars(spark, source), None, source.as_of)
+            replace(window, heading_for=source.as_of).write(spark, store_dir)
+            run = _run_id(spark, source, since, window.as_of)
+            unseen = prices.unseen_bars(bars, window.as_of, since)
+            _update(spark, source, store_dir, unseen, run, repeat=True, report=False)
+            lease.check()
+            _Window(source.years, *[source.as_of] * 3).write(spark, store_dir)
+    return stored_coefficients(spark, store_dir).read()
 
 
 def refresh_fits(
@@ -115,27 +166,84 @@ def refresh_fits(
     refitted portfolios moved. A refresh that stopped is finished first, and repeating the
     ``run_id`` of a finished one returns its report again.
     """
-    if (window := files.read_marker(spark, f"{store_dir}/_window")) != _window(source):
-        raise ValidationError(
-            f"{store_dir} holds fits for {window or 'no window'}, not for {_window(source)}. "
-            "Store the fits anew."
-        )
+    with exclusive(spark, store_dir):
+        window = _Window.read(spark, store_dir)
+        if window is None:
+            raise ValidationError(f"{store_dir} holds no fits. Store them first.")
+        if source.years != window.years or {window.as_of, window.heading_for} != {source.as_of}:
+            raise window.refusal(store_dir, source, "Advance the fits, or store them anew.")
+        bars = prices.fetched_between(_bars(spark, source), fetched_since, None)
+        run = run_id or _run_id(spark, source, fetched_since)
+        _update(spark, source, store_dir, bars, run, repeat=run_id is None, report=True)
+    return inputs.read_parquet(spark, f"{store_dir}/last_refresh/changes", schemas.FIT_CHANGES)
+
+
+def stored_coefficients(spark: SparkSession, store_dir: str) -> KeyedTable:
+    """The table that ``store_fits`` writes, and ``refresh_fits`` and ``advance_fits`` maintain."""
+    path = f"{store_dir}/coefficients"
+    return outputs.keyed_by(spark, path, schemas.COEFFICIENTS, "portfolio_id")
+
+
+def _store(
+    spark: SparkSession, source: ModelInputs, store_dir: str, fetched_before: date | None
+) -> None:
+    weights = inputs.read_weights(spark, source.weights_path)
+    monthly_factors = _factors(spark, source)
+    bars = prices.fetched_between(_bars(spark, source), None, fetched_before)
+    closes = outputs.monthly_closes(spark, f"{store_dir}/monthly_closes")
+    files.write_marker(spark, f"{store_dir}/_fitted_on", "")
+    side_by_side(
+        spark,
+        lambda: closes.base.overwrite(_monthly_closes(bars)),
+        lambda: _stored_bases(spark, store_dir).base.overwrite(_bases(weights, monthly_factors)),
+    )
+    model = _fit(weights, closes.read(), monthly_factors)
+    stored_coefficients(spark, store_dir).base.overwrite(model.coefficients)
+    _Window(source.years, source.as_of, source.as_of, fetched_before).write(spark, store_dir)
+
+
+def _update(
+    spark: SparkSession,
+    source: ModelInputs,
+    store_dir: str,
+    bars: DataFrame,
+    run: str,
+    *,
+    repeat: bool,
+    report: bool,
+) -> None:
+    """Bring the store to the window of ``source``, with ``bars`` merged into its month ends.
+
+    All changes are worked out and noted before any is applied, so applying them can be repeated.
+    """
     fits, bases = stored_coefficients(spark, store_dir), _stored_bases(spark, store_dir)
     closes = outputs.monthly_closes(spark, f"{store_dir}/monthly_closes")
+    expired = f"trade_date < DATE '{prices.window_start(source.as_of, source.years)}'"
 
     def note(rows: DataFrame, name: str) -> DataFrame:
         return outputs.write_parquet(rows, f"{store_dir}/last_refresh/{name}")
 
-    def noted(name: str, schema: str) -> DataFrame:
-        return inputs.read_parquet(spark, f"{store_dir}/last_refresh/{name}", schema)
+    def noted(name: str, table: KeyedTable) -> DataFrame:
+        return inputs.read_parquet(spark, f"{store_dir}/last_refresh/{name}", table.base.schema)
 
     def refit() -> None:
         weights = inputs.read_weights(spark, source.weights_path)
-        monthly_factors = _factors(spark, source)
-        incoming = note(_monthly_closes(spark, source, since=fetched_since), "monthly_closes")
-        before = materialize(closes.matching(incoming))
-        after = prices.month_ends(before.unionByName(incoming))
-        revised = model_stability.revised_portfolios(mixes.valid_mixes(weights), before, after)
+        monthly_factors, incoming = side_by_side(
+            spark,
+            lambda: materialize(_factors(spark, source)),
+            lambda: materialize(_monthly_closes(bars)),
+        )
+        stored = closes.read()
+        restated = closes.matching(incoming).where(f"NOT {expired}")
+        before = note(stored.where(expired).union(restated), "closes_before")
+        after = prices.month_ends(before.where(f"NOT {expired}").unionByName(incoming))
+        after = note(after, "closes_after")
+        # A close only enters returns of its own month and later, and a fit ends with the factors.
+        last_month = monthly_factors.selectExpr("max(period)").scalar()
+        matters = F.lit(True) if report else F.col("period") <= last_month
+        revised = model_stability.revised_portfolios(
+            mixes.valid_mixes(weights), before.where(matters), after.where(matters)
+        )
         stale = note(
             _bases(weights, monthly_factors)
             .join(bases.read().withColumnRenamed("basis", "stored"), "portfolio_id", "full")
@@ -145,36 +253,29 @@ def refresh_fits(
             "portfolios",
         )
         held = lookup(weights, stale, ["portfolio_id"], "left_semi")
-        known = closes.read().unionByName(incoming)
+        known = stored.where(f"NOT {expired}").unionByName(after)
         needed = known.join(held.select("ticker").distinct(), "ticker", "left_semi")
         model = _fit(held, prices.month_ends(needed), monthly_factors)
         new_fits = note(model.coefficients, "coefficients")
-        changes = model_stability.fit_changes(stale.drop("basis"), fits.matching(stale), new_fits)
-        note(changes, "changes")
+        if report:
+            old_fits = fits.matching(stale)
+            note(model_stability.fit_changes(stale.drop("basis"), old_fits, new_fits), "changes")
+        release(monthly_factors, incoming)
 
     def apply() -> None:
-        stale = noted("portfolios", bases.base.schema)
+        stale, after = noted("portfolios", bases), noted("closes_after", closes)
         side_by_side(
             spark,
-            lambda: fits.replace(stale, noted("coefficients", schemas.COEFFICIENTS)),
+            lambda: fits.replace(stale, noted("coefficients", fits)),
             lambda: bases.replace(stale, stale.where("basis IS NOT NULL")),
-            lambda: closes.merge(noted("monthly_closes", closes.base.schema), prices.month_ends),
+            lambda: closes.replace(noted("closes_before", closes).union(after), after),
         )
 
     progress, stages = f"{fits.base.path}/_progress", {"refit": refit, "apply": apply}
-    paths = [source.bars_path, source.weights_path, source.factors_path]
-    run = run_id or default_run_id(spark, paths, source, fetched_since)
-    # Fits and closes must agree before they are compared, so a half-applied refresh ends first.
+    # Fits and closes must agree before they are compared, so a half-applied run ends first.
     if (earlier_run := finished_by(spark, progress, "refit")) not in ("", run):
         run_stages(spark, progress, earlier_run, stages)
-    run_stages(spark, progress, run, stages, repeat_finished=run_id is None)
-    return noted("changes", schemas.FIT_CHANGES)
-
-
-def stored_coefficients(spark: SparkSession, store_dir: str) -> KeyedTable:
-    """The table that ``store_fits`` writes and ``refresh_fits`` maintains."""
-    path = f"{store_dir}/coefficients"
-    return outputs.keyed_by(spark, path, schemas.COEFFICIENTS, "portfolio_id")
+    run_stages(spark, progress, run, stages, repeat_finished=repeat)
 
 
 def _stored_bases(spark: SparkSession, store_dir: str) -> KeyedTable:
@@ -189,16 +290,18 @@ def _bases(weights: DataFrame, monthly_factors: DataFrame) -> DataFrame:
     return mixes.net_weights(weights).groupBy("portfolio_id").agg(digest)
 
 
-def _window(source: ModelInputs) -> str:
-    return f"the {source.years} years before {source.as_of}"
+def _run_id(spark: SparkSession, source: ModelInputs, *settings: object) -> str:
+    paths = [source.bars_path, source.weights_path, source.factors_path]
+    return default_run_id(spark, paths, source, *settings)
 
 
-def _monthly_closes(
-    spark: SparkSession, source: ModelInputs, since: date | None = None, before: date | None = None
-) -> DataFrame:
-    bars = inputs.read_parquet(spark, source.bars_path, schemas.PRICE_BARS)
-    bars = prices.trailing_window(bars, source.as_of, source.years)
-    return prices.month_ends(prices.priced_bars(prices.fetched_between(bars, since, before)))
+def _bars(spark: SparkSession, source: ModelInputs) -> DataFrame:
+    bars = inputs.read_bars(spark, source.bars_path)
+    return prices.trailing_window(bars, source.as_of, source.years)
+
+
+def _monthly_closes(bars: DataFrame) -> DataFrame:
+    return prices.month_ends(prices.priced_bars(bars))
 
 
 def _factors(spark: SparkSession, source: ModelInputs) -> DataFrame:

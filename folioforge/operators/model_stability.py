@@ -89,3 +89,13 @@ def fit_changes(revised: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame
             *(f"{age}_{name}" for name in ("n_obs", "alpha", "beta_mkt") for age in ("old", "new")),
         )
     )
+
+
+def loadings(coefficients: DataFrame) -> DataFrame:
+    """Each portfolio's four rows of coefficients as one, with the standard error of its alpha."""
+    alpha, *betas = (
+        F.expr(f"max(coef) FILTER (WHERE term = '{term}') AS {name}")
+        for term, name in zip(least_squares.TERMS, least_squares.COEFFICIENTS)
+    )
+    error = F.expr("max(std_err) FILTER (WHERE term = 'const') AS alpha_std_err")
+    return coefficients.groupBy("portfolio_id", "status", "n_obs").agg(alpha, error, *betas)

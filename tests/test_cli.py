@@ -18,6 +18,7 @@ MAPPING = "ticker=Symbol;shares=Qty;name=Company"
 BARS = "--bars @price_bars"
 FACTORS = "--factors factors.txt"
 MACRO = "--macro @macro_observations"
+PORTFOLIOS = "--portfolios @portfolios"
 POSITIONS = "--positions @position_snapshots"
 SNAPSHOTS = "--snapshots @position_snapshots"
 MODEL = f"--weights @portfolio_weights {BARS} {FACTORS}"
@@ -73,7 +74,7 @@ def test_sync_value_and_fit_recover_planted_loadings(spark, run, tmp_path, capsy
     [
         ("Symbol,Qty\nAAA,1\n", r"bad_columns.*'Company'.*\['Symbol', 'Qty'\]"),
         ("Symbol,Qty,Company\naaa,1\nAAA,2\n", "duplicate_ticker.*'row_no': 3, 'ticker': 'AAA'"),
-        ("", "no sheets"),
+        ("", "empty_sheet"),
     ],
 )
 def test_a_strict_run_exits_with_the_reason(run, tmp_path, capsys, sheet, reason):
@@ -102,6 +103,10 @@ def test_a_ready_made_query_runs_at_the_given_date(spark, run, awkward_dir, tmp_
     ("commands", "written"),
     [
         (["sync --sheets @sheet_rows --mappings @portfolios"], "positions_latest.csv"),
+        (["publish-positions --sheets @sheet_rows --mappings @portfolios"], "rejected_pulls.csv"),
+        ([f"publish-dashboard {POSITIONS} {BARS} {PORTFOLIOS}"], "rejected_portfolios.csv"),
+        ([f"advance-fits {MODEL}"], "coefficients"),
+        (["ingest-prices --deliveries @price_bars/.."], "quarantined_files.csv"),
         (["import-archive --snapshots @position_snapshots"], "position_snapshots"),
         ([f"backfill {SNAPSHOTS} {BARS} --first-day 2025-01-01"], "holdings_history"),
         ([f"export {POSITIONS} {BARS} --portfolios @portfolios"], "portfolio_summary.csv"),
@@ -109,7 +114,7 @@ def test_a_ready_made_query_runs_at_the_given_date(spark, run, awkward_dir, tmp_
         ([f"store-fits {MODEL}", f"refresh-fits {MODEL} --run-id 1"], "last_refresh/changes"),
         ([f"run-all --sheets @sheet_rows --mappings @portfolios {BARS} {FACTORS}"], "outcomes"),
         ([f"publish {POSITIONS} {BARS} --universe @universe_rows {MACRO}"], "macro"),
-        ([f"merge-prices {BARS} --fetched-since 2025-01-01"], "price_changes"),
+        ([f"merge-prices {BARS} --fetched-since 2025-01-01 --compact"], "price_changes"),
         (["stream-positions --sheets @sheet_rows --portfolios @portfolios"], "positions_latest"),
         ([f"stream-prices {BARS}"], "prices_daily"),
         ([f"stream-returns {BARS}"], "monthly_closes"),
