@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +16,13 @@ from folioforge.operators import (
     allocation,
     alpha,
     exposure,
+    factors,
+    mixes,
     model_stability,
     momentum,
+    returns,
+    sector_models,
+    sectors,
     ticker_models,
     valuation,
 )
@@ -26,6 +33,8 @@ from folioforge.operators.prices import HISTORY_YEARS
 from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize, scratch_folder
 
+_RUN_DATES = (date(2025, 5, 29), date(2025, 5, 30), date(2025, 6, 30), date(2025, 7, 1))
+
 
 def regression_input(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The rows that the model fits: portfolios' excess returns beside the factors."""
@@ -71,6 +80,34 @@ def refresh_factor_model(
     return jobs.refresh_fits(spark, source, folder, fetched_since=fetched_since)
 
 
+def advance_factor_model(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = _RUN_DATES
+) -> DataFrame:
+    """Move one stored model's window through several run dates; give its fits after each."""
+    folder = scratch_folder(spark, "fits")
+
+    def advance(as_of: date) -> DataFrame:
+        stored = jobs.advance_fits(spark, _model_inputs(spark, data_dir, as_of), folder)
+        fits = model_stability.loadings(stored)
+        return materialize(fits.selectExpr(f"DATE '{as_of}' AS as_of", "*"))
+
+    return reduce(DataFrame.union, map(advance, run_dates))
+
+
+def sector_factors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each sector's monthly return, and how far that is above the mean of all sectors."""
+    data = Tables(spark, data_dir, as_of)
+    return _sector_factors(data, data.monthly_closes)
+
+
+def multi_factor_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every portfolio's loadings on all the file's factors and one per sector, at any rank."""
+    data = Tables(spark, data_dir, as_of)
+    file_factors, closes = factors.all_factors(data.factor_lines), materialize(data.monthly_closes)
+    monthly = mixes.portfolio_returns(data.mixes, returns.histories(closes))
+    return sector_models.fit_all_factors(monthly, file_factors, _sector_factors(data, closes))
+
+
 def factor_attribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each month's excess return split into alpha, three factor parts and a residual."""
     return model.attribution(Tables(spark, data_dir, as_of).portfolio_fits)
@@ -161,6 +198,11 @@ def _model_inputs(spark: SparkSession, data_dir: str, as_of: date) -> jobs.Model
     return jobs.ModelInputs(*paths, as_of, factor_columns=FILE_COLUMNS)
 
 
+def _sector_factors(data: Tables, monthly_closes: DataFrame) -> DataFrame:
+    monthly = returns.one_month_returns(monthly_closes)
+    return sector_models.sector_factors(monthly, sectors.known_sectors(data.archive))
+
+
 def _optimal_weights(data: Tables, objective: Objective) -> DataFrame:
     fits = ticker_models.reliable(data.ticker_fits)
     risk = allocation.risk_model(fits, data.factors, return_periods(data.as_of, HISTORY_YEARS))

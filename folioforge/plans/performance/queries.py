@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioforge.operators import backtest, lots, mixes, performance, risk, track_record
+from folioforge.operators import (
+    backtest,
+    lots,
+    mixes,
+    performance,
+    risk,
+    sector_models,
+    sectors,
+    track_record,
+)
 from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize
 
@@ -73,6 +82,13 @@ def realised_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return track_record.realised_returns(track_record.daily_values(data.archive, data.bars, as_of))
 
 
+def sector_attribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How much of a portfolio's monthly lead over all others came from sectors, and from picks."""
+    data = Tables(spark, data_dir)
+    known = sectors.known_sectors(data.archive)
+    return sector_models.attribution(data.archive, data.bars, known, as_of)
+
+
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each portfolio buys and sells per year, relative to its value."""
     data = Tables(spark, data_dir)
