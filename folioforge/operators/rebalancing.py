@@ -13,9 +13,6 @@ from folioforge.operators.skew import lookup
 from folioforge.operators.valuation import portfolio_totals
 from folioforge.sources.scratch import materialize, release, supersede
 
-# The search for each portfolio's pace tries this many at once, until it is known this closely.
-_PACES_PER_PASS = 16
-PACE_TOLERANCE = 1e-3
 _TRIAL = ["portfolio_id", "pace"]
 
 
@@ -90,13 +87,17 @@ def constrained_trades(
     betas: DataFrame,
     own_limits: DataFrame,
     default_limits: TradingLimits = TradingLimits(),
+    *,
+    paces_per_pass: int = 16,
+    pace_tolerance: float = 1e-3,
 ) -> DataFrame:
     """Whole-share trades that move ``target_positions`` toward their targets within the limits.
 
     Every overweight position sells the same fraction of its excess, the ``pace``. The proceeds are
     shared among the underweight positions as far as their sectors have room, and no position
     passes its target. Each portfolio takes the fastest pace found whose rounded trades meet all its
-    limits; where one share exceeds the idle cash allowed, an isolated faster one can be missed.
+    limits. The search tries ``paces_per_pass`` at once and narrows down to ``pace_tolerance``;
+    where one share exceeds the idle cash allowed, an isolated faster pace can be missed.
     Tickers without a positive price are never traded, those without a sector face no sector limit,
     and those without betas count as having none.
 
@@ -116,7 +117,8 @@ def constrained_trades(
         F.expr("sum(greatest(-gap, 0)) AS excess"),
         F.expr(f"max({_whole_shares('-gap')}) > 0 AS can_sell"),
     )
-    paces = _search_paces(positions, default_limits.unless_set(excess, own_limits))
+    limits = default_limits.unless_set(excess, own_limits)
+    paces = _search_paces(positions, limits, paces_per_pass, pace_tolerance)
     sales = _sell(positions, paces.withColumnRenamed("low", "pace"))
     return _buy(sales, _purchase_budgets(sales)).selectExpr(
         "portfolio_id",
@@ -135,7 +137,9 @@ def constrained_trades(
     )
 
 
-def _search_paces(positions: DataFrame, portfolios: DataFrame) -> DataFrame:
+def _search_paces(
+    positions: DataFrame, portfolios: DataFrame, per_pass: int, tolerance: float
+) -> DataFrame:
     """Narrow each portfolio's bracket: the pace ``low`` is allowed, and none beyond ``high`` is."""
     brackets = materialize(
         portfolios.selectExpr(
@@ -150,8 +154,8 @@ def _search_paces(positions: DataFrame, portfolios: DataFrame) -> DataFrame:
     fault = F.expr(f"""CASE WHEN {beta_shift} > max_beta_shift THEN 'beta_shift'
         WHEN -sum(shift) <= max_idle_cash THEN NULL
         WHEN bool_or(lacks_room) THEN 'sector_weight' ELSE 'idle_cash' END AS fault""")
-    steps = f"sequence(0, {_PACES_PER_PASS - 1})"
-    trial_paces = f"explode(transform({steps}, i -> high - (high - low) * i / {_PACES_PER_PASS}))"
+    steps = f"sequence(0, {per_pass - 1})"
+    trial_paces = f"explode(transform({steps}, i -> high - (high - low) * i / {per_pass}))"
     undecided = "high > low"
     while not brackets.where(undecided).isEmpty():
         trials = brackets.where(undecided).selectExpr("*", f"{trial_paces} AS pace")
@@ -177,7 +181,7 @@ def _search_paces(positions: DataFrame, portfolios: DataFrame) -> DataFrame:
         )
         brackets = supersede(brackets, narrowed.select(*brackets.columns))
         release(budgets)
-        undecided = f"high - low > {PACE_TOLERANCE}"
+        undecided = f"high - low > {tolerance}"
     return brackets
 
 

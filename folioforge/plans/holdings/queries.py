@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folioforge.jobs import dashboard
 from folioforge.jobs import holdings as jobs
 from folioforge.operators import exposure, rebalancing, sectors, valuation
+from folioforge.operators.greatest_trades import greatest_trades
 from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources.scratch import materialize, scratch_folder
 
@@ -54,6 +58,20 @@ def export_holdings_files(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return jobs.export_holdings_files(spark, *_positions_and_bars(spark, data_dir), folder, as_of)
 
 
+def publish_dashboard_files(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (date(2025, 6, 27), AS_OF)
+) -> DataFrame:
+    """Replace the two dashboard files on each date in turn, and reconcile one against the other."""
+    sources = (*_positions_and_bars(spark, data_dir), Tables(spark, data_dir).path("portfolios"))
+    folder = scratch_folder(spark, "dashboard")
+
+    def publish(as_of: date) -> DataFrame:
+        dashboard.publish_dashboard(spark, *sources, folder, as_of)
+        return dashboard.reconcile(spark, folder)
+
+    return reduce(DataFrame.union, map(publish, run_dates))
+
+
 def top_holdings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each portfolio's ten largest holdings by weight."""
     return exposure.top_holdings(Tables(spark, data_dir, as_of).holdings)
@@ -76,7 +94,16 @@ def rebalance_to_target(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def constrained_rebalance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Whole-share trades toward the target, within each portfolio's limits, and which one binds."""
+    """The most whole-share trading toward the target that each portfolio's limits allow."""
+    data = Tables(spark, data_dir, as_of)
+    known = sectors.known_sectors(data.archive)
+    return greatest_trades(_targets(data), known, data.ticker_fits, data.trading_limits).select(
+        "portfolio_id", "ticker", "current_shares", "target_shares", "trade_shares", "trade_weight"
+    )
+
+
+def proportional_rebalance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Trades that close all gaps to the target at one pace, and the limit that sets that pace."""
     data = Tables(spark, data_dir, as_of)
     known = sectors.known_sectors(data.archive)
     limits = data.trading_limits

@@ -120,7 +120,7 @@ def test_money_weighted_returns_on_odd_rows(spark, awkward_dir):
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_proposed_trades_respect_every_limit(spark, request, data):
     folder, slack = request.getfixturevalue(data), 1e-9
-    trades = QUERIES["constrained_rebalance"](spark, folder).toPandas()
+    trades = QUERIES["proportional_rebalance"](spark, folder).toPandas()
     everyone = spark.createDataFrame(trades[["portfolio_id"]].drop_duplicates())
     limits = TradingLimits().unless_set(everyone, Tables(spark, folder).trading_limits)
     limits = limits.toPandas().set_index("portfolio_id").sort_index()
