@@ -174,6 +174,9 @@ def square_waves(tmp_path_factory):
         macro_observations=releases,
         portfolio_weights=[(1, "ONE", 1.0), (2, "ONE", 0.5), (2, "NIL", 0.5)],
         universe_rows=[(1, "NIL", "BENCHMARK")],
+        position_snapshots=[
+            (1, date(2022, 6, 1), *held, None, None) for held in [(1, "TWO", 3), (2, "S", 1)]
+        ],
     )
 
 
@@ -224,6 +227,13 @@ WITH_SQUARE_WAVES = {
         ]
     ],
     "macro_factor_correlations": [("S", 32, 0.6, -0.8, 0)],
+    "factor_exposure_history": [(1, date(2022, 6, 1), 1, 1.5, 0.25, 0)],
+    "factor_attribution": [
+        (id_, month, 0.01 + market + rest, 0.01, market, 0, 0, rest)
+        for id_ in (1, 2)
+        for n, month in enumerate(MONTHS)
+        for market, rest in [(0.02 * _sign(n, 1) / id_, 0.01 * _sign(n, 7))]
+    ],
 }
 
 

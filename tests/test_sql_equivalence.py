@@ -10,6 +10,7 @@ from folioforge.plans.catalog import QUERIES
 from tests.compare import assert_same_table, run_sql
 
 WITH_SQL = [name for name in QUERIES if name in plain_sql.names()]
+BY_HEADER = ["load_factors_by_header", "multi_factor_model"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -24,12 +25,13 @@ def test_core_job_matches_its_sql_on_sample_data(spark, sample_dir, name):
     assert_same_table(QUERIES[name](spark, sample_dir), run_sql(name, sample_dir))
 
 
-def test_a_factor_file_without_a_header_is_refused(spark, empty_dir):
+@pytest.mark.parametrize("name", BY_HEADER)
+def test_a_factor_file_without_a_header_is_refused(spark, empty_dir, name):
     with pytest.raises(ValidationError, match="Mkt-RF"):
-        QUERIES["load_factors_by_header"](spark, empty_dir)
+        QUERIES[name](spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "load_factors_by_header"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in BY_HEADER])
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()
     if name == "publish_clean_tables":
