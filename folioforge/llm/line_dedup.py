@@ -14,6 +14,9 @@ Only whether a line has an earlier match matters, so a crowd of near copies need
 4. A crowd that is unlike its first line is tried against more and more of its own early lines.
 5. Those that remain are verified against all their candidates.
 
+Some lines, such as rows of numbers, have no rare word. Short ones then meet on pairs of words
+instead (Wang, Li and Feng 2012), and a key that is still crowded is split over many tasks.
+
 All of it runs as Spark expressions.
 """
 
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from folioforge.llm.expressions import let
 from folioforge.llm.text import WORD, split_at_blanks, words
 from folioforge.operators.columns import computed_once
-from folioforge.operators.skew import lookup
+from folioforge.operators.skew import every_lane, lane, lookup, spread
 from folioforge.sources.scratch import materialize, release, shuffles_released, supersede
 
 # Words are counted by this many bits of their hash. Any fixed order of words keeps the join exact,
@@ -44,6 +47,10 @@ _MEDIUM, _LONG, _WIDE_PARTS = 64, 160, 8
 _BOTH_SIZES = "double(a.size) + b.size"
 # Each further pass over a crowd takes this many times as many of its lines as pivots.
 _PIVOT_GROWTH = 16
+# From this level, about 8,000 occurrences, a word is keyed in pairs in lines of up to _SHORT words.
+COMMON_LEVEL, _SHORT = 26, 16
+# A key with more entries is dealt into lanes of so many. One line in _COUNTED tells which keys do.
+LANE_ENTRIES, _COUNTED = 4096, 32
 
 
 def deduplicate(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -52,6 +59,9 @@ def deduplicate(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     A line goes if its Jaccard similarity to any earlier line, removed or not, is ``threshold`` or
     more. Lines without a word stay, and a null text stays null, with no lines. Repeats of a row are
     one document and lose the same lines. A row without an id has no place and is left as it is.
+    Different texts under one id share their line numbers: each keeps the numbers at which one of
+    them has a new line and none a near repeat. An empty table stays empty, and other columns are
+    ignored.
     """
     rows = docs.select("doc_id", "text")
     kept = _kept_lines(rows, threshold)
@@ -81,9 +91,10 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _remaining_lines(doc_id: Column, kept: Column, lines: Column) -> Column:
     exempt = F.transform(lines, lambda line, i: F.when(doc_id.isNull() | ~line.rlike(WORD), i))
-    numbers = F.sort_array(F.concat(F.coalesce(kept, F.array()), exempt))
+    numbers = F.sort_array(F.array_union(F.coalesce(kept, F.array()), exempt))
     chosen = F.array_compact(F.transform(numbers, lambda number: F.get(lines, number)))
-    return F.when(F.array_size(kept) == F.array_size(lines), lines).otherwise(chosen)
+    keeps_all = (F.array_size(kept) == F.size(lines)) & (F.array_max(kept) < F.size(lines))
+    return F.when(keeps_all, lines).otherwise(chosen)
 
 
 def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
@@ -105,7 +116,7 @@ def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
             originals.select(*_LINE)
             .join(matched, _LINE, "left_anti")
             .groupBy("doc_id")
-            .agg(F.collect_list("line_no").alias("line_numbers"))
+            .agg(F.collect_set("line_no").alias("line_numbers"))
         )
     release(levels, originals, suspects, lines, settled)
     return kept
@@ -153,14 +164,19 @@ def _tokenized(docs: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def _first_of_each_set(lines: DataFrame, least: Fraction) -> DataFrame:
-    """Those lines with their ``size``, their bitmaps, and the keys of their rarest words."""
-    surplus = f"size * {least.denominator - least.numerator}L div {least.denominator}"
+    """Those lines with their ``size``, their bitmaps, and the keys of their rarest words.
+
+    A key is odd if its word is to be paired. Short lines bring one more word for that.
+    """
+    length = f"{_surplus(least)} + if(size <= {_SHORT}, 2, 1)"
+    is_paired = f"size <= {_SHORT} AND token >= {COMMON_LEVEL << 56}L"
+    key = f"hash(token) & -2 | if({is_paired}, 1, 0)"
     sketches = lines.selectExpr(
         *_LINE,
         "size",
         f"{_parity('tokens')} AS bits",
         f"if(size > {_MEDIUM}, {_parity('tokens', 'token & 1L')}, 0L) AS upper_bits",
-        f"transform(slice(tokens, 1, int({surplus}) + 1), token -> hash(token)) AS prefix",
+        f"transform(slice(tokens, 1, {length}), token -> {key}) AS prefix",
         "struct(xxhash64(0, tokens), xxhash64(1, tokens)) AS digest",
     )
     first = F.min(F.struct(*sketches.columns[:-1])).alias("first")
@@ -168,14 +184,70 @@ def _first_of_each_set(lines: DataFrame, least: Fraction) -> DataFrame:
     return sets.select("first.*").where("size > 0")
 
 
+def _surplus(least: Fraction) -> str:
+    """SQL for how many of its words a line of this ``size`` need not share with a similar one."""
+    return f"int(size * {least.denominator - least.numerator}L div {least.denominator})"
+
+
+def _entries(originals: DataFrame, least: Fraction) -> DataFrame:
+    """Each ``key`` at which a line may meet a similar one, with the ``place`` of its first word.
+
+    The rarest word that two similar lines share lies in both prefixes, and the next rarest at most
+    one place beyond them. So a common word is paired with each that follows. It also stands alone
+    if the line may match one that is too long for pairs, or may match by that word alone.
+    """
+    alone = f"size * {least.denominator} >= {(_SHORT + 1) * least.numerator}"
+    alone += f" OR size * {least.numerator} <= {least.denominator}"
+    last = "if(word & 1 = 1, size(prefix) - 1, place)"
+    first = f"if(word & 1 = 1 AND NOT ({alone}), place + 1, place)"
+    return (
+        originals.selectExpr("*", "posexplode(prefix) AS (place, word)")
+        .where(f"place <= {_surplus(least)}")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS partner")
+        .selectExpr("*", "if(partner = place, word & -2, hash(word, prefix[partner])) AS key")
+        .drop("prefix", "word", "partner")
+        # Stored columns count as nullable, which would cost a test per column and pair.
+        .fillna(0)
+    )
+
+
 def _suspects(originals: DataFrame, least: Fraction) -> DataFrame:
-    """The prefix entries through which a line passes the filters with some other line."""
-    entries = originals.selectExpr("*", "posexplode(prefix) AS (place, key)").drop("prefix")
-    # Stored columns count as nullable, which would cost a test per column and pair.
-    entries = entries.fillna(0)
-    other_line = "(a.doc_id <> b.doc_id OR a.line_no <> b.line_no)"
-    condition = F.expr(f"a.key = b.key AND {_filters(least)} AND {other_line}")
-    return entries.alias("a").join(entries.alias("b").hint("merge"), condition, "left_semi")
+    """The prefix entries through which a line passes the filters with some other line.
+
+    Under a crowded key an entry first meets its own lane, which is enough for near copies. Only
+    those left over meet every lane. Which keys count as crowded changes no result.
+    """
+
+    def meeting(seeking: DataFrame, offered: DataFrame, *keys: str) -> DataFrame:
+        same = " AND ".join(f"a.{key} = b.{key}" for key in keys)
+        other_line = "(a.doc_id <> b.doc_id OR a.line_no <> b.line_no)"
+        condition = F.expr(f"{same} AND {_filters(least)} AND {other_line}")
+        return seeking.alias("a").join(offered.alias("b").hint("merge"), condition, "left_semi")
+
+    entries, line = _entries(originals, least), ", ".join(_LINE)
+    counted = _entries(originals.where(f"pmod(hash({line}), {_COUNTED}) = 0"), least)
+    sizes = counted.groupBy("key").agg(F.expr(f"{_COUNTED} * count(*) AS n_all"))
+    crowded = materialize(sizes.where(f"n_all > {LANE_ENTRIES}"))
+    if crowded.isEmpty():
+        return meeting(entries, entries, "key")
+
+    calm = lookup(entries, crowded, ["key"], "left_anti")
+    crowds = lookup(entries, crowded, ["key"]).withColumn("lane", lane(line, "n_all", LANE_ENTRIES))
+    crowds = materialize(crowds)
+    lanes = spread(crowds, "key", "lane")
+    met = materialize(meeting(lanes, lanes, "key", "lane"))
+    left_over = crowds.join(met, [*_LINE, "key", "place"], "left_anti").drop("lane")
+    n_left = left_over.groupBy("key").agg(F.count("*").alias("n_left"))
+    seeking = lookup(left_over, n_left, ["key"]).select(
+        "*",
+        lane(line, "n_left", LANE_ENTRIES).alias("turn"),
+        every_lane("n_all", LANE_ENTRIES).alias("lane"),
+    )
+    offered = lookup(crowds, n_left, ["key"]).withColumn("turn", every_lane("n_left", LANE_ENTRIES))
+    tile = ("key", "turn", "lane")
+    in_tiles = meeting(spread(seeking, *tile), spread(offered, *tile), *tile)
+    found = meeting(calm, calm, "key").select(entries.columns).union(met.select(entries.columns))
+    return found.union(in_tiles.select(entries.columns).distinct())
 
 
 def _suspect_lines(docs: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -65,14 +65,53 @@ def test_a_removed_line_still_removes_later_ones_and_other_columns_stay(document
     }
 
 
-def test_the_first_documents_of_the_sample(spark, sample_dir, sample_texts):
+def by_rare_words(texts):
+    """``brute_force`` at 0.8 for large inputs: a match has one of any fifth of a line's words."""
+    holders, rows = defaultdict(list), []
+    for doc_id, text in sorted(texts.items()):
+        lines, kept = [] if text is None else text.split("\n"), []
+        for line in lines:
+            own = frozenset(words(line))
+            probes = sorted(own, key=lambda word: len(holders[word]))[: len(own) // 5 + 1]
+            earlier = {other for word in probes for other in holders[word]}
+            if not any(9 * len(own & other) >= 4 * (len(own) + len(other)) for other in earlier):
+                kept.append(line)
+            for word in own:
+                holders[word].append(own)
+        rows.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
+    return rows
+
+
+def test_the_whole_sample(spark, sample_dir, sample_texts):
     result = queries.deduplicated_lines(spark, sample_dir)
     rows = sorted(result.collect())
-    assert len(rows) == len(sample_texts)
+    assert rows == by_rare_words(sample_texts)
     assert rows[:300] == brute_force(dict(sorted(sample_texts.items())[:300]))
     assert_no_python(result)
 
 
+@pytest.mark.parametrize(("threshold", "common_level"), [("0.8", 0), ("0.5", 17)])
+def test_lines_without_rare_words_meet_on_pairs_and_in_lanes(
+    documents, monkeypatch, threshold, common_level
+):
+    monkeypatch.setattr(line_dedup, "COMMON_LEVEL", common_level)
+    monkeypatch.setattr(line_dedup, "LANE_ENTRIES", 40)
+    chance, lines = random.Random(1), []
+    for _ in range(300):
+        numbers = list({int(chance.triangular(0, 100, 0)) for _ in range(chance.randint(1, 30))})
+        for _ in range(3):
+            kept = chance.sample(numbers, chance.randint(len(numbers) // 2, len(numbers)))
+            lines.append(" ".join(map(str, kept)))
+    texts = ["\n".join(lines[start::90]) for start in range(90)]
+    found = line_dedup.deduplicate(documents(texts), float(threshold)).collect()
+    assert sorted(found) == brute_force(dict(enumerate(texts)), threshold)
+
+
+def test_two_texts_under_one_id_and_an_empty_table(frame):
+    docs = frame("doc_id bigint, text string", [(1, "a"), (2, "b\na\nc"), (2, "d\na")])
+    found = line_dedup.deduplicate(docs).collect()
+    assert sorted(found) == [(1, "a", 1, 0), (2, "b\nc", 3, 1), (2, "d", 2, 1)]
+    assert line_dedup.deduplicate(docs.limit(0)).collect() == []
 def test_the_table_of_rarities_is_never_copied_into_rows(spark, documents, capsys):
     levels = spark.range(3).selectExpr("collect_list(id)")
     lines = line_dedup._tokenized(documents(["a"]), levels)
