@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,31 @@ from pyspark.sql import functions as F
 
 from folioforge.llm import batches
 from folioforge.llm.text import whole_text
+from folioforge.sources.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
-# The model is broadcast, so its size is bounded: many languages get fewer buckets each.
-MAX_MODEL_CELLS = 1 << 24
 
 _BLANK = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 1 << 18
+# A task hands over its counts whenever it holds this many, however many languages it meets.
+_COUNTED_CELLS = 1 << 23
+
+
+@dataclass(frozen=True)
+class SparseRow:
+    """A language's log-likelihoods: the ``values`` of its ``buckets``, and ``unseen`` elsewhere."""
+
+    buckets: np.ndarray
+    values: np.ndarray
+    unseen: float
+
+    def dense(self, bucket_bits: int) -> np.ndarray:
+        """The log-likelihood of every bucket."""
+        row = np.full(1 << bucket_bits, self.unseen, np.float32)
+        row[self.buckets] = self.values
+        return row
 
 
 @dataclass(frozen=True)
@@ -36,54 +53,73 @@ class LanguageModel:
     """
 
     languages: tuple[str, ...]
+    bucket_bits: int
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    log_likelihoods: tuple[SparseRow, ...]
     typical: np.ndarray
 
 
-def fit(labelled: DataFrame, bucket_bits: int = 16, smoothing: float = 0.1) -> LanguageModel:
+def fit(
+    labelled: DataFrame, bucket_bits: int = 16, smoothing: float = 0.1, max_cells: int = 1 << 26
+) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of all rows that have a ``lang``; repeats count again.
 
-    Each task counts into a matrix of the model's size, so little is shuffled however much is read.
+    Every language gets all the buckets, and only those that it fills are stored, at eight bytes
+    each. The model is broadcast, so one of over ``max_cells`` is refused, never made coarser.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
-    languages = tuple(sizes)
-    bits = min(bucket_bits, (MAX_MODEL_CELLS // max(len(languages), 1)).bit_length() - 1)
+    languages, n_buckets = tuple(sizes), 1 << bucket_bits
 
     def count_ngrams(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(languages), 1 << bits), np.int64)
+        seen: dict[int, np.ndarray] = {}
+
+        def hand_over() -> Iterator[pa.RecordBatch]:
+            while seen:
+                label, counts = seen.popitem()
+                filled = np.flatnonzero(counts)
+                yield pa.record_batch({"cell": label * n_buckets + filled, "n": counts[filled]})
+
         for batch in rows:
             labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
-            for label in np.unique(labels):
+            for label in np.unique(labels).tolist():
                 texts = batch["text"].filter(labels == label)
                 for part in batches.chunks(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
-                    buckets, _ = _ngram_buckets(texts[part], bits)
-                    seen[label] += np.bincount(buckets.ravel(), minlength=1 << bits)
-        cells = np.flatnonzero(seen)
-        yield pa.record_batch({"cell": cells, "n": seen.ravel()[cells]})
+                    buckets = _ngram_buckets(texts[part], bucket_bits)[0].ravel()
+                    seen[label] = seen.get(label, 0) + np.bincount(buckets, minlength=n_buckets)
+                if len(seen) * n_buckets >= _COUNTED_CELLS:
+                    yield from hand_over()
+        yield from hand_over()
 
     totals = (
         labelled.select("lang", whole_text("text").alias("text"))
         .mapInArrow(count_ngrams, "cell bigint, n bigint")
         .groupBy("cell")
         .agg(F.sum("n").alias("n"))
-        .toArrow()
     )
-    counts = np.full((len(languages), 1 << bits), float(smoothing))
-    counts.ravel()[totals["cell"].to_numpy()] += totals["n"].to_numpy()
+    if len(languages) * n_buckets > max_cells:
+        totals = materialize(totals)
+        if totals.count() > max_cells:
+            raise ValueError(f"{len(languages)} languages fill over max_cells={max_cells} buckets.")
+    cells, counts = (column.to_numpy() for column in totals.toArrow().sort_by("cell").columns)
+    rows, typical = [], []
+    for start, end in pairwise(np.searchsorted(cells, np.arange(len(languages) + 1) * n_buckets)):
+        own, buckets = counts[start:end], (cells[start:end] % n_buckets).astype(np.uint32)
+        scale = own.sum() + smoothing * n_buckets
+        values = np.log((own + smoothing) / scale).astype(np.float32)
+        rows.append(SparseRow(buckets, values, np.log(smoothing / scale)))
+        typical.append(own @ values / max(own.sum(), 1))
     documents = np.array(list(sizes.values()), float)
-    log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    counts -= smoothing
-    typical = np.einsum("lb,lb->l", counts, log_likelihoods) / counts.sum(axis=1).clip(1)
-    return LanguageModel(languages, np.log(documents / documents.sum()), log_likelihoods, typical)
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(languages, bucket_bits, log_priors, tuple(rows), np.array(typical))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its posterior ``score`` for each row, from the whole text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    learned no language. A tie goes to the language that sorts first.
+    learned no language. A tie goes to the language that sorts first. Repeated rows stay repeated,
+    an empty table stays empty, and other columns are ignored, whatever their names.
     """
     guess = _guess(docs.sparkSession, model)
     return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
@@ -108,7 +144,7 @@ def _guess(spark: SparkSession, model: LanguageModel, only_familiar: bool = Fals
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     matrix = spark.sparkContext.broadcast(model.log_likelihoods)
     names, log_priors = pa.array([*model.languages, UNDETERMINED]), model.log_priors
-    bits = model.log_likelihoods.shape[1].bit_length() - 1
+    bits = model.bucket_bits
     floors = (model.typical - bits * np.log(2)) / 2
 
     def classify(texts: pa.Array) -> pa.Array:
@@ -117,7 +153,7 @@ def _guess(spark: SparkSession, model: LanguageModel, only_familiar: bool = Fals
         evidence = np.zeros((len(texts), len(log_priors)))
         for language, row in enumerate(matrix.value):
             evidence[lettered, language] = np.add.reduceat(
-                row.take(buckets).sum(axis=0), offsets[:-1][lettered], dtype=float
+                row.dense(bits).take(buckets).sum(axis=0), offsets[:-1][lettered], dtype=float
             )
         # Each character ends one n-gram of every length, which would count it several times.
         joint = log_priors + evidence / LONGEST_NGRAM

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +70,35 @@ def test_nothing_to_learn_from(frame, documents, model):
     assert {row[1:] for row in language_id.identify(docs, blank).collect()} == {("und", 0.0)}
     assert [row.doc_id for row in language_id.keep_identified(docs, blank).collect()] == [0]
     assert language_id.identify(documents([]), model).collect() == []
+
+
+def test_many_languages_keep_all_their_buckets_or_are_refused(frame, documents):
+    labelled = frame(LABELLED, [(chr(0x4E00 + n) * 3, f"l{n}") for n in range(257)])
+    model = language_id.fit(labelled.coalesce(1))
+    assert (len(model.languages), model.bucket_bits) == (257, 16)
+    assert language_id.identify(documents([chr(0x4E00 + 256) * 9]), model).first()[1] == "l256"
+    with pytest.raises(ValueError, match="257 languages"):
+        language_id.fit(labelled, max_cells=1000)
+
+
+def ngrams(text):
+    """The letters and the blank after each word, alone and with up to two characters before."""
+    for word in (f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())):
+        for end in range(2, len(word) + 1):
+            yield from ((length, word[max(end - length, 0) : end]) for length in (1, 2, 3))
+
+
+def test_posteriors_equal_plain_naive_bayes_also_for_repeated_rows(frame, documents):
+    rows = [("ab ba, AB", "p"), ("abc cab", "p"), ("bc 7 cb bé", "q")]
+    texts, n_buckets = ["ab", "b c", "cb ab é", "bcb"], 1 << 20
+    expected = []
+    for doc_id, text in enumerate(texts):
+        joint = {}
+        for language, n_rows in Counter(lang for _, lang in rows).items():
+            seen = Counter(ngrams(" ".join(text for text, lang in rows if lang == language)))
+            chances = ((seen[x] + 0.1) / (seen.total() + 0.1 * n_buckets) for x in ngrams(text))
+            joint[language] = n_rows * math.prod(chances) ** (1 / 3)
+        best = max(joint, key=joint.get)
+        expected += [(doc_id, best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-4))] * 2
+    docs, model = documents(texts), language_id.fit(frame(LABELLED, rows), bucket_bits=20)
+    assert sorted(language_id.identify(docs.union(docs), model).collect()) == expected
