@@ -6,14 +6,17 @@ are therefore partitioned by size. For each partition a document is cut into blo
 the partition's items. If the document holds a share ``t`` of an item's shingles, wherever they
 lie, then under each hash function some block has the item's minimum with probability at least
 ``t / 2``, however long the document is. Candidates are verified on the shingles themselves.
+
+Items that share wording share minima, and a document with that wording would collide with them
+all. But a match lacks few of an item's shingles, so it holds one of the rarest few. A collision on
+such a crowded minimum therefore proposes only the items whose rare shingles the document has.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache, partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioforge.llm import batches
-from folioforge.llm.text import whole_text
+from folioforge.llm.text import ascii_lower, whole_text, words
+from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
 from folioforge.sources.scratch import materialize
 
@@ -30,11 +34,13 @@ from folioforge.sources.scratch import materialize
 SHARD_BYTES = 64 << 20
 LARGEST_BLOCK = 64
 SHINGLE_WORDS = 5
+# A minimum that more items have is crowded.
+CROWDED_ITEMS = 16
 
 _MATCHES = pa.list_(
     pa.struct([("item_key", pa.string()), ("n_shared", pa.int64()), ("n_shingles", pa.int64())])
 )
-_SIGNATURE = "width bigint, block bigint, minima binary"
+_SIGNATURE = "width bigint, n_shingles bigint, minima binary, hashes array<bigint>"
 _WHITE_SPACE = list(b" \t\n\v\f\r")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK_BYTES = 1 << 19
@@ -56,29 +62,11 @@ def find_contamination(
 
     Words are compared with A to Z in lower case. An item shorter than a shingle is one shingle of
     its own length, found wherever its words stand in a row. Null and wordless texts match
-    nothing, repeated rows give one row, and an empty table on either side gives no rows.
+    nothing, repeated rows give one row, and an empty table on either side gives no rows. Other
+    columns are ignored, whatever their names.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    n_hashes = math.ceil(math.log(miss_rate) / math.log(1 - threshold / 2))
-    items = benchmark.select("item_id", whole_text("text").alias("text"))
-    items = items.withColumn("item_key", F.sha2("text", 256))
-    hasher = MinHasher(shingle_words, n_hashes)
-    texts = items.select("item_key", "text").distinct()
-    signatures = batches.map_texts("text", hasher.sign, _SIGNATURE, _CHUNK_BYTES)
-    texts = materialize(texts.withColumn("signature", signatures))
-    index_bytes = texts.agg(F.sum(F.octet_length("text") + 32 * n_hashes)).first()[0] or 1
-    n_shards = math.ceil(index_bytes / shard_bytes)
-
-    def search(shard: int) -> DataFrame:
-        members = texts.where(F.pmod(F.xxhash64("item_key"), F.lit(n_shards)) == shard)
-        signed = members.select("item_key", "text", "signature.*").where("width > 0")
-        index = ContainmentIndex(signed.toArrow(), hasher, threshold)
-        kind = "array<struct<item_key string, n_shared bigint, n_shingles bigint>>"
-        matches = batches.map_texts("text", index.search, kind, _CHUNK_BYTES)
-        return materialize(docs.select("doc_id", F.inline(matches)))
-
-    found = reduce(DataFrame.union, map(search, range(n_shards)))
+    items = _keyed(benchmark)
+    found = _search(docs, items, shingle_words, threshold, miss_rate, shard_bytes)
     return (
         lookup(found, items.select("item_key", "item_id").distinct(), ["item_key"])
         .select("doc_id", "item_id", "n_shared", "n_shingles")
@@ -88,38 +76,85 @@ def find_contamination(
 
 
 def remove_contaminated(
-    docs: DataFrame, benchmark: DataFrame, originals: DataFrame | None = None, **search_options
+    docs: DataFrame,
+    benchmark: DataFrame,
+    originals: DataFrame | None = None,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = 0.8,
+    miss_rate: float = 1e-7,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not reported by ``find_contamination``.
 
     Shortening a text can take a leak below the threshold and leave the rest of it. Given the
     ``originals``, a document also goes if it keeps any shingle of an item found in its original.
+    Both are searched with one index.
     """
-    found = find_contamination(docs, benchmark, **search_options).select("doc_id")
+
+    def marked(rows: DataFrame, is_original: bool) -> DataFrame:
+        return rows.selectExpr(f"struct(doc_id, {is_original} AS is_original) AS doc_id", "text")
+
+    searched, items = marked(docs, False), _keyed(benchmark)
+    if originals is not None:
+        searched = searched.union(marked(originals, True))
+    found = _search(searched, items, shingle_words, threshold, miss_rate, shard_bytes)
+    found = found.select("doc_id.*", "item_key")
+    leaking = found.where("NOT is_original").select("doc_id")
     if originals is not None:
-        found = found.union(_remnants(docs, benchmark, originals, **search_options))
-    return docs.join(materialize(found.distinct()), "doc_id", "left_anti").select(docs["*"])
+        cut_down = found.where("is_original").join(leaking, "doc_id", "left_anti")
+        leaking = leaking.union(_remnants(docs, materialize(cut_down), items, shingle_words))
+    return docs.join(materialize(leaking.distinct()), "doc_id", "left_anti").select(docs["*"])
+
+
+def _keyed(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select("item_id", whole_text("text").alias("text"))
+    return items.withColumn("item_key", F.sha2("text", 256))
 
 
-def _remnants(
+def _search(
     docs: DataFrame,
-    benchmark: DataFrame,
-    originals: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    **search_options,
+    items: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    miss_rate: float,
+    shard_bytes: int,
 ) -> DataFrame:
-    """The ``doc_id`` of documents that keep a shingle of an item found in their original."""
+    """``doc_id``, ``item_key``, ``n_shared`` and ``n_shingles`` of every match of every row."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    n_hashes = math.ceil(math.log(miss_rate) / math.log(1 - threshold / 2))
+    hasher = MinHasher(shingle_words, n_hashes)
+    texts = items.select("item_key", "text").distinct()
+    signatures = batches.map_texts("text", hasher.sign, _SIGNATURE, _CHUNK_BYTES)
+    texts = materialize(texts.withColumn("signature", signatures))
+    item_bytes = f"octet_length(text) + 16L * size(signature.hashes) + {32 * n_hashes}"
+    index_bytes = texts.selectExpr(f"sum({item_bytes})").first()[0] or 1
+    n_shards = math.ceil(index_bytes / shard_bytes)
 
-    @F.udf("boolean", useArrow=False)
-    def overlaps(text: str, item: str) -> bool:
-        width = _width(item, shingle_words)
-        return not _shingles(item, width).isdisjoint(_shingles(text, width))
+    def search(shard: int) -> DataFrame:
+        members = texts.where(F.pmod(F.xxhash64("item_key"), F.lit(n_shards)) == shard)
+        signed = members.select("item_key", "text", "signature.*").where("width > 0")
+        index = ContainmentIndex(signed.toArrow(), hasher, threshold)
+        kind = "array<struct<item_key string, n_shared bigint, n_shingles bigint>>"
+        matches = batches.map_texts("text", index.search, kind, _CHUNK_BYTES)
+        return materialize(docs.select("doc_id", F.inline(matches)))
 
-    named_by_text = benchmark.select(whole_text("text").alias("item_id"), "text")
-    leaks = find_contamination(originals, named_by_text, shingle_words, **search_options)
-    leaks = materialize(leaks.selectExpr("doc_id", "item_id AS item"))
+    return reduce(DataFrame.union, map(search, range(n_shards)))
+
+
+def _remnants(docs: DataFrame, leaks: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``doc_id`` of documents that keep a shingle of the item that ``leaks`` gives for them."""
+    distinct = items.select("item_key", ascii_lower("text").alias("text")).distinct()
+    starts = f"sequence(1, greatest(size(words) - {shingle_words} + 1, 1))"
+    shingle = f"concat_ws(' ', '', slice(words, start, {shingle_words}), '')"
+    shingled = computed_once(distinct, {"words": words("text")}).selectExpr(
+        "item_key", f"transform({starts}, start -> {shingle}) AS shingles"
+    )
     suspects = lookup(docs.select("doc_id", "text"), leaks, ["doc_id"])
-    return suspects.where(overlaps(whole_text("text"), "item")).select("doc_id")
+    suspects = computed_once(suspects, {"text": ascii_lower(whole_text("text"))})
+    spaced = F.concat_ws(" ", F.lit(""), words("text"), F.lit(""))
+    both = lookup(computed_once(suspects, {"text": spaced}), shingled, ["item_key"])
+    return both.where("exists(shingles, shingle -> contains(text, shingle))").select("doc_id")
 
 
 def _width(item: str, shingle_words: int) -> int:
@@ -128,8 +163,8 @@ def _width(item: str, shingle_words: int) -> int:
 
 
 def _shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
-    words = text.encode().lower().split()
-    return set(zip(*(words[step:] for step in range(width))))
+    tokens = text.encode().lower().split()
+    return set(zip(*(tokens[step:] for step in range(width))))
 
 
 class MinHasher:
@@ -144,19 +179,24 @@ class MinHasher:
         self.byte_values[_WHITE_SPACE] = 0
 
     def sign(self, items: pa.Array) -> pa.Array:
-        """Each item's shingle ``width``, ``block`` size and packed ``minima``; zero if wordless."""
-        widths, blocks = np.zeros((2, len(items)), np.int64)
-        for item, text in enumerate(items.to_pylist()):
-            if size := len(_shingles(text, width := _width(text, self.width))):
-                widths[item], blocks[item] = width, min(1 << size.bit_length() - 1, LARGEST_BLOCK)
+        """Each item's shingle ``width``, ``n_shingles``, packed ``minima`` and distinct ``hashes``.
+
+        A wordless item has a width of zero.
+        """
+        widths = np.array([_width(text, self.width) for text in items.to_pylist()], np.int64)
+        sizes = np.array([*map(len, map(_shingles, items.to_pylist(), widths))], np.int64)
         minima = np.zeros((len(items), len(self.multipliers)), np.uint64)
+        distinct = [np.empty(0, np.int64)] * len(items)
         for width in np.unique(widths[widths > 0]):
             members = np.flatnonzero(widths == width)
             hashes, offsets = self.shingle_hashes(items.take(members), width)
             for column, multiplier in enumerate(self.multipliers):
                 minima[members, column] = np.minimum.reduceat(hashes * multiplier, offsets[:-1])
+            for item, own in zip(members, np.split(hashes.view(np.int64), offsets[1:-1])):
+                distinct[item] = np.unique(own)
         packed = pa.array([row.tobytes() for row in minima], pa.binary())
-        return pa.StructArray.from_arrays([widths, blocks, packed], ["width", "block", "minima"])
+        fields = [widths, sizes, packed, pa.array(distinct, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["width", "n_shingles", "minima", "hashes"])
 
     def shingle_hashes(self, texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A ragged array of shingle hashes. Anagrams hash alike, which only adds candidates."""
@@ -168,59 +208,115 @@ class MinHasher:
         starts = np.flatnonzero(in_word & after_gap[:-1])
         first_words = np.searchsorted(starts, offsets)
 
-        words = np.add.reduceat(values, starts)
-        hashes = np.zeros_like(words)
+        word_hashes = np.add.reduceat(values, starts)
+        hashes = np.zeros_like(word_hashes)
         for step in range(width):
-            hashes = (hashes + np.roll(words, -step)) * _MIXER
+            hashes = (hashes + np.roll(word_hashes, -step)) * _MIXER
             hashes ^= hashes >> np.uint64(32)
         counts = np.maximum(np.diff(first_words) - width + 1, 0)
         return hashes[batches.ranges(first_words[:-1], counts)], batches.offsets_of(counts)
 
 
+class _Postings:
+    """The items that have each of some hash values."""
+
+    def __init__(self, values: np.ndarray, items: np.ndarray) -> None:
+        distinct, self.sizes = np.unique(values, return_counts=True)
+        self.values, self.items = pd.Index(distinct), items[np.argsort(values)]
+        self.starts = batches.offsets_of(self.sizes)
+
+    def hits(self, rows: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a row and the place of a value that a column of it probes for."""
+        places = self.values.get_indexer(probes.ravel())
+        found = np.flatnonzero(places >= 0)
+        return _distinct_pairs(rows[found % len(rows)], places[found])
+
+    def walk(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with each item at its place."""
+        sizes = self.sizes[places]
+        return np.repeat(rows, sizes), self.items[batches.ranges(self.starts[places], sizes)]
+
+
 class ContainmentIndex:
     """A table of ``item_key``, ``text`` and the signatures' fields, by partition of item sizes."""
 
     def __init__(self, items: pa.Table, hasher: MinHasher, threshold: float) -> None:
         self.keys, self.texts = (items[name].combine_chunks() for name in ("item_key", "text"))
         self.hasher, self.threshold = hasher, threshold
+        widths, sizes = (items[name].to_numpy() for name in ("width", "n_shingles"))
+        lists = items["hashes"].combine_chunks()
+        self.hashes = lists.flatten().to_numpy().view(np.uint64)
+        self.n_hashes = lists.value_lengths().to_numpy()
+        self.starts = batches.offsets_of(self.n_hashes)[:-1]
+        self.may_lack = (sizes * (1 - threshold) + 1e-6).astype(np.int64)
+
         minima = np.frombuffer(b"".join(items["minima"].to_pylist()), np.uint64)
         minima = minima.reshape(len(items), len(hasher.multipliers))
-        by_size = items.select(["width", "block"]).to_pandas().groupby(["width", "block"]).indices
-        self.partitions = {size: self._postings(m, minima[m]) for size, m in by_size.items()}
+        blocks = np.minimum(1 << np.log2(sizes).astype(np.int64), LARGEST_BLOCK)
+        rare_hashes, rare_owners = self._rarest()
+        self.partitions: dict[int, dict[int, _Postings]] = {}
+        self.rare: dict[int, _Postings] = {}
+        for width in np.unique(widths).tolist():
+            own = widths[rare_owners] == width
+            self.rare[width] = _Postings(rare_hashes[own], rare_owners[own])
+            self.partitions[width] = {}
+            for block in np.unique(blocks[widths == width]).tolist():
+                members = np.flatnonzero((widths == width) & (blocks == block))
+                owners = np.repeat(members, minima.shape[1])
+                self.partitions[width][block] = _Postings(minima[members].ravel(), owners)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of items that it is verified to contain."""
-        candidates = defaultdict(set)
-        for row, item in self._collisions(texts):
-            candidates[row].add(item)
         matches = [[] for _ in range(len(texts))]
-        for row, items in candidates.items():
-            held = cache(partial(_shingles, texts[row].as_py()))
-            for item in sorted(items):
-                text = self.texts[item].as_py()
-                wanted = _shingles(text, width := _width(text, self.hasher.width))
-                if (shared := len(wanted & held(width))) / len(wanted) >= self.threshold:
-                    matches[row].append((self.keys[item].as_py(), shared, len(wanted)))
+        for width in self.partitions:
+            hashes, offsets = self.hasher.shingle_hashes(texts, width)
+            pairs = map(np.concatenate, zip(*self._collisions(width, hashes, offsets)))
+            rows, items = _distinct_pairs(*pairs)
+            rows, firsts = np.unique(rows, return_index=True)
+            for row, candidates in zip(rows.tolist(), np.split(items, firsts[1:])):
+                likely = self._lacking_few(candidates, hashes[offsets[row] : offsets[row + 1]])
+                held = _shingles(texts[row].as_py(), width) if len(likely) else set()
+                for item in likely.tolist():
+                    wanted = _shingles(self.texts[item].as_py(), width)
+                    if (shared := len(wanted & held)) / len(wanted) >= self.threshold:
+                        matches[row].append((self.keys[item].as_py(), shared, len(wanted)))
         return pa.array(matches, _MATCHES)
 
-    @staticmethod
-    def _postings(items: np.ndarray, minima: np.ndarray) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-        """The distinct minima of some items, and a ragged array of the items that have each."""
-        values, counts = np.unique(minima, return_counts=True)
-        owners = items[np.argsort(minima, axis=None) // minima.shape[1]]
-        return pd.Index(values), owners, batches.offsets_of(counts)
-
-    def _collisions(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
-        hashed = cache(partial(self.hasher.shingle_hashes, texts))
-        for (width, block), (values, owners, bounds) in self.partitions.items():
-            hashes, offsets = hashed(width)
-            n_blocks = -(-np.diff(offsets) // block)
-            rows = np.repeat(np.arange(len(texts)), n_blocks)
+    def _rarest(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each item's rarest hashes, one more than a match may lack, and whose they are."""
+        owners = np.repeat(np.arange(len(self.n_hashes)), self.n_hashes)
+        _, which, counts = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        by_rarity = np.lexsort([counts[which], owners])
+        kept = by_rarity[batches.ranges(self.starts, np.minimum(self.may_lack + 1, self.n_hashes))]
+        return self.hashes[kept], owners[kept]
+
+    def _collisions(
+        self, width: int, hashes: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and the items that share a minimum with one of their blocks."""
+        lengths, in_crowds = np.diff(offsets), []
+        for block, postings in self.partitions[width].items():
+            n_blocks = -(-lengths // block)
+            rows = np.repeat(np.arange(len(lengths)), n_blocks)
             starts = offsets[rows] + block * batches.ranges(np.zeros_like(n_blocks), n_blocks)
             blocks = hashes[np.minimum(starts + np.arange(block)[:, None], offsets[rows + 1] - 1)]
             minima = np.array([(blocks * m).min(axis=0) for m in self.hasher.multipliers])
-            places = values.get_indexer(minima.ravel())
-            hits = np.flatnonzero(places >= 0)
-            for row, place in set(zip(rows[hits % len(rows)].tolist(), places[hits].tolist())):
-                for item in owners[bounds[place] : bounds[place + 1]].tolist():
-                    yield row, item
+            rows, places = postings.hits(rows, minima)
+            is_crowded = postings.sizes[places] > CROWDED_ITEMS
+            in_crowds.append(rows[is_crowded])
+            yield postings.walk(rows[~is_crowded], places[~is_crowded])
+        rows, rare = np.unique(np.concatenate(in_crowds)), self.rare[width]
+        probes = hashes[batches.ranges(offsets[rows], lengths[rows])]
+        yield rare.walk(*rare.hits(np.repeat(rows, lengths[rows]), probes))
+
+    def _lacking_few(self, items: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """The items of which these hashes lack no more than a match may lack shingles."""
+        wanted = self.hashes[batches.ranges(self.starts[items], self.n_hashes[items])]
+        held = np.sort(held)
+        is_lacking = held.take(np.searchsorted(held, wanted), mode="clip") != wanted
+        lacking = batches.sums(is_lacking, batches.offsets_of(self.n_hashes[items]))
+        return items[lacking <= self.may_lack[items]]
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(first << 32 | second), 1 << 32)

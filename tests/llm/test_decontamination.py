@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
-from folioforge.llm import batches, queries
+from folioforge.llm import batches, decontamination, queries
 from folioforge.llm.decontamination import find_contamination, remove_contaminated
 from tests.llm.corpus import ODD_TEXTS, lower_words, prose, shingles
 
@@ -81,3 +82,21 @@ def test_items_are_hashed_only_in_tasks(frame, documents, monkeypatch):
 def test_empty_tables(frame, documents):
     assert find_contamination(documents([]), frame(BENCHMARK, ITEMS)).collect() == []
     assert find_contamination(documents(ODD_TEXTS), frame(BENCHMARK, [])).collect() == []
+
+
+def test_shared_wording_proposes_few_items_and_loses_no_match(monkeypatch):
+    stem = "which of the following statements is true"
+    items = [(str(n), f"{stem} {prose(n, 1 + n % 20)}") for n in range(1000)] + [("stem", stem)]
+    texts = [f"{prose(-5000 - n, 50)} {stem} {prose(n, n % 20)}" for n in range(60)]
+    hasher = decontamination.MinHasher(5, 32)
+    keys, wordings = map(pa.array, zip(*items))
+    signed = pa.Table.from_struct_array(hasher.sign(wordings))
+    table = signed.append_column("item_key", keys).append_column("text", wordings)
+    index, proposed = decontamination.ContainmentIndex(table, hasher, 0.8), []
+    lacking_few = index._lacking_few
+    monkeypatch.setattr(index, "_lacking_few", lambda x, y: proposed.extend(x) or lacking_few(x, y))
+
+    matches = index.search(pa.array(texts)).to_pylist()
+    found = {(row, *match.values()) for row, own in enumerate(matches) for match in own}
+    assert found == {match[:4] for match in brute_force(dict(enumerate(texts)), items)}
+    assert len(texts) < len(found) <= len(proposed) < 20 * len(texts)

@@ -58,6 +58,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     encoded = sorted(encode(spark, docs, str(tmp_path)).collect())
     assert encoded == sorted((doc_id, own, len(own)) for doc_id, own in ids)
     assert [row.doc_id for row in encoded] == [1, 1, 2, 3, 4]
+    left = [(1, texts[1]), (1, texts[1]), (2, line(3, 30)), (3, texts[3]), (4, texts[4])]
+    whole_run = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids").collect()
+    assert sorted(whole_run) == [(i, library.encode(text, add_eos=True)) for i, text in left]
 
 
 def test_a_leak_is_dropped_after_losing_a_repeated_line(spark, tmp_path):
