@@ -5,8 +5,9 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,22 +21,25 @@ TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|gclid|fbclid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
 _RECORDS_PER_BATCH = 256
+_READ_BYTES = 1 << 20
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the plain or gzipped WARC files at ``path``, as bytes.
+    """Each ``record`` of the plain or gzipped WARC files at ``path``, with its ``archive``.
 
-    A task holds one file at a time, which by convention is at most a gigabyte.
+    An archive that is cut off or corrupt gives its records up to the fault, then one row marked
+    ``damaged`` with what there is of the next. A task holds one file at a time, which by
+    convention is at most a gigabyte.
     """
 
     def split(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = (content.as_py() for batch in files for content in batch["content"])
-        records = chain.from_iterable(map(_records, contents))
-        while some := list(islice(records, _RECORDS_PER_BATCH)):
-            yield pa.record_batch({"record": some})
+        archives = (row for batch in files for row in zip(batch["path"], batch["content"]))
+        rows = ((name.as_py(), *row) for name, data in archives for row in _records(data.as_py()))
+        while some := list(islice(rows, _RECORDS_PER_BATCH)):
+            yield pa.record_batch([*map(pa.array, zip(*some))], ["archive", "record", "damaged"])
 
-    archives = spark.read.format("binaryFile").load(path).select("content")
-    return archives.mapInArrow(split, "record binary")
+    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    return archives.mapInArrow(split, "archive string, record binary, damaged boolean")
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -123,16 +127,23 @@ def _header_lines(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, i: (i > 0) & line.contains(":")), split)
 
 
-def _records(content: bytes) -> Iterator[bytes]:
+def _records(content: bytes) -> Iterator[tuple[bytes, bool]]:
     """Frame by Content-Length, so that a payload may hold anything, even another archive."""
-    stream = io.BytesIO(content)
+    stream, head = io.BytesIO(content), b""
     if content.startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
-    for head in stream:
-        if head.startswith(b"WARC/"):
+    try:
+        for head in filter(lambda line: line.startswith(b"WARC/"), stream):
             for line in stream:
                 head += line
                 if not line.strip():
                     break
-            length = re.search(rb"(?im)^content-length:\s*(\d+)", head)
-            yield head + stream.read(int(length[1]) if length else 0)
+            declared = re.search(rb"(?im)^content-length:\s*(\d+)", head)
+            missing, block = int(declared[1]) if declared else 0, []
+            while missing and (piece := stream.read(min(missing, _READ_BYTES))):
+                block.append(piece)
+                missing -= len(piece)
+            yield b"".join([head, *block]), missing > 0 or not declared
+            head = b""
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield head, True

@@ -124,3 +124,14 @@ def test_files_are_framed_by_length(spark, tmp_path):
     parsed = warc.parse_records(warc.read_records(spark, str(tmp_path)))
     expected = [("inner", b"x"), ("outer", b"\r\n\r\n" + inner)] * 2
     assert sorted(parsed.select("record_id", "payload").collect()) == sorted(expected)
+
+
+def test_a_damaged_archive_gives_its_whole_records_and_is_reported(spark, tmp_path):
+    first, second = (record(name, "http://a.example/", 1, [], b"x" * 99) for name in "12")
+    # Made-up damage: archives that are cut off, and one with bytes that are not gzip.
+    (tmp_path / "cut.warc").write_bytes(first + second[:-50])
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second)[:-30])
+    (tmp_path / "noise.warc.gz").write_bytes(gzip.compress(first) + b"noise")
+    rows = warc.read_records(spark, str(tmp_path))
+    assert len({row.archive for row in rows.where("damaged").collect()}) == 3
+    assert warc.parse_records(rows).where("complete").select("record_id").collect() == [("1",)] * 3
