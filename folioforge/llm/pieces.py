@@ -119,7 +119,8 @@ class PieceModel:
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, for each row, repeated rows included.
 
-    A null or empty text gets only the begin and end ids that the model adds.
+    A null or empty text gets only the begin and end ids that the model adds. An empty table stays
+    empty, and other columns are ignored, whatever their names.
     """
     ids = batches.map_texts("text", model.encode, "array<int>", _CHUNK_BYTES)
     return docs.select("doc_id", ids.alias("ids"))
@@ -141,7 +142,10 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``encode`` and ``decode`` in one pass: ``doc_id``, ``ids`` and the ``decoded`` text."""
+    """``encode`` and ``decode`` in one pass: ``doc_id``, ``ids`` and the ``decoded`` text.
+
+    Odd rows and tables are treated as in ``encode``, so a null text decodes to the empty one.
+    """
 
     def both_ways(texts: pa.Array) -> pa.Array:
         ids = model.encode(texts)

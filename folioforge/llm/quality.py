@@ -74,7 +74,8 @@ def judge(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = -0.
     - ``base_failed``: fewer than ten words, or over a fifth of them repeated.
 
     A row is kept if it has not failed and its ``log_ratio`` is ``min_log_ratio`` or more. A null
-    or empty text has zeros and fails. Repeated rows stay repeated, and nothing is shuffled.
+    or empty text has zeros and fails. Repeated rows stay repeated, and nothing is shuffled. An
+    empty table stays empty, and other columns are ignored, whatever their names.
     """
     rows = computed_once(_with_words(docs), {"unigrams": "transform(words, word -> hash(word))"})
     rows = computed_once(

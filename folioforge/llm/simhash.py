@@ -49,6 +49,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     A bit is set if it is set in the XXH64 of more than half of the word shingles, repeats included,
     with A to Z in lower case. A text shorter than a shingle is one shingle, and a null or wordless
     text has the fingerprint 0. Rows with the same id, null included, vote together as one document.
+    An empty table stays empty, and other columns are ignored, whatever their names.
     """
     lowered = computed_once(docs.select("doc_id", "text"), {"text": ascii_lower("text")})
     tokens = computed_once(lowered, {"words": words("text")})

@@ -36,6 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``tokenizer_path`` is a byte-level BPE file of the ``tokenizers`` library, and the counts are
     that library's, with nothing added or truncated. A special token's string inside a text is one
     token. A null or empty text has no bytes and no tokens, and an empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     counter = TokenCounter(tokenizer_path)
     return docs.select(

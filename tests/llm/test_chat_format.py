@@ -13,8 +13,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from folioforge.llm.chat_audit import conversation_digests
 from folioforge.llm.chat_format import INSTRUCT, Role, format_chats
-from tests.llm.corpus import ODD_TEXTS, assert_no_python
+from tests.llm.corpus import ODD_TEXTS, assert_no_python, sha256
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -70,3 +71,13 @@ def test_an_empty_table(frame):
 def test_markers_that_could_not_be_read_back_are_refused(opener):
     with pytest.raises(ValueError):
         replace(INSTRUCT, roles={**INSTRUCT.roles, "system": Role(opener, "</s>")})
+
+
+def test_digests_read_back_equal_those_of_the_given_turns(frame):
+    texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]"]
+    rows = [(1, 500 * n, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
+    said = "".join(f"{role}\n{text or ''}\n" for *_, role, text in rows)
+    learned = "".join(texts[1::2])
+    digests = conversation_digests(frame(TURNS, rows[::-1]))
+    assert digests.first()[:5] == (1, len(rows), sha256(said), len(learned), sha256(learned))
+    assert_no_python(digests)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
+import pytest
+
 from folioforge.llm import quality, queries
 from tests.llm.corpus import ODD_TEXTS, assert_no_python, prose, words
 
@@ -63,3 +66,19 @@ def test_verdicts_on_held_out_labels(spark, sample_dir):
 def test_an_empty_table(documents):
     docs = documents([])
     assert quality.judge(docs, quality.fit(docs, docs, bucket_bits=6)).collect() == []
+
+
+def test_log_ratios_equal_those_of_plain_counts(documents):
+    def ngrams(text):
+        found = words(text)
+        pairs = zip(found, [*found[1:], None])
+        return [*found, *pairs, *((word[-1],) for word in found)]
+
+    texts = ["good plain words " * 20, "plain good prose", "BUY now !!! " * 30, "good now prose"]
+    trusted, raw = (Counter(x for t in some for x in ngrams(t)) for some in (texts[:2], texts))
+    share = trusted.total() / raw.total()
+    logs = [[math.log((trusted[x] + 10) / (raw[x] * share + 10)) for x in ngrams(t)] for t in texts]
+    docs = documents(texts)
+    judged = sorted(quality.judge(docs, quality.fit(docs, docs.where("doc_id < 2"))).collect())
+    expected = [sum(own) / len(own) for own in logs]
+    assert [row.log_ratio for row in judged] == pytest.approx(expected, abs=1e-3)

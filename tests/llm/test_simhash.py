@@ -74,3 +74,7 @@ def test_the_first_of_each_group_stays_and_wordless_texts_are_one_group(document
     docs = documents([None, text, " ", f"{text} more", prose(3, 2000), text.upper()])
     kept = simhash.keep_first_of_each(docs).collect()
     assert sorted(kept) == sorted(docs.where("doc_id IN (0, 1, 4)").collect())
+
+
+def test_an_empty_table(documents):
+    assert simhash.components(simhash.fingerprints(documents([]))).collect() == []

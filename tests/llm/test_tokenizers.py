@@ -109,3 +109,11 @@ def test_piece_digests_of_the_sample(spark, sample_dir, sample_texts):
         (i, len(ids), sha256(" ".join(map(str, ids))), sha256(PIECE_LIBRARY.decode(ids)))
         for i, ids in encoded.items()
     )
+
+
+def test_repeated_rows_are_each_encoded_and_decoded(documents):
+    docs, path = documents(["twice over", None]), tokenizer_file(queries.PIECE_VOCABULARY)
+    library = SentencePieceProcessor(model_file=path)
+    expected = [(i, library.encode(x, add_eos=True), x) for i, x in enumerate(["twice over", ""])]
+    found = pieces.round_trip(docs.union(docs), pieces.PieceModel(path)).collect()
+    assert sorted(found) == sorted(expected * 2)
