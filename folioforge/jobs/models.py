@@ -223,8 +223,8 @@ def _update(
     def note(rows: DataFrame, name: str) -> DataFrame:
         return outputs.write_parquet(rows, f"{store_dir}/last_refresh/{name}")
 
-    def noted(name: str, table: KeyedTable) -> DataFrame:
-        return inputs.read_parquet(spark, f"{store_dir}/last_refresh/{name}", table.base.schema)
+    def noted(name: str, schema: str) -> DataFrame:
+        return inputs.read_parquet(spark, f"{store_dir}/last_refresh/{name}", schema)
 
     def refit() -> None:
         weights = inputs.read_weights(spark, source.weights_path)
@@ -249,7 +249,7 @@ def _update(
             .join(bases.read().withColumnRenamed("basis", "stored"), "portfolio_id", "full")
             .join(revised, "portfolio_id", "left")
             .where("n_revised > 0 OR NOT basis <=> stored")
-            .selectExpr("portfolio_id", "basis", "coalesce(n_revised, 0) AS n_revised"),
+            .selectExpr("portfolio_id", "basis", "stored", "coalesce(n_revised, 0) AS n_revised"),
             "portfolios",
         )
         held = lookup(weights, stale, ["portfolio_id"], "left_semi")
@@ -258,17 +258,20 @@ def _update(
         model = _fit(held, prices.month_ends(needed), monthly_factors)
         new_fits = note(model.coefficients, "coefficients")
         if report:
-            old_fits = fits.matching(stale)
-            note(model_stability.fit_changes(stale.drop("basis"), old_fits, new_fits), "changes")
+            moved, old_fits = stale.drop("basis", "stored"), fits.matching(stale)
+            note(model_stability.fit_changes(moved, old_fits, new_fits), "changes")
         release(monthly_factors, incoming)
 
     def apply() -> None:
-        stale, after = noted("portfolios", bases), noted("closes_after", closes)
+        stale = noted("portfolios", f"{bases.base.schema}, stored bigint")
+        rebased = stale.where("NOT basis <=> stored")
+        before, after = (noted(f"closes_{x}", closes.base.schema) for x in ("before", "after"))
+        entering = after.subtract(before)
         side_by_side(
             spark,
-            lambda: fits.replace(stale, noted("coefficients", fits)),
-            lambda: bases.replace(stale, stale.where("basis IS NOT NULL")),
-            lambda: closes.replace(noted("closes_before", closes).union(after), after),
+            lambda: fits.put(stale, noted("coefficients", schemas.COEFFICIENTS)),
+            lambda: bases.put(rebased, rebased.where("basis IS NOT NULL")),
+            lambda: closes.put(before.subtract(after).union(entering), entering),
         )
 
     progress, stages = f"{fits.base.path}/_progress", {"refit": refit, "apply": apply}

@@ -96,8 +96,14 @@ class KeyedTable:
             .select(*self.keys)
             .distinct()
         )
-        new_rows = lookup(sides.where("NOT is_gone"), changed, self.keys, "left_semi")
-        gone = changed.withColumn("is_gone", F.lit(True))
+        self.put(changed, lookup(sides.where("NOT is_gone"), changed, self.keys, "left_semi"))
+
+    def put(self, changed: DataFrame, rows: DataFrame) -> None:
+        """``replace`` for keys that are known to have changed, which reads nothing stored."""
+        if self._fill_if_new(rows):
+            return
+        gone = changed.select(*self.keys).distinct().withColumn("is_gone", F.lit(True))
+        new_rows = self._in_order(rows).withColumn("is_gone", F.lit(False))
         self._append(new_rows.unionByName(gone, allowMissingColumns=True))
 
     def compact(self) -> None:

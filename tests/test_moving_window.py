@@ -80,16 +80,16 @@ def test_moves_by_a_day_and_a_month_use_no_bar_that_was_seen_before(spark, sourc
 def test_a_stopped_move_is_finished_by_any_later_one_but_no_earlier(
     spark, source, tmp_path, monkeypatch
 ):
-    store, replace_keys = str(tmp_path / "store"), KeyedTable.replace
+    store, put = str(tmp_path / "store"), KeyedTable.put
 
     def all_but_the_fits(table, covered, rows):
         if table.base.path.endswith("coefficients"):
             raise InterruptedError
-        replace_keys(table, covered, rows)
+        put(table, covered, rows)
 
     models.advance_fits(spark, source, store)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "replace", all_but_the_fits)
+        patch.setattr(KeyedTable, "put", all_but_the_fits)
         models.advance_fits(spark, replace(source, as_of=date(2025, 2, 21)), store)
     with pytest.raises(ValidationError, match="2025-02-21"):
         models.advance_fits(spark, replace(source, as_of=date(2025, 2, 1)), store)
