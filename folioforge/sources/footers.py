@@ -66,6 +66,12 @@ def audit(spark: SparkSession, folder: str, schema: str, *, read_pages: bool = F
     return spread(names, "file_name").mapInArrow(judge, schemas.FILE_VERDICTS)
 
 
+def column_names(spark: SparkSession, path: str) -> list[str]:
+    """The columns of one file."""
+    store, location = files.for_tasks(spark, path)
+    return pq.read_schema(location, filesystem=store).names
+
+
 def read_accepted(spark: SparkSession, folder: str, schema: str, verdicts: DataFrame) -> DataFrame:
     """The rows of the files that an ``audit`` found 'ok', with their ``file_name``.
 

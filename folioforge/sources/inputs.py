@@ -42,7 +42,8 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
 def require_columns(spark: SparkSession, path: str, required: Sequence[str]) -> None:
     """Refuse a Parquet table in which any file lacks a column, which would be read as nulls.
 
-    The error names such files. Other formats, and folders that hold no files yet, lack nothing.
+    The error names such files. Of a glob pattern only one file is checked. Other formats, and
+    folders that hold no files yet, lack nothing.
     """
     if not files.any_match(spark, path):
         raise FileNotFoundError(f"There is nothing at {path}.")
@@ -54,18 +55,21 @@ def require_columns(spark: SparkSession, path: str, required: Sequence[str]) ->
 
 
 def _files_lacking(spark: SparkSession, path: str, required: Sequence[str]) -> list[tuple]:
-    if files.exists(spark, path) and not files.is_file(spark, path):
-        try:
+    try:
+        if files.is_file(spark, path):
+            stored = footers.column_names(spark, path)
+        elif files.exists(spark, path):
             verdicts = footers.audit(spark, path, ", ".join(f"{name} string" for name in required))
-        except files.OutOfReach as error:
-            _log.warning("Only one file's columns are checked. %s", error)
-        else:
             # A partition column is in the names of the folders, not in the files.
             absent = "filter(bad_columns, x -> NOT contains('/' || file_name, '/' || x || '='))"
             faulty = verdicts.where(f"status = 'missing_column' AND size({absent}) > 0")
             named = faulty.selectExpr("file_name", absent).orderBy("file_name").take(_NAMED_FILES)
             return [(f"{path}/{name}", columns) for name, columns in named]
-    stored = spark.read.parquet(path).columns
+        else:
+            stored = spark.read.parquet(path).columns
+    except files.OutOfReach as error:
+        _log.warning("Only one file's columns are checked. %s", error)
+        stored = spark.read.parquet(path).columns
     missing = [name for name in required if name not in stored]
     return [(path, missing)] if missing else []
 
