@@ -17,12 +17,17 @@ from folioforge.plans import plain_sql
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements on a folder of input tables."""
+    return run_statement(plain_sql.statement(name), data_dir)
+
+
+def run_statement(statement: str, data_dir: str) -> pa.Table:
+    """The result of any SQL on a folder of input tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
-        return connection.sql(plain_sql.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

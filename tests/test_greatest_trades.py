@@ -12,7 +12,9 @@ from folioforge.functions import whole_lots
 from folioforge.operators.greatest_trades import greatest_trades
 from folioforge.operators.least_squares import BETAS
 from folioforge.operators.rebalancing import TradingLimits
+from folioforge.operators.sectors import known_sectors
 from folioforge.plans.catalog import QUERIES
+from folioforge.plans.holdings.queries import _targets
 from folioforge.plans.tables import Tables
 from tests.compare import run_sql
 
@@ -64,6 +66,16 @@ def test_the_trades_respect_every_limit(spark, request, data):
     assert (moved != 0).groupby(owner).any().mean() > 0.5
 
 
+def test_nearly_every_portfolio_comes_close_to_its_bound(spark, sample_dir):
+    data = Tables(spark, sample_dir)
+    inputs = (_targets(data), known_sectors(data.archive), data.ticker_fits, data.trading_limits)
+    trades = greatest_trades(*inputs).toPandas().set_index("portfolio_id")
+    turnover = trades.trade_weight.abs().groupby("portfolio_id").sum() / 2
+    bound = trades.turnover_bound.groupby("portfolio_id").max()
+    assert (turnover <= bound + SLACK).all()
+    assert (turnover + 0.005 >= 0.9 * bound).mean() > 0.98
+
+
 def test_one_large_sale_funds_the_purchases_of_every_lane(frame):
     positions = [(1, "SELL", 1e5, 1.0, 0.0), *((1, f"T{n}", 0.0, 0.0, 250.0) for n in range(400))]
     targets = frame(
