@@ -11,20 +11,26 @@ is predicted in three stages:
 
 The mixer and the map start afresh for each text and learn from it by gradient descent, after every
 64 bytes. So a score does not depend on which texts share a task, and many texts advance in step.
+
+The counts grow with the corpus. While they are few they are broadcast. Beyond that they stay a
+sharded table, and each block of documents fetches the odds of its own keys. Scores are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from folioforge.llm import batches
+from folioforge.llm.context_counts import UNIT, OddsTable, ShardedOdds, request
 from folioforge.llm.text import whole_text
+from folioforge.operators.skew import spread
+from folioforge.sources.scratch import materialize, release
 
 ORDERS = (2, 4)
 N_PREDICTORS = len(ORDERS) + 1
@@ -35,116 +41,102 @@ MIXER_RATE = 0.004
 MAP_RATE = 0.0005
 
 _BLANK = ord(" ")
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ONE_PER_BYTE = np.uint64(0x0101010101010101)
 _FIRST_WEIGHTS = (0.3, 0.35, 0.35)
-_PRIOR_COUNT = 0.4
-# Log odds are stored as bytes, in twelfths.
-_UNIT = 12
 # No bit is ever taken for less likely than this.
 _FLOOR = 2.0**-14
-_BLOCK_BITS, _COUNTED_KEYS = 8, 1 << 21
+_COUNTED_KEYS = 1 << 21
 _LANES, _SPAN_BYTES, _SORTED_BYTES = 64, 1 << 17, 32 << 20
 # A key holds its predictor in the top byte, then the bytes of a context, then the byte after them.
 _PREDICTOR_SHIFT = 56
-_NO_KEY = N_PREDICTORS << _PREDICTOR_SHIFT
-# By the XOR of two keys, what the log odds of one are worth to the other: the same while their
-# bits agree, the opposite where they part, and nothing after that or under another context.
-_SIGNS = np.int8([([1] * 8 + [-1] + [0] * 8)[xor.bit_length() :][:8] for xor in range(257)])
-
+_SCORES = "score double, bits_per_byte double"
 
-@dataclass(frozen=True)
-class ContextModel:
-    """The sorted ``keys`` seen in training, and for each the eight ``log_odds`` of its last byte.
-
-    ``slots`` is a shortcut from a hash to the place of the commonest key that has it. All other
-    keys are found by binary search, so the number of slots affects only speed.
-    """
 
-    keys: np.ndarray
-    log_odds: np.ndarray
-    slots: np.ndarray
-
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's log odds, packed in 64 bits. They are even where training has not been."""
-        places = self.slots.take(_hash(keys, len(self.slots).bit_length() - 1)).astype(np.intp)
-        found = self.log_odds.take(places)
-        missed = np.flatnonzero(self.keys.take(places) != keys)
-        missed = missed[np.argsort(keys[missed])]
-        wanted = keys[missed]
-        nearest = np.searchsorted(self.keys, wanted)
-        nearest -= (self.keys[nearest - 1] ^ wanted) < (self.keys[nearest] ^ wanted)
-        signs = _SIGNS[np.minimum(self.keys[nearest] ^ wanted, 256)].ravel()
-        found[missed] = (self.log_odds[nearest].view(np.int8) * signs).view(np.uint64)
-        return found
-
-
-def fit(training: DataFrame, slot_bits: int | None = None) -> ContextModel:
+def fit(
+    training: DataFrame,
+    slot_bits: int | None = None,
+    *,
+    shard_bits: int | None = None,
+    max_broadcast_keys: int = 1 << 22,
+) -> OddsTable | ShardedOdds:
     """The predictors' log odds, from all of every ``text``; without rows, all are even.
 
-    No two contexts share counts and none is left out, so the model grows with the corpus: by 16
-    bytes for each distinct context and next byte, and by default two to four slots for each.
+    No two contexts share counts and none is left out. A model of up to ``max_broadcast_keys``, at
+    24 to 32 bytes each, comes back in memory; of a larger one the driver gets only its size.
+    ``shard_bits`` must let a task hold a shard. By default a shuffle partition has four or more.
     """
-
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _tally(np.unique(part, return_counts=True) for part in _training_keys(rows))
-        block_of = _hash(keys >> 8, _BLOCK_BITS).astype(np.uint16)
-        pairs = np.column_stack([keys, counts.view(np.uint64)])[np.argsort(block_of, kind="stable")]
-        for block, values in enumerate(np.split(pairs, np.bincount(block_of).cumsum()[:-1])):
-            yield pa.record_batch({"block": [block], "values": [values.tobytes()]})
-
-    def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(v.as_py(), np.uint64) for batch in rows for v in batch["values"])
-        keys, counts = _tally((part[::2], part[1::2].view(np.int64)) for part in parts)
-        triples = np.column_stack([keys, _log_odds(keys, counts), counts.view(np.uint64)])
-        for start in range(0, len(keys), _COUNTED_KEYS):
-            yield pa.record_batch({"values": [triples[start : start + _COUNTED_KEYS].tobytes()]})
-
-    blocks = (
-        training.select(whole_text("text").alias("text"))
-        .mapInArrow(count, "block bigint, values binary")
-        .repartition("block")
-        .mapInArrow(add_up, "values binary")
+    partitions = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = ShardedOdds.count(
+        training.select(whole_text("text").alias("text")),
+        lambda rows: _all_keys(batch["text"] for batch in rows),
+        shard_bits or max(partitions.bit_length() + 2, 8),
     )
-    # A last key above all others gives every search a place to end.
-    parts = (np.frombuffer(values, np.uint64) for (values,) in blocks.collect())
-    keys, log_odds, counts = np.concatenate([*parts, np.uint64([_NO_KEY, 0, 0])]).reshape(-1, 3).T
-    order = np.argsort(keys)
-    keys, log_odds, rarest_first = keys[order], log_odds[order], np.argsort(counts[order])
-    slot_bits = slot_bits or len(keys).bit_length() + 1
-    slots = np.zeros(1 << slot_bits, np.min_scalar_type(len(keys)))
-    slots[_hash(keys[rarest_first], slot_bits)] = rarest_first
-    return ContextModel(keys, log_odds, slots)
-
-
-def score(docs: DataFrame, model: ContextModel) -> DataFrame:
+    if counted.n_keys > max_broadcast_keys:
+        return counted
+    in_memory = counted.collected(slot_bits)
+    release(counted.table)
+    return in_memory
+
+
+def score(docs: DataFrame, model: OddsTable | ShardedOdds, block_bytes: int = 2 << 20) -> DataFrame:
     """``doc_id``, the log10 probability ``score`` of the whole text, and its ``bits_per_byte``.
 
-    A null or empty text is just its end byte. Repeated rows stay repeated and nothing is shuffled.
+    A null or empty text is just its end byte. Repeated rows and null ids keep their rows, an empty
+    table stays empty, and other columns are ignored. Under a model in memory nothing is shuffled.
     """
+    if isinstance(model, ShardedOdds):
+        return _score_in_blocks(docs, model, block_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    scores = batches.map_texts("text", lambda x: _scores(shared.value, x), _SCORES, _SORTED_BYTES)
+    return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
-    def score_texts(texts: pa.Array) -> pa.Array:
-        bits, sizes = np.zeros(len(texts)), np.ones(len(texts))
-        for rows, lanes, lengths in _in_lanes(texts):
-            bits[rows], sizes[rows] = _code_lengths(shared.value, lanes, lengths), lengths
-        columns = [-bits * np.log10(2), bits / sizes]
-        return pa.StructArray.from_arrays(columns, ["score", "bits_per_byte"])
 
-    kind = "score double, bits_per_byte double"
-    scores = batches.map_texts("text", score_texts, kind, _SORTED_BYTES)
-    return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+def _score_in_blocks(docs: DataFrame, model: ShardedOdds, block_bytes: int) -> DataFrame:
+    """A block asks for each of its keys once, so a context that is everywhere is no hot key."""
+    rows, shard_bits = docs.select("doc_id", whole_text("text").alias("text")), model.shard_bits
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+
+    def pack(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            parts = batches.chunks(pc.binary_length(chunk["text"]).to_numpy(), block_bytes)
+            offsets = [0, *(part.stop for part in parts)]
+            lists = [pa.ListArray.from_arrays(offsets, column) for column in chunk.columns]
+            yield pa.record_batch(lists, ["ids", "texts"])
+
+    def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for block, texts in zip(chunk["block"].to_pylist(), chunk["texts"]):
+                yield request(block, _all_keys([texts.values]), shard_bits)
+
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        scores = _scores(OddsTable.of(answers["triples"].to_pylist()), block["texts"][0].values)
+        return pa.table([block["ids"][0].values, *scores.flatten()], ["doc_id", *scores.type.names])
+
+    packed = rows.mapInArrow(pack, f"ids array<{id_type}>, texts array<string>")
+    # The blocks are stored, so that their numbers stay the same when a task is run again.
+    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+    requests = blocks.drop("ids").mapInArrow(ask, "shard bigint, packed binary, block bigint")
+    texts, answers = (spread(x, "block").groupBy("block") for x in (blocks, model.answer(requests)))
+    return texts.cogroup(answers).applyInArrow(score_block, f"doc_id {id_type}, {_SCORES}")
+
 
+def _scores(odds: OddsTable, texts: pa.Array) -> pa.Array:
+    bits, sizes = np.zeros(len(texts)), np.ones(len(texts))
+    for rows, lanes, lengths in _in_lanes(texts):
+        bits[rows], sizes[rows] = _code_lengths(odds, lanes, lengths), lengths
+    columns = [-bits * np.log10(2), bits / sizes]
+    return pa.StructArray.from_arrays(columns, ["score", "bits_per_byte"])
 
-def _code_lengths(model: ContextModel, lanes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+
+def _code_lengths(model: OddsTable, lanes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The bits that each lane's text costs. Each column of the arrays here is one bit of a lane.
 
     Log odds are in favour of the bit that occurred, and halved, which turns the logistic function
     into the cheaper ``tanh``. Past a lane's end they are zero, so it learns and saves nothing.
     """
     width = 8 * len(lengths)
-    within_word = np.repeat(np.float32(_FIRST_WEIGHTS)[:, None] / (2 * _UNIT), width, axis=1)
-    opening_word, rate = within_word.copy(), MIXER_RATE / (2 * _UNIT) ** 2
+    within_word = np.repeat(np.float32(_FIRST_WEIGHTS)[:, None] / (2 * UNIT), width, axis=1)
+    opening_word, rate = within_word.copy(), MIXER_RATE / (2 * UNIT) ** 2
     gains, map_starts = np.ones(width, np.float32), np.float32(np.arange(width) & ~7)
     saved = np.zeros(width)
 
@@ -220,15 +212,11 @@ def _keys(span: np.ndarray) -> Iterator[np.ndarray]:
         yield recent & masks.take(order) | predictor << _PREDICTOR_SHIFT
 
 
-def _hash(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys * _MULTIPLIER >> 64 - bits).view(np.int64)
-
-
-def _training_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _all_keys(chunks: Iterable[pa.Array]) -> Iterator[np.ndarray]:
     """The keys of all bytes of all texts, about ``_COUNTED_KEYS`` at a time."""
     pending = []
-    for batch in rows:
-        for _, lanes, lengths in _in_lanes(batch["text"]):
+    for texts in chunks:
+        for _, lanes, lengths in _in_lanes(texts):
             for span, live in _spans(lanes, lengths):
                 pending += [keys[live] for keys in _keys(span)]
                 if sum(map(len, pending)) >= _COUNTED_KEYS:
@@ -236,40 +224,3 @@ def _training_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
                     pending = []
     if pending:
         yield np.concatenate(pending)
-
-
-def _tally(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """From parts of keys and their counts, the sorted distinct keys and their totals."""
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*pending))
-        order = np.argsort(keys, kind="stable")
-        starts = _run_starts(keys := keys[order])
-        return keys[starts], np.add.reduceat(counts[order], starts)
-
-    pending, n_new = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
-    for part in parts:
-        pending.append(part)
-        n_new += len(part[0])
-        if n_new > len(pending[0][0]):
-            pending, n_new = [merged()], 0
-    return merged()
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
-
-
-def _log_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """From counts of sorted keys, the packed log odds of each bit given the bits before it."""
-
-    def totals(ignored_bits: int) -> np.ndarray:
-        starts = _run_starts(keys >> ignored_bits)
-        return np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(keys)))
-
-    result, both = np.empty((len(keys), 8), np.int8), totals(8)
-    for bit in range(8):
-        own = totals(7 - bit)
-        odds = np.log(own + _PRIOR_COUNT) - np.log(both - own + _PRIOR_COUNT)
-        result[:, bit], both = np.rint(_UNIT * odds).clip(-127, 127), own
-    return result.ravel().view(np.uint64)

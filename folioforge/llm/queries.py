@@ -75,14 +75,19 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing, beside a unigram ``base_score``.
 
-    Neither model sees the seventh of the documents that is marked ``held_out``.
+    Neither model sees the seventh of the documents that is marked ``held_out``. Rows that share an
+    id, even a null one, add up as one document under both models.
     """
     docs = read_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 7) == 2
     training = docs.where(~held_out)
     mixed = context_mixing.score(docs, context_mixing.fit(training))
-    both = unigram.score(docs, training).join(mixed, "doc_id")
-    return both.select("doc_id", held_out.alias("held_out"), *both.columns[1:])
+    totals = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(
+        F.expr("sum(score) AS score"),
+        F.expr("sum(score) / sum(score / bits_per_byte) AS bits_per_byte"),
+    )
+    both = unigram.score(docs, training).join(totals, F.expr("doc_id <=> mixed_id"))
+    return both.select("doc_id", held_out.alias("held_out"), *both.drop("mixed_id").columns[1:])
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import base64
 import math
+import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from folioforge.llm import context_mixing, queries, unigram
+from folioforge.llm.context_counts import ShardedOdds
 from tests.llm.corpus import ODD_TEXTS, lower_words, prose
+from tests.tables import write_table
 
 
 def baseline(texts, training):
@@ -121,3 +125,60 @@ def test_without_training_every_byte_costs_eight_bits(documents):
     assert [row.bits_per_byte for row in scored] == pytest.approx([8, 8])
     assert context_mixing.score(documents([]), blank).collect() == []
     assert unigram.score(documents([]), documents([])).collect() == []
+
+
+def mixed_score(text, training):
+    """The mixer and its map, one bit at a time."""
+    seen = Counter(bit for known in training for bit in bits_in_context(known))
+    odds = [(seen[at, bit] + 0.4) / (seen[at, not bit] + 0.4) for at, bit in bits_in_context(text)]
+    halved = np.rint(12 * np.log(odds)).clip(-127, 127).reshape(3, -1, 8) / 24
+    before = b"\n" + " ".join([*lower_words(text), ""]).encode()
+    weights, gains = defaultdict(lambda: np.array([0.3, 0.35, 0.35])), defaultdict(lambda: 1.0)
+    score, lessons = 0.0, []
+    for place, previous in enumerate(before):
+        for bit in range(8):
+            gate, inputs = (bit, previous <= 32), halved[:, place, bit]
+            mixed = weights[gate] @ inputs
+            level = min(int(abs(mixed)), 7)
+            chance = 2**-14 + (1 - 2**-13) / (1 + math.exp(-2 * mixed * gains[level]))
+            score += math.log10(chance)
+            lessons.append((gate, level, inputs, mixed, 2 * (1 - chance)))
+        while place % 64 == 63 and lessons:
+            gate, level, inputs, mixed, error = lessons.pop()
+            weights[gate] += context_mixing.MIXER_RATE * error * inputs
+            gains[level] += context_mixing.MAP_RATE * error * mixed
+    return score
+
+
+def test_scores_equal_mixing_bit_by_bit(documents):
+    training = [prose(1, 1500, vocabulary=200)]
+    texts = [None, prose(2, 200, vocabulary=300), "w1w22 Unseen é " * 30]
+    scored = context_mixing.score(documents(texts), context_mixing.fit(documents(training)))
+    expected = [mixed_score(text, training) for text in texts]
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-3)
+
+
+def test_a_large_model_stays_off_the_driver_and_scores_the_same(documents, monkeypatch):
+    noise = base64.b64encode(random.Random(1).randbytes(30_000)).decode()
+    training = documents([noise, *ODD_TEXTS, prose(1, 3000)])
+    docs = documents([*ODD_TEXTS, noise[5000:9000] + noise[::-9], prose(2, 20_000)])
+    docs = docs.selectExpr("nullif(doc_id, 4) AS doc_id", "text")
+
+    def scores(rows, model):
+        return context_mixing.score(rows, model, block_bytes=4000).orderBy("doc_id").collect()
+
+    expected = scores(docs.union(docs), context_mixing.fit(training))
+    monkeypatch.delattr(ShardedOdds, "collected")
+    sharded = context_mixing.fit(training, max_broadcast_keys=1000)
+    assert sharded.n_keys > len(noise)
+    found = [(row[0], row[1:]) for row in scores(docs.union(docs), sharded)]
+    assert found == [(row[0], pytest.approx(row[1:], rel=1e-4)) for row in expected]
+    assert scores(docs.limit(0), sharded) == []
+
+
+def test_rows_that_share_an_id_add_up_under_both_models(spark, tmp_path):
+    rows = [(1, "a b"), (2, "a b"), (2, "a b"), (None, "a b")]
+    write_table(tmp_path / "documents.parquet", "doc_id bigint, text string", rows)
+    scored = queries.language_model_scores(spark, str(tmp_path)).orderBy("doc_id")
+    unnamed, once, twice = scored.select("n_tokens", "base_score", "score").collect()
+    assert unnamed == pytest.approx(once) and twice == pytest.approx([2 * x for x in once])
