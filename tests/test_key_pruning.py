@@ -105,5 +105,4 @@ def test_a_fortnight_of_downloads_reads_under_a_quarter_of_the_prices(spark, sam
     bars = prices.fetched_between(spark.read.parquet(path), since, None)
     table = outputs.prices_daily(spark, f"{tmp_path}/{clean_tables.PRICES_DAILY}")
     scanned = rows_scanned(table.matching(materialize(prices.daily_closes(bars))), table.base.path)
-    print("SCANNED", scanned, stored.count())
     assert 0 < scanned < stored.count() / 4
