@@ -178,10 +178,12 @@ def refresh_fits(
     return inputs.read_parquet(spark, f"{store_dir}/last_refresh/changes", schemas.FIT_CHANGES)
 
 
-def stored_coefficients(spark: SparkSession, store_dir: str) -> KeyedTable:
+def stored_coefficients(
+    spark: SparkSession, store_dir: str, sized_like: str | None = None
+) -> KeyedTable:
     """The table that ``store_fits`` writes, and ``refresh_fits`` and ``advance_fits`` maintain."""
     path = f"{store_dir}/coefficients"
-    return outputs.keyed_by(spark, path, schemas.COEFFICIENTS, "portfolio_id")
+    return outputs.keyed_by(spark, path, schemas.COEFFICIENTS, "portfolio_id", sized_like)
 
 
 def _store(
@@ -198,7 +200,7 @@ def _store(
         lambda: _stored_bases(spark, store_dir).base.overwrite(_bases(weights, monthly_factors)),
     )
     model = _fit(weights, closes.read(), monthly_factors)
-    stored_coefficients(spark, store_dir).base.overwrite(model.coefficients)
+    stored_coefficients(spark, store_dir, source.weights_path).base.overwrite(model.coefficients)
     _Window(source.years, source.as_of, source.as_of, fetched_before).write(spark, store_dir)
 
 

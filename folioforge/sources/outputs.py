@@ -9,9 +9,12 @@ from folioforge.sources import files
 from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.partitioned import PartitionedTable
 
-# The number of buckets that a new hashed table gets. Large buckets are written by many tasks.
+# The least number of buckets of a new hashed table. Large buckets are written by many tasks.
 BUCKETS_SETTING = "spark.folioforge.hashBuckets"
 DEFAULT_BUCKETS = 16
+# Larger tables get a bucket for every so many bytes, up to as many as are quick to list.
+BYTES_PER_BUCKET = 256 << 20
+MAX_BUCKETS = 4096
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -27,22 +30,47 @@ def by_month(
     return PartitionedTable(spark, path, schema, "month", f"trunc({day}, 'month')", sorted_by)
 
 
-def by_hash(spark: SparkSession, path: str, schema: str, key: str) -> PartitionedTable:
+def by_hash(
+    spark: SparkSession, path: str, schema: str, key: str, sized_like: str | None = None
+) -> PartitionedTable:
     """A table partitioned by a hash of its column ``key``, and sorted by it.
 
-    Its folders are named like ``bucket_of_16=3``, so it keeps the number that it was made with.
+    A new one gets buckets for the bytes at ``sized_like``, the input that it is made from. Its
+    folders are named like ``bucket_of_16=3``, so it keeps the number that it was made with.
     """
     if stored := files.matching_names(spark, f"{path}/bucket_of_*=*"):
         buckets = int(stored[0].removeprefix("bucket_of_").partition("=")[0])
     else:
-        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-    bucket = f"pmod(xxhash64({key}), {buckets})"
-    return PartitionedTable(spark, path, schema, f"bucket_of_{buckets}", bucket, key)
+        buckets = _buckets_for(spark, files.size(spark, sized_like) if sized_like else 0)
+    return PartitionedTable(spark, path, schema, f"bucket_of_{buckets}", _bucket(key, buckets), key)
 
 
-def keyed_by(spark: SparkSession, path: str, schema: str, key: str) -> KeyedTable:
+def keyed_by(
+    spark: SparkSession, path: str, schema: str, key: str, sized_like: str | None = None
+) -> KeyedTable:
     """A hashed table whose rows are replaced by ``key``."""
-    return KeyedTable(by_hash(spark, path, schema, key), (key,))
+    return KeyedTable(by_hash(spark, path, schema, key, sized_like), (key,))
+
+
+def open_log(spark: SparkSession, path: str, schema: str, key: str) -> PartitionedTable:
+    """A hashed table that only grows, ready for one more round of lookups and appends.
+
+    No size is known in advance, so once it could fill twice its buckets, its rows are dealt out
+    anew. All those rewrites together cost at most twice its size. Small files are merged too.
+    """
+    marker = f"{path}/_buckets"
+    if not (buckets := int(files.read_marker(spark, marker) or 0)):
+        buckets = _buckets_for(spark, 0)
+        files.write_marker(spark, marker, str(buckets))
+    log = PartitionedTable(spark, path, schema, "bucket", _bucket(key, buckets), key)
+    log.recover()
+    wanted = _buckets_for(spark, log.size())
+    if wanted < 2 * buckets:
+        log.consolidate()
+        return log
+    return log.repartition(
+        _bucket(key, wanted), record=lambda: files.write_marker(spark, marker, str(wanted))
+    )
 
 
 def keyed_by_ticker_and(spark: SparkSession, path: str, schema: str, day: str) -> KeyedTable:
@@ -81,3 +109,12 @@ def holdings_history(spark: SparkSession, path: str) -> PartitionedTable:
 def rejected_snapshots(spark: SparkSession, path: str) -> PartitionedTable:
     """Why snapshots could not be valued, by day."""
     return PartitionedTable(spark, path, schemas.VALUATION_VIOLATIONS, "as_of")
+
+
+def _buckets_for(spark: SparkSession, n_bytes: int) -> int:
+    least = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    return max(least, min(n_bytes // BYTES_PER_BUCKET, MAX_BUCKETS))
+
+
+def _bucket(key: str, buckets: int) -> str:
+    return f"pmod(xxhash64({key}), {buckets})"

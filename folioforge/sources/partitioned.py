@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import secrets
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -130,10 +130,21 @@ class PartitionedTable:
         if self.is_new():
             self.append(change(self.read([])))
         elif partitions:
-            self.stage(change(self.read(partitions)), "update")
-            files.write_marker(self.spark, self._staged("state"), " ".join([*partitions, _PENDING]))
-            self.recover()
-            self.stage(self.read([]), "update")
+            self._begin_update(change(self.read(partitions)), partitions)
+            self._finish_update()
+
+    def repartition(self, derived_as: str, record: Callable[[], None]) -> PartitionedTable:
+        """Deal all rows out by another expression, and return the table as it is then laid out.
+
+        ``record`` must store the new layout. It runs once the rows are staged and before any is
+        moved, so after a stop ``recover`` makes the table whole under whichever layout is stored.
+        """
+        self.recover()
+        self._begin_update(self.read(), self.stored_partitions())
+        record()
+        table = replace(self, derived_as=derived_as)
+        table._finish_update()
+        return table
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """``update`` the partitions that new rows belong in to ``combine(stored, rows)``.
@@ -176,6 +187,14 @@ class PartitionedTable:
         rows.write.mode("overwrite").parquet(self._staged(name))
         return self.spark.read.schema(rows.schema).parquet(self._staged(name))
 
+    def _begin_update(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        self.stage(rows, "update")
+        files.write_marker(self.spark, self._staged("state"), " ".join([*partitions, _PENDING]))
+
+    def _finish_update(self) -> None:
+        self.recover()
+        self.stage(self.read([]), "update")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*schemas.columns(self.schema))
         if self.derived_as:

@@ -25,10 +25,9 @@ def start_positions(
     the raw rows are appended to a log, and the portfolios in a batch are judged afresh from it.
     The positions are stored as a table of snapshots, which valuation can read.
     """
-    log = outputs.by_hash(spark, f"{output_dir}/received_rows", schemas.SHEET_ROWS, _PORTFOLIO)
 
     def apply(batch: DataFrame, _: int) -> None:
-        log.consolidate()
+        log = outputs.open_log(spark, f"{output_dir}/received_rows", schemas.SHEET_ROWS, _PORTFOLIO)
         touched = batch.select(_PORTFOLIO).distinct()
         earlier = lookup(log.read_near(batch), touched, [_PORTFOLIO], "left_semi")
         earlier = log.stage(earlier, "earlier")
@@ -42,7 +41,7 @@ def start_positions(
         side_by_side(
             spark,
             lambda: _rejected(spark, output_dir).replace(status, rejected),
-            lambda: _latest(spark, output_dir).replace(status, latest),
+            lambda: _latest(spark, output_dir, sheet_rows.path).replace(status, latest),
         )
 
     return start(spark, sheet_rows, schemas.SHEET_ROWS, f"{output_dir}/_streams/positions", apply)
@@ -58,9 +57,9 @@ def read_rejected_pulls(spark: SparkSession, output_dir: str) -> DataFrame:
     return _rejected(spark, output_dir).read()
 
 
-def _latest(spark: SparkSession, output_dir: str) -> KeyedTable:
+def _latest(spark: SparkSession, output_dir: str, sized_like: str | None = None) -> KeyedTable:
     path = f"{output_dir}/positions_latest"
-    return outputs.keyed_by(spark, path, schemas.SNAPSHOT_HISTORY, _PORTFOLIO)
+    return outputs.keyed_by(spark, path, schemas.SNAPSHOT_HISTORY, _PORTFOLIO, sized_like)
 
 
 def _rejected(spark: SparkSession, output_dir: str) -> KeyedTable:

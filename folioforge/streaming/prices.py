@@ -64,10 +64,11 @@ def start_portfolio_values(
     """
     latest = snapshots.latest_snapshots(inputs.read_snapshots(spark, snapshots_path), as_of)
     holding = "portfolio_id bigint, ticker string"
+    position = f"{holding}, shares double"
     positions = outputs.by_hash(
-        spark, f"{output_dir}/marked_positions", f"{holding}, shares double", "portfolio_id"
+        spark, f"{output_dir}/marked_positions", position, "portfolio_id", snapshots_path
     )
-    holders = outputs.keyed_by(spark, f"{output_dir}/holders", holding, "ticker")
+    holders = outputs.keyed_by(spark, f"{output_dir}/holders", holding, "ticker", snapshots_path)
     marks = outputs.keyed_by(spark, f"{output_dir}/marks", schemas.MARKS, "ticker")
     values = _portfolio_values(spark, output_dir)
 
