@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,43 +67,40 @@ def sheets_to_factor_model(
 
 
 def _outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """How far each portfolio got, and the ``reason`` if it stopped, from the stored tables."""
-    folders = PositionFolders.under(output_dir)
+    """How far each portfolio got, and the ``reason`` if it stopped, from the stored tables.
 
-    def per_portfolio(rows: DataFrame, *aggregates: str) -> DataFrame:
-        return rows.groupBy("portfolio_id").agg(*map(F.expr, aggregates))
-
-    synced = per_portfolio(
-        read_csv(spark, folders.latest, schemas.LATEST_POSITIONS), "count(*) AS n_positions"
-    )
-    unsynced = per_portfolio(
-        read_csv(spark, folders.rejected, schemas.PULL_STATUS),
-        "max_by(status, pulled_at) AS sync_fault",
-    )
-    valued = per_portfolio(
-        read_csv(spark, f"{output_dir}/{HOLDINGS_LATEST}", schemas.HOLDINGS),
+    The tables are stacked, not joined, so one shuffle of each task's totals does it.
+    """
+    folders, model = PositionFolders.under(output_dir), f"{output_dir}/{MODEL}"
+    synced = read_csv(spark, folders.latest, schemas.LATEST_POSITIONS)
+    unsynced = read_csv(spark, folders.rejected, schemas.PULL_STATUS)
+    valued = read_csv(spark, f"{output_dir}/{HOLDINGS_LATEST}", schemas.HOLDINGS)
+    unvalued = read_csv(spark, f"{output_dir}/{REJECTED_PORTFOLIOS}", schemas.VALUATION_VIOLATIONS)
+    estimates = read_parquet(spark, f"{model}/coefficients", schemas.COEFFICIENTS)
+    fits = read_parquet(spark, f"{model}/fit_statistics", schemas.FIT_STATISTICS)
+    tables = [
+        synced.selectExpr("portfolio_id", "1L AS n_positions"),
+        unsynced.selectExpr("portfolio_id", "pulled_at", "status AS sync_fault"),
+        valued.select("portfolio_id", "value"),
+        unvalued.select("portfolio_id", "rule"),
+        estimates.select("portfolio_id", "status", "n_obs", "term", "coef"),
+        fits.select("portfolio_id", "r_squared"),
+    ]
+    aggregates = [
+        "sum(n_positions) AS n_positions",
+        "max_by(sync_fault, pulled_at) AS sync_fault",
         "sum(value) AS total_value",
-    )
-    unvalued = per_portfolio(
-        read_csv(spark, f"{output_dir}/{REJECTED_PORTFOLIOS}", schemas.VALUATION_VIOLATIONS),
         "min(rule) AS valuation_fault",
-    )
-    estimates = per_portfolio(
-        read_parquet(spark, f"{output_dir}/{MODEL}/coefficients", schemas.COEFFICIENTS),
-        "min(status) AS status",
-        "min(n_obs) AS n_obs",
+        *(f"min({name}) AS {name}" for name in ("status", "n_obs", "r_squared")),
         *(
             f"min(coef) FILTER (WHERE term = '{term}') AS {name}"
             for term, name in zip(TERMS, COEFFICIENTS)
         ),
-    )
-    fit = read_parquet(spark, f"{output_dir}/{MODEL}/fit_statistics", schemas.FIT_STATISTICS)
-
-    outcomes = synced
-    for table in (valued, unvalued, estimates, fit.select("portfolio_id", "r_squared")):
-        outcomes = outcomes.join(table, "portfolio_id", "left")
+    ]
     return (
-        outcomes.join(unsynced, "portfolio_id", "full")
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+        .groupBy("portfolio_id")
+        .agg(*map(F.expr, aggregates))
         .selectExpr(
             "*",
             """CASE WHEN n_positions IS NULL THEN 'sync_failed'
