@@ -48,6 +48,7 @@ STATE = np.dtype(
         ("low", float),
         ("high", float),
         ("steps", float),
+        ("overflowed", float),
         ("total_weight", float),
         ("volatility", float),
     ]
@@ -134,6 +135,7 @@ def newton_step(states: np.ndarray, sums: np.ndarray) -> np.ndarray:
     after["turn"] = axes @ np.linalg.eigh(hessian)[1] - np.eye(3)
     after["steps"] += 1
 
+    after["overflowed"] = ~usable
     given_up = ~usable | (after["steps"] >= MAX_STEPS)
     after["total_weight"][given_up] = after["volatility"][given_up] = np.nan
     final = sums[solved]

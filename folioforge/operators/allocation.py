@@ -64,17 +64,10 @@ def optimal_weights(
     """The optimal ``weight`` of each ticker of each mix, and that optimum's monthly ``volatility``.
 
     Mixes with a ticker that the ``risk_model`` lacks are left out. A mix that cannot be solved, as
-    when a ticker's fit has overflowed, keeps its rows with both figures null.
+    when a ticker's fit has overflowed, keeps its rows with both figures null. ``solver_outcomes``
+    tells which of these happened.
     """
-    blocks = materialize(
-        lookup(mixes, model, ["ticker"])
-        .groupBy("portfolio_id", "n_tickers", lane("ticker", "n_tickers", block_size).alias("lane"))
-        .agg(F.collect_list(F.struct("ticker", *_FIELDS)).alias("block"))
-    )
-    solved = _solve_within_blocks(blocks.where("size(block) = n_tickers"), objective)
-    split = blocks.where(f"n_tickers > {block_size} AND size(block) < n_tickers")
-    if not split.isEmpty():
-        solved = solved.unionByName(_solve_across_blocks(split, objective))
+    solved = _solve(mixes, model, objective, block_size)
 
     def weigh(block: pa.Array, state: pa.Array) -> pa.Array:
         (tickers, sizes), states = to_ragged(block, _FIELDS), to_records(state, STATE)
@@ -92,6 +85,38 @@ def optimal_weights(
     )
 
 
+def solver_outcomes(
+    mixes: DataFrame, model: DataFrame, objective: Objective, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """How the search for each mix's ``optimal_weights`` ends, and after what ``n_steps``.
+
+    The ``status`` is 'ok', 'unmodelled_ticker' if the ``risk_model`` lacks one of its tickers,
+    'overflow' if its sums are not finite, or 'step_limit'.
+    """
+    ended = _solve(mixes, model, objective, block_size).selectExpr(
+        "portfolio_id",
+        f"""CASE WHEN NOT isnan({_state_field("total_weight")}) THEN 'ok'
+            WHEN {_state_field("overflowed")} > 0 THEN 'overflow'
+            ELSE 'step_limit' END AS status""",
+        f"bigint({_state_field('steps')}) AS n_steps",
+    )
+    everyone = mixes.select("portfolio_id").distinct()
+    outcomes = everyone.join(ended.distinct(), "portfolio_id", "left")
+    return outcomes.fillna({"status": "unmodelled_ticker", "n_steps": 0})
+
+
+def _solve(mixes: DataFrame, model: DataFrame, objective: Objective, block_size: int) -> DataFrame:
+    """Each fully modelled mix's blocks of tickers, with the final ``state`` of the mix."""
+    blocks = materialize(
+        lookup(mixes, model, ["ticker"])
+        .groupBy("portfolio_id", "n_tickers", lane("ticker", "n_tickers", block_size).alias("lane"))
+        .agg(F.collect_list(F.struct("ticker", *_FIELDS)).alias("block"))
+    )
+    solved = _solve_within_blocks(blocks.where("size(block) = n_tickers"), objective)
+    split = blocks.where(f"n_tickers > {block_size} AND size(block) < n_tickers")
+    return solved if split.isEmpty() else solved.unionByName(_solve_across_blocks(split, objective))
+
+
 def _solve_within_blocks(blocks: DataFrame, objective: Objective) -> DataFrame:
     """Add the final ``state`` to blocks that each hold a whole portfolio."""
 

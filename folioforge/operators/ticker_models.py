@@ -106,7 +106,8 @@ def robust_betas(fits: DataFrame) -> DataFrame:
 
     The ``scale`` comes from the median absolute least-squares residual and stays fixed, which
     makes the loss convex and its minimum independent of how it is found. Coefficients are given
-    only where the gradient is seen to vanish, and are null otherwise, as after an overflow.
+    only where the gradient is seen to vanish, with the ``status`` 'ok'. Otherwise they are null,
+    and it is 'overflow' or 'step_limit'. ``n_steps`` counts the steps taken.
     """
     sizes = "sort_array(transform(months, x -> abs(x.residual)))"
     scaled = (
@@ -124,6 +125,9 @@ def robust_betas(fits: DataFrame) -> DataFrame:
         "n_obs",
         "scale",
         *(f"nanvl(robust[{index}], NULL) AS {name}" for index, name in enumerate(COEFFICIENTS)),
+        """CASE WHEN NOT isnan(robust[0]) THEN 'ok' WHEN element_at(robust, -2) > 0 THEN 'overflow'
+           ELSE 'step_limit' END AS status""",
+        "bigint(element_at(robust, -1)) AS n_steps",
     )
 
 
@@ -133,6 +137,7 @@ def _huber_coefficients(months: pa.Array, scales: pa.Array, starts: pa.Array) ->
     Each step tries several curvatures for the outliers and keeps the best. Their full weight is
     reweighted least squares, which always descends; almost none is Newton's method, which lands
     on the minimum once the outliers are known. Responses are in units of each ticker's threshold.
+    A ticker's coefficients are followed by whether it overflowed, and by its number of steps.
     """
     values, lengths = to_ragged(months, (*FACTORS, RESPONSE))
     padded = np.zeros((len(lengths), lengths.max(), len(TERMS) + 1))
@@ -141,7 +146,8 @@ def _huber_coefficients(months: pa.Array, scales: pa.Array, starts: pa.Array) ->
     padded[:, :, -1:] /= limits
     trial = to_matrix(starts)[:, :, None] / limits
     result = np.full_like(trial, np.nan)
-    active = np.flatnonzero(np.isfinite(trial).all(axis=(1, 2)) & np.isfinite(limits.ravel()))
+    overflowed = ~(np.isfinite(trial).all(axis=(1, 2)) & np.isfinite(limits.ravel()))
+    active, n_steps = np.flatnonzero(~overflowed), np.zeros(len(lengths))
     for _ in range(HUBER_MAX_STEPS):
         x, y, coefficients = padded[active, :, :-1], padded[active, :, -1:], trial[active]
         residuals = y - x @ coefficients
@@ -163,4 +169,6 @@ def _huber_coefficients(months: pa.Array, scales: pa.Array, starts: pa.Array) ->
         inside = np.minimum(sizes, 1)
         losses = (inside * (sizes - inside / 2)).sum(axis=(2, 3))
         trial[active] += steps[losses.argmin(axis=0), np.arange(len(active))]
-    return from_matrix((result * limits)[:, :, 0])
+        n_steps[active] += 1
+    overflowed |= ~np.isfinite(trial).all(axis=(1, 2))
+    return from_matrix(np.column_stack([(result * limits)[:, :, 0], overflowed, n_steps]))

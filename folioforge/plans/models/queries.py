@@ -149,7 +149,7 @@ def ticker_factor_betas(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def robust_factor_betas(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Ticker loadings that bad ticks and extreme months do not dominate."""
     fits = Tables(spark, data_dir, as_of).ticker_fits
-    return ticker_models.robust_betas(ticker_models.reliable(fits))
+    return ticker_models.robust_betas(ticker_models.reliable(fits)).drop("status", "n_steps")
 
 
 def factor_premia(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -193,6 +193,23 @@ def risk_parity_weights(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return _optimal_weights(Tables(spark, data_dir, as_of), equal_risk)
 
 
+def solver_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Why an optimal mix or a robust fit is missing, and how many steps each of them took."""
+    data = Tables(spark, data_dir, as_of)
+    fits, held = materialize(ticker_models.reliable(data.ticker_fits)), materialize(data.mixes)
+    risk = allocation.risk_model(fits, data.factors, return_periods(as_of, HISTORY_YEARS))
+    of_mixes = [
+        allocation.solver_outcomes(held, risk, objective).selectExpr(
+            f"'{solver}' AS solver", "portfolio_id", "string(NULL) AS ticker", "status", "n_steps"
+        )
+        for solver, objective in {"min_variance": least_variance, "risk_parity": equal_risk}.items()
+    ]
+    of_tickers = ticker_models.robust_betas(fits).selectExpr(
+        "'robust_betas' AS solver", "bigint(NULL) AS portfolio_id", "ticker", "status", "n_steps"
+    )
+    return reduce(DataFrame.union, [*of_mixes, of_tickers])
+
+
 def _model_inputs(spark: SparkSession, data_dir: str, as_of: date) -> jobs.ModelInputs:
     paths = map(Tables(spark, data_dir).path, ("portfolio_weights", "price_bars", "factor_lines"))
     return jobs.ModelInputs(*paths, as_of, factor_columns=FILE_COLUMNS)
