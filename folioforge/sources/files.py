@@ -146,12 +146,18 @@ def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> Non
                 piece.transferTo(whole)
 
 
+def refuse_folder(spark: SparkSession, target: str) -> None:
+    """Raise ``IsADirectoryError`` if a folder has the name that is meant for a file."""
+    file_system, location = _resolve(spark, target)
+    if file_system.isDirectory(location):
+        raise IsADirectoryError(f"{target} is a folder, so no file can take its name.")
+
+
 def replace_file(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished file its name in one step, in place of any file that has it."""
+    refuse_folder(spark, target)
     file_system, location = _without_checksums(spark, target)
     source = _resolve(spark, draft)[1]
-    if file_system.isDirectory(location):
-        raise IsADirectoryError(f"{target} is a folder, so no file can take its name.")
     if file_system.getUri().getScheme() != "file":
         overwrite = [_hadoop(spark, "fs.Options$Rename").OVERWRITE]
         options = _array(spark, "fs.Options$Rename", overwrite)

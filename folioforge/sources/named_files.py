@@ -77,6 +77,8 @@ def replace_together(tables: Mapping[str, DataFrame], folder: str, lease: Lease)
     Tasks sort and format the rows into consecutive parts, whose bytes are then put end to end.
     """
     spark = lease.spark
+    for name in tables:
+        files.refuse_folder(spark, f"{folder}/{name}")
     with files.temporary_folder(spark, folder, "_drafts") as drafts:
         for name, rows in tables.items():
             parts = f"{drafts}/{name}"

@@ -50,7 +50,7 @@ def start_freshness(spark: SparkSession, bars: Feed, output_dir: str) -> Streami
         )
         _freshness(spark, output_dir).merge(counts, _add_batches)
 
-    return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/feed_freshness", apply)
+    return start(spark, bars, schemas.PRICE_BARS, output_dir, "feed_freshness", apply)
 
 
 def read_freshness(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def start_revision_alerts(
         merged = spans.merge(_first_and_last(downloads), _first_and_last)
         _alerts(spark, output_dir).replace(merged, merged.where(moved))
 
-    return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/revision_alerts", apply)
+    return start(spark, bars, schemas.PRICE_BARS, output_dir, "revision_alerts", apply)
 
 
 def read_revision_alerts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def start_positions(
             lambda: _latest(spark, output_dir, sheet_rows.path).replace(status, latest),
         )
 
-    return start(spark, sheet_rows, schemas.SHEET_ROWS, f"{output_dir}/_streams/positions", apply)
+    return start(spark, sheet_rows, schemas.SHEET_ROWS, output_dir, "positions", apply)
 
 
 def read_positions(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from folioforge.operators import prices, returns, snapshots
 from folioforge.operators.skew import lookup
 from folioforge.sources import inputs, outputs
 from folioforge.sources.keyed import KeyedTable
+from folioforge.sources.lease import exclusive
 from folioforge.streaming.runner import Feed, start
 
 
@@ -24,7 +25,7 @@ def start_daily_prices(spark: SparkSession, bars: Feed, output_dir: str) -> Stre
     def apply(batch: DataFrame, _: int) -> None:
         table.merge(prices.daily_closes(batch), prices.last_downloads)
 
-    return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/prices_daily", apply)
+    return start(spark, bars, schemas.PRICE_BARS, output_dir, "prices_daily", apply)
 
 
 def read_daily_prices(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def start_monthly_closes(
         wanted = batch if window_end is None else prices.trailing_window(batch, window_end)
         table.merge(prices.month_ends(prices.priced_bars(wanted)), prices.month_ends)
 
-    return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/monthly_closes", apply)
+    return start(spark, bars, schemas.PRICE_BARS, output_dir, "monthly_closes", apply)
 
 
 def read_monthly_returns(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -83,13 +84,15 @@ def start_portfolio_values(
         held = values.base.stage(held, "held")
         values.replace(touched, _value(held, marks.matching(held)))
 
-    positions.overwrite(snapshots.net_positions(latest))
-    holders.base.overwrite(positions.read())
-    marks.base.recover()
-    values.base.recover()
-    everyone = positions.read().select("portfolio_id").union(values.read().select("portfolio_id"))
-    values.replace(everyone, _value(positions.read(), marks.read()))
-    return start(spark, bars, schemas.PRICE_BARS, f"{output_dir}/_streams/portfolio_values", apply)
+    with exclusive(spark, output_dir):
+        positions.overwrite(snapshots.net_positions(latest))
+        current = positions.read()
+        holders.base.overwrite(current)
+        marks.base.recover()
+        values.base.recover()
+        everyone = current.select("portfolio_id").union(values.read().select("portfolio_id"))
+        values.replace(everyone, _value(current, marks.read()))
+    return start(spark, bars, schemas.PRICE_BARS, output_dir, "portfolio_values", apply)
 
 
 def read_portfolio_values(spark: SparkSession, output_dir: str) -> DataFrame:

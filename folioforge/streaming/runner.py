@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from folioforge.sources import files
+from folioforge.sources.lease import exclusive
 
 
 @dataclass(frozen=True)
@@ -28,10 +29,20 @@ def start(
     spark: SparkSession,
     feed: Feed,
     schema: str,
-    checkpoint_dir: str,
+    output_dir: str,
+    job: str,
     apply_batch: Callable[[DataFrame, int], None],
 ) -> StreamingQuery:
-    """Call ``apply_batch`` on each micro-batch and its rising id, at least once."""
+    """Call ``apply_batch`` on each micro-batch and its rising id, at least once.
+
+    Each batch holds the lease of ``output_dir``, so merges and compactions there run between
+    batches, never during one. The ``job`` names its checkpoint within that folder.
+    """
+
+    def in_turn(batch: DataFrame, batch_id: int) -> None:
+        with exclusive(spark, output_dir):
+            apply_batch(batch, batch_id)
+
     path = feed.path
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
@@ -44,8 +55,8 @@ def start(
         # By default Spark skips files that are a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
         .parquet(path)
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint_dir)
+        .writeStream.foreachBatch(in_turn)
+        .option("checkpointLocation", f"{output_dir}/_streams/{job}")
         .trigger(**trigger)
         .start()
     )

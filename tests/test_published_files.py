@@ -11,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioforge import schemas
-from folioforge.jobs import dashboard, holdings, position_files, positions
+from folioforge.jobs import clean_tables, dashboard, holdings, position_files, positions
 from folioforge.operators import exposure
 from folioforge.operators.sheets import ColumnMapping
-from folioforge.sources import files, lease, named_files
+from folioforge.sources import files, keyed, lease, named_files
 from folioforge.sources.csv_files import read_csv, write_csv
+from folioforge.sources.partitioned import PartitionedTable
+from folioforge.streaming import prices
+from folioforge.streaming.runner import Feed
 from tests.tables import bar, pull, utc, write_table
 
 MONDAY, TUESDAY = date(2025, 6, 23), date(2025, 6, 24)
@@ -103,6 +106,15 @@ def test_the_dashboard_pair_is_exact_and_outlives_a_failed_run(spark, tmp_path,
     assert not list(folder.glob("_drafts*"))
 
 
+def test_no_file_of_a_pair_is_replaced_if_a_folder_has_the_other_name(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("old\n")
+    write_csv(spark.range(1), f"{tmp_path}/second.csv")
+    pair = {name: spark.range(2) for name in ("first.csv", "second.csv")}
+    with pytest.raises(IsADirectoryError), lease.exclusive(spark, str(tmp_path)) as held:
+        named_files.replace_together(pair, str(tmp_path), held)
+    assert visible(tmp_path, "*.csv") == {"first.csv": "old\n"}
+
+
 def test_exporting_one_portfolio_keeps_the_rejections_of_the_others(spark, tmp_path):
     bars = write_table(tmp_path / "bars.parquet", schemas.PRICE_BARS, [bar("A", MONDAY, 1.0)])
     for shares, chosen in [(0.0, None), (1.0, 1)]:
@@ -136,6 +148,29 @@ def test_two_overlapping_syncs_lose_no_row(spark, tmp_path):
         assert sorted(row.portfolio_id for row in table.collect()) == [1, 2]
 
 
+def test_a_batch_that_arrives_during_a_compaction_is_not_lost(spark, tmp_path, monkeypatch):
+    folder, update, streams = str(tmp_path / "out"), PartitionedTable.update, []
+
+    def deliver(ticker):
+        bars = [bar(ticker, MONDAY, 1.0)]
+        write_table(tmp_path / "inbox" / f"{ticker}.parquet", schemas.PRICE_BARS, bars)
+        streams.append(prices.start_daily_prices(spark, Feed(str(tmp_path / "inbox")), folder))
+        return streams[-1]
+
+    def update_and_deliver(*given):
+        update(*given)
+        deliver("C").awaitTermination(timeout=6)
+
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SHARE", 100)
+    for ticker in "AB":
+        deliver(ticker).awaitTermination()
+    monkeypatch.setattr(PartitionedTable, "update", update_and_deliver)
+    clean_tables.compact_table(spark, f"{folder}/{clean_tables.PRICES_DAILY}")
+    streams[-1].awaitTermination()
+    stored = prices.read_daily_prices(spark, folder).collect()
+    assert sorted(row.ticker for row in stored) == ["A", "B", "C"]
+
+
 def test_writers_that_start_together_take_turns(spark, tmp_path):
     inside, crowds = [], []
 
