@@ -1,58 +1,127 @@
 """Turning the keys of an update into filters with which Parquet skips most of a table.
 
 Files that are sorted by a key and cut into small pages carry an index of each page's least and
-greatest key. A scan decodes only the pages that its filter's ranges reach. Each scan gets the
-ranges of its own keys, so a ticker corrected in March costs a page in March and none in April.
+greatest key. A scan decodes only the pages that its filter's ranges reach. Each *section* of a
+table, one or more partitions, gets the ranges of its own keys, so a ticker corrected in March
+costs a page in March and none in April. Keys are text or whole numbers.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Write options for a sorted table. A key costs a page, whatever the size of the table.
 SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
 # With more ranges, a scan's generated filter would be too long for the JIT compiler.
 RANGES_PER_SCAN = 64
+MAX_SCANS = 256
+# A further scan of a section opens its files again, so it must skip this many bytes more.
+LEAST_SAVING = 1 << 20
+# The most spans of keys that reach the driver, however many keys there are.
+MAX_SPANS = 1 << 17
 
+# About one page of every column. A narrower gap between two keys skips nothing.
+_PAGE_BYTES = 4 << 10
+# So many bytes of a text tell roughly where it lies among others.
+_LEADING_BYTES = 7
 
-def filters_by_scan(keys: DataFrame, column: str) -> dict[int, Column]:
-    """For each ``scan`` of ``keys``, a condition that holds for all its values of ``column``.
+_Key = bytes | int
+_Span = tuple[_Key, _Key]
 
-    Up to ``RANGES_PER_SCAN`` values are named one by one. Each further value closes one gap
-    between two of them, so the rows read grow gradually and the filter keeps its size.
+
+def plan_scans(
+    keys: DataFrame, column: str, n_sections: int, n_bytes: int
+) -> list[tuple[int, Column]]:
+    """Pairs of a ``section`` and a filter; each value of ``column`` passes one of its section's.
+
+    A filter has room for ``RANGES_PER_SCAN`` ranges, so only the widest gaps between keys are
+    skipped. Further scans, up to ``MAX_SCANS`` in all, go wherever they skip the most of the
+    sections' ``n_bytes``. That estimate takes rows to lie evenly, and affects only the cost.
+    """
+    spans = _spans(keys, column, max(MAX_SPANS // n_sections, 1))
+    gaps = {section: _widest_gaps(own, n_bytes // n_sections) for section, own in spans.items()}
+    savings = [
+        (sum(max(size - _PAGE_BYTES, 0) for size, _ in further), section)
+        for section, own in gaps.items()
+        for further in _per_scan(own[RANGES_PER_SCAN - 1 :])
+    ]
+    best = nlargest(MAX_SCANS - len(spans), savings)
+    n_further = Counter(section for saving, section in best if saving >= LEAST_SAVING)
+    scans = []
+    for section, own in spans.items():
+        n_ranges = RANGES_PER_SCAN * (1 + n_further[section])
+        cuts = [0, *sorted(place for _, place in gaps[section][: n_ranges - 1]), len(own)]
+        ranges = [(own[start][0], own[end - 1][1]) for start, end in pairwise(cuts)]
+        scans += [(section, _within(column, some)) for some in _per_scan(ranges)]
+    return scans
+
+
+def _spans(keys: DataFrame, column: str, most: int) -> dict[int, list[_Span]]:
+    """Each section's keys as up to ``most`` ascending spans that do not overlap.
+
+    Each key is a span if they are that few. Otherwise the keys in one cell of an even grid are.
     """
-    distinct = keys.selectExpr("scan", f"{column} AS key").where("key IS NOT NULL").distinct()
-    starts = (
-        distinct.selectExpr("*", "row_number() OVER (PARTITION BY scan ORDER BY hash(key)) AS draw")
-        .where(f"draw <= {RANGES_PER_SCAN}")
-        .groupBy("scan")
-        .agg(F.collect_list("key").alias("starts"))
+    key, place = column, "double(key)"
+    if isinstance(keys.schema[column].dataType, StringType):
+        leading = f"rpad(hex(substr(key, 1, {_LEADING_BYTES})), {2 * _LEADING_BYTES}, '0')"
+        key, place = f"binary({column})", f"double(conv({leading}, 16, 10))"
+    distinct = keys.selectExpr("section", f"{key} AS key").where("key IS NOT NULL").distinct()
+    placed = distinct.withColumn("place", F.expr(place))
+    extents = placed.groupBy("section").agg(
+        F.expr("count(*) AS n_keys"), F.expr("min(place) AS start"), F.expr("max(place) AS stop")
     )
-    ranges = (
-        distinct.join(F.broadcast(starts), "scan")
-        .groupBy("scan", F.expr("size(filter(starts, start -> start <= key))"))
-        .agg(F.expr("hex(string(min(key))) AS low"), F.expr("hex(string(max(key))) AS high"))
-        .collect()
+    cell = f"floor(try_divide(place - start, stop - start) * {most - 1})"
+    bounds = (
+        placed.join(F.broadcast(extents), "section")
+        .groupBy("section", F.expr(f"if(n_keys <= {most}, key, NULL)"), F.expr(cell))
+        .agg(F.expr("min(key) AS low"), F.expr("max(key) AS high"))
     )
-    by_scan: dict[int, list[tuple[str, str]]] = {}
-    for row in ranges:
-        by_scan.setdefault(row.scan, []).append((row.low, row.high))
-    kind = keys.schema[column].dataType.simpleString()
-    return {scan: _within(column, kind, bounds) for scan, bounds in by_scan.items()}
+    spans: dict[int, list[_Span]] = {}
+    for section, low, high in sorted(bounds.select("section", "low", "high").collect()):
+        spans.setdefault(section, []).append((low, high))
+    return spans
+
+
+def _widest_gaps(spans: Sequence[_Span], n_bytes: int) -> list[tuple[float, int]]:
+    """The likely bytes in each gap, and the index of the span after it, by falling size."""
+    places = _as_numbers([bound for span in spans for bound in span])
+    extent = max(places[-1] - places[0], 1)
+    sizes = (n_bytes * (low - high - 1) / extent for high, low in zip(places[1::2], places[2::2]))
+    return sorted(zip(sizes, range(1, len(spans))), reverse=True)
+
+
+def _as_numbers(keys: Sequence[_Key]) -> Sequence[int]:
+    """Texts are read as numerals whose digits are the bytes in use, so AZ lies next to BA."""
+    if isinstance(keys[0], int):
+        return keys
+    shared = len(commonprefix(keys))
+    heads = [key[shared : shared + _LEADING_BYTES] for key in keys]
+    digits = {byte: digit for digit, byte in enumerate(sorted(set(b"".join(heads))), 1)}
+    worths = [(len(digits) + 1) ** power for power in reversed(range(_LEADING_BYTES))]
+    return [sum(digits[byte] * worth for byte, worth in zip(head, worths)) for head in heads]
+
+
+def _per_scan(items: list) -> list[list]:
+    return [items[i : i + RANGES_PER_SCAN] for i in range(0, len(items), RANGES_PER_SCAN)]
 
 
-def _within(column: str, kind: str, bounds: Sequence[tuple[str, str]]) -> Column:
-    """Bounds come as hexadecimal text, so that no key needs quoting."""
+def _within(column: str, ranges: Sequence[_Span]) -> Column:
+    """Texts are spelled in hexadecimal, so that no key needs quoting."""
 
-    def literal(digits: str) -> str:
-        return f"CAST(string(X'{digits}') AS {kind})"
+    def literal(key: _Key) -> str:
+        return f"{key}L" if isinstance(key, int) else f"string(X'{key.hex()}')"
 
-    def term(low: str, high: str) -> str:
+    def term(low: _Key, high: _Key) -> str:
         if low == high:
             return f"{column} = {literal(low)}"
         return f"{column} >= {literal(low)} AND {column} <= {literal(high)}"
 
-    return F.expr(" OR ".join(term(*pair) for pair in sorted(bounds)))
+    return F.expr(" OR ".join(term(*span) for span in ranges))

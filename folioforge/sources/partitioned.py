@@ -20,7 +20,6 @@ _log = logging.getLogger(__name__)
 _PENDING = "pending"
 # A lookup scans each partition on its own, but small or very many partitions share a scan.
 _BYTES_PER_SCAN = 96 << 10
-_MAX_SCANS = 256
 # Appended files are merged once there are this many for each partition and each so many bytes.
 MAX_FILES_PER_PARTITION = 16
 _BYTES_PER_FILE = 8 << 20
@@ -79,15 +78,15 @@ class PartitionedTable:
             return self.read([])
         touched = sorted(names)
         size = files.size(self.spark, self._folder(f"{{{','.join(touched)}}}"))
-        if not (n_scans := min(len(touched), size // _BYTES_PER_SCAN, _MAX_SCANS)):
+        if not (n_sections := min(len(touched), size // _BYTES_PER_SCAN, key_ranges.MAX_SCANS)):
             return self.read(touched)
         listed = ", ".join(f"'{name}'" for name in touched)
         place = f"array_position(array({listed}), string({self.derived_as or self.partition})) - 1"
         keys = rows.selectExpr(f"{place} AS place", self.sorted_by).where("place >= 0")
-        keys = keys.withColumn("scan", F.col("place") % n_scans)
+        keys = keys.withColumn("section", F.col("place") % n_sections)
         scans = [
-            self.read(touched[scan::n_scans]).where(near)
-            for scan, near in key_ranges.filters_by_scan(keys, self.sorted_by).items()
+            self.read(touched[section::n_sections]).where(near)
+            for section, near in key_ranges.plan_scans(keys, self.sorted_by, n_sections, size)
         ]
         # Uniting them pairwise analyses each scan a few times, not once for every other.
         while len(scans) > 1:

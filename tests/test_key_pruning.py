@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from itertools import pairwise
 
@@ -18,6 +19,7 @@ from tests.scans import rows_scanned
 from tests.tables import bar, data_files, utc, write_table
 
 N_TICKERS, N_DAYS = 4_000, 59
+N_IDS = 1_500_000
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,22 @@ def closes(spark, tmp_path_factory):
     return table
 
 
+@pytest.fixture(scope="module")
+def one_large_partition(spark, tmp_path_factory):
+    path, schema = str(tmp_path_factory.mktemp("ids")), "id bigint, a bigint, b bigint"
+    table = partitioned.PartitionedTable(spark, path, schema, "bucket", "0", sorted_by="id")
+    table.overwrite(spark.range(N_IDS).selectExpr("id", "xxhash64(id) AS a", "xxhash64(-id) AS b"))
+    return table
+
+
+def share_read(table, keys):
+    """The share of ``N_IDS`` rows that a lookup decodes, after checking that it finds each key."""
+    found = table.read_near(keys).join(keys, "id", "left_semi").select("id")
+    scanned = rows_scanned(found, table.path)
+    assert sorted(found.collect()) == sorted(keys.collect())
+    return scanned / N_IDS
+
+
 def test_each_month_is_read_for_its_own_tickers_only(frame, closes):
     january = [(f"T{n}", date(2025, 1, 9)) for n in range(N_TICKERS)]
     keys = frame("ticker string, trade_date date", [*january, ("T7", date(2025, 2, 9))])
@@ -54,6 +72,34 @@ def test_the_rows_read_grow_gradually_with_the_keys(frame, closes):
     assert all(abs(more - fewer) < 0.03 for fewer, more in list(pairwise(shares))[::2])
 
 
+def test_hundreds_of_scattered_keys_still_skip_most_of_a_partition(frame, one_large_partition):
+    scattered = random.Random(0).sample(range(N_IDS), 640)
+    assert 0 < share_read(one_large_partition, frame("id bigint", zip(scattered))) < 0.25
+
+
+def test_a_run_of_neighbours_does_not_hide_the_gaps_between_other_keys(frame, one_large_partition):
+    ids = [*range(7, 1_400_000, 40_000), *range(N_IDS - 5_000, N_IDS)]
+    assert 0 < share_read(one_large_partition, frame("id bigint", zip(ids))) < 0.02
+
+
+@pytest.mark.parametrize("max_spans", [12, 1_000])
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_each_key_passes_one_of_a_bounded_number_of_scans(frame, monkeypatch, kind, max_spans):
+    for name, value in {"RANGES_PER_SCAN": 2, "MAX_SCANS": 5, "MAX_SPANS": max_spans}.items():
+        monkeypatch.setattr(key_ranges, name, value)
+    chance = random.Random(1)
+    values = {-(2**63), 2**63 - 1, *(chance.randrange(-(2**63), 2**63) for _ in range(200))}
+    if kind == "string":
+        letters = "\0'Aé工\uffff\U0001f600"
+        values = {"".join(chance.choices(letters, k=chance.randrange(12))) for _ in range(200)}
+    rows = [(section, key) for section in (0, 1) for key in (None, *values)]
+    keys = frame(f"section bigint, k {kind}", rows)
+    scans = key_ranges.plan_scans(keys, "k", n_sections=2, n_bytes=1 << 40)
+    assert 2 < len(scans) <= 5
+    passed = sum(((keys.section == section) & near).cast("int") for section, near in scans)
+    assert keys.where("k IS NOT NULL").select(passed).distinct().collect() == [(1,)]
+
+
 def test_keys_of_any_spelling_are_found(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(key_ranges, "RANGES_PER_SCAN", 3)
     monkeypatch.setattr(partitioned, "_BYTES_PER_SCAN", 2_000)
