@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioforge import schemas
-from folioforge.jobs.holdings import HOLDINGS_LATEST, REJECTED_PORTFOLIOS, build_holdings
+from folioforge.jobs.holdings import HOLDINGS_LATEST, build_holdings
 from folioforge.jobs.models import ModelInputs, fit_factor_model
 from folioforge.jobs.positions import PositionFolders, sync_positions
 from folioforge.jobs.stages import default_run_id, run_stages
@@ -19,6 +19,7 @@ from folioforge.sources.csv_files import read_csv, write_csv
 from folioforge.sources.inputs import read_parquet
 from folioforge.sources.outputs import write_parquet
 
+TOTALS = "portfolio_totals"
 MODEL = "factor_model"
 OUTCOMES = "outcomes"
 FAILURES = "failures.csv"
@@ -45,6 +46,10 @@ def sheets_to_factor_model(
     sources = (f"{output_dir}/{HOLDINGS_LATEST}", bars_path, factors_path)
     model_inputs = ModelInputs(*sources, as_of, factor_columns=factor_columns)
 
+    def value() -> None:
+        totals = f"{output_dir}/{TOTALS}"
+        build_holdings(spark, positions.latest, bars_path, output_dir, as_of, totals_path=totals)
+
     def report() -> None:
         outcomes = write_parquet(_outcomes(spark, output_dir), f"{output_dir}/{OUTCOMES}")
         failures = outcomes.where("outcome <> 'ok'").selectExpr(
@@ -54,7 +59,7 @@ def sheets_to_factor_model(
 
     stages = {
         "sync": lambda: sync_positions(spark, sheets_path, mappings, positions),
-        "holdings": lambda: build_holdings(spark, positions.latest, bars_path, output_dir, as_of),
+        "holdings": value,
         "model": lambda: fit_factor_model(spark, model_inputs).write(f"{output_dir}/{MODEL}"),
         "report": report,
     }
@@ -74,24 +79,21 @@ def _outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
     folders, model = PositionFolders.under(output_dir), f"{output_dir}/{MODEL}"
     synced = read_csv(spark, folders.latest, schemas.LATEST_POSITIONS)
     unsynced = read_csv(spark, folders.rejected, schemas.PULL_STATUS)
-    valued = read_csv(spark, f"{output_dir}/{HOLDINGS_LATEST}", schemas.HOLDINGS)
-    unvalued = read_csv(spark, f"{output_dir}/{REJECTED_PORTFOLIOS}", schemas.VALUATION_VIOLATIONS)
+    totals = read_parquet(spark, f"{output_dir}/{TOTALS}", schemas.PORTFOLIO_TOTALS)
     estimates = read_parquet(spark, f"{model}/coefficients", schemas.COEFFICIENTS)
     fits = read_parquet(spark, f"{model}/fit_statistics", schemas.FIT_STATISTICS)
     tables = [
         synced.selectExpr("portfolio_id", "1L AS n_positions"),
         unsynced.selectExpr("portfolio_id", "pulled_at", "status AS sync_fault"),
-        valued.select("portfolio_id", "value"),
-        unvalued.select("portfolio_id", "rule"),
+        totals.selectExpr("portfolio_id", "rule", "nvl2(rule, NULL, total_value) AS total_value"),
         estimates.select("portfolio_id", "status", "n_obs", "term", "coef"),
         fits.select("portfolio_id", "r_squared"),
     ]
     aggregates = [
         "sum(n_positions) AS n_positions",
         "max_by(sync_fault, pulled_at) AS sync_fault",
-        "sum(value) AS total_value",
         "min(rule) AS valuation_fault",
-        *(f"min({name}) AS {name}" for name in ("status", "n_obs", "r_squared")),
+        *(f"min({name}) AS {name}" for name in ("total_value", "status", "n_obs", "r_squared")),
         *(
             f"min(coef) FILTER (WHERE term = '{term}') AS {name}"
             for term, name in zip(TERMS, COEFFICIENTS)

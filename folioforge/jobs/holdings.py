@@ -46,10 +46,12 @@ def build_holdings(
     as_of: date,
     *,
     strict: bool = False,
+    totals_path: str | None = None,
 ) -> DataFrame:
     """Replace the latest holdings, report rejected portfolios, and return the holdings as stored.
 
-    With ``strict``, any rejected portfolio is an error and nothing is written.
+    With ``strict``, any rejected portfolio is an error and nothing is written. ``totals_path``
+    gets each portfolio's exact value and verdict, for readers that need no single holding.
     """
     priced = read_priced_positions(spark, positions_path, bars_path, as_of)
     priced = materialize(priced.drop("name", "sector"))
@@ -57,11 +59,14 @@ def build_holdings(
     if strict:
         enforce("positions", priced, rejected)
     holdings = valuation.holdings(priced).select(*schemas.columns(schemas.HOLDINGS))
-    side_by_side(
-        spark,
+    writes = [
         lambda: write_csv(rejected, f"{output_dir}/{REJECTED_PORTFOLIOS}"),
         lambda: write_csv(holdings, f"{output_dir}/{HOLDINGS_LATEST}"),
-    )
+    ]
+    if totals_path:
+        totals = valuation.portfolio_totals(priced)
+        writes.append(lambda: outputs.write_parquet(totals, totals_path))
+    side_by_side(spark, *writes)
     return read_csv(spark, f"{output_dir}/{HOLDINGS_LATEST}", schemas.HOLDINGS)
 
 

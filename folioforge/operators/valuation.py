@@ -161,11 +161,12 @@ def restatements(archive: DataFrame, bars: DataFrame) -> DataFrame:
         .agg(F.expr("max_by(close, if(known_on <= as_of, known_on, NULL)) AS known_price"))
     )
     held = positions.select(*VALUATION, "ticker", "shares")
+    priced = materialize(_with_quotes(held, quotes, ["ticker", "as_of"]).drop("ticker"))
     totals = portfolio_totals(
-        materialize(_with_quotes(held, quotes, ["ticker", "as_of"]).drop("ticker")),
+        priced,
         F.expr("count_if(known_price IS NULL) AS n_late"),
         F.expr("count_if(known_price <> price) AS n_revised"),
-        F.expr("sum(shares * known_price) AS known_value"),
+        exact_total(priced, "shares * known_price").alias("known_value"),
     )
     return totals.where("rule IS NULL AND n_late + n_revised > 0").selectExpr(
         *VALUATION,

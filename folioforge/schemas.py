@@ -56,6 +56,9 @@ POSITIONS_CURRENT = f"{HOLDINGS}, name string, sector string"
 VALUATION_VIOLATIONS = """portfolio_id bigint, as_of date, ticker string, rule string,
     price_date date"""
 
+PORTFOLIO_TOTALS = """portfolio_id bigint, as_of date, price_date date, n_positions bigint,
+    total_value double, rule string"""
+
 PORTFOLIO_SUMMARY = """portfolio_id bigint, portfolio_name string, as_of date, price_date date,
     n_positions bigint, total_value double, max_weight double"""
 

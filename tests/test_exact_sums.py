@@ -12,7 +12,7 @@ from itertools import permutations
 from folioforge import schemas
 from folioforge.functions.exact_sum import ExactSum
 from folioforge.operators import lots, mixes, valuation
-from tests.tables import bar
+from tests.tables import bar, utc
 
 NUMBERS = "case bigint, x double"
 LARGEST, DAY = sys.float_info.max, date(2025, 6, 30)
@@ -56,6 +56,15 @@ def test_cancelling_values_never_flip_a_verdict(frame):
     assert mixes.valid_mixes(weights).where("portfolio_id = 9").collect() == [(9, "A", 1, 1)]
 
 
+def test_both_sides_of_a_restatement_are_exact(frame):
+    orders = enumerate(permutations([1e16, 1.0, -1e16]))
+    held = [(id_, DAY, row_no, "A", x) for id_, order in orders for row_no, x in enumerate(order)]
+    schema = "portfolio_id bigint, snapshot_date date, row_no bigint, ticker string, shares double"
+    downloads = [bar("A", DAY, 1.0, utc(DAY)), bar("A", DAY, 2.0, utc(date(2025, 7, 9)))]
+    restated = valuation.restatements(frame(schema, held), frame(schemas.PRICE_BARS, downloads))
+    assert restated["known_value", "final_value"].collect() == [(1, 2)] * 6
+
+
 def test_one_mistyped_quantity_spoils_no_later_lot(frame):
     days = [date(2025, 6, day) for day in (2, 3, 4)]
     histories = [[typo, 0.0, 12.345678] for typo in (9e8, 1e12, 1e18, 1e300)]

@@ -167,7 +167,7 @@ def test_the_whole_chain_resumes_without_redoing_finished_stages(
     tables = ("sheet_rows", "portfolios", "price_bars", "factor_lines")
     arguments = (spark, *map(Tables(spark, awkward_dir).path, tables), str(tmp_path), AS_OF)
 
-    def write_half(*_):
+    def write_half(*_, **__):
         # A made-up, truncated holdings file, as a stop in mid-write could leave it.
         (tmp_path / holdings.HOLDINGS_LATEST).mkdir()
         (tmp_path / holdings.HOLDINGS_LATEST / "part-0.csv").write_text("ticker,weight\nT0,0.")
@@ -188,6 +188,23 @@ def test_the_whole_chain_resumes_without_redoing_finished_stages(
     assert all(row.reason for row in failures)
 
 
+def test_the_whole_chain_reports_the_exact_total_behind_its_weights(spark, awkward_dir, tmp_path):
+    # Added in the sheet's order, each small position is rounded away.
+    held = [["A", "10,000,000,000,000,000"], ["B", "1"], ["C", "1"]]
+    pulls = pull(1, utc(MONDAY), HEADER, *held) + pull(2, utc(MONDAY), HEADER, held[1], ["X", "1"])
+    outcomes = end_to_end.sheets_to_factor_model(
+        spark,
+        write_table(tmp_path / "pulls.parquet", schemas.SHEET_ROWS, pulls),
+        MAPPING,
+        write_table(tmp_path / "bars", schemas.PRICE_BARS, [bar(t, MONDAY, 1.0) for t in "ABC"]),
+        Tables(spark, awkward_dir).path("factor_lines"),
+        str(tmp_path / "out"),
+        MONDAY,
+    )
+    totals = dict(outcomes.select("outcome", "total_value").collect())
+    assert totals == {"model_failed": 1e16 + 2, "holdings_failed": None}
+
+
 def test_stages_start_afresh_when_the_input_changes(spark, tmp_path):
     source, ran = tmp_path / "input" / "first.txt", []
     stages = {"one": lambda: ran.append(1), "two": lambda: ran.append(2)}
