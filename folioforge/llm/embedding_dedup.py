@@ -26,11 +26,13 @@ from folioforge.llm.stable_hashing import SKETCH_WORDS, HashFamily, rescaled, un
 from folioforge.llm.vectors import common_length, usable
 from folioforge.operators.components import connected_components, lowest_connected
 from folioforge.operators.copies import as_side
-from folioforge.operators.skew import every_lane, lane, lookup, spread, tiled_join
+from folioforge.operators.skew import every_lane, lane, lookup, spread
 from folioforge.sources.scratch import materialize, release, shuffles_released
 
 # The tables are searched so many at a time, which bounds the shuffle files on disk.
 TABLES_PER_PASS = 16
+# Crowded buckets are found from one cell in so many.
+_SAMPLED_ONE_IN = 32
 # Angles decide without an exact check only by more than this, which is far beyond their rounding.
 _MARGIN = 1e-6
 
@@ -95,11 +97,11 @@ def _links(points: DataFrame, family: HashFamily, min_cosine: float, tile_size:
     """Rows that add up to each ``point``'s ``n_links``, and tie it to a ``root``."""
     reach = math.acos(min_cosine)
     members, cells = _cells(points, family, reach)
-    tables = range(family.n_tables)
-    passes = [
-        materialize(_cells_that_meet(members, family, tables[first : first + TABLES_PER_PASS]))
-        for first in tables[::TABLES_PER_PASS]
-    ]
+    crowded = materialize(_crowded_buckets(members, family, tile_size))
+    tables, passes = range(family.n_tables), []
+    for first in tables[::TABLES_PER_PASS]:
+        entries = _cell_entries(members, family, tables[first : first + TABLES_PER_PASS])
+        passes.append(materialize(_cells_that_meet(entries, crowded, family, tile_size)))
     pairs = reduce(DataFrame.union, passes).distinct()
     for side in "ab":
         pairs = lookup(pairs, as_side(cells, side, ""), [f"cell_{side}"])
@@ -115,7 +117,7 @@ def _links(points: DataFrame, family: HashFamily, min_cosine: float, tile_size:
     cores = lookup(members.where("in_core"), cells.where("n_core > 1"), ["cell"])
     in_cores = cores.selectExpr("point", "core_rows - n_copies", "core_root")
     found = materialize(checked.union(in_cores))
-    release(members, cells, *passes)
+    release(members, cells, crowded, *passes)
     return found
 
 
@@ -152,7 +154,8 @@ def _cells(points: DataFrame, family: HashFamily, reach: float) -> tuple[DataFra
     members = materialize(
         lookup(placed, centres, ["cell"], "left")
         .withColumn("angle", _angle("embedding", centre))
-        .withColumn("in_core", F.expr(f"centre IS NULL OR 2 * angle < {reach - _MARGIN}d"))
+        .withColumn("is_alone", F.isnull("centre"))
+        .withColumn("in_core", F.expr(f"is_alone OR 2 * angle < {reach - _MARGIN}d"))
         .drop("centre")
     )
     cells = members.groupBy("cell").agg(
@@ -168,26 +171,57 @@ def _cells(points: DataFrame, family: HashFamily, reach: float) -> tuple[DataFra
     return members, cells
 
 
-def _cells_that_meet(members: DataFrame, family: HashFamily, tables: range) -> DataFrame:
+def _crowded_buckets(members: DataFrame, family: HashFamily, tile_size: int) -> DataFrame:
+    """The buckets that seem to outgrow a tile, with about their ``n_cells``.
+
+    The sample behind this decides how buckets are split, never which pairs are found.
+    """
+    sample = members.where(f"pmod(hash(cell), {_SAMPLED_ONE_IN}) = 0")
+    entries = _cell_entries(sample, family, range(family.n_tables))
+    sizes = entries.groupBy("bucket").agg(F.expr(f"{_SAMPLED_ONE_IN} * count(*) AS n_cells"))
+    return sizes.where(f"n_cells > {tile_size}")
+
+
+def _cells_that_meet(
+    entries: DataFrame, crowded: DataFrame, family: HashFamily, tile_size: int
+) -> DataFrame:
     """The pairs of cells that share a bucket, unless their sketches there rule out any link.
 
-    A cell enters a bucket once, with the sketch bits that all and any of its points there have.
+    A crowded bucket is dealt into lanes, and any two lanes make a tile. Both sides of the join
+    are the same rows, so they share one shuffle.
     """
-    of_points = _entries(members, "cell", family, tables)
-    entries = of_points.groupBy("bucket", "cell").agg(
-        *(F.bit_and(word).alias(f"all_{word}") for word in SKETCH_WORDS),
-        *(F.bit_or(word).alias(f"any_{word}") for word in SKETCH_WORDS),
+    laned = lookup(entries, crowded, ["bucket"], "left").fillna(0)
+    laned = laned.withColumn("lane", lane("cell", "n_cells", tile_size))
+    tiled = laned.withColumn("other", every_lane("n_cells", tile_size)).selectExpr(
+        "xxhash64(bucket, least(lane, other), greatest(lane, other)) AS tile",
+        "tinyint(sign(lane - other)) AS side",
+        *entries.drop("bucket").columns,
     )
+    a, b = (as_side(spread(tiled, "tile"), side, "tile") for side in "ab")
+    met = a.join(b.hint("merge"), "tile").where("cell_a < cell_b AND side_a + side_b = 0")
     surely_differing = " + ".join(
-        f"bit_count(all_{word}_a & ~any_{word}_b | all_{word}_b & ~any_{word}_a)"
+        f"bit_count(({word}_a ^ {word}_b) & ~(mixed_{word}_a | mixed_{word}_b))"
         for word in SKETCH_WORDS
     )
-    sides = (as_side(entries, side, "bucket") for side in "ab")
-    met = tiled_join(*sides, "bucket", ("cell_a", "cell_b"), self_join=True)
-    near = met.where(f"cell_a < cell_b AND {surely_differing} <= {family.max_differing_bits}")
+    near = met.where(f"{surely_differing} <= {family.max_differing_bits}")
     return near.select("cell_a", "cell_b").distinct()
 
 
+def _cell_entries(members: DataFrame, family: HashFamily, tables: range) -> DataFrame:
+    """A row per cell and bucket, with the sketch bits that all and only some points there have.
+
+    Most cells are one point, whose rows need no shuffle to be combined.
+    """
+    alone = _entries(members.where("is_alone"), "cell", family, tables)
+    others = _entries(members.where("NOT is_alone"), "cell", family, tables)
+    combined = others.groupBy("bucket", "cell").agg(
+        *(F.bit_and(word).alias(word) for word in SKETCH_WORDS),
+        *(F.expr(f"bit_and({word}) ^ bit_or({word}) AS mixed_{word}") for word in SKETCH_WORDS),
+    )
+    unmixed = {f"mixed_{word}": F.expr("0L") for word in SKETCH_WORDS}
+    return combined.unionByName(alone.withColumns(unmixed))
+
+
 def _entries(points: DataFrame, key: str, family: HashFamily, tables: range) -> DataFrame:
     """A row per point and table, with its ``bucket`` and sketch but without its vector."""
     signed = points.select(key, "scope", family.sign("embedding", tables).alias("signed"))

@@ -8,6 +8,7 @@ import pytest
 
 from folioforge.llm import embedding_dedup, queries
 from folioforge.llm.stable_hashing import HashFamily, unit_rows
+from folioforge.sources.scratch import materialize
 from tests.llm.embeddings import (
     embedding_table,
     is_finite,
@@ -55,6 +56,29 @@ def test_small_tiles_count_each_link_once(spark):
     assert sorted(result.collect()) == all_pairs(crowded_rows())
 
 
+def test_crowded_buckets_lose_no_pair_and_both_sides_share_a_shuffle(spark):
+    cloud = 1 + 0.6 * np.random.default_rng(3).standard_normal((600, 16))
+    table = embedding_table(((x, row, 0) for x, row in enumerate(cloud)), pa.float64())
+    members = spark.createDataFrame(table).selectExpr(
+        "vec_id AS cell", "label AS scope", "embedding", "vec_id % 5 > 0 AS is_alone"
+    )
+    members = materialize(members)
+    family = HashFamily(width=1.5, n_projections=2, n_tables=2, max_differing_bits=24, seed=0)
+    crowded = materialize(embedding_dedup._crowded_buckets(members, family, tile_size=40))
+    entries = embedding_dedup._cell_entries(members, family, range(2))
+    met = embedding_dedup._cells_that_meet(entries, crowded, family, tile_size=40)
+
+    units = unit_rows(cloud)
+    buckets = np.column_stack([family.buckets(units, table) for table in range(2)])
+    sketches = family.sketches(units).view(np.uint64)
+    alike = np.bitwise_count(sketches[:, None] ^ sketches).sum(axis=2) <= 24
+    expected = np.argwhere(np.triu((buckets[:, None] == buckets).any(axis=2) & alike, 1))
+    assert sorted(map(list, met.collect())) == expected.tolist()
+    assert len(expected) > 1_000 and not crowded.isEmpty()
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange [tile" in plan
+
+
 def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_check_tiles", lambda tiles, min_cosine: iter(()))
     crowd = 1 + 0.01 * np.random.default_rng(1).standard_normal((3000, 16))
