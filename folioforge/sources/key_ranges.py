@@ -3,7 +3,7 @@
 Files that are sorted by a key and cut into small pages carry an index of each page's least and
 greatest key. A scan decodes only the pages that its filter's ranges reach. Each *section* of a
 table, one or more partitions, gets the ranges of its own keys, so a ticker corrected in March
-costs a page in March and none in April. Keys are text or whole numbers.
+costs a page in March and none in April. Keys are text, dates or whole numbers.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Write options for a sorted table. A key costs a page, whatever the size of the table.
 SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
@@ -35,6 +34,13 @@ _LEADING_BYTES = 7
 
 _Key = bytes | int
 _Span = tuple[_Key, _Key]
+# For each type of key, the SQL functions that make it bytes or a number, and turn it back.
+_CONVERSIONS = {
+    "string": ("binary", "string"),
+    "date": ("unix_date", "date_from_unix_date"),
+    "int": ("int", "int"),
+    "bigint": ("bigint", "bigint"),
+}
 
 
 def plan_scans(
@@ -45,8 +51,13 @@ def plan_scans(
     A filter has room for ``RANGES_PER_SCAN`` ranges, so only the widest gaps between keys are
     skipped. Further scans, up to ``MAX_SCANS`` in all, go wherever they skip the most of the
     sections' ``n_bytes``. That estimate takes rows to lie evenly, and affects only the cost.
+    With keys of another type, each section is read whole.
     """
-    spans = _spans(keys, column, max(MAX_SPANS // n_sections, 1))
+    if (kind := keys.schema[column].dataType.simpleString()) not in _CONVERSIONS:
+        return [(section, F.lit(True)) for section in range(n_sections)]
+    encode, decode = _CONVERSIONS[kind]
+    encoded = keys.selectExpr("section", f"{encode}({column}) AS key")
+    spans = _spans(encoded, max(MAX_SPANS // n_sections, 1))
     gaps = {section: _widest_gaps(own, n_bytes // n_sections) for section, own in spans.items()}
     savings = [
         (sum(max(size - _PAGE_BYTES, 0) for size, _ in further), section)
@@ -60,21 +71,20 @@ def plan_scans(
         n_ranges = RANGES_PER_SCAN * (1 + n_further[section])
         cuts = [0, *sorted(place for _, place in gaps[section][: n_ranges - 1]), len(own)]
         ranges = [(own[start][0], own[end - 1][1]) for start, end in pairwise(cuts)]
-        scans += [(section, _within(column, some)) for some in _per_scan(ranges)]
+        scans += [(section, _within(column, decode, some)) for some in _per_scan(ranges)]
     return scans
 
 
-def _spans(keys: DataFrame, column: str, most: int) -> dict[int, list[_Span]]:
+def _spans(keys: DataFrame, most: int) -> dict[int, list[_Span]]:
     """Each section's keys as up to ``most`` ascending spans that do not overlap.
 
     Each key is a span if they are that few. Otherwise the keys in one cell of an even grid are.
     """
-    key, place = column, "double(key)"
-    if isinstance(keys.schema[column].dataType, StringType):
+    place = "double(key)"
+    if ("key", "binary") in keys.dtypes:
         leading = f"rpad(hex(substr(key, 1, {_LEADING_BYTES})), {2 * _LEADING_BYTES}, '0')"
-        key, place = f"binary({column})", f"double(conv({leading}, 16, 10))"
-    distinct = keys.selectExpr("section", f"{key} AS key").where("key IS NOT NULL").distinct()
-    placed = distinct.withColumn("place", F.expr(place))
+        place = f"double(conv({leading}, 16, 10))"
+    placed = keys.where("key IS NOT NULL").distinct().withColumn("place", F.expr(place))
     extents = placed.groupBy("section").agg(
         F.expr("count(*) AS n_keys"), F.expr("min(place) AS start"), F.expr("max(place) AS stop")
     )
@@ -113,11 +123,11 @@ def _per_scan(items: list) -> list[list]:
     return [items[i : i + RANGES_PER_SCAN] for i in range(0, len(items), RANGES_PER_SCAN)]
 
 
-def _within(column: str, ranges: Sequence[_Span]) -> Column:
+def _within(column: str, decode: str, ranges: Sequence[_Span]) -> Column:
     """Texts are spelled in hexadecimal, so that no key needs quoting."""
 
     def literal(key: _Key) -> str:
-        return f"{key}L" if isinstance(key, int) else f"string(X'{key.hex()}')"
+        return f"{decode}({key})" if isinstance(key, int) else f"{decode}(X'{key.hex()}')"
 
     def term(low: _Key, high: _Key) -> str:
         if low == high:

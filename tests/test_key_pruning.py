@@ -83,7 +83,7 @@ def test_a_run_of_neighbours_does_not_hide_the_gaps_between_other_keys(frame, on
 
 
 @pytest.mark.parametrize("max_spans", [12, 1_000])
-@pytest.mark.parametrize("kind", ["bigint", "string"])
+@pytest.mark.parametrize("kind", ["bigint", "string", "date"])
 def test_each_key_passes_one_of_a_bounded_number_of_scans(frame, monkeypatch, kind, max_spans):
     for name, value in {"RANGES_PER_SCAN": 2, "MAX_SCANS": 5, "MAX_SPANS": max_spans}.items():
         monkeypatch.setattr(key_ranges, name, value)
@@ -92,6 +92,8 @@ def test_each_key_passes_one_of_a_bounded_number_of_scans(frame, monkeypatch, ki
     if kind == "string":
         letters = "\0'Aé工\uffff\U0001f600"
         values = {"".join(chance.choices(letters, k=chance.randrange(12))) for _ in range(200)}
+    elif kind == "date":
+        values = {date.fromordinal(value % date.max.toordinal() + 1) for value in values}
     rows = [(section, key) for section in (0, 1) for key in (None, *values)]
     keys = frame(f"section bigint, k {kind}", rows)
     scans = key_ranges.plan_scans(keys, "k", n_sections=2, n_bytes=1 << 40)
@@ -100,6 +102,12 @@ def test_each_key_passes_one_of_a_bounded_number_of_scans(frame, monkeypatch, ki
     assert keys.where("k IS NOT NULL").select(passed).distinct().collect() == [(1,)]
 
 
+def test_keys_of_another_type_are_found_without_pruning(frame):
+    keys = frame("section bigint, k double", [(0, 0.5), (1, float("nan"))])
+    scans = key_ranges.plan_scans(keys, "k", n_sections=2, n_bytes=1 << 40)
+    assert [(section, keys.where(near).count()) for section, near in scans] == [(0, 2), (1, 2)]
+
+
 def test_keys_of_any_spelling_are_found(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(key_ranges, "RANGES_PER_SCAN", 3)
     monkeypatch.setattr(partitioned, "_BYTES_PER_SCAN", 2_000)
