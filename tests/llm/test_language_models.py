@@ -176,6 +176,17 @@ def test_a_large_model_stays_off_the_driver_and_scores_the_same(documents, monke
     assert scores(docs.limit(0), sharded) == []
 
 
+def test_the_sample_corpus_scores_the_same_under_a_sharded_model(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    sharded = context_mixing.fit(docs.where("doc_id % 7 > 0"), max_broadcast_keys=0)
+    found, expected = (
+        dict(context_mixing.score(docs, model).select("doc_id", "score").collect())
+        for model in (sharded, sharded.collected(None))
+    )
+    assert len(found) == docs.count()
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
 def test_rows_that_share_an_id_add_up_under_both_models(spark, tmp_path):
     rows = [(1, "a b"), (2, "a b"), (2, "a b"), (None, "a b")]
     write_table(tmp_path / "documents.parquet", "doc_id bigint, text string", rows)
