@@ -152,7 +152,7 @@ def _store(rows: DataFrame, status: DataFrame, output: PositionFolders, strict:
         if is_first:
             latest = sheets.latest_positions(rows, status)
         else:
-            latest = lookup(history.read_near(dates), dates, snapshots.SNAPSHOT, "left_semi")
+            latest = lookup(history.read_near(dates), dates, snapshots.SNAPSHOT)
         lease.check()
         write_csv(latest.select(*schemas.columns(schemas.LATEST_POSITIONS)), output.latest)
 

@@ -22,6 +22,8 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
 # With more ranges, a scan's generated filter would be too long for the JIT compiler.
 RANGES_PER_SCAN = 64
 MAX_SCANS = 256
+# The most gaps that all scans of a lookup skip together. The driver keeps many copies of a plan.
+MAX_GAPS = 1_024
 # A further scan of a section opens its files again, so it must skip this many bytes more.
 LEAST_SAVING = 1 << 20
 # The most spans of keys that reach the driver, however many keys there are.
@@ -51,7 +53,8 @@ def plan_scans(
     A filter has room for ``RANGES_PER_SCAN`` ranges, so only the widest gaps between keys are
     skipped. Further scans, up to ``MAX_SCANS`` in all, go wherever they skip the most of the
     sections' ``n_bytes``. That estimate takes rows to lie evenly, and affects only the cost.
-    With keys of another type, each section is read whole.
+    Of all those gaps, the ``MAX_GAPS`` widest remain. With keys of another type, each section is
+    read whole.
     """
     if (kind := keys.schema[column].dataType.simpleString()) not in _CONVERSIONS:
         return [(section, F.lit(True)) for section in range(n_sections)]
@@ -66,10 +69,15 @@ def plan_scans(
     ]
     best = nlargest(MAX_SCANS - len(spans), savings)
     n_further = Counter(section for saving, section in best if saving >= LEAST_SAVING)
+    wanted = [
+        (size, section, place)
+        for section, own in gaps.items()
+        for size, place in own[: RANGES_PER_SCAN * (1 + n_further[section]) - 1]
+    ]
+    skipped = nlargest(MAX_GAPS, wanted)
     scans = []
     for section, own in spans.items():
-        n_ranges = RANGES_PER_SCAN * (1 + n_further[section])
-        cuts = [0, *sorted(place for _, place in gaps[section][: n_ranges - 1]), len(own)]
+        cuts = [0, *sorted(place for _, owner, place in skipped if owner == section), len(own)]
         ranges = [(own[start][0], own[end - 1][1]) for start, end in pairwise(cuts)]
         scans += [(section, _within(column, decode, some)) for some in _per_scan(ranges)]
     return scans

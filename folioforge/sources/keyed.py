@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioforge import schemas
-from folioforge.operators.skew import lookup
+from folioforge.operators.skew import lookup, sieve
 from folioforge.sources import files
 from folioforge.sources.partitioned import PartitionedTable
 
@@ -24,6 +24,8 @@ from folioforge.sources.partitioned import PartitionedTable
 MAX_CHANGE_FOLDERS = 16
 # Once the changes reach this share of the table, compacting costs a fixed multiple of their size.
 MAX_CHANGE_SHARE = 0.25
+# The rows of a larger table are sieved before they are shuffled to meet the keys of an update.
+SIEVE_ABOVE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -47,15 +49,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows as they stand."""
-        return self._overlay(self.base.read(), self._changes())
+        return self._overlay_partitions(self.base.read(), self._changes())
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys in ``rows``, read only from the files that can hold them."""
         keys = rows.select(*self.keys).distinct()
-        stored = lookup(self.base.read_near(rows), keys, self.keys, "left_semi")
+        stored = self.base.read_near(rows)
+        if self.base.size() > SIEVE_ABOVE_BYTES:
+            stored, _ = sieve(stored, rows, self.keys)
         if (changes := self._changes()) is not None:
-            changes = lookup(changes, keys, self.keys, "left_semi")
-        return self._overlay(stored, changes)
+            changes = self._join(changes, keys)
+        return self._overlay(self._join(stored, keys), changes)
 
     def has_changes(self) -> bool:
         """Whether a plain Parquet reader would miss anything until the next ``compact``."""
@@ -111,7 +115,7 @@ class KeyedTable:
         self.base.recover()
         if (changes := self._changes()) is not None:
             touched = self.base.partitions_of(changes)
-            self.base.update(touched, lambda stored: self._overlay(stored, changes))
+            self.base.update(touched, lambda stored: self._overlay_partitions(stored, changes))
             self._mark({})
 
     def _fill_if_new(self, rows: DataFrame) -> bool:
@@ -154,9 +158,24 @@ class KeyedTable:
     def _overlay(self, stored: DataFrame, changes: DataFrame | None) -> DataFrame:
         if changes is None:
             return self._in_order(stored)
-        unchanged = lookup(stored, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        hidden = changes.select(*self.keys).distinct().withColumn("is_hidden", F.lit(True))
+        unchanged = self._join(stored, hidden, "left").where("is_hidden IS NULL")
         return self._in_order(unchanged).union(self._in_order(changes.where("NOT is_gone")))
 
+    def _overlay_partitions(self, stored: DataFrame, changes: DataFrame | None) -> DataFrame:
+        if changes is None or self.base.size() <= SIEVE_ABOVE_BYTES:
+            return self._overlay(stored, changes)
+        candidates, others = sieve(stored, changes, self.keys)
+        return self._overlay(candidates, changes).union(self._in_order(others))
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to distinct keys, which never pass through the driver.
+
+        Keys compress so well that Spark, going by their files, would broadcast millions of them.
+        It would also repeat a semi or anti join for each of the scans that ``rows`` unite.
+        """
+        return lookup(rows, keys.hint("merge"), self.keys, how)
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.select(*schemas.columns(self.base.schema))
 

@@ -73,6 +73,7 @@ class PartitionedTable:
         """At least the stored rows that share their partition and sort value with one of these.
 
         Only their partitions are listed, and of each only the pages near its own values are read.
+        Narrow the result by an inner join, as Spark would repeat a semi join for each scan.
         """
         if self.is_new() or not (names := self.partitions_of(rows) & self.stored_partitions()):
             return self.read([])

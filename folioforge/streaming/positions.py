@@ -29,7 +29,7 @@ def start_positions(
     def apply(batch: DataFrame, _: int) -> None:
         log = outputs.open_log(spark, f"{output_dir}/received_rows", schemas.SHEET_ROWS, _PORTFOLIO)
         touched = batch.select(_PORTFOLIO).distinct()
-        earlier = lookup(log.read_near(batch), touched, [_PORTFOLIO], "left_semi")
+        earlier = lookup(log.read_near(batch), touched, [_PORTFOLIO])
         earlier = log.stage(earlier, "earlier")
         new_rows = batch.distinct().join(earlier, [*sheets.PULL, "row_no"], "left_anti")
         log.append(new_rows)

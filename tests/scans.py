@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
@@ -23,3 +25,32 @@ def rows_scanned(rows: DataFrame, folder: str) -> int:
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
+
+
+def plan_metrics(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a query, and give a metric of each operator of a kind in its final plan."""
+
+    def below(node: JavaObject) -> Iterator[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == operator:
+            yield node.metrics().apply(metric).value()
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        children = node.children()
+        for index in range(children.size()):
+            yield from below(children.apply(index))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
+def rows_shuffled(rows: DataFrame) -> list[int]:
+    """Run a query, and count the rows of each of its shuffles."""
+    return plan_metrics(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def rows_broadcast(rows: DataFrame) -> list[int]:
+    """Run a query, and count the rows of each of its broadcasts."""
+    return plan_metrics(rows, "BroadcastExchangeExec", "numOutputRows")

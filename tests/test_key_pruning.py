@@ -11,11 +11,11 @@ import pytest
 
 from folioforge import schemas
 from folioforge.jobs import clean_tables
-from folioforge.operators import prices
-from folioforge.sources import key_ranges, outputs, partitioned
+from folioforge.operators import prices, skew
+from folioforge.sources import key_ranges, keyed, outputs, partitioned
 from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.scratch import materialize
-from tests.scans import rows_scanned
+from tests.scans import rows_broadcast, rows_scanned
 from tests.tables import bar, data_files, utc, write_table
 
 N_TICKERS, N_DAYS = 4_000, 59
@@ -102,6 +102,33 @@ def test_each_key_passes_one_of_a_bounded_number_of_scans(frame, monkeypatch, ki
     assert keys.where("k IS NOT NULL").select(passed).distinct().collect() == [(1,)]
 
 
+def test_the_filters_of_a_lookup_stay_small_however_large_the_table(frame):
+    clusters = [(n % 4, (n // 100 << 30) + 50 * n) for n in range(4_000)]
+    keys = frame("section bigint, k bigint", clusters)
+    scans = key_ranges.plan_scans(keys, "k", n_sections=4, n_bytes=1 << 60)
+    assert 4 * 40 <= sum(str(near).count(" OR ") + 1 for _, near in scans) < 1_100
+
+
+def test_a_large_table_is_matched_and_compacted_without_broadcasting_its_keys(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "SIEVE_ABOVE_BYTES", 0)
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SHARE", 100)
+    # So few words that many other rows pass the filter too.
+    monkeypatch.setattr(skew, "FILTER_WORDS", 16)
+    table = outputs.keyed_by(spark, str(tmp_path), "id bigint, n bigint", "id")
+    table.base.overwrite(spark.range(3_000).selectExpr("id", "0L AS n"))
+    changed = materialize(spark.range(0, 4_000, 10).selectExpr("id", "1L AS n"))
+    matched = table.matching(changed)
+    assert max(rows_broadcast(matched)) == 16
+    assert sorted(matched.collect()) == [(id_, 0) for id_ in range(0, 3_000, 10)]
+    table.put(changed, changed)
+    assert max(rows_broadcast(table.read())) == 16
+    table.compact()
+    expected = dict.fromkeys(range(3_000), 0) | dict(changed.collect())
+    assert sorted(table.base.read().collect()) == sorted(expected.items())
+
+
 def test_keys_of_another_type_are_found_without_pruning(frame):
     keys = frame("section bigint, k double", [(0, 0.5), (1, float("nan"))])
     scans = key_ranges.plan_scans(keys, "k", n_sections=2, n_bytes=1 << 40)
