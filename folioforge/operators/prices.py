@@ -28,21 +28,24 @@ IS_PRICED = "abs(adj_close) < double('inf')"
 _RECENCY_IN_MONTH = "(day(trade_date) - 16) * 400000000000000000L + unix_micros(fetched_at)"
 
 
-def priced_bars(bars: DataFrame) -> DataFrame:
+def priced_bars(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The bars with a finite adjusted close, as ``close``. An empty download erases nothing."""
     return bars.where(IS_PRICED).selectExpr(
-        "ticker", "trade_date", "adj_close AS close", "volume", "fetched_at"
+        *keep, "ticker", "trade_date", "adj_close AS close", "volume", "fetched_at"
     )
 
 
-def daily_closes(bars: DataFrame) -> DataFrame:
-    """One row per ticker and date: the priced bar that was downloaded last."""
-    return last_downloads(priced_bars(bars))
+def daily_closes(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per ticker and date: the priced bar that was downloaded last.
+
+    ``keep`` names further columns that follow from the ticker and date, such as a partition.
+    """
+    return last_downloads(priced_bars(bars, keep), keep)
 
 
-def last_downloads(priced: DataFrame) -> DataFrame:
+def last_downloads(priced: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The latest download of each ticker and date, from priced bars or tables of daily closes."""
-    return priced.groupBy("ticker", "trade_date").agg(
+    return priced.groupBy(*keep, "ticker", "trade_date").agg(
         F.expr("max_by(close, fetched_at) AS close"),
         F.expr("max_by(volume, fetched_at) AS volume"),
         F.expr("max(fetched_at) AS fetched_at"),

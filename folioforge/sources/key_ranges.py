@@ -47,14 +47,15 @@ _CONVERSIONS = {
 
 def plan_scans(
     keys: DataFrame, column: str, n_sections: int, n_bytes: int
-) -> list[tuple[int, Column]]:
+) -> list[tuple[int | None, Column]]:
     """Pairs of a ``section`` and a filter; each value of ``column`` passes one of its section's.
 
     A filter has room for ``RANGES_PER_SCAN`` ranges, so only the widest gaps between keys are
     skipped. Further scans, up to ``MAX_SCANS`` in all, go wherever they skip the most of the
     sections' ``n_bytes``. That estimate takes rows to lie evenly, and affects only the cost.
-    Of all those gaps, the ``MAX_GAPS`` widest remain. With keys of another type, each section is
-    read whole.
+    Of all those gaps, the ``MAX_GAPS`` widest remain. If a quarter of the bytes between keys would
+    then be read anyway, one scan serves all sections, and its ``section`` is None. With keys of
+    another type, each section is read whole.
     """
     if (kind := keys.schema[column].dataType.simpleString()) not in _CONVERSIONS:
         return [(section, F.lit(True)) for section in range(n_sections)]
@@ -75,6 +76,10 @@ def plan_scans(
         for size, place in own[: RANGES_PER_SCAN * (1 + n_further[section]) - 1]
     ]
     skipped = nlargest(MAX_GAPS, wanted)
+    between_keys = sum(size for own in gaps.values() for size, _ in own)
+    if len(wanted) > MAX_GAPS and sum(size for size, *_ in skipped) <= 0.75 * between_keys:
+        low, high = min(x[0][0] for x in spans.values()), max(x[-1][1] for x in spans.values())
+        return [(None, _within(column, decode, [(low, high)]))]
     scans = []
     for section, own in spans.items():
         cuts = [0, *sorted(place for _, owner, place in skipped if owner == section), len(own)]

@@ -61,6 +61,10 @@ class KeyedTable:
             changes = self._join(changes, keys)
         return self._overlay(self._join(stored, keys), changes)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each key to the task that is to reduce and write them."""
+        return self.base.arrange(rows, self.keys, rows.count())
+
     def has_changes(self) -> bool:
         """Whether a plain Parquet reader would miss anything until the next ``compact``."""
         return bool(self._sizes())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from folioforge import schemas
+from folioforge.operators.skew import task_count
 from folioforge.sources import files, key_ranges
 
 _log = logging.getLogger(__name__)
@@ -86,7 +87,7 @@ class PartitionedTable:
         keys = rows.selectExpr(f"{place} AS place", self.sorted_by).where("place >= 0")
         keys = keys.withColumn("section", F.col("place") % n_sections)
         scans = [
-            self.read(touched[section::n_sections]).where(near)
+            self.read(touched if section is None else touched[section::n_sections]).where(near)
             for section, near in key_ranges.plan_scans(keys, self.sorted_by, n_sections, size)
         ]
         # Uniting them pairwise analyses each scan a few times, not once for every other.
@@ -94,6 +95,15 @@ class PartitionedTable:
             scans = [reduce(DataFrame.union, scans[i : i + 2]) for i in range(0, len(scans), 2)]
         return scans[0] if scans else self.read([])
 
+    def arrange(self, rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+        """Add the derived partition column, and give each task a run of partitions and ``keys``.
+
+        Grouping by that column and the keys then needs no shuffle. Nor does a write: rows that
+        bring the column along are written by the tasks that have them.
+        """
+        placed = rows.withColumn(self.partition, F.expr(self.derived_as))
+        return placed.repartitionByRange(task_count(self.spark, n_rows), self.partition, *keys)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
@@ -196,11 +206,14 @@ class PartitionedTable:
         self.stage(self.read([]), "update")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*schemas.columns(self.schema))
-        if self.derived_as:
-            rows = rows.withColumn(self.partition, F.expr(self.derived_as))
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = rows.hint("rebalance", self.partition)
+        if self.derived_as and self.partition in rows.columns:
+            rows = rows.select(*schemas.columns(self.schema), self.partition)
+        else:
+            rows = rows.select(*schemas.columns(self.schema))
+            if self.derived_as:
+                rows = rows.withColumn(self.partition, F.expr(self.derived_as))
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition)
         if not self.sorted_by:
             return rows.write.partitionBy(self.partition)
         rows = rows.sortWithinPartitions(self.partition, self.sorted_by)

@@ -15,7 +15,7 @@ from folioforge.operators import prices, skew
 from folioforge.sources import key_ranges, keyed, outputs, partitioned
 from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.scratch import materialize
-from tests.scans import rows_broadcast, rows_scanned
+from tests.scans import plan_metrics, rows_broadcast, rows_scanned
 from tests.tables import bar, data_files, utc, write_table
 
 N_TICKERS, N_DAYS = 4_000, 59
@@ -129,6 +129,16 @@ def test_a_large_table_is_matched_and_compacted_without_broadcasting_its_keys(
     assert sorted(table.base.read().collect()) == sorted(expected.items())
 
 
+def test_keys_that_lie_everywhere_are_found_by_a_single_scan(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "_BYTES_PER_SCAN", 100)
+    table = partitioned.PartitionedTable(spark, str(tmp_path), "id bigint", "n", "id % 20", "id")
+    table.overwrite(spark.range(60_000))
+    keys = frame("id bigint", zip(range(5, 60_000, 7)))
+    found = table.read_near(keys).join(keys, "id", "left_semi")
+    assert len(plan_metrics(found, "FileSourceScanExec", "numOutputRows")) == 1
+    assert sorted(found.collect()) == sorted(keys.collect())
+
+
 def test_keys_of_another_type_are_found_without_pruning(frame):
     keys = frame("section bigint, k double", [(0, 0.5), (1, float("nan"))])
     scans = key_ranges.plan_scans(keys, "k", n_sections=2, n_bytes=1 << 40)
