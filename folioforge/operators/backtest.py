@@ -3,11 +3,13 @@
 When a mix next drifts too far depends on when it was last rebalanced, its *anchor*. A mix that fits
 in one block is simply replayed in its task. For a larger one, its worth and its drift on each day
 after each possible anchor are summed over its blocks, and the replay then reads those two tables.
+
+Every holding needs its ticker's whole path of prices, so paths travel packed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 
 import numpy as np
@@ -15,16 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioforge.functions import packed_series
 from folioforge.functions.arrow import from_matrix, to_matrix
 from folioforge.operators import calendar, prices
-from folioforge.operators.skew import LANE_SIZE, lane, lookup, spread
-from folioforge.sources.scratch import materialize
+from folioforge.operators.skew import LANE_SIZE, deal, lane, lookup, spread
+from folioforge.sources.scratch import materialize, release
 
 MAX_DRIFT = 0.05
 
 _OUTCOMES = """portfolio_id bigint, policy string, start_date date, n_rebalances bigint,
     turnover double, growth double, max_drift double"""
+_PATHS = pa.schema({"ticker": pa.string(), "first_day": pa.int32(), "path": pa.binary()})
 _LOOKAHEAD_DAYS = 64
+# So many days of a path take no more memory than a narrow row in an aggregate.
+_DAYS_PER_ROW = 16
 
 # A mix's worth relative to its anchor, and its drift, on a range of later days.
 Course = Callable[[int, slice], tuple[np.ndarray, np.ndarray]]
@@ -38,18 +44,22 @@ def backtest(
     The ``policy`` is 'never' to rebalance, to do so 'monthly' on each month's last trading day, or
     whenever the 'drift', half the summed distance from the targets, exceeds ``MAX_DRIFT``.
     """
-    closes = prices.daily_closes(prices.trailing_window(bars, as_of)).where("close > 0")
+    bars = prices.trailing_window(bars, as_of)
+    n_bars = bars.count()
+    closes = prices.daily_closes(deal(bars, n_bars, "ticker", "trade_date")).where("close > 0")
     closes = materialize(closes.select("ticker", "trade_date", "close"))
     numbered = materialize(calendar.trading_days(closes))
     days = sorted(row.trade_date for row in numbered.collect())
-    paths = prices.price_paths(closes, numbered).selectExpr(
-        "ticker", f"slice(prices, 2, {len(days)}) AS path"
+    paths = materialize(
+        prices.price_paths(closes, numbered, n_bars)
+        .selectExpr("ticker", f"slice(prices, 2, {len(days)}) AS path")
+        .mapInArrow(_pack_paths, "ticker string, first_day int, path binary")
     )
+    release(closes)
 
     held = mixes.where("weight <> 0").drop("n_tickers")
-    first_days = closes.join(F.broadcast(numbered), "trade_date").groupBy("ticker").min("day_no")
     eligible = materialize(
-        lookup(held, first_days.toDF("ticker", "first_day"), ["ticker"], "left")
+        lookup(held, paths.drop("path"), ["ticker"], "left")
         .groupBy("portfolio_id")
         .agg(
             F.expr("count(*) AS n_targets"),
@@ -59,32 +69,47 @@ def backtest(
         )
         .where("eligible")
     )
+    is_large = F.col("n_targets") > block_size
+    n_targets = dict(eligible.groupBy(is_large).sum("n_targets").collect())
 
-    def blocks_of(portfolios: DataFrame) -> DataFrame:
-        targets = lookup(lookup(held, portfolios, ["portfolio_id"]), paths, ["ticker"])
+    def blocks_of(large: bool) -> DataFrame:
+        chosen = lookup(held, eligible.where(is_large == large), ["portfolio_id"])
+        targets = lookup(chosen, paths.drop("first_day").hint("merge"), ["ticker"])
         laned = targets.withColumn("lane", lane("ticker", "n_targets", block_size))
+        n_rows = n_targets.get(large, 0) * len(days) // _DAYS_PER_ROW
         return (
-            spread(laned, "portfolio_id", "lane")
+            deal(laned, n_rows, "portfolio_id", "lane")
             .groupBy("portfolio_id", "lane", "start")
             .agg(F.expr("collect_list(struct(weight / total AS target, path)) AS block"))
         )
 
     def replay_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _replay_all(batch, [_course(block) for block in batch["block"]], days)
+            yield _replay_all(batch, map(_course, batch["block"]), days)
 
     def replay_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _replay_all(batch, [*map(_tabled_course, batch["worth"], batch["drift"])], days)
+            yield _replay_all(batch, map(_tabled_course, batch["worth"], batch["drift"]), days)
 
-    whole = blocks_of(eligible.where(f"n_targets <= {block_size}"))
-    outcomes = whole.mapInArrow(replay_blocks, _OUTCOMES)
-    if not (large := eligible.where(f"n_targets > {block_size}")).isEmpty():
-        outcomes = outcomes.union(_tables(blocks_of(large)).mapInArrow(replay_tables, _OUTCOMES))
+    outcomes = blocks_of(large=False).mapInArrow(replay_blocks, _OUTCOMES)
+    if n_targets.get(True):
+        tables = _tables(blocks_of(large=True), len(days))
+        outcomes = outcomes.union(tables.mapInArrow(replay_tables, _OUTCOMES))
     return outcomes
 
 
-def _replay_all(batch: pa.RecordBatch, courses: list[Course], days: list[date]) -> pa.RecordBatch:
+def _pack_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """No mix starts before its tickers' ``first_day``, so earlier days can take any price."""
+    for batch in batches:
+        paths = to_matrix(batch["path"])
+        first_days = np.isnan(paths).sum(axis=1) + 1
+        packed = [packed_series.pack(np.nan_to_num(path, nan=1)) for path in paths]
+        yield pa.record_batch([batch["ticker"], first_days, packed], schema=_PATHS)
+
+
+def _replay_all(
+    batch: pa.RecordBatch, courses: Iterable[Course], days: list[date]
+) -> pa.RecordBatch:
     months = np.array([12 * day.year + day.month for day in days])
     month_ends = np.diff(months, append=0) != 0
     policies = {
@@ -122,13 +147,19 @@ def _replay(
     return n_rebalances, turnover, growth, max_drift
 
 
-def _course(block: pa.ListScalar, worths: np.ndarray | None = None) -> Course:
-    """The course of a whole mix, or given the mix's table of ``worths``, a block's part in it."""
-    targets, paths = block.values.field("target").to_numpy(), to_matrix(block.values.field("path"))
+def _unpack_block(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """A block's targets, and their prices by ticker and day."""
+    paths = packed_series.unpack(block.values.field("path").to_pylist())
+    return block.values.field("target").to_numpy(), paths
+
+
+def _course(block: pa.ListScalar) -> Course:
+    """The course of a mix that is one block."""
+    targets, paths = _unpack_block(block)
 
     def course(anchor: int, span: slice) -> tuple[np.ndarray, np.ndarray]:
         gains = paths[:, span] / paths[:, anchor, None]
-        worth = targets @ gains if worths is None else worths[anchor, span]
+        worth = targets @ gains
         return worth, targets @ np.abs(gains / worth - 1) / 2
 
     return course
@@ -139,31 +170,49 @@ def _tabled_course(worth: pa.ListScalar, drift: pa.ListScalar) -> Course:
     return lambda anchor, span: (worths[anchor, span], drifts[anchor, span])
 
 
-def _tables(blocks: DataFrame) -> DataFrame:
+def _block_table(block: pa.ListScalar, start: int, worths: np.ndarray | None) -> np.ndarray:
+    """A block's part in its mix's worth by anchor and day, or given those ``worths``, in drift."""
+    targets, paths = _unpack_block(block)
+    by_day = paths.T.copy()
+    table = np.zeros((len(by_day), len(by_day)))
+    for first in range(start, len(by_day), _LOOKAHEAD_DAYS):
+        end = min(first + _LOOKAHEAD_DAYS, len(by_day))
+        for anchor in range(start, end):
+            span = slice(max(first, anchor), end)
+            terms = by_day[span] / by_day[anchor]
+            if worths is not None:
+                terms /= worths[anchor, span, None]
+                terms -= 1
+                np.abs(terms, out=terms)
+            table[anchor, span] = terms @ targets
+    return table if worths is None else table / 2
+
+
+def _tables(blocks: DataFrame, n_days: int) -> DataFrame:
     """Per mix, its ``worth`` and its ``drift`` by anchor and day, each summed over its blocks."""
     blocks, mix = materialize(blocks), ["portfolio_id", "start"]
+    n_rows = blocks.count() * n_days**2 // _DAYS_PER_ROW
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             worths = to_matrix(row["worth"].values) if "worth" in row else None
-            course, n_days = _course(row["block"], worths), len(row["block"][0]["path"])
-            table = np.zeros((n_days, n_days))
-            for anchor in range(row["start"].as_py(), n_days):
-                table[anchor, anchor:] = course(anchor, slice(anchor, None))[worths is not None]
+            table = _block_table(row["block"], row["start"].as_py(), worths)
             keys = {name: pa.repeat(row[name], n_days) for name in mix}
             yield pa.record_batch(keys | {"anchor": np.arange(n_days), "part": from_matrix(table)})
 
     def summed(rows: DataFrame, name: str) -> DataFrame:
+        by_block = spread(rows, "portfolio_id", "lane").mapInArrow(
+            parts, "portfolio_id long, start int, anchor long, part array<double>"
+        )
+        by_day = f"""aggregate(collect_list(part), array_repeat(0d, {n_days}),
+                               (so_far, more) -> zip_with(so_far, more, (x, y) -> x + y))"""
         return (
-            rows.mapInArrow(parts, "portfolio_id long, start int, anchor long, part array<double>")
-            .selectExpr(*mix, "anchor", "posexplode(part) AS (day, part)")
-            .groupBy(*mix, "anchor", "day")
-            .agg(F.sum("part").alias("value"))
+            deal(by_block, n_rows, *mix, "anchor")
             .groupBy(*mix, "anchor")
-            .agg(F.expr("sort_array(collect_list(struct(day, value))).value AS by_day"))
+            .agg(F.expr(f"{by_day} AS by_day"))
             .groupBy(*mix)
             .agg(F.expr(f"sort_array(collect_list(struct(anchor, by_day))).by_day AS {name}"))
         )
 
-    worth = materialize(summed(blocks, "worth"))
+    worth = materialize(summed(blocks, "worth")).hint("merge")
     return worth.join(summed(lookup(blocks, worth, mix), "drift"), mix)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from folioforge.functions.dates import add_months
 from folioforge.operators.calendar import trading_days
-from folioforge.operators.skew import lookup
+from folioforge.operators.skew import deal, lookup
 from folioforge.sources.scratch import materialize
 
 TRADING_DAYS_PER_YEAR = 252
@@ -195,18 +195,20 @@ def closes_as_of(closes: DataFrame, requests: DataFrame, day: str) -> DataFrame:
     )
 
 
-def price_paths(closes: DataFrame, calendar: DataFrame) -> DataFrame:
+def price_paths(closes: DataFrame, calendar: DataFrame, n_closes: int | None = None) -> DataFrame:
     """Each ticker's closes carried forward over a calendar, as two arrays indexed by ``day_no``.
 
     ``prices`` is null before the first close, and ``stale`` tells whether a price is from an
     earlier day. Index 0 holds the close from before the calendar that ``closes_since`` supplies.
     Joining these arrays to positions moves nine bytes per position and day, not a whole row.
+    Given ``n_closes``, roughly how many there are, tasks keep their size as the input grows.
     """
+    numbered = closes.join(F.broadcast(calendar), "trade_date", "left").selectExpr(
+        "ticker", "coalesce(day_no, 0) AS day_no", "close"
+    )
+    dealt = deal(numbered, n_closes, "ticker") if n_closes else numbered.repartition("ticker")
     ticks = (
-        closes.join(F.broadcast(calendar), "trade_date", "left")
-        .selectExpr("ticker", "coalesce(day_no, 0) AS day_no", "close")
-        .repartition("ticker")
-        .groupBy("ticker")
+        dealt.groupBy("ticker")
         .agg(F.expr("sort_array(collect_list(struct(day_no, close))) AS ticks"))
         .withColumn("end_no", calendar.selectExpr("int(count(*)) + 1").scalar())
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 import pytest
 
+from folioforge.functions import packed_series
 from folioforge.operators import backtest
 from folioforge.plans.catalog import QUERIES
 from folioforge.plans.tables import AS_OF, Tables
@@ -59,3 +61,16 @@ def test_a_round_trip_in_one_price_pays_only_those_who_rebalance(spark, tmp_path
             (1, "drift", days[0], 2, 0.5, 4 / 3, 0.25),
         ],
     )
+
+
+def test_packed_paths_keep_every_bit():
+    paths = np.array(
+        [
+            [101.25, 99.07, 99.07, 0.01, 4e6],
+            [3.0, 2.0, 1.0, 0.0, -7.0],
+            [1.0, 2.0, -0.0, 3.0, 4.0],
+            [0.1 + 0.2, 1 / 3, 5e-324, 1.0, 2.5],
+            [1.7e308, -1.7e308, np.nan, np.inf, 1.0],
+        ]
+    )
+    assert packed_series.unpack([*map(packed_series.pack, paths)]).tobytes() == paths.tobytes()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from folioforge.operators import skew
 from folioforge.plans.catalog import QUERIES
 from tests.compare import assert_same_table, run_sql
-from tests.scans import rows_shuffled
+from tests.scans import plan_metrics, rows_shuffled
 from tests.tables import bar, utc, write_dataset
 
 N_TICKERS, N_DAYS, N_PORTFOLIOS = 20, 300, 100
@@ -63,3 +63,9 @@ def test_bars_are_shuffled_once_on_their_way_into_the_table(
     stored = QUERIES["clean_prices_daily"](spark, market)
     assert shuffled == [N_BARS]
     assert_same_table(stored, run_sql("clean_prices_daily", market))
+
+
+def test_a_backtest_moves_far_less_than_a_double_per_holding_and_day(spark, market):
+    outcomes = QUERIES["backtest_rebalancing"](spark, market)
+    assert sum(plan_metrics(outcomes, "ShuffleExchangeExec", "dataSize")) < 4 * N_HOLDINGS * N_DAYS
+    assert len(outcomes.collect()) == 3 * N_PORTFOLIOS
