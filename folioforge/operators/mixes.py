@@ -48,20 +48,36 @@ def valid_mixes(weights: DataFrame) -> DataFrame:
     return lookup(net_weights(weights), passed, ["portfolio_id"])
 
 
-def weighted_returns(mixes: DataFrame, histories: DataFrame) -> DataFrame:
+def weighted_returns(
+    mixes: DataFrame, histories: DataFrame, months: DataFrame | None = None
+) -> DataFrame:
     """Each held ticker's ``weighted_return`` in each month in which it has a close.
 
     Histories are brought to their portfolio as arrays and only then unpacked, so the aggregate
     that follows reduces them on the spot and no row per holding and month is ever shuffled.
+
+    ``months`` limits each ``portfolio_id`` to its rows' values of ``period``. Those travel as an
+    array too, and as no aggregate follows, the holdings are not gathered and have no ``lane``.
     """
-    held = lookup(mixes, histories, ["ticker"], "left")
-    return (
-        gather_in_lanes(held, ["portfolio_id"], "ticker", "n_tickers")
-        # A fixed order of summation gives the same bits on every run.
-        .sortWithinPartitions("portfolio_id", "ticker")
-        .selectExpr("portfolio_id", "n_tickers", "lane", "ticker", "weight", UNPACK_HISTORY)
-        .selectExpr("*", "weight * asset_return AS weighted_return")
-    )
+    holding = ["portfolio_id", "n_tickers"]
+    if months is None:
+        held = lookup(mixes, histories, ["ticker"], "left")
+        returns = (
+            gather_in_lanes(held, ["portfolio_id"], "ticker", "n_tickers")
+            # A fixed order of summation gives the same bits on every run.
+            .sortWithinPartitions("portfolio_id", "ticker")
+            .selectExpr(*holding, "lane", "ticker", "weight", UNPACK_HISTORY)
+        )
+    else:
+        in_order = F.expr("sort_array(collect_list(period)) AS wanted")
+        limited = lookup(mixes, months.groupBy("portfolio_id").agg(in_order), ["portfolio_id"])
+        returns = (
+            lookup(limited, histories, ["ticker"])
+            .selectExpr(*holding, "ticker", "weight", "wanted", UNPACK_HISTORY)
+            .where("array_contains(wanted, period)")
+            .drop("wanted")
+        )
+    return returns.selectExpr("*", "weight * asset_return AS weighted_return")
 
 
 def calendar_months(mixes: DataFrame, histories: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioforge.jobs import holdings, positions
 from folioforge.operators import mixes, prices, sheets, valuation
-from folioforge.operators.skew import lookup
 from folioforge.plans.tables import AS_OF, Tables
 from folioforge.sources import inputs
 from folioforge.sources.scratch import materialize, scratch_folder
@@ -93,8 +92,7 @@ def price_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 def weighted_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The parts of each portfolio return: every held ticker's return times its weight."""
     data = Tables(spark, data_dir, as_of)
-    parts = mixes.weighted_returns(data.mixes, data.histories)
-    kept = lookup(parts, data.portfolio_returns, ["portfolio_id", "period"], "left_semi")
+    kept = mixes.weighted_returns(data.mixes, data.histories, data.portfolio_returns)
     return kept.select(
         "portfolio_id", "ticker", "period", "weight", "asset_return", "weighted_return"
     )

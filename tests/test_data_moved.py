@@ -69,3 +69,10 @@ def test_a_backtest_moves_far_less_than_a_double_per_holding_and_day(spark, mark
     outcomes = QUERIES["backtest_rebalancing"](spark, market)
     assert sum(plan_metrics(outcomes, "ShuffleExchangeExec", "dataSize")) < 4 * N_HOLDINGS * N_DAYS
     assert len(outcomes.collect()) == 3 * N_PORTFOLIOS
+
+
+def test_weighted_returns_are_not_shuffled_month_by_month(spark, market, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    parts, stated = QUERIES["weighted_returns"](spark, market), run_sql("weighted_returns", market)
+    assert max(rows_shuffled(parts)) < stated.num_rows / 10
+    assert_same_table(parts, stated)
