@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from folioforge import schemas
@@ -76,13 +77,18 @@ def read_accepted(spark: SparkSession, folder: str, schema: str, verdicts: DataF
     """The rows of the files that an ``audit`` found 'ok', with their ``file_name``.
 
     The filter applies to Spark's listing of the folder, so no other file is opened, not even one
-    that has arrived since. Like that listing, it takes a name per file.
+    that has arrived since. Like that listing, it takes a name per file. Names are worked out from
+    URIs once per file, as doing so for each row would cost more than reading it.
     """
-    accepted = verdicts.where("status = 'ok'").selectExpr("hex(file_name)").collect()
-    names = ", ".join(f"X'{row[0]}'" for row in accepted) or "NULL"
-    name = files.relative_path(spark, folder, "_metadata.file_path")
-    rows = _reader(spark, schema).parquet(folder).withColumn("file_name", name)
-    return rows.where(f"binary(file_name) IN ({names})")
+    uri = "_metadata.file_path"
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        F.col(uri).alias("file_uri"), files.relative_path(spark, folder, uri).alias("file_name")
+    )
+    accepted = listed.join(verdicts.where("status = 'ok'"), "file_name", "left_semi").toArrow()
+    uris = ", ".join(f"string(X'{x.encode().hex()}')" for x in accepted["file_uri"].to_pylist())
+    rows = _reader(spark, schema).parquet(folder).withColumn("file_uri", F.col(uri))
+    names = F.broadcast(spark.createDataFrame(accepted))
+    return rows.where(f"file_uri IN ({uris or 'NULL'})").join(names, "file_uri").drop("file_uri")
 
 
 def _reader(spark: SparkSession, schema: str) -> DataFrameReader:

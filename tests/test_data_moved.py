@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from folioforge.jobs import clean_tables
 from folioforge.operators import skew
 from folioforge.plans.catalog import QUERIES
 from tests.compare import assert_same_table, run_sql
@@ -76,3 +78,14 @@ def test_weighted_returns_are_not_shuffled_month_by_month(spark, market, configu
     parts, stated = QUERIES["weighted_returns"](spark, market), run_sql("weighted_returns", market)
     assert max(rows_shuffled(parts)) < stated.num_rows / 10
     assert_same_table(parts, stated)
+
+
+def test_delivered_bars_are_shuffled_once(spark, market, tmp_path, watch_writes):
+    (delivered := tmp_path / "delivered").mkdir()
+    shutil.copy(f"{market}/price_bars.parquet", delivered)
+    shuffled = watch_writes(rows_shuffled)
+    report = clean_tables.ingest_price_files(spark, str(delivered), str(tmp_path))
+    assert N_BARS <= sum(shuffled) < N_BARS + 10
+    assert report.collect() == [("price_bars.parquet", "ok", [], N_BARS, N_TICKERS * N_DAYS)]
+    stored = spark.read.parquet(f"{tmp_path}/{clean_tables.PRICES_DAILY}").drop("month")
+    assert_same_table(stored, run_sql("clean_prices_daily", market))
