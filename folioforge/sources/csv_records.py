@@ -8,6 +8,7 @@ scan over the ranges says which case holds and how many records came before.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from folioforge.functions import csv_text
 from folioforge.operators.columns import computed_once
 from folioforge.operators.skew import lookup
 from folioforge.operators.validation import ValidationError
+from folioforge.sources import file_trees, files
 from folioforge.sources.scratch import materialize
 
 _RANGE = ["file", "range_start"]
@@ -53,8 +55,7 @@ def split_files(
     A byte order mark is dropped. Blank lines outside quotes are records only with ``keep_blank``.
     With a ``name_pattern``, the files of such names are taken from all folders below the path.
     """
-    nested = {"pathGlobFilter": name_pattern, "recursiveFileLookup": True} if name_pattern else {}
-    lines = materialize(_lines(spark.read.text(path, lineSep="\n", **nested), keep_blank))
+    lines = materialize(_lines(_read_text(spark, path, name_pattern), keep_blank))
     in_file = "PARTITION BY file ORDER BY range_start"
     ranges = materialize(
         lines.groupBy(*_RANGE)
@@ -110,6 +111,20 @@ def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return records.select("record_no", *typed)
 
 
+def _read_text(spark: SparkSession, path: str, name_pattern: str | None) -> DataFrame:
+    """The lines as ``file_trees.read_lines`` gives them, also where only Spark can open them."""
+    if name_pattern:
+        with suppress(files.OutOfReach):
+            return file_trees.read_lines(spark, path, name_pattern)
+    nested = {"pathGlobFilter": name_pattern, "recursiveFileLookup": True} if name_pattern else {}
+    return spark.read.text(path, lineSep="\n", **nested).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS range_start",
+        "monotonically_increasing_id() AS place",
+        "value",
+    )
+
+
 def _lines(text: DataFrame, keep_blank: bool) -> DataFrame:
     """Each line with the ``parity`` of the quotes before it in its byte range.
 
@@ -128,9 +143,8 @@ def _lines(text: DataFrame, keep_blank: bool) -> DataFrame:
 
     return (
         text.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS range_start",
-            "monotonically_increasing_id() AS place",
+            *_RANGE,
+            "place",
             "value AS line",
             """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS flips""",
             rf"{keep_blank} OR value NOT IN ('', '\r') AS counts",

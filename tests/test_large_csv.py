@@ -6,9 +6,10 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from folioforge.operators.validation import ValidationError
-from folioforge.sources import csv_files, csv_records, inputs
+from folioforge.sources import csv_files, csv_records, file_trees, files, inputs
 
 
 @pytest.fixture
@@ -39,6 +40,23 @@ def test_records_are_found_wherever_the_ranges_are_cut(spark, tmp_path, small_ra
     assert split.broken.isEmpty()
 
 
+def test_a_tree_of_files_is_listed_and_read_by_tasks(spark, tmp_path, monkeypatch):
+    rows = [[str(n), f'é "{n}"\r\n\n' * (n % 40)] for n in range(1_000)]
+    wanted = {"a.csv": rows[:1], "50% + more/deep/a.csv": rows, "b/a.csv": rows[:3], "c/a.csv": []}
+    others = dict.fromkeys(["_hidden/a.csv", "b/.a.csv", "b/a.txt"], rows[:2])
+    for name, content in (wanted | others).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        write(tmp_path / name, content)
+    assert (tmp_path / "50% + more/deep/a.csv").stat().st_size > 3 * file_trees.RANGE_BYTES
+    monkeypatch.delattr(DataFrameReader, "text")
+    split = csv_records.split_files(spark, str(tmp_path), name_pattern="*.csv")
+    name = files.relative_path(spark, str(tmp_path), "file")
+    found = split.records.select(name, "record_no", "cells").collect()
+    assert sorted((file, n, [cell or "" for cell in cells]) for file, n, cells in found) == sorted(
+        (file, n, cells) for file, content in wanted.items() for n, cells in enumerate(content)
+    )
+
+
 def test_broken_quoting_rejects_its_own_file_only(spark, tmp_path, small_ranges):
     # Made-up damage: a quote never closed, two inside a field, and text after a closing quote.
     endings = {"cut": '"a', "stray": 'a"b\nc"d', "after": '"a\nb"c', "whole": '\n"",'}
