@@ -8,8 +8,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from folioforge import schemas
 from folioforge.jobs import clean_tables
-from folioforge.operators import skew
+from folioforge.operators import rebalancing, skew
 from folioforge.plans.catalog import QUERIES
 from tests.compare import assert_same_table, run_sql
 from tests.scans import plan_metrics, rows_shuffled
@@ -89,3 +90,32 @@ def test_delivered_bars_are_shuffled_once(spark, market, tmp_path, watch_writes)
     assert report.collect() == [("price_bars.parquet", "ok", [], N_BARS, N_TICKERS * N_DAYS)]
     stored = spark.read.parquet(f"{tmp_path}/{clean_tables.PRICES_DAILY}").drop("month")
     assert_same_table(stored, run_sql("clean_prices_daily", market))
+
+
+def test_trial_paces_are_not_shuffled(spark, frame, watch_writes, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)
+    # Each portfolio would sell its first half for its second. The last one is the largest.
+    halves = [*[N_TICKERS // 2] * (N_PORTFOLIOS - 1), N_TICKERS]
+    targets = frame(
+        """portfolio_id bigint, ticker string, current_shares double, current_weight double,
+        target_weight double, price double, total_value double""",
+        [
+            (id_, f"{side}{t}", held * 1e6 / half, held / half, (1 - held) / half, 1.0, 1e6)
+            for id_, half in enumerate(halves)
+            for side, held in (("OLD", 1), ("NEW", 0))
+            for t in range(half)
+        ],
+    )
+    sectors = frame("ticker string, known_sector string", [("OLD0", "ENERGY")])
+    betas = frame(
+        "ticker string, beta_mkt double, beta_smb double, beta_hml double",
+        [(f"NEW{t}", 1, 0, 0) for t in range(N_TICKERS)],
+    )
+    limits = frame(schemas.TRADING_LIMITS, []), rebalancing.TradingLimits(1, 1, 0.3)
+    monkeypatch.setattr(rebalancing, "LANE_SIZE", N_TICKERS)
+    shuffled = watch_writes(rows_shuffled)
+    trades = rebalancing.constrained_trades(targets, sectors, betas, *limits, pace_tolerance=0.01)
+    assert max(shuffled) <= 2 * sum(halves)
+    paces = trades.selectExpr("round(pace, 12)", "limited_by").distinct()
+    assert paces.collect() == [(76 / 256, "beta_shift")]
