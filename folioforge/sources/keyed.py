@@ -84,7 +84,7 @@ class KeyedTable:
             return rows
         incoming = rows
         if stored is None:
-            incoming = self.base.stage(rows, "incoming")
+            incoming = self.base.stage(self._in_order(rows), "incoming")
             stored = self.base.stage(self.matching(incoming), "stored")
         merged = reduce(stored.unionByName(incoming))
         self._append(self._in_order(merged).subtract(stored).withColumn("is_gone", F.lit(False)))

@@ -23,7 +23,8 @@ def start_daily_prices(spark: SparkSession, bars: Feed, output_dir: str) -> Stre
     table = outputs.prices_daily(spark, f"{output_dir}/prices_daily")
 
     def apply(batch: DataFrame, _: int) -> None:
-        table.merge(prices.daily_closes(batch), prices.last_downloads)
+        closes = prices.daily_closes(table.arrange(batch), [table.base.partition])
+        table.merge(closes, prices.last_downloads)
 
     return start(spark, bars, schemas.PRICE_BARS, output_dir, "prices_daily", apply)
 

@@ -119,3 +119,10 @@ def test_trial_paces_are_not_shuffled(spark, frame, watch_writes, configure, mon
     assert max(shuffled) <= 2 * sum(halves)
     paces = trades.selectExpr("round(pace, 12)", "limited_by").distinct()
     assert paces.collect() == [(76 / 256, "beta_shift")]
+
+
+def test_a_stream_shuffles_its_backlog_of_bars_once(spark, market, watch_writes):
+    shuffled = watch_writes(rows_shuffled)
+    stored = QUERIES["stream_prices_daily"](spark, market)
+    assert shuffled == [N_BARS]
+    assert_same_table(stored, run_sql("stream_prices_daily", market))
