@@ -104,7 +104,7 @@ class KeyedTable:
             .select(*self.keys)
             .distinct()
         )
-        self.put(changed, lookup(sides.where("NOT is_gone"), changed, self.keys, "left_semi"))
+        self.put(changed, self._join(sides.where("NOT is_gone"), changed))
 
     def put(self, changed: DataFrame, rows: DataFrame) -> None:
         """``replace`` for keys that are known to have changed, which reads nothing stored."""

@@ -17,6 +17,9 @@ from folioforge.sources.keyed import KeyedTable
 from folioforge.sources.lease import exclusive
 from folioforge.streaming.runner import Feed, start
 
+# A stored table of marks is broadcast only up to this size.
+BROADCAST_MARKS_BYTES = 1 << 20
+
 
 def start_daily_prices(spark: SparkSession, bars: Feed, output_dir: str) -> StreamingQuery:
     """Upsert each batch's closes into ``prices_daily``, the table that the batch jobs write."""
@@ -62,7 +65,8 @@ def start_portfolio_values(
     """Mark the positions held at ``as_of`` to each ticker's newest close as bars arrive.
 
     A batch revalues only the holders of the marks that it sets. All values are checked on starting,
-    so they reflect new positions before any bar does.
+    so they reflect new positions before any bar does. Holders, and all but a few marks, are joined
+    by shuffles: going by their small files, Spark would broadcast millions of them.
     """
     latest = snapshots.latest_snapshots(inputs.read_snapshots(spark, snapshots_path), as_of)
     holding = "portfolio_id bigint, ticker string"
@@ -73,17 +77,22 @@ def start_portfolio_values(
     holders = outputs.keyed_by(spark, f"{output_dir}/holders", holding, "ticker", snapshots_path)
     marks = outputs.keyed_by(spark, f"{output_dir}/marks", schemas.MARKS, "ticker")
     values = _portfolio_values(spark, output_dir)
+    whole_mark = F.struct(*schemas.columns(schemas.MARKS)).alias("mark")
+
+    def value(held: DataFrame, quoted: DataFrame) -> DataFrame:
+        is_small = marks.base.size() <= BROADCAST_MARKS_BYTES
+        return _value(held, quoted.hint("broadcast" if is_small else "merge"))
 
     def apply(batch: DataFrame, _: int) -> None:
         offered = marks.base.stage(prices.last_closes(prices.priced_bars(batch)), "offered")
         # A replayed batch finds its own marks in force, and so finishes their revaluation.
-        in_force = marks.base.stage(
-            marks.merge(offered, prices.last_closes).intersect(offered), "in_force"
-        )
+        merged = marks.merge(offered, prices.last_closes).withColumn("mark", whole_mark)
+        own = merged.join(offered.select(whole_mark).hint("merge"), "mark", "left_semi")
+        in_force = marks.base.stage(own.drop("mark"), "in_force")
         touched = values.base.stage(holders.matching(in_force).drop("ticker").distinct(), "touched")
-        held = lookup(positions.read_near(touched), touched, ["portfolio_id"], "left_semi")
+        held = lookup(positions.read_near(touched), touched.hint("merge"), ["portfolio_id"])
         held = values.base.stage(held, "held")
-        values.replace(touched, _value(held, marks.matching(held)))
+        values.replace(touched, value(held, marks.matching(held)))
 
     with exclusive(spark, output_dir):
         positions.overwrite(snapshots.net_positions(latest))
@@ -92,7 +101,7 @@ def start_portfolio_values(
         marks.base.recover()
         values.base.recover()
         everyone = current.select("portfolio_id").union(values.read().select("portfolio_id"))
-        values.replace(everyone, _value(current, marks.read()))
+        values.replace(everyone, value(current, marks.read()))
     return start(spark, bars, schemas.PRICE_BARS, output_dir, "portfolio_values", apply)
 
 

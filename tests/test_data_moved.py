@@ -13,7 +13,7 @@ from folioforge.jobs import clean_tables
 from folioforge.operators import rebalancing, skew
 from folioforge.plans.catalog import QUERIES
 from tests.compare import assert_same_table, run_sql
-from tests.scans import plan_metrics, rows_shuffled
+from tests.scans import plan_metrics, rows_broadcast, rows_shuffled
 from tests.tables import bar, utc, write_dataset
 
 N_TICKERS, N_DAYS, N_PORTFOLIOS = 20, 300, 100
@@ -126,3 +126,12 @@ def test_a_stream_shuffles_its_backlog_of_bars_once(spark, market, watch_writes)
     stored = QUERIES["stream_prices_daily"](spark, market)
     assert shuffled == [N_BARS]
     assert_same_table(stored, run_sql("stream_prices_daily", market))
+
+
+def test_a_stream_broadcasts_neither_marks_nor_holders(spark, market, watch_writes, monkeypatch):
+    monkeypatch.setattr("folioforge.streaming.prices.BROADCAST_MARKS_BYTES", 0)
+    broadcast = watch_writes(rows_broadcast)
+    values = QUERIES["stream_portfolio_value"](spark, market)
+    # Only the date of each portfolio's latest snapshot, once at the start.
+    assert sum(broadcast) <= N_PORTFOLIOS
+    assert_same_table(values, run_sql("stream_portfolio_value", market))
