@@ -164,7 +164,8 @@ def closes_since(bars: DataFrame, start: date) -> DataFrame:
     That is all a lookup on or after ``start`` can see, and spares shuffling older daily history.
     """
     columns = ["ticker", "trade_date", "close"]
-    recent = daily_closes(bars.where(f"trade_date >= DATE '{start}'"))
+    recent = bars.where(f"trade_date >= DATE '{start}'")
+    recent = daily_closes(deal(recent, recent.count(), "ticker", "trade_date"))
     opening = last_closes(priced_bars(bars.where(f"trade_date < DATE '{start}'")))
     return recent.select(*columns).union(opening.select(*columns))
 

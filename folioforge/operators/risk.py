@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from folioforge.functions.numbers import array_sum, total
 from folioforge.operators import calendar, prices
 from folioforge.operators.columns import computed_once
-from folioforge.operators.skew import gather_in_lanes, lookup
+from folioforge.operators.skew import LANE_SIZE, deal, gather_in_lanes, lookup
 from folioforge.sources.scratch import materialize
 
 TAIL_SHARE = Fraction(1, 20)
@@ -27,13 +27,19 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, as_of: date, days: int =
     n_worst = max(math.ceil(n_days * TAIL_SHARE), 1)
     portfolio = ["portfolio_id", "total_value"]
     net = holdings.groupBy(*portfolio, "n_positions", "ticker").agg(F.expr("sum(value) AS value"))
+    net = materialize(net)
+    # The aggregates below hold a row per lane and day.
+    lanes = f"approx_count_distinct(portfolio_id) + count(*) div {LANE_SIZE}"
+    n_losses = net.selectExpr(lanes).first()[0] * n_days
     exposed = lookup(net, scenarios, ["ticker"], "left")
-    losses = (
-        gather_in_lanes(exposed, ["portfolio_id"], "ticker", "n_positions")
+    by_lane = (
+        gather_in_lanes(exposed, ["portfolio_id"], "ticker", "n_positions", n_losses)
         .selectExpr(*portfolio, "lane", "value", "posexplode_outer(returns) AS (day, daily_return)")
         .groupBy(*portfolio, "lane", "day")
         .agg(total("-value * daily_return").alias("loss"))
-        .repartition("portfolio_id")
+    )
+    losses = (
+        deal(by_lane, n_losses, "portfolio_id")
         .groupBy(*portfolio, "day")
         .agg(F.expr("sum(loss) AS loss"))
     )
@@ -64,7 +70,9 @@ def _scenarios(bars: DataFrame, as_of: date, days: int) -> tuple[DataFrame, int]
         start, n_days = numbered.selectExpr("min(trade_date)", "count(*)").first()
         if n_days == days:
             break
-    paths = prices.price_paths(prices.closes_since(bars, start or date.max), numbered)
+    start = start or date.max
+    n_recent = bars.where(f"trade_date >= DATE '{start}'").count()
+    paths = prices.price_paths(prices.closes_since(bars, start), numbered, n_recent)
     # A carried-forward price returns 0, and the next real close returns all that it missed.
     returns = f"""zip_with(slice(prices, 2, {n_days}), slice(prices, 1, {n_days}),
                            (price, before) -> try_divide(price, before) - 1)"""

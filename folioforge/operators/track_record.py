@@ -34,13 +34,15 @@ def daily_values(archive: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """
     closes, days = _market(archive, bars, as_of)
     positions = lookup(snapshots.net_positions(archive), _days_in_force(archive, days), SNAPSHOT)
-    slices = lookup(positions, prices.price_paths(closes, days), ["ticker"], "left").selectExpr(
+    paths = prices.price_paths(closes, days, bars.count())
+    n_values = archive.select(F.approx_count_distinct("portfolio_id")).first()[0] * days.count()
+    slices = lookup(positions, paths, ["ticker"], "left").selectExpr(
         *positions.columns,
         "slice(prices, first_day + 1, length + 1) AS prices",
         "coalesce(slice(stale, first_day + 1, length), array_repeat(NULL, length)) AS stale",
     )
     marks = (
-        gather_in_lanes(slices, SNAPSHOT, "ticker", "n_rows")
+        gather_in_lanes(slices, SNAPSHOT, "ticker", "n_rows", n_values)
         .selectExpr("*", "posexplode(stale) AS (offset, is_stale)")
         .selectExpr("*", "get(prices, offset) AS price", "get(prices, offset + 1) AS next_price")
     )

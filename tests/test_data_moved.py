@@ -135,3 +135,12 @@ def test_a_stream_broadcasts_neither_marks_nor_holders(spark, market, watch_writ
     # Only the date of each portfolio's latest snapshot, once at the start.
     assert sum(broadcast) <= N_PORTFOLIOS
     assert_same_table(values, run_sql("stream_portfolio_value", market))
+
+
+def test_value_at_risk_takes_more_tasks_for_more_rows(spark, market, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2_000)
+    risks = QUERIES["value_at_risk"](spark, market)
+    n_tasks = plan_metrics(risks, "ShuffleExchangeExec", "numPartitions")
+    assert max(rows / tasks for rows, tasks in zip(rows_shuffled(risks), n_tasks)) < 2_500
+    assert_same_table(risks, run_sql("value_at_risk", market))
